@@ -82,6 +82,17 @@ def check_distinct(spark: SparkSession, names: list[str]) -> None:
         raise ValueError(f"Columns {alike} differ only by case; set spark.sql.caseSensitive=true")
 
 
+def computed_once(df: DataFrame, *names: str) -> DataFrame:
+    """The same table, in which later filters use these columns instead of working them out again.
+
+    The optimizer pushes a filter down by pasting in the expression behind each column it mentions.
+    For a costly column that multiplies the work. It cannot do so past a generator, even of one row.
+    """
+    aliases = [f"_once_{number}" for number in range(len(names))]
+    passed = df.select("*", F.inline(F.array(F.struct(*map(col, names)))).alias(*aliases))
+    return pick(passed.drop(*names).withColumnsRenamed(dict(zip(aliases, names))), df.columns)
+
+
 def assign(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Add or overwrite columns all at once, without letting `type` silently replace `Type`."""
     check_distinct(df.sparkSession, list(dict.fromkeys([*df.columns, *values])))

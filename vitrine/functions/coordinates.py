@@ -33,20 +33,20 @@ def without_empty_marks(tidy_text: Column) -> Column:
     return tidy_text
 
 
+def angle_part(text: Column) -> Column:
+    """Degrees, minutes or seconds as a number. Other text is infinite, and so fails every range check."""
+    return F.when(~text.rlike(r"\A\d+(?:\.\d+)?\z"), float("inf")).otherwise(text.cast("double"))
+
+
 def decimal_degrees(
     degrees: Column, minutes: Column, seconds: Column, direction: Column, letters: str, limit: int
 ) -> Column:
-    """One axis in signed degrees, or null if it is malformed or beyond `limit`.
+    """One axis in signed degrees, or null if a part is out of range or the sum is beyond `limit`.
 
     `letters` holds the positive and the negative direction: `NS` or `EW`.
     """
-
-    def number(text: Column) -> Column:
-        return F.when(text.rlike(r"\A\d+(?:\.\d+)?\z"), text.cast("double"))
-
-    whole = number(degrees)
-    minutes, seconds = (number(F.coalesce(part, F.lit("0"))) for part in (minutes, seconds))
-    size = whole + minutes / 60 + seconds / 3600
+    minutes, seconds = (F.coalesce(part, F.lit(0.0)) for part in (minutes, seconds))
+    size = degrees + minutes / 60 + seconds / 3600
     positive, negative = ((letter, letter.lower()) for letter in letters)
     sign = F.when(direction.isin(*positive), 1).when(direction.isin(*negative), -1)
     return F.when((F.greatest(minutes, seconds) < 60) & (size <= limit), sign) * size

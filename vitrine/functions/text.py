@@ -85,6 +85,11 @@ def is_filled(text: Column) -> Column:
     return or_empty(text) != ""
 
 
+def first_match(text: Column, pattern: str, group: int = 0) -> Column:
+    """A group of the first match, or null. Unlike `regexp_substr`, this evaluates its input once."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def literal_pattern(text: str) -> str:
     """A pattern that matches exactly this text, one atom per character."""
     return "".join(f"\\x{{{ord(character):x}}}" for character in text)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import strip
+from vitrine.functions.text import first_match, strip
 
 # What a stripped cell looks like for each type, narrowest first.
 SHAPES = {
@@ -41,7 +41,7 @@ def typed(text: Column, declared: str) -> Column:
     if kind == "string":
         return text
     ending = r"(?:\.0)?" if kind == "integer" else ""
-    fitting = F.nullif(F.regexp_extract(strip(text), rf"\A({SHAPES[kind]}){ending}\z", 1), F.lit(""))
+    fitting = first_match(strip(text), rf"\A({SHAPES[kind]}){ending}\z", 1)
     value = fitting.cast("bigint" if kind == "integer" else kind)
     return F.when(F.abs(value) < float("inf"), value) if kind == "double" else value
 

@@ -12,6 +12,7 @@ from vitrine.columns import (
     as_list,
     assign,
     col,
+    computed_once,
     data_columns,
     pick,
     present_or_warn,
@@ -168,3 +169,24 @@ def split_rows(df: DataFrame, column: str, delimiter: str, number: str | None =
     place = F.coalesce("_at", F.lit(0)) + 1
     filled = {column: text.strip(col("_token"))} | ({number: place} if number else {})
     return refine_order(assign(tokens, filled), place).drop("_at", "_token")
+
+
+def locate(df: DataFrame, latitude: Sequence[str], longitude: Sequence[str]) -> DataFrame:
+    """Replace the typed parts of each axis with a validated `decimalLatitude` and `decimalLongitude`.
+
+    The parts are degrees, minutes, seconds and direction. `status` is `missing` if none is filled in,
+    `ok` if both axes are valid and else `invalid`; only `ok` rows have a position.
+    """
+    parts = [*latitude, *longitude]
+    require(df, *parts)
+    axes = {
+        "decimalLatitude": coordinates.decimal_degrees(*map(col, latitude), letters="NS", limit=90),
+        "decimalLongitude": coordinates.decimal_degrees(*map(col, longitude), letters="EW", limit=180),
+    }
+    valid = col("decimalLatitude").isNotNull() & col("decimalLongitude").isNotNull()
+    untouched = F.least(*(col(name).isNull() for name in parts))
+    status = F.when(valid, "ok").when(untouched, "missing").otherwise("invalid")
+    numbers = {name: coordinates.angle_part(col(name)) for name in [*latitude[:3], *longitude[:3]]}
+    cleaned = assign(df, {name: text.clean(name) for name in parts})
+    measured = computed_once(assign(assign(cleaned, numbers), axes), *axes)
+    return assign(measured, {name: F.when(valid, col(name)) for name in axes} | {"status": status}).drop(*parts)

@@ -101,18 +101,19 @@ def _values_carried_in(blocks: DataFrame, bits: Sequence[int]) -> DataFrame:
 
 
 def fold_continuations(
-    df: DataFrame, key: str, joined: Mapping[str, str], count: str | None = None
+    df: DataFrame, key: str, joined: Mapping[str, str], count: str | None = None, open_key: object = None
 ) -> DataFrame:
     """Fold rows into one record per key, where a null key continues the record before it.
 
     Each column in `joined` lists all its values in row order, with the given separator. Every other
     column takes its own first non-null value, and `count` names a column for the number of rows.
-    Leading rows without a key are dropped. The records are then ordered by key.
+    Leading rows without a key continue `open_key`, or are dropped. The records are ordered by key.
 
     Rows are first folded within the blocks that the fill has already formed, so even a record that
     spans a third of the table arrives at its final task as one row per block.
     """
-    rows = _fill_by_block(df, key, key).where(col(key).isNotNull())
+    rows = _fill_by_block(df, key, key).withColumn(key, F.coalesce(col(key), F.lit(open_key)))
+    rows = rows.where(col(key).isNotNull())
     names = [name for name in data_columns(df) if name != key]
 
     def folds(order: str, rows_each: Column) -> list[Column]:

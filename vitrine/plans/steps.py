@@ -18,7 +18,8 @@ from vitrine.plans.registry import Section, register_step
 CONTINENTS = ("Africa", "Antarctica", "Asia", "Europe", "North America", "Oceania", "South America")
 OCEANS = ("Pacific Ocean", "Atlantic Ocean", "Indian Ocean", "Arctic Ocean", "Southern Ocean")
 
-SYNONYM_SEPARATOR = " | "
+# The column in which a fossil's names are listed, and what separates them.
+SYNONYM_LIST = {"taxonRemarks": " | "}
 
 row_step = register_step(keeps_rows=True)
 
@@ -193,8 +194,13 @@ def pal_adhoc_transform(df, place="LocalityName", site="SiteName"):
 @register_step()
 def pal_fix_synonyms(df, species="Species name", author="Author", count=None):
     """Fold a fossil's continuation rows into one record, with its names listed in `taxonRemarks`."""
+    rows = with_synonym_remarks(df, species, author)
+    return ordering.fold_continuations(rows, "catalogNumber", SYNONYM_LIST, count)
+
+
+def with_synonym_remarks(df, species, author):
+    """Add each row's own name and author as `taxonRemarks`. Missing ones become empty text."""
     require(df, species, author)
     names = {name: or_empty(text_col(name)) for name in (species, author)}
     remark = F.btrim(F.concat_ws(", ", *names.values()), F.lit(", "))
-    rows = assign(df.drop("taxonRemarks"), names | {"taxonRemarks": remark})
-    return ordering.fold_continuations(rows, "catalogNumber", {"taxonRemarks": SYNONYM_SEPARATOR}, count)
+    return assign(df.drop("taxonRemarks"), names | {"taxonRemarks": remark})

@@ -15,7 +15,7 @@ from vitrine.operators.ordering import order_of
 from vitrine.operators.projection import select_fields
 from vitrine.sinks.splice import Slice, splice
 from vitrine.sinks.versions import VersionedFolder
-from vitrine.sources.delimited import charset
+from vitrine.sources.delimited import charset, dialect
 from vitrine.storage import Files, Scratch
 
 _OUTSIDE_CHARSET = {"ISO-8859-1": r"[^\x00-\xff]", "US-ASCII": r"[^\x00-\x7f]"}
@@ -32,9 +32,7 @@ def csv_writer(df: DataFrame, delimiter: str, encoding: str = "utf-8") -> DataFr
         problem = F.concat(F.lit(f"Cannot write as {encoding}: "), row)
         df = df.where(F.assert_true(~row.rlike(outside), problem).isNull())
     return df.drop(ROW_ORDER).write.options(
-        sep=delimiter,
-        encoding=charset(encoding),
-        escape='"',
+        **dialect(delimiter, encoding),
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -80,5 +78,5 @@ def read_written(
     spark: SparkSession, location: str, schema: StructType, delimiter: str = ",", encoding: str = "utf-8"
 ) -> DataFrame:
     """Read back what `write_delimited` wrote, with empty text for empty fields."""
-    reader = spark.read.schema(schema).options(sep=delimiter, encoding=charset(encoding), escape='"')
+    reader = spark.read.schema(schema).options(**dialect(delimiter, encoding))
     return reader.csv(location, header=True, multiLine=True, lineSep="\n").fillna("")

@@ -49,6 +49,9 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self._scan(*(version.path for version in self.versions.committed()))
 
+    def last_commit(self) -> DataFrame:
+        return self._scan(*(version.path for version in self.versions.committed()[-1:]))
+
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Commit rows and return them as stored. A tag that is already committed adds nothing."""
         if tag and (earlier := [v.path for v in self.versions.committed() if v.tag == tag]):

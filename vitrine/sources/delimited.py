@@ -48,6 +48,11 @@ def charset(encoding: str) -> str:
         raise ValueError(f"Unsupported encoding {encoding!r}; use UTF-8, Latin-1 or ASCII") from None
 
 
+def dialect(delimiter: str, encoding: str) -> dict[str, str]:
+    """CSV options under which quotes are doubled, and backslashes and NUL characters are ordinary."""
+    return {"sep": delimiter, "encoding": charset(encoding), "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+
 def read_delimited(
     spark: SparkSession,
     paths: Names,
@@ -79,7 +84,7 @@ def read_delimited(
     files = [file for path in as_list(paths) for file in storage.data_files(path)]
     if not files:
         raise FileNotFoundError(f"No files in {paths}")
-    options = {"sep": delimiter, "encoding": charset(encoding), "escape": '"', "multiLine": multiline}
+    options = dialect(delimiter, encoding) | {"multiLine": multiline}
 
     peeks = [partial(_read_header, storage, file, delimiter, encoding, skip or 0) for file in files]
     layouts = defaultdict(dict)
@@ -89,17 +94,13 @@ def read_delimited(
 
     scans = []
     for header, numbered in layouts.items():
-        rows = _scan(spark, set(numbered.values()), header.names, options)
+        rows, wanted = _scan(spark, set(numbered.values()), header.names, options), F.lit(True)
         if skip or limit is not None or not multiline:
             listed = skip if isinstance(skip, Collection) else ()
             wanted = wanted_records(F.col("_record"), listed, limit, header.records_before)
-            rows = _number_records(rows).where(wanted)
-        addresses = [storage.uri(path) for path in numbered.values()]
-        listing = spark.createDataFrame(pa.table({"_file": addresses, "_file_no": [*numbered]}))
-        position = F.shiftleft("_file_no", RECORD_BITS) + F.col("_record")
-        unlisted = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "_file"))
-        rows = rows.join(listing, "_file", "left").withColumn(ROW_ORDER, F.coalesce(position, unlisted))
-        scans.append(pick(rows, [*header.names, ROW_ORDER]))
+            rows = _number_records(rows)
+        rows = rows.where(F.when(wanted, _fits_header(header.names, delimiter)))
+        scans.append(pick(_in_list_order(rows, storage, numbered), [*header.names, ROW_ORDER]))
 
     table = null_markers(stack(scans), markers)
     return apply_types(table, (_inferred_types(table) if infer_types else {}) | dict(types or {}))
@@ -147,22 +148,30 @@ def _distinct_names(fields: list[str]) -> tuple[str, ...]:
 
 
 def _scan(spark: SparkSession, paths: set[str], names: tuple[str, ...], options: dict) -> DataFrame:
-    """Read files with one header. Short records are padded; surplus fields fail the job."""
-    rows = (
-        spark.read.schema(text_schema([*names, _RAGGED]))
-        .options(**options, header=True, columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
-        .csv(sorted(paths))
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK).alias("_record"),
-        )
+    """Read files that have the same header, noting where each record stands. Short records are padded."""
+    reader = spark.read.schema(text_schema([*names, _RAGGED])).options(**options, columnPruning=False)
+    return reader.csv(sorted(paths), header=True, columnNameOfCorruptRecord=_RAGGED).select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK).alias("_record"),
     )
+
+
+def _fits_header(names: tuple[str, ...], delimiter: str) -> Column:
+    """True, or an error for a record with a value beyond the last column, which Spark would drop."""
     one_wider = ", ".join(f"f{position} string" for position in range(len(names) + 1))
-    reread = F.from_csv(F.btrim(_RAGGED, F.lit("\r\n")), one_wider, {"sep": options["sep"], "escape": '"'})
-    problem = F.concat("_file", F.lit(" has a record with more fields than its header: "), _RAGGED)
-    return rows.where(F.assert_true(reread[f"f{len(names)}"].isNull(), problem).isNull())
+    reread = F.from_csv(F.btrim(_RAGGED, F.lit("\r\n")), one_wider, dialect(delimiter, "utf-8"))
+    problem = F.format_string("In %s, record %s has more fields than its header", "_file", col(names[0]))
+    return F.assert_true(reread[f"f{len(names)}"].isNull(), problem).isNull()
+
+
+def _in_list_order(rows: DataFrame, storage: Files, numbered: Mapping[int, str]) -> DataFrame:
+    addresses = [storage.uri(path) for path in numbered.values()]
+    listing = rows.sparkSession.createDataFrame(pa.table({"_file": addresses, "_file_no": [*numbered]}))
+    position = F.shiftleft("_file_no", RECORD_BITS) + F.col("_record")
+    unlisted = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "_file"))
+    return rows.join(listing, "_file", "left").withColumn(ROW_ORDER, F.coalesce(position, unlisted))
 
 
 def _number_records(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.columns import Names, as_list
+from vitrine.columns import Names, as_list, computed_once
 from vitrine.functions.text import unless_marker
 from vitrine.functions.values import narrowest_type
 from vitrine.operators.ordering import with_order
@@ -159,7 +159,8 @@ def unpack_deliveries(files: DataFrame, columns: Mapping[str, str]) -> DataFrame
         (F.col("at") + 1).cast("bigint").alias("record_no"),
         *(_unquoted(F.get("fields", F.col("places")[n])).alias(name) for n, name in enumerate(columns.values())),
     )
-    return cells.withColumns({name: unless_marker(name) for name in columns.values()})
+    values = {name: unless_marker(name) for name in columns.values()}
+    return computed_once(cells.withColumns(values), *values)
 
 
 def accepted_records(unpacked: DataFrame) -> DataFrame:
@@ -181,14 +182,17 @@ def report_rejections(rejected: DataFrame) -> dict[str, int]:
 
 def infer_delivery_types(files: DataFrame) -> DataFrame:
     """For each accepted file and header name, the narrowest type that all its values fit."""
-    # A leading null record, which is not counted, lets a file without records report its header.
-    cells = F.array_prepend(F.transform("records", lambda fields: F.get(fields, F.col("at"))), None)
-    columns = _parse(files).select(
-        "file_id", "header", "records", F.posexplode_outer("header").alias("at", "column_name")
-    )
+
+    def column(name: Column, at: Column) -> Column:
+        # A leading null, which is not counted, lets a file without records report its header.
+        cells = F.array_prepend(F.transform("records", lambda fields: F.get(fields, at)), None)
+        first_of_name = F.array_position("header", name) == at + 1
+        return F.struct(name.alias("column_name"), F.when(first_of_name, cells).alias("cells"))
+
     values = (
-        columns.where(F.array_position("header", F.col("column_name")) == F.col("at") + 1)
-        .select("file_id", "column_name", F.explode(cells).alias("cell"))
+        _parse(files)
+        .select("file_id", F.inline(F.transform("header", column)))
+        .select("file_id", "column_name", F.explode("cells").alias("cell"))
         .withColumn("cell", _unquoted(F.col("cell")))
         .withColumn("cell", unless_marker("cell"))
     )
