@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE
 from vitrine.operators import skew
+from vitrine.session import overridden
 
 
 @pytest.fixture(scope="session")
@@ -48,5 +49,5 @@ def empty_data_dir(small_data_dir, tmp_path_factory):
 def as_if_large(spark, monkeypatch):
     """Take the code paths for large inputs, sampling enough of a tiny table to find its hot keys."""
     monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         yield

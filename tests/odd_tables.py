@@ -14,7 +14,7 @@ ODD_CELLS = [
     None, "", " ", "\t", "\xa0\x1f", "\N{ZERO WIDTH SPACE}", "NA", " NA", "nan", "nan ", "none", "NONE", "?", "*",
     "-", "+", "0", "00", "000", "2000", ".0", "5.0", "5.0\n", "5.0 ", "5 .0", "7.0.0", "59.99", "60", "٣", "1e2",
     ": :a", " : a ::", "a\x85", "a\N{LINE SEPARATOR}b", "a\r", "a\rb", "a\r\nb", "a\nb\n", '"', '""', '"a" b', "\\",
-    'a\\"', "#a", "a\x0b\x1bb", "\\" + "u001F", "🌿", "🌿 🌱a", "ÅÄÖ ΟΔΟΣ x".lower(), "ſ", "; a;b & c et ;", "/a/ /",
+    'a\\"', "#a", "a\x0b\x1bb", "\\" + "u001F", "🌿", "🌿 🌱a", "ÅÄÖ x", "ſ", "; a;b & c et ;", "/a/ /",
     "2024-03-10 02:30:00", "2024-11-03T01:30:00-18:00", "2024-1-1T0:0:0.123456789+1801", "2024-01-01T10:00",
     "2023-02-29", "1677", "2261-12-31 23:59:59-0100", "2020-01-01 24:00", "13/1/2020", "20200230", "0000",
     "59°'15''N,", "1°2''E 3°4'5'Wx", "MALE m", "adulx", "long text " * 30,

@@ -1,14 +1,14 @@
 import csv
 
 import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.odd_tables import ODD_CELLS
-from tests.support import bag, in_order, settings, table
+from tests.support import bag, in_order, table
 from vitrine.columns import ROW_ORDER, data_columns
 from vitrine.operators.ordering import forward_fill
+from vitrine.session import overridden
 from vitrine.sinks import splice
 from vitrine.sinks.delimited import read_written, write_delimited
 from vitrine.sinks.versions import VersionedFolder
@@ -56,7 +56,8 @@ def test_unreadable_sources_are_errors(spark, export, tmp_path):
 
 def test_declared_and_inferred_types(spark, export):
     path = export("id,n,x,flag,note\n007,1,1.5,True,\n8,,2,false,a\n")
-    assert in_order(read_delimited(spark, path, types={"n": "Int64", "absent": "int"}), "id", "n") == [("007", 1), ("8", None)]
+    declared = read_delimited(spark, path, types={"n": "Int64", "absent": "int"})
+    assert in_order(declared, "id", "n") == [("007", 1), ("8", None)]
     inferred = read_delimited(spark, path, types={"id": "str"}, infer_types=True)
     assert in_order(inferred) == [("007", 1, 1.5, True, None), ("8", None, 2.0, False, "a")]
     with pytest.raises(Exception, match="x is declared int but holds: 1.5"):
@@ -73,7 +74,7 @@ def test_title_lines_listed_records_and_limits_apply_per_file(spark, export):
 @pytest.mark.parametrize("split_bytes", ["700", "128m"])
 def test_order_does_not_depend_on_how_a_file_is_split(spark, export, split_bytes):
     path = export("key,n\n" + "".join(f"{n if n % 400 == 0 else ''},{n}\n" for n in range(2000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         rows = read_delimited(spark, path, multiline=False, limit=1900)
         assert in_order(forward_fill(rows, "key")) == [(str(n // 400 * 400), str(n)) for n in range(1900)]
 
@@ -82,11 +83,11 @@ def test_headers_that_differ_by_case_need_a_case_sensitive_session(spark, export
     path = export("Type,type\na,b\n")
     with pytest.raises(ValueError, match="caseSensitive"):
         read_delimited(spark, path)
-    with settings(spark, {"spark.sql.caseSensitive": "true"}):
+    with overridden(spark, {"spark.sql.caseSensitive": "true"}):
         assert in_order(read_delimited(spark, path), "type") == ["b"]
 
 
-@hypothesis_settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.text('a\t\r\n"\\ #\0🌿'), min_size=30))
 def test_any_text_reads_back_unchanged(spark, tmp_path_factory, cells):
     pairs = list(zip(cells + ODD_CELLS, reversed(cells + ODD_CELLS)))
@@ -108,7 +109,7 @@ def test_a_single_file_is_ordered_and_has_one_header(spark, tmp_path, monkeypatc
     path = tmp_path / "new folder" / "out.csv"
     for count in (900, 500):
         rows = table(spark, "`a;b` string, unused int, n int", [('å"\n', 0, n) for n in range(count)]).repartition(5)
-        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             write_delimited(rows, str(path), ";", "latin1", fields=["n", "absent", "a;b"], single_file=True)
     with path.open(encoding="latin1", newline="") as text:
         assert list(csv.reader(text, delimiter=";")) == [["n", "a;b"], *([str(n), 'å"\n'] for n in range(500))]

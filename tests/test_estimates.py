@@ -145,7 +145,8 @@ def test_without_training_rows_nothing_is_estimated(spark):
 
 def test_positions_ignore_strays_and_average_across_longitude_180(spark):
     points = [(-17.0, 179.9), (-17.0, -179.9), (17.0, 179.9), None]
-    rows = table(spark, "id int, at struct<latitude: double, longitude: double>, clue string", zip(range(1, 5), points, "aaaa"))
+    schema = "id int, at struct<latitude: double, longitude: double>, clue string"
+    rows = table(spark, schema, zip(range(1, 5), points, "aaaa"))
     for row in clues.estimate_from_clues(rows, "id", "at", ["clue"], clues.densest_position).collect():
         assert kilometres(row.estimate, (-17, 180)) < 1
 

@@ -69,6 +69,7 @@ EXPECTED = {
     publishing.publishable_specimens: publishing_sql.PUBLISHABLE_SPECIMENS,
     loading.write_delimited: loading_sql.WRITTEN_FIELDS,
     loading.load_new_keys: loading_sql.SHEET_REGISTER,
+    loading.load_new_keys_into_database: loading_sql.SHEET_REGISTER,
     loading.resume_interrupted_load: loading_sql.IMAGE_REGISTER,
     loading.upsert_latest_version: loading_sql.LATEST_SHEETS,
     quality.decimal_coordinates: quality_sql.DECIMAL_POSITIONS,

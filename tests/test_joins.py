@@ -2,10 +2,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, bag, in_order, plan_of, settings, table
+from tests.support import AS_IF_LARGE, bag, in_order, plan_of, table
 from vitrine.columns import ROW_ORDER, MissingColumnError, data_columns
 from vitrine.operators.lookups import JOIN_TYPES, keep_linked, lookup_join
 from vitrine.operators.skew import balanced_join, hot_keys, spread
+from vitrine.session import overridden
 
 RECORDS = [("a", "x", "1"), ("a", None, "2"), (None, None, "3"), ("b", "y", "4")] + [("a", "x", "hot")] * 9
 LOOKUP = [("a", "x", "p"), ("a", "x", "p"), (None, None, "q"), ("c", None, "r")]
@@ -58,7 +59,7 @@ def skewed(spark):
 
 def test_a_hot_key_is_shared_among_tasks(spark, skewed):
     facts, lookup = skewed
-    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"}):
+    with overridden(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"}):
         assert len(hot_keys(facts, "k")) == 1
         joined = balanced_join(facts, lookup, "k").where("v = -k")
         per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]

@@ -66,8 +66,9 @@ def test_a_restart_inserts_only_what_the_stopped_load_left_out(spark, tmp_path):
 
 def test_a_failed_or_repeated_commit_adds_nothing(spark, tmp_path):
     stored = AppendTable(spark, str(tmp_path), "id bigint")
+    failing = spark.range(80, numPartitions=8).selectExpr("IF(id = 79, raise_error('disk full'), id) AS id")
     with pytest.raises(Exception, match="disk full"):
-        stored.append(spark.range(80, numPartitions=8).selectExpr("IF(id = 79, raise_error('disk full'), id) AS id"), "x")
+        stored.append(failing, "x")
     stored.append(spark.range(1), "x")
     assert bag(stored.append(spark.range(5), "x")) == bag(stored.read()) == [(0,)]
 
@@ -89,7 +90,8 @@ def test_the_newest_version_wins_in_any_order_of_delivery(spark, tmp_path, order
 def test_a_failing_batch_is_rolled_back_and_earlier_ones_stay(spark, connect):
     execute(connect, "CREATE TABLE t (k INTEGER PRIMARY KEY)")
     execute(connect, "CREATE TRIGGER fault BEFORE INSERT ON t WHEN new.k = 25 BEGIN SELECT RAISE(FAIL, 'refused'); END")
-    stored, rows = DatabaseTable(connect, "t", "k", "sqlite", batch_size=10, connections=1), table(spark, "k int", range(50))
+    stored = DatabaseTable(connect, "t", "k", "sqlite", batch_size=10, connections=1)
+    rows = table(spark, "k int", range(50))
     with pytest.raises(Exception, match="refused"):
         stored.insert_new(rows)
     assert execute(connect, "SELECT count(*) FROM t") == [(20,)]
@@ -104,7 +106,8 @@ def test_a_missing_database_table_is_an_error(spark, connect):
 
 def test_the_database_decides_what_is_skipped_or_coerced(spark, connect):
     execute(connect, "CREATE TABLE t (k TEXT COLLATE NOCASE PRIMARY KEY, n INTEGER, count INTEGER NOT NULL)")
-    rows = table(spark, "n int, k string, count string", [(1, "b", "many"), (2, "B", "1"), (3, "c", "3.0"), (4, "d", None)])
+    offered = [(1, "b", "many"), (2, "B", "1"), (3, "c", "3.0"), (4, "d", None)]
+    rows = table(spark, "n int, k string, count string", offered)
     stored = DatabaseTable(connect, "t", "k", "sqlite")
     assert stored.insert_new(rows) == LoadReport(4, 4, 2)
     outcomes = bag(stored.reconcile(rows, "n"))
@@ -140,7 +143,7 @@ def test_mysql_is_sent_insert_ignore_and_asked_for_its_warnings(spark):
 @pytest.mark.parametrize("folder", ["data_dir", "odd_data_dir", "empty_data_dir"])
 def test_the_parallel_load_ends_like_a_row_by_row_one(spark, request, tmp_path, connect, folder):
     data = request.getfixturevalue(folder)
-    execute(connect, loading.CATALOGUE_TABLE)
+    execute(connect, f"CREATE TABLE occurrence ({loading.CATALOGUE_TABLE})")
     with closing(connect()) as connection, connection:
         for row in sorted(raw_rows(data, "zoology_specimens"), key=lambda row: row["row_id"]):
             names = ["catalog_number", "scientific_name", "individual_count", "coll_year", "locality"]
@@ -149,4 +152,5 @@ def test_the_parallel_load_ends_like_a_row_by_row_one(spark, request, tmp_path,
             connection.execute("INSERT OR IGNORE INTO occurrence VALUES (?, ?, ?, ?, ?, ?, ?, ?)", values)
 
     report = loading.load_with_database_rules(spark, data, str(tmp_path))
-    assert bag(report.where("outcome <> 'skipped'").select("row_id")) == bag(execute(connect, "SELECT row_id FROM occurrence"))
+    kept = report.where("outcome <> 'skipped'").select("row_id")
+    assert bag(kept) == bag(execute(connect, "SELECT row_id FROM occurrence"))

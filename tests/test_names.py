@@ -7,11 +7,12 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import bag, cleaned, lowest_connected, raw_rows, settings, table
+from tests.support import bag, cleaned, lowest_connected, raw_rows, table
 from vitrine.functions.similarity import score
 from vitrine.jobs import names
 from vitrine.operators.graph import connected_components, follow_chains
 from vitrine.operators.similarity_join import best_matches, similar_pairs
+from vitrine.session import overridden
 
 
 def all_similar(texts, threshold):
@@ -103,7 +104,7 @@ def test_components_join_up_across_tasks_and_chunks(spark, as_if_large):
     path = chance.sample(range(1000, 1400), 400)
     links = [*zip(path, path[1:]), *((5000, leaf) for leaf in range(2000, 2400)), (7, 7)]
     links += [(chance.randrange(100, 400), chance.randrange(100, 400)) for _ in range(150)]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         found = connected_components(table(spark, "a int, b int", [*links, (None, 7)]), "a", "b", chunk=20)
     assert bag(found) == bag(lowest_connected(links).items())
 

@@ -108,5 +108,5 @@ def test_ranks_of_a_hot_group_are_stitched_from_ranges(lopsided, as_if_large):
 def test_medians_and_lists_of_a_hot_group_are_exact(lopsided, as_if_large):
     rows, groups = lopsided
     assert bag(lower_medians(rows, "k", "v")) == bag((k, vs[(len(vs) - 1) // 2], len(vs)) for k, vs in groups.items())
-    texts = rows.selectExpr("k", "string(v) AS v")
-    assert bag(sorted_lists(texts, "k", "v", "all")) == bag((k, " | ".join(sorted(map(str, vs)))) for k, vs in groups.items())
+    lists = sorted_lists(rows.selectExpr("k", "string(v) AS v"), "k", "v", "all")
+    assert bag(lists) == bag((k, " | ".join(sorted(map(str, vs)))) for k, vs in groups.items())

@@ -61,7 +61,8 @@ def test_resent_files_are_skipped_even_if_the_first_was_rejected(spark, tmp_path
 
 
 def test_images_wait_for_their_specimen_across_restarts(spark, tmp_path):
-    images, specimens = Inbox(spark, tmp_path / "images", "k string, file string"), Inbox(spark, tmp_path / "known", "k string")
+    images = Inbox(spark, tmp_path / "images", "k string, file string")
+    specimens = Inbox(spark, tmp_path / "known", "k string")
     steps = [
         ([("early", "1"), ("early", "1"), ("never", "2"), (None, "3")], ["late", None], []),
         ([("late", "4")], ["other"], [("late", "4")]),

@@ -16,6 +16,7 @@ from vitrine.operators.projection import rename_columns, select_fields
 from vitrine.sinks import delimited
 from vitrine.sinks.connections import DatabaseAddress
 from vitrine.sinks.database import DatabaseTable
+from vitrine.sinks.keyed import KeyedTable
 from vitrine.sinks.parquet_table import InsertOnlyTable, LatestVersionTable
 from vitrine.sources.tables import read_table
 from vitrine.storage import Files, output_folder
@@ -43,21 +44,41 @@ def write_delimited(
 SHEET_REGISTER = (
     "catalogNumber string, row_id bigint, collector string, country string, curator_note string, load_no int"
 )
+REGISTER_TABLE = """
+    catalogNumber TEXT PRIMARY KEY, row_id BIGINT, collector TEXT, country TEXT, curator_note TEXT, load_no INT
+"""
 
 
-def load_new_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the last two herbarium files into a register and then the full export twice.
-
-    Each load adds only the numbers that are missing, so the third adds nothing.
-    """
-    table = InsertOnlyTable(spark, output_folder(spark, output_dir, "register"), "catalogNumber", SHEET_REGISTER)
-    sheets = select_clean(read_table(spark, data_dir, "herbarium_sheets"), "*", catalogNumber="herbarium_number")
+def _load_register(spark: SparkSession, data_dir: str, table: KeyedTable) -> DataFrame:
+    """Offer the last two herbarium files, and then the full export twice. Returns the full export."""
+    sheets = read_table(spark, data_dir, "herbarium_sheets")
+    sheets = select_clean(sheets, "*", catalogNumber="herbarium_number")
     early = sheets.where(F.col("source_file").isin("sheets_4", "sheets_5"))
     for number, offered in enumerate([early, sheets, sheets], 1):
         table.insert_new(offered.withColumn("load_no", F.lit(number)))
+    return sheets
+
+
+def load_new_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fill a register of sheets in three overlapping loads, each adding only the numbers it lacks."""
+    folder = output_folder(spark, output_dir, "register")
+    table = InsertOnlyTable(spark, folder, "catalogNumber", SHEET_REGISTER)
+    _load_register(spark, data_dir, table)
     return table.read()
 
 
+def load_new_keys_into_database(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: DatabaseTable | None = None
+) -> DataFrame:
+    """Do the loads of `load_new_keys` on a relational table, in transactions of 1,000 rows.
+
+    `table` must have the columns of `REGISTER_TABLE`, and is by default an SQLite file.
+    """
+    table = table or _sqlite_table(spark, output_dir, "register", "catalogNumber", REGISTER_TABLE)
+    stored = table.fetch(_load_register(spark, data_dir, table), table.columns())
+    return stored.withColumns({"row_id": stored.row_id.cast("bigint"), "load_no": stored.load_no.cast("int")})
+
+
 def resume_interrupted_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, commits: int = 4, stop_after: int = 2
 ) -> DataFrame:
@@ -106,30 +127,28 @@ def upsert_latest_version(spark: SparkSession, data_dir: str, output_dir: str |
 
 # The catalogue database compares IDs without case, and numbers as numbers: 007 repeats 7.
 CATALOGUE_TABLE = """
-    CREATE TABLE IF NOT EXISTS occurrence (
-        occurrenceID TEXT COLLATE NOCASE PRIMARY KEY,
-        row_id INTEGER NOT NULL,
-        collectionCode TEXT NOT NULL,
-        catalogNumber INTEGER NOT NULL,
-        scientificName TEXT NOT NULL,
-        individualCount INTEGER,
-        year INTEGER,
-        locality TEXT,
-        UNIQUE (collectionCode, catalogNumber)
-    )
+    occurrenceID TEXT COLLATE NOCASE PRIMARY KEY,
+    row_id INTEGER NOT NULL,
+    collectionCode TEXT NOT NULL,
+    catalogNumber INTEGER NOT NULL,
+    scientificName TEXT NOT NULL,
+    individualCount INTEGER,
+    year INTEGER,
+    locality TEXT,
+    UNIQUE (collectionCode, catalogNumber)
 """
 
 
-def _catalogue_file(spark: SparkSession, folder: str) -> DatabaseTable:
-    """The catalogue as an SQLite file, which needs no server but a folder that executors have mounted."""
-    files = Files(spark)
-    if not (path := files.mounted_path(f"{folder}/catalogue.db")):
+def _sqlite_table(spark: SparkSession, output_dir: str | None, name: str, key: str, columns: str) -> DatabaseTable:
+    """A table in an SQLite file, which needs no server but a folder that all executors have mounted."""
+    files, folder = Files(spark), output_folder(spark, output_dir, "database")
+    if not (path := files.mounted_path(f"{folder}/museum.db")):
         raise ValueError(f"An SQLite file cannot be kept in {folder}; pass the `table` of a database")
     files.make_folder(folder)
     connect = DatabaseAddress("sqlite", path).connector()
     with closing(connect()) as connection:
-        connection.executescript(CATALOGUE_TABLE)
-    return DatabaseTable(connect, "occurrence", "occurrenceID", "sqlite", connections=4)
+        connection.execute(f"CREATE TABLE IF NOT EXISTS {name} ({columns})")
+    return DatabaseTable(connect, name, key, "sqlite", connections=4)
 
 
 def load_with_database_rules(
@@ -141,7 +160,7 @@ def load_with_database_rules(
     constraint kept the row out; `warning` says what happened. `table` must have the columns of
     `CATALOGUE_TABLE`, and is by default an SQLite file in the output folder.
     """
-    table = table or _catalogue_file(spark, output_folder(spark, output_dir, "catalogue"))
+    table = table or _sqlite_table(spark, output_dir, "occurrence", "occurrenceID", CATALOGUE_TABLE)
     animals = select_clean(
         read_table(spark, data_dir, "zoology_specimens"),
         "row_id",

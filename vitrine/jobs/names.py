@@ -16,7 +16,7 @@ from vitrine.operators.ordering import forward_fill
 from vitrine.operators.similarity_join import best_matches, similar_pairs
 from vitrine.operators.skew import balanced_join
 from vitrine.sources.tables import read_table
-from vitrine.storage import Scratch
+from vitrine.storage import materialize
 
 
 def determination_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +63,12 @@ def fossil_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the fossil names that are linked, directly or not, by being used for the same specimen."""
     rows = animal_fossil_rows(read_table(spark, data_dir, "fossil_records"), "genus", "species", "species_name")
     binomial = F.concat(clean("genus"), F.lit(" "), clean("species"))
-    uses = Scratch(spark, "names").save(
+    uses = (
         forward_fill(rows, "catalogNumber")
         .select("catalogNumber", F.explode(F.array(binomial, clean("species_name"))).alias("name"))
         .where("catalogNumber IS NOT NULL AND contains(name, ' ')")
         .distinct()
+        .transform(materialize, "names")
     )
     # Linking each name to its record's lowest name connects as much as linking all pairs would.
     anchors = uses.groupBy("catalogNumber").agg(F.min("name").alias("anchor"))
@@ -80,7 +81,7 @@ def match_names_to_checklist(spark: SparkSession, data_dir: str, threshold: int
     """Match each name on the herbarium's labels, misspelled or not, to the closest checklist name."""
     label = F.lower(F.concat(clean("genus"), F.lit(" "), clean("specie"))).alias("label_name")
     sheets = read_table(spark, data_dir, "herbarium_sheets")
-    labels = Scratch(spark, "labels").save(sheets.groupBy(label).agg(F.count("*").alias("n_rows"))).dropna()
+    labels = materialize(sheets.groupBy(label).agg(F.count("*").alias("n_rows")), "labels").dropna()
 
     taxa = select_clean(read_table(spark, data_dir, "herbarium_taxa"), "art_id", scientificName="slakte_plus_art")
     choices = taxa.dropna().withColumn("spelling", F.lower("scientificName"))
@@ -98,7 +99,7 @@ def collector_name_clusters(spark: SparkSession, data_dir: str, threshold: int =
     """Gather the spellings of each collector's name under the one that is used most."""
     tokens = split_collectors(spark, data_dir)
     counted = tokens.groupBy(F.lower(clean("collector_name")).alias("spelling")).agg(F.count("*").alias("n_uses"))
-    spellings = Scratch(spark, "spellings").save(counted).dropna()
+    spellings = materialize(counted, "spellings").dropna()
 
     linked = connected_components(similar_pairs(spellings, "spelling", threshold), "a", "b")
     members = spellings.join(linked.toDF("spelling", "cluster"), "spelling", "left")

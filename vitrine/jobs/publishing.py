@@ -221,8 +221,9 @@ def publishable_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     name = F.col("scientificName")
     specimens = keep_first(rows, key, [source_position(rows), name == "", name])
 
-    images = stack_named({plan.spec.name: plan.all_media for plan in plans}, "dataset")
-    counts = images.groupBy(key).agg(F.count_distinct("identifier").alias("n_images"))
-    return specimens.join(counts, key, "left").select(
+    # The datasets share their images, whose IDs differ only in the codes, so they are counted once.
+    number = F.split("occurrenceID", ":", 3)[2].alias("number")
+    counts = plans[0].all_media.groupBy(number).agg(F.count_distinct("identifier").alias("n_images"))
+    return specimens.select("*", number).join(counts, "number", "left").select(
         *key, "eventDate", "scientificName", F.coalesce("n_images", F.lit(0)).alias("n_images")
     )

@@ -147,7 +147,7 @@ def _birds_or_mammals(name: str, code: str, entered: str, extra: str = "") -> st
 
 
 _NUMBERED = " AND catalog_number <> '' "
-_FIRST = sql.first_per("catalog_number")
+_FIRST = " " + sql.first_per("catalog_number")
 _VERTEBRATE_PLACES = f"{_known('continent')} AS higherGeography, {_KNOWN_PLACES}"
 _UNTIDIED_HERPTILES = _animals(
     "herptiles", "MUS-Herps", "created_date", _VERTEBRATE_PLACES, _raw("zoology_specimens"), extra=", synonyms"
@@ -183,7 +183,7 @@ INVERTEBRATE_TYPES = _output(
     + _NUMBERED
 )
 _BIRD_ENTRY_TIME = sql.trimmed(sql.trimmed("created_date", "00+"), "-+")
-BIRDS = _output(f"{_birds_or_mammals('birds', 'Birds', _BIRD_ENTRY_TIME, ', expedition_name AS eventRemarks')} {_FIRST}")
+BIRDS = _output(_birds_or_mammals("birds", "Birds", _BIRD_ENTRY_TIME, ", expedition_name AS eventRemarks") + _FIRST)
 MAMMALS = _output(_birds_or_mammals("mammals", "Mammals", "created_date") + _NUMBERED + _FIRST)
 
 _OCCURRENCES = _stacked(

@@ -20,6 +20,7 @@ from vitrine.operators.ordering import keep_first
 from vitrine.operators.projection import stack_named
 from vitrine.operators.skew import balanced_join
 from vitrine.sources.tables import read_table
+from vitrine.storage import materialize
 
 _DATE_PARTS = {"year": "startar", "month": "startmanad", "day": "startdag"}
 
@@ -36,7 +37,8 @@ def coordinate_outliers(
     """Flag sheets that lie far from the median position of their province, as in a wrong hemisphere."""
     sheets = cleaning.locate(read_table(spark, data_dir, "herbarium_sheets"), LATITUDE_PARTS, LONGITUDE_PARTS)
     region, position = ["country", "province"], ["decimalLatitude", "decimalLongitude"]
-    points = sheets.select("row_id", *(F.lower(clean(name)).alias(name) for name in region), *position).dropna()
+    located = sheets.where("status = 'ok'").withColumns({name: F.lower(clean(name)) for name in region})
+    points = materialize(located.select("row_id", *region, *position), "points").dropna()
 
     centre = ["centre_latitude", "centre_longitude"]
     centres = lower_medians(points, region, position).toDF(*region, *centre, "n_rows")
@@ -124,6 +126,8 @@ def duplicate_gatherings(spark: SparkSession, data_dir: str) -> DataFrame:
         .transform(computed_once, "eventDate")
         .where("collector IS NOT NULL AND eventDate <> '' AND fieldNumber RLIKE '[0-9]'")
         .withColumns({name: F.lower(name) for name in ("collector", "fieldNumber")})
+        .select(*gathering, "number", "art_id")
+        .transform(materialize, "gatherings")
     )
     shared = (
         gathered.groupBy(gathering)
@@ -140,14 +144,16 @@ def orphan_media(spark: SparkSession, data_dir: str) -> DataFrame:
     loose_numbers = numbers.groupBy(F.lower("number").alias("loose")).agg(F.min("number").alias("suggested_number"))
 
     shown = ["row_id", "herbarienummer", "webb_file_ref_large"]
-    images = read_table(spark, data_dir, "herbarium_images").select(*shown, unless_marker("herbarienummer").alias("number"))
+    images = read_table(spark, data_dir, "herbarium_images")
+    images = images.select(*shown, unless_marker("herbarienummer").alias("number"))
     orphans = balanced_join(images, numbers, "number", "anti").withColumn("loose", F.lower(tidy("number")))
     reason = (
         F.when(~is_filled(F.col("loose")), "no_number")
         .when(F.col("suggested_number").isNotNull(), "near_match")
         .otherwise("no_sheet")
     )
-    return balanced_join(orphans, loose_numbers, "loose", "left").select(*shown, reason.alias("reason"), "suggested_number")
+    matched = balanced_join(orphans, loose_numbers, "loose", "left")
+    return matched.select(*shown, reason.alias("reason"), "suggested_number")
 
 
 def shared_image_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

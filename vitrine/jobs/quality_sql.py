@@ -84,7 +84,8 @@ GROUP BY 1, 2, 3 HAVING n_sheets > 1
 
 ORPHAN_IMAGES = f"""
 WITH numbers AS (
-    SELECT DISTINCT {sql.tidy(sql.unless_marker("herbarium_number"))} AS number FROM herbarium_sheets WHERE number <> ''),
+    SELECT DISTINCT {sql.tidy(sql.unless_marker("herbarium_number"))} AS number
+    FROM herbarium_sheets WHERE number <> ''),
 orphans AS (
     SELECT *, {sql.tidy(sql.unless_marker("herbarienummer"))} AS tidied
     FROM herbarium_images ANTI JOIN numbers ON number = {sql.unless_marker("herbarienummer")})

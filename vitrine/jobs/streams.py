@@ -16,6 +16,7 @@ from vitrine.jobs.cleaning import animal_fossil_rows
 from vitrine.operators.cleaning import select_clean
 from vitrine.operators.projection import stack_named
 from vitrine.plans.steps import SYNONYM_LIST, with_synonym_remarks
+from vitrine.session import overridden
 from vitrine.sinks.parquet_table import InsertOnlyTable
 from vitrine.sources.tables import read_table
 from vitrine.storage import Scratch
@@ -106,5 +107,7 @@ def stream_monthly_entries(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("katalog_id").isNull()).alias("n_unfiled"),
     ]
     totals = RunningTotals(entries, ["source_file", "entry_month"], gaps, Scratch(spark, "entries").path)
-    backfill([replay], totals.writer())
+    # Every state partition writes files in every batch, and there are only some thousand months.
+    with overridden(spark, {"spark.sql.shuffle.partitions": "4"}):
+        backfill([replay], totals.writer())
     return totals.table.read()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.skew import balanced_join
-from vitrine.storage import Scratch
+from vitrine.storage import Scratch, materialize
 
 # How many rows' worth of evidence the usual risk of a kind counts for.
 PRIOR_ROWS = 2
@@ -43,7 +43,9 @@ def mean_value(examples: DataFrame) -> DataFrame:
     known = F.col("known").cast("double")
     total, rows = F.sum(known), F.count("*")
     return examples.groupBy("kind", "clue").agg(
-        (total / rows).alias("estimate"), rows.alias("rows"), (F.sum(known * known) - total * total / rows).alias("loss")
+        (total / rows).alias("estimate"),
+        rows.alias("rows"),
+        (F.sum(known * known) - total * total / rows).alias("loss"),
     )
 
 
@@ -64,7 +66,9 @@ def densest_position(examples: DataFrame) -> DataFrame:
         F.count("*").alias("rows"),
         *(F.sum(value.cast("decimal(13, 12)")).cast("double").alias(axis) for axis, value in point.items()),
     )
-    fullest = cells.groupBy("kind", "clue").agg(F.max(F.struct("rows", *point)).alias("cell"), F.sum("rows").alias("all"))
+    fullest = cells.groupBy("kind", "clue").agg(
+        F.max(F.struct("rows", *point)).alias("cell"), F.sum("rows").alias("all")
+    )
     return fullest.select("kind", "clue", "all", "cell.*").selectExpr(
         "kind",
         "clue",
@@ -88,12 +92,11 @@ def estimate_from_clues(
     Each clue is a column or a combination of columns. Returns the row's id, `row_role`, `known`,
     `estimate` and `risk`. A row without any familiar clue gets the estimate for all training rows.
     """
-    spark = rows.sparkSession
     combinations = [(clue,) if isinstance(clue, str) else clue for clue in clues]
     hashes = F.array(*(F.when(F.concat(*names).isNotNull(), F.xxhash64(*names)) for names in combinations))
     role = role_of(F.col(known), F.col(row_id)).alias("row_role")
 
-    with Scratch(spark, "clues") as scratch:
+    with Scratch(rows.sparkSession, "clues") as scratch:
         examples = scratch.save(rows.select(row_id, role, F.col(known).alias("known"), hashes.alias("clues")))
         training = examples.where("row_role = 'train'")
         # The last kind has a single clue, which every row shares.
@@ -112,7 +115,7 @@ def estimate_from_clues(
             F.coalesce("offer.estimate", overall).alias("estimate"),
             F.coalesce("offer.risk", F.when(overall.isNotNull(), usual[-1])).alias("risk"),
         )
-        return Scratch(spark, "estimates").save(estimates)
+        return materialize(estimates, "estimates")
 
 
 def _usual_risks(model: DataFrame, overall_kind: int) -> tuple[list[float], Column]:

@@ -51,9 +51,8 @@ def guess_dates(df: DataFrame, column: str, habits_by: Names) -> DataFrame:
     )
     year, month, day = col("year"), col("month"), col("day")
     swapped = F.when(~col("year_leads") & col("named_month").isNull(), _existing_date(year, day, month))
-    guess = F.coalesce(
-        _existing_date(year, month, day), swapped, _existing_date(year, month, F.lit(1)).substr(1, 7), year.cast("string")
-    )
+    whole_month = _existing_date(year, month, F.lit(1)).substr(1, 7)
+    guess = F.coalesce(_existing_date(year, month, day), swapped, whole_month, year.cast("string"))
     precision = F.expr("CASE length(guessed_date) WHEN 10 THEN 'day' WHEN 7 THEN 'month' WHEN 4 THEN 'year' END")
     return parts.withColumn("guessed_date", guess).select(
         *map(col, df.columns), "guessed_date", precision.alias("precision"), col("words").rlike(HEDGES).alias("hedged")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitrine.columns import col
 from vitrine.operators.projection import stack
 from vitrine.operators.skew import balanced_join
-from vitrine.storage import Scratch
+from vitrine.storage import Scratch, materialize
 
 # Tasks receive this module's code with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,7 +45,7 @@ def connected_components(links: DataFrame, a: str, b: str, chunk: int = LINKS_PE
             )
             # Roots link to themselves, so once every node has one parent, all parents are roots.
             if lowest.where("component <> highest").isEmpty():
-                return Scratch(links.sparkSession, "labels").save(lowest.drop("highest"))
+                return materialize(lowest.drop("highest"), "labels")
             hops = balanced_join(pairs, lowest.selectExpr("node AS parent", "component"), "parent")
             pairs = hops.selectExpr("node", "component AS parent").repartition("node").sortWithinPartitions("node")
 
@@ -105,4 +105,4 @@ def follow_chains(links: DataFrame, node: str, successor: str) -> DataFrame:
             F.coalesce("outcome", F.lit("loop")).alias("outcome"),
             *(F.when(ends, F.col(name)).alias(name) for name in ("last", "hops")),
         )
-        return Scratch(links.sparkSession, "ends").save(result)
+        return materialize(result, "ends")

@@ -115,24 +115,20 @@ def fold_continuations(
     rows = _fill_by_block(df, key, key).withColumn(key, F.coalesce(col(key), F.lit(open_key)))
     rows = rows.where(col(key).isNotNull())
     names = [name for name in data_columns(df) if name != key]
-
-    def folds(order: str, rows_each: Column) -> list[Column]:
-        columns = [
-            _joined_in_order(name, joined[name], order) if name in joined else _first_value(name, order)
-            for name in names
-        ]
-        return [*columns, F.sum(rows_each).alias("_rows")]
-
-    pieces = rows.groupBy(_BLOCK, col(key)).agg(*folds(ROW_ORDER, F.lit(1)))
-    records = with_order(pieces.groupBy(col(key)).agg(*folds(_BLOCK, col("_rows"))), key)
+    pieces = _fold(rows.withColumn("_rows", F.lit(1)), [_BLOCK, key], ROW_ORDER, names, joined)
+    records = with_order(_fold(pieces, [key], _BLOCK, names, joined), key)
     return records.withColumnRenamed("_rows", count) if count else records.drop("_rows")
 
 
-def _first_value(name: str, order: str) -> Column:
-    cell = quoted(name)
-    return F.expr(f"min_by({cell}, IF({cell} IS NULL, NULL, {order})) AS {cell}")
-
-
-def _joined_in_order(name: str, separator: str, order: str) -> Column:
-    ordered = F.sort_array(F.collect_list(F.struct(order, col(name).alias("value"))))
-    return F.array_join(ordered["value"], separator).alias(name)
+def _fold(rows: DataFrame, by: list[str], order: str, names: list[str], joined: Mapping[str, str]) -> DataFrame:
+    """One row per group. A sorted pass is much cheaper here than dozens of ordered aggregates."""
+    ordered = Window.partitionBy(*map(col, by)).orderBy(order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    folded = {
+        name: F.array_join(F.collect_list(quoted(name)).over(whole), joined[name])
+        if name in joined
+        else F.first(quoted(name), ignorenulls=True).over(whole)
+        for name in names
+    }
+    folded |= {"_rows": F.sum("_rows").over(whole), "_rank": F.row_number().over(ordered)}
+    return pick(rows.withColumns(folded).where("_rank = 1"), [*by, *names, "_rows"])

@@ -20,10 +20,12 @@ from vitrine.functions.similarity import needed_in_common, similarity
 from vitrine.operators.ordering import keep_first
 from vitrine.operators.projection import stack
 from vitrine.operators.skew import balanced_join, spread
-from vitrine.storage import Scratch
+from vitrine.storage import Scratch, materialize
 
 # Beyond this many indexed texts, cutting a bucket again is cheaper than checking its pairs.
-CROWDED = 1000
+CROWDED = 250
+# Another pass must save as much work as this many such buckets hold.
+WORTH_A_PASS = 100
 
 
 def similar_pairs(
@@ -38,7 +40,7 @@ def similar_pairs(
         pairs = _search(texts, texts, threshold, crowded, scratch)
         a, b = F.least("probe", "indexed"), F.greatest("probe", "indexed")
         ordered = pairs.select(*(["group"] if within else []), a.alias("a"), b.alias("b"), "score")
-        return Scratch(df.sparkSession, "pairs").save(ordered)
+        return materialize(ordered, "pairs")
 
 
 def best_matches(
@@ -58,7 +60,7 @@ def best_matches(
             waiting = waiting.join(found[-1].select(F.col("probe").alias("text")), "text", "anti")
         pairs = stack(found).select(F.col("probe").alias(column), F.col("indexed").alias(choice), "score")
         best = keep_first(balanced_join(pairs, choices, choice), column, [F.desc("score"), *prefer])
-        return Scratch(df.sparkSession, "matches").save(best)
+        return materialize(best, "matches")
 
 
 def _describe(df: DataFrame, column: str, within: str | None = None) -> DataFrame:
@@ -97,11 +99,12 @@ def _search(probes: DataFrame, index: DataFrame, threshold: int, crowded: int, s
         entries, seekers = scratch.save(_cut_entries(entries)), _cut_seekers(seekers)
         # Once less than a character per segment is left, cutting cannot separate texts any further.
         divisible = entries.where(F.length("rest") >= F.col("segments"))
-        crowds = divisible.groupBy("bucket").count().where(F.col("count") > crowded).select("bucket")
-        if crowds.isEmpty():
+        crowds = divisible.groupBy("bucket").count().where(F.col("count") > crowded)
+        [load] = crowds.agg(F.sum((F.col("count") / crowded) ** 2)).first()
+        if (load or 0) < WORTH_A_PASS:
             meetings.append(_meet(seekers, entries))
             break
-        crowds = scratch.save(crowds)
+        crowds = scratch.save(crowds.select("bucket"))
         meetings.append(_meet(seekers, balanced_join(entries, crowds, "bucket", "anti")))
         entries = balanced_join(entries, crowds, "bucket", "semi")
         seekers = _shared_out(scratch.save(balanced_join(seekers, crowds, "bucket", "semi")))
@@ -174,8 +177,8 @@ def _seekers(probes: DataFrame, index: DataFrame, threshold: int, one_table: boo
 
 def _cut(rows: DataFrame, indexed_length: Column, segment: Column, shift: Column) -> DataFrame:
     """Take one segment out of each row's `rest`, and refine its bucket by that segment."""
-    start, end = (F.floor(at.cast("bigint") * indexed_length / F.col("segments")) + shift for at in (segment, segment + 1))
-    rest = F.col("rest")
+    rest, length = F.col("rest"), indexed_length.cast("bigint")
+    start, end = (F.floor(at * length / F.col("segments")) + shift for at in (segment, segment + 1))
     return rows.withColumns(
         {
             "bucket": F.xxhash64("bucket", segment, F.substr(rest, start + 1, end - start)),

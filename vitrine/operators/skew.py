@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.columns import Names, as_list, col
+from vitrine.columns import Names, as_list, col, pick
 
 SAMPLE_SHARE = 0.01
 SMALLEST_USEFUL_TASK_BYTES = 128 << 10
@@ -57,6 +57,16 @@ def spread(df: DataFrame, by: str, bytes_per_task: int = SMALLEST_USEFUL_TASK_BY
     return df.repartition(tasks, col(by)) if tasks > 2 * splits else df
 
 
+def narrowed_to(stored: DataFrame, arriving: DataFrame, keys: list[str]) -> DataFrame:
+    """At least the stored rows that share a key with the arriving ones.
+
+    If only a little has arrived, the other rows are dropped as they are scanned and never shuffled.
+    """
+    if fits_broadcast(arriving) and not fits_broadcast(stored):
+        return stored.join(pick(arriving, keys), keys, "semi")
+    return stored
+
+
 def key_hash(keys: Names) -> Column:
     return F.xxhash64(*(col(name).cast("string") for name in as_list(keys)))
 

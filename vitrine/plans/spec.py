@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 CORE, MEDIA = "occurrence", "multimedia"
 
 _NOT_SOURCES = ("dataset", "merges", "database", "dwca_metadata")
+_TEXT_FILE_ENDINGS = (".csv", ".tsv", ".txt")
 _KEY = "database_table_pk_column"
 
 
@@ -138,7 +139,8 @@ def _targets(load: Section, root: str):
     if load.get("write_to_file"):
         [path] = _required(load, "write_to_file", "targetFilePath")
         encoding = charset(load.get("encoding", "utf-8"))
-        yield TextTarget(_located(root, path), load.get("delimiter", ","), encoding, bool(load.get("single_file")))
+        single_file = load.get("single_file", path.lower().endswith(_TEXT_FILE_ENDINGS))
+        yield TextTarget(_located(root, path), load.get("delimiter", ","), encoding, single_file)
     if load.get("write_to_table"):
         path, key = _required(load, "write_to_table", "tablePath", _KEY)
         yield TableTarget(_located(root, path), key)

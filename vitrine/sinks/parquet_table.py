@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine.columns import Names, as_list, col, pick, quoted
 from vitrine.operators.ordering import keep_first
-from vitrine.operators.projection import empty_table
-from vitrine.operators.skew import fits_broadcast
+from vitrine.operators.projection import empty_table, stack
+from vitrine.operators.skew import narrowed_to
 from vitrine.sinks.keyed import KeyedTable
 from vitrine.sinks.versions import VersionedFolder
 from vitrine.storage import Files, Scratch
@@ -60,12 +60,6 @@ class AppendTable:
             self._conform(rows).write.parquet(path)
         return self._scan(path)
 
-    def _near(self, stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Spare a large table the shuffle by first cutting it down to the keys of a small delivery."""
-        if fits_broadcast(arriving) and not fits_broadcast(stored):
-            return stored.join(pick(arriving, keys), list(keys), "semi")
-        return stored
-
 
 class InsertOnlyTable(AppendTable, KeyedTable):
     """A keyed table whose stored rows never change.
@@ -89,7 +83,7 @@ class InsertOnlyTable(AppendTable, KeyedTable):
 
     def absent(self, candidates: DataFrame) -> DataFrame:
         """The candidates whose key is not stored. Keys are unique on both sides, so none is hot."""
-        stored = self._near(pick(self.read(), self.keys), candidates, self.keys)
+        stored = narrowed_to(pick(self.read(), self.keys), candidates, self.keys)
         return candidates.join(stored, self.keys, "anti")
 
     def _insert_absent(self, candidates: DataFrame) -> tuple[int, dict[str, int]]:
@@ -124,11 +118,8 @@ class LatestVersionTable(AppendTable):
         super().__init__(spark, path, schema)
         self.keys, self.newer_by = as_list(key), as_list(newer_by)
 
-    def _age(self) -> Column:
-        return F.struct(*map(col, self.newer_by))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return keep_first(rows, self.keys, [col(name).desc() for name in self.newer_by])
+    def _newest(self, rows: DataFrame, *tie_breaks: str) -> DataFrame:
+        return keep_first(rows, self.keys, [col(name).desc() for name in [*self.newer_by, *tie_breaks]])
 
     def history(self) -> DataFrame:
         """Every row that has ever been current."""
@@ -139,11 +130,11 @@ class LatestVersionTable(AppendTable):
 
     def current_for(self, arriving: DataFrame) -> DataFrame:
         """The current rows for at least the keys of `arriving`."""
-        return self._newest(self._near(self.history(), arriving, self.keys))
+        return self._newest(narrowed_to(self.history(), arriving, self.keys))
 
     def merge(self, delivery: DataFrame, tag: str = "") -> None:
         """Insert new keys and update outdated ones. Order and repetition of merges do not matter."""
         rows = self._conform(delivery).dropna(subset=[quoted(key) for key in self.keys])
-        stored = self.current_for(rows).select(*map(col, self.keys), self._age().alias("_stored"))
-        compared = self._newest(rows).join(stored, self.keys, "left")
-        self.append(compared.where(F.col("_stored").isNull() | (self._age() > F.col("_stored"))), tag)
+        ages = pick(narrowed_to(self.history(), rows, self.keys), [*self.keys, *self.newer_by])
+        winners = self._newest(stack([rows, ages.withColumn("_stored", F.lit(True))]), "_stored")
+        self.append(winners.where(F.col("_stored").isNull()), tag)

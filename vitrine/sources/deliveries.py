@@ -112,7 +112,7 @@ def _parse(files: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     accepted = F.col("status") == ACCEPTED
-    return cut.withColumn("status", status).select(
+    return computed_once(cut.withColumn("status", status), "status").select(
         "file_id",
         "file_name",
         "status",

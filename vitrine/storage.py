@@ -173,6 +173,11 @@ class Scratch:
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute a table once, into scratch space that lasts as long as the application."""
+    return Scratch(df.sparkSession, label).save(df)
+
+
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """The folder that the caller chose for a job's outputs, or else a new scratch folder."""
     return chosen or Scratch(spark, label).path

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.columns import ROW_ORDER, Names, as_list, pick
 from vitrine.operators.projection import stack_named
-from vitrine.operators.skew import balanced_join
+from vitrine.operators.skew import balanced_join, narrowed_to
 from vitrine.sinks.parquet_table import AppendTable, InsertOnlyTable
 from vitrine.streaming.batches import each_batch
 
@@ -35,7 +35,7 @@ class MediaMatcher:
         specimens = pick(arrivals.where("_kind = 'specimen'"), self._keys).distinct()
         self._known.append(self._known.absent(specimens), tag)
         images = self.waiting().unionByName(arrivals.where("_kind = 'image'").drop("_kind"))
-        known = self._known.read().withColumn("released", F.lit(True))
+        known = narrowed_to(self._known.read(), images, self._keys).withColumn("released", F.lit(True))
         self._images.append(balanced_join(images, known, self._keys, "left").fillna(False, "released"), tag)
 
     def released(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.columns import ROW_ORDER
+from vitrine.operators.skew import spread
 from vitrine.sources.tables import in_export_order
 from vitrine.storage import Files, Scratch
 
@@ -23,7 +24,8 @@ class Replay:
         self._files, self._folder = Files(spark), Scratch(spark, "replay").path
         bounds = rows.approxQuantile(by, [n / deliveries for n in range(deliveries)], 0.01)[1:]
         number = sum(((F.col(by) > int(bound)).cast("int") for bound in bounds), F.lit(0))
-        rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{self._folder}/pending")
+        divided = spread(rows, by).withColumn("delivery", number)
+        divided.write.partitionBy("delivery").parquet(f"{self._folder}/pending")
         self._pending = [n for n in range(deliveries) if self._files.exists(self._staged(n))]
 
         self._files.make_folder(f"{self._folder}/arrived")
