@@ -4,9 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import AS_IF_LARGE
-from vitrine.operators import skew
-from vitrine.session import overridden
+from tests.support import treated_as_large
 
 
 @pytest.fixture(scope="session")
@@ -46,8 +44,6 @@ def empty_data_dir(small_data_dir, tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Take the code paths for large inputs, sampling enough of a tiny table to find its hot keys."""
-    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
-    with overridden(spark, AS_IF_LARGE):
+def as_if_large(spark):
+    with treated_as_large(spark):
         yield

@@ -1,8 +1,10 @@
 """Helpers for building small tables and for checking results against plain Python or SQL."""
 
 import math
+from contextlib import contextmanager
 from fractions import Fraction
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitrine.columns import ROW_ORDER
+from vitrine.session import overridden
 
 # With these, no input counts as small: nothing is broadcast and hot keys are looked for.
 AS_IF_LARGE = {
@@ -25,6 +28,13 @@ MARKERS = {
 }
 
 
+@contextmanager
+def treated_as_large(spark):
+    """Take the code paths for large inputs, sampling enough of a tiny table to find its hot keys."""
+    with overridden(spark, AS_IF_LARGE), patch("vitrine.operators.skew.SAMPLE_SHARE", 1.0):
+        yield
+
+
 def table(spark, schema, rows):
     """A table from tuples, or from bare values if it has one column, ordered as they are listed."""
     declared = StructType.fromDDL(schema).add(ROW_ORDER, "long")

@@ -1,8 +1,11 @@
 """Every job whose result can be stated in SQL must return exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, treated_as_large
 from vitrine.jobs import (
     cleaning,
     cleaning_sql,
@@ -93,19 +96,27 @@ EXPECTED = {
     streams.stream_collapse_synonyms: streams_sql.ASSEMBLED_FOSSILS,
     streams.stream_monthly_entries: streams_sql.MONTHLY_ENTRIES,
 }
-every_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 
 
-@every_job
-def test_on_the_sample_tables(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), EXPECTED[job], data_dir)
+@pytest.fixture(scope="module", params=["data_dir", "odd_data_dir", "empty_data_dir"])
+def comparisons(request, spark):
+    """Starts the selected comparisons on one set of tables, a few at a time, as they mostly wait.
+
+    The odd and skewed tables are treated as if they were large.
+    """
+    folder = request.getfixturevalue(request.param)
+    chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
+    jobs = [params["job"] for params in chosen if params["comparisons"] == request.param]
 
+    def compare(job):
+        assert_matches_sql(job(spark, folder), EXPECTED[job], folder)
 
-@every_job
-def test_on_odd_and_skewed_rows_without_broadcasts(spark, odd_data_dir, as_if_large, job):
-    assert_matches_sql(job(spark, odd_data_dir), EXPECTED[job], odd_data_dir)
+    mode = treated_as_large(spark) if request.param == "odd_data_dir" else nullcontext()
+    with mode, ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_empty_tables(spark, empty_data_dir, job):
-    assert_matches_sql(job(spark, empty_data_dir), EXPECTED[job], empty_data_dir)
+@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+def test_the_job_returns_what_its_sql_says(comparisons, job):
+    comparisons[job].result()

@@ -4,12 +4,14 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 
 from tests.support import bag, cleaned, lowest_connected, raw_rows, table
 from vitrine.functions.similarity import score
 from vitrine.jobs import names
+from vitrine.operators import similarity_join
 from vitrine.operators.graph import connected_components, follow_chains
 from vitrine.operators.similarity_join import best_matches, similar_pairs
 from vitrine.session import overridden
@@ -20,12 +22,12 @@ def all_similar(texts, threshold):
     return [pair for pair in scored if pair[2] >= threshold]
 
 
-def misspellings(seed, count):
+def misspellings(seed, count, alphabet="abcå🌿 "):
     """Made-up words over few letters, each with some typos, so that many pairs lie near a threshold."""
     chance = random.Random(seed)
     words = ["", "a", "ab"]
     for _ in range(count):
-        letters = chance.choices("abcå🌿 ", k=chance.choice([2, 5, 9, 14, 22, 40]))
+        letters = chance.choices(alphabet, k=chance.choice([2, 5, 9, 14, 22, 40]))
         for _ in range(6):
             at = chance.randrange(len(letters) + 1)
             letters[at : at + chance.randrange(2)] = chance.choices("abcd", k=chance.randrange(3))
@@ -40,10 +42,20 @@ def test_no_pair_is_missed(spark, threshold):
     assert bag(found) == all_similar(words, threshold)
 
 
-def test_crowded_buckets_are_cut_again_without_losing_pairs(spark):
-    words = [f"common{word}" for word in misspellings(1, 60) if len(word) < 16]
-    found = similar_pairs(table(spark, "word string", words), "word", 88, crowded=8)
-    assert bag(found) == all_similar(words, 88)
+@pytest.mark.parametrize("threshold", [88, 97])
+def test_crowded_buckets_are_cut_again_without_losing_pairs(spark, monkeypatch, threshold):
+    telling_cuts, recut = similarity_join._telling_cuts, []
+
+    def counted(entries):
+        recut.append(telling_cuts(entries).count())
+        return telling_cuts(entries)
+
+    monkeypatch.setattr(similarity_join, "_telling_cuts", counted)
+    words = [f"one common genus {word}ensis" for word in misspellings(1, 60)]
+    words += [f"genus {word}" for word in misspellings(2, 90, ascii_lowercase)]
+    found = similar_pairs(table(spark, "word string", words), "word", threshold, crowded=3)
+    assert bag(found) == all_similar(words, threshold)
+    assert recut[0] > 0
 
 
 def test_long_texts_are_compared_whole(spark):
@@ -92,9 +104,11 @@ def test_checklist_matches(spark, folder):
     parts = ((cleaned(row["genus"]), cleaned(row["specie"])) for row in raw_rows(folder, "herbarium_sheets"))
     labels = Counter(" ".join(pair).lower() for pair in parts if all(pair))
     taxa = [(row["art_id"], cleaned(row["slakte_plus_art"])) for row in raw_rows(folder, "herbarium_taxa")]
+    taxa = [taxon for taxon in taxa if None not in taxon]
     expected = []
     for label, count in labels.items():
-        points, *taxon = min((-score(label, taxon[1].lower()), *taxon) for taxon in taxa if None not in taxon)
+        exact = [taxon for taxon in taxa if taxon[1].lower() == label]
+        points, *taxon = min((-score(label, taxon[1].lower()), *taxon) for taxon in exact or taxa)
         expected.append((label, count, *((*taxon, -points) if -points >= 80 else [None] * 3)))
     assert bag(names.match_names_to_checklist(spark, folder)) == bag(expected)
 
@@ -117,3 +131,8 @@ def test_chains_end_break_or_loop(spark):
         *((n, "broken", None, None) for n in range(6, 9)),
         *((n, "ends", 170, 170 - n) for n in range(100, 171)),
     ]
+
+
+def test_broken_chains_are_found_even_if_no_chain_ends(spark):
+    links = table(spark, "n int, next int", [(1, 2), (2, 999), (3, 3)])
+    assert bag(follow_chains(links, "n", "next").select("outcome")) == [("broken",), ("broken",), ("loop",)]

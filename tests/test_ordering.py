@@ -110,3 +110,9 @@ def test_medians_and_lists_of_a_hot_group_are_exact(lopsided, as_if_large):
     assert bag(lower_medians(rows, "k", "v")) == bag((k, vs[(len(vs) - 1) // 2], len(vs)) for k, vs in groups.items())
     lists = sorted_lists(rows.selectExpr("k", "string(v) AS v"), "k", "v", "all")
     assert bag(lists) == bag((k, " | ".join(sorted(map(str, vs)))) for k, vs in groups.items())
+
+
+def test_a_record_may_fill_whole_blocks(spark):
+    rows = with_order(spark.range(400_000).selectExpr("id", "IF(id = 0, 'k', NULL) AS k", "'name' AS note"), "id")
+    [record] = fold_continuations(rows, "k", {"note": ","}, "n").collect()
+    assert record.n == 400_000 and record.note == ",".join(["name"] * 400_000)

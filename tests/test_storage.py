@@ -1,9 +1,7 @@
-from pathlib import Path
-
 import pytest
 
 from tests.support import bag
-from vitrine.storage import Files, Scratch
+from vitrine.storage import Files, Scratch, fingerprint
 
 
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder_until_the_block_ends(spark):
@@ -22,10 +20,10 @@ def test_a_file_never_replaces_a_folder(spark, tmp_path):
 
 
 def test_a_fingerprint_follows_the_contents_of_subfolders(spark, tmp_path):
-    files, part = Files(spark), Path(tmp_path, "table", "part")
+    part = tmp_path / "table" / "part"
     part.parent.mkdir()
     part.write_text("a")
-    before = files.fingerprint(str(tmp_path))
-    assert files.fingerprint(str(tmp_path)) == before
+    before = fingerprint(spark, str(tmp_path))
+    assert fingerprint(spark, str(tmp_path)) == before
     part.write_text("ab")
-    assert files.fingerprint(str(tmp_path)) != before
+    assert fingerprint(spark, str(tmp_path)) != before

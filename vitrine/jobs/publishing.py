@@ -21,7 +21,7 @@ from vitrine.sinks.delimited import read_written
 from vitrine.sinks.versions import VersionedFolder, store_version
 from vitrine.sources.archive import read_archive
 from vitrine.sources.tables import tables_in
-from vitrine.storage import Files, output_folder
+from vitrine.storage import Files, fingerprint, output_folder
 
 # The terms that the museum-wide index holds.
 INDEX_TERMS = """
@@ -150,7 +150,7 @@ def publish_all_datasets(spark: SparkSession, data_dir: str, output_dir: str | N
     unless the raw tables have changed since.
     """
     root = output_folder(spark, output_dir, "datasets")
-    progress = f"{root}/_progress/{Files(spark).fingerprint(data_dir)}"
+    progress = f"{root}/_progress/{fingerprint(spark, data_dir)}"
     lines = [
         {
             "dataset": done.dataset,

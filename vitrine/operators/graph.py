@@ -79,7 +79,7 @@ def follow_chains(links: DataFrame, node: str, successor: str) -> DataFrame:
 
     Returns `node`, `outcome`, `last` and `hops`. The outcome is `ends` if the chain reaches a node
     without a successor, `broken` if it reaches an unknown one, and else `loop`; only a chain that ends
-    has the other two. Every pass doubles the distance that each open chain has covered.
+    has the other two. Every pass triples the distance that each open chain has covered.
     """
     start = links.select(
         col(node).alias("node"),
@@ -89,15 +89,15 @@ def follow_chains(links: DataFrame, node: str, successor: str) -> DataFrame:
     )
     with Scratch(links.sparkSession, "chains") as scratch:
         settled, latest = [], scratch.save(start)
-        # If a chain is open but will end, so is a shorter one within it, which the next pass settles.
-        while all(latest.agg(F.count("outcome"), F.count_if(F.col("outcome").isNull())).first()):
+        while True:
+            advanced = _advance(latest.where("outcome IS NULL"), stack([*settled, latest]))
             settled.append(latest.where("outcome IS NOT NULL"))
-            still_open = latest.where("outcome IS NULL")
-            onward = stack([*settled[:-1], latest]).select(F.col("node").alias("last"), F.struct("*").alias("next"))
-            advanced = balanced_join(still_open, onward, "last", "left").selectExpr(
-                "node", "IF(next IS NULL, 'broken', next.outcome) AS outcome", "next.last", "hops + next.hops AS hops"
-            )
             latest = scratch.save(advanced)
+            # An open chain that stops somewhere contains a shorter one that each pass settles.
+            # So if a pass settles none, all that remain are loops.
+            newly_settled, followed = latest.agg(F.count("outcome"), F.count("*")).first()
+            if newly_settled in (0, followed):
+                break
 
         ends = F.col("outcome") == "ends"
         result = stack([*settled, latest]).select(
@@ -106,3 +106,16 @@ def follow_chains(links: DataFrame, node: str, successor: str) -> DataFrame:
             *(F.when(ends, F.col(name)).alias(name) for name in ("last", "hops")),
         )
         return materialize(result, "ends")
+
+
+def _advance(chains: DataFrame, known: DataFrame) -> DataFrame:
+    """Extend open chains by the stretch that is known from their last node, and then once more."""
+    onward = known.select(F.col("node").alias("last"), F.struct("outcome", "last", "hops").alias("next"))
+    for _ in range(2):
+        chains = balanced_join(chains, onward, "last", "left").selectExpr(
+            "node",
+            "IF(next IS NULL, 'broken', next.outcome) AS outcome",
+            "coalesce(next.last, last) AS last",
+            "hops + next.hops AS hops",
+        )
+    return chains

@@ -115,20 +115,29 @@ def fold_continuations(
     rows = _fill_by_block(df, key, key).withColumn(key, F.coalesce(col(key), F.lit(open_key)))
     rows = rows.where(col(key).isNotNull())
     names = [name for name in data_columns(df) if name != key]
-    pieces = _fold(rows.withColumn("_rows", F.lit(1)), [_BLOCK, key], ROW_ORDER, names, joined)
-    records = with_order(_fold(pieces, [key], _BLOCK, names, joined), key)
+    pieces = _fold_within_blocks(rows, key, names, joined)
+    folded = [_list_of_pieces(name, joined[name]) if name in joined else _first_of_pieces(name) for name in names]
+    records = with_order(pieces.groupBy(col(key)).agg(*folded, F.sum("_rows").alias("_rows")), key)
     return records.withColumnRenamed("_rows", count) if count else records.drop("_rows")
 
 
-def _fold(rows: DataFrame, by: list[str], order: str, names: list[str], joined: Mapping[str, str]) -> DataFrame:
-    """One row per group. A sorted pass is much cheaper here than dozens of ordered aggregates."""
-    ordered = Window.partitionBy(*map(col, by)).orderBy(order)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _fold_within_blocks(rows: DataFrame, key: str, names: list[str], joined: Mapping[str, str]) -> DataFrame:
+    """A block is of bounded size, so its rows can be gathered, which beats dozens of ordered aggregates."""
+    in_order = F.sort_array(F.collect_list(F.struct(ROW_ORDER, *map(quoted, names))))
+    cells = {name: f"_gathered.{quoted(name)}" for name in names}
     folded = {
-        name: F.array_join(F.collect_list(quoted(name)).over(whole), joined[name])
-        if name in joined
-        else F.first(quoted(name), ignorenulls=True).over(whole)
-        for name in names
+        name: F.array_join(values, joined[name]) if name in joined else F.expr(f"get(array_compact({values}), 0)")
+        for name, values in cells.items()
     }
-    folded |= {"_rows": F.sum("_rows").over(whole), "_rank": F.row_number().over(ordered)}
-    return pick(rows.withColumns(folded).where("_rank = 1"), [*by, *names, "_rows"])
+    gathered = rows.groupBy(_BLOCK, col(key)).agg(in_order.alias("_gathered"))
+    return gathered.withColumns(folded | {"_rows": F.size("_gathered")})
+
+
+def _first_of_pieces(name: str) -> Column:
+    cell = quoted(name)
+    return F.expr(f"min_by({cell}, IF({cell} IS NULL, NULL, {_BLOCK})) AS {cell}")
+
+
+def _list_of_pieces(name: str, separator: str) -> Column:
+    ordered = F.sort_array(F.collect_list(F.struct(_BLOCK, col(name).alias("text"))))
+    return F.array_join(ordered["text"], separator).alias(name)

@@ -7,12 +7,12 @@ segments, probing texts under their substrings at those offsets, and the two mee
 
 A segment that many texts share, such as a common genus, would make a crowded bucket. Its members
 are not paired. Instead the shared segment is cut out and the same argument is applied to what
-remains of them, until the buckets are small. No pair is ever lost.
+remains of them, with the cuts placed where they differ most. No pair is ever lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.columns import col
@@ -97,24 +97,23 @@ def _search(probes: DataFrame, index: DataFrame, threshold: int, crowded: int, s
     meetings = []
     while True:
         entries, seekers = scratch.save(_cut_entries(entries)), _cut_seekers(seekers)
-        # Once less than a character per segment is left, cutting cannot separate texts any further.
-        divisible = entries.where(F.length("rest") >= F.col("segments"))
-        crowds = divisible.groupBy("bucket").count().where(F.col("count") > crowded)
+        crowds = entries.groupBy("bucket").count().where(F.col("count") > crowded)
         [load] = crowds.agg(F.sum((F.col("count") / crowded) ** 2)).first()
         if (load or 0) < WORTH_A_PASS:
             meetings.append(_meet(seekers, entries))
             break
-        crowds = scratch.save(crowds.select("bucket"))
-        meetings.append(_meet(seekers, balanced_join(entries, crowds, "bucket", "anti")))
-        entries = balanced_join(entries, crowds, "bucket", "semi")
-        seekers = _shared_out(scratch.save(balanced_join(seekers, crowds, "bucket", "semi")))
+        cuts = scratch.save(_telling_cuts(balanced_join(entries, crowds, "bucket", "semi")))
+        meetings.append(_meet(seekers, balanced_join(entries, cuts, "bucket", "anti")))
+        entries = balanced_join(entries, cuts, "bucket")
+        seekers = _shared_out(scratch.save(balanced_join(seekers, cuts, "bucket")))
 
     candidates = stack(meetings)
     if one_table:
         candidates = candidates.where("lost > gained OR id < indexed_id")
-    pairs = candidates.select("id", "indexed_id").distinct()
+    pairs = candidates.selectExpr("id", "indexed_id", "lost + gained AS edits").distinct()
     pairs = pairs.join(probes.select("id", "group", F.col("text").alias("probe")), "id")
     pairs = pairs.join(index.selectExpr("id AS indexed_id", "text AS indexed"), "indexed_id")
+    pairs = pairs.where("levenshtein(probe, indexed, edits) >= 0")
     scored = pairs.select("group", "probe", "indexed", similarity(col("probe"), col("indexed")).alias("score"))
     return scored.where(F.col("score") >= threshold)
 
@@ -128,20 +127,45 @@ def _longest_partner(length: Column, threshold: int) -> Column:
     return F.floor(length.cast("bigint") * (401 - 2 * threshold) / (2 * threshold - 1)).cast("int")
 
 
-def _segment_count(length: Column, threshold: int, one_table: bool) -> Column:
-    """One more than the edits that any partner of an indexed text is allowed."""
+def _even_cuts(length: Column, threshold: int, one_table: bool) -> Column:
+    """The borders of equal segments, one more of them than the edits that any partner is allowed."""
     total = length + (length if one_table else _longest_partner(length, threshold))
-    return (F.floor(total * (201 - 2 * threshold) / 200) + 1).cast("int")
+    segments = F.floor(total * (201 - 2 * threshold) / 200) + 1
+    return F.transform(F.sequence(F.lit(0), segments), lambda border: (border * length / segments).cast("int"))
+
+
+def _telling_cuts(entries: DataFrame) -> DataFrame:
+    """For each bucket, borders that give every segment an equal share of the positions that vary.
+
+    A position varies by the chance that two texts differ there. Buckets that vary too little for
+    another cut to save work are left out.
+    """
+    letters = entries.select("bucket", "segments", F.posexplode(F.split("rest", "")).alias("at", "letter"))
+    positions = (
+        letters.groupBy("bucket", "segments", "at", "letter")
+        .count()
+        .groupBy("bucket", "segments", "at")
+        .agg(F.expr("1 - sum(pow(count, 2)) / pow(sum(count), 2) AS varies"))
+        .withColumn("so_far", F.sum("varies").over(Window.partitionBy("bucket").orderBy("at")))
+    )
+    buckets = positions.groupBy("bucket", "segments").agg(
+        F.collect_list("so_far").alias("sums"), F.expr("max(so_far) / segments AS share")
+    )
+    inner = "transform(sequence(1, segments - 1, 1), k -> size(filter(sums, s -> s <= k * share)))"
+    cuts = f"concat(array(0), IF(segments > 1, {inner}, array()), array(size(sums))) AS cuts"
+    # Each varying character divides a bucket by about ten, which must outweigh twice the extra probes.
+    worthwhile = "share > 1 AND pow(10, share) > 2 * pow((segments + 1) / 2, 2)"
+    return buckets.where(worthwhile).selectExpr("bucket", cuts)
 
 
 def _entries(index: DataFrame, threshold: int, one_table: bool) -> DataFrame:
     """Each indexed text, so far filed under its group and length alone."""
     length = F.col("length")
-    return index.select(
+    return _shared_out(index).select(
         F.col("id").alias("indexed_id"),
         F.col("low_letters").alias("indexed_low"),
         F.col("high_letters").alias("indexed_high"),
-        _segment_count(length, threshold, one_table).alias("segments"),
+        _even_cuts(length, threshold, one_table).alias("cuts"),
         F.xxhash64("group", length).alias("bucket"),
         F.col("text").alias("rest"),
     )
@@ -168,28 +192,29 @@ def _seekers(probes: DataFrame, index: DataFrame, threshold: int, one_table: boo
             "high_letters",
             (sought - common).alias("lost"),
             (length - common).alias("gained"),
-            _segment_count(sought, threshold, one_table).alias("segments"),
+            _even_cuts(sought, threshold, one_table).alias("cuts"),
             "bucket",
             F.col("text").alias("rest"),
         )
     )
 
 
-def _cut(rows: DataFrame, indexed_length: Column, segment: Column, shift: Column) -> DataFrame:
+def _cut(rows: DataFrame, segment: Column, shift: Column) -> DataFrame:
     """Take one segment out of each row's `rest`, and refine its bucket by that segment."""
-    rest, length = F.col("rest"), indexed_length.cast("bigint")
-    start, end = (F.floor(at * length / F.col("segments")) + shift for at in (segment, segment + 1))
+    rest = F.col("rest")
+    start, end = (F.col("cuts")[border] + shift for border in (segment, segment + 1))
     return rows.withColumns(
         {
             "bucket": F.xxhash64("bucket", segment, F.substr(rest, start + 1, end - start)),
             "rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
         }
-    )
+    ).drop("cuts")
 
 
 def _cut_entries(entries: DataFrame) -> DataFrame:
-    rows = entries.withColumn("segment", F.explode(F.sequence(F.lit(0), F.col("segments") - 1)))
-    return _cut(rows, F.length("rest"), F.col("segment"), F.lit(0)).drop("segment")
+    rows = entries.withColumn("segments", F.size("cuts") - 1)
+    rows = rows.withColumn("segment", F.explode(F.sequence(F.lit(0), F.col("segments") - 1)))
+    return _cut(rows, F.col("segment"), F.lit(0)).drop("segment")
 
 
 def _cut_seekers(seekers: DataFrame) -> DataFrame:
@@ -197,8 +222,7 @@ def _cut_seekers(seekers: DataFrame) -> DataFrame:
     rows = seekers.withColumn("lost_before", F.explode(F.sequence(F.lit(0), "lost")))
     rows = rows.withColumn("gained_before", F.explode(F.sequence(F.lit(0), "gained")))
     lost, gained = F.col("lost_before"), F.col("gained_before")
-    indexed_length = F.length("rest") + F.col("lost") - F.col("gained")
-    return _cut(rows, indexed_length, lost + gained, gained - lost).drop("lost_before", "gained_before")
+    return _cut(rows, lost + gained, gained - lost).drop("lost_before", "gained_before")
 
 
 def _meet(seekers: DataFrame, entries: DataFrame) -> DataFrame:

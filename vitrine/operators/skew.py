@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from vitrine.columns import Names, as_list, col, pick
 
 SAMPLE_SHARE = 0.01
+# Roughly how much larger rows are in a shuffle than in a columnar file.
+STORED_TO_SHUFFLED = 8
 SMALLEST_USEFUL_TASK_BYTES = 128 << 10
 
 _HASH, _PIECES, _SALT = "_key_hash", "_key_pieces", "_salt"
@@ -36,7 +38,7 @@ def input_bytes(df: DataFrame) -> int:
 def fits_one_task(df: DataFrame) -> bool:
     """Whether the whole input is so small that no key in it can overload a task."""
     limit = _byte_setting(df.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return input_bytes(df) <= limit
+    return input_bytes(df) * STORED_TO_SHUFFLED <= limit
 
 
 def fits_broadcast(df: DataFrame) -> bool:

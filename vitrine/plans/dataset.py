@@ -8,15 +8,16 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.columns import ROW_ORDER, col, require
+from vitrine.columns import ROW_ORDER, as_list, col, require
 from vitrine.functions.text import MARKERS
 from vitrine.operators.cleaning import blank_null_words, null_markers
 from vitrine.operators.lookups import keep_linked, lookup_join
+from vitrine.operators.ordering import with_order
 from vitrine.operators.projection import empty_table, select_fields, text_schema
 from vitrine.operators.skew import spread
 from vitrine.plans.recipe import SpecError
 from vitrine.plans.registry import Section
-from vitrine.plans.spec import CORE, MEDIA, DatasetSpec
+from vitrine.plans.spec import CORE, MEDIA, DatasetSpec, Source
 from vitrine.sinks.descriptors import CORE_KEY
 from vitrine.sources.delimited import apply_types, read_delimited
 from vitrine.sources.deliveries import accepted_records, rejected_files, unpack_deliveries
@@ -75,40 +76,48 @@ class DatasetPlan:
 
     def _cleaned(self, name: str) -> DataFrame:
         source = self.spec.sources[name]
-        rows = self._read(name, source.extract)
-        if ROW_ORDER in rows.columns:
-            rows = spread(rows, ROW_ORDER)
-        if "srcFilePath" not in source.extract:
-            rows = null_markers(rows, source.extract.get("na_values", MARKERS))
-            rows = apply_types(rows, source.extract.get("dtype") or {})
+        if "srcFilePath" in source.extract:
+            rows = self._from_files(source.extract)
+        elif "deliveries" in source.extract:
+            rows = self._from_deliveries(name, source)
+        elif "table" in source.extract:
+            rows = self._from_table(source.extract)
+        else:
+            raise SpecError(f"The source {name} needs srcFilePath, deliveries or table")
         return source.recipe.clean(rows)
 
-    def _read(self, name: str, extract: Section) -> DataFrame:
-        if "srcFilePath" in extract:
-            return read_delimited(
-                self.spark,
-                extract["srcFilePath"],
-                extract.get("delimiter", ","),
-                extract.get("encoding", "utf-8"),
-                types=extract.get("dtype"),
-                infer_types=extract.get("infer_types", False),
-                skip=extract.get("skiprows"),
-                limit=extract.get("nrows"),
-                markers=extract.get("na_values", MARKERS),
-                multiline=extract.get("multiline", True),
-            )
-        if "deliveries" in extract:
-            headers = {header: header for header in self.spec.sources[name].recipe.renames}
-            unpacked = unpack_deliveries(self._table(extract["deliveries"]), headers)
-            self.rejected[name] = rejected_files(unpacked)
-            return accepted_records(unpacked)
-        if "table" in extract:
-            rows = self._table(extract["table"])
-            for column, value in (extract.get("where") or {}).items():
-                require(rows, column)
-                rows = rows.where(col(column) == value)
-            return rows
-        raise SpecError(f"The source {name} needs srcFilePath, deliveries or table")
+    def _from_files(self, extract: Section) -> DataFrame:
+        rows = read_delimited(
+            self.spark,
+            extract["srcFilePath"],
+            extract.get("delimiter", ","),
+            extract.get("encoding", "utf-8"),
+            types=extract.get("dtype"),
+            infer_types=extract.get("infer_types", False),
+            skip=extract.get("skiprows"),
+            limit=extract.get("nrows"),
+            markers=extract.get("na_values", MARKERS),
+            multiline=extract.get("multiline", True),
+        )
+        return spread(rows, ROW_ORDER)
+
+    def _from_deliveries(self, name: str, source: Source) -> DataFrame:
+        """The mapped headers of all accepted files. The others are noted in `self.rejected`."""
+        headers = {header: header for header in source.recipe.renames}
+        unpacked = unpack_deliveries(self._table(source.extract["deliveries"]), headers)
+        self.rejected[name] = rejected_files(unpacked)
+        return accepted_records(unpacked)
+
+    def _from_table(self, extract: Section) -> DataFrame:
+        rows = self._table(extract["table"])
+        for column, value in (extract.get("where") or {}).items():
+            require(rows, column)
+            rows = rows.where(col(column) == value)
+        if "order_by" in extract:
+            rows = with_order(rows, *as_list(extract["order_by"]))
+        if ROW_ORDER in rows.columns:
+            rows = spread(rows, ROW_ORDER)
+        return apply_types(null_markers(rows, extract.get("na_values", MARKERS)), extract.get("dtype") or {})
 
     def _table(self, name: str) -> DataFrame:
         try:

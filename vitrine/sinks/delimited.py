@@ -28,9 +28,11 @@ def csv_writer(df: DataFrame, delimiter: str, encoding: str = "utf-8") -> DataFr
     job instead of turning into a question mark.
     """
     if outside := _OUTSIDE_CHARSET.get(charset(encoding)):
-        row = F.concat_ws(delimiter, *map(col, text_columns(df)))
-        problem = F.concat(F.lit(f"Cannot write as {encoding}: "), row)
-        df = df.where(F.assert_true(~row.rlike(outside), problem).isNull())
+        problem = F.lit(f"Cannot write as {encoding}: ")
+        cells = {name: col(name) for name in text_columns(df)}
+        df = df.withColumns(
+            {n: F.when(c.rlike(outside), F.raise_error(F.concat(problem, c))).otherwise(c) for n, c in cells.items()}
+        )
     return df.drop(ROW_ORDER).write.options(
         **dialect(delimiter, encoding),
         lineSep="\n",

@@ -94,7 +94,7 @@ def _parse(files: DataFrame) -> DataFrame:
     record = "FIELD(?:DELIMITERFIELD)*+"
     # Only an unclosed quote makes a record fail; the rest of the text is then taken as the last line.
     each_line = pattern(rf"\G(?:\r?\n)*+(?!\z)({record}(?=\r?\n|\z)|(?s:.+))")
-    each_field = pattern(r"\G(FIELD)(?:DELIMITER|\n\z|\r\n\z)")
+    each_field = pattern(r"\G(FIELD)(?:DELIMITER|\r\n\z)")
     lines = _decode(spread(files, "file_id", bytes_per_task=32 << 10)).withColumn(
         "lines", F.regexp_extract_all("body", each_line, 1)
     )

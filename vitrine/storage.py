@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import tempfile
 import uuid
@@ -67,17 +66,6 @@ class Files:
         found = [FileInfo(e.getPath().toString(), e.getLen()) for e in entries if e.isFile()]
         return sorted(file for file in found if file.path.rpartition("/")[2][0] not in "._")
 
-    def fingerprint(self, folder: str) -> str:
-        """A digest that changes when a file in or below the folder is added, removed or rewritten."""
-        system, located = self._locate(folder)
-        stamps = sorted(
-            f"{entry.getPath()} {entry.getLen()} {entry.getModificationTime()}"
-            if entry.isFile()
-            else self.fingerprint(entry.getPath().toString())
-            for entry in system.listStatus(located)
-        )
-        return hashlib.sha256("\n".join(stamps).encode()).hexdigest()
-
     def make_folder(self, path: str) -> None:
         system, located = self._locate(path)
         system.mkdirs(located)
@@ -135,6 +123,12 @@ class Files:
             hadoop.FileUtil.rename(system, self._path(draft), located, options)
 
 
+def fingerprint(spark: SparkSession, folder: str) -> str:
+    """A digest that changes when a file in or below the folder is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
