@@ -1,5 +1,6 @@
 import csv
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,8 @@ from vitrine.sinks import splice
 from vitrine.sinks.delimited import read_written, write_delimited
 from vitrine.sinks.versions import VersionedFolder
 from vitrine.sources.delimited import read_delimited
+from vitrine.sources.deliveries import audit_deliveries
+from vitrine.sources.tables import read_table
 
 
 @pytest.fixture
@@ -38,6 +41,28 @@ def test_files_are_aligned_by_name_and_kept_in_list_order(spark, export):
     assert in_order(rows) == [("1", "å", None), ("3", "2", "4"), ("1", "å", None)]
 
 
+@pytest.mark.parametrize("encoding", ["utf8", "latin1"])
+def test_the_sample_deliveries_read_as_pandas_reads_them(spark, data_dir, tmp_path, encoding):
+    files = read_table(spark, data_dir, "export_files")
+    readable = files.join(audit_deliveries(files).where("status = 'ok'"), "file_id", "semi")
+    paths = []
+    for file in readable.where(f"file_encoding = '{encoding}' AND field_delimiter = ';'").collect():
+        paths.append(tmp_path / f"{file.file_id}.csv")
+        paths[-1].write_bytes(file.file_bytes.split(b"\n", file.skip_lines or 0)[-1])
+
+    expected = pd.concat(pd.read_csv(path, sep=";", encoding=encoding, dtype=str) for path in paths)
+    with overridden(spark, {"spark.sql.caseSensitive": "true"}):
+        rows = read_delimited(spark, map(str, paths), ";", encoding)
+        assert data_columns(rows) == list(expected.columns)
+        assert in_order(rows) == list(map(tuple, expected.where(expected.notna(), None).values))
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_line_breaks_inside_quotes_stay_as_they_are(spark, export, end):
+    cells = ["a\nb", "a\r\nb", "a\rb"]
+    assert in_order(read_delimited(spark, export(end.join(f'"{cell}"' for cell in ["h", *cells])))) == cells
+
+
 def test_a_header_alone_gives_an_empty_table(spark, export):
     rows = read_delimited(spark, export("a,a,"))
     assert data_columns(rows) == ["a", "a.1", "Unnamed: 2"] and rows.isEmpty()

@@ -1,11 +1,12 @@
 """Delivered files are checked against a character-by-character reader written for these tests."""
 
 import math
+import random
 import re
 
 import pytest
 
-from tests.support import MARKERS, bag, plan_of, raw_rows
+from tests.support import MARKERS, bag, plan_of, raw_rows, table
 from vitrine.datasets.accessions import HEADER_TERMS
 from vitrine.jobs import intake, publishing, streams
 from vitrine.sources import deliveries
@@ -146,6 +147,20 @@ def test_rejected_files_and_bad_values_are_reported(spark, odd_data_dir, tmp_pat
     assert {"depth_m": "1e999"} in [row.bad_text for row in stored.collect()]
 
 
+def test_random_jumbles_of_quotes_and_line_ends(spark):
+    chance = random.Random(4)
+    pieces = ["a", "b", ";", ";", '"', '"', "\n", "\r\n", "\r", " ", "\\"]
+    texts = ["a;b;c\n" * (n % 3) + "".join(chance.choices(pieces, k=n % 17)) for n in range(5000)]
+    schema = """file_id bigint, file_name string, file_encoding string, field_delimiter string, skip_lines int,
+        file_bytes binary"""
+    delivered = table(spark, schema, [(n, "", None, ";", n % 2, text.encode()) for n, text in enumerate(texts)])
+    files = [row.asDict() for row in delivered.collect()]
+
+    unpacked = deliveries.unpack_deliveries(delivered, {"a": "a", "b": "b"})
+    assert bag(deliveries.accepted_records(unpacked)) == bag(records_of(files, "ab"))
+    assert bag(unpacked.select("file_id", "status").distinct()) == [(f["file_id"], read_file(f)[0]) for f in files]
+
+
 def test_files_can_be_listed_by_path(spark, tmp_path):
     contents = {"z å.csv": "a;b\n1;å\n", "empty.csv": "", "a.csv": "b\nx\n"}
     for name, text in contents.items():

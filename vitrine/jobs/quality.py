@@ -69,8 +69,8 @@ def guess_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a date for each entry or edit time of a sheet that fits none of the known formats."""
     sheets = read_table(spark, data_dir, "herbarium_sheets")
     times = sheets.unpivot(["row_id", "source_file"], ["skapad", "uppdaterat"], "column_name", "typed_value")
-    guesses = guess_dates(times.where(clean("typed_value").isNotNull()), "typed_value", habits_by="source_file")
-    return guesses.drop("source_file")
+    guesses = guess_dates(times, "typed_value", habits_by="source_file")
+    return guesses.where(clean("typed_value").isNotNull()).drop("source_file")
 
 
 def vocabulary_review(spark: SparkSession, data_dir: str) -> DataFrame:

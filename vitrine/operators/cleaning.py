@@ -39,7 +39,8 @@ def tidy_text(df: DataFrame) -> DataFrame:
 
 def select_clean(df: DataFrame, *unchanged: str | Column, **cleaned: str) -> DataFrame:
     """Select some columns as they are, and the clean values of others as `new_name="column"`."""
-    return df.select(*unchanged, *(text.clean(old).alias(new) for new, old in cleaned.items()))
+    selected = df.select(*unchanged, *(text.clean(old).alias(new) for new, old in cleaned.items()))
+    return computed_once(selected, *cleaned)
 
 
 def blank_null_words(df: DataFrame) -> DataFrame:

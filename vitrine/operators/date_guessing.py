@@ -9,6 +9,7 @@ from vitrine.columns import Names, as_list, col
 from vitrine.functions.dates import parse_utc
 from vitrine.functions.text import first_match
 from vitrine.operators.skew import balanced_join
+from vitrine.storage import materialize
 
 # How each month starts in English, Swedish, German and French, and its Roman numeral.
 MONTH_NAMES = (
@@ -38,7 +39,7 @@ def guess_dates(df: DataFrame, column: str, habits_by: Names) -> DataFrame:
     first, second = (first_match(text, _YEAR_LAST, group).cast("int") for group in (1, 2))
     habits = df.groupBy(*keys).agg((F.count_if(second > 12) > F.count_if(first > 12)).alias("month_first"))
 
-    unread = df.where(text.isNotNull() & parse_utc(text).isNull())
+    unread = materialize(df.where(text.isNotNull() & parse_utc(text).isNull()), "dates")
     parts = balanced_join(unread, habits, keys, null_safe=True).withColumn(
         "words", F.regexp_replace(F.lower(text), _CLOCK, " ")
     )

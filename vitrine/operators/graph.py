@@ -3,23 +3,21 @@
 Each pass is stored in scratch space, so plans stay short and a lost executor costs one pass at most.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.columns import col
 from vitrine.operators.projection import stack
 from vitrine.operators.skew import balanced_join
+from vitrine.parallel import ship_with_tasks
 from vitrine.storage import Scratch, materialize
 
-# Tasks receive this module's code with the job, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # The most links that a task holds in memory at a time.
 LINKS_PER_CHUNK = 1_000_000

@@ -1,17 +1,23 @@
-"""Submitting independent Spark jobs side by side, so one job's tail does not idle the cluster."""
+"""Getting work onto the cluster: code for tasks, and independent jobs side by side."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's functions along with the tasks that use them, so executors need no install."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:

@@ -86,7 +86,8 @@ def write_archive(
     )
     if in_core.keyed < in_core.rows:
         raise ValueError(f"{in_core.rows - in_core.keyed} core rows have no {CORE_KEY}")
-    tables = [_Table("occurrence", OCCURRENCE, first_rows, in_core.widest or 1)]
+    unique = core if in_core.ids == in_core.rows else first_rows
+    tables = [_Table("occurrence", OCCURRENCE, unique, in_core.widest or 1)]
     if in_media.keyed:
         tables.append(_Table("multimedia", MULTIMEDIA, drop_blank(media, MEDIA_KEY), in_media.widest))
 

@@ -6,26 +6,26 @@ that runs twice. Here each task opens a Python DB-API connection and sends the d
 and column types to the database, never reads the stored keys, and makes retries harmless.
 """
 
-import sys
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.columns import ROW_ORDER, col, data_columns, pick, text_col
 from vitrine.operators.projection import text_schema
+from vitrine.parallel import ship_with_tasks
 from vitrine.sinks.keyed import KeyedTable
 
-# Tasks receive this module's code with the job, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 Connect = Callable[[], Any]
 
+_INSERTED = "inserted"
+
 
 class Dialect(NamedTuple):
     insert: str
@@ -89,16 +89,16 @@ class DatabaseTable(KeyedTable):
         statement = dialect.insert.format(self._table, dialect.names(names), dialect.placeholders(len(names)))
 
         def insert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            events = Counter({None: 0})
+            events = Counter({_INSERTED: 0})
             with closing(connect()) as connection:
                 for rows in _row_batches(batches, batch_size):
                     events.update(_commit_batch(connection, statement, rows, dialect.warnings_query))
-            yield pa.record_batch({"warning": pa.array(events, pa.string()), "n": [*events.values()]})
+            yield pa.record_batch({"event": [*events], "n": [*events.values()]})
 
         shared_out = candidates.repartition(self.connections, self._likely_conflict())
         rows = pick(shared_out.sortWithinPartitions(ROW_ORDER), names)
-        totals = dict(rows.mapInArrow(insert, "warning string, n bigint").groupBy("warning").sum().collect())
-        return totals.pop(None, 0), totals
+        totals = dict(rows.mapInArrow(insert, "event string, n bigint").groupBy("event").sum().collect())
+        return totals.pop(_INSERTED, 0), totals
 
     def fetch(self, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Look up the stored rows that the database considers to have these keys, as text."""
@@ -160,11 +160,11 @@ def _row_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[
 
 
 def _commit_batch(connection: Any, statement: str, rows: list[tuple], warnings_query: str | None) -> Counter:
-    """Insert one batch. Returns the count of inserted rows under None, and of warnings by kind."""
+    """Insert one batch. Returns the counts of inserted rows and of each kind of warning."""
     with closing(connection.cursor()) as cursor:
         try:
             cursor.executemany(statement, rows)
-            events = Counter({None: cursor.rowcount})
+            events = Counter({_INSERTED: cursor.rowcount})
             if warnings_query:
                 cursor.execute(warnings_query)
                 events.update(f"{level} {code}" for level, code, _ in cursor.fetchall())

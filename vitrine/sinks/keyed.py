@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from vitrine.columns import ROW_ORDER, col, pick, quoted, require
 from vitrine.operators.ordering import keep_first
-from vitrine.parallel import run_together
 
 log = logging.getLogger(__name__)
 
@@ -40,20 +39,23 @@ class KeyedTable(ABC):
     def _insert_absent(self, candidates: DataFrame) -> tuple[int, dict[str, int]]:
         """Store those candidates whose key is new; return how many, and any warnings."""
 
-    def candidates(self, offered: DataFrame) -> DataFrame:
-        """The first offered row of each non-null key, with only the columns that the table has."""
-        require(offered, *self.keys)
+    def _storable(self, offered: DataFrame) -> DataFrame:
+        """The rows that have a key, with only the columns that the table has."""
         wanted = {*self.columns(), ROW_ORDER}
         rows = pick(offered, [name for name in offered.columns if name in wanted])
-        return keep_first(rows.dropna(subset=[quoted(key) for key in self.keys]), self.keys)
+        require(rows, *self.keys)
+        return rows.dropna(subset=[quoted(key) for key in self.keys])
+
+    def candidates(self, offered: DataFrame) -> DataFrame:
+        """The first storable row of each key."""
+        return keep_first(self._storable(offered), self.keys)
 
     def insert_new(self, offered: DataFrame) -> LoadReport:
         """Insert the first offered row of each new key. Stored rows never change, so reruns are safe."""
-        candidates = self.candidates(offered)
-        audit = offered.agg(F.count("*"), F.count_distinct(*map(col, self.keys)))
-        counts, outcome = run_together(
-            offered.sparkSession, [audit.first, lambda: self._insert_absent(candidates)]
-        )
-        report = LoadReport(*counts, *outcome)
+        first_rows = self.candidates(offered)
+        rows, keys = offered.agg(F.count("*"), F.count_distinct(*map(col, self.keys))).first()
+        # Without repeats there is no need to shuffle whole rows.
+        unique = self._storable(offered) if rows == keys else first_rows
+        report = LoadReport(rows, keys, *self._insert_absent(unique))
         log.log(logging.WARNING if report.warnings else logging.INFO, "Loaded %s: %s", self.name, report)
         return report

@@ -1,19 +1,17 @@
 """Making one file out of the part files that a distributed write has produced."""
 
-import sys
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from vitrine.parallel import ship_with_tasks
 from vitrine.storage import Files, draft_of
 
-# Tasks receive this module's code with the job, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Below this size a plain copy is quicker than starting a job.
 PARALLEL_ABOVE_BYTES = 64 << 20

@@ -1,6 +1,5 @@
 """Reading a Darwin Core Archive through its own descriptor, with one task per text file."""
 
-import sys
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,13 +9,12 @@ from xml.etree import ElementTree
 import pyarrow as pa
 import pyarrow.csv
 import pyarrow.fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.parallel import ship_with_tasks
 from vitrine.storage import Files
 
-# Tasks receive this module's code with the job, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Text is parsed in blocks of this size, and a record must fit in one.
 _BLOCK_BYTES = 64 << 20

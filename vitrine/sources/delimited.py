@@ -1,6 +1,7 @@
 """Large delimited exports that share one dialect, read with Spark's own CSV reader.
 
-For many small files that each declare their own dialect, see `vitrine.sources.deliveries`.
+That reader expects one kind of line end per file and replaces bytes that it cannot decode. For many
+small files that each declare their own dialect and need checking, see `vitrine.sources.deliveries`.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ _RAGGED = "_ragged_record"
 class _Header(NamedTuple):
     names: tuple[str, ...]
     records_before: int
+    line_end: str
 
 
 def charset(encoding: str) -> str:
@@ -94,7 +96,9 @@ def read_delimited(
 
     scans = []
     for header, numbered in layouts.items():
-        rows, wanted = _scan(spark, set(numbered.values()), header.names, options), F.lit(True)
+        # Unless it is told the line end, Spark rewrites those inside quotes.
+        line_end = {"lineSep": header.line_end} if multiline else {}
+        rows, wanted = _scan(spark, set(numbered.values()), header.names, options | line_end), F.lit(True)
         if skip or limit is not None or not multiline:
             listed = skip if isinstance(skip, Collection) else ()
             wanted = wanted_records(F.col("_record"), listed, limit, header.records_before)
@@ -136,7 +140,8 @@ def _read_header(
             if reader.line_num <= skip if isinstance(skip, int) else number in skip:
                 continue
             if lines.tell() < len(text) or file.size <= size:
-                return _Header(_distinct_names(fields), number)
+                ends = (end for end in ("\r\n", "\r") if text.endswith(end, 0, lines.tell()))
+                return _Header(_distinct_names(fields), number, next(ends, "\n"))
     raise ValueError(f"No header found in {file.path}")
 
 
