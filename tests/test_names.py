@@ -37,7 +37,7 @@ def misspellings(seed, count, alphabet="abcå🌿 "):
 
 @pytest.mark.parametrize("threshold", [55, 80, 90, 95])
 def test_no_pair_is_missed(spark, threshold):
-    words = misspellings(threshold, 40)
+    words = misspellings(threshold, 40 if threshold < 80 else 150)
     found = similar_pairs(table(spark, "word string", [*words, None]), "word", threshold)
     assert bag(found) == all_similar(words, threshold)
 
@@ -59,8 +59,9 @@ def test_crowded_buckets_are_cut_again_without_losing_pairs(spark, monkeypatch,
 
 
 def test_long_texts_are_compared_whole(spark):
-    start = "".join(random.Random(0).choices("abcdefgh ", k=900))
-    words = [start, "x" * 60 + start[60:], start[:500] + "y" * 400, start + "z"]
+    start = "".join(random.Random(0).choices("abcdefgh ", k=30_000))
+    words = [start, "x" * 2000 + start[2000:], start[:20_000] + "y" * 10_000, start + "z"]
+    words += [start[:n] + "!" + start[n + 1 : 150] for n in range(0, 150, 3)]
     assert bag(similar_pairs(table(spark, "word string", words), "word", 90)) == all_similar(words, 90)
 
 

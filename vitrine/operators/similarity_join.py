@@ -12,6 +12,8 @@ remains of them, with the cuts placed where they differ most. No pair is ever lo
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from vitrine.storage import Scratch, materialize
 CROWDED = 250
 # Another pass must save as much work as this many such buckets hold.
 WORTH_A_PASS = 100
+# Up to this many edits, Spark's bounded edit distance rules a pair out faster than scoring does.
+QUICK_CHECK_EDITS = 30
 
 
 def similar_pairs(
@@ -94,29 +98,38 @@ def _search(probes: DataFrame, index: DataFrame, threshold: int, crowded: int, s
         raise ValueError("A similarity threshold must be between 1 and 100")
     one_table = probes is index
     entries, seekers = _entries(index, threshold, one_table), _seekers(probes, index, threshold, one_table)
-    meetings = []
+    candidates = stack(_candidates(entries, seekers, crowded, scratch))
+    if one_table:
+        candidates = candidates.where("lost > gained OR id < indexed_id")
+    return (
+        candidates.selectExpr("id", "indexed_id", "lost + gained AS edits")
+        .distinct()
+        .join(probes.selectExpr("id", "group", "text AS probe"), "id")
+        .join(index.selectExpr("id AS indexed_id", "text AS indexed"), "indexed_id")
+        .where(f"edits > {QUICK_CHECK_EDITS} OR levenshtein(probe, indexed, edits) >= 0")
+        .select("group", "probe", "indexed", similarity(col("probe"), col("indexed")).alias("score"))
+        .where(F.col("score") >= threshold)
+    )
+
+
+def _candidates(entries: DataFrame, seekers: DataFrame, crowded: int, scratch: Scratch) -> Iterator[DataFrame]:
+    """The pairs worth scoring, as one table for each depth at which they meet."""
+    # With fewer possible partners than segments, as for a rare very long text, cutting saves nothing.
+    few = F.col("partners") <= F.col("lost") + F.col("gained")
+    yield _meet(seekers.where(few), entries)
+    seekers = seekers.where(~few).drop("partners")
     while True:
         entries, seekers = scratch.save(_cut_entries(entries)), _cut_seekers(seekers)
         crowds = entries.groupBy("bucket").count().where(F.col("count") > crowded)
         [load] = crowds.agg(F.sum((F.col("count") / crowded) ** 2)).first()
         if (load or 0) < WORTH_A_PASS:
-            meetings.append(_meet(seekers, entries))
-            break
+            yield _meet(seekers, entries)
+            return
         cuts = scratch.save(_telling_cuts(balanced_join(entries, crowds, "bucket", "semi")))
-        meetings.append(_meet(seekers, balanced_join(entries, cuts, "bucket", "anti")))
+        yield _meet(seekers, balanced_join(entries, cuts, "bucket", "anti"))
         entries = balanced_join(entries, cuts, "bucket")
         seekers = _shared_out(scratch.save(balanced_join(seekers, cuts, "bucket")))
 
-    candidates = stack(meetings)
-    if one_table:
-        candidates = candidates.where("lost > gained OR id < indexed_id")
-    pairs = candidates.selectExpr("id", "indexed_id", "lost + gained AS edits").distinct()
-    pairs = pairs.join(probes.select("id", "group", F.col("text").alias("probe")), "id")
-    pairs = pairs.join(index.selectExpr("id AS indexed_id", "text AS indexed"), "indexed_id")
-    pairs = pairs.where("levenshtein(probe, indexed, edits) >= 0")
-    scored = pairs.select("group", "probe", "indexed", similarity(col("probe"), col("indexed")).alias("score"))
-    return scored.where(F.col("score") >= threshold)
-
 
 def _shared_out(texts: DataFrame) -> DataFrame:
     """Each text turns into dozens of rows, so even a small table is worth all cores."""
@@ -180,16 +193,18 @@ def _seekers(probes: DataFrame, index: DataFrame, threshold: int, one_table: boo
     shortest = length if one_table else F.floor(length * (2 * threshold - 1) / (401 - 2 * threshold))
     lengths = F.sequence(shortest.cast("int"), _longest_partner(length, threshold))
     common = needed_in_common(length + sought, threshold)
+    present = index.groupBy(F.xxhash64("group", length).alias("bucket")).agg(F.count("*").alias("partners"))
     return (
         _shared_out(probes)
         .withColumn("sought", F.explode(lengths))
         .withColumn("bucket", F.xxhash64("group", sought))
-        .join(index.select(F.xxhash64("group", length).alias("bucket")).distinct(), "bucket", "semi")
+        .transform(balanced_join, present, "bucket")
         .where(common <= F.least(length, sought))
         .select(
             "id",
             "low_letters",
             "high_letters",
+            "partners",
             (sought - common).alias("lost"),
             (length - common).alias("gained"),
             _even_cuts(sought, threshold, one_table).alias("cuts"),
@@ -229,6 +244,6 @@ def _meet(seekers: DataFrame, entries: DataFrame) -> DataFrame:
     """Join on the bucket, and discard pairs whose letters alone need too many edits."""
     only_indexed = "bit_count(indexed_low & ~low_letters) + bit_count(indexed_high & ~high_letters)"
     only_probing = "bit_count(low_letters & ~indexed_low) + bit_count(high_letters & ~indexed_high)"
-    met = balanced_join(seekers.drop("rest"), entries.drop("rest", "segments"), "bucket")
+    met = balanced_join(seekers.drop("rest"), entries.drop("rest", "cuts"), "bucket")
     possible = met.where(f"{only_indexed} <= lost AND {only_probing} <= gained")
     return possible.select("id", "indexed_id", "lost", "gained")

@@ -47,9 +47,6 @@ class VersionedFolder:
         }
         return sorted(self._known_committed)
 
-    def has(self, tag: str) -> bool:
-        return any(version.tag == tag for version in self.committed())
-
     def latest(self) -> str:
         """The path of the newest finished version."""
         versions = self.committed()
