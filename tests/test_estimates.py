@@ -201,6 +201,8 @@ def test_free_form_dates(spark):
         "2024-01-02T10:00": ("2024-01-02", "day", False),
         "25.12.2003": ("2003-12-25", "day", False),
         "12-25-2003": ("2003-12-25", "day", False),
+        "3/4/99": ("1999-04-03", "day", False),
+        "05-Mar-11?": ("2011-03-05", "day", True),
         "2014-05-00": ("2014-05", "month", False),
         "2023-02-30": ("2023-02", "month", False),
         "7/1988": ("1988-07", "month", False),

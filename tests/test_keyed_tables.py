@@ -51,15 +51,19 @@ def test_an_existing_table_keeps_its_own_columns(spark, tmp_path):
 
 
 def test_a_restart_inserts_only_what_the_stopped_load_left_out(spark, tmp_path):
-    def stop(commit):
-        raise InterruptedError
+    batch_sizes = []
+
+    def fail_second(batch):
+        batch_sizes.append(batch.count())
+        if len(batch_sizes) == 2:
+            raise InterruptedError
 
     rows = table(spark, "k int", range(100))
     with pytest.raises(InterruptedError):
-        InsertOnlyTable(spark, str(tmp_path), "k", "k int", commits_per_load=4, after_commit=stop).insert_new(rows)
+        InsertOnlyTable(spark, str(tmp_path), "k", "k int", 4, before_commit=fail_second).insert_new(rows)
     stored = InsertOnlyTable(spark, str(tmp_path), "k", commits_per_load=3)
     survived = stored.read().count()
-    assert 0 < survived < 100
+    assert 0 < survived == batch_sizes[0]
     assert stored.insert_new(rows).rows_inserted == 100 - survived
     assert bag(stored.read()) == bag(rows)
 

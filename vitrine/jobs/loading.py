@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from contextlib import closing
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ def load_new_keys_into_database(
 def resume_interrupted_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, commits: int = 4, stop_after: int = 2
 ) -> DataFrame:
-    """Rehearse a recovery: stop a load of the image files between two commits, then start it again."""
+    """Rehearse a recovery: fail a load of the image files in one of its batches, then start it again."""
     folder = output_folder(spark, output_dir, "images")
     schema = "identifier string, row_id bigint, catalogNumber string, creator string"
     images = select_clean(
@@ -94,9 +95,11 @@ def resume_interrupted_load(
         creator="imaged_by",
     )
 
-    def stop_midway(commit: int) -> None:
-        if commit == stop_after:
-            raise InterruptedError(f"Stopped after {commit} of {commits} commits")
+    committed = count()
+
+    def stop_midway(batch: DataFrame) -> None:
+        if next(committed) == stop_after:
+            raise InterruptedError(f"Stopped after {stop_after} of {commits} commits")
 
     try:
         InsertOnlyTable(spark, folder, "identifier", schema, commits, stop_midway).insert_new(images)

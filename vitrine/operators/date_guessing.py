@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.columns import Names, as_list, col
+from vitrine.columns import Names, as_list, col, computed_once
 from vitrine.functions.dates import parse_utc
 from vitrine.functions.text import first_match
 from vitrine.operators.skew import balanced_join
@@ -19,10 +19,13 @@ MONTH_NAMES = (
 )
 # Words and marks that make a date a bound or an estimate.
 HEDGES = r"(?<!\p{L})(?:before|after|about|circa|ca|före|efter)(?!\p{L})|\?"
+# Two-digit years are taken to lie in the century that starts here, as POSIX has it.
+FIRST_SHORT_YEAR = 1969
 
 _CLOCK = r"t?\d\d?:\d\d(?::\d\d(?:\.\d+)?)?(?: ?[ap]m)?(?:z|[+-]\d\d:?\d\d)?"
 _YEAR = r"(?<!\d)(?:1[6-9]|2[0-2])\d\d(?!\d)"
 _YEAR_LAST = r"\A\D*(\d\d?)\D+(\d\d?)\D+\d{4}"
+_SHORT_YEAR_LAST = r"\A\D*\d\d?\W+(?:\d\d?|\p{L}+)\W+(\d\d)\D*\z"
 
 
 def guess_dates(df: DataFrame, column: str, habits_by: Names) -> DataFrame:
@@ -37,43 +40,53 @@ def guess_dates(df: DataFrame, column: str, habits_by: Names) -> DataFrame:
     """
     keys, text = as_list(habits_by), col(column)
     first, second = (first_match(text, _YEAR_LAST, group).cast("int") for group in (1, 2))
-    habits = df.groupBy(*keys).agg((F.count_if(second > 12) > F.count_if(first > 12)).alias("month_first"))
+    habits = df.groupBy(*keys).agg((F.count_if(second > 12) > F.count_if(first > 12)).alias("_month_first"))
 
     unread = materialize(df.where(text.isNotNull() & parse_utc(text).isNull()), "dates")
-    parts = balanced_join(unread, habits, keys, null_safe=True).withColumn(
-        "words", F.regexp_replace(F.lower(text), _CLOCK, " ")
-    )
-    parts = parts.withColumns(_ingredients(col("words")))
-    parts = parts.withColumns(
-        {
-            "month": F.expr("coalesce(named_month, IF(year_leads OR month_first, one, two), one)"),
-            "day": F.expr("IF(named_month IS NULL AND (year_leads OR month_first OR two IS NULL), two, one)"),
-        }
-    )
-    year, month, day = col("year"), col("month"), col("day")
-    swapped = F.when(~col("year_leads") & col("named_month").isNull(), _existing_date(year, day, month))
-    whole_month = _existing_date(year, month, F.lit(1)).substr(1, 7)
-    guess = F.coalesce(_existing_date(year, month, day), swapped, whole_month, year.cast("string"))
-    precision = F.expr("CASE length(guessed_date) WHEN 10 THEN 'day' WHEN 7 THEN 'month' WHEN 4 THEN 'year' END")
-    return parts.withColumn("guessed_date", guess).select(
-        *map(col, df.columns), "guessed_date", precision.alias("precision"), col("words").rlike(HEDGES).alias("hedged")
+    precision = "CASE length(guessed_date) WHEN 10 THEN 'day' WHEN 7 THEN 'month' WHEN 4 THEN 'year' END"
+    return (
+        balanced_join(unread, habits, keys, null_safe=True)
+        .withColumn("_words", F.regexp_replace(F.lower(text), _CLOCK, " "))
+        .withColumn("_parts", _ingredients(col("_words")))
+        .transform(computed_once, "_parts")
+        .withColumn("guessed_date", _best_reading(col("_parts"), col("_month_first")))
+        .withColumns({"precision": F.expr(precision), "hedged": col("_words").rlike(HEDGES)})
+        .drop("_month_first", "_words", "_parts")
     )
 
 
-def _ingredients(words: Column) -> dict[str, Column]:
+def _ingredients(words: Column) -> Column:
     """The year, a month given as a word, and the first two small numbers, wherever they stand."""
-    named = [
-        F.when(words.rlike(rf"(?<!\p{{L}})(?:{start}|{numeral}(?!\p{{L}}))"), number)
-        for number, (start, numeral) in enumerate(MONTH_NAMES, 1)
-    ]
+    month = F.coalesce(
+        *(
+            F.when(words.rlike(rf"(?<!\p{{L}})(?:{start}|{numeral}(?!\p{{L}}))"), number)
+            for number, (start, numeral) in enumerate(MONTH_NAMES, 1)
+        )
+    )
     numbers = F.regexp_extract_all(words, F.lit(r"(?<!\d)\d\d?(?!\d)"), 0).cast("array<int>")
-    return {
-        "year": first_match(words, _YEAR).cast("int"),
-        "year_leads": words.rlike(rf"\A\D*{_YEAR}"),
-        "named_month": F.coalesce(*named),
-        "one": F.get(numbers, 0),
-        "two": F.get(numbers, 1),
-    }
+    short_year = first_match(words, _SHORT_YEAR_LAST, 1).cast("int")
+    full_year = FIRST_SHORT_YEAR + F.pmod(short_year - FIRST_SHORT_YEAR, F.lit(100))
+    return F.struct(
+        F.coalesce(first_match(words, _YEAR).cast("int"), full_year).alias("year"),
+        words.rlike(rf"\A\D*{_YEAR}").alias("year_leads"),
+        month.alias("named_month"),
+        F.get(numbers, 0).alias("one"),
+        F.get(numbers, 1).alias("two"),
+    )
+
+
+def _best_reading(parts: Column, month_first: Column) -> Column:
+    """The first reading that gives a real day, else the month, else the year."""
+    year, named, one, two = parts.year, parts.named_month, parts.one, parts.two
+    month_day, day_month = _existing_date(year, one, two), _existing_date(year, two, one)
+    day = (
+        F.when(named.isNotNull(), _existing_date(year, named, one))
+        .when(parts.year_leads, month_day)
+        .when(month_first, F.coalesce(month_day, day_month))
+        .otherwise(F.coalesce(day_month, month_day))
+    )
+    month = F.coalesce(named, F.when(~parts.year_leads & ~month_first, two), one)
+    return F.coalesce(day, _existing_date(year, month, F.lit(1)).substr(1, 7), year.cast("string"))
 
 
 def _existing_date(year: Column, month: Column, day: Column) -> Column:

@@ -175,8 +175,8 @@ class _DatasetJob:
                 return "database", asdict(self._database(target).insert_new(rows))
 
     def _database(self, target: DatabaseTarget) -> DatabaseTable:
-        connect = target.address.connector(self.credentials)
-        return DatabaseTable(connect, target.table, target.key, target.address.dialect, target.batch_size)
+        connect, dialect = target.address.connector(self.credentials), target.address.dialect
+        return DatabaseTable(connect, target.table, target.key, dialect, target.batch_size, target.connections)
 
     def _archive(self, outputs: dict[str, DataFrame]) -> dict[str, Any] | None:
         if not (target := self.spec.archive):

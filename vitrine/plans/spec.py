@@ -18,7 +18,7 @@ from vitrine.operators.lookups import JOIN_TYPES
 from vitrine.plans.recipe import Recipe, SpecError
 from vitrine.plans.registry import Section
 from vitrine.sinks.connections import DatabaseAddress
-from vitrine.sinks.database import DIALECTS
+from vitrine.sinks.database import BATCH_SIZE, CONNECTIONS, DIALECTS
 from vitrine.sinks.descriptors import Metadata
 from vitrine.sources.delimited import charset
 
@@ -51,6 +51,7 @@ class DatabaseTarget:
     table: str
     key: str
     batch_size: int
+    connections: int
 
 
 @dataclass(frozen=True)
@@ -150,7 +151,8 @@ def _targets(load: Section, root: str):
             raise SpecError(f"database_dialect must be one of {list(DIALECTS)}, not {dialect!r}")
         on_server = () if dialect == "sqlite" else ("database_hostname", "database_port")
         table, key, *where = _required(load, "write_to_db", "database_table", _KEY, "database_name", *on_server)
-        yield DatabaseTarget(DatabaseAddress(dialect, *where), table, key, int(load.get("batch_size", 1000)))
+        pace = int(load.get("batch_size", BATCH_SIZE)), int(load.get("database_connections", CONNECTIONS))
+        yield DatabaseTarget(DatabaseAddress(dialect, *where), table, key, *pace)
 
 
 def _archive(load: Section, metadata: Section, root: str) -> ArchiveTarget | None:

@@ -24,6 +24,9 @@ ship_with_tasks(__name__)
 
 Connect = Callable[[], Any]
 
+BATCH_SIZE = 1000
+CONNECTIONS = 8
+
 _INSERTED = "inserted"
 
 
@@ -62,8 +65,8 @@ class DatabaseTable(KeyedTable):
         name: str,
         key: str,
         dialect: str = "mysql",
-        batch_size: int = 1000,
-        connections: int = 8,
+        batch_size: int = BATCH_SIZE,
+        connections: int = CONNECTIONS,
     ):
         if batch_size < 1 or connections < 1:
             raise ValueError("The batch size and the number of connections must be positive")

@@ -16,6 +16,9 @@ from vitrine.sinks.keyed import KeyedTable
 from vitrine.sinks.versions import VersionedFolder
 from vitrine.storage import Files, Scratch
 
+Schema = StructType | str | None
+BatchCheck = Callable[[DataFrame], None] | None
+
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -23,10 +26,13 @@ class AppendTable:
     """A table that is the union of its committed versions. A stopped write adds nothing to it.
 
     `schema` creates the table if it does not exist. An existing table keeps its own columns.
+    `before_commit` is shown each batch once it is written, and keeps it out of the table by raising.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
-        self.spark, self.name = spark, path
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema = None, before_commit: BatchCheck = None
+    ):
+        self.spark, self.name, self._before_commit = spark, path, before_commit
         self.versions = VersionedFolder(spark, path)
         files, schema_path = Files(spark), f"{path}/{_SCHEMA_FILE}"
         if schema is not None and not files.exists(schema_path):
@@ -58,14 +64,16 @@ class AppendTable:
             return self._scan(*earlier)
         with self.versions.new_version(tag) as path:
             self._conform(rows).write.parquet(path)
-        return self._scan(path)
+            written = self._scan(path)
+            if self._before_commit:
+                self._before_commit(written)
+        return written
 
 
 class InsertOnlyTable(AppendTable, KeyedTable):
     """A keyed table whose stored rows never change.
 
     A load is divided by key into `commits_per_load` commits, so that a restart has less to redo.
-    `after_commit` is told the number of each commit of a load, from 1, once it is safe.
     """
 
     def __init__(
@@ -73,13 +81,12 @@ class InsertOnlyTable(AppendTable, KeyedTable):
         spark: SparkSession,
         path: str,
         key: Names,
-        schema: StructType | str | None = None,
+        schema: Schema = None,
         commits_per_load: int = 1,
-        after_commit: Callable[[int], None] = lambda number: None,
+        before_commit: BatchCheck = None,
     ):
-        super().__init__(spark, path, schema)
-        self.keys = as_list(key)
-        self.commits_per_load, self.after_commit = commits_per_load, after_commit
+        super().__init__(spark, path, schema, before_commit)
+        self.keys, self.commits_per_load = as_list(key), commits_per_load
 
     def absent(self, candidates: DataFrame) -> DataFrame:
         """The candidates whose key is not stored. Keys are unique on both sides, so none is hot."""
@@ -98,11 +105,8 @@ class InsertOnlyTable(AppendTable, KeyedTable):
             return self._commit_each([self._scan(f"{shares}/{name}") for name in names]), {}
 
     def _commit_each(self, shares: list[DataFrame]) -> int:
-        before = len(self.versions.committed())
-        for number, share in enumerate(shares, 1):
-            self.append(share)
-            self.after_commit(number)
-        return self._scan(*(version.path for version in self.versions.committed()[before:])).count()
+        committed = [self.append(share) for share in shares]
+        return stack(committed).count() if committed else 0
 
 
 class LatestVersionTable(AppendTable):
@@ -112,9 +116,7 @@ class LatestVersionTable(AppendTable):
     win, never the whole table, and reading picks the newest row of each key.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Names, newer_by: Names, schema: StructType | str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: Names, newer_by: Names, schema: Schema = None):
         super().__init__(spark, path, schema)
         self.keys, self.newer_by = as_list(key), as_list(newer_by)
 
