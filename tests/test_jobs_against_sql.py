@@ -69,6 +69,7 @@ EXPECTED = {
     publishing.publish_without_media: publishing_sql.OUTPUTS_WITHOUT_MEDIA,
     publishing.export_archive: publishing_sql.ARCHIVED_RECORDS,
     publishing.occurrence_index: publishing_sql.MUSEUM_INDEX,
+    publishing.published_term_audit: publishing_sql.TERM_MISFITS,
     publishing.publishable_specimens: publishing_sql.PUBLISHABLE_SPECIMENS,
     loading.write_delimited: loading_sql.WRITTEN_FIELDS,
     loading.load_new_keys: loading_sql.SHEET_REGISTER,
@@ -86,6 +87,7 @@ EXPECTED = {
     holdings.holdings_summary: holdings_sql.HOLDINGS_BY_TAXON,
     holdings.digitization_progress: holdings_sql.MONTHLY_PROGRESS,
     holdings.key_audit: holdings_sql.KEY_COUNTS,
+    holdings.catalogue_number_gaps: holdings_sql.NUMBER_GAPS,
     holdings.field_completeness: holdings_sql.FIELD_PROFILE,
     names.determination_history: names_sql.DETERMINATIONS,
     names.resolve_accepted_names: names_sql.ACCEPTED_NAMES,

@@ -88,9 +88,9 @@ def computed_once(df: DataFrame, *names: str) -> DataFrame:
     The optimizer pushes a filter down by pasting in the expression behind each column it mentions.
     For a costly column that multiplies the work. It cannot do so past a generator, even of one row.
     """
-    aliases = [f"_once_{number}" for number in range(len(names))]
-    passed = df.select("*", F.inline(F.array(F.struct(*map(col, names)))).alias(*aliases))
-    return pick(passed.drop(*names).withColumnsRenamed(dict(zip(aliases, names))), df.columns)
+    others = [quoted(name) for name in df.columns if name not in names]
+    passed = df.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, names))})))")
+    return pick(passed, df.columns)
 
 
 def assign(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from vitrine.columns import ROW_ORDER, computed_once, text_columns
 from vitrine.functions.dates import utc_month
+from vitrine.functions.text import clean, first_match
 from vitrine.operators import profile
 from vitrine.operators.audit import audit_keys
 from vitrine.operators.cleaning import select_clean
+from vitrine.operators.groups import rank_in_groups
 from vitrine.operators.ordering import keep_first
 from vitrine.sources.tables import read_table
 
@@ -83,6 +85,15 @@ def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_keys(read_table(spark, data_dir, "zoology_specimens"), "catalog_number", by="source_file")
 
 
+def catalogue_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of numbers that each zoology export skips: specimens that may never have been entered."""
+    number = first_match(clean("catalog_number"), r"\A\d{1,18}\z").cast("bigint").alias("number")
+    used = read_table(spark, data_dir, "zoology_specimens").select("source_file", number)
+    ranked = rank_in_groups(used.where("number > 0").distinct(), "source_file", "number", previous="number")
+    gaps = ranked.selectExpr("source_file", "coalesce(previous, 0) + 1 AS first_missing", "number - 1 AS last_missing")
+    return gaps.withColumn("n_missing", F.expr("last_missing - first_missing + 1")).where("n_missing > 0")
+
+
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile how well each field is filled in each zoology export."""
     animals = read_table(spark, data_dir, "zoology_specimens")

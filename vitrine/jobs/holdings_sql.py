@@ -39,6 +39,15 @@ SELECT source_file, count(*) AS total_rows, count(DISTINCT catalog_number) AS di
 FROM zoology_specimens GROUP BY source_file
 """
 
+NUMBER_GAPS = f"""
+WITH used AS (
+    SELECT DISTINCT source_file, try_cast(catalog_number AS BIGINT) AS number
+    FROM {sql.every_text(sql.clean, "zoology_specimens")} WHERE regexp_full_match(catalog_number, '[0-9]{{1,18}}'))
+SELECT source_file, lag(number, 1, 0) OVER (PARTITION BY source_file ORDER BY number) + 1 AS first_missing,
+    number - 1 AS last_missing, number - first_missing AS n_missing
+FROM used QUALIFY n_missing > 0
+"""
+
 FIELD_PROFILE = f"""
 SELECT source_file, column_name, count(*) AS n_rows, count(*) - count(cell) AS n_null,
     count(cell) - count({sql.clean("cell")}) AS n_placeholder, count({sql.clean("cell")}) AS n_filled,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrine.datasets import COLLECTIONS, cryptogams, fossils, herbarium, zoology
 from vitrine.datasets.accessions import ACCESSIONS
+from vitrine.operators.audit import count_misfits
 from vitrine.operators.ordering import keep_first, source_position
 from vitrine.operators.projection import stack, stack_named, text_schema
 from vitrine.parallel import run_together
@@ -21,13 +22,25 @@ from vitrine.sinks.delimited import read_written
 from vitrine.sinks.versions import VersionedFolder, store_version
 from vitrine.sources.archive import read_archive
 from vitrine.sources.tables import tables_in
-from vitrine.storage import Files, fingerprint, output_folder
+from vitrine.storage import Files, fingerprint, materialize, output_folder
 
 # The terms that the museum-wide index holds.
 INDEX_TERMS = """
     occurrenceID basisOfRecord scientificName family genus typeStatus recordedBy eventDate country locality
 """.split()
 
+# The forms that data portals expect of the terms they search by.
+_ISO_DATE = r"\d{4}(?:-(?:0[1-9]|1[0-2])(?:-(?:0[1-9]|[12]\d|3[01]))?)?"
+TERM_SHAPES = {
+    "occurrenceID": r"[^ :]+:[^ :]+:[^ ]+",
+    "basisOfRecord": "(?:Preserved|Fossil|Living)Specimen|MaterialSample|(?:Human|Machine)Observation",
+    "scientificName": r"\p{Lu}\p{Ll}+(?: [\p{L}.-]+)*",
+    "individualCount": r"\d+",
+    "eventDate": _ISO_DATE,
+    "dateIdentified": _ISO_DATE,
+    "modified": _ISO_DATE + r"(?:T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?",
+}
+
 
 def _run(
     spark: SparkSession, data_dir: str, output_dir: str | None, specs: Sequence[dict], **options
@@ -212,6 +225,20 @@ def occurrence_index(
     return spark.read.schema(schema).parquet(*(versions[-1].path for versions in histories if versions))
 
 
+def published_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each dataset and key term, the values that a data portal would find blank or malformed.
+
+    Nothing is written, so this can be run on a new export before it is published.
+    """
+    tables = tables_in(spark, data_dir)
+
+    def audit(spec: dict) -> tuple[str, DataFrame]:
+        rows = DatasetPlan(spark, DatasetSpec.parse(spec), tables).occurrences()
+        return spec["dataset"], materialize(count_misfits(rows, TERM_SHAPES), "misfits")
+
+    return stack_named(dict(run_together(spark, [partial(audit, spec) for spec in COLLECTIONS])), "dataset")
+
+
 def publishable_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each publishable alga, fungus and moss once, with its date, name and number of images."""
     tables, key = tables_in(spark, data_dir), ["dataset", "occurrenceID"]

@@ -2,6 +2,7 @@
 
 from vitrine.jobs import sql_parts as sql
 from vitrine.jobs.cleaning_sql import NUMBERED_ANIMAL_FOSSILS
+from vitrine.jobs.publishing import TERM_SHAPES
 
 _LICENSE = "'http://creativecommons.org/licenses/by/4.0/legalcode' AS license"
 _SERVER = "https://media.example.org/images?dataset="
@@ -280,6 +281,17 @@ SELECT dataset, occurrenceID, basisOfRecord, scientificName, family, genus, type
 FROM ({_OCCURRENCES})
 """
 
+_SHAPES = ", ".join(f"('{term}', '{shape}')" for term, shape in TERM_SHAPES.items())
+TERM_MISFITS = f"""
+SELECT dataset, term, count(*) AS n_rows, count(*) FILTER (cell = '') AS n_blank,
+    count(*) FILTER (misfit) AS n_malformed, min(cell) FILTER (misfit) AS example
+FROM (
+    SELECT dataset, term, cell, cell <> '' AND NOT regexp_full_match(cell, shape) AS misfit
+    FROM (FROM ({_OCCURRENCES}) UNPIVOT (cell FOR term IN ({", ".join(TERM_SHAPES)})))
+    JOIN (VALUES {_SHAPES}) s(term, shape) USING (term))
+GROUP BY ALL
+"""
+
 PUBLISHABLE_SPECIMENS = f"""
 WITH first_rows AS (
     SELECT * FROM ({_stacked(_CRYPTOGAM_ROWS)}) QUALIFY row_id = min(row_id) OVER (PARTITION BY dataset, occurrenceID))

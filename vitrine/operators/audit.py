@@ -1,4 +1,4 @@
-"""Counting keys and comparing versions of records."""
+"""Counting keys and misfits, and comparing versions of records."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.columns import Names, as_list, col, require
+from vitrine.functions.text import is_filled
 
 
 def audit_keys(df: DataFrame, key: str, by: Names = ()) -> DataFrame:
@@ -69,3 +70,24 @@ def conflicting_repeats(df: DataFrame, key: Names, fields: Sequence[str], stamp:
         _names_where({name: disagrees(col(name)) for name in fields}).alias("conflicting_fields"),
     )
     return summary.where("n_rows > 1")
+
+
+def count_misfits(df: DataFrame, shapes: Mapping[str, str]) -> DataFrame:
+    """For each column that exists, count its blank cells and those that do not wholly match a pattern.
+
+    `example` is the lowest-sorting cell that does not match. An empty table gives no rows.
+    """
+
+    def counts(name: str) -> Column:
+        filled = is_filled(col(name))
+        misfit = F.when(filled & ~col(name).rlike(rf"\A(?:{shapes[name]})\z"), col(name))
+        return F.struct(
+            F.lit(name).alias("term"),
+            F.count("*").alias("n_rows"),
+            F.count_if(~filled).alias("n_blank"),
+            F.count(misfit).alias("n_malformed"),
+            F.min(misfit).alias("example"),
+        )
+
+    lines = F.array(*(counts(name) for name in shapes if name in df.columns))
+    return df.agg(lines.alias("lines")).select(F.inline("lines")).where("n_rows > 0")

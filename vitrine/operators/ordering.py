@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType, StructType
 from vitrine.columns import ROW_ORDER, Names, as_list, assign, col, data_columns, pick, quoted, require
 
 # How the 64 bits of a row's position are divided among the levels of a forward fill. Positions
-# are unique, so a window holds at most 2^16 rows or 2^24 block summaries, whatever the data.
+# are unique, so a window spans at most 2^16 input rows or 2^24 block summaries, whatever the data.
 BLOCK_BITS = (16, 24, 24)
 
 _BLOCK = "_block"

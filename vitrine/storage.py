@@ -125,7 +125,7 @@ class Files:
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
     """A digest that changes when a file in or below the folder is added, removed or rewritten."""
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    files = spark.read.format("binaryFile").load(str(folder), recursiveFileLookup=True)
     return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
@@ -134,7 +134,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="vitrine-"))
     return context.getCheckpointDir()
