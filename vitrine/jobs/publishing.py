@@ -51,7 +51,7 @@ def _run(
 
 def _text_of(spark: SparkSession, publication: Publication, output: str) -> DataFrame:
     written = publication.outputs[output]
-    return read_written(spark, written["text"], text_schema(written["columns"]), "\t")
+    return read_written(spark, written.text, text_schema(written.columns), "\t")
 
 
 def _occurrences(spark: SparkSession, data_dir: str, output_dir: str | None, spec: dict) -> DataFrame:
@@ -167,10 +167,10 @@ def publish_all_datasets(spark: SparkSession, data_dir: str, output_dir: str | N
     lines = [
         {
             "dataset": done.dataset,
-            "occurrence_rows": done.outputs[CORE]["rows"],
-            "distinct_ids": done.archive["core_rows"],
-            "media_rows": done.outputs[MEDIA]["rows"],
-            "archived_media": done.archive["media_rows"],
+            "occurrence_rows": done.outputs[CORE].rows,
+            "distinct_ids": done.archive.core_rows,
+            "media_rows": done.outputs[MEDIA].rows,
+            "archived_media": done.archive.media_rows,
         }
         for done in _run(spark, data_dir, root, COLLECTIONS, progress_folder=progress)
     ]
@@ -182,12 +182,12 @@ def publish_without_media(spark: SparkSession, data_dir: str, output_dir: str |
     root = output_folder(spark, output_dir, "datasets")
     awaited = {"extract": {"srcFilePath": f"{root}/incoming/fish_images.csv", "delimiter": ";"}}
     [done] = _run(spark, data_dir, root, [zoology.FISH | {MEDIA: zoology.FISH[MEDIA] | awaited}])
-    archived = {row_type.lower() for row_type in read_archive(spark, done.archive["location"])}
+    archived = {row_type.lower() for row_type in read_archive(spark, done.archive.location)}
     return stack(
         _text_of(spark, done, name).agg(
             F.lit(name).alias("output_name"),
             F.count("*").alias("row_count"),
-            F.lit(",".join(written["columns"])).alias("header_fields"),
+            F.lit(",".join(written.columns)).alias("header_fields"),
             F.lit(name in archived).alias("in_archive"),
         )
         for name, written in done.outputs.items()
@@ -201,7 +201,7 @@ def export_archive(spark: SparkSession, data_dir: str, output_dir: str | None =
         archive_only = spec[name]["load"] | {"write_to_file": False, "write_to_table": False}
         spec[name] = spec[name] | {"load": archive_only}
     [done] = _run(spark, data_dir, output_dir, [spec])
-    records = stack_named(read_archive(spark, done.archive["location"]), "row_type")
+    records = stack_named(read_archive(spark, done.archive.location), "row_type")
     shown = ["row_type", "occurrenceID", "scientificName", "eventDate", "locality", "identifier"]
     return records.to(text_schema(shown))
 

@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +17,7 @@ from vitrine.operators.ordering import order_of
 from vitrine.operators.projection import select_fields
 from vitrine.parallel import run_together
 from vitrine.plans.dataset import DatasetPlan
+from vitrine.plans.recipe import SpecError
 from vitrine.plans.registry import Section
 from vitrine.plans.spec import (
     CORE,
@@ -29,11 +29,12 @@ from vitrine.plans.spec import (
     TextTarget,
     dataset_name,
 )
-from vitrine.sinks.archive import write_archive
+from vitrine.sinks.archive import ArchiveReport, write_archive
 from vitrine.sinks.connections import Credentials
 from vitrine.sinks.database import DatabaseTable
 from vitrine.sinks.delimited import write_delimited
 from vitrine.sinks.descriptors import CORE_KEY
+from vitrine.sinks.keyed import LoadReport
 from vitrine.sinks.parquet_table import InsertOnlyTable
 from vitrine.sources.deliveries import report_rejections
 from vitrine.sources.tables import Tables
@@ -51,18 +52,35 @@ class DatasetError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Publication:
-    """What was written for one dataset, as plain data that can be stored as JSON.
+class OutputReport:
+    """One output table, and what came of each of its targets. `text` is where its text now lies."""
+
+    columns: list[str]
+    rows: int
+    text: str | None = None
+    table: LoadReport | None = None
+    database: LoadReport | None = None
+
+    @classmethod
+    def from_json(cls, stored: dict) -> OutputReport:
+        return cls(**stored | {name: stored[name] and LoadReport(**stored[name]) for name in ("table", "database")})
 
-    `outputs` holds, for `occurrence` and `multimedia`, the `columns` and number of `rows`, and for
-    each target what came of it: the location of the `text`, or the `table` or `database` load report.
-    """
+
+@dataclass(frozen=True)
+class Publication:
+    """What was written for one dataset. `rejected_files` counts them by source and status."""
 
     dataset: str
-    outputs: dict[str, dict[str, Any]]
-    archive: dict[str, Any] | None
+    outputs: dict[str, OutputReport]
+    archive: ArchiveReport | None
     rejected_files: dict[str, dict[str, int]]
 
+    @classmethod
+    def from_json(cls, stored: dict) -> Publication:
+        outputs = {name: OutputReport.from_json(output) for name, output in stored["outputs"].items()}
+        archive = stored["archive"] and ArchiveReport(**stored["archive"])
+        return cls(stored["dataset"], outputs, archive, stored["rejected_files"])
+
 
 def publish(
     spark: SparkSession,
@@ -87,28 +105,39 @@ def publish(
         at_once: how many datasets are worked on side by side. One that fails does not stop the others,
             but fails the run at the end.
     """
-    files = Files(spark)
+    files, parsed = Files(spark), _parse_all(specs, output_root, media_only)
 
-    def prepare(raw: Section) -> Callable[[], Publication]:
+    def prepare(raw: Section, spec: DatasetSpec) -> Callable[[], Publication]:
         receipt = progress_folder and f"{progress_folder}/{_fingerprint(raw, output_root, media_only)}.json"
         if receipt and files.exists(receipt):
-            return lambda: Publication(**files.read_json(receipt))
-        with _naming(dataset_name(raw)):
-            spec = DatasetSpec.parse(raw, output_root)
-            job = _DatasetJob(DatasetPlan(spark, spec.media_only() if media_only else spec, tables), credentials)
-
-        def run() -> Publication:
-            with _naming(spec.name):
-                publication = job.run()
-            if receipt:
-                files.write_json(receipt, asdict(publication))
-            log.info("Published %s", publication)
-            return publication
+            return lambda: Publication.from_json(files.read_json(receipt))
+        with _naming(spec.name):
+            job = _DatasetJob(DatasetPlan(spark, spec, tables), credentials)
+        return partial(finish, job, receipt)
+
+    def finish(job: _DatasetJob, receipt: str | None) -> Publication:
+        with _naming(job.spec.name):
+            publication = job.run()
+        if receipt:
+            files.write_json(receipt, asdict(publication))
+        log.info("Published %s", job.spec.name)
+        return publication
+
+    checked = run_together(spark, [partial(prepare, *pair) for pair in zip(specs, parsed)], at_once)
+    return run_together(spark, checked, at_once)
 
-        return run
 
-    checked = run_together(spark, [partial(prepare, raw) for raw in specs], at_once)
-    return run_together(spark, checked, at_once)
+def _parse_all(specs: Sequence[Section], output_root: str, media_only: bool) -> list[DatasetSpec]:
+    parsed, claimed = [], set()
+    for raw in specs:
+        with _naming(dataset_name(raw)):
+            spec = DatasetSpec.parse(raw, output_root)
+            for path in spec.paths():
+                if path in claimed:
+                    raise SpecError(f"Another output is also written to {path}")
+                claimed.add(path)
+        parsed.append(spec.media_only() if media_only else spec)
+    return parsed
 
 
 def _fingerprint(*settings: object) -> str:
@@ -159,27 +188,27 @@ class _DatasetJob:
             )
         return Publication(self.spec.name, dict(zip(outputs, written)), archive, rejected)
 
-    def _deliver(self, rows: DataFrame, targets: Sequence[Target]) -> dict[str, Any]:
+    def _deliver(self, rows: DataFrame, targets: Sequence[Target]) -> OutputReport:
         writes = [partial(self._write, rows, target) for target in targets]
         count, *outcomes = run_together(rows.sparkSession, [rows.count, *writes])
-        return {"columns": data_columns(rows), "rows": count, **dict(outcomes)}
+        return OutputReport(data_columns(rows), count, **dict(outcomes))
 
-    def _write(self, rows: DataFrame, target: Target) -> tuple[str, Any]:
+    def _write(self, rows: DataFrame, target: Target) -> tuple[str, str | LoadReport]:
         match target:
             case TextTarget(path, delimiter, encoding, single_file):
                 return "text", write_delimited(rows, path, delimiter, encoding, single_file=single_file)
             case TableTarget(path, key):
                 table = InsertOnlyTable(rows.sparkSession, path, key, rows.drop(ROW_ORDER).schema)
-                return "table", asdict(table.insert_new(rows))
+                return "table", table.insert_new(rows)
             case DatabaseTarget():
-                return "database", asdict(self._database(target).insert_new(rows))
+                return "database", self._database(target).insert_new(rows)
 
     def _database(self, target: DatabaseTarget) -> DatabaseTable:
         connect, dialect = target.address.connector(self.credentials), target.address.dialect
         return DatabaseTable(connect, target.table, target.key, dialect, target.batch_size, target.connections)
 
-    def _archive(self, outputs: dict[str, DataFrame]) -> dict[str, Any] | None:
+    def _archive(self, outputs: dict[str, DataFrame]) -> ArchiveReport | None:
         if not (target := self.spec.archive):
             return None
         media = outputs[MEDIA] if MEDIA in self.spec.sources else None
-        return asdict(write_archive(outputs[CORE], media, target.path, target.metadata, target.terms))
+        return write_archive(outputs[CORE], media, target.path, target.metadata, target.terms)

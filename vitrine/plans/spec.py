@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 from urllib.parse import urlparse
@@ -106,6 +106,11 @@ class DatasetSpec:
             archive=_archive(loads[CORE], spec.get("dwca_metadata") or {}, output_root),
         )
 
+    def paths(self) -> list[str]:
+        """Every file and folder that the dataset is written to."""
+        targets = [*self.targets[CORE], *self.targets[MEDIA], self.archive]
+        return [target.path for target in targets if target and not isinstance(target, DatabaseTarget)]
+
     def media_only(self) -> DatasetSpec:
         return replace(self, targets={CORE: (), MEDIA: self.targets[MEDIA]}, archive=None)
 
@@ -125,7 +130,7 @@ def _located(root: str, path: str) -> str:
     return path if urlparse(path).scheme else posixpath.join(root, path)
 
 
-def _merges(entries: list[Section], sources: Mapping[str, Source]):
+def _merges(entries: list[Section], sources: Mapping[str, Source]) -> Iterator[Merge]:
     for entry in entries:
         if entry.get("source") not in sources:
             log.warning("Skipping a merge with the unknown source %r", entry.get("source"))
@@ -136,7 +141,7 @@ def _merges(entries: list[Section], sources: Mapping[str, Source]):
         yield Merge(entry["source"], *_required(entry, "A merge", "left_on", "right_on"), how)
 
 
-def _targets(load: Section, root: str):
+def _targets(load: Section, root: str) -> Iterator[Target]:
     if load.get("write_to_file"):
         [path] = _required(load, "write_to_file", "targetFilePath")
         encoding = charset(load.get("encoding", "utf-8"))
