@@ -12,6 +12,7 @@ from tests.support import bag, cleaned, lowest_connected, raw_rows, table
 from vitrine.functions.similarity import score
 from vitrine.jobs import names
 from vitrine.operators import similarity_join
+from vitrine.operators.clusters import similarity_clusters
 from vitrine.operators.graph import connected_components, follow_chains
 from vitrine.operators.similarity_join import best_matches, similar_pairs
 from vitrine.session import overridden
@@ -80,6 +81,19 @@ def test_the_best_match_wins_at_any_distance(spark):
     assert bag(found.select("text", "n", "score")) == bag((t, n, -s) for t, (s, n) in best.items() if -s >= 80)
 
 
+def test_masses_of_near_copies_cluster_as_if_every_pair_were_tried(spark):
+    people = ("anna maria berg", "hanna maria berg", "karl olov lind")
+    words = [f"{name} no. {n:03}" for name in people for n in range(60)]
+    words = sorted({*words, *misspellings(3, 20), "arl olov lind no. 007", "arl olov lind nr 7"})
+    expected = lowest_connected([pair[:2] for pair in all_similar(words, 90)] + list(zip(words, words)))
+    assert bag(similarity_clusters(table(spark, "word string", words), "word", 90, mass=50)) == bag(expected.items())
+
+
+def test_a_mass_with_too_many_pairs_to_list_is_one_cluster(spark):
+    words = spark.range(100_000).selectExpr("format_string('the very same long name of a collector %05d', id) AS word")
+    assert similarity_clusters(words, "word", 90).select("cluster").distinct().count() == 1
+
+
 @pytest.fixture(params=["small_data_dir", "odd_data_dir", "empty_data_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)

@@ -9,6 +9,7 @@ from vitrine.functions.dates import whole_year
 from vitrine.functions.text import clean
 from vitrine.jobs.cleaning import animal_fossil_rows, split_collectors
 from vitrine.operators.cleaning import select_clean
+from vitrine.operators.clusters import similarity_clusters
 from vitrine.operators.graph import connected_components, follow_chains
 from vitrine.operators.groups import rank_in_groups
 from vitrine.operators.lookups import keep_linked
@@ -100,10 +101,7 @@ def collector_name_clusters(spark: SparkSession, data_dir: str, threshold: int =
     tokens = split_collectors(spark, data_dir)
     counted = tokens.groupBy(F.lower(clean("collector_name")).alias("spelling")).agg(F.count("*").alias("n_uses"))
     spellings = materialize(counted, "spellings").dropna()
-
-    linked = connected_components(similar_pairs(spellings, "spelling", threshold), "a", "b")
-    members = spellings.join(linked.toDF("spelling", "cluster"), "spelling", "left")
-    members = members.withColumn("cluster", F.coalesce("cluster", "spelling"))
+    members = similarity_clusters(spellings, "spelling", threshold)
     clusters = members.groupBy("cluster").agg(
         F.min_by("spelling", F.struct(-F.col("n_uses"), "spelling")).alias("preferred_spelling"),
         F.count("*").alias("cluster_size"),
