@@ -9,12 +9,14 @@ from tests.support import treated_as_large
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session with Spark's defaults, in a time zone that has daylight saving."""
+    """Spark's default SQL semantics, a time zone with daylight saving, and a JVM tuned for short jobs."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
