@@ -25,6 +25,16 @@ def build_session(name: str = "vitrine", settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with the caller's settings and these on top; the caller's is untouched."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(name) != value:
+            side.conf.set(name, value)
+    return side
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a block."""

@@ -148,6 +148,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
         self.path = f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
         self._system, self._own_folder = Files(spark)._locate(self.path)
         self._system.mkdirs(self._own_folder)
@@ -161,10 +162,10 @@ class Scratch:
         self._system.cancelDeleteOnExit(self._own_folder)
 
     def save(self, df: DataFrame) -> DataFrame:
-        """Compute a table once and return a scan of the stored result."""
+        """Compute a table once and return a scan of the stored result, in the folder's own session."""
         path = f"{self.path}/{uuid.uuid4().hex}"
         df.write.parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
