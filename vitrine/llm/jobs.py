@@ -4,8 +4,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.decontamination import flag_contaminated
+from vitrine.llm.jaccard_join import jaccard_groups
+from vitrine.llm.language_id import identify_language, train_language_model
 from vitrine.llm.licenses import scan_licenses
+from vitrine.llm.line_dedup import dedup_lines
 from vitrine.llm.mixing import plan_mix, word_count
+from vitrine.llm.neighbours import build_index, nearest_neighbours
 from vitrine.llm.rows import numbered
 from vitrine.llm.sharding import assign_shards
 from vitrine.llm.url_filter import judge_urls
@@ -26,6 +31,40 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return corpus_table(spark, folder, "documents").select("doc_id", "text")
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others with the largest inner product."""
+    embeddings = corpus_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, whether it contains a benchmark item, as it is or with other values, and which."""
+    return flag_contaminated(_texts(spark, sf_dir), corpus_table(spark, sf_dir, "benchmark")).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, the group that a Jaccard similarity of 0.8 on five-word shingles links it to."""
+    return jaccard_groups(_texts(spark, sf_dir))
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the runs of lines that repeat earlier ones, and how much it lost."""
+    return dedup_lines(_texts(spark, sf_dir)).withColumn("removed_runs", F.size("removed_runs").cast("long"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's predicted language. A quarter is held out of training, to measure accuracy on."""
+    docs = corpus_table(spark, sf_dir, "documents").selectExpr(
+        "doc_id", "crc32(binary(string(doc_id))) % 4 = 2 AS held_out", "text", "lang"
+    )
+    model = train_language_model(docs.where("NOT held_out"))
+    return identify_language(docs.drop("lang"), model).drop("text")
+
+
 def rotating_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in code point order, with the null source last."""
     sources = docs.select(F.isnull("source").alias("unnamed"), "source").distinct()
@@ -63,7 +102,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The governing licence of every document, all that it states, and the sentences that show them."""
-    return scan_licenses(corpus_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
+    return scan_licenses(_texts(spark, sf_dir)).select(
         "doc_id",
         "license",
         "license_category",

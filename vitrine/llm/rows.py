@@ -4,15 +4,16 @@ from collections.abc import Callable
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.columns import Names, as_list, col
 from vitrine.operators.skew import balanced_join
+from vitrine.session import side_session
 from vitrine.storage import Scratch
 
 # The most rows of a fixed width that are sent to every executor.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 250_000
 
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 _LOCAL_BITS = 33
@@ -47,9 +48,14 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def lookup(rows: DataFrame, stored: DataFrame, on: Names, how: str = "inner") -> DataFrame:
+def workspace(spark: SparkSession, label: str) -> Scratch:
+    """Scratch space for a job of many steps, whose shuffle files are freed as soon as a step is stored."""
+    return Scratch(side_session(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}), label)
+
+
+def lookup(rows: DataFrame, stored: DataFrame, on: Names, how: str = "inner", most: int = BROADCAST_ROWS) -> DataFrame:
     """Join a stored table of narrow rows: by broadcast if it counts few enough, else with hot keys salted."""
-    if stored.count() <= BROADCAST_ROWS:
+    if stored.count() <= most:
         return rows.join(F.broadcast(stored), as_list(on), how)
     return balanced_join(rows, stored, on, how)
 
