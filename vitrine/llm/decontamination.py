@@ -4,8 +4,8 @@ Both sides are read as templates, and windows of template tokens are joined on t
 line up give an alignment, which counts only if it fills the item's slots consistently: "Tom gives Ann 3
 ... how many has Ann" may become "Li gives Bo 8 ... how many has Bo", but not "... how many has Li".
 
-Names are recognised by their capitals, so both sides are also read literally and without case. That
-finds copies whose case was changed, and items that are mostly numbers.
+Names are recognised by their capitals, so each item is also sought in lower case and in title case. Windows
+that keep the item's own values form alignments of their own, which also finds items that are mostly slots.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.columns import col
 from vitrine.llm.rows import document_key, lookup, packed, unpacked
-from vitrine.llm.templates import NAME, SLOTS, read_as_template, read_literally
-from vitrine.operators.projection import stack
+from vitrine.llm.templates import NAME, SLOTS, read_as_template
 from vitrine.operators.skew import balanced_join
 from vitrine.storage import Scratch, materialize
 
@@ -48,18 +47,15 @@ def find_leaks(
     if not 1 <= shortest_item <= window:
         raise ValueError("shortest_item must lie between 1 and the window length")
     texts = docs.select(document_key(id_column, text_column).alias("key"), col(text_column).alias("text"))
-    items = benchmark.select(document_key("item_id", "text").alias("key"), "text").distinct()
 
     with Scratch(docs.sparkSession, "decontamination") as scratch:
-        sought = scratch.save(_item_windows(items, window, shortest_item))
+        sought = scratch.save(_item_windows(benchmark, window, shortest_item))
         widths = F.lit(sorted(sought.agg(F.collect_set("width")).first()[0]) or [window])
-        hashes = scratch.save(sought.select("hash").distinct())
-        found = [
-            lookup(_windows(reading, widths, window), hashes, "hash", "semi", BROADCAST_WINDOWS)
-            for reading in _readings(texts)
-        ]
-        hits = scratch.save(stack(found).select("hash", "key", "literal", "at", "tokens"))
-        alignments = _alignments(balanced_join(hits, sought, "hash")).where(F.col("conflicts") <= max_conflicts)
+        windows = _windows(read_as_template(texts), widths, window)
+        hits = lookup(windows, sought.select("hash"), "hash", "semi", BROADCAST_WINDOWS)
+        hits = _signed(scratch.save(hits.select("hash", "key", "at", "tokens")))
+        matches = balanced_join(hits, sought.drop("literal"), ["hash", "signature"])
+        alignments = _alignments(matches).where(F.col("conflicts") <= max_conflicts)
         leaks = alignments.groupBy("key", "item", "item_size").agg(
             (F.size(F.array_distinct(F.flatten(F.collect_set("covered")))) / F.col("item_size")).alias("coverage"),
             F.max(F.size("covered")).alias("longest"),
@@ -103,19 +99,14 @@ def drop_contaminated(
     return unpacked(lookup(packed(docs, key=document_key(id_column, text_column)), leaks.select("key"), "key", "anti"))
 
 
-def _readings(texts: DataFrame) -> list[DataFrame]:
-    return [read(texts).withColumn("literal", F.lit(read is read_literally)) for read in (read_as_template, read_literally)]
-
-
 def _windows(reading: DataFrame, widths: Column, widest: int) -> DataFrame:
     """Every window of each width: where it is `at`, its `tokens`, its `template` and the template's `hash`."""
     starts = reading.select("*", F.posexplode_outer("template").alias("at", "first"))
     sized = starts.withColumn("width", F.explode(widths)).where(F.col("at") + F.col("width") <= F.size("template"))
     parts = (F.when(F.col("width") > step, F.get("template", F.col("at") + step)) for step in range(widest))
     return sized.select(
-        F.xxhash64("literal", *parts).alias("hash"),
+        F.xxhash64(*parts).alias("hash"),
         "key",
-        "literal",
         "at",
         "width",
         F.size("template").alias("size"),
@@ -123,14 +114,22 @@ def _windows(reading: DataFrame, widths: Column, widest: int) -> DataFrame:
     )
 
 
-def _item_windows(items: DataFrame, window: int, shortest: int) -> DataFrame:
-    """The items' windows. One that is mostly slots would match any table or list, so only its literal is kept."""
+def _signed(windows: DataFrame) -> DataFrame:
+    """Each window twice: to match whatever fills its slots, and with a `signature` of its `literal` tokens."""
+    both = windows.withColumn("literal", F.explode(F.lit([False, True])))
+    return both.withColumn("signature", F.when(F.col("literal"), F.xxhash64("tokens")).otherwise(0))
+
+
+def _item_windows(benchmark: DataFrame, window: int, shortest: int) -> DataFrame:
+    """The items' windows. One that is mostly slots, or in a changed case, would match too much unless literal."""
+    cases = F.posexplode(F.array("text", F.lower("text"), F.initcap("text"))).alias("case", "text")
+    items = benchmark.select("item_id", F.xxhash64("text").alias("version"), cases).distinct()
+    reading = read_as_template(items.selectExpr("struct(item_id AS id, version, `case`) AS key", "text"))
     own_width = F.array(F.greatest(F.least(F.size("template"), F.lit(window)), F.lit(shortest)))
-    windows = stack([_windows(reading, own_width, window) for reading in _readings(items)])
     fixed_words = F.size(F.filter("template", lambda token: ~token.isin(*SLOTS)))
-    return windows.where(3 * fixed_words >= F.col("width")).selectExpr(
-        "hash", "width", "template", "key AS item", "size AS item_size", "at AS item_at", "tokens AS item_tokens"
-    )
+    telling = F.col("literal") | ((F.col("key.case") == 0) & (3 * fixed_words >= F.col("width")))
+    renamed = {"key": "item", "size": "item_size", "at": "item_at", "tokens": "item_tokens"}
+    return _signed(_windows(reading, own_width, window)).where(telling).withColumnsRenamed(renamed)
 
 
 def _alignments(matches: DataFrame) -> DataFrame:

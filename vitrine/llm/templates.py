@@ -39,17 +39,35 @@ COMMON_WORDS = """
     we were what when where which while who why will with yesterday you
 """.split()
 
-_UNSPACED = r"぀-ヿ㐀-鿿"
-_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[{_UNSPACED}$€£¥%°]|\d++(?:[.,/:]\d++){{0,8}}(?:st|nd|rd|th)?|\p{{N}}++"
-_COMPOUND_NUMBER = rf"(?=\w{{3,5}}ty[- ])(?i:(?:{'|'.join(_TENS)})[- ](?:{'|'.join(_ONES)}))\b"
+# Kana and Han characters, which are written without spaces and count as one token each.
+_UNSPACED = r"\x{3040}-\x{30ff}\x{3400}-\x{9fff}"
+_WORD = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++"
+_NUMERAL = r"\d++(?:[.,/:]\d++){0,8}(?:st|nd|rd|th)?|\p{N}++"
+_COMPOUND_NUMBER = rf"(?=\w{{3,5}}(?i:ty)[- ])(?i:(?:{'|'.join(_TENS)})[- ](?:{'|'.join(_ONES)}))\b"
 _NAME_PART = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(COMMON_WORDS)})\b)[\p{{L}}\p{{M}}]++"
-_TEMPLATE_TOKEN = rf"{_COMPOUND_NUMBER}|{_NAME_PART}(?: {_NAME_PART}){{0,3}}|{_TOKEN}"
+# Tried first, and with the blanks before it, only because most tokens are of this kind.
+_PLAIN_WORD = r"[a-zß-öø-ÿ]++(?=[ ,.\n])(?<!ty)"
+_TOKEN = (
+    rf"[ ,.\n]{{0,3}}+({_PLAIN_WORD}|{_COMPOUND_NUMBER}|{_NAME_PART}(?: {_NAME_PART}){{0,3}}"
+    rf"|{_WORD}|{_NUMERAL}|[{_UNSPACED}$€£¥%°])"
+)
+
+
+def _among(*words: str) -> str:
+    return f"IN ({', '.join(map(repr, words))})"
 
 
-def read_literally(texts: DataFrame) -> DataFrame:
-    """Replace `text` by `tokens`, its words and numbers in lower case, and a `template` without slots."""
-    tokens = F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
-    return texts.withColumn("tokens", tokens).drop("text").withColumn("template", F.col("tokens"))
+_CANONICAL = rf"""
+    CASE WHEN token {_among(*NUMBER_WORDS, *UNIT_WORDS, *SHORT_UNITS)} THEN
+        CASE WHEN token {_among(*NUMBER_WORDS)} THEN '{NUMBER}'
+        WHEN token NOT {_among(*SHORT_UNITS)} THEN '{UNIT}'
+        WHEN get(tokens, at - 1) RLIKE '^[0-9]' OR get(tokens, at - 1) {_among(*NUMBER_WORDS)} THEN '{UNIT}'
+        ELSE token END
+    WHEN token < ':' AND token >= '0' THEN '{NUMBER}'
+    WHEN written[at] <> token AND written[at] RLIKE r'^\p{{Lu}}\p{{Ll}}' AND token NOT {_among(*COMMON_WORDS)}
+        THEN '{NAME}'
+    ELSE token END
+"""
 
 
 def read_as_template(texts: DataFrame) -> DataFrame:
@@ -57,24 +75,9 @@ def read_as_template(texts: DataFrame) -> DataFrame:
 
     A name is up to four capitalised words in a row, so `Ann` and `Mary Jane Smith` fill the same slot.
     """
-    written = F.col("written")
-
-    def is_number(token: Column) -> Column:
-        return F.ascii(token).between(ord("0"), ord("9")) | token.isin(*NUMBER_WORDS)
-
-    def canonical(token: Column, at: Column) -> Column:
-        capitalised = (written[at] != token) & written[at].rlike(r"^\p{Lu}\p{Ll}")
-        short_unit = (F.octet_length(token) <= 3) & token.isin(*SHORT_UNITS) & is_number(F.get("tokens", at - 1))
-        return (
-            F.when(is_number(token), NUMBER)
-            .when(token.isin(*UNIT_WORDS) | short_unit, UNIT)
-            .when(capitalised & ~token.isin(*COMMON_WORDS), NAME)
-            .otherwise(token)
-        )
-
     return (
-        texts.withColumn("written", F.regexp_extract_all("text", F.lit(_TEMPLATE_TOKEN), 0))
-        .withColumn("tokens", F.transform(written, lambda token: F.lower(token)))
-        .withColumn("template", F.transform("tokens", canonical))
+        texts.withColumn("written", F.regexp_extract_all("text", F.lit(_TOKEN), 1))
+        .withColumn("tokens", F.expr("transform(written, token -> lower(token))"))
+        .withColumn("template", F.expr(f"transform(tokens, (token, at) -> {_CANONICAL})"))
         .drop("text", "written")
     )
