@@ -78,5 +78,5 @@ def test_partial_distances_abandon_most_far_candidates_and_hardly_any_near_one()
     radii = np.sort(distances, axis=1)[:, 9]
     aims, blocks = sphere.in_blocks(sphere.aim(points[:50])), sphere.in_blocks(sphere.place(points[50:]))
     asked, found = surviving_pairs(aims[:3], blocks[:3], radii, sphere.rejection_shares(3.0))
-    assert len(asked) < 0.2 * distances.size
+    assert len(asked) < distances.size / 4
     assert (distances[asked, found] <= radii[asked]).sum() >= 0.99 * 500

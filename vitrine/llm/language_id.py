@@ -177,8 +177,9 @@ def _features(text: str | None, character_kinds: np.ndarray) -> Features:
     for extra in range(LONGEST_GRAM):
         grams = (grams[: len(codes) - extra] + codes[extra:]) * np.uint32(0x9E3779B1)
         buckets.append(grams >> (32 - FEATURE_BITS))
-    indices, counts = np.unique(np.concatenate(buckets), return_counts=True)
-    return indices.view(np.int32), np.sqrt(counts / counts.sum()).astype(np.float32)
+    counts = np.bincount(hashed := np.concatenate(buckets))
+    indices = np.flatnonzero(counts > 0)
+    return indices.astype(np.int32), np.sqrt(counts[indices] / len(hashed)).astype(np.float32)
 
 
 def _drawn(usable: DataFrame, census: list, quota: int) -> DataFrame:
