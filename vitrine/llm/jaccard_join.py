@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from vitrine.columns import col
 from vitrine.llm.rows import document_key, lookup, packed, unpacked, workspace
-from vitrine.llm.shingles import with_sets, with_witnesses
+from vitrine.llm.shingles import (
+    count_unshared,
+    overlap,
+    rarest_first_prefixes,
+    share_every_prefix,
+    with_sets,
+    with_witnesses,
+)
 from vitrine.operators.graph import connected_components
 from vitrine.operators.projection import stack
 from vitrine.operators.skew import balanced_join
@@ -80,7 +87,7 @@ def _leaders(docs: DataFrame, width: int, threshold: float, orders: int, id_colu
     texts = docs.select(document_key(id_column, text_column).alias("key"), col(text_column).cast("string").alias("text"))
 
     with workspace(docs.sparkSession, "jaccard-join") as scratch:
-        rows, unshared = _survey(with_witnesses(texts, width, ratio), scratch)
+        rows, unshared = _survey(texts, width, ratio, scratch)
         filled = rows.where("size > 0")
         classes = scratch.save(
             filled.groupBy("fingerprint")
@@ -102,22 +109,16 @@ def _leaders(docs: DataFrame, width: int, threshold: float, orders: int, id_colu
         return materialize(grouped.union(alone), "jaccard-groups")
 
 
-def _survey(witnessed: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def _survey(texts: DataFrame, width: int, ratio: Fraction, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Give each row a `node` number, and count per node the witnesses that no other row has."""
-    with workspace(witnessed.sparkSession, "witnesses") as temporary:
-        rows = temporary.save(witnessed.withColumn("node", F.monotonically_increasing_id()))
-        owners = (
-            rows.select("node", F.explode("witnesses").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        )
-        unshared = owners.where("holders = 1").groupBy("node").agg(F.count("*").alias("unshared"))
-        return scratch.save(rows.drop("witnesses")), scratch.save(unshared)
+    with workspace(texts.sparkSession, "witnesses") as temporary:
+        rows = temporary.save(with_witnesses(texts.withColumn("node", F.monotonically_increasing_id()), width, ratio))
+        return scratch.save(rows.drop("shingles", "piece")), scratch.save(count_unshared(rows))
 
 
-def _reaches(ratio: Fraction, overlap: Column, both_sizes: Column) -> Column:
+def _reaches(ratio: Fraction, common: Column, both_sizes: Column) -> Column:
     """Whether this overlap makes two sets similar enough, in exact integer arithmetic."""
-    return overlap.cast("long") * (ratio.numerator + ratio.denominator) >= both_sizes.cast("long") * ratio.numerator
+    return common.cast("long") * (ratio.numerator + ratio.denominator) >= both_sizes.cast("long") * ratio.numerator
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -132,7 +133,8 @@ class _PrefixJoin:
 
     def components(self) -> DataFrame:
         """The `component` of every `node` that has a link."""
-        lists = self._inverted_lists().withColumns({"component": F.col("node"), "majority": F.lit(False)})
+        lists = self._save(rarest_first_prefixes(self._sets, self._ratio))
+        lists = lists.withColumns({"component": F.col("node"), "majority": F.lit(False)})
         links, before = [], math.inf
         while True:
             central = F.min(F.struct("unshared", "node", "size", "rest", "component")).alias("other")
@@ -149,20 +151,6 @@ class _PrefixJoin:
             return labels
         return connected_components(stack([*links, last]), "a", "b")
 
-    def _inverted_lists(self) -> DataFrame:
-        """The shared shingles of each rarest-first prefix. `rest` counts a set's shingles from this one on."""
-        entries = self._sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-        frequencies = self._save(entries.groupBy("shingle").count().where("count > 1"))
-        own = Window.partitionBy("node")
-        placed = balanced_join(entries, frequencies, "shingle").select(
-            "shingle",
-            "node",
-            "size",
-            F.row_number().over(own.orderBy(F.desc("count"), "shingle")).alias("rest"),
-            (F.col("size") - F.count("*").over(own)).alias("unshared"),
-        )
-        return self._save(placed.where(_reaches(self._ratio, F.col("rest"), F.col("size") + F.col("rest"))))
-
     def _still_open(self, entries: DataFrame) -> tuple[DataFrame, int, float]:
         """The lists that span several components, with the largest one's members marked as `majority`.
 
@@ -204,10 +192,10 @@ class _PrefixJoin:
         proposed = met.where(possible & F.expr("component <> other.component"))
         candidates = self._save(proposed.selectExpr("other.node AS a", "node AS b").distinct())
 
-        shared = F.zip_with("of_a", "of_b", lambda first, second: F.arrays_overlap(first, second))
-        survivors = self._save(self._with(candidates, "prefixes").where(~F.array_contains(shared, False)).select("a", "b"))
+        a, b = F.col("of_a"), F.col("of_b")
+        survivors = self._save(self._with(candidates, "prefixes").where(share_every_prefix(a, b)).select("a", "b"))
 
-        similar = _reaches(self._ratio, F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b"))
+        similar = _reaches(self._ratio, overlap(a, b), (F.length(a).cast("long") + F.length(b)) / 8)
         return self._save(self._with(survivors, "shingles").where(similar).select("a", "b"))
 
     def _with(self, pairs: DataFrame, column: str) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Turning texts into sets of hashed word shingles, and those into what a Jaccard join needs of them."""
+"""Turning texts into sets of hashed word shingles, and those into what a Jaccard join needs of them.
+
+A set is one binary cell of packed 64-bit hashes, which Spark stores and shuffles without looking inside.
+"""
 
 import hashlib
-import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 
@@ -9,10 +11,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from vitrine.llm.frequencies import describe_shared
 from vitrine.parallel import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,7 +28,7 @@ _TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 def with_witnesses(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Replace `text` by its set's `size`, a `fingerprint` of the set, and its `witnesses`.
+    """Replace `text` by its set's `size`, a `fingerprint` of the set, and its witnesses as `shingles`.
 
     Witnesses are the shingles whose hash lies below one global bound. A shingle is thus a witness in
     every text that has it or in none, and counting witnesses gives their exact document frequency.
@@ -33,9 +37,19 @@ def with_witnesses(texts: DataFrame, width: int, threshold: Fraction) -> DataFra
 
     def describe(shingles: np.ndarray) -> tuple:
         fingerprint = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-        return len(shingles), fingerprint, shingles[shingles <= bound].view(np.int64)
+        return len(shingles), fingerprint, shingles[shingles <= bound].tobytes()
+
+    return _described(texts, width, describe, "size long, fingerprint binary, shingles binary")
+
 
-    return _described(texts, width, describe, "size long, fingerprint binary, witnesses array<long>")
+def count_unshared(witnessed: DataFrame) -> DataFrame:
+    """For each `node` of a stored table, how many of its witnesses are `unshared` with any other."""
+
+    def describe(sets: pa.Table, rows: np.ndarray, *_: np.ndarray) -> dict[str, np.ndarray]:
+        witnesses = pc.binary_length(sets["shingles"]).to_numpy() // 8
+        return {"node": sets["node"].to_numpy(), "unshared": witnesses - np.bincount(rows, minlength=len(sets))}
+
+    return describe_shared(witnessed.select("piece", "node", "shingles"), describe, "node long, unshared long")
 
 
 def with_sets(texts: DataFrame, width: int, threshold: Fraction, orders: int) -> DataFrame:
@@ -46,11 +60,65 @@ def with_sets(texts: DataFrame, width: int, threshold: Fraction, orders: int) ->
     permutations = _odd_constants("orders", orders)
 
     def describe(shingles: np.ndarray) -> tuple:
-        length = len(shingles) - math.ceil(threshold * len(shingles)) + 1
-        prefixes = [np.sort(shingles * factor)[:length].astype(np.int32) for factor in permutations]
-        return shingles.view(np.int64), prefixes
+        length = _prefix_length(len(shingles), threshold)
+        prefixes = [np.sort(shingles * factor)[:length].astype(np.int32).tobytes() for factor in permutations]
+        return len(shingles), shingles.tobytes(), prefixes
+
+    return _described(texts, width, describe, "size long, shingles binary, prefixes array<binary>")
+
+
+def rarest_first_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row for each shared `shingle` in the prefix of a stored set, ordered by frequency and then by hash.
+
+    `rest` counts the set's shingles from this one on, and `unshared` those that no other set has.
+    """
+
+    def describe(own: pa.Table, rows: np.ndarray, shingles: np.ndarray, frequencies: np.ndarray) -> dict[str, np.ndarray]:
+        nodes, sizes, shared = own["node"].to_numpy(), own["size"].to_numpy(), np.bincount(rows, minlength=len(own))
+        # Unshared shingles come first, so only what they leave of a prefix is filled with shared ones.
+        room = _prefix_length(sizes, threshold) - (sizes - shared)
+        rows, shingles, frequencies = (values[room[rows] > 0] for values in (rows, shingles, frequencies))
+        places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        inside = places < room[rows]
+        chosen, rows = shingles[np.lexsort((shingles, frequencies, rows))][inside], rows[inside]
+        return {
+            "shingle": chosen,
+            "node": nodes[rows],
+            "size": sizes[rows],
+            "rest": shared[rows] - places[inside],
+            "unshared": (sizes - shared)[rows],
+        }
+
+    return describe_shared(sets.drop("prefixes"), describe, "shingle long, node long, size long, rest long, unshared long")
+
+
+def share_every_prefix(first: Column, second: Column) -> Column:
+    """Whether two sets' `prefixes` have a shingle in common under each of their orders."""
+
+    def share(a: bytes, b: bytes) -> bool:
+        return not set(memoryview(a).cast("i")).isdisjoint(memoryview(b).cast("i"))
+
+    def judge(of_a: pa.Array, of_b: pa.Array) -> pa.Array:
+        return pa.array([all(map(share, a, b)) for a, b in zip(of_a.to_pylist(), of_b.to_pylist())], pa.bool_())
+
+    return F.arrow_udf(judge, "boolean")(first, second)
+
+
+def overlap(first: Column, second: Column) -> Column:
+    """How many `shingles` two sets have in common."""
+
+    def common(a: pa.Scalar, b: pa.Scalar) -> int:
+        return len(np.intersect1d(*(np.frombuffer(own.as_py(), np.uint64) for own in (a, b)), assume_unique=True))
+
+    def count(of_a: pa.Array, of_b: pa.Array) -> pa.Array:
+        return pa.array(map(common, of_a, of_b), pa.int64())
+
+    return F.arrow_udf(count, "long")(first, second)
+
 
-    return _described(texts, width, describe, "shingles array<long>, prefixes array<array<int>>")
+def _prefix_length(size: int | np.ndarray, threshold: Fraction) -> int | np.ndarray:
+    """One more than the number of a set's shingles that a partner may lack."""
+    return size * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
 
 
 def _odd_constants(purpose: str, count: int) -> np.ndarray:
@@ -58,6 +126,7 @@ def _odd_constants(purpose: str, count: int) -> np.ndarray:
 
 
 def _described(texts: DataFrame, width: int, describe: Callable[[np.ndarray], tuple], columns: str) -> DataFrame:
+    """Rows that were shingled together get the `node` of the first as their `piece`."""
     added = StructType.fromDDL(columns)
     fields = to_arrow_schema(added)
 
@@ -66,9 +135,9 @@ def _described(texts: DataFrame, width: int, describe: Callable[[np.ndarray], tu
             result = piece.drop_columns("text")
             for field, values in zip(fields, zip(*map(describe, _shingle_sets(piece["text"], width)))):
                 result = result.append_column(field, pa.array(values, field.type))
-            yield result
+            yield result.append_column("piece", pa.repeat(piece["node"][0], len(piece)))
 
-    return texts.mapInArrow(run, StructType([*texts.drop("text").schema, *added]))
+    return texts.mapInArrow(run, StructType([*texts.drop("text").schema, *added]).add("piece", "long"))
 
 
 def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
