@@ -1,5 +1,6 @@
 """Small copies of the raw tables, deliberately corrupted and skewed. All odd cells are made up."""
 
+import os
 import random
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 TABLES = """
     herbarium_sheets herbarium_taxa herbarium_images cryptogam_specimens cryptogam_catalog cryptogam_names
     cryptogam_images cryptogam_determinations fossil_records zoology_specimens zoology_images export_files
+    label_dates herbarium_backlog zoology_additions
 """.split()
 
 ODD_CELLS = [
@@ -31,6 +33,7 @@ HOT_COLUMNS = {
     "cryptogam_determinations": [["registreringsnummer"]],
     "fossil_records": [["catalogue_id"]],
     "zoology_specimens": [["source_file", "catalog_number"]],
+    "zoology_additions": [["source_file", "catalog_number"]],
     "zoology_images": [["source_file", "catalog_number"]],
 }
 HEADER = "Catalogue ID;Locality;Antal;type;Type;Locality"
@@ -82,6 +85,15 @@ def write_empty_tables(source, target):
     return str(target)
 
 
+def made_tables(target, **rows):
+    """A folder of raw tables that hold only the given rows, numbered from 1 and null in all other columns."""
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in TABLES:
+        stamped = [{"row_id": number, "source_file": "made"} | row for number, row in enumerate(rows.get(name, ()), 1)]
+        pq.write_table(pa.Table.from_pylist(stamped, pq.read_schema(f"{source}/{name}.parquet")), target / f"{name}.parquet")
+    return str(target)
+
+
 def _corrupt(rows, schema, hot_columns, chance):
     for columns in hot_columns:
         model = next(dict(row) for row in rows if all(row[column] for column in columns))

@@ -1,6 +1,7 @@
 """Helpers for building small tables and for checking results against plain Python or SQL."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from fractions import Fraction
 from pathlib import Path
@@ -13,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitrine.columns import ROW_ORDER
-from vitrine.session import overridden
 
 # With these, no input counts as small: nothing is broadcast and hot keys are looked for.
 AS_IF_LARGE = {
@@ -28,6 +28,26 @@ MARKERS = {
 }
 
 
+@contextmanager
+def overridden(spark, settings):
+    """Change the session's settings for the length of a block."""
+    before = spark.conf.getAll
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in settings:
+            spark.conf.set(name, before[name]) if name in before else spark.conf.unset(name)
+
+
+def remote_folder(spark, folder):
+    """An address for a local folder that only Hadoop can open, and on which files cannot be joined."""
+    name = uuid.uuid4().hex
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./store", folder.as_uri())
+    return f"viewfs://{name}/store"
+
+
 @contextmanager
 def treated_as_large(spark):
     """Take the code paths for large inputs, sampling enough of a tiny table to find its hot keys."""

@@ -4,18 +4,17 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.odd_tables import ODD_CELLS
-from tests.support import bag, in_order, table
+from tests.support import bag, in_order, overridden, remote_folder, table
 from vitrine.columns import ROW_ORDER, data_columns
 from vitrine.operators.ordering import forward_fill
-from vitrine.session import overridden
-from vitrine.sinks import splice
 from vitrine.sinks.delimited import read_written, write_delimited
-from vitrine.sinks.versions import VersionedFolder
 from vitrine.sources.delimited import read_delimited
 from vitrine.sources.deliveries import audit_deliveries
 from vitrine.sources.tables import read_table
+from vitrine.storage import Files
 
 
 @pytest.fixture
@@ -79,6 +78,50 @@ def test_unreadable_sources_are_errors(spark, export, tmp_path):
         read_delimited(spark, export("a,b\n1,2\n\n3,,5\n")).select("a").collect()
 
 
+@pytest.mark.parametrize(
+    ("text", "rows"),
+    [
+        ("a,b,c\r\n1,x\n2,y\n", [("1", "x", None), ("2", "y", None)]),
+        ("a,b\n1,2\r\n3,NA\r\n", [("1", "2"), ("3", None)]),
+    ],
+)
+def test_line_ends_may_be_mixed(spark, export, text, rows):
+    assert in_order(read_delimited(spark, export(text))) == rows
+
+
+# These files are deliberately damaged.
+@pytest.mark.parametrize("split_bytes", ["8", "128m"])
+@pytest.mark.parametrize(
+    ("text", "message"),
+    [
+        ('a,b\n1,"x\n2,y\n3,z\n', "damaged.csv is cut off inside quotes"),
+        ("a,b\nÅre,Växjö\n", "damaged.csv is not valid UTF-8"),
+        ("a,b\n1,2,,LOST\n", "damaged.csv, record 1 has more fields"),
+    ],
+)
+def test_a_damaged_file_is_named_in_an_error(spark, export, text, message, split_bytes):
+    paths = [export("a\n1\n"), export(text, "damaged.csv", "latin1")]
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}), pytest.raises(Exception, match=message):
+        read_delimited(spark, paths).count()
+
+
+def test_a_trial_read_stops_before_the_rest_of_a_file(spark, export):
+    path = export("n\n" + "1\n" * 500_000 + 'å,"', encoding="latin1")
+    assert in_order(read_delimited(spark, path, limit=2)) == ["1", "1"]
+
+
+def test_a_file_with_line_breaks_inside_quotes_is_read_by_many_tasks(spark, tmp_path):
+    cells = ["plain", 'a "b"\nc', "\n\n", '","\n"', "x\r\ny", "no quotes here\n" * 60, 'ends in "']
+    records = [(str(n), cells[n % 7], f'{n}" tall') for n in range(1, 22)]
+    quoted = [f'{n},"{cell.replace(chr(34), 2 * chr(34))}",{height}' for n, cell, height in records]
+    (tmp_path / "one.csv").write_bytes("\n\n".join(["n,text,height", *quoted]).encode())
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "130"}):
+        rows = read_delimited(spark, str(tmp_path / "one.csv"), skip=[5, 20])
+    found = rows.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:4] for row in found) == sorted((*row, int(row[0])) for row in records if row[0] not in ("5", "20"))
+    assert len({row.task for row in found}) > 4
+
+
 def test_declared_and_inferred_types(spark, export):
     path = export("id,n,x,flag,note\n007,1,1.5,True,\n8,,2,false,a\n")
     declared = read_delimited(spark, path, types={"n": "Int64", "absent": "int"})
@@ -100,8 +143,9 @@ def test_title_lines_listed_records_and_limits_apply_per_file(spark, export):
 def test_order_does_not_depend_on_how_a_file_is_split(spark, export, split_bytes):
     path = export("key,n\n" + "".join(f"{n if n % 400 == 0 else ''},{n}\n" for n in range(2000)))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        rows = read_delimited(spark, path, multiline=False, limit=1900)
+        rows = read_delimited(spark, path, skip=range(1901, 2001))
         assert in_order(forward_fill(rows, "key")) == [(str(n // 400 * 400), str(n)) for n in range(1900)]
+        assert in_order(read_delimited(spark, path, limit=1900)) == in_order(rows)
 
 
 def test_headers_that_differ_by_case_need_a_case_sensitive_session(spark, export):
@@ -128,25 +172,57 @@ def test_rows_of_one_empty_field_are_not_lost(spark, tmp_path):
     assert bag(read_written(spark, location, rows.drop(ROW_ORDER).schema)) == [("",), ("",), ("x",)]
 
 
-@pytest.mark.parametrize("parallel_above", [0, 1 << 30])
-def test_a_single_file_is_ordered_and_has_one_header(spark, tmp_path, monkeypatch, parallel_above):
-    monkeypatch.setattr(splice, "PARALLEL_ABOVE_BYTES", parallel_above)
-    path = tmp_path / "new folder" / "out.csv"
+@pytest.mark.parametrize("storage", ["mounted", "concatenating", "remote"])
+def test_a_single_file_is_ordered_and_has_one_header(spark, tmp_path, storage):
+    root = remote_folder(spark, tmp_path) if storage == "remote" else tmp_path
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    if storage == "concatenating":
+        settings |= {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
     for count in (900, 500):
         rows = table(spark, "`a;b` string, unused int, n int", [('å"\n', 0, n) for n in range(count)]).repartition(5)
-        with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-            write_delimited(rows, str(path), ";", "latin1", fields=["n", "absent", "a;b"], single_file=True)
-    with path.open(encoding="latin1", newline="") as text:
+        with overridden(spark, settings):
+            path = f"{root}/new folder/out.csv"
+            write_delimited(rows, path, ";", "latin1", fields=["n", "absent", "a;b"], single_file=True)
+    with (tmp_path / "new folder" / "out.csv").open(encoding="latin1", newline="") as text:
         assert list(csv.reader(text, delimiter=";")) == [["n", "a;b"], *([str(n), 'å"\n'] for n in range(500))]
 
 
 def test_a_new_output_replaces_the_old_one_only_once_it_is_complete(spark, tmp_path):
+    def held():
+        return bag(spark.read.csv(str(tmp_path), header=True, pathGlobFilter="*.csv"))
+
     (tmp_path / "unrelated.txt").write_text("kept")
-    folder = VersionedFolder(spark, str(tmp_path))
-    first = write_delimited(table(spark, "a string", ["old"]), folder.path)
+    write_delimited(table(spark, "a string", ["old", "older"]).repartition(2), str(tmp_path))
     with pytest.raises(Exception, match="Cannot write as latin1"):
-        write_delimited(table(spark, "a string", ["🌿"]), folder.path, encoding="latin1")
-    assert folder.latest() == first
-    write_delimited(table(spark, "a string", ["new"]), folder.path)
-    assert bag(spark.read.csv(folder.latest(), header=True)) == [("new",)]
-    assert (tmp_path / "unrelated.txt").exists()
+        write_delimited(table(spark, "a string", ["🌿"]), str(tmp_path), encoding="latin1")
+    assert held() == [("old",), ("older",)]
+    write_delimited(table(spark, "a string", ["new"]), str(tmp_path))
+    with pytest.raises(IsADirectoryError):
+        write_delimited(table(spark, "a string", ["a file"]), str(tmp_path), single_file=True)
+    assert held() == [("new",)] and (tmp_path / "unrelated.txt").read_text() == "kept"
+
+
+def test_folder_and_file_replace_each_other(spark, tmp_path):
+    path = tmp_path / "out"
+    for run, single_file in enumerate([False, False, True, False]):
+        write_delimited(table(spark, "run int", [run]), str(path), single_file=single_file)
+        assert path.is_file() == single_file and bag(spark.read.csv(str(path), header=True)) == [(str(run),)]
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == [".out.replaced", "out"]
+
+
+@pytest.mark.parametrize("renames_done", [1, 3])
+def test_a_rerun_clears_up_after_a_stop_between_renames(spark, tmp_path, monkeypatch, renames_done):
+    (tmp_path / "_notes").write_text("kept")
+    write_delimited(table(spark, "a string", ["old"]), str(tmp_path))
+    rename, done = Files.rename, []
+
+    def failing(files, source, target):
+        if len(done) == renames_done:
+            raise InterruptedError
+        done.append(rename(files, source, target))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "rename", failing)
+        write_delimited(table(spark, "a string", ["stopped"]), str(tmp_path))
+    write_delimited(table(spark, "a string", ["new"]), str(tmp_path))
+    assert bag(spark.read.csv(str(tmp_path), header=True)) == [("new",)] and (tmp_path / "_notes").exists()

@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import bag, cleaned, raw_rows, table
 from vitrine.jobs import loading
+from vitrine.sinks import database
 from vitrine.sinks.connections import DatabaseAddress
 from vitrine.sinks.database import DatabaseTable
 from vitrine.sinks.keyed import LoadReport
@@ -41,6 +42,8 @@ def test_only_the_first_row_of_each_new_key_is_inserted(spark, target):
     assert stored.insert_new(second.repartition(3)) == LoadReport(4, 3, 2)
     assert stored.insert_new(second) == LoadReport(4, 3, 0)
     assert contents() == [("A", None, None), ("a", 1.0, None), ("b", 6.0, None)]
+    if isinstance(stored, InsertOnlyTable):
+        assert len(stored.versions.committed()) == 2
 
 
 def test_an_existing_table_keeps_its_own_columns(spark, tmp_path):
@@ -116,7 +119,22 @@ def test_the_database_decides_what_is_skipped_or_coerced(spark, connect):
     assert stored.insert_new(rows) == LoadReport(4, 4, 2)
     outcomes = bag(stored.reconcile(rows, "n"))
     assert [row[2] for row in outcomes] == ["stored", "skipped", "coerced", "skipped"]
-    assert outcomes[2][3] == "count '3.0' was stored as '3'"
+    assert [row[3] for row in outcomes[1:]] == [
+        "UNIQUE constraint failed: t.k",
+        "count '3.0' was stored as '3'",
+        "NOT NULL constraint failed: t.count",
+    ]
+
+
+def test_a_later_row_is_stored_if_earlier_ones_are_refused_and_a_hot_key_stays_split(spark, connect, monkeypatch):
+    monkeypatch.setattr(database, "ROWS_PER_KEY", 5)
+    in_order, insert = [], DatabaseTable._inserted
+    monkeypatch.setattr(DatabaseTable, "_inserted", lambda own, rows: in_order.append(rows.count()) or insert(own, rows))
+    execute(connect, "CREATE TABLE t (k INTEGER UNIQUE, name TEXT NOT NULL)")
+    offered = [("7", None), ("7", "second"), ("007", "third")] + [("1", None)] * 300 + [("01", f"n{n}") for n in range(300)]
+    report = DatabaseTable(connect, "t", "k", "sqlite", connections=2).insert_new(table(spark, "k string, name string", offered))
+    assert report.rows_inserted == 2 and sum(in_order) == 13
+    assert bag(execute(connect, "SELECT * FROM t")) == [(1, "n0"), (7, "second")]
 
 
 def test_mysql_is_sent_insert_ignore_and_asked_for_its_warnings(spark):
@@ -140,21 +158,27 @@ def test_mysql_is_sent_insert_ignore_and_asked_for_its_warnings(spark):
 
         close = commit = rollback = cursor
 
-    report = DatabaseTable(Server, "museum.t", "k").insert_new(table(spark, OFFERED, [(0, float("nan"), "a")]))
-    assert report == LoadReport(1, 1, 1, {"Warning 1265": 1})
+    stored = DatabaseTable(Server, "museum.t", "k")
+    report = stored.insert_new(table(spark, OFFERED, [(0, float("nan"), "a")]))
+    assert report == LoadReport(1, 1, 1, {"Warning 1265: Data truncated": 1})
+    assert bag(stored.warnings.drop("connection")) == [(1, "Warning 1265", "Data truncated")]
 
 
+@pytest.mark.parametrize(
+    ("job", "export"),
+    [(loading.load_with_database_rules, "zoology_specimens"), (loading.load_hand_typed_additions, "zoology_additions")],
+)
 @pytest.mark.parametrize("folder", ["data_dir", "odd_data_dir", "empty_data_dir"])
-def test_the_parallel_load_ends_like_a_row_by_row_one(spark, request, tmp_path, connect, folder):
+def test_the_parallel_load_ends_like_a_row_by_row_one(spark, request, tmp_path, connect, folder, job, export):
     data = request.getfixturevalue(folder)
     execute(connect, f"CREATE TABLE occurrence ({loading.CATALOGUE_TABLE})")
     with closing(connect()) as connection, connection:
-        for row in sorted(raw_rows(data, "zoology_specimens"), key=lambda row: row["row_id"]):
+        for row in sorted(raw_rows(data, export), key=lambda row: row["row_id"]):
             names = ["catalog_number", "scientific_name", "individual_count", "coll_year", "locality"]
-            number, *rest = (cleaned(row[name]) for name in names)
+            number, *rest = (cleaned(row.get(name)) for name in names)
             values = f"{row['source_file']}:{number}", row["row_id"], row["source_file"], number, *rest
             connection.execute("INSERT OR IGNORE INTO occurrence VALUES (?, ?, ?, ?, ?, ?, ?, ?)", values)
 
-    report = loading.load_with_database_rules(spark, data, str(tmp_path))
+    report = job(spark, data, str(tmp_path))
     kept = report.where("outcome <> 'skipped'").select("row_id")
     assert bag(kept) == bag(execute(connect, "SELECT row_id FROM occurrence"))

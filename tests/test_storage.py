@@ -1,6 +1,7 @@
 import pytest
 
 from tests.support import bag
+from vitrine.session import in_session, side_session
 from vitrine.storage import Files, Scratch, fingerprint
 
 
@@ -27,3 +28,9 @@ def test_a_fingerprint_follows_the_contents_of_subfolders(spark, tmp_path):
     assert fingerprint(spark, str(tmp_path)) == before
     part.write_text("ab")
     assert fingerprint(spark, str(tmp_path)) != before
+
+
+def test_a_side_session_inherits_settings_and_changes_none_of_the_callers(spark):
+    side = side_session(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert side.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert in_session(spark, side.range(1)).sparkSession.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -30,6 +30,9 @@ SHEET_TERMS = {
 }
 IMAGE_TERMS = {"herbarienummer": "catalogNumber", "imaged_by": "creator", "webb_file_ref_large": "identifier"}
 
+# How the sheets are read when they arrive as files; only the paths are missing.
+SHEET_FILES = {"delimiter": ";", "encoding": "utf-8", "dtype": {"row_id": "int", "art_id": "int"}, "order_by": "row_id"}
+
 # Degrees, minutes, seconds and direction.
 LATITUDE_PARTS = ("latitud_grader", "latitud_minuter", "latitud_sekunder", "latitud_riktning")
 LONGITUDE_PARTS = ("longitud_grader", "longitud_minuter", "longitud_sekunder", "longitud_riktning")

@@ -14,7 +14,7 @@ from vitrine.operators.skew import spread
 from vitrine.plans import steps
 from vitrine.plans.recipe import Recipe, step
 from vitrine.plans.registry import register_step
-from vitrine.sinks.versions import store_version
+from vitrine.sinks.replacing import replace_parquet
 from vitrine.sources.tables import read_table
 from vitrine.storage import output_folder
 
@@ -215,5 +215,5 @@ def step_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None =
     recipe = Recipe.parse(SHEET_RECIPE)
     sheets = read_table(spark, data_dir, "herbarium_sheets")
     cleaned = recipe.apply(cleaning.null_markers(spread(sheets, ROW_ORDER))).drop(ROW_ORDER)
-    delivered = store_version(cleaned, output_folder(spark, output_dir, "sheets"))
+    delivered = replace_parquet(cleaned, output_folder(spark, output_dir, "sheets"))
     return recipe.row_counts(cleaning.null_markers(sheets), delivered)

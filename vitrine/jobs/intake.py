@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.columns import ROW_ORDER
+from vitrine.columns import ROW_ORDER, Names
 from vitrine.datasets.accessions import HEADER_TERMS
 from vitrine.functions.values import typed
-from vitrine.sinks.versions import store_version
+from vitrine.sinks.replacing import replace_parquet
 from vitrine.sources import deliveries
 from vitrine.sources.delimited import wanted_records
 from vitrine.sources.tables import read_table
@@ -26,13 +26,21 @@ TYPED_HEADERS = {
 }
 
 
-def read_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, paths: Names | None = None, **declared
+) -> DataFrame:
     """Read all delivered files into one table, aligned by header name, and report those rejected.
 
-    The stored table has the records and, marked by their status, one row for each rejected file.
+    The files are those of the table `export_files`, or else the listed `paths`, for which an `encoding`,
+    a `delimiter` and `skip_lines` can be declared. A missing path is an error. The stored table has the
+    records and, marked by their status, one row for each rejected file.
     """
-    unpacked = deliveries.unpack_deliveries(read_table(spark, data_dir, "export_files"), HEADER_TERMS)
-    stored = store_version(unpacked, output_folder(spark, output_dir, "records"))
+    if paths is None:
+        files = read_table(spark, data_dir, "export_files")
+    else:
+        files = deliveries.list_deliveries(spark, paths, **declared)
+    unpacked = deliveries.unpack_deliveries(files, HEADER_TERMS)
+    stored = replace_parquet(unpacked, output_folder(spark, output_dir, "records"))
     deliveries.report_rejections(deliveries.rejected_files(stored))
     return deliveries.accepted_records(stored).drop(ROW_ORDER)
 
@@ -60,7 +68,7 @@ def read_typed_exports(spark: SparkSession, data_dir: str, output_dir: str | Non
     flagged = converted.withColumn("bad_text", bad_text).withColumn("bad_values", F.size("bad_text"))
 
     folder = output_folder(spark, output_dir, "records")
-    stored = store_version(flagged.drop("as_typed"), folder)
+    stored = replace_parquet(flagged.drop("as_typed"), folder)
     if faulty := stored.where("bad_values > 0").count():
         log.warning("%d record(s) have values that do not fit their type; see bad_text in %s", faulty, folder)
     return stored.drop("bad_text")

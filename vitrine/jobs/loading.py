@@ -20,7 +20,7 @@ from vitrine.sinks.database import DatabaseTable
 from vitrine.sinks.keyed import KeyedTable
 from vitrine.sinks.parquet_table import InsertOnlyTable, LatestVersionTable
 from vitrine.sources.tables import read_table
-from vitrine.storage import Files, output_folder
+from vitrine.storage import Files, Scratch, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -50,34 +50,30 @@ REGISTER_TABLE = """
 """
 
 
-def _load_register(spark: SparkSession, data_dir: str, table: KeyedTable) -> DataFrame:
-    """Offer the last two herbarium files, and then the full export twice. Returns the full export."""
-    sheets = read_table(spark, data_dir, "herbarium_sheets")
-    sheets = select_clean(sheets, "*", catalogNumber="herbarium_number")
+def load_new_keys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: KeyedTable | None = None
+) -> DataFrame:
+    """Fill a register of sheets in three overlapping loads, each adding only the numbers it lacks.
+
+    The last two herbarium files are offered first, and then the full export twice. `table` is by default
+    a Parquet table in the output folder. A `DatabaseTable` with the columns of `REGISTER_TABLE` is written
+    in transactions of its batch size, 1,000 rows by default.
+    """
+    table = table or InsertOnlyTable(spark, output_folder(spark, output_dir, "register"), "catalogNumber", SHEET_REGISTER)
+    sheets = select_clean(read_table(spark, data_dir, "herbarium_sheets"), "*", catalogNumber="herbarium_number")
     early = sheets.where(F.col("source_file").isin("sheets_4", "sheets_5"))
     for number, offered in enumerate([early, sheets, sheets], 1):
         table.insert_new(offered.withColumn("load_no", F.lit(number)))
-    return sheets
-
-
-def load_new_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill a register of sheets in three overlapping loads, each adding only the numbers it lacks."""
-    folder = output_folder(spark, output_dir, "register")
-    table = InsertOnlyTable(spark, folder, "catalogNumber", SHEET_REGISTER)
-    _load_register(spark, data_dir, table)
-    return table.read()
+    if not isinstance(table, DatabaseTable):
+        return table.read()
+    stored = table.fetch(sheets, table.columns())
+    return stored.withColumns({"row_id": stored.row_id.cast("bigint"), "load_no": stored.load_no.cast("int")})
 
 
-def load_new_keys_into_database(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: DatabaseTable | None = None
-) -> DataFrame:
-    """Do the loads of `load_new_keys` on a relational table, in transactions of 1,000 rows.
-
-    `table` must have the columns of `REGISTER_TABLE`, and is by default an SQLite file.
-    """
-    table = table or _sqlite_table(spark, output_dir, "register", "catalogNumber", REGISTER_TABLE)
-    stored = table.fetch(_load_register(spark, data_dir, table), table.columns())
-    return stored.withColumns({"row_id": stored.row_id.cast("bigint"), "load_no": stored.load_no.cast("int")})
+def load_new_keys_into_database(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Do the loads of `load_new_keys` on a table of an SQLite file in the output folder."""
+    table = _sqlite_table(spark, output_dir, "register", "catalogNumber", REGISTER_TABLE)
+    return load_new_keys(spark, data_dir, table=table)
 
 
 def resume_interrupted_load(
@@ -123,8 +119,9 @@ def upsert_latest_version(spark: SparkSession, data_dir: str, output_dir: str |
     sheets = read_table(spark, data_dir, "herbarium_sheets")
     edited = utc_text(parse_utc(F.col("uppdaterat"))).alias("modified")
     versions = select_clean(sheets, "*", edited, catalogNumber="herbarium_number")
-    for [delivery] in sheets.select("source_file").distinct().orderBy("source_file").toLocalIterator():
-        table.merge(versions.where(F.col("source_file") == delivery))
+    with Scratch(spark, "deliveries") as scratch:
+        for delivery in scratch.save_apart(versions.select("source_file", *table.columns()), "source_file"):
+            table.merge(delivery)
     return table.read()
 
 
@@ -160,21 +157,39 @@ def load_with_database_rules(
     """Offer every numbered animal to a database, and report row by row what the database made of it.
 
     `outcome` is `stored`, `coerced` if a column type changed a value, or `skipped` if an index or a
-    constraint kept the row out; `warning` says what happened. `table` must have the columns of
-    `CATALOGUE_TABLE`, and is by default an SQLite file in the output folder.
+    constraint kept the row out; `warning` says what changed or names the rule.
+    `table` must have the columns of `CATALOGUE_TABLE`, and is by default an SQLite file in the output folder.
     """
     table = table or _sqlite_table(spark, output_dir, "occurrence", "occurrenceID", CATALOGUE_TABLE)
+    offered = _numbered_animals(read_table(spark, data_dir, "zoology_specimens"), year="coll_year")
+    table.insert_new(offered)
+    return table.reconcile(offered, stamp="row_id")
+
+
+def load_hand_typed_additions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: DatabaseTable | None = None
+) -> DataFrame:
+    """Do as `load_with_database_rules` with the zoology additions, where the database has much to decide.
+
+    Their numbers come as `7`, `007` and `7.0`, and a number's first row often lacks the required name, so
+    that a later one is stored. They go into a table of their own, to be reviewed before any merge.
+    """
+    table = table or _sqlite_table(spark, output_dir, "addition", "occurrenceID", CATALOGUE_TABLE)
+    offered = _numbered_animals(read_table(spark, data_dir, "zoology_additions"))
+    table.insert_new(offered)
+    return table.reconcile(offered, stamp="row_id")
+
+
+def _numbered_animals(export: DataFrame, **more: str) -> DataFrame:
     animals = select_clean(
-        read_table(spark, data_dir, "zoology_specimens"),
+        export,
         "row_id",
         ROW_ORDER,
         F.col("source_file").alias("collectionCode"),
         catalogNumber="catalog_number",
         scientificName="scientific_name",
         individualCount="individual_count",
-        year="coll_year",
         locality="locality",
+        **more,
     )
-    offered = compose_id(animals.dropna(subset="catalogNumber"), ["collectionCode", "catalogNumber"], "occurrenceID")
-    table.insert_new(offered)
-    return table.reconcile(offered, stamp="row_id")
+    return compose_id(animals.dropna(subset="catalogNumber"), ["collectionCode", "catalogNumber"], "occurrenceID")

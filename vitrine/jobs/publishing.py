@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -16,14 +17,18 @@ from vitrine.operators.ordering import keep_first, source_position
 from vitrine.operators.projection import stack, stack_named, text_schema
 from vitrine.parallel import run_together
 from vitrine.plans.dataset import DatasetPlan
-from vitrine.plans.publish import Publication, publish
+from vitrine.plans.lineage import trace_rows
+from vitrine.plans.publish import DatasetError, Publication, publish
 from vitrine.plans.spec import CORE, MEDIA, DatasetSpec
 from vitrine.sinks.delimited import read_written
-from vitrine.sinks.versions import VersionedFolder, store_version
+from vitrine.sinks.parquet_table import AppendTable
+from vitrine.sinks.replacing import MANIFEST, replace_parquet
 from vitrine.sources.archive import read_archive
 from vitrine.sources.tables import tables_in
 from vitrine.storage import Files, fingerprint, materialize, output_folder
 
+log = logging.getLogger(__name__)
+
 # The terms that the museum-wide index holds.
 INDEX_TERMS = """
     occurrenceID basisOfRecord scientificName family genus typeStatus recordedBy eventDate country locality
@@ -218,11 +223,75 @@ def occurrence_index(
 
     def refresh(spec: DatasetSpec) -> None:
         rows = DatasetPlan(spark, spec, tables).occurrences().withColumn("dataset", F.lit(spec.name))
-        store_version(rows.to(schema), f"{root}/{spec.name}")
+        replace_parquet(rows.to(schema), f"{root}/{spec.name}")
 
     run_together(spark, [partial(refresh, DatasetSpec.parse(spec)) for spec in specs])
-    histories = [VersionedFolder(spark, f"{root}/{name}").committed() for name in Files(spark).names(root)]
-    return spark.read.schema(schema).parquet(*(versions[-1].path for versions in histories if versions))
+    files = Files(spark)
+    folders = [f"{root}/{name}" for name in files.names(root) if files.exists(f"{root}/{name}/{MANIFEST}")]
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def trace_source_rows(spark: SparkSession, data_dir: str, specs: Sequence[dict] = COLLECTIONS) -> DataFrame:
+    """Account for every raw specimen row: in which `dataset` it ends up, under which ID, or why in none.
+
+    The `outcome` is `no_dataset`, `no_number`, `repeat` (another row is kept under its ID), `folded` (it
+    continues a fossil record) or `published`. `kept_row_id` is the published row that stands for it, and
+    `output_rows` counts the occurrences of a published row, which lookups can multiply.
+    """
+    tables = tables_in(spark, data_dir)
+
+    def trace(spec: dict) -> DataFrame:
+        rows = trace_rows(DatasetPlan(spark, DatasetSpec.parse(spec), tables), "row_id")
+        origin = {"dataset": F.lit(spec["dataset"]), "source_table": F.lit(spec[CORE]["extract"]["table"])}
+        return materialize(rows, "trace").withColumns(origin)
+
+    traced = stack(run_together(spark, [partial(trace, spec) for spec in specs]))
+    sources = {name: tables(name).select("row_id") for name in (spec[CORE]["extract"]["table"] for spec in specs)}
+    # The only filter of the collections' recipes is that on the catalogue number.
+    return stack_named(sources, "source_table").join(traced, ["source_table", "row_id"], "left").selectExpr(
+        "source_table",
+        "row_id",
+        "dataset",
+        "IF(outcome = 'dropped', 'no_number', coalesce(outcome, 'no_dataset')) AS outcome",
+        "occurrenceID",
+        "kept AS kept_row_id",
+        "coalesce(output_rows, 0) AS output_rows",
+    )
+
+
+def publish_successive_exports(
+    spark: SparkSession, data_dir: str, exports: Sequence[Sequence[str]], output_dir: str | None = None
+) -> tuple[DataFrame, dict[int, DatasetError]]:
+    """Publish the vascular plants from one export after another, each a list of files, to the same targets.
+
+    Text and archive follow the latest sound export, while the keyed table keeps every ID it has ever been
+    offered. A damaged export is logged and changes nothing. Returns the records that each `target` holds
+    in the end, and the error of each failed export by its place in the list.
+    """
+    root, spec = output_folder(spark, output_dir, "datasets"), herbarium.VASCULAR_PLANTS
+    load = spec[CORE]["load"] | {"write_to_table": True}
+    done, failures = None, {}
+    for number, paths in enumerate(exports):
+        source = spec[CORE] | {"extract": herbarium.SHEET_FILES | {"srcFilePath": paths}, "load": load}
+        try:
+            [done] = _run(spark, data_dir, root, [spec | {CORE: source}])
+        except DatasetError as error:
+            log.warning("Export %d was not published: %s", number, str(error).strip().splitlines()[-1])
+            failures[number] = error
+    if not done:
+        raise ValueError(f"None of the {len(exports)} exports could be published") from failures.get(0)
+
+    archive = read_archive(spark, done.archive.location)
+    held = {
+        "occurrence_file": _text_of(spark, done, CORE),
+        "multimedia_file": _text_of(spark, done, MEDIA),
+        "archive_core": archive["Occurrence"],
+        "table": AppendTable(spark, f"{root}/{load['tablePath']}").read(),
+    }
+    if "Multimedia" in archive:
+        held["archive_media"] = archive["Multimedia"]
+    shown = text_schema(["target", "occurrenceID", "modified", "locality", "identifier"])
+    return stack_named(held, "target").to(shown), failures
 
 
 def published_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,15 +311,22 @@ def published_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def publishable_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each publishable alga, fungus and moss once, with its date, name and number of images."""
     tables, key = tables_in(spark, data_dir), ["dataset", "occurrenceID"]
-    plans = [DatasetPlan(spark, DatasetSpec.parse(spec), tables) for spec in cryptogams.DATASETS]
-    rows = stack_named({plan.spec.name: plan.occurrences() for plan in plans}, "dataset")
+    # The three recipes differ only in constants, so one pass with each row's own code serves them all.
+    codes = {spec["dataset"]: spec[CORE]["defaults"]["collectionCode"] for spec in cryptogams.DATASETS}
+    code = F.coalesce(*(F.when(F.col("source_file") == name, value) for name, value in codes.items()))
+    specimens = tables("cryptogam_specimens").where(F.col("source_file").isin(*codes)).withColumn("collectionCode", code)
+    core = cryptogams.ALGAE[CORE]
+    constants = {name: value for name, value in core["defaults"].items() if name != "collectionCode"}
+    spec = cryptogams.ALGAE | {CORE: core | {"extract": {"table": "specimens"}, "defaults": constants}}
+    plan = DatasetPlan(spark, DatasetSpec.parse(spec), lambda name: specimens if name == "specimens" else tables(name))
+    rows = plan.records.withColumnRenamed("source_file", "dataset")
     # Where the lookups gave the first row several names, the lowest that is not empty is shown.
     name = F.col("scientificName")
-    specimens = keep_first(rows, key, [source_position(rows), name == "", name])
+    firsts = keep_first(rows, key, [source_position(rows), name == "", name])
 
     # The datasets share their images, whose IDs differ only in the codes, so they are counted once.
     number = F.split("occurrenceID", ":", 3)[2].alias("number")
-    counts = plans[0].all_media.groupBy(number).agg(F.count_distinct("identifier").alias("n_images"))
-    return specimens.select("*", number).join(counts, "number", "left").select(
+    counts = plan.all_media.groupBy(number).agg(F.count_distinct("identifier").alias("n_images"))
+    return firsts.select("*", number).join(counts, "number", "left").select(
         *key, "eventDate", "scientificName", F.coalesce("n_images", F.lit(0)).alias("n_images")
     )

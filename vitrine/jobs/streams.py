@@ -16,7 +16,7 @@ from vitrine.jobs.cleaning import animal_fossil_rows
 from vitrine.operators.cleaning import select_clean
 from vitrine.operators.projection import stack_named
 from vitrine.plans.steps import SYNONYM_LIST, with_synonym_remarks
-from vitrine.session import overridden
+from vitrine.session import in_session, side_session
 from vitrine.sinks.parquet_table import InsertOnlyTable
 from vitrine.sources.tables import read_table
 from vitrine.storage import Scratch
@@ -99,7 +99,9 @@ def stream_collapse_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count entered cryptogam records by collection and month, however late they arrive."""
-    replay = _replay(spark, data_dir, "cryptogam_specimens", "skapad_datum", "registreringsnummer_text", "katalog_id")
+    # Every state partition writes files in every batch, and there are only some thousand months.
+    own = side_session(spark, {"spark.sql.shuffle.partitions": "4"})
+    replay = _replay(own, data_dir, "cryptogam_specimens", "skapad_datum", "registreringsnummer_text", "katalog_id")
     month = F.coalesce(utc_month(F.col("skapad_datum")), F.lit("unknown")).alias("entry_month")
     entries = select_clean(replay.stream, "source_file", month, "katalog_id", number="registreringsnummer_text")
     gaps = [
@@ -107,7 +109,5 @@ def stream_monthly_entries(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("katalog_id").isNull()).alias("n_unfiled"),
     ]
     totals = RunningTotals(entries, ["source_file", "entry_month"], gaps, Scratch(spark, "entries").path)
-    # Every state partition writes files in every batch, and there are only some thousand months.
-    with overridden(spark, {"spark.sql.shuffle.partitions": "4"}):
-        backfill([replay], totals.writer())
-    return totals.table.read()
+    backfill([replay], totals.writer())
+    return in_session(spark, totals.table.read())

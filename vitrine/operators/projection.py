@@ -27,7 +27,8 @@ def set_constants(df: DataFrame, constants: Mapping[str, object]) -> DataFrame:
 
 def drop_columns(df: DataFrame, columns: Names) -> DataFrame:
     """Drop those of the columns that exist under exactly that name."""
-    return df.drop(*(name for name in as_list(columns) if name in df.columns))
+    unwanted = as_list(columns)
+    return pick(df, [name for name in df.columns if name not in unwanted])
 
 
 def select_fields(df: DataFrame, fields: Iterable[str] | None) -> DataFrame:

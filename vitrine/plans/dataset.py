@@ -35,6 +35,7 @@ class DatasetPlan:
     def __init__(self, spark: SparkSession, spec: DatasetSpec, tables: Tables | None = None):
         self.spark, self.spec = spark, spec
         self._tables = tables or spark.table
+        self._stages: dict[str, list[DataFrame]] = {}
         self.rejected: dict[str, DataFrame] = {}
 
     @cached_property
@@ -74,17 +75,24 @@ class DatasetPlan:
         source = self.spec.sources.get(output)
         return source.recipe.fields if source else ()
 
+    def stages(self, name: str) -> list[DataFrame]:
+        """A source before its first step and after each one."""
+        if name not in self._stages:
+            self._stages[name] = self.spec.sources[name].recipe.stages(self._extracted(name))
+        return self._stages[name]
+
     def _cleaned(self, name: str) -> DataFrame:
+        return self.stages(name)[-1]
+
+    def _extracted(self, name: str) -> DataFrame:
         source = self.spec.sources[name]
         if "srcFilePath" in source.extract:
-            rows = self._from_files(source.extract)
-        elif "deliveries" in source.extract:
-            rows = self._from_deliveries(name, source)
-        elif "table" in source.extract:
-            rows = self._from_table(source.extract)
-        else:
-            raise SpecError(f"The source {name} needs srcFilePath, deliveries or table")
-        return source.recipe.clean(rows)
+            return self._from_files(source.extract)
+        if "deliveries" in source.extract:
+            return self._from_deliveries(name, source)
+        if "table" in source.extract:
+            return self._from_table(source.extract)
+        raise SpecError(f"The source {name} needs srcFilePath, deliveries or table")
 
     def _from_files(self, extract: Section) -> DataFrame:
         rows = read_delimited(
@@ -97,9 +105,8 @@ class DatasetPlan:
             skip=extract.get("skiprows"),
             limit=extract.get("nrows"),
             markers=extract.get("na_values", MARKERS),
-            multiline=extract.get("multiline", True),
         )
-        return spread(rows, ROW_ORDER)
+        return _ordered(rows, extract)
 
     def _from_deliveries(self, name: str, source: Source) -> DataFrame:
         """The mapped headers of all accepted files. The others are noted in `self.rejected`."""
@@ -113,11 +120,8 @@ class DatasetPlan:
         for column, value in (extract.get("where") or {}).items():
             require(rows, column)
             rows = rows.where(col(column) == value)
-        if "order_by" in extract:
-            rows = with_order(rows, *as_list(extract["order_by"]))
-        if ROW_ORDER in rows.columns:
-            rows = spread(rows, ROW_ORDER)
-        return apply_types(null_markers(rows, extract.get("na_values", MARKERS)), extract.get("dtype") or {})
+        cells = null_markers(_ordered(rows, extract), extract.get("na_values", MARKERS))
+        return apply_types(cells, extract.get("dtype") or {})
 
     def _table(self, name: str) -> DataFrame:
         try:
@@ -126,3 +130,10 @@ class DatasetPlan:
             if error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
                 raise FileNotFoundError(f"Source not found: table {name}") from error
             raise
+
+
+def _ordered(rows: DataFrame, extract: Section) -> DataFrame:
+    """The rows in their declared order, if any, and spread over enough tasks for cleaning."""
+    if "order_by" in extract:
+        rows = with_order(rows, *as_list(extract["order_by"]))
+    return spread(rows, ROW_ORDER) if ROW_ORDER in rows.columns else rows

@@ -34,7 +34,7 @@ from vitrine.sinks.connections import Credentials
 from vitrine.sinks.database import DatabaseTable
 from vitrine.sinks.delimited import write_delimited
 from vitrine.sinks.descriptors import CORE_KEY
-from vitrine.sinks.keyed import LoadReport
+from vitrine.sinks.keyed import CountedRows, LoadReport
 from vitrine.sinks.parquet_table import InsertOnlyTable
 from vitrine.sources.deliveries import report_rejections
 from vitrine.sources.tables import Tables
@@ -178,36 +178,45 @@ class _DatasetJob:
                 records = scratch.save(select_fields(records, fields and [*fields, CORE_KEY]))
                 outputs[CORE] = plan.occurrences(records)
             outputs[MEDIA] = scratch.save(plan.media(records))
-            archive, rejected, *written = run_together(
-                spark,
-                [
-                    partial(self._archive, outputs),
-                    lambda: {name: report_rejections(files) for name, files in plan.rejected.items()},
-                    *(partial(self._deliver, rows, self.spec.targets[name]) for name, rows in outputs.items()),
-                ],
-            )
-        return Publication(self.spec.name, dict(zip(outputs, written)), archive, rejected)
-
-    def _deliver(self, rows: DataFrame, targets: Sequence[Target]) -> OutputReport:
-        writes = [partial(self._write, rows, target) for target in targets]
-        count, *outcomes = run_together(rows.sparkSession, [rows.count, *writes])
-        return OutputReport(data_columns(rows), count, **dict(outcomes))
-
-    def _write(self, rows: DataFrame, target: Target) -> tuple[str, str | LoadReport]:
+            return self._deliver({name: self._shared(name, rows, scratch) for name, rows in outputs.items()})
+
+    def _shared(self, output: str, rows: DataFrame, scratch: Scratch) -> CountedRows:
+        """The first row of each key is stored only if more than one target will read it."""
+        readers = sum(isinstance(target, TableTarget) for target in self.spec.targets[output])
+        readers += output == CORE and self.spec.archive is not None
+        return CountedRows(rows, scratch.save) if readers > 1 else CountedRows(rows)
+
+    def _deliver(self, outputs: dict[str, CountedRows]) -> Publication:
+        def write_all(name: str) -> dict[str, str | LoadReport]:
+            writes = [partial(self._write, outputs[name], target) for target in self.spec.targets[name]]
+            return dict(run_together(self.plan.spark, writes))
+
+        def rejections() -> dict[str, dict[str, int]]:
+            return {name: report_rejections(files) for name, files in self.plan.rejected.items()}
+
+        actions = [partial(self._archive, outputs), rejections, *(partial(write_all, name) for name in outputs)]
+        archive, rejected, *written = run_together(self.plan.spark, actions)
+        reports = {
+            name: OutputReport(data_columns(output.rows), output.count(), **outcomes)
+            for (name, output), outcomes in zip(outputs.items(), written)
+        }
+        return Publication(self.spec.name, reports, archive, rejected)
+
+    def _write(self, output: CountedRows, target: Target) -> tuple[str, str | LoadReport]:
         match target:
             case TextTarget(path, delimiter, encoding, single_file):
-                return "text", write_delimited(rows, path, delimiter, encoding, single_file=single_file)
+                return "text", write_delimited(output.rows, path, delimiter, encoding, single_file=single_file)
             case TableTarget(path, key):
-                table = InsertOnlyTable(rows.sparkSession, path, key, rows.drop(ROW_ORDER).schema)
-                return "table", table.insert_new(rows)
+                table = InsertOnlyTable(self.plan.spark, path, key, output.rows.drop(ROW_ORDER).schema)
+                return "table", table.insert_new(output)
             case DatabaseTarget():
-                return "database", self._database(target).insert_new(rows)
+                return "database", self._database(target).insert_new(output)
 
     def _database(self, target: DatabaseTarget) -> DatabaseTable:
         connect, dialect = target.address.connector(self.credentials), target.address.dialect
         return DatabaseTable(connect, target.table, target.key, dialect, target.batch_size, target.connections)
 
-    def _archive(self, outputs: dict[str, DataFrame]) -> ArchiveReport | None:
+    def _archive(self, outputs: dict[str, CountedRows]) -> ArchiveReport | None:
         if not (target := self.spec.archive):
             return None
         media = outputs[MEDIA] if MEDIA in self.spec.sources else None

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from vitrine.operators.projection import empty_table
 
 SETTINGS = {
     # Exports hold headers such as `Type` and `type` side by side.
@@ -32,17 +33,11 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     for name, value in (spark.conf.getAll | dict(settings)).items():
         if inherited.get(name) != value:
             side.conf.set(name, value)
+    # PySpark makes whichever session creates a table the active one, which must stay the caller's.
+    side.createDataFrame = spark.createDataFrame
     return side
 
 
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def in_session(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """A table of a side session as one of `spark`, so that further work on it has the caller's settings."""
+    return empty_table(spark, df.schema).union(df)

@@ -8,17 +8,15 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.columns import data_columns, quoted, require, text_col
-from vitrine.functions.text import is_filled
+from vitrine.columns import data_columns, require
 from vitrine.operators.filters import drop_blank
-from vitrine.operators.ordering import keep_first
-from vitrine.operators.projection import empty_table, text_schema
+from vitrine.operators.projection import empty_table, stack_named, text_schema
 from vitrine.parallel import run_together
 from vitrine.sinks import zipping
-from vitrine.sinks.delimited import csv_writer
+from vitrine.sinks.delimited import csv_writer, header_line, record_text
 from vitrine.sinks.descriptors import (
     CORE_KEY,
     MULTIMEDIA,
@@ -28,9 +26,9 @@ from vitrine.sinks.descriptors import (
     eml_xml,
     meta_xml,
 )
-from vitrine.sinks.splice import splice
-from vitrine.sinks.versions import VersionedFolder
-from vitrine.storage import FileInfo, Files, Scratch
+from vitrine.sinks.keyed import CountedRows
+from vitrine.sinks.replacing import Staging
+from vitrine.storage import Files, Scratch
 
 log = logging.getLogger(__name__)
 
@@ -52,12 +50,11 @@ class _Table(NamedTuple):
     name: str
     row_type: str
     rows: DataFrame
-    widest_row: int
 
 
 def write_archive(
-    core: DataFrame,
-    media: DataFrame | None,
+    core: DataFrame | CountedRows,
+    media: DataFrame | CountedRows | None,
     path: str,
     metadata: Mapping[str, str],
     terms: Mapping[str, str] | None = None,
@@ -67,68 +64,39 @@ def write_archive(
     `media` must already be restricted to the core, as `keep_linked` does. The extension is left out
     if it has no valid rows. `terms` gives term addresses for columns that are not standard terms.
 
-    A path ending in `.zip` becomes one file; tasks serialise and compress its text. Any other path
-    becomes a versioned folder with the same content unpacked, which has no size limit.
+    A path ending in `.zip` becomes a ZIP file, as `write_zip` describes. Any other path becomes a
+    folder with the same content unpacked. Either replaces an earlier archive once it is complete.
     """
-    described = Metadata.from_mapping(metadata)
-    spark = core.sparkSession
-    if media is None or MEDIA_KEY not in media.columns:
+    described, core = Metadata.from_mapping(metadata), CountedRows.of(core)
+    spark, media = core.rows.sparkSession, None if media is None else CountedRows.of(media)
+    if media is None or MEDIA_KEY not in media.rows.columns:
         if media is not None:
             log.warning("The media have no %s column and are left out of %s", MEDIA_KEY, path)
-        media = empty_table(spark, text_schema([CORE_KEY, MEDIA_KEY]))
-    require(core, CORE_KEY)
-    require(media, CORE_KEY)
-    first_rows = keep_first(core, CORE_KEY)
-
-    ids = F.count_distinct(CORE_KEY).alias("ids")
-    in_core, in_media = run_together(
-        spark, [partial(_measure, core, CORE_KEY, ids), partial(_measure, media, MEDIA_KEY)]
-    )
-    if in_core.keyed < in_core.rows:
-        raise ValueError(f"{in_core.rows - in_core.keyed} core rows have no {CORE_KEY}")
-    unique = core if in_core.ids == in_core.rows else first_rows
-    tables = [_Table("occurrence", OCCURRENCE, unique, in_core.widest or 1)]
-    if in_media.keyed:
-        tables.append(_Table("multimedia", MULTIMEDIA, drop_blank(media, MEDIA_KEY), in_media.widest))
+        media = CountedRows(empty_table(spark, text_schema([CORE_KEY, MEDIA_KEY])))
+    require(core.rows, CORE_KEY)
+    require(media.rows, CORE_KEY)
+
+    in_core, in_media = run_together(spark, [partial(core.census, CORE_KEY), partial(media.census, MEDIA_KEY)])
+    if in_core.filled < in_core.rows:
+        raise ValueError(f"{in_core.rows - in_core.filled} core rows have no {CORE_KEY}")
+    tables = [_Table("occurrence", OCCURRENCE, core.first_rows(CORE_KEY))]
+    if in_media.filled:
+        tables.append(_Table("multimedia", MULTIMEDIA, drop_blank(media.rows, MEDIA_KEY)))
 
     write = _write_zip if path.lower().endswith(".zip") else _write_folder
+    write(spark, tables, path, described, terms or {})
     report = ArchiveReport(
-        location=write(spark, tables, path, described, terms or {}),
-        core_rows=in_core.ids,
-        repeated_core_rows=in_core.rows - in_core.ids,
-        media_rows=in_media.keyed,
-        media_without_identifier=in_media.rows - in_media.keyed,
+        location=path,
+        core_rows=in_core.distinct,
+        repeated_core_rows=in_core.rows - in_core.distinct,
+        media_rows=in_media.filled,
+        media_without_identifier=in_media.rows - in_media.filled,
     )
     left_out = report.repeated_core_rows or report.media_without_identifier
     log.log(logging.WARNING if left_out else logging.INFO, "Wrote %s", report)
     return report
 
 
-def _measure(df: DataFrame, key: str, *more: Column) -> Row:
-    """Count rows and filled keys, and bound the bytes that the widest row can take as text."""
-    cells = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in data_columns(df))
-    width = F.expr(f"2L * octet_length(concat_ws('', {cells})) + {3 * len(df.columns)}")
-    return df.agg(
-        F.count("*").alias("rows"),
-        F.count_if(is_filled(text_col(key))).alias("keyed"),
-        F.max(width).alias("widest"),
-        *more,
-    ).first()
-
-
-def _write_parts(
-    spark: SparkSession, tables: list[_Table], folder: str, compression: str
-) -> list[list[FileInfo]]:
-    def write(table: _Table) -> list[FileInfo]:
-        header_bytes = 2 * len("\t\t".join(table.rows.columns).encode())
-        rows_per_part = (zipping.LARGEST_PART_BYTES - header_bytes) // table.widest_row
-        writer = csv_writer(table.rows, "\t").option("maxRecordsPerFile", max(rows_per_part, 1))
-        writer.csv(f"{folder}/{table.name}", header=True, compression=compression)
-        return Files(spark).data_files(f"{folder}/{table.name}")
-
-    return run_together(spark, [partial(write, table) for table in tables])
-
-
 def _descriptors(
     tables: list[_Table], locations: list[list[str]], metadata: Metadata, terms: Mapping[str, str]
 ) -> dict[str, bytes]:
@@ -138,28 +106,40 @@ def _descriptors(
 
 def _write_folder(
     spark: SparkSession, tables: list[_Table], path: str, metadata: Metadata, terms: Mapping[str, str]
-) -> str:
-    with VersionedFolder(spark, path).new_version() as folder:
-        written = _write_parts(spark, tables, folder, "none")
-        locations = [["/".join(part.path.split("/")[-2:]) for part in parts] for parts in written]
+) -> None:
+    files = Files(spark)
+    with Staging(spark, path) as staging:
+        folder = f"{staging.path}/archive"
+
+        def write(table: _Table) -> list[str]:
+            csv_writer(table.rows, "\t").csv(f"{folder}/{table.name}", header=True, compression="none")
+            return ["/".join(part.path.split("/")[-2:]) for part in files.part_files(f"{folder}/{table.name}")]
+
+        locations = run_together(spark, [partial(write, table) for table in tables])
         for name, content in _descriptors(tables, locations, metadata, terms).items():
-            Files(spark).write(f"{folder}/{name}", content)
-    return folder
+            files.write(f"{folder}/{name}", content)
+        staging.install_folder(folder)
 
 
 def _write_zip(
     spark: SparkSession, tables: list[_Table], path: str, metadata: Metadata, terms: Mapping[str, str]
-) -> str:
-    files = Files(spark)
+) -> None:
+    headers = {table.name: header_line(table.rows, "\t").encode() for table in tables}
+
+    def deflated(table: _Table) -> DataFrame:
+        lines = table.rows.select(F.concat(record_text(table.rows, "\t"), F.lit("\n")).cast("binary").alias("line"))
+        return zipping.deflate_lines(lines, headers[table.name])
+
     with Scratch(spark, "archive") as scratch:
-        written = _write_parts(spark, tables, scratch.path, "gzip")
-        locations = [
-            [f"{table.name}.txt", *(f"{table.name}-{n}.txt" for n in range(2, len(parts) + 1))]
-            for table, parts in zip(tables, written)
-        ]
-        documents = _descriptors(tables, locations, metadata, terms)
-        members = [zipping.member_from_bytes(name, content) for name, content in documents.items()]
-        for names, parts in zip(locations, written):
-            members += [zipping.member_from_gzip(files, name, part) for name, part in zip(names, parts)]
-        splice(spark, zipping.zip_pieces(members), path)
-    return path
+        contents = stack_named({table.name: deflated(table) for table in tables}, "table")
+        contents = scratch.save(contents.withColumn("id", F.monotonically_increasing_id()))
+        members = {table.name: [] for table in tables}
+        listing = contents.select("table", "checksum", "size", "packed", "id").collect()
+        for name, *facts in sorted(listing, key=lambda row: row.id):
+            suffix = f"-{len(members[name]) + 1}" if members[name] else ""
+            members[name].append(zipping.Member(f"{name}{suffix}.txt", *facts))
+        texts = [own or [zipping.member_from_bytes(f"{name}.txt", headers[name])] for name, own in members.items()]
+
+        documents = _descriptors(tables, [[member.name for member in own] for own in texts], metadata, terms)
+        described = [zipping.member_from_bytes(name, content) for name, content in documents.items()]
+        zipping.write_zip([*described, *(member for own in texts for member in own)], contents, path)

@@ -4,21 +4,28 @@ Spark's JDBC writer can only send plain inserts, which fail on the first conflic
 that runs twice. Here each task opens a Python DB-API connection and sends the database's own
 "insert unless it conflicts" statement in committed batches. That leaves unique indexes, collation
 and column types to the database, never reads the stored keys, and makes retries harmless.
+
+A load ends as if the rows had been offered one by one in export order. Rows that are likely to conflict
+go through one connection, but only so many at a time: the rest of a crowded key is tried on all
+connections and rolled back, and only rows that the database would still take are offered again.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
+from itertools import batched, chain
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.columns import ROW_ORDER, col, data_columns, pick, text_col
-from vitrine.operators.projection import text_schema
+from vitrine.operators.ordering import order_of
+from vitrine.operators.projection import stack, text_schema
 from vitrine.parallel import ship_with_tasks
-from vitrine.sinks.keyed import KeyedTable
+from vitrine.sinks.keyed import CountedRows, KeyedTable
+from vitrine.storage import Scratch, materialize
 
 ship_with_tasks(__name__)
 
@@ -27,7 +34,11 @@ Connect = Callable[[], Any]
 BATCH_SIZE = 1000
 CONNECTIONS = 8
 
+# How many rows of one key go through one connection in a round.
+ROWS_PER_KEY = 1000
+
 _INSERTED = "inserted"
+_EVENTS = "connection long, batch long, kind string, message string, n long"
 
 
 class Dialect(NamedTuple):
@@ -53,6 +64,8 @@ DIALECTS = {
 class DatabaseTable(KeyedTable):
     """An existing database table with a unique index on `key`.
 
+    After a load, `warnings` holds every message of the database, with its `connection` and `batch`.
+
     Args:
         connect: opens a DB-API connection. It is called inside tasks, so it must be picklable.
         batch_size: rows per transaction. A failing batch is rolled back and fails the job.
@@ -73,6 +86,7 @@ class DatabaseTable(KeyedTable):
         self.connect, self.name, self.keys = connect, name, [key]
         self.dialect, self.batch_size, self.connections = DIALECTS[dialect], batch_size, connections
         self._table = self.dialect.names(name.split("."), ".")
+        self.warnings: DataFrame | None = None
 
     def columns(self) -> list[str]:
         with closing(self.connect()) as connection, closing(connection.cursor()) as cursor:
@@ -86,22 +100,70 @@ class DatabaseTable(KeyedTable):
         """
         return F.regexp_replace(F.lower(text_col(self.keys[0])), r"[\s0.+]", "")
 
+    def _worth_offering(self, offered: CountedRows) -> DataFrame:
+        """The database may refuse a key's first row and take a later one."""
+        return offered.rows
+
+    def _statement(self, template: str, names: Sequence[str]) -> str:
+        return template.format(self._table, self.dialect.names(names), self.dialect.placeholders(len(names)))
+
     def _insert_absent(self, candidates: DataFrame) -> tuple[int, dict[str, int]]:
-        names = data_columns(candidates)
-        connect, dialect, batch_size = self.connect, self.dialect, self.batch_size
-        statement = dialect.insert.format(self._table, dialect.names(names), dialect.placeholders(len(names)))
+        turn = F.row_number().over(Window.partitionBy(self._likely_conflict()).orderBy(order_of(candidates)))
+        waiting, rounds = candidates, []
+        with Scratch(candidates.sparkSession, "database-load") as scratch:
+            while True:
+                due = scratch.save(waiting.withColumn("_turn", turn).where(F.col("_turn") <= ROWS_PER_KEY))
+                rounds.append(materialize(self._inserted(due.drop("_turn")), "database-events"))
+                if due.where(F.col("_turn") == ROWS_PER_KEY).isEmpty():
+                    break
+                waiting = scratch.save(self._still_acceptable(waiting.join(due, ROW_ORDER, "anti")))
+
+        events = stack(rounds)
+        self.warnings = events.where(F.col("kind") != _INSERTED).drop("n")
+        totals = events.groupBy("kind").agg(F.min("message"), F.sum("n")).collect()
+        inserted = sum(n for kind, _, n in totals if kind == _INSERTED)
+        return inserted, {f"{kind}: {message}": n for kind, message, n in totals if kind != _INSERTED}
+
+    def _inserted(self, rows: DataFrame) -> DataFrame:
+        """Computing this table commits the rows; it has each batch's count and warnings."""
+        names, connect, batch_size = data_columns(rows), self.connect, self.batch_size
+        statement, warnings_query = self._statement(self.dialect.insert, names), self.dialect.warnings_query
 
         def insert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            events = Counter({_INSERTED: 0})
             with closing(connect()) as connection:
-                for rows in _row_batches(batches, batch_size):
-                    events.update(_commit_batch(connection, statement, rows, dialect.warnings_query))
-            yield pa.record_batch({"event": [*events], "n": [*events.values()]})
+                for number, values in enumerate(_row_batches(batches, batch_size), 1):
+                    place = {"connection": TaskContext.get().partitionId(), "batch": number}
+                    events = _commit_batch(connection, statement, values, warnings_query)
+                    yield pa.RecordBatch.from_pylist([place | event for event in events])
 
-        shared_out = candidates.repartition(self.connections, self._likely_conflict())
-        rows = pick(shared_out.sortWithinPartitions(ROW_ORDER), names)
-        totals = dict(rows.mapInArrow(insert, "event string, n bigint").groupBy("event").sum().collect())
-        return totals.pop(_INSERTED, 0), totals
+        shared_out = rows.repartition(self.connections, self._likely_conflict())
+        return pick(shared_out.sortWithinPartitions(ROW_ORDER), names).mapInArrow(insert, _EVENTS)
+
+    def _still_acceptable(self, rows: DataFrame) -> DataFrame:
+        """The rows that the database would take now. As it only gains rows, it will never take the others."""
+        names, connect, batch_size = data_columns(rows), self.connect, self.batch_size
+        statement = self._statement(self.dialect.insert, names)
+
+        def try_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(connect()) as connection:
+                for piece in (batch.slice(at, batch_size) for batch in batches for at in range(0, len(batch), batch_size)):
+                    if _would_insert(connection, statement, values := _rows_of(piece.select(names))):
+                        yield piece.filter([_would_insert(connection, statement, [row]) for row in values])
+
+        return rows.repartition(self.connections, ROW_ORDER).mapInArrow(try_out, rows.schema)
+
+    def _refusals(self, rows: DataFrame, stamp: str) -> DataFrame:
+        """For each row's stamp, the `refusal` with which the database answers a plain insert, if any."""
+        connect, statement = self.connect, self._statement("INSERT INTO {} ({}) VALUES ({})", rows.columns)
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(connect()) as connection:
+                for batch in batches:
+                    answers = [_refusal(connection, statement, row) for row in _rows_of(batch)]
+                    yield batch.select([stamp]).append_column("refusal", _as_text(answers))
+
+        schema = rows.select(col(stamp), F.lit(None).cast("string").alias("refusal")).schema
+        return materialize(rows.repartition(self.connections, col(stamp)).mapInArrow(ask, schema), "refusals")
 
     def fetch(self, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Look up the stored rows that the database considers to have these keys, as text."""
@@ -122,13 +184,15 @@ class DatabaseTable(KeyedTable):
         """Compare offered rows with what is stored, for databases that change or skip rows silently.
 
         `stamp` names a column of the table that identifies an offered row. Returns it with the key,
-        an `outcome` of `stored`, `coerced` or `skipped`, and a `warning` for the last two.
+        an `outcome` of `stored`, `coerced` or `skipped`, and a `warning` for the last two. That of a
+        skipped row is the database's own, and names a rule that now keeps the row out.
         """
         [key], known = self.keys, self.columns()
         names = [name for name in data_columns(offered) if name in known]
-        stored = self.fetch(offered, names).select(
-            col(stamp).cast(offered.schema[stamp].dataType), F.struct("*").alias("_stored")
-        )
+        fetched = self.fetch(offered, names)
+        stamped = col(stamp).cast(offered.schema[stamp].dataType)
+        stored = materialize(fetched.select(stamped, F.struct("*").alias("_stored")), "stored-rows")
+        refusals = self._refusals(pick(offered.where(col(key).isNotNull()).join(stored, stamp, "anti"), names), stamp)
         kept = F.col("_stored")
         changes = [
             F.when(
@@ -139,40 +203,53 @@ class DatabaseTable(KeyedTable):
         ]
         coercions = F.nullif(F.concat_ws("; ", *changes), F.lit(""))
         outcome = F.when(kept.isNull(), "skipped").when(coercions.isNull(), "stored").otherwise("coerced")
-        warning = F.when(kept.isNull(), "repeats a unique value or breaks a constraint").otherwise(coercions)
-        return offered.join(stored, stamp, "left").select(
-            col(stamp), col(key), outcome.alias("outcome"), warning.alias("warning")
-        )
+        refusal = F.when(col(key).isNull(), f"{key} is missing").otherwise(F.coalesce("_refusal", F.lit("not loaded")))
+        warning = F.when(kept.isNull(), refusal).otherwise(coercions)
+        answered = offered.join(stored, stamp, "left").join(refusals.toDF(stamp, "_refusal"), stamp, "left")
+        return answered.select(col(stamp), col(key), outcome.alias("outcome"), warning.alias("warning"))
 
 
 def _as_text(values: Sequence[object]) -> pa.Array:
     return pa.array([None if value is None else str(value) for value in values], pa.string())
 
 
+def _rows_of(batch: pa.RecordBatch) -> list[tuple]:
+    """Databases have no NaN, so it becomes null."""
+    return list(zip(*([None if value != value else value for value in column.to_pylist()] for column in batch.columns)))
+
+
 def _row_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple]]:
-    """Regroup Arrow batches as lists of `size` tuples. Databases have no NaN, so it becomes null."""
-    pending = []
-    for batch in batches:
-        columns = ([None if value != value else value for value in column.to_pylist()] for column in batch.columns)
-        pending += zip(*columns)
-        while len(pending) >= size:
-            yield pending[:size]
-            del pending[:size]
-    if pending:
-        yield pending
-
-
-def _commit_batch(connection: Any, statement: str, rows: list[tuple], warnings_query: str | None) -> Counter:
-    """Insert one batch. Returns the counts of inserted rows and of each kind of warning."""
+    return map(list, batched(chain.from_iterable(map(_rows_of, batches)), size))
+
+
+def _commit_batch(connection: Any, statement: str, rows: list[tuple], warnings_query: str | None) -> list[dict]:
+    """Insert one batch. Returns an event that counts the inserted rows, and one for each warning."""
     with closing(connection.cursor()) as cursor:
         try:
             cursor.executemany(statement, rows)
-            events = Counter({_INSERTED: cursor.rowcount})
+            events = [{"kind": _INSERTED, "message": "", "n": cursor.rowcount}]
             if warnings_query:
                 cursor.execute(warnings_query)
-                events.update(f"{level} {code}" for level, code, _ in cursor.fetchall())
+                events += [{"kind": f"{level} {code}", "message": text, "n": 1} for level, code, text in cursor.fetchall()]
             connection.commit()
         except Exception:
             connection.rollback()
             raise
     return events
+
+
+def _would_insert(connection: Any, statement: str, rows: list[tuple]) -> bool:
+    with closing(connection.cursor()) as cursor:
+        try:
+            cursor.executemany(statement, rows)
+            return cursor.rowcount != 0
+        finally:
+            connection.rollback()
+
+
+def _refusal(connection: Any, statement: str, row: tuple) -> str | None:
+    try:
+        _would_insert(connection, statement, [row])
+    except (connection.IntegrityError, connection.DataError) as error:
+        return str(error)
+    return None

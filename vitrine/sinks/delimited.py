@@ -6,21 +6,44 @@ import csv
 import io
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitrine.columns import ROW_ORDER, col, data_columns, text_columns
-from vitrine.operators.ordering import order_of
+from vitrine.columns import ROW_ORDER, col, data_columns, quoted, text_columns
 from vitrine.operators.projection import select_fields
-from vitrine.sinks.splice import Slice, splice
-from vitrine.sinks.versions import VersionedFolder
-from vitrine.sources.delimited import charset, dialect
-from vitrine.storage import Files, Scratch
+from vitrine.sinks.replacing import Staging
+from vitrine.sinks.splice import can_splice, splice
+from vitrine.sources.delimited import charset
+from vitrine.storage import FileInfo, Files
 
 _OUTSIDE_CHARSET = {"ISO-8859-1": r"[^\x00-\xff]", "US-ASCII": r"[^\x00-\x7f]"}
 
 
+def _dialect(delimiter: str, encoding: str) -> dict[str, str]:
+    """CSV options under which quotes are doubled, and backslashes and NUL characters are ordinary."""
+    quoting = dict.fromkeys(["escape", "charToEscapeQuoteEscaping"], '"')
+    return {"sep": delimiter, "encoding": charset(encoding), "lineSep": "\n"} | quoting
+
+
+def _writing(df: DataFrame, delimiter: str, encoding: str) -> dict[str, str]:
+    # A lone empty field is quoted, because an empty line is not a record.
+    blanks = dict.fromkeys(["emptyValue", "nullValue"], '""' if len(data_columns(df)) == 1 else "")
+    spaces = dict.fromkeys(["ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace"], "false")
+    return _dialect(delimiter, encoding) | blanks | spaces
+
+
+def header_line(df: DataFrame, delimiter: str) -> str:
+    header = io.StringIO()
+    csv.writer(header, delimiter=delimiter, lineterminator="\n").writerow(data_columns(df))
+    return header.getvalue()
+
+
+def record_text(df: DataFrame, delimiter: str) -> Column:
+    """Each row as `csv_writer` would write it, without the line end."""
+    return F.to_csv(F.struct(*map(quoted, data_columns(df))), _writing(df, delimiter, "utf-8"))
+
+
 def csv_writer(df: DataFrame, delimiter: str, encoding: str = "utf-8") -> DataFrameWriter:
     """Spark's CSV writer, set to keep outer white space and to double inner quotes.
 
@@ -33,14 +56,7 @@ def csv_writer(df: DataFrame, delimiter: str, encoding: str = "utf-8") -> DataFr
         df = df.withColumns(
             {n: F.when(c.rlike(outside), F.raise_error(F.concat(problem, c))).otherwise(c) for n, c in cells.items()}
         )
-    return df.drop(ROW_ORDER).write.options(
-        **dialect(delimiter, encoding),
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        # A lone empty field is quoted, because an empty line is not a record.
-        **dict.fromkeys(["emptyValue", "nullValue"], '""' if len(data_columns(df)) == 1 else ""),
-    )
+    return df.drop(ROW_ORDER).write.options(**_writing(df, delimiter, encoding))
 
 
 def write_delimited(
@@ -52,33 +68,38 @@ def write_delimited(
     fields: Iterable[str] | None = None,
     single_file: bool = False,
 ) -> str:
-    """Replace the output at `path`, and return the folder or file that now holds the text.
+    """Replace the output at `path`, in either form, once the new one is complete. Returns the path.
 
-    By default tasks write part files, each with a header, into a new version of the folder. With
-    `single_file`, rows are sorted across the cluster and the parts are spliced behind one header.
+    By default it is a folder of part files, each with a header. With `single_file`, rows are sorted
+    across the cluster and the parts are joined behind one header. An object store cannot join files, so
+    there a single task sorts and writes that file; large tables belong in a folder.
     """
     df = select_fields(df, fields)
-    spark = df.sparkSession
-    if not single_file:
-        with VersionedFolder(spark, path).new_version() as folder:
+    with Staging(df.sparkSession, path) as staging:
+        folder = f"{staging.path}/parts"
+        if single_file:
+            staging.install_file(_write_one_file(df, folder, delimiter, encoding))
+        else:
             csv_writer(df, delimiter, encoding).csv(folder, header=True)
-        return folder
-
-    header = io.StringIO()
-    csv.writer(header, delimiter=delimiter, lineterminator="\n").writerow(data_columns(df))
-    ordered = df.orderBy(order_of(df)) if ROW_ORDER in df.columns else df
-    with Scratch(spark, "parts") as scratch:
-        csv_writer(ordered, delimiter, encoding).csv(f"{scratch.path}/text")
-        parts = [Slice(part.path, 0, part.size) for part in Files(spark).data_files(f"{scratch.path}/text")]
-        # Part numbers outgrow their zero padding, so shorter names come first.
-        parts.sort(key=lambda part: (len(part.path), part.path))
-        splice(spark, [header.getvalue().encode(encoding), *parts], path)
+            staging.install_folder(folder)
     return path
 
 
+def _write_one_file(df: DataFrame, folder: str, delimiter: str, encoding: str) -> str:
+    spark, files = df.sparkSession, Files(df.sparkSession)
+    order = ROW_ORDER if ROW_ORDER in df.columns else F.lit("any")
+    if not can_splice(spark, folder):
+        csv_writer(df.repartition(1).sortWithinPartitions(order), delimiter, encoding).csv(folder, header=True)
+        return files.part_files(folder)[0].path
+    csv_writer(df.orderBy(order), delimiter, encoding).csv(folder)
+    header = header_line(df, delimiter).encode(encoding)
+    files.write(f"{folder}/header", header)
+    return splice(spark, [FileInfo(f"{folder}/header", len(header)), *files.part_files(folder)])
+
+
 def read_written(
     spark: SparkSession, location: str, schema: StructType, delimiter: str = ",", encoding: str = "utf-8"
 ) -> DataFrame:
     """Read back what `write_delimited` wrote, with empty text for empty fields."""
-    reader = spark.read.schema(schema).options(**dialect(delimiter, encoding))
-    return reader.csv(location, header=True, multiLine=True, lineSep="\n").fillna("")
+    reader = spark.read.schema(schema).options(**_dialect(delimiter, encoding))
+    return reader.csv(location, header=True, multiLine=True).fillna("")

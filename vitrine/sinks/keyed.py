@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from threading import RLock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.columns import ROW_ORDER, col, pick, quoted, require
+from vitrine.columns import ROW_ORDER, col, pick, quoted, require, text_col
+from vitrine.functions.text import is_filled
 from vitrine.operators.ordering import keep_first
 
 log = logging.getLogger(__name__)
@@ -17,7 +21,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load did. `warnings` counts what the target had to say, by kind."""
+    """What one load did. `warnings` counts what the target had to say by kind, each with one of its messages."""
 
     rows_offered: int
     distinct_keys: int
@@ -25,6 +29,49 @@ class LoadReport:
     warnings: dict[str, int] = field(default_factory=dict)
 
 
+class KeyCensus(NamedTuple):
+    """How many rows there are, how many have a first key column that is not blank, and how many keys."""
+
+    rows: int
+    filled: int
+    distinct: int
+
+
+class CountedRows:
+    """Rows on their way to several targets, which share one count and one removal of repeats per key.
+
+    `store` keeps the first rows for reuse. Targets may ask from different threads.
+    """
+
+    def __init__(self, rows: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+        self.rows, self._store, self._lock = rows, store, RLock()
+        self._censuses: dict[tuple[str, ...], KeyCensus] = {}
+        self._first_rows: dict[tuple[str, ...], DataFrame] = {}
+
+    @classmethod
+    def of(cls, rows: DataFrame | CountedRows) -> CountedRows:
+        return rows if isinstance(rows, cls) else cls(rows)
+
+    def count(self) -> int:
+        with self._lock:
+            return next(iter(self._censuses.values())).rows if self._censuses else self.rows.count()
+
+    def census(self, *keys: str) -> KeyCensus:
+        with self._lock:
+            if keys not in self._censuses:
+                counts = F.count("*"), F.count_if(is_filled(text_col(keys[0]))), F.count_distinct(*map(col, keys))
+                self._censuses[keys] = KeyCensus(*self.rows.agg(*counts).first())
+            return self._censuses[keys]
+
+    def first_rows(self, *keys: str) -> DataFrame:
+        """The first row of each key. Without repeats there is no need to shuffle whole rows."""
+        with self._lock:
+            if keys not in self._first_rows:
+                first, census = keep_first(self.rows, keys), self.census(*keys)
+                self._first_rows[keys] = self.rows if census.rows == census.distinct else self._store(first)
+            return self._first_rows[keys]
+
+
 class KeyedTable(ABC):
     """A stored table with at most one row per key."""
 
@@ -50,12 +97,15 @@ class KeyedTable(ABC):
         """The first storable row of each key."""
         return keep_first(self._storable(offered), self.keys)
 
-    def insert_new(self, offered: DataFrame) -> LoadReport:
-        """Insert the first offered row of each new key. Stored rows never change, so reruns are safe."""
-        first_rows = self.candidates(offered)
-        rows, keys = offered.agg(F.count("*"), F.count_distinct(*map(col, self.keys))).first()
-        # Without repeats there is no need to shuffle whole rows.
-        unique = self._storable(offered) if rows == keys else first_rows
-        report = LoadReport(rows, keys, *self._insert_absent(unique))
+    def _worth_offering(self, offered: CountedRows) -> DataFrame:
+        """A table that accepts every new key has no use for the later rows of one."""
+        return offered.first_rows(*self.keys)
+
+    def insert_new(self, offered: DataFrame | CountedRows) -> LoadReport:
+        """Insert the first acceptable row of each new key. Stored rows never change, so reruns are safe."""
+        offered = CountedRows.of(offered)
+        candidates = self._storable(self._worth_offering(offered))
+        census = offered.census(*self.keys)
+        report = LoadReport(census.rows, census.distinct, *self._insert_absent(candidates))
         log.log(logging.WARNING if report.warnings else logging.INFO, "Loaded %s: %s", self.name, report)
         return report

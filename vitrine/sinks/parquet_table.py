@@ -59,15 +59,27 @@ class AppendTable:
         return self._scan(*(version.path for version in self.versions.committed()[-1:]))
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Commit rows and return them as stored. A tag that is already committed adds nothing."""
+        """Commit rows and return them as stored. A tag that is already committed adds nothing.
+
+        Without a tag to record, no rows make no version.
+        """
         if tag and (earlier := [v.path for v in self.versions.committed() if v.tag == tag]):
             return self._scan(*earlier)
-        with self.versions.new_version(tag) as path:
-            self._conform(rows).write.parquet(path)
-            written = self._scan(path)
+        return self._commit(rows, tag)[0]
+
+    def _commit(self, rows: DataFrame, tag: str = "") -> tuple[DataFrame, int | None]:
+        """The stored rows and, unless they are tagged, their number."""
+        with Scratch(self.spark, "_draft", self.name) as scratch:
+            draft = f"{scratch.path}/rows"
+            self._conform(rows).write.parquet(draft)
+            count = None if tag else self._scan(draft).count()
+            if count == 0:
+                return self._scan(), 0
             if self._before_commit:
-                self._before_commit(written)
-        return written
+                self._before_commit(self._scan(draft))
+            with self.versions.new_version(tag) as path:
+                Files(self.spark).rename(draft, path)
+        return self._scan(path), count
 
 
 class InsertOnlyTable(AppendTable, KeyedTable):
@@ -96,17 +108,11 @@ class InsertOnlyTable(AppendTable, KeyedTable):
     def _insert_absent(self, candidates: DataFrame) -> tuple[int, dict[str, int]]:
         new = self._conform(self.absent(candidates))
         if self.commits_per_load == 1:
-            return self._commit_each([new]), {}
+            return self._commit(new)[1], {}
         share = F.pmod(F.xxhash64(*map(col, self.keys)), F.lit(self.commits_per_load))
         with Scratch(self.spark, "load") as scratch:
-            shares = f"{scratch.path}/shares"
-            new.withColumn("commit_no", share).write.partitionBy("commit_no").parquet(shares)
-            names = [name for name in Files(self.spark).names(shares) if name.startswith("commit_no=")]
-            return self._commit_each([self._scan(f"{shares}/{name}") for name in names]), {}
-
-    def _commit_each(self, shares: list[DataFrame]) -> int:
-        committed = [self.append(share) for share in shares]
-        return stack(committed).count() if committed else 0
+            shares = scratch.save_apart(new.withColumn("commit_no", share), "commit_no")
+            return sum(self._commit(rows)[1] for rows in shares), {}
 
 
 class LatestVersionTable(AppendTable):

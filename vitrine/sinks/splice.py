@@ -1,90 +1,51 @@
-"""Making one file out of the part files that a distributed write has produced."""
+"""Making one file out of the part files of a distributed write, without reading them centrally."""
 
+import posixpath
 from collections.abc import Iterator, Sequence
-from contextlib import closing
 from itertools import accumulate
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from vitrine.parallel import ship_with_tasks
-from vitrine.storage import Files, draft_of
+from vitrine.storage import FileInfo, Files
 
 ship_with_tasks(__name__)
 
-# Below this size a plain copy is quicker than starting a job.
-PARALLEL_ABOVE_BYTES = 64 << 20
-
 _CHUNK_BYTES = 8 << 20
 
 
-class Slice(NamedTuple):
-    """A range of bytes in a stored file."""
-
-    path: str
-    offset: int
-    length: int
-
-
-Piece = bytes | Slice
-
-
-def size_of(piece: Piece) -> int:
-    return piece.length if isinstance(piece, Slice) else len(piece)
-
-
-def splice(spark: SparkSession, pieces: Sequence[Piece], target: str) -> None:
-    """Write the pieces end to end as one file, which replaces an earlier one only when complete.
-
-    On a mounted file system every task copies its own slice into place. HDFS and object stores
-    take a new file through one stream, so there the bytes are copied in sequence by the JVM.
-    """
+def can_splice(spark: SparkSession, folder: str) -> bool:
+    """True on HDFS, which joins files itself, and on mounted file systems; false on object stores."""
     files = Files(spark)
-    draft = draft_of(target)
-    locations = {draft, *(piece.path.rpartition("/")[0] for piece in pieces if isinstance(piece, Slice))}
-    if sum(map(size_of, pieces)) > PARALLEL_ABOVE_BYTES and all(map(files.mounted_path, locations)):
-        files.make_folder(target.rpartition("/")[0] or ".")
-        _copy_in_parallel(spark, files, pieces, files.mounted_path(draft))
-    else:
-        _copy_in_sequence(files, pieces, draft)
-    files.replace_file(draft, target)
-
-
-def _copy_in_sequence(files: Files, pieces: Sequence[Piece], draft: str) -> None:
-    with closing(files.create(draft)) as output:
-        for piece in pieces:
-            if isinstance(piece, Slice):
-                with closing(files.open(piece.path, piece.offset)) as source:
-                    files.copy(source, output, piece.length)
-            else:
-                output.write(piece)
-
+    return files.can_concat(folder) or files.mounted_path(folder) is not None
 
-def _copy_in_parallel(spark: SparkSession, files: Files, pieces: Sequence[Piece], draft: str) -> None:
-    copies = []
-    with open(draft, "xb") as output:
-        for piece, start in zip(pieces, accumulate(map(size_of, pieces), initial=0)):
-            if isinstance(piece, Slice):
-                copies.append(piece._asdict() | {"path": files.mounted_path(piece.path), "start": start})
-            else:
-                output.seek(start)
-                output.write(piece)
 
-    def copy_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def splice(spark: SparkSession, parts: Sequence[FileInfo]) -> str:
+    """Join the files of one work folder end to end, using them up, and return the path of the result."""
+    files = Files(spark)
+    paths = [part.path for part in parts if part.size]
+    if len(paths) == 1:
+        return paths[0]
+    spliced = f"{posixpath.dirname(paths[0])}/spliced"
+    if files.can_concat(spliced):
+        files.concat(paths, spliced)
+        return spliced
+
+    target, starts = files.mounted_path(spliced), accumulate((part.size for part in parts), initial=0)
+    open(target, "xb").close()
+
+    def copy_into_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task that runs twice writes the same bytes to the same place. One that lacks the mount fails."""
         for batch in batches:
-            for copy in batch.to_pylist():
-                _copy_range(draft, **copy)
+            for part in batch.to_pylist():
+                with open(part["path"], "rb") as source, open(target, "r+b") as output:
+                    output.seek(part["start"])
+                    while chunk := source.read(_CHUNK_BYTES):
+                        output.write(chunk)
             yield batch
 
+    copies = [{"path": files.mounted_path(part.path), "start": start} for part, start in zip(parts, starts)]
     work = spark.createDataFrame(pa.Table.from_pylist(copies))
-    work.mapInArrow(copy_slices, work.schema).write.format("noop").mode("append").save()
-
-
-def _copy_range(draft: str, path: str, offset: int, length: int, start: int) -> None:
-    """A task that runs twice writes the same bytes to the same place."""
-    with open(path, "rb") as source, open(draft, "r+b") as output:
-        source.seek(offset)
-        output.seek(start)
-        for done in range(0, length, _CHUNK_BYTES):
-            output.write(source.read(min(_CHUNK_BYTES, length - done)))
+    work.mapInArrow(copy_into_place, work.schema).write.format("noop").mode("append").save()
+    return spliced

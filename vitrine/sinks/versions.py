@@ -1,9 +1,7 @@
-"""Output folders that change in whole steps.
+"""Table folders that grow in whole steps.
 
-Spark's overwrite mode empties a folder before it writes, so a stopped job leaves nothing and a
-mistyped path wipes whatever was there. Here every write goes to a new numbered subfolder, which
-counts only once it holds a `_COMMITTED` file. Earlier versions are never touched. A folder takes
-one writer at a time.
+Every write goes to a new numbered subfolder, which counts only once it holds a `_COMMITTED` file.
+Earlier versions are never touched. A folder takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from vitrine.storage import Files
 
@@ -47,13 +45,6 @@ class VersionedFolder:
         }
         return sorted(self._known_committed)
 
-    def latest(self) -> str:
-        """The path of the newest finished version."""
-        versions = self.committed()
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been committed in {self.path}")
-        return versions[-1].path
-
     @contextmanager
     def new_version(self, tag: str = "") -> Iterator[str]:
         """Yield a fresh path to write to, and commit it if the block ends without an error."""
@@ -61,10 +52,3 @@ class VersionedFolder:
         path = f"{self.path}/v{number:06d}" + (f"-{tag}" if tag else "")
         yield path
         self._files.write(f"{path}/{COMMITTED}", b"")
-
-
-def store_version(df: DataFrame, folder: str) -> DataFrame:
-    """Make a table the newest Parquet version of a folder, and return a scan of it."""
-    with VersionedFolder(df.sparkSession, folder).new_version() as path:
-        df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,24 +1,36 @@
-"""Laying out a ZIP file around text that tasks have already compressed.
+"""ZIP files that tasks compress and write, on any file system that Spark can write to.
 
-A gzip file holds the same deflate stream, checksum and size that a ZIP member needs, so Spark's
-gzipped part files become members by framing alone. Records follow the ZIP64 layout of the public
-ZIP file format specification.
-"""
+Tasks deflate their lines into members. Only each member's size and checksum are collected, from which
+the headers and the directory follow, in the ZIP64 layout of the public ZIP file format specification.
 
-from __future__ import annotations
+Every record of a ZIP file starts with the bytes `PK`. So Spark's text writer, given `PK` as its line end
+and the rest of each record as a line, writes a ZIP file; the last `PK` becomes the archive's comment.
+"""
 
 import struct
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, chain, groupby
 from typing import NamedTuple
 
-from vitrine.sinks.splice import Piece, Slice, size_of
-from vitrine.storage import FileInfo, Files
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vitrine.parallel import ship_with_tasks
+from vitrine.sinks.replacing import Staging
+from vitrine.sinks.splice import can_splice, splice
+from vitrine.storage import Files
 
-# gzip records a size modulo 2^32, so the text of a part must stay below that.
-LARGEST_PART_BYTES = (1 << 32) - 2
+ship_with_tasks(__name__)
+
+# A task starts a new member once it has put this much text into one.
+MEMBER_BYTES = 128 << 20
+# One task writes about this much of the compressed archive.
+VOLUME_BYTES = 1 << 30
+
+SIGNATURE = b"PK"
 
-_GZIP_HEADER_BYTES, _GZIP_TRAILER_BYTES = 10, 8
 _ZIP64_VERSION, _DEFLATE = 45, 8
 _SEE_ZIP64 = 0xFFFFFFFF
 # 1980-01-01, the format's first day. A fixed date keeps reruns alike.
@@ -26,46 +38,112 @@ _MEMBER_DATE = 0x21
 
 
 class Member(NamedTuple):
+    """`content` is the deflated bytes, or their `id` in a table made by `deflate_lines`."""
+
     name: str
-    deflated: Piece
     checksum: int
     size: int
+    packed: int
+    content: bytes | int
 
 
 def member_from_bytes(name: str, content: bytes) -> Member:
-    return Member(name, zlib.compress(content, wbits=-15), zlib.crc32(content), len(content))
-
-
-def member_from_gzip(files: Files, name: str, part: FileInfo) -> Member:
-    end = part.size - _GZIP_TRAILER_BYTES
-    checksum, size = struct.unpack("<II", files.read(part.path, _GZIP_TRAILER_BYTES, end))
-    return Member(name, Slice(part.path, _GZIP_HEADER_BYTES, end - _GZIP_HEADER_BYTES), checksum, size)
-
-
-def zip_pieces(members: Iterable[Member]) -> list[Piece]:
-    """The pieces which, end to end, form a ZIP file of the members."""
-    pieces, entries, offset = [], [], 0
+    deflated = zlib.compress(content, wbits=-15)
+    return Member(name, zlib.crc32(content), len(content), len(deflated), deflated)
+
+
+def deflate_lines(lines: DataFrame, header: bytes) -> DataFrame:
+    """Compress one binary column into rows of `checksum`, `size`, `packed` and `deflated`, each with the header."""
+    enough = MEMBER_BYTES
+
+    def deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (b"".join(batch[0].to_numpy(zero_copy_only=False)) for batch in batches if len(batch))
+        for first in texts:
+            deflater, pieces, checksum, size = zlib.compressobj(wbits=-15), [], 0, 0
+            for text in chain([header + first], texts):
+                pieces.append(deflater.compress(text))
+                checksum, size = zlib.crc32(text, checksum), size + len(text)
+                if size >= enough:
+                    break
+            deflated = b"".join([*pieces, deflater.flush()])
+            yield pa.record_batch({"checksum": [checksum], "size": [size], "packed": [len(deflated)], "deflated": [deflated]})
+
+    return lines.mapInArrow(deflate, "checksum long, size long, packed long, deflated binary")
+
+
+def write_zip(members: Sequence[Member], contents: DataFrame, path: str) -> None:
+    """Replace the output at `path` by a ZIP file, which tasks write in volumes that are then joined.
+
+    Object stores cannot join files. There an archive of several volumes becomes a folder of complete ZIP
+    files, which unpack into one folder to the same content.
+    """
+    spark = contents.sparkSession
+    starts = accumulate((member.packed for member in members), initial=0)
+    by_volume = groupby(zip(starts, members), lambda placed: placed[0] // VOLUME_BYTES)
+    volumes = [[member for _, member in placed] for _, placed in by_volume]
+    one_file = len(volumes) == 1 or can_splice(spark, path)
+
+    layout = pa.schema({"volume": pa.int32(), "framing": pa.binary(), "id": pa.int64()})
+    records = pa.Table.from_pylist(list(_records(volumes, one_file)), layout)
+    placed = spark.createDataFrame(records.append_column("place", pa.array(range(len(records)))))
+    filled = placed.join(contents.select("id", "deflated").hint("merge"), "id", "left")
+    lines = filled.repartitionById(len(volumes), "volume").sortWithinPartitions("place")
+
+    files = Files(spark)
+    with Staging(spark, path) as staging:
+        line = F.concat("framing", F.coalesce("deflated", F.lit(b""))).cast("string")
+        lines.select(line).write.text(f"{staging.path}/parts", compression="none", lineSep=SIGNATURE.decode())
+        parts = files.part_files(f"{staging.path}/parts")
+        if one_file:
+            return staging.install_file(splice(spark, parts))
+        files.make_folder(f"{staging.path}/volumes")
+        for number, part in enumerate(parts, 1):
+            files.rename(part.path, f"{staging.path}/volumes/volume-{number:06d}.zip")
+        staging.install_folder(f"{staging.path}/volumes")
+
+
+def _records(volumes: list[list[Member]], one_file: bool) -> Iterator[dict]:
+    """Each volume's records in order. All but a file's first get their signature from the line before."""
+    listed = []
+    for number, volume in enumerate(volumes):
+        for member in volume:
+            header = local_header(member).removeprefix(SIGNATURE if listed else b"")
+            if isinstance(member.content, bytes):
+                yield {"volume": number, "framing": header + member.content}
+            else:
+                yield {"volume": number, "framing": header, "id": member.content}
+            listed.append(member)
+        if not one_file or volume is volumes[-1]:
+            yield {"volume": number, "framing": directory(listed).removeprefix(SIGNATURE).removesuffix(SIGNATURE)}
+            listed = []
+
+
+def _facts(member: Member) -> bytes:
+    sizes = member.checksum, member.packed, member.size, len(member.name)
+    return struct.pack("<5H3IH", _ZIP64_VERSION, 0, _DEFLATE, 0, _MEMBER_DATE, *sizes)
+
+
+def local_header(member: Member) -> bytes:
+    return b"PK\x03\x04" + _facts(member) + struct.pack("<H", 0) + member.name.encode("ascii")
+
+
+def directory(members: Sequence[Member]) -> bytes:
+    """All that follows the last member of a ZIP file."""
+    entries, offset = [], 0
     for member in members:
-        name = member.name.encode("ascii")
-        packed = size_of(member.deflated)
-        facts = struct.pack(
-            "<5H3IH", _ZIP64_VERSION, 0, _DEFLATE, 0, _MEMBER_DATE, member.checksum, packed, member.size, len(name)
-        )
-        header = b"PK\x03\x04" + facts + struct.pack("<H", 0) + name
         far = struct.pack("<HHQ", 1, 8, offset) if offset >= _SEE_ZIP64 else b""
         place = struct.pack("<4H2I", len(far), 0, 0, 0, 0, min(offset, _SEE_ZIP64))
-        entries.append(b"PK\x01\x02" + struct.pack("<H", _ZIP64_VERSION) + facts + place + name + far)
-        pieces += [header, member.deflated]
-        offset += len(header) + packed
-
-    directory = b"".join(entries)
-    return [*pieces, directory + _end_records(len(entries), len(directory), offset)]
+        version = struct.pack("<H", _ZIP64_VERSION)
+        entries.append(b"PK\x01\x02" + version + _facts(member) + place + member.name.encode("ascii") + far)
+        offset += len(local_header(member)) + member.packed
+    listing = b"".join(entries)
+    return listing + _end_records(len(entries), len(listing), offset)
 
 
 def _end_records(count: int, size: int, offset: int) -> bytes:
     """Where the directory of `count` entries and `size` bytes starts."""
     few = min(count, 0xFFFF)
-    end = b"PK\x05\x06" + struct.pack("<4H2IH", 0, 0, few, few, size, min(offset, _SEE_ZIP64), 0)
+    end = b"PK\x05\x06" + struct.pack("<4H2IH", 0, 0, few, few, size, min(offset, _SEE_ZIP64), 2) + SIGNATURE
     if count < 0xFFFF and offset < _SEE_ZIP64:
         return end
     wide = struct.pack("<Q2H2I4Q", 44, _ZIP64_VERSION, _ZIP64_VERSION, 0, 0, count, count, size, offset)

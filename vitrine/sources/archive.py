@@ -1,23 +1,34 @@
 """Reading a Darwin Core Archive through its own descriptor, with one task per text file."""
 
+import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from itertools import islice
 from typing import IO, NamedTuple
+from urllib.parse import quote
 from xml.etree import ElementTree
 
 import pyarrow as pa
-import pyarrow.csv
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vitrine.operators.projection import text_schema
 from vitrine.parallel import ship_with_tasks
+from vitrine.sources.csv_records import Dialect, as_columns, numbered_records
 from vitrine.storage import Files
 
 ship_with_tasks(__name__)
 
-# Text is parsed in blocks of this size, and a record must fit in one.
-_BLOCK_BYTES = 64 << 20
+DESCRIPTOR = "meta.xml"
+
+# On these file systems a task can seek to its own member. Elsewhere Spark hands it a whole file.
+_SEEKABLE_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs")
+
+# Opens one member of an archive.
+Opener = Callable[[], IO[bytes]]
 
 
 class _Layout(NamedTuple):
@@ -25,21 +36,40 @@ class _Layout(NamedTuple):
 
     locations: list[str]
     columns: dict[str, int]
-    encoding: str
-    delimiter: str
-    quote: str
+    dialect: Dialect
     header_lines: int
 
 
 def read_archive(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """The tables of a zipped or unpacked archive, by the short name of their row type.
+    """The tables of a ZIP file, a folder of ZIP volumes or an unpacked archive, by their row type's short name.
 
-    Columns are text, named after their terms. Each table also has its declared key as `id`.
+    Columns are text, named after their terms. Each table also has its declared key as `id`. Records may
+    be of any length.
     """
-    address = Files(spark).uri(path).replace("s3a://", "s3://", 1)
-    with _open_member(address, "meta.xml") as descriptor:
-        tables = ElementTree.parse(descriptor).findall("*[@rowType]")
-    return {_short_name(t.get("rowType")): _read_table(spark, address, _layout(t)) for t in tables}
+    stored = _stored_files(spark, path)
+
+    def descriptors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with _members(file) as members:
+                descriptor = members[DESCRIPTOR]().read() if DESCRIPTOR in members else b""
+                yield pa.record_batch({"path": [file["path"]], "names": [[*members]], "descriptor": [descriptor]})
+
+    listing = stored.mapInArrow(descriptors, "path string, names array<string>, descriptor binary").collect()
+    homes = {name: file.path for file in listing for name in file.names}
+    if DESCRIPTOR not in homes:
+        raise ValueError(f"{path} has no {DESCRIPTOR}")
+    tables = ElementTree.fromstring(max(bytes(file.descriptor) for file in listing)).findall("*[@rowType]")
+    return {_short_name(t.get("rowType")): _read_table(stored, homes, _layout(t)) for t in tables}
+
+
+def _stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's `path`, its `content` unless tasks can fetch it, and if it is no ZIP file its `unpacked` name."""
+    files = Files(spark)
+    root = files.qualified(path)
+    stored = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    unpacked = files.is_folder(root) and files.exists(f"{root}/{DESCRIPTOR}")
+    name = F.when(F.lit(unpacked), F.substr("path", F.lit(len(root) + 2))).alias("unpacked")
+    return stored.select("path", name, *([] if root.partition(":")[0] in _SEEKABLE_SCHEMES else ["content"]))
 
 
 def _short_name(term: str) -> str:
@@ -52,46 +82,45 @@ def _layout(table: ElementTree.Element) -> _Layout:
     return _Layout(
         locations=[location.text for location in table.findall("{*}files/{*}location")],
         columns={_short_name(column.get("term", "id")): int(column.get("index")) for column in keys + fields},
-        encoding=table.get("encoding", "UTF-8"),
-        delimiter=table.get("fieldsTerminatedBy", ",").replace("\\t", "\t"),
-        quote=table.get("fieldsEnclosedBy", '"'),
+        dialect=Dialect(
+            delimiter=table.get("fieldsTerminatedBy", ",").replace("\\t", "\t"),
+            encoding=table.get("encoding", "UTF-8"),
+            quote=table.get("fieldsEnclosedBy", '"'),
+        ),
         header_lines=int(table.get("ignoreHeaderLines", "0")),
     )
 
 
 @contextmanager
-def _open_member(address: str, name: str) -> Iterator[IO[bytes]]:
-    system, path = pyarrow.fs.FileSystem.from_uri(address)
-    if system.get_file_info(path).is_file:
-        with system.open_input_file(path) as file, zipfile.ZipFile(file).open(name) as member:
-            yield member
+def _members(file: dict) -> Iterator[dict[str, Opener]]:
+    if "content" in file:
+        source = io.BytesIO(file["content"])
     else:
-        with system.open_input_stream(f"{path}/{name}") as member:
-            yield member
-
-
-def _read_table(spark: SparkSession, address: str, layout: _Layout) -> DataFrame:
-    fields = sorted({f"f{index}" for index in layout.columns.values()})
-
-    def read_members(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reading = pyarrow.csv.ReadOptions(
-            use_threads=False,
-            block_size=_BLOCK_BYTES,
-            autogenerate_column_names=True,
-            skip_rows_after_names=layout.header_lines,
-            encoding=layout.encoding,
-        )
-        parsing = pyarrow.csv.ParseOptions(
-            delimiter=layout.delimiter, quote_char=layout.quote or False, newlines_in_values=True
-        )
-        typing = pyarrow.csv.ConvertOptions(
-            include_columns=fields, column_types=dict.fromkeys(fields, pa.string())
-        )
-        for batch in numbers:
-            for number in batch["id"].to_pylist():
-                with _open_member(address, layout.locations[number]) as member:
-                    yield from pyarrow.csv.open_csv(member, reading, parsing, typing)
-
-    members = spark.range(len(layout.locations), numPartitions=len(layout.locations))
-    rows = members.mapInArrow(read_members, ", ".join(f"{field} string" for field in fields))
-    return rows.select(*(rows[f"f{index}"].alias(name) for name, index in layout.columns.items()))
+        system, path = pyarrow.fs.FileSystem.from_uri(quote(file["path"], ":/@").replace("s3a://", "s3://", 1))
+        source = io.BufferedReader(system.open_input_file(path), 1 << 20)
+    with source:
+        if file["unpacked"]:
+            yield {file["unpacked"]: lambda: source}
+        else:
+            archive = zipfile.ZipFile(source)
+            yield {name: partial(archive.open, name) for name in archive.namelist()}
+
+
+def _read_table(stored: DataFrame, homes: dict[str, str], layout: _Layout) -> DataFrame:
+    if absent := [name for name in layout.locations if name not in homes]:
+        raise FileNotFoundError(f"The archive lacks {absent[0]}, which its descriptor lists")
+    wanted = {name: homes[name] for name in layout.locations}
+    work = stored.where(F.col("path").isin(*set(wanted.values())))
+    if "content" not in stored.columns:
+        places = stored.sparkSession.createDataFrame(pa.table({"path": [*wanted.values()], "member": [*wanted]}))
+        work = work.join(places, "path").repartition(len(wanted))
+
+    def read_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with _members(file) as members:
+                for name in [file["member"]] if "member" in file else wanted.keys() & members:
+                    records = (fields for _, fields in numbered_records(members[name](), layout.dialect, name))
+                    for cells in as_columns(islice(records, layout.header_lines, None), max(layout.columns.values()) + 1):
+                        yield pa.record_batch({term: cells[index] for term, index in layout.columns.items()})
+
+    return work.mapInArrow(read_members, text_schema(layout.columns))

@@ -1,0 +1,115 @@
+"""What tasks do with the lines of a delimited file: find its header, follow its quotes, cut its records.
+
+Fields are cut by Python's `csv` module. Records end at LF, CRLF or CR, in any mixture.
+"""
+
+import codecs
+import csv
+import re
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import zip_longest
+from typing import NamedTuple
+
+import pyarrow as pa
+
+from vitrine.parallel import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_LONGEST_FIELD = 2**31 - 1
+_CHARACTERS_PER_BATCH = 4_000_000
+
+
+class Dialect(NamedTuple):
+    delimiter: str
+    encoding: str
+    quote: str = '"'
+
+
+class Header(NamedTuple):
+    """A file's column names, and the number of the record that holds them."""
+
+    names: tuple[str, ...]
+    record: int
+
+
+def numbered_records(lines: Iterable[bytes], dialect: Dialect, path: str) -> Iterator[tuple[int, list[str]]]:
+    """Each record with the number of its last line. Bad bytes and an unclosed quote are errors."""
+    exhausted = False
+
+    def decoded() -> Iterator[str]:
+        nonlocal exhausted
+        yield from codecs.iterdecode(lines, dialect.encoding)
+        exhausted = True
+
+    csv.field_size_limit(_LONGEST_FIELD)
+    reader = csv.reader(decoded(), delimiter=dialect.delimiter, quotechar=dialect.quote or None)
+    try:
+        for fields in filter(None, reader):
+            if exhausted:
+                raise ValueError(f"{path} is cut off inside quotes")
+            yield reader.line_num, fields
+    except UnicodeDecodeError as error:
+        raise ValueError(f"{path} is not valid {dialect.encoding}: {error}") from None
+
+
+def find_header(lines: Iterable[bytes], dialect: Dialect, path: str, skip: int | Collection[int]) -> Header | None:
+    """The first record after `skip` title lines, or the first whose number is not in `skip`.
+
+    Empty fields are named by position, and repeated ones are numbered: `a`, `a.1`, `a.2`.
+    """
+    for number, (line, fields) in enumerate(numbered_records(lines, dialect, path)):
+        if line > skip if isinstance(skip, int) else number not in skip:
+            names = [field or f"Unnamed: {position}" for position, field in enumerate(fields)]
+            repeats = [names[:position].count(name) for position, name in enumerate(names)]
+            return Header(tuple(f"{name}.{n}" if n else name for name, n in zip(names, repeats)), number)
+    return None
+
+
+def as_columns(records: Iterable[Sequence[str]], width: int) -> Iterator[list[pa.Array]]:
+    """Turn records into batches of `width` text columns, of a bounded size. Short records are padded."""
+    held, characters = [], 0
+    for fields in records:
+        held.append(fields)
+        characters += sum(map(len, fields)) + 16 * width
+        if characters >= _CHARACTERS_PER_BATCH:
+            yield _transposed(held, width)
+            held, characters = [], 0
+    if held:
+        yield _transposed(held, width)
+
+
+def _transposed(records: list[Sequence[str]], width: int) -> list[pa.Array]:
+    columns = [pa.array(cells, pa.string()) for cells in zip_longest(*records)]
+    return columns + [pa.nulls(len(records), pa.string())] * (width - len(columns))
+
+
+@dataclass
+class QuoteTrack:
+    """How the lines of a split fall into records, if the split starts `inside` a quoted field or not.
+
+    The first `head` lines finish an earlier split's record. `records` start in this one, and the last of
+    them starts at line `last_start`. In the end, `inside` says whether a record is left open.
+    """
+
+    inside: bool
+    head: int = 0
+    records: int = 0
+    last_start: int = 0
+
+
+def track_quotes(lines: Iterable[bytes], dialect: Dialect, tracks: Sequence[QuoteTrack]) -> Iterator[bytes]:
+    """Pass the lines on, advancing each track over them."""
+    delimiter = re.escape(dialect.delimiter)
+    field = rf'(?:"(?:[^"]++|"")*+"|(?!"))[^{delimiter}]*+'
+    closes_all = re.compile(rf"{field}(?:{delimiter}{field})*+").fullmatch
+    for number, line in enumerate(lines):
+        for track in tracks:
+            if track.inside:
+                track.head += not track.records
+            elif line[0] not in b"\r\n":
+                track.records, track.last_start = track.records + 1, number
+            if b'"' in line:
+                track.inside = not closes_all('"' * track.inside + line.decode(dialect.encoding, "replace"))
+        yield line

@@ -1,45 +1,51 @@
-"""Large delimited exports that share one dialect, read with Spark's own CSV reader.
+"""Large delimited exports that share one dialect, read exactly or not at all.
 
-That reader expects one kind of line end per file and replaces bytes that it cannot decode. For many
-small files that each declare their own dialect and need checking, see `vitrine.sources.deliveries`.
-"""
+Spark's CSV reader replaces bad bytes, swallows the rest of a file after an unclosed quote, takes only
+one kind of line end, and cannot split a file that has line breaks inside quotes. Here a first pass finds
+the headers and follows the quotes of each split, both as if it started inside a field and as if not.
+These summaries settle where records start, and a second pass cuts the splits side by side.
 
-from __future__ import annotations
+For many small files that each declare their own dialect, see `vitrine.sources.deliveries`.
+"""
 
 import codecs
-import csv
-import io
-from collections import defaultdict
-from collections.abc import Collection, Mapping
-from functools import partial
+import sys
+from collections import defaultdict, deque
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from vitrine.columns import ROW_ORDER, Names, as_list, assign, check_distinct, col, pick, text_columns
+from vitrine.columns import ROW_ORDER, Names, as_list, assign, check_distinct, col, text_columns
 from vitrine.functions.text import MARKERS
 from vitrine.functions.values import SHAPES, narrowest_type, type_name, typed
 from vitrine.operators.cleaning import null_markers
-from vitrine.operators.projection import stack, text_schema
-from vitrine.parallel import run_together
-from vitrine.storage import FileInfo, Files
-
-# A row's position is its file's number in the list, shifted by these bits, plus its own number.
+from vitrine.operators.projection import text_schema
+from vitrine.parallel import ship_with_tasks
+from vitrine.sources.csv_records import (
+    Dialect,
+    Header,
+    QuoteTrack,
+    as_columns,
+    find_header,
+    numbered_records,
+    track_quotes,
+)
+from vitrine.sources.splits import Split, list_files, map_splits
+
+ship_with_tasks(__name__)
+
+# A row's position is its file's number in the list, shifted by these bits, plus its record number.
 RECORD_BITS = 36
-# The low bits of `monotonically_increasing_id` count the rows of a task.
-_ROW_IN_TASK = (1 << 33) - 1
 
 _CHARSETS = {"utf-8": "UTF-8", "utf-8-sig": "UTF-8", "iso8859-1": "ISO-8859-1", "ascii": "US-ASCII"}
-_HEADER_SEARCH_BYTES = (1 << 14, 1 << 24)
-_RAGGED = "_ragged_record"
-
-
-class _Header(NamedTuple):
-    names: tuple[str, ...]
-    records_before: int
-    line_end: str
 
 
 def charset(encoding: str) -> str:
@@ -50,11 +56,6 @@ def charset(encoding: str) -> str:
         raise ValueError(f"Unsupported encoding {encoding!r}; use UTF-8, Latin-1 or ASCII") from None
 
 
-def dialect(delimiter: str, encoding: str) -> dict[str, str]:
-    """CSV options under which quotes are doubled, and backslashes and NUL characters are ordinary."""
-    return {"sep": delimiter, "encoding": charset(encoding), "escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-
 def read_delimited(
     spark: SparkSession,
     paths: Names,
@@ -66,47 +67,41 @@ def read_delimited(
     skip: int | Collection[int] | None = None,
     limit: int | None = None,
     markers: Collection[str] = MARKERS,
-    multiline: bool = True,
 ) -> DataFrame:
     """Read files, folders or globs into one ordered table, aligning columns by header name.
 
+    Short records are padded with nulls. Bytes that are not in the encoding, an unclosed quote and a
+    record with more fields than its header fail the job, naming the file.
+
     Args:
         types: declared column types. A value that does not fit fails the job.
         infer_types: give undeclared columns the narrowest type that fits, at the cost of a pass.
             Otherwise they are text.
         skip: how many title lines precede each header, or the numbers of the records to leave out
             of each file. Its first record is number 0, and empty lines have no number.
-        limit: the most data records to take from each file, after skipping.
-        markers: whole cells that are read as null.
-        multiline: allow line breaks inside quotes. Without it, large files are read in splits.
+        limit: the most data records to take from each file, after skipping. The rest is not read.
+        markers: whole cells that are read as null, as empty fields always are.
     """
     if not paths:
         raise ValueError("No source path was given")
-    storage = Files(spark)
-    files = [file for path in as_list(paths) for file in storage.data_files(path)]
-    if not files:
+    numbers = defaultdict(list)
+    for number, file in enumerate(file for path in as_list(paths) for file in list_files(spark, path)):
+        numbers[file].append(number)
+    if not numbers:
         raise FileNotFoundError(f"No files in {paths}")
-    options = dialect(delimiter, encoding) | {"multiLine": multiline}
-
-    peeks = [partial(_read_header, storage, file, delimiter, encoding, skip or 0) for file in files]
-    layouts = defaultdict(dict)
-    for number, header in enumerate(run_together(spark, peeks, at_once=32)):
-        layouts[header][number] = files[number].path
-    check_distinct(spark, list({name for header in layouts for name in header.names}))
-
-    scans = []
-    for header, numbered in layouts.items():
-        # Unless it is told the line end, Spark rewrites those inside quotes.
-        line_end = {"lineSep": header.line_end} if multiline else {}
-        rows, wanted = _scan(spark, set(numbered.values()), header.names, options | line_end), F.lit(True)
-        if skip or limit is not None or not multiline:
-            listed = skip if isinstance(skip, Collection) else ()
-            wanted = wanted_records(F.col("_record"), listed, limit, header.records_before)
-            rows = _number_records(rows)
-        rows = rows.where(F.when(wanted, _fits_header(header.names, delimiter)))
-        scans.append(pick(_in_list_order(rows, storage, numbered), [*header.names, ROW_ORDER]))
-
-    table = null_markers(stack(scans), markers)
+
+    dialect = Dialect(delimiter, charset(encoding))
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes") if limit is None else None
+    summaries = _survey(spark, numbers, dialect, skip or 0, split_bytes)
+    headers = {row.path: Header(tuple(row.header.names), row.header.record) for row in summaries if row.header}
+    if headless := [file for file in numbers if file not in headers]:
+        raise ValueError(f"No header found in {headless[0]}")
+    names = list(dict.fromkeys(name for file in numbers for name in headers[file].names))
+    check_distinct(spark, names)
+
+    listed = frozenset(skip if isinstance(skip, Collection) else ())
+    rows = _cut(spark, _Cutter(dialect, names, numbers, headers, listed, limit), _stretches(summaries), split_bytes)
+    table = null_markers(rows, ["", *markers])
     return apply_types(table, (_inferred_types(table) if infer_types else {}) | dict(types or {}))
 
 
@@ -128,71 +123,122 @@ def _inferred_types(df: DataFrame) -> dict[str, str]:
     return {name: kind for name, kind in zip(names, kinds) if kind in SHAPES}
 
 
-def _read_header(
-    storage: Files, file: FileInfo, delimiter: str, encoding: str, skip: int | Collection[int]
-) -> _Header:
-    """Find a file's header by reading only its beginning."""
-    for size in _HEADER_SEARCH_BYTES:
-        text = storage.read(file.path, size).decode(encoding, "replace").removeprefix("\N{BOM}")
-        lines = io.StringIO(text, newline="")
-        reader = csv.reader(lines, delimiter=delimiter)
-        for number, fields in enumerate(filter(None, reader)):
-            if reader.line_num <= skip if isinstance(skip, int) else number in skip:
-                continue
-            if lines.tell() < len(text) or file.size <= size:
-                ends = (end for end in ("\r\n", "\r") if text.endswith(end, 0, lines.tell()))
-                return _Header(_distinct_names(fields), number, next(ends, "\n"))
-    raise ValueError(f"No header found in {file.path}")
-
-
-def _distinct_names(fields: list[str]) -> tuple[str, ...]:
-    """Name empty header fields by position, and number repeated ones: `a`, `a.1`, `a.2`."""
-    names = [field or f"Unnamed: {position}" for position, field in enumerate(fields)]
-    repeats = [names[:position].count(name) for position, name in enumerate(names)]
-    return tuple(f"{name}.{repeat}" if repeat else name for name, repeat in zip(names, repeats))
-
-
-def _scan(spark: SparkSession, paths: set[str], names: tuple[str, ...], options: dict) -> DataFrame:
-    """Read files that have the same header, noting where each record stands. Short records are padded."""
-    reader = spark.read.schema(text_schema([*names, _RAGGED])).options(**options, columnPruning=False)
-    return reader.csv(sorted(paths), header=True, columnNameOfCorruptRecord=_RAGGED).select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK).alias("_record"),
-    )
+def wanted_records(number: Column, skip: Collection[int], limit: int | None) -> Column:
+    """Whether a data record, numbered from 1, is not skipped and is among the first `limit` such."""
+    return ~number.isin(*skip) & (number <= _last_wanted(skip, limit, header=0))
 
 
-def _fits_header(names: tuple[str, ...], delimiter: str) -> Column:
-    """True, or an error for a record with a value beyond the last column, which Spark would drop."""
-    one_wider = ", ".join(f"f{position} string" for position in range(len(names) + 1))
-    reread = F.from_csv(F.btrim(_RAGGED, F.lit("\r\n")), one_wider, dialect(delimiter, "utf-8"))
-    problem = F.format_string("In %s, record %s has more fields than its header", "_file", col(names[0]))
-    return F.assert_true(reread[f"f{len(names)}"].isNull(), problem).isNull()
-
-
-def _in_list_order(rows: DataFrame, storage: Files, numbered: Mapping[int, str]) -> DataFrame:
-    addresses = [storage.uri(path) for path in numbered.values()]
-    listing = rows.sparkSession.createDataFrame(pa.table({"_file": addresses, "_file_no": [*numbered]}))
-    position = F.shiftleft("_file_no", RECORD_BITS) + F.col("_record")
-    unlisted = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "_file"))
-    return rows.join(listing, "_file", "left").withColumn(ROW_ORDER, F.coalesce(position, unlisted))
+def _last_wanted(skip: Collection[int], limit: int | None, header: int) -> int:
+    last = sys.maxsize // 2 if limit is None else header + limit
+    for skipped in sorted(set(skip)):
+        last += header < skipped <= last
+    return last
 
 
-def _number_records(rows: DataFrame) -> DataFrame:
-    """Turn task-local row counters into exact record numbers, from the row count of each split."""
-    splits = rows.groupBy("_file", "_split").agg(F.min("_record").alias("first"), F.count("*").alias("n"))
-    before = F.sum("n").over(Window.partitionBy("_file").orderBy("_split")) - F.col("n")
-    shifts = splits.select("_file", "_split", (before + 1 - F.col("first")).alias("_shift"))
-    return rows.join(shifts, ["_file", "_split"]).withColumn("_record", F.expr("_record + _shift"))
+class _Stretch(NamedTuple):
+    """Lines `head` up to `tail` of a split are whole records, numbered from `first_record`.
 
+    Lines before them belong to the record before. Lines after them start the record `open_record`.
+    """
 
-def wanted_records(number: Column, skip: Collection[int], limit: int | None, header: int = 0) -> Column:
-    """Whether a record follows the header, is not skipped, and is among the first `limit` such."""
-    wanted = (number > header) & ~number.isin(*skip)
-    if limit is None:
-        return wanted
-    last = header + limit
-    for skipped in sorted(set(skip)):
-        last += header < skipped <= last
-    return wanted & (number <= last)
+    first_record: int = 0
+    head: int = 0
+    tail: int | None = None
+    open_record: int | None = None
+
+
+@dataclass(frozen=True)
+class _Cutter:
+    """Turns lines of any listed file into rows of the common table."""
+
+    dialect: Dialect
+    names: list[str]
+    numbers: Mapping[str, list[int]]
+    headers: Mapping[str, Header]
+    skip: frozenset[int]
+    limit: int | None
+
+    def rows(self, path: str, first_record: int, lines: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+        own = self.headers[path].names
+        for record, *cells in as_columns(self._wanted(path, first_record, lines), 1 + len(own)):
+            named, absent = dict(zip(own, cells)), pa.nulls(len(record), pa.string())
+            for number in self.numbers[path]:
+                position = pc.add(record.cast(pa.int64()), number << RECORD_BITS)
+                yield pa.record_batch({name: named.get(name, absent) for name in self.names} | {ROW_ORDER: position})
+
+    def _wanted(self, path: str, first_record: int, lines: Iterable[bytes]) -> Iterator[list[str]]:
+        header = self.headers[path]
+        last = _last_wanted(self.skip, self.limit, header.record)
+        for number, (_, fields) in enumerate(numbered_records(lines, self.dialect, path), first_record):
+            if number > header.record and number not in self.skip:
+                if len(fields) > len(header.names):
+                    raise ValueError(f"In {path}, record {number} has more fields than its header")
+                yield [str(number), *fields]
+            if number >= last:
+                return
+
+
+def _survey(
+    spark: SparkSession, files: Iterable[str], dialect: Dialect, skip: int | Collection[int], split_bytes: str | None
+) -> list[Row]:
+    """One summary per split, in file order. Of a file that is one split, only the header is read."""
+    schema = StructType.fromDDL(
+        "path string, start long, header struct<names: array<string>, record: long>,"
+        " tracks array<struct<inside: boolean, head: long, records: long, last_start: long>>"
+    )
+    layout = to_arrow_schema(schema)
+
+    def summarise(split: Split, lines: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+        tracks = [] if split.whole_file else [QuoteTrack(inside=False), QuoteTrack(inside=True)]
+        tracked = track_quotes(lines, dialect, tracks)
+        header = None if split.start else find_header(tracked, dialect, split.path, skip)
+        if tracks:
+            deque(tracked, maxlen=0)
+        summary = {"path": split.path, "start": split.start, "header": header, "tracks": list(map(vars, tracks))}
+        yield pa.RecordBatch.from_pylist([summary], layout)
+
+    summaries = map_splits(spark, files, summarise, schema, split_bytes).collect()
+    return sorted(summaries, key=lambda row: (row.path, row.start))
+
+
+def _stretches(summaries: list[Row]) -> dict[tuple[str, int], _Stretch]:
+    """Follow each file that has several splits from its start, where no quote is open."""
+    stretches, inside, records = {}, defaultdict(bool), defaultdict(int)
+    for path, start, _, tracks in (row for row in summaries if row.tracks):
+        track, first = tracks[inside[path]], records[path]
+        inside[path], records[path] = track.inside, first + track.records
+        left_open = (track.last_start, records[path] - 1) if track.inside and track.records else ()
+        stretches[path, start] = _Stretch(first, track.head, *left_open)
+    if cut_off := [path for path, still_inside in inside.items() if still_inside]:
+        raise ValueError(f"{cut_off[0]} is cut off inside quotes")
+    return stretches
+
+
+def _cut(
+    spark: SparkSession, cutter: _Cutter, stretches: dict[tuple[str, int], _Stretch], split_bytes: str | None
+) -> DataFrame:
+    """The rows of all splits, and those of the few records that run from one split into the next."""
+
+    def whole_records(split: Split, lines: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+        stretch = _Stretch() if split.whole_file else stretches[split.path, split.start]
+        return cutter.rows(split.path, stretch.first_record, islice(lines, stretch.head, stretch.tail))
+
+    def loose_ends(split: Split, lines: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+        first_record, head, tail, open_record = stretches[split.path, split.start]
+        ends = {first_record - 1: b"".join(islice(lines, head))} if head else {}
+        if tail is not None:
+            ends[open_record] = b"".join(islice(lines, tail - head, None))
+        for record, text in ends.items():
+            yield pa.record_batch({"path": [split.path], "record": [record], "start": [split.start], "text": [text]})
+
+    def joined_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            yield from cutter.rows(row["path"], row["record"], row["pieces"])
+
+    schema = text_schema(cutter.names).add(ROW_ORDER, "long")
+    rows = map_splits(spark, cutter.numbers, whole_records, schema, split_bytes)
+    if not (torn := {path for (path, _), stretch in stretches.items() if stretch.head}):
+        return rows
+    ends = map_splits(spark, torn, loose_ends, "path string, record long, start long, text binary", split_bytes)
+    pieces = F.sort_array(F.collect_list(F.struct("start", "text")))["text"].alias("pieces")
+    return rows.union(ends.groupBy("path", "record").agg(pieces).mapInArrow(joined_records, schema))

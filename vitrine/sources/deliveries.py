@@ -22,7 +22,7 @@ from vitrine.functions.text import unless_marker
 from vitrine.functions.values import narrowest_type
 from vitrine.operators.ordering import with_order
 from vitrine.operators.skew import spread
-from vitrine.storage import Files
+from vitrine.sources.splits import list_files
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +44,9 @@ def list_deliveries(
     skip_lines: int | None = None,
 ) -> DataFrame:
     """A delivery table for files on storage, numbered from 1 in list order. Missing paths fail."""
-    storage = Files(spark)
-    files = [file.path for path in as_list(paths) for file in storage.data_files(path)]
+    files = [file for path in as_list(paths) for file in list_files(spark, path)]
+    if not files:
+        raise FileNotFoundError(f"No files in {paths}")
     listing = pa.table(
         {
             "file_id": range(1, len(files) + 1),

@@ -1,0 +1,77 @@
+"""Handing each task the raw lines of exactly one split of a text file, on any Hadoop file system."""
+
+import re
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
+from typing import NamedTuple
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from vitrine.parallel import ship_with_tasks
+from vitrine.session import in_session, side_session
+
+ship_with_tasks(__name__)
+
+_UNSPLIT_BYTES = str(1 << 40)
+# A Python worker that leaves input unread has to be replaced, which takes longer than reading this much.
+_BATCHES_WORTH_DRAINING = 8
+
+
+class Split(NamedTuple):
+    path: str
+    start: int
+    whole_file: bool
+
+
+SplitReader = Callable[[Split, Iterator[bytes]], Iterable[pa.RecordBatch]]
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The file itself, or the visible files of a folder or glob, in name order, as Spark lists them."""
+    try:
+        listed = spark.read.text(path)._jdf.inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"Source not found: {path}") from None
+    # One call for the whole list; the addresses are percent-encoded and so hold no line break.
+    in_one_piece = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n\n", listed)
+    return sorted(map(_plain_path, filter(None, in_one_piece.split("\n"))))
+
+
+def _plain_path(address: str) -> str:
+    return unquote(re.sub(r"\A(\w+):///", r"\1:/", address))
+
+
+def map_splits(
+    spark: SparkSession, files: Iterable[str], read: SplitReader, schema: StructType | str, split_bytes: str | None
+) -> DataFrame:
+    """Call `read` on each split's lines, which keep their ends. If it returns early, the scan stops too.
+
+    Files are cut at multiples of `split_bytes`, if that is given. A split without a line is left out.
+    """
+    size = split_bytes or _UNSPLIT_BYTES
+    one_per_task = {"maxPartitionBytes": size, "openCostInBytes": size, "maxPartitionNum": str(2**31 - 1)}
+    reader = side_session(spark, {f"spark.sql.files.{name}": value for name, value in one_per_task.items()}).read
+    literal_paths = [re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", file) for file in sorted(set(files))]
+    lines = reader.text(literal_paths, lineSep="\n").selectExpr(
+        "binary(value) AS line",
+        # Only a task's first row, whose counter ends in 33 zero bits, says where it comes from.
+        "IF(monotonically_increasing_id() % shiftleft(1L, 33) = 0, _metadata, NULL) AS file",
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if first := next(batches, None):
+            file = first["file"][0].as_py()
+            whole = file["file_block_length"] == file["file_size"]
+            split = Split(_plain_path(file["file_path"]), file["file_block_start"], whole)
+            texts = (b"\n".join([*batch["line"].to_numpy(zero_copy_only=False), b""]) for batch in chain([first], batches))
+            yield from read(split, chain.from_iterable(text.splitlines(keepends=True) for text in texts))
+            deque(islice(batches, _BATCHES_WORTH_DRAINING), maxlen=0)
+
+    return in_session(spark, lines.mapInArrow(run, schema))

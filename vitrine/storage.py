@@ -6,8 +6,9 @@ import json
 import tempfile
 import uuid
 from contextlib import closing
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,7 +17,7 @@ class FileInfo(NamedTuple):
     size: int
 
 
-def draft_of(path: str) -> str:
+def _draft_of(path: str) -> str:
     """A new hidden name beside a file, under which its next content can be written."""
     folder, slash, name = path.rpartition("/")
     return f"{folder}{slash}.{name}.{uuid.uuid4().hex}.draft"
@@ -38,10 +39,14 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
-    def uri(self, path: str) -> str:
-        """The full, percent-encoded address, spelled as Spark's file metadata spells it."""
+    def is_folder(self, path: str) -> bool:
         system, located = self._locate(path)
-        return self._path(system.makeQualified(located).toString()).toUri().toString()
+        return system.isDirectory(located)
+
+    def qualified(self, path: str) -> str:
+        """The full path, with its scheme."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
 
     def mounted_path(self, path: str) -> str | None:
         """The operating system's name for the path, or None on HDFS and object stores."""
@@ -56,71 +61,68 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
-    def data_files(self, path: str) -> list[FileInfo]:
-        """The file itself, or the visible files of a folder or glob, in name order."""
-        system, located = self._locate(path)
-        if system.exists(located):
-            entries = system.listStatus(located)
-        elif not (entries := system.globStatus(located)):
-            raise FileNotFoundError(f"Source not found: {path}")
-        found = [FileInfo(e.getPath().toString(), e.getLen()) for e in entries if e.isFile()]
-        return sorted(file for file in found if file.path.rpartition("/")[2][0] not in "._")
+    def part_files(self, folder: str) -> list[FileInfo]:
+        """The files that a Spark write has put into a folder, in partition order."""
+        system, located = self._locate(folder)
+        found = [FileInfo(entry.getPath().toString(), entry.getLen()) for entry in system.listStatus(located)]
+        parts = [file for file in found if file.path.rpartition("/")[2].startswith("part-")]
+        # Part numbers outgrow their zero padding, so shorter names come first.
+        return sorted(parts, key=lambda part: (len(part.path), part.path))
 
     def make_folder(self, path: str) -> None:
         system, located = self._locate(path)
         system.mkdirs(located)
 
-    def read(self, path: str, length: int, offset: int = 0) -> bytes:
-        """Up to `length` bytes of a file."""
-        with closing(self.open(path, offset)) as stream:
-            return bytes(stream.readNBytes(length))
-
     def write(self, path: str, content: bytes) -> None:
-        with closing(self.create(path)) as stream:
+        """Create a file; missing folders are made, an existing file is an error."""
+        system, located = self._locate(path)
+        with closing(system.create(located, False)) as stream:
             stream.write(content)
 
     def read_json(self, path: str) -> dict:
-        if not self.exists(path):
+        system, located = self._locate(path)
+        if not system.exists(located):
             raise FileNotFoundError(f"No such file: {path}")
-        with closing(self.open(path)) as stream:
+        with closing(system.open(located)) as stream:
             return json.loads(stream.readAllBytes())
 
     def write_json(self, path: str, content: dict) -> None:
-        draft = draft_of(path)
+        draft = _draft_of(path)
         self.write(draft, json.dumps(content, indent=2).encode())
-        self.replace_file(draft, path)
-
-    def open(self, path: str, offset: int = 0):
-        system, located = self._locate(path)
-        stream = system.open(located)
-        stream.seek(offset)
-        return stream
+        self._rename_over(draft, path)
 
-    def create(self, path: str):
-        """An output stream on a new file; missing folders are made, an existing file is an error."""
+    def can_concat(self, path: str) -> bool:
         system, located = self._locate(path)
-        return system.create(located, False)
+        return system.hasPathCapability(located, "fs.capability.paths.concat")
 
-    def copy(self, source, target, length: int) -> None:
-        """Move bytes between two open streams inside the JVM."""
-        bounded = self._jvm.org.apache.commons.io.input.BoundedInputStream(source, length)
-        bounded.transferTo(target)
+    def concat(self, parts: list[str], target: str) -> None:
+        """Have the file system make a new file out of the blocks of others in the same folder."""
+        self.write(target, b"")
+        system, located = self._locate(target)
+        sources = self._gateway.new_array(self._path, len(parts))
+        sources[:] = [self._path(part) for part in parts]
+        system.concat(located, sources)
 
     def rename(self, source: str, target: str) -> None:
         system, located = self._locate(source)
         if not system.rename(located, self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
-    def replace_file(self, draft: str, target: str) -> None:
+    def _rename_over(self, draft: str, target: str) -> None:
         """Give a finished file its final name in one step, so no reader sees half of it."""
-        system, located = self._locate(target)
+        (system, located), hadoop = self._locate(target), self._jvm.org.apache.hadoop.fs
         if system.isDirectory(located):
             raise IsADirectoryError(f"Expected a file path, but {target} is a folder")
-        if not system.rename(self._path(draft), located):
-            hadoop = self._jvm.org.apache.hadoop.fs
-            options = self._gateway.new_array(hadoop.Options.Rename, 1)
-            options[0] = hadoop.Options.Rename.OVERWRITE
-            hadoop.FileUtil.rename(system, self._path(draft), located, options)
+        moves = [(self._path(draft), located)]
+        if system.rename(*moves[0]):
+            return
+        # The overwriting rename of a local file system leaves the checksum file behind.
+        if is_instance_of(self._gateway, system, hadoop.ChecksumFileSystem):
+            moves.append(tuple(map(system.getChecksumFile, moves[0])))
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        for source, destination in moves:
+            hadoop.FileUtil.rename(system, source, destination, options)
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
@@ -141,20 +143,20 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new folder under `spark.checkpoint.dir` for intermediate results.
+    """A new folder for intermediate results, by default under `spark.checkpoint.dir`.
 
     Tables saved here cut lineage, outlive any executor and tell the optimizer their true size.
     The folder is removed at the end of a `with` block, or else when the application ends.
     """
 
-    def __init__(self, spark: SparkSession, label: str):
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
         self._spark = spark
-        self.path = f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
         self._system, self._own_folder = Files(spark)._locate(self.path)
         self._system.mkdirs(self._own_folder)
         self._system.deleteOnExit(self._own_folder)
 
-    def __enter__(self) -> Scratch:
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
@@ -167,6 +169,12 @@ class Scratch:
         df.write.parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
+    def save_apart(self, df: DataFrame, by: str) -> list[DataFrame]:
+        """Compute a table once and return a scan for each value of a column, without that column."""
+        path, reader = f"{self.path}/{uuid.uuid4().hex}", self._spark.read.schema(df.drop(by).schema)
+        df.write.partitionBy(by).parquet(path)
+        return [reader.parquet(f"{path}/{name}") for name in Files(self._spark).names(path) if "=" in name]
+
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute a table once, into scratch space that lasts as long as the application."""

@@ -9,21 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.columns import ROW_ORDER
-from vitrine.operators.skew import spread
+from vitrine.operators.skew import input_bytes, spread
 from vitrine.sources.tables import in_export_order
 from vitrine.storage import Files, Scratch
 
-DELIVERIES = 3
+FEWEST_DELIVERIES = 3
+# A larger table arrives in more deliveries, each of about this many stored bytes.
+DELIVERY_BYTES = 256 << 30
 
 
 class Replay:
     """Turns a table into a file stream, on which it arrives in consecutive ranges of the column `by`."""
 
-    def __init__(self, rows: DataFrame, by: str, deliveries: int = DELIVERIES):
+    def __init__(self, rows: DataFrame, by: str, deliveries: int | None = None):
         spark, rows = rows.sparkSession, rows.drop(ROW_ORDER)
+        deliveries = deliveries or max(FEWEST_DELIVERIES, input_bytes(rows) // DELIVERY_BYTES)
         self._files, self._folder = Files(spark), Scratch(spark, "replay").path
         bounds = rows.approxQuantile(by, [n / deliveries for n in range(deliveries)], 0.01)[1:]
-        number = sum(((F.col(by) > int(bound)).cast("int") for bound in bounds), F.lit(0))
+        number = F.size(F.filter(F.lit([*map(int, bounds)]).cast("array<long>"), lambda bound: F.col(by) > bound))
         divided = spread(rows, by).withColumn("delivery", number)
         divided.write.partitionBy("delivery").parquet(f"{self._folder}/pending")
         self._pending = [n for n in range(deliveries) if self._files.exists(self._staged(n))]
