@@ -171,9 +171,12 @@ def test_vocabularies(spark, vocabulary, expected):
     assert rewritten(spark, expected, cleaning.standardize, "c", vocabulary, "c") == expected
 
 
-def test_vocabulary_matching_needs_neither_python_nor_a_shuffle(spark):
-    plan = plan_of(cleaning.standardize(spark.range(9).selectExpr("string(id) AS c"), "c", SEX, "c"))
-    assert "Python" not in plan and "Exchange" not in plan
+def test_each_misspelling_is_scored_once_and_its_label_is_joined_without_a_shuffle(spark):
+    labelled = cleaning.standardize(spark.range(50_000).selectExpr("'Femle' || id % 2 AS c"), "c", SEX, "c")
+    plan = plan_of(labelled)
+    assert not any(node in plan for node in ("Python", "Exchange hashpartitioning", "array_max"))
+    assert spark.read.parquet(*labelled.inputFiles()).count() == 2
+    assert bag(labelled.groupBy("c").count()) == [("Female", 50_000)]
 
 
 @settings(database=None)

@@ -2,11 +2,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, bag, in_order, plan_of, table
+from tests.support import AS_IF_LARGE, bag, in_order, overridden, plan_of, table
 from vitrine.columns import ROW_ORDER, MissingColumnError, data_columns
 from vitrine.operators.lookups import JOIN_TYPES, keep_linked, lookup_join
-from vitrine.operators.skew import balanced_join, hot_keys, spread
-from vitrine.session import overridden
+from vitrine.operators.skew import balanced_join, hot_keys, narrowed_to, spread
 
 RECORDS = [("a", "x", "1"), ("a", None, "2"), (None, None, "3"), ("b", "y", "4")] + [("a", "x", "hot")] * 9
 LOOKUP = [("a", "x", "p"), ("a", "x", "p"), (None, None, "q"), ("c", None, "r")]
@@ -53,12 +52,14 @@ def test_repeated_parents_do_not_multiply_children(spark):
 @pytest.fixture
 def skewed(spark):
     """300,000 rows of which a third have the key 0, and a lookup with every key."""
-    facts = spark.range(300_000, numPartitions=32).selectExpr("IF(id % 3 = 0, 0, id) AS k")
+    facts = spark.range(300_000, numPartitions=32).selectExpr("id", "IF(id % 3 = 0, 0, id) AS k")
     return facts, spark.range(300_000).selectExpr("id AS k", "-id AS v")
 
 
-def test_a_hot_key_is_shared_among_tasks(spark, skewed):
+@pytest.mark.parametrize("clustered", [False, True])
+def test_a_hot_key_is_shared_among_tasks(spark, skewed, clustered):
     facts, lookup = skewed
+    facts = facts.repartition("k") if clustered else facts
     with overridden(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"}):
         assert len(hot_keys(facts, "k")) == 1
         joined = balanced_join(facts, lookup, "k").where("v = -k")
@@ -76,3 +77,9 @@ def test_only_scans_with_too_few_splits_are_spread(spark):
     if spark.sparkContext.defaultParallelism > 2:
         assert "Exchange" in plan_of(spread(rows, ROW_ORDER))
     assert "Exchange" not in plan_of(spread(spark.range(10**12).toDF(ROW_ORDER), ROW_ORDER))
+
+
+def test_stored_keys_are_thinned_out_at_the_scan_for_a_batch_too_large_to_broadcast(spark, as_if_large):
+    stored, arriving = spark.range(200_000), spark.range(199_000, 203_000)
+    kept = {row.id for row in narrowed_to(stored, arriving, ["id"]).collect()}
+    assert set(range(199_000, 200_000)) <= kept and len(kept) < 1100

@@ -19,7 +19,6 @@ ROW_BY_ROW = [
     cleaning.dynamic_properties,
     cleaning.normalize_timestamps,
     cleaning.split_collectors,
-    cleaning.standardize_sex,
     cleaning.trim_token,
     intake.audit_export_files,
     intake.read_partial_exports,

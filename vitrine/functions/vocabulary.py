@@ -1,8 +1,6 @@
 """Matching free text to a short controlled vocabulary, typos included.
 
-A vocabulary is a constant of the plan and scoring happens inside the JVM, only for cells that miss
-the exact lookup. There is no shuffle and no join, so a dominant value cannot skew anything, and
-the same expression works on streams.
+A vocabulary is a constant of the plan, and scoring happens inside the JVM.
 """
 
 from __future__ import annotations
@@ -116,8 +114,11 @@ def label_of(match: Column, vocabulary: Vocabulary) -> Column:
     return F.coalesce(F.get(accepted, 0).label, F.lit(vocabulary.fallback))
 
 
-def standard_label(spelled: Column, vocabulary: Vocabulary) -> Column:
-    """The label for a `spelling`; empty text stays empty."""
-    exact = _constant({"": "", **vocabulary.labels}, "map<string, string>")
-    closest = label_of(best_match(spelled, vocabulary), vocabulary)
-    return F.coalesce(F.try_element_at(exact, spelled), closest)
+def exact_label(spelled: Column, vocabulary: Vocabulary) -> Column:
+    """The label of a `spelling` that is a key, else null; empty text stays empty."""
+    return F.try_element_at(_constant({"": "", **vocabulary.labels}, "map<string, string>"), spelled)
+
+
+def closest_label(spelled: Column, vocabulary: Vocabulary) -> Column:
+    """The label for any other `spelling`. It is scored against every key, which is slow."""
+    return label_of(best_match(spelled, vocabulary), vocabulary)

@@ -1,4 +1,4 @@
-"""Row-by-row repairs. All of them are projections: none shuffles, and all work on streams."""
+"""Row-by-row repairs. All work on streams, and all but `standardize` are mere projections."""
 
 from __future__ import annotations
 
@@ -22,8 +22,10 @@ from vitrine.columns import (
 )
 from vitrine.functions import coordinates, dates, text, values
 from vitrine.functions.similarity import needed_in_common, similarity
-from vitrine.functions.vocabulary import Vocabulary, spelling, standard_label
+from vitrine.functions.vocabulary import Vocabulary, closest_label, exact_label, spelling
 from vitrine.operators.ordering import refine_order
+from vitrine.operators.skew import balanced_join
+from vitrine.storage import materialize
 
 
 def null_markers(df: DataFrame, markers: Collection[str] = text.MARKERS) -> DataFrame:
@@ -140,10 +142,19 @@ def pack_json(df: DataFrame, columns: Names, into: str) -> DataFrame:
 
 
 def standardize(df: DataFrame, column: str, vocabulary: Vocabulary, into: str) -> DataFrame:
-    """Map free text to the labels of a vocabulary, tolerating typos."""
+    """Map free text to the labels of a vocabulary, tolerating typos.
+
+    Each distinct misspelling is scored once, right away. Spark then knows how small the table of their
+    labels is and need not shuffle the rows to join it. On a stream, each misspelled cell is scored.
+    """
     require(df, column)
-    spelled = assign(df, {into: spelling(text_col(column))})
-    return assign(spelled, {into: standard_label(col(into), vocabulary)})
+    rows, spelled = df.withColumn("_spelled", spelling(text_col(column))), col("_spelled")
+    exact, closest = exact_label(spelled, vocabulary), closest_label(spelled, vocabulary)
+    if not df.isStreaming:
+        misses = rows.select(spelled).distinct().where(exact.isNull())
+        labels = materialize(misses.withColumn("_closest", closest), "spellings")
+        rows, closest = balanced_join(rows, labels, "_spelled", "left"), col("_closest")
+    return assign(rows, {into: F.coalesce(exact, closest)}).drop("_spelled", "_closest")
 
 
 def merge_similar(df: DataFrame, first: str, second: str, into: str, alike: int = 80) -> DataFrame:

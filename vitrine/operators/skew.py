@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.columns import Names, as_list, col, pick
+from vitrine.columns import ROW_ORDER, Names, as_list, col, pick
 
 SAMPLE_SHARE = 0.01
 # Roughly how much larger rows are in a shuffle than in a columnar file.
 STORED_TO_SHUFFLED = 8
 SMALLEST_USEFUL_TASK_BYTES = 128 << 10
+# A bitmap of key hashes has at most this many rows of 64 bits, whatever the data.
+BITMAP_WORDS = 1 << 22
 
 _HASH, _PIECES, _SALT = "_key_hash", "_key_pieces", "_salt"
 
@@ -62,11 +64,19 @@ def spread(df: DataFrame, by: str, bytes_per_task: int = SMALLEST_USEFUL_TASK_BY
 def narrowed_to(stored: DataFrame, arriving: DataFrame, keys: list[str]) -> DataFrame:
     """At least the stored rows that share a key with the arriving ones.
 
-    If only a little has arrived, the other rows are dropped as they are scanned and never shuffled.
+    If far less has arrived than is stored, nearly all other rows are dropped as they are scanned and never
+    shuffled: by the keys themselves if those can be broadcast, and else by a bitmap of their hashes.
     """
-    if fits_broadcast(arriving) and not fits_broadcast(stored):
+    if fits_broadcast(stored):
+        return stored
+    if fits_broadcast(arriving):
         return stored.join(pick(arriving, keys), keys, "semi")
-    return stored
+    if input_bytes(arriving) >= input_bytes(stored):
+        return stored
+    word, bit = F.pmod(F.shiftright(key_hash(keys), 6), BITMAP_WORDS), F.pmod(key_hash(keys), 64).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = arriving.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
+    return stored.join(F.broadcast(bitmap), (word == col("_word")) & (F.bit_get("_bits", bit) == 1), "semi")
 
 
 def key_hash(keys: Names) -> Column:
@@ -126,8 +136,10 @@ def _salted(
         marked = df.withColumn(_HASH, key_hash(keys)).join(F.broadcast(table), _HASH, "left")
         return marked.withColumn(_SALT, value).drop(_HASH, _PIECES)
 
-    # Unlike a random number, the partition number is the same when a lost task runs again.
+    # Unlike a random number, a row's hash and partition are the same when a lost task runs again.
+    hashable = [name for name, kind in left.dtypes if not re.search("map<|variant", kind)]
+    identity = [ROW_ORDER] if ROW_ORDER in left.columns else hashable
     return (
-        salt(left, F.spark_partition_id() % pieces),
+        salt(left, F.pmod(F.xxhash64(F.spark_partition_id(), *map(col, identity)), pieces)),
         salt(right, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
