@@ -8,14 +8,14 @@ from string import ascii_lowercase
 
 import pytest
 
-from tests.support import bag, cleaned, lowest_connected, raw_rows, table
+from tests.support import bag, cleaned, lowest_connected, overridden, raw_rows, table
 from vitrine.functions.similarity import score
 from vitrine.jobs import names
 from vitrine.operators import similarity_join
+from vitrine.operators import clusters
 from vitrine.operators.clusters import similarity_clusters
 from vitrine.operators.graph import connected_components, follow_chains
 from vitrine.operators.similarity_join import best_matches, similar_pairs
-from vitrine.session import overridden
 
 
 def all_similar(texts, threshold):
@@ -89,6 +89,20 @@ def test_masses_of_near_copies_cluster_as_if_every_pair_were_tried(spark):
     assert bag(similarity_clusters(table(spark, "word string", words), "word", 90, mass=50)) == bag(expected.items())
 
 
+def test_no_pairs_are_listed_inside_any_of_many_masses(spark, monkeypatch):
+    listed = []
+
+    def counted(search):
+        return lambda *given, **named: listed.append(pairs := search(*given, **named)) or pairs
+
+    for name in ("similar_pairs", "similar_across"):
+        monkeypatch.setattr(clusters, name, counted(getattr(clusters, name)))
+    words = [f"{letter * 25} {n:02}" for letter in "abcdefghijkl" for n in range(40)]
+    found = similarity_clusters(table(spark, "word string", words), "word", 90, mass=30)
+    assert bag(found) == [(word, word[:-2] + "00") for word in words]
+    assert all(pairs.isEmpty() for pairs in listed)
+
+
 def test_a_mass_with_too_many_pairs_to_list_is_one_cluster(spark):
     words = spark.range(100_000).selectExpr("format_string('the very same long name of a collector %05d', id) AS word")
     assert similarity_clusters(words, "word", 90).select("cluster").distinct().count() == 1

@@ -3,7 +3,8 @@
 Inside a mass of near copies almost every pair is similar, and listing them would be quadratic. As in
 Afforest (Sutton, Ben-Nun and Barak, 2018), such a mass is first connected by a few cheap links, here
 between alphabetical neighbours, reading forwards and backwards. The exact search then only has to
-look for the links that leave it.
+look for the links that leave it. Masses are numbered, and two of them meet in the search for the highest
+bit in which their numbers differ, so any number of masses takes only a logarithmic number of searches.
 """
 
 from __future__ import annotations
@@ -18,12 +19,10 @@ from vitrine.operators.groups import rank_in_groups
 from vitrine.operators.projection import stack
 from vitrine.operators.similarity_join import similar_across, similar_pairs
 from vitrine.operators.skew import balanced_join
-from vitrine.storage import Scratch, materialize
+from vitrine.storage import materialize
 
-# From this many texts on, a mass is worth a search of its own.
-MASS = 2000
-# Only the largest masses get one. Any others are left to the ordinary search.
-MOST_MASSES = 10
+# From this many texts on, a mass is worth keeping out of the ordinary search.
+MASS = 500
 # Masses are looked for only if that many texts begin, or end, with the same stretch of this length.
 SHARED_STRETCH = 10
 
@@ -31,23 +30,27 @@ SHARED_STRETCH = 10
 def similarity_clusters(df: DataFrame, column: str, threshold: int, mass: int = MASS) -> DataFrame:
     """Add each row's `cluster`, named by its lowest text. The column must be unique and not null."""
     rest, links = df.select(col(column).alias("text")), []
-    with Scratch(df.sparkSession, "clusters") as scratch:
-        for members in _masses(rest, threshold, mass):
-            rest = scratch.save(rest.join(members, "text", "anti"))
-            links += [members, similar_across(rest, members, "text", threshold).drop("score")]
-        links.append(similar_pairs(rest, "text", threshold).drop("score"))
+    members, masses = _masses(rest, threshold, mass)
+    if masses:
+        rest = materialize(rest.join(members, "text", "anti"), "loose-texts")
+        links += [members.select("text", "component"), similar_across(rest, members, "text", threshold).drop("score")]
+        for bit in range((masses - 1).bit_length()):
+            halves = members.withColumn("higher_bits", F.shiftright("mass", bit + 1))
+            low, high = (halves.where(F.bit_get("mass", F.lit(bit)) == side) for side in (0, 1))
+            links.append(similar_across(low, high, "text", threshold, within="higher_bits").drop("score"))
+    links.append(similar_pairs(rest, "text", threshold).drop("score"))
     linked = connected_components(stack(pairs.toDF("a", "b") for pairs in links), "a", "b")
     labelled = df.join(linked.toDF(column, "cluster"), column, "left")
     return labelled.withColumn("cluster", F.coalesce("cluster", col(column)))
 
 
-def _masses(texts: DataFrame, threshold: int, mass: int) -> list[DataFrame]:
-    """Large sets of texts that are known to be connected, each as rows of `text` and `component`."""
+def _masses(texts: DataFrame, threshold: int, mass: int) -> tuple[DataFrame | None, int]:
+    """The `text`, `component` and `mass` number of the members of large connected sets, and how many sets."""
     length = F.lit(SHARED_STRETCH)
     ends = texts.select("text", F.explode(F.array(F.left("text", length), F.right("text", length))).alias("stretch"))
     common = ends.groupBy("stretch").count().where(F.col("count") >= mass)
     if common.isEmpty():
-        return []
+        return None, 0
 
     spelled_both_ways = F.posexplode(F.array("text", F.reverse("text"))).alias("direction", "spelled")
     suspects = balanced_join(ends, common, "stretch", "semi").select("*", spelled_both_ways).distinct()
@@ -55,4 +58,6 @@ def _masses(texts: DataFrame, threshold: int, mass: int) -> list[DataFrame]:
     alike = materialize(neighbours.where(similarity(col("text"), col("previous")) >= threshold), "neighbours")
     runs = connected_components(alike, "text", "previous").toDF("text", "component")
     sizes = runs.groupBy("component").count().where(F.col("count") >= mass)
-    return [runs.where(F.col("component") == name) for name, _ in sizes.orderBy(F.desc("count")).take(MOST_MASSES)]
+    places = rank_in_groups(sizes.withColumn("all", F.lit(0)), "all", "component")
+    numbers = materialize(places.selectExpr("component", "position - 1 AS mass"), "masses")
+    return materialize(balanced_join(runs, numbers, "component"), "mass-members"), numbers.count()

@@ -35,7 +35,7 @@ def connected_components(links: DataFrame, a: str, b: str, chunk: int = LINKS_PE
         return pairs.mapInArrow(lambda batches: _merge_chunks(batches, chunk), pairs.schema)
 
     with Scratch(links.sparkSession, "components") as scratch:
-        pairs = links.select(col(a).alias("node"), col(b).alias("parent")).dropna().distinct()
+        pairs = links.select(col(a).alias("node"), col(b).alias("parent")).dropna()
         while True:
             pairs = scratch.save(merged_locally(pairs))
             lowest = scratch.save(

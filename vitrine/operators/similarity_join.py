@@ -47,10 +47,12 @@ def similar_pairs(
         return materialize(ordered, "pairs")
 
 
-def similar_across(left: DataFrame, right: DataFrame, column: str, threshold: int) -> DataFrame:
-    """All pairs of a `left` text `a` and a `right` text `b` whose `score` reaches the threshold."""
+def similar_across(
+    left: DataFrame, right: DataFrame, column: str, threshold: int, within: str | None = None
+) -> DataFrame:
+    """All pairs of a `left` text `a` and a `right` text `b`, equal in `within`, that reach the threshold `score`."""
     with Scratch(left.sparkSession, "similar") as scratch:
-        probes, index = (scratch.save(_describe(side, column)) for side in (left, right))
+        probes, index = (scratch.save(_describe(side, column, within)) for side in (left, right))
         pairs = _search(probes, index, threshold, CROWDED, scratch)
         return materialize(pairs.selectExpr("probe AS a", "indexed AS b", "score"), "pairs")
 
