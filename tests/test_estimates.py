@@ -10,11 +10,13 @@ from statistics import mean, median
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tests.odd_tables import made_tables
 from tests.support import bag, cleaned, in_order, raw_rows, table
 from vitrine.jobs import estimates, holdings, quality
 from vitrine.learning import clues
-from vitrine.learning.linkage import link_records
+from vitrine.learning.linkage import Field, link_records, near_dates
 from vitrine.operators.date_guessing import guess_dates
 from vitrine.operators.profile import frequent_values
 
@@ -170,23 +172,55 @@ def test_planted_duplicates_are_linked_and_nothing_else(spark):
     records |= {"sparse1": (people[0], None, None, None), "sparse2": (people[0], None, None, None)}
 
     rows = table(spark, "k string, w string, x string, y string, z string", [(k, *v) for k, v in records.items()])
-    linked = link_records(rows, "k", list("wxyz")).collect()
+    linked = link_records(rows, "k", dict.fromkeys("wxyz", Field())).collect()
     assert {row.k: row.group for row in linked} == expected
     assert all(0.9 <= row.match_probability <= 1 for row in linked)
 
 
+def test_sheets_with_typos_in_two_or_three_fields_are_linked_even_without_a_number(spark, data_dir, tmp_path):
+    chance, texts = random.Random(5), ["collector", "locality", "genus"]
+    complete = [s for s in raw_rows(data_dir, "herbarium_sheets") if all(cleaned(s[name]) for name in [*texts, "startar"])]
+    sheets = [{name: s[name] for name in [*texts, "specie", "startar", "startmanad", "startdag"]} for s in complete[:1500]]
+
+    def mistyped(text):
+        at = chance.choice([at for at, letter in enumerate(text) if letter.isalpha()])
+        return text[:at] + chance.choice(["", "q", "q" + text[at]]) + text[at + 1 :]
+
+    # Made-up second entries of the first sheets, and other plants from the same outings.
+    again = [s | {name: mistyped(s[name]) for name in chance.sample(texts, 2 + n % 2)} for n, s in enumerate(sheets[:200])]
+    others = [s | {"genus": "Alterum", "specie": "aliud"} for s in sheets[200:300]]
+    made = made_tables(tmp_path, herbarium_backlog=[s | {"herbarium_number": "s.n."} for s in sheets + again + others])
+    group = {row.row_id: row.group_row_id for row in estimates.link_backlog_duplicates(spark, made).collect()}
+    assert sum(group.get(n, n) == group.get(1500 + n) for n in range(1, 201)) >= 190
+    assert not any(group.get(n, n) == group.get(1500 + n) for n in range(201, 301))
+
+
+def test_dates_are_compared_as_dates(spark):
+    others = {"1950-05-10": True, "1950-12-05": True, "1950-05": True, "1950": True, "1960-05-12": False, "195": False}
+    rows = table(spark, "other string", others).withColumn("near", near_dates(F.lit("1950-05-12"), F.col("other")))
+    assert dict(in_order(rows)) == others
+
+
+def test_parishes_companions_and_whole_localities_are_clues(spark, tmp_path):
+    sheets = [{"collector": "A. Berg", "parish": f"p{n % 2}", "startar": str(1800 + n % 2 * 100)} for n in range(40)]
+    sheets += [{"collector": f"A. Berg & B. Mate{n % 2}", "country": f"c{n % 2}"} for n in range(40)]
+    sheets += [{"locality": f"lake shore, Town{n % 2}", "country": f"c{n % 2}"} for n in range(40)]
+    made = made_tables(tmp_path, herbarium_sheets=sheets)
+    assert [row[2] for row in bag(estimates.estimate_collecting_year(spark, made))[:40]] == [1800, 1900] * 20
+    assert [row[2] for row in bag(estimates.predict_missing_country(spark, made))[40:]] == ["c0", "c1"] * 40
+
+
 def test_linked_sheets_mostly_share_a_field_number_that_the_model_never_saw(spark, data_dir):
-    sheets = sorted(raw_rows(data_dir, "herbarium_sheets"), key=lambda sheet: -sheet["row_id"])
-    field_number = {cleaned(sheet["herbarium_number"]): cleaned(sheet["insamlingsnummer"]) for sheet in sheets}
-    linked = estimates.link_duplicate_specimens(spark, data_dir).where("catalogNumber <> group_number").collect()
-    pairs = [pair for row in linked if all(pair := (field_number[row.catalogNumber], field_number[row.group_number]))]
+    field_number = {s["row_id"]: cleaned(s["insamlingsnummer"]) for s in raw_rows(data_dir, "herbarium_sheets")}
+    linked = estimates.link_duplicate_specimens(spark, data_dir).where("row_id <> group_row_id").collect()
+    pairs = [pair for row in linked if all(pair := (field_number[row.row_id], field_number[row.group_row_id]))]
     # "s.n." (sine numero) says that a sheet has no field number.
     agreeing = [a == b for a, b in pairs if "s.n." not in (a, b)]
     assert len(agreeing) > 20 and mean(agreeing) > 0.99
 
 
 def test_linking_and_guessing_cope_with_odd_and_empty_tables(spark, odd_data_dir, empty_data_dir):
-    for job in (estimates.link_duplicate_specimens, quality.guess_free_form_dates):
+    for job in (estimates.link_duplicate_specimens, quality.guess_free_form_dates, quality.interpret_label_dates):
         assert job(spark, odd_data_dir).collect()
         assert not job(spark, empty_data_dir).collect()
 
@@ -209,6 +243,18 @@ def test_free_form_dates(spark):
         "2010-13-01": ("2010", "year", False),
         "before 2000": ("2000", "year", True),
         "09:36:49": (None, None, False),
+        "maybe 2005": ("2005", "year", True),
+        "marked 1999": ("1999", "year", False),
+        "decade 1990": ("1990", "year", True),
+        "insamlad i 1999": ("1999", "year", False),
+        "12 May 45": ("1945-05-12", "day", False),
+        "12/5 -07": ("2007-05-12", "day", False),
+        "20\xa0 IV 51": ("1951-04-20", "day", False),
+        "VII.1963": ("1963-07", "month", False),
+        "sep 66": ("1966-09", "month", False),
+        "20140500": ("2014-05", "month", False),
+        "17-30 augusti 1948": ("1948-08", "month", False),
+        "3 May": (None, None, False),
     }
     rows = table(spark, "g int, c string", [(1, text) for text in [*expected, "2020-01-01", None]])
     guessed = in_order(guess_dates(rows, "c", "g"), "c", "guessed_date", "precision", "hedged")

@@ -73,6 +73,15 @@ def guess_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return guesses.where(clean("typed_value").isNotNull()).drop("source_file")
 
 
+def interpret_label_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each collecting date as it was copied from a label: `12/5 -45`, `12.V.1945`, `ca. maj 1945`.
+
+    Whether the day or the month comes first is learnt for each register.
+    """
+    labels = read_table(spark, data_dir, "label_dates").drop(ROW_ORDER)
+    return guess_dates(labels.where(clean("label_date").isNotNull()), "label_date", "source_file", every_text=True)
+
+
 def vocabulary_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each typed sex and life stage is mapped, how often it occurs and how sure the match is."""
     animals = read_table(spark, data_dir, "zoology_specimens")

@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from vitrine.operators.skew import balanced_join
 from vitrine.storage import Scratch, materialize
@@ -89,24 +90,25 @@ def estimate_from_clues(
 ) -> DataFrame:
     """Learn from the `train` rows and estimate the fact for every row.
 
-    Each clue is a column or a combination of columns. Returns the row's id, `row_role`, `known`,
-    `estimate` and `risk`. A row without any familiar clue gets the estimate for all training rows.
+    Each clue is a column or a combination of columns, of which the first may be a list of values. Returns
+    the row's id, `row_role`, `known`, `estimate` and `risk`. A row without any familiar clue gets the
+    estimate for all training rows.
     """
     combinations = [(clue,) if isinstance(clue, str) else clue for clue in clues]
-    hashes = F.array(*(F.when(F.concat(*names).isNotNull(), F.xxhash64(*names)) for names in combinations))
+    hashes = F.concat(*(_hashed_clues(rows, kind, *names) for kind, names in enumerate(combinations)))
     role = role_of(F.col(known), F.col(row_id)).alias("row_role")
 
     with Scratch(rows.sparkSession, "clues") as scratch:
         examples = scratch.save(rows.select(row_id, role, F.col(known).alias("known"), hashes.alias("clues")))
         training = examples.where("row_role = 'train'")
         # The last kind has a single clue, which every row shares.
-        with_overall = F.posexplode(F.array_append("clues", F.lit(0).cast("bigint"))).alias("kind", "clue")
-        model = scratch.save(estimator(training.select("known", with_overall).dropna(subset="clue")))
+        with_overall = F.array_append("clues", F.expr(f"struct({len(combinations)} AS kind, 0L AS clue)"))
+        model = scratch.save(estimator(training.select("known", F.inline(with_overall))))
         usual, overall = _usual_risks(model, len(combinations))
         risk = (F.col("loss") + PRIOR_ROWS * F.get(F.lit(usual), "kind")) / (F.col("rows") - 1 + PRIOR_ROWS)
         offers = model.select("kind", "clue", F.struct(risk.alias("risk"), "kind", "estimate").alias("offer"))
 
-        mentions = examples.select(row_id, F.posexplode("clues").alias("kind", "clue")).dropna()
+        mentions = examples.select(row_id, F.inline("clues"))
         best = balanced_join(mentions, offers, ["kind", "clue"]).groupBy(row_id).agg(F.min("offer").alias("offer"))
         estimates = examples.join(best, row_id, "left").select(
             row_id,
@@ -118,6 +120,13 @@ def estimate_from_clues(
         return materialize(estimates, "estimates")
 
 
+def _hashed_clues(rows: DataFrame, kind: int, first: str, *others: str) -> Column:
+    """A row's clues of one kind: one for each value of the first column, unless another column is null."""
+    values = F.col(first) if isinstance(rows.schema[first].dataType, ArrayType) else F.array(first)
+    complete = F.filter(F.coalesce(values, F.array()), lambda value: F.concat(value, *others).isNotNull())
+    return F.transform(complete, lambda value: F.struct(F.lit(kind).alias("kind"), F.xxhash64(value, *others).alias("clue")))
+
+
 def _usual_risks(model: DataFrame, overall_kind: int) -> tuple[list[float], Column]:
     """The pooled risk of each kind of clue, and the estimate for all training rows as a constant."""
     pooled = F.try_divide(F.sum(F.col("loss").cast("decimal(28, 12)")).cast("double"), F.sum(F.col("rows") - 1))

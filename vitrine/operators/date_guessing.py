@@ -7,47 +7,64 @@ from pyspark.sql import functions as F
 
 from vitrine.columns import Names, as_list, col, computed_once
 from vitrine.functions.dates import parse_utc
-from vitrine.functions.text import first_match
+from vitrine.functions.text import first_match, tidy
 from vitrine.operators.skew import balanced_join
 from vitrine.storage import materialize
 
-# How each month starts in English, Swedish, German and French, and its Roman numeral.
+# Each month's names in English, Swedish, German and French. Their first three letters count too.
 MONTH_NAMES = (
-    ("jan", "i"), ("feb|fév", "ii"), ("mar|mär", "iii"), ("apr|avr", "iv"),
-    ("may|maj|mai", "v"), ("jun|juin", "vi"), ("jul|juil", "vii"), ("aug|aoû", "viii"),
-    ("sep", "ix"), ("oct|okt", "x"), ("nov", "xi"), ("dec|dez|déc", "xii"),
+    "january januari januar janvier",
+    "february februari februar février",
+    "march mars märz",
+    "april avril",
+    "may maj mai",
+    "june juni juin",
+    "july juli juillet",
+    "august augusti août",
+    "september septembre sept",
+    "october oktober octobre",
+    "november novembre",
+    "december dezember décembre",
 )
-# Words and marks that make a date a bound or an estimate.
-HEDGES = r"(?<!\p{L})(?:before|after|about|circa|ca|före|efter)(?!\p{L})|\?"
-# Two-digit years are taken to lie in the century that starts here, as POSIX has it.
-FIRST_SHORT_YEAR = 1969
+ROMAN_MONTHS = ("i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix", "x", "xi", "xii")
+# Words and marks that make a date a bound or an estimate, and a decade such as "1920s".
+HEDGES = r"(?<!\p{L})(?:before|after|about|around|circa|ca|maybe|decade|före|efter|omkring)(?!\p{L})|\?|\d{4}s"
+# By default a two-digit year is the latest one up to this that ends so.
+LATEST_YEAR = 2025
 
 _CLOCK = r"t?\d\d?:\d\d(?::\d\d(?:\.\d+)?)?(?: ?[ap]m)?(?:z|[+-]\d\d:?\d\d)?"
 _YEAR = r"(?<!\d)(?:1[6-9]|2[0-2])\d\d(?!\d)"
-_YEAR_LAST = r"\A\D*(\d\d?)\D+(\d\d?)\D+\d{4}"
-_SHORT_YEAR_LAST = r"\A\D*\d\d?\W+(?:\d\d?|\p{L}+)\W+(\d\d)\D*\z"
+_COMPACT = r"(?<!\d)(\d{4})(\d\d)(\d\d)(?!\d)"
+_DAY_RANGE = r"(?<![\d./-])\d\d? ?[-–] ?\d\d?(?=\.? \p{L}{3})"
+# A Roman numeral is a month only after a day number, or joined to a number by a date separator.
+_ROMAN = r"(?:(?<!\d)\d\d?[ ./-]+|\d[./-]|(?<!\p{L})(?=[ivx]+[./-] ?\d))([ivx]+)(?!\p{L})"
+_YEAR_LAST = r"\A\D*(\d\d?)[ ./-]+(\d\d?)[ ./-]+\d\d"
+_SHORT_YEAR_LAST = r"\A\D*(?:\d\d?\W+(?:\d\d?|\p{L}+)|\p{L}{3}\W+\d\d?)\W+(\d\d)\D*\z"
 
 
-def guess_dates(df: DataFrame, column: str, habits_by: Names) -> DataFrame:
-    """Guess the calendar date of each non-null text that does not parse; other rows are left out.
+def guess_dates(
+    df: DataFrame, column: str, habits_by: Names, every_text: bool = False, latest_year: int = LATEST_YEAR
+) -> DataFrame:
+    """Guess the calendar date of each non-null text that does not parse, or of `every_text`; other rows go.
 
     Adds `guessed_date` as a full or partial ISO date, its `precision` (`day`, `month`, `year` or null
     if there is no year to go by) and whether the text is `hedged`, as in "before 2000". Parts that
-    cannot be right are dropped instead of being bent into a date.
+    cannot be right are dropped instead of being bent into a date, and a range of days gives its month.
 
     Whether `03.04.2011` is in March or April is learnt for each `habits_by` group, from those of its
     values that can only be read one way. Without such evidence the day comes first.
     """
     keys, text = as_list(habits_by), col(column)
-    first, second = (first_match(text, _YEAR_LAST, group).cast("int") for group in (1, 2))
+    first, second = (first_match(tidy(column), _YEAR_LAST, group).cast("int") for group in (1, 2))
     habits = df.groupBy(*keys).agg((F.count_if(second > 12) > F.count_if(first > 12)).alias("_month_first"))
 
-    unread = materialize(df.where(text.isNotNull() & parse_utc(text).isNull()), "dates")
+    unread = materialize(df.where(text.isNotNull() & (F.lit(every_text) | parse_utc(text).isNull())), "dates")
     precision = "CASE length(guessed_date) WHEN 10 THEN 'day' WHEN 7 THEN 'month' WHEN 4 THEN 'year' END"
     return (
         balanced_join(unread, habits, keys, null_safe=True)
-        .withColumn("_words", F.regexp_replace(F.lower(text), _CLOCK, " "))
-        .withColumn("_parts", _ingredients(col("_words")))
+        .withColumn("_words", _date_words(tidy(column)))
+        .transform(computed_once, "_words")
+        .withColumn("_parts", _ingredients(col("_words"), latest_year))
         .transform(computed_once, "_parts")
         .withColumn("guessed_date", _best_reading(col("_parts"), col("_month_first")))
         .withColumns({"precision": F.expr(precision), "hedged": col("_words").rlike(HEDGES)})
@@ -55,17 +72,27 @@ def guess_dates(df: DataFrame, column: str, habits_by: Names) -> DataFrame:
     )
 
 
-def _ingredients(words: Column) -> Column:
+def _date_words(text: Column) -> Column:
+    """The text in lower case without clock times and ranges of days, and with `19450500` taken apart."""
+    return F.regexp_replace(F.regexp_replace(F.lower(text), f"{_CLOCK}|{_DAY_RANGE}", " "), _COMPACT, "$1-$2-$3")
+
+
+def _named_month(words: Column) -> Column:
+    # "jui" begins two French months and so names neither.
+    spellings = [sorted({*names.split(), *(name[:3] for name in names.split())} - {"jui"}) for names in MONTH_NAMES]
+    spelled = (F.when(words.rlike(rf"(?<!\p{{L}})(?:{'|'.join(own)})(?!\p{{L}})"), n) for n, own in enumerate(spellings, 1))
+    roman = F.array_position(F.lit([*ROMAN_MONTHS]), F.regexp_extract(words, _ROMAN, 1))
+    return F.coalesce(*spelled, F.nullif(roman, F.lit(0)).cast("int"))
+
+
+def _ingredients(words: Column, latest_year: int) -> Column:
     """The year, a month given as a word, and the first two small numbers, wherever they stand."""
-    month = F.coalesce(
-        *(
-            F.when(words.rlike(rf"(?<!\p{{L}})(?:{start}|{numeral}(?!\p{{L}}))"), number)
-            for number, (start, numeral) in enumerate(MONTH_NAMES, 1)
-        )
-    )
+    month = _named_month(words)
     numbers = F.regexp_extract_all(words, F.lit(r"(?<!\d)\d\d?(?!\d)"), 0).cast("array<int>")
-    short_year = first_match(words, _SHORT_YEAR_LAST, 1).cast("int")
-    full_year = FIRST_SHORT_YEAR + F.pmod(short_year - FIRST_SHORT_YEAR, F.lit(100))
+    # In "sep 66" the only number is too large for a day.
+    lone_year = F.when((F.size(numbers) == 1) & (F.get(numbers, 0) > 31) & month.isNotNull(), F.get(numbers, 0))
+    short_year = F.coalesce(first_match(words, _SHORT_YEAR_LAST, 1).cast("int"), lone_year)
+    full_year = latest_year - F.pmod(latest_year - short_year, F.lit(100))
     return F.struct(
         F.coalesce(first_match(words, _YEAR).cast("int"), full_year).alias("year"),
         words.rlike(rf"\A\D*{_YEAR}").alias("year_leads"),
