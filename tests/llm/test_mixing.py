@@ -5,10 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import frame, passed_through, prose, records, with_awkward_columns
-from tests.support import raw_rows
+from tests.support import overridden, raw_rows
 from vitrine.llm import jobs
 from vitrine.llm.mixing import apply_mix, plan_mix, word_count
-from vitrine.session import overridden
 
 DOCS = "doc_id long, source string, text string"
 WEIGHTS = "source string, weight double"
