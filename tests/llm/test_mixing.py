@@ -63,6 +63,11 @@ def test_odd_rows_and_used_up_sources_under_any_partitioning(spark):
     assert Counter((row["text"], row["taken"]) for row in plan) == Counter((row["text"], row["taken"]) for row in again)
 
 
+def test_the_share_of_a_source_without_words_goes_to_the_others(spark):
+    docs = frame(spark, DOCS, [(1, "a", prose(1, 50)), (2, "b", None), (3, "c", prose(2, 70))])
+    assert_budgets_are_met(records(plan_mix(docs, jobs.rotating_weights(docs), word_count(F.col("text")))), records(docs))
+
+
 def test_the_mix_repeats_whole_epochs_and_ends_after_a_word(spark):
     docs = frame(spark, DOCS, [(1, "a", " one\ttwo \n three four "), (2, "b", "unweighted"), (3, "a", None)])
     plan = plan_mix(docs, frame(spark, WEIGHTS, [("a", 1.0), ("absent", 5.0)]), word_count(F.col("text")), total=11)

@@ -106,12 +106,15 @@ def _targets(range_sizes: DataFrame, weights: DataFrame, total: float | None, ma
     sources = materialize(sizes.join(positive.agg(F.sum("weight").alias("weight")), "source", "left"), "mix-sources")
     weight, supply = F.coalesce("weight", F.lit(0)).cast("double"), F.col("source_size") * max_epochs
 
-    share, known_spent = F.lit(0.0), -1
+    share, known = F.lit(0.0), -1
     while True:
         used_up = share > supply
-        everything, spent, open_weight = sources.agg(
-            F.sum("source_size"), F.sum(F.when(used_up, supply).otherwise(0)), F.sum(F.when(~used_up, weight))
+        everything, spent, open_weight, exhausted = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(used_up, supply).otherwise(0)),
+            F.sum(F.when(~used_up, weight)),
+            F.count_if(used_up),
         ).first()
-        if not open_weight or spent <= known_spent:
+        if not open_weight or exhausted <= known:
             return sources.select("source", "source_size", F.least(share, supply.cast("double")).alias("target"))
-        share, known_spent = weight * float((everything if total is None else total) - spent) / open_weight, spent
+        share, known = weight * float((everything if total is None else total) - spent) / open_weight, exhausted
