@@ -71,6 +71,7 @@ EXPECTED = {
     publishing.occurrence_index: publishing_sql.MUSEUM_INDEX,
     publishing.published_term_audit: publishing_sql.TERM_MISFITS,
     publishing.publishable_specimens: publishing_sql.PUBLISHABLE_SPECIMENS,
+    publishing.trace_source_rows: publishing_sql.ROW_OUTCOMES,
     loading.write_delimited: loading_sql.WRITTEN_FIELDS,
     loading.load_new_keys: loading_sql.SHEET_REGISTER,
     loading.load_new_keys_into_database: loading_sql.SHEET_REGISTER,

@@ -159,13 +159,13 @@ _CRYPTOGAM_ROWS = {
     "fungi": _cryptogams("fungi", "HB-Fungi"),
     "mosses": _cryptogams("mosses", "HB-Bryophytes", "HB", "urn:example:bryophytes", "Plantae"),
 }
-_SHEET_ROWS = {
+SHEET_ROWS = {
     "vascular_plants": _sheets("NOT TRUE", "HB", "VascularPlants", "urn:example:hb"),
     "pollen": _sheets("TRUE", "MUS", "POLLENREFERENCE", ""),
 }
 
 ALGAE, FUNGI, MOSSES = map(_output, _CRYPTOGAM_ROWS.values())
-VASCULAR_PLANTS, POLLEN = map(_output, _SHEET_ROWS.values())
+VASCULAR_PLANTS, POLLEN = map(_output, SHEET_ROWS.values())
 PLANT_FOSSILS = _output(_finished_fossils(_PLANT_ROWS))
 ANIMAL_FOSSILS = _output(_finished_fossils(_ANIMAL_RECORDS))
 FISH = _output(_animals("fish", "MUS-Fish", "created_date", _VERTEBRATE_PLACES) + _NUMBERED)
@@ -201,7 +201,7 @@ _OCCURRENCES = _stacked(
 ROUTED_SHEETS = f"""
 SELECT dataset, row_id, {sql.published("COLUMNS(* EXCLUDE (dataset, row_id))")} FROM (
     SELECT dataset, row_id, occurrenceID, scientificName, eventDate, verbatimLatitude, verbatimLongitude, locality
-    FROM ({_stacked(_SHEET_ROWS)}))
+    FROM ({_stacked(SHEET_ROWS)}))
 """
 
 CRYPTOGAM_MEDIA = f"""
@@ -217,7 +217,7 @@ HERBARIUM_MEDIA = f"""
 SELECT dataset, occurrenceID, '{_SERVER}fbo&id=' || webb_file_ref_large AS identifier,
     {sql.published("imaged_by")} AS creator, {_LICENSE}
 FROM (SELECT * FROM {_raw("herbarium_images")} {sql.first_per("webb_file_ref_large")})
-JOIN (SELECT DISTINCT dataset, occurrenceID, catalogNumber FROM ({_stacked(_SHEET_ROWS)}))
+JOIN (SELECT DISTINCT dataset, occurrenceID, catalogNumber FROM ({_stacked(SHEET_ROWS)}))
     ON catalogNumber = coalesce(herbarienummer, 'nan')
 WHERE webb_file_ref_large IS NOT NULL
 """
@@ -301,3 +301,46 @@ SELECT dataset, occurrenceID, {sql.published("min(eventDate)")} AS eventDate,
 FROM first_rows LEFT JOIN ({CRYPTOGAM_MEDIA}) USING (dataset, occurrenceID)
 GROUP BY dataset, occurrenceID
 """
+
+_MULTIPLIED = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, row_id, occurrenceID, count(*) AS n FROM ({rows}) GROUP BY ALL"
+    for name, rows in (_CRYPTOGAM_ROWS | SHEET_ROWS).items()
+)
+ROW_OUTCOMES = f"""
+WITH codes(dataset, code) AS (
+    VALUES ('fish', 'MUS-Fish'), ('herptiles', 'MUS-Herps'), ('invertebrates', 'EVmain'),
+        ('invertebrate_types', 'EVtype'), ('birds', 'Birds'), ('mammals', 'Mammals')
+), assigned AS (
+    SELECT 'cryptogam_specimens' AS source_table, row_id,
+        if(source_file IN ('algae', 'fungi', 'mosses'), source_file, NULL) AS dataset FROM cryptogam_specimens
+    UNION ALL SELECT 'herbarium_sheets', row_id,
+        if(contains(herbarium, 'Pollensamlingen'), 'pollen', 'vascular_plants') FROM herbarium_sheets
+    UNION ALL SELECT 'fossil_records', row_id,
+        if(source_file IN ('animal_fossils', 'plant_fossils'), source_file, NULL) FROM fossil_records
+    UNION ALL SELECT 'zoology_specimens', row_id, dataset FROM zoology_specimens LEFT JOIN codes ON source_file = dataset
+), numbered AS (
+    SELECT source_file AS dataset, row_id, 'PAL' AS code, if(source_file = 'plant_fossils', catalogue_id,
+        last_value(catalogue_id IGNORE NULLS) OVER (PARTITION BY source_file ORDER BY row_id)) AS number
+    FROM {_raw("fossil_records")}
+    UNION ALL SELECT dataset, row_id, code, catalog_number
+    FROM {_raw("zoology_specimens")} JOIN codes ON source_file = dataset
+), records AS (
+    SELECT dataset, row_id, code, number,
+        if(code = 'PAL' OR dataset = 'herptiles', {sql.tidy("'MUS:' || code || ':' || coalesce(number, 'nan')")},
+            'MUS:' || code || ':' || {sql.tidy("number")}) AS occurrenceID,
+        if(dataset = 'animal_fossils', min(row_id) OVER (PARTITION BY dataset, number), row_id) AS record
+    FROM numbered WHERE number IS NOT NULL OR dataset = 'plant_fossils'
+), placed AS (
+    SELECT *, 1 AS n, first(row_id) OVER rivals AS kept FROM records
+    WINDOW rivals AS (
+        PARTITION BY dataset, occurrenceID, if(code IN ('Birds', 'Mammals', 'PAL'), 0, row_id)
+        ORDER BY if(dataset = 'animal_fossils', number, ''), row_id)
+    QUALIFY first({sql.tidy("number")}) OVER rivals <> ''
+    UNION ALL BY NAME SELECT *, row_id AS record, row_id AS kept FROM ({_MULTIPLIED})
+)
+SELECT source_table, row_id, dataset,
+    CASE WHEN dataset IS NULL THEN 'no_dataset' WHEN kept IS NULL THEN 'no_number' WHEN kept <> record THEN 'repeat'
+        WHEN record <> row_id THEN 'folded' ELSE 'published' END AS outcome,
+    occurrenceID, kept AS kept_row_id, if(outcome = 'published', n, 0) AS output_rows
+FROM assigned LEFT JOIN placed USING (dataset, row_id)
+"""

@@ -19,7 +19,7 @@ _SELECTING_STEPS = (steps.select_matched_string, steps.drop_matched_string)
 def trace_rows(plan: DatasetPlan, stamp: str) -> DataFrame:
     """Say what becomes of each row that the dataset selects, by its source filter and leading pattern steps.
 
-    `stamp` is a source column that is unique and rises in export order. Returns it with:
+    `stamp` is a source column that identifies a row. Returns it with:
 
     - `outcome`: `dropped` if a filter removes the row, its record or the one kept in its place; `repeat`
       if another is kept under its key; `folded` if it continues a record; else `published`.
@@ -56,7 +56,7 @@ def trace_rows(plan: DatasetPlan, stamp: str) -> DataFrame:
 
 def _redirected(rows: DataFrame, reaching: DataFrame, keys: list[str], stamp: str) -> DataFrame:
     """Point `kept` at the first of its key among the rows that reach a step, or at nothing if it does not."""
-    members = reaching.select(col(stamp).alias("kept"), F.struct(*map(col, keys)).alias("key"))
-    firsts = members.groupBy("key").agg(F.min("kept").alias("first"))
-    moves = balanced_join(members, firsts, "key").drop("key")
+    members = reaching.select(col(stamp).alias("kept"), F.struct(*map(col, keys)).alias("key"), ROW_ORDER)
+    firsts = members.groupBy("key").agg(F.min_by("kept", ROW_ORDER).alias("first"))
+    moves = balanced_join(members, firsts, "key").select("kept", "first")
     return balanced_join(rows, moves, "kept", "left").selectExpr("row", "record", "first AS kept")
