@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Hashable, Mapping
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,11 +29,19 @@ def build_session(name: str = "vitrine", settings: Mapping[str, str] | None = No
 
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster with the caller's settings and these on top; the caller's is untouched."""
+    side = _companion(spark, tuple(sorted(settings.items())))
+    present, wanted = side.conf.getAll, spark.conf.getAll | dict(settings)
+    for name in present.keys() - wanted.keys():
+        side.conf.unset(name)
+    for name, value in wanted.items() - present.items():
+        side.conf.set(name, value)
+    return side
+
+
+@lru_cache(maxsize=32)
+def _companion(spark: SparkSession, purpose: Hashable) -> SparkSession:
+    """Reused, because setting up a session takes longer than many a job."""
     side = spark.newSession()
-    inherited = side.conf.getAll
-    for name, value in (spark.conf.getAll | dict(settings)).items():
-        if inherited.get(name) != value:
-            side.conf.set(name, value)
     # PySpark makes whichever session creates a table the active one, which must stay the caller's.
     side.createDataFrame = spark.createDataFrame
     return side
