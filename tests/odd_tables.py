@@ -90,7 +90,8 @@ def made_tables(target, **rows):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     for name in TABLES:
         stamped = [{"row_id": number, "source_file": "made"} | row for number, row in enumerate(rows.get(name, ()), 1)]
-        pq.write_table(pa.Table.from_pylist(stamped, pq.read_schema(f"{source}/{name}.parquet")), target / f"{name}.parquet")
+        schema = pq.read_schema(f"{source}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(stamped, schema), target / f"{name}.parquet")
     return str(target)
 
 

@@ -118,7 +118,8 @@ def test_a_file_with_line_breaks_inside_quotes_is_read_by_many_tasks(spark, tmp_
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "130"}):
         rows = read_delimited(spark, str(tmp_path / "one.csv"), skip=[5, 20])
     found = rows.withColumn("task", F.spark_partition_id()).collect()
-    assert sorted(row[:4] for row in found) == sorted((*row, int(row[0])) for row in records if row[0] not in ("5", "20"))
+    wanted = [(*record, int(record[0])) for record in records if record[0] not in ("5", "20")]
+    assert sorted(row[:4] for row in found) == sorted(wanted)
     assert len({row.task for row in found}) > 4
 
 

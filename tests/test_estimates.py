@@ -179,15 +179,15 @@ def test_planted_duplicates_are_linked_and_nothing_else(spark):
 
 def test_sheets_with_typos_in_two_or_three_fields_are_linked_even_without_a_number(spark, data_dir, tmp_path):
     chance, texts = random.Random(5), ["collector", "locality", "genus"]
-    complete = [s for s in raw_rows(data_dir, "herbarium_sheets") if all(cleaned(s[name]) for name in [*texts, "startar"])]
-    sheets = [{name: s[name] for name in [*texts, "specie", "startar", "startmanad", "startdag"]} for s in complete[:1500]]
+    complete = [s for s in raw_rows(data_dir, "herbarium_sheets") if all(cleaned(s[n]) for n in [*texts, "startar"])]
+    sheets = [{n: s[n] for n in [*texts, "specie", "startar", "startmanad", "startdag"]} for s in complete[:1500]]
 
     def mistyped(text):
         at = chance.choice([at for at, letter in enumerate(text) if letter.isalpha()])
         return text[:at] + chance.choice(["", "q", "q" + text[at]]) + text[at + 1 :]
 
     # Made-up second entries of the first sheets, and other plants from the same outings.
-    again = [s | {name: mistyped(s[name]) for name in chance.sample(texts, 2 + n % 2)} for n, s in enumerate(sheets[:200])]
+    again = [s | {n: mistyped(s[n]) for n in chance.sample(texts, 2 + at % 2)} for at, s in enumerate(sheets[:200])]
     others = [s | {"genus": "Alterum", "specie": "aliud"} for s in sheets[200:300]]
     made = made_tables(tmp_path, herbarium_backlog=[s | {"herbarium_number": "s.n."} for s in sheets + again + others])
     group = {row.row_id: row.group_row_id for row in estimates.link_backlog_duplicates(spark, made).collect()}

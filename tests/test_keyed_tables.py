@@ -129,10 +129,12 @@ def test_the_database_decides_what_is_skipped_or_coerced(spark, connect):
 def test_a_later_row_is_stored_if_earlier_ones_are_refused_and_a_hot_key_stays_split(spark, connect, monkeypatch):
     monkeypatch.setattr(database, "ROWS_PER_KEY", 5)
     in_order, insert = [], DatabaseTable._inserted
-    monkeypatch.setattr(DatabaseTable, "_inserted", lambda own, rows: in_order.append(rows.count()) or insert(own, rows))
+    monkeypatch.setattr(DatabaseTable, "_inserted", lambda own, df: in_order.append(df.count()) or insert(own, df))
     execute(connect, "CREATE TABLE t (k INTEGER UNIQUE, name TEXT NOT NULL)")
-    offered = [("7", None), ("7", "second"), ("007", "third")] + [("1", None)] * 300 + [("01", f"n{n}") for n in range(300)]
-    report = DatabaseTable(connect, "t", "k", "sqlite", connections=2).insert_new(table(spark, "k string, name string", offered))
+    offered = [("7", None), ("7", "second"), ("007", "third")]
+    offered += [("1", None)] * 300 + [("01", f"n{n}") for n in range(300)]
+    stored = DatabaseTable(connect, "t", "k", "sqlite", connections=2)
+    report = stored.insert_new(table(spark, "k string, name string", offered))
     assert report.rows_inserted == 2 and sum(in_order) == 13
     assert bag(execute(connect, "SELECT * FROM t")) == [(1, "n0"), (7, "second")]
 

@@ -39,7 +39,8 @@ TABLES = {
         "herbarienummer webb_file_ref_large", ("S2", "x"), (" s1", "x"), ("S9", "x"), ("S9", "x"), ("NA", "y")
     ),
     "fossil_records": rows_of(
-        "source_file catalogue_id", *(("animal_fossils", number) for number in (None, "F1", "NA", "F1 ", None, "F1", " "))
+        "source_file catalogue_id",
+        *(("animal_fossils", number) for number in (None, "F1", "NA", "F1 ", None, "F1", " ")),
     ),
     "cryptogam_specimens": rows_of(
         "source_file registreringsnummer_text katalog_id",
@@ -49,7 +50,11 @@ TABLES = {
     "cryptogam_names": rows_of("namn_id namn", (10, "Ulva")),
     "cryptogam_determinations": rows_of(
         "registreringsnummer artnamn_med_auktor aartal",
-        *(("A1", "New", "1990"), ("A1", "Old", "1950.0"), ("A1", "New", "1990"), ("A1", "Undated", "?"), ("Z", "X", None)),
+        ("A1", "New", "1990"),
+        ("A1", "Old", "1950.0"),
+        ("A1", "New", "1990"),
+        ("A1", "Undated", "?"),
+        ("Z", "X", None),
     ),
 }
 

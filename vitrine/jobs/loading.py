@@ -59,7 +59,8 @@ def load_new_keys(
     a Parquet table in the output folder. A `DatabaseTable` with the columns of `REGISTER_TABLE` is written
     in transactions of its batch size, 1,000 rows by default.
     """
-    table = table or InsertOnlyTable(spark, output_folder(spark, output_dir, "register"), "catalogNumber", SHEET_REGISTER)
+    if table is None:
+        table = InsertOnlyTable(spark, output_folder(spark, output_dir, "register"), "catalogNumber", SHEET_REGISTER)
     sheets = select_clean(read_table(spark, data_dir, "herbarium_sheets"), "*", catalogNumber="herbarium_number")
     early = sheets.where(F.col("source_file").isin("sheets_4", "sheets_5"))
     for number, offered in enumerate([early, sheets, sheets], 1):

@@ -314,7 +314,8 @@ def publishable_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     # The three recipes differ only in constants, so one pass with each row's own code serves them all.
     codes = {spec["dataset"]: spec[CORE]["defaults"]["collectionCode"] for spec in cryptogams.DATASETS}
     code = F.coalesce(*(F.when(F.col("source_file") == name, value) for name, value in codes.items()))
-    specimens = tables("cryptogam_specimens").where(F.col("source_file").isin(*codes)).withColumn("collectionCode", code)
+    specimens = tables("cryptogam_specimens").where(F.col("source_file").isin(*codes))
+    specimens = specimens.withColumn("collectionCode", code)
     core = cryptogams.ALGAE[CORE]
     constants = {name: value for name, value in core["defaults"].items() if name != "collectionCode"}
     spec = cryptogams.ALGAE | {CORE: core | {"extract": {"table": "specimens"}, "defaults": constants}}

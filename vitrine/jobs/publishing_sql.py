@@ -317,7 +317,8 @@ WITH codes(dataset, code) AS (
         if(contains(herbarium, 'Pollensamlingen'), 'pollen', 'vascular_plants') FROM herbarium_sheets
     UNION ALL SELECT 'fossil_records', row_id,
         if(source_file IN ('animal_fossils', 'plant_fossils'), source_file, NULL) FROM fossil_records
-    UNION ALL SELECT 'zoology_specimens', row_id, dataset FROM zoology_specimens LEFT JOIN codes ON source_file = dataset
+    UNION ALL SELECT 'zoology_specimens', row_id, dataset
+        FROM zoology_specimens LEFT JOIN codes ON source_file = dataset
 ), numbered AS (
     SELECT source_file AS dataset, row_id, 'PAL' AS code, if(source_file = 'plant_fossils', catalogue_id,
         last_value(catalogue_id IGNORE NULLS) OVER (PARTITION BY source_file ORDER BY row_id)) AS number

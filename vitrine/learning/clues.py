@@ -124,7 +124,8 @@ def _hashed_clues(rows: DataFrame, kind: int, first: str, *others: str) -> Colum
     """A row's clues of one kind: one for each value of the first column, unless another column is null."""
     values = F.col(first) if isinstance(rows.schema[first].dataType, ArrayType) else F.array(first)
     complete = F.filter(F.coalesce(values, F.array()), lambda value: F.concat(value, *others).isNotNull())
-    return F.transform(complete, lambda value: F.struct(F.lit(kind).alias("kind"), F.xxhash64(value, *others).alias("clue")))
+    hashes = F.transform(complete, lambda value: F.xxhash64(value, *others))
+    return F.transform(hashes, lambda clue: F.struct(F.lit(kind).alias("kind"), clue.alias("clue")))
 
 
 def _usual_risks(model: DataFrame, overall_kind: int) -> tuple[list[float], Column]:

@@ -80,7 +80,8 @@ def _date_words(text: Column) -> Column:
 def _named_month(words: Column) -> Column:
     # "jui" begins two French months and so names neither.
     spellings = [sorted({*names.split(), *(name[:3] for name in names.split())} - {"jui"}) for names in MONTH_NAMES]
-    spelled = (F.when(words.rlike(rf"(?<!\p{{L}})(?:{'|'.join(own)})(?!\p{{L}})"), n) for n, own in enumerate(spellings, 1))
+    patterns = (rf"(?<!\p{{L}})(?:{'|'.join(own)})(?!\p{{L}})" for own in spellings)
+    spelled = (F.when(words.rlike(pattern), number) for number, pattern in enumerate(patterns, 1))
     roman = F.array_position(F.lit([*ROMAN_MONTHS]), F.regexp_extract(words, _ROMAN, 1))
     return F.coalesce(*spelled, F.nullif(roman, F.lit(0)).cast("int"))
 

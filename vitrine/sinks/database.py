@@ -146,7 +146,8 @@ class DatabaseTable(KeyedTable):
 
         def try_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(connect()) as connection:
-                for piece in (batch.slice(at, batch_size) for batch in batches for at in range(0, len(batch), batch_size)):
+                pieces = (batch.slice(at, batch_size) for batch in batches for at in range(0, len(batch), batch_size))
+                for piece in pieces:
                     if _would_insert(connection, statement, values := _rows_of(piece.select(names))):
                         yield piece.filter([_would_insert(connection, statement, [row]) for row in values])
 
@@ -230,7 +231,8 @@ def _commit_batch(connection: Any, statement: str, rows: list[tuple], warnings_q
             events = [{"kind": _INSERTED, "message": "", "n": cursor.rowcount}]
             if warnings_query:
                 cursor.execute(warnings_query)
-                events += [{"kind": f"{level} {code}", "message": text, "n": 1} for level, code, text in cursor.fetchall()]
+                for level, code, text in cursor.fetchall():
+                    events.append({"kind": f"{level} {code}", "message": text, "n": 1})
             connection.commit()
         except Exception:
             connection.rollback()

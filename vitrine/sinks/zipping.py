@@ -66,7 +66,8 @@ def deflate_lines(lines: DataFrame, header: bytes) -> DataFrame:
                 if size >= enough:
                     break
             deflated = b"".join([*pieces, deflater.flush()])
-            yield pa.record_batch({"checksum": [checksum], "size": [size], "packed": [len(deflated)], "deflated": [deflated]})
+            member = {"checksum": checksum, "size": size, "packed": len(deflated), "deflated": deflated}
+            yield pa.RecordBatch.from_pylist([member])
 
     return lines.mapInArrow(deflate, "checksum long, size long, packed long, deflated binary")
 

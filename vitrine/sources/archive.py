@@ -109,7 +109,7 @@ def _members(file: dict) -> Iterator[dict[str, Opener]]:
 def _read_table(stored: DataFrame, homes: dict[str, str], layout: _Layout) -> DataFrame:
     if absent := [name for name in layout.locations if name not in homes]:
         raise FileNotFoundError(f"The archive lacks {absent[0]}, which its descriptor lists")
-    wanted = {name: homes[name] for name in layout.locations}
+    wanted, width = {name: homes[name] for name in layout.locations}, max(layout.columns.values()) + 1
     work = stored.where(F.col("path").isin(*set(wanted.values())))
     if "content" not in stored.columns:
         places = stored.sparkSession.createDataFrame(pa.table({"path": [*wanted.values()], "member": [*wanted]}))
@@ -120,7 +120,7 @@ def _read_table(stored: DataFrame, homes: dict[str, str], layout: _Layout) -> Da
             with _members(file) as members:
                 for name in [file["member"]] if "member" in file else wanted.keys() & members:
                     records = (fields for _, fields in numbered_records(members[name](), layout.dialect, name))
-                    for cells in as_columns(islice(records, layout.header_lines, None), max(layout.columns.values()) + 1):
+                    for cells in as_columns(islice(records, layout.header_lines, None), width):
                         yield pa.record_batch({term: cells[index] for term, index in layout.columns.items()})
 
     return work.mapInArrow(read_members, text_schema(layout.columns))

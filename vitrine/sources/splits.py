@@ -70,8 +70,12 @@ def map_splits(
             file = first["file"][0].as_py()
             whole = file["file_block_length"] == file["file_size"]
             split = Split(_plain_path(file["file_path"]), file["file_block_start"], whole)
-            texts = (b"\n".join([*batch["line"].to_numpy(zero_copy_only=False), b""]) for batch in chain([first], batches))
-            yield from read(split, chain.from_iterable(text.splitlines(keepends=True) for text in texts))
+            yield from read(split, chain.from_iterable(map(_lines, chain([first], batches))))
             deque(islice(batches, _BATCHES_WORTH_DRAINING), maxlen=0)
 
     return in_session(spark, lines.mapInArrow(run, schema))
+
+
+def _lines(batch: pa.RecordBatch) -> list[bytes]:
+    """Give the lines their line feeds back, and cut them after lone carriage returns too."""
+    return b"\n".join([*batch["line"].to_numpy(zero_copy_only=False), b""]).splitlines(keepends=True)
