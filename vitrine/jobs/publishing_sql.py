@@ -336,7 +336,8 @@ WITH codes(dataset, code) AS (
     WINDOW rivals AS (
         PARTITION BY dataset, occurrenceID, if(code IN ('Birds', 'Mammals', 'PAL'), 0, row_id)
         ORDER BY if(dataset = 'animal_fossils', number, ''), row_id)
-    QUALIFY first({sql.tidy("number")}) OVER rivals <> ''
+    -- Birds are filtered before they are tidied, so a number of white space stays.
+    QUALIFY first({sql.tidy("number")}) OVER rivals <> '' OR dataset = 'birds'
     UNION ALL BY NAME SELECT *, row_id AS record, row_id AS kept FROM ({_MULTIPLIED})
 )
 SELECT source_table, row_id, dataset,
