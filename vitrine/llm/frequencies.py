@@ -74,10 +74,11 @@ def _parcels(piece: int, shingles: np.ndarray, counts: np.ndarray, buckets: int)
     homes = (shingles % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(homes, kind="stable")
     homes, shingles, counts = homes[order], shingles[order], counts[order]
-    return [
-        {"piece": piece, "bucket": homes[run.start], "shingles": shingles[run].tobytes(), "counts": counts[run].tobytes()}
-        for run in _runs(homes)
-    ]
+    return [{"piece": piece, "bucket": homes[run.start]} | _packed(shingles[run], counts[run]) for run in _runs(homes)]
+
+
+def _packed(shingles: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
+    return {"shingles": shingles.tobytes(), "counts": counts.tobytes()}
 
 
 def _add_up(parcels: pa.Table) -> pa.Table:
@@ -89,8 +90,5 @@ def _add_up(parcels: pa.Table) -> pa.Table:
     totals[order] = np.repeat(np.add.reduceat(counts[order], starts), np.diff(starts, append=len(order)))
     shingles, senders, totals = (values[totals > 1] for values in (shingles, senders, totals))
     addresses = parcels.select(["piece", "bucket"]).to_pylist()
-    answers = [
-        addresses[senders[run.start]] | {"shingles": shingles[run].tobytes(), "counts": totals[run].tobytes()}
-        for run in _runs(senders)
-    ]
+    answers = [addresses[senders[run.start]] | _packed(shingles[run], totals[run]) for run in _runs(senders)]
     return pa.Table.from_pylist(answers, _PARCEL_LAYOUT)

@@ -20,22 +20,16 @@ from pyspark.sql import functions as F
 
 from vitrine.columns import col
 from vitrine.llm.rows import document_key, lookup, packed, unpacked, workspace
-from vitrine.llm.shingles import (
-    count_unshared,
-    overlap,
-    rarest_first_prefixes,
-    share_every_prefix,
-    with_sets,
-    with_witnesses,
-)
+from vitrine.llm.shingles import count_unshared, overlap, rarest_first_prefixes, with_sets, with_witnesses
 from vitrine.operators.graph import connected_components
 from vitrine.operators.projection import stack
-from vitrine.operators.skew import balanced_join
+from vitrine.operators.skew import balanced_join, input_bytes
 from vitrine.storage import Scratch, materialize
 
 # Pivot rounds go on while lists hold more open pairs per entry than this, and a round still settles a tenth.
 OPEN_PAIRS_PER_ENTRY = 16
 SLOWEST_SHRINKAGE = 0.9
+LINK_BYTES_PER_TASK = 4 << 20
 
 
 def jaccard_groups(
@@ -74,7 +68,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group of `jaccard_groups`, with all its columns: that with the smallest id."""
     leaders = _leaders(docs, width, threshold, orders, id_column, text_column).where("key = leader").select("key")
-    rows = packed(docs, key=document_key(id_column, text_column)).join(leaders, "key", "semi")
+    # One shuffle by key serves both the join and the choice among repeated rows.
+    rows = packed(docs, key=document_key(id_column, text_column)).join(leaders.hint("merge"), "key", "semi")
     repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
     return unpacked(rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1"))
 
@@ -84,7 +79,7 @@ def _leaders(docs: DataFrame, width: int, threshold: float, orders: int, id_colu
     if width < 1 or orders < 1 or not 0 < threshold <= 1:
         raise ValueError("width and orders must be at least 1, and the threshold above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    texts = docs.select(document_key(id_column, text_column).alias("key"), col(text_column).cast("string").alias("text"))
+    texts = docs.select(document_key(id_column, text_column), col(text_column).cast("string")).toDF("key", "text")
 
     with workspace(docs.sparkSession, "jaccard-join") as scratch:
         rows, unshared = _survey(texts, width, ratio, scratch)
@@ -121,6 +116,12 @@ def _reaches(ratio: Fraction, common: Column, both_sizes: Column) -> Column:
     return common.cast("long") * (ratio.numerator + ratio.denominator) >= both_sizes.cast("long") * ratio.numerator
 
 
+def _united(links: list[DataFrame]) -> DataFrame:
+    """Links lie in many tiny files. The more of them a task merges at once, the fewer passes are needed."""
+    stored = stack(links)
+    return connected_components(stored.coalesce(input_bytes(stored) // LINK_BYTES_PER_TASK + 1), "a", "b")
+
+
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup(rows, labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
@@ -140,7 +141,7 @@ class _PrefixJoin:
             central = F.min(F.struct("unshared", "node", "size", "rest", "component")).alias("other")
             stars = lookup(lists, self._save(lists.where("NOT majority").groupBy("shingle").agg(central)), "shingle")
             links.append(self._verified(stars))
-            labels = connected_components(stack(links), "a", "b")
+            labels = _united(links)
             # A pivot has now met every member of its list and leaves it.
             remaining = stars.where("node <> other.node").drop("other", "component", "majority")
             lists, entries, pairs = self._still_open(self._save(_labelled(remaining, labels)))
@@ -149,7 +150,7 @@ class _PrefixJoin:
             before = pairs
         if not pairs or (last := self._verified(self._across_components(lists))).isEmpty():
             return labels
-        return connected_components(stack([*links, last]), "a", "b")
+        return _united([*links, last])
 
     def _still_open(self, entries: DataFrame) -> tuple[DataFrame, int, float]:
         """The lists that span several components, with the largest one's members marked as `majority`.
@@ -193,7 +194,8 @@ class _PrefixJoin:
         candidates = self._save(proposed.selectExpr("other.node AS a", "node AS b").distinct())
 
         a, b = F.col("of_a"), F.col("of_b")
-        survivors = self._save(self._with(candidates, "prefixes").where(share_every_prefix(a, b)).select("a", "b"))
+        in_every_order = ~F.array_contains(F.zip_with(a, b, lambda x, y: F.arrays_overlap(x, y)), False)
+        survivors = self._save(self._with(candidates, "prefixes").where(in_every_order).select("a", "b"))
 
         similar = _reaches(self._ratio, overlap(a, b), (F.length(a).cast("long") + F.length(b)) / 8)
         return self._save(self._with(survivors, "shingles").where(similar).select("a", "b"))

@@ -61,10 +61,10 @@ def with_sets(texts: DataFrame, width: int, threshold: Fraction, orders: int) ->
 
     def describe(shingles: np.ndarray) -> tuple:
         length = _prefix_length(len(shingles), threshold)
-        prefixes = [np.sort(shingles * factor)[:length].astype(np.int32).tobytes() for factor in permutations]
+        prefixes = [np.sort(shingles * factor)[:length].astype(np.int32) for factor in permutations]
         return len(shingles), shingles.tobytes(), prefixes
 
-    return _described(texts, width, describe, "size long, shingles binary, prefixes array<binary>")
+    return _described(texts, width, describe, "size long, shingles binary, prefixes array<array<int>>")
 
 
 def rarest_first_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -73,7 +73,7 @@ def rarest_first_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     `rest` counts the set's shingles from this one on, and `unshared` those that no other set has.
     """
 
-    def describe(own: pa.Table, rows: np.ndarray, shingles: np.ndarray, frequencies: np.ndarray) -> dict[str, np.ndarray]:
+    def describe(own: pa.Table, rows: np.ndarray, shingles: np.ndarray, frequencies: np.ndarray) -> dict:
         nodes, sizes, shared = own["node"].to_numpy(), own["size"].to_numpy(), np.bincount(rows, minlength=len(own))
         # Unshared shingles come first, so only what they leave of a prefix is filled with shared ones.
         room = _prefix_length(sizes, threshold) - (sizes - shared)
@@ -89,19 +89,8 @@ def rarest_first_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
             "unshared": (sizes - shared)[rows],
         }
 
-    return describe_shared(sets.drop("prefixes"), describe, "shingle long, node long, size long, rest long, unshared long")
-
-
-def share_every_prefix(first: Column, second: Column) -> Column:
-    """Whether two sets' `prefixes` have a shingle in common under each of their orders."""
-
-    def share(a: bytes, b: bytes) -> bool:
-        return not set(memoryview(a).cast("i")).isdisjoint(memoryview(b).cast("i"))
-
-    def judge(of_a: pa.Array, of_b: pa.Array) -> pa.Array:
-        return pa.array([all(map(share, a, b)) for a, b in zip(of_a.to_pylist(), of_b.to_pylist())], pa.bool_())
-
-    return F.arrow_udf(judge, "boolean")(first, second)
+    columns = "shingle long, node long, size long, rest long, unshared long"
+    return describe_shared(sets.drop("prefixes"), describe, columns)
 
 
 def overlap(first: Column, second: Column) -> Column:
