@@ -7,7 +7,7 @@ import pytest
 from tests.llm.support import TEXTS, frame, passed_through, prose, records, with_awkward_columns, words
 from tests.support import lowest_connected, raw_rows
 from vitrine.llm import jaccard_join, jobs
-from vitrine.llm.jaccard_join import drop_near_duplicates, jaccard_groups
+from vitrine.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_groups, jaccard_links
 
 
 def shingles(text, width):
@@ -15,15 +15,18 @@ def shingles(text, width):
     return {tuple(tokens[at : at + width]) for at in range(max(len(tokens) - width + 1, bool(tokens)))}
 
 
-def brute_force(texts, width=5, percent=80):
+def every_link(texts, width=5, percent=80):
     sets = {number: {hash(shingle) for shingle in shingles(text, width)} for number, text in texts.items()}
-    links = [
-        (a, b)
-        for (a, x), (b, y) in combinations(sets.items(), 2)
+    return {
+        (a, b): common / (len(x) + len(y) - common)
+        for (a, x), (b, y) in combinations(sorted(sets.items()), 2)
         if (common := len(x & y)) and 100 * common >= percent * (len(x) + len(y) - common)
-    ]
-    lowest = lowest_connected(links)
-    return {number: (len(own), lowest.get(number, number)) for number, own in sets.items()}
+    }
+
+
+def brute_force(texts, width=5, percent=80):
+    lowest = lowest_connected(every_link(texts, width, percent))
+    return {number: (len(shingles(text, width)), lowest.get(number, number)) for number, text in texts.items()}
 
 
 def grouped(result):
@@ -61,10 +64,18 @@ def test_chains_borderline_pairs_and_odd_texts_equal_brute_force(spark):
 def test_other_settings_equal_brute_force_where_every_shingle_is_common(spark):
     draw, pool = random.Random(2), words("few", 26)
     texts = {number: " ".join(draw.sample(pool, draw.randint(3, 12))) for number in range(200)}
-    result = jaccard_groups(frame(spark, TEXTS, texts.items()), width=1, threshold=0.55, orders=2)
+    result = jaccard_groups(frame(spark, TEXTS, texts.items()), JoinSettings(width=1, threshold=0.55, orders=2))
     assert grouped(result) == brute_force(texts, 1, 55)
 
 
+def test_every_link_between_different_sets_can_be_listed(spark):
+    draw = random.Random(4)
+    texts = {n: " ".join(edited(words(n % 3, 90), draw, n % 4 + 1, [f"w{n}"])) for n in range(120)}
+    links, members = jaccard_links(frame(spark, TEXTS, [*texts.items(), (500, texts[4].upper()), (501, None)]))
+    assert {(a, b): similarity for a, b, similarity in links.collect()} == every_link(texts) != {}
+    assert dict(members.collect()) == {number: number for number in texts} | {500: 4}
+
+
 def test_a_mass_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch):
     compared, attach = [], jaccard_join._PrefixJoin._with
 
@@ -83,14 +94,15 @@ def test_one_row_of_each_group_stays_even_if_ids_repeat_or_are_null(spark):
     a, b, c = (prose(seed, 40) for seed in "abc")
     rows = [(5, a), (5, a), (7, a + " more"), (None, a), (5, b), (None, c), (None, c), (8, None), (9, None), (9, None)]
     kept = records(drop_near_duplicates(with_awkward_columns(frame(spark, TEXTS, rows), "repeat", "size")))
-    assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter([(5, a), (5, b), (None, c), (8, None), (9, None)])
+    expected = [(5, a), (5, b), (None, c), (8, None), (9, None)]
+    assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(expected)
     assert passed_through(kept)
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert jaccard_groups(frame(spark, TEXTS, []), orders=1).count() == 0
+    assert jaccard_groups(frame(spark, TEXTS, []), JoinSettings(orders=1)).count() == 0
 
 
-def test_a_threshold_of_zero_is_refused(spark):
+def test_a_threshold_of_zero_is_refused():
     with pytest.raises(ValueError, match="threshold"):
-        jaccard_groups(frame(spark, TEXTS, []), threshold=0)
+        JoinSettings(threshold=0)

@@ -13,18 +13,19 @@ Three things keep the work in proportion to the corpus, and none of them can los
 """
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.columns import col
-from vitrine.llm.rows import document_key, lookup, packed, unpacked, workspace
+from vitrine.llm.rows import document_key, kept, lookup, packed, unpacked, workspace
 from vitrine.llm.shingles import count_unshared, overlap, rarest_first_prefixes, with_sets, with_witnesses
 from vitrine.operators.graph import connected_components
 from vitrine.operators.projection import stack
 from vitrine.operators.skew import balanced_join, input_bytes
-from vitrine.storage import Scratch, materialize
+from vitrine.storage import Scratch
 
 # Pivot rounds go on while lists hold more open pairs per entry than this, and a round still settles a tenth.
 OPEN_PAIRS_PER_ENTRY = 16
@@ -32,83 +33,106 @@ SLOWEST_SHRINKAGE = 0.9
 LINK_BYTES_PER_TASK = 4 << 20
 
 
-def jaccard_groups(
-    docs: DataFrame,
-    *,
-    width: int = 5,
-    threshold: float = 0.8,
-    orders: int = 3,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """Group the documents that are linked, directly or through others, by a Jaccard similarity >= threshold.
+@dataclass(frozen=True)
+class JoinSettings:
+    """What links two documents: a Jaccard similarity of their sets that reaches the `threshold`.
 
     Words are separated by ASCII white space, with A to Z lower-cased. A document's set is its distinct
     runs of `width` words, or all its words as one shingle if it has fewer; shingles compare by 64-bit
     hash. `orders` counts the global orders, rarest-first included; it affects speed only.
+    """
+
+    width: int = 5
+    threshold: float = 0.8
+    orders: int = 3
+    id_column: str = "doc_id"
+    text_column: str = "text"
+
+    def __post_init__(self):
+        if self.width < 1 or self.orders < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("width and orders must be at least 1, and the threshold above 0 and at most 1")
+
+    @property
+    def ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
+    @property
+    def key(self) -> Column:
+        return document_key(self.id_column, self.text_column)
+
+
+def jaccard_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """Group the documents that are linked, directly or through others.
 
     Returns for every input row `doc_id`, `n_shingles`, `component_id` (the smallest id in its group) and
     `component_size` (rows). A null or wordless text has an empty set and links with no other document.
     Rows that share an id but not a text are separate documents, and a null id sorts last. Other columns
     are ignored, and an empty table gives no rows.
     """
-    return _leaders(docs, width, threshold, orders, id_column, text_column).selectExpr(
+    return _leaders(docs, settings).selectExpr(
         "key.id AS doc_id", "size AS n_shingles", "leader.id AS component_id", "members AS component_size"
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame,
-    *,
-    width: int = 5,
-    threshold: float = 0.8,
-    orders: int = 3,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
+def jaccard_links(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> tuple[DataFrame, DataFrame]:
+    """List every link between different sets, and which documents have each set.
+
+    The links are `doc_a` < `doc_b`, the smallest ids of two sets, and their `similarity`. The second table
+    gives the `doc_id` of every row with words that smallest id, as `representative_id`. Odd rows are treated
+    as in `jaccard_groups`. Unlike the groups, the links in a mass of near copies grow with its square.
+    """
+    with workspace(docs.sparkSession, "jaccard-join") as scratch:
+        rows, classes, join = _prepared(docs, settings, scratch)
+        links = join.all_links()
+        for side in "ab":
+            links = balanced_join(links, classes.selectExpr(f"node AS {side}", f"key AS key_{side}"), side)
+        links = links.selectExpr("least(key_a, key_b).id AS doc_a", "greatest(key_a, key_b).id AS doc_b", "similarity")
+        members = balanced_join(rows, classes.selectExpr("fingerprint", "key.id AS representative_id"), "fingerprint")
+        members = members.selectExpr("key.id AS doc_id", "representative_id")
+        return kept(docs.sparkSession, links, "jaccard-links"), kept(docs.sparkSession, members, "jaccard-members")
+
+
+def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep one row of each group of `jaccard_groups`, with all its columns: that with the smallest id."""
-    leaders = _leaders(docs, width, threshold, orders, id_column, text_column).where("key = leader").select("key")
+    leaders = _leaders(docs, settings).where("key = leader").select("key")
     # One shuffle by key serves both the join and the choice among repeated rows.
-    rows = packed(docs, key=document_key(id_column, text_column)).join(leaders.hint("merge"), "key", "semi")
+    rows = packed(docs, key=settings.key).join(leaders.hint("merge"), "key", "semi")
     repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
     return unpacked(rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1"))
 
 
-def _leaders(docs: DataFrame, width: int, threshold: float, orders: int, id_column: str, text_column: str) -> DataFrame:
-    """Per row: its `key`, its set's `size`, and the `leader` (smallest key) and `members` of its group."""
-    if width < 1 or orders < 1 or not 0 < threshold <= 1:
-        raise ValueError("width and orders must be at least 1, and the threshold above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    texts = docs.select(document_key(id_column, text_column), col(text_column).cast("string")).toDF("key", "text")
+def _prepared(docs: DataFrame, settings: JoinSettings, scratch: Scratch) -> tuple[DataFrame, DataFrame, "_PrefixJoin"]:
+    """All rows, the first row of each class of equal sets, and the join over the classes that may have links."""
+    width, ratio = settings.width, settings.ratio
+    texts = docs.select(settings.key, col(settings.text_column).cast("string")).toDF("key", "text")
+    with workspace(docs.sparkSession, "witnesses") as temporary:
+        rows = temporary.save(with_witnesses(texts.withColumn("node", F.monotonically_increasing_id()), width, ratio))
+        rows, unshared = scratch.save(rows.drop("shingles", "piece")), scratch.save(count_unshared(rows))
 
+    classes = scratch.save(
+        rows.where("size > 0")
+        .groupBy("fingerprint")
+        .agg(F.min(F.struct("key", "node", "size")).alias("first"), F.count("*").alias("members"))
+        .select("fingerprint", "first.*", "members")
+    )
+    shareable = F.col("size") - F.col("unshared")
+    contenders = classes.join(unshared, "node").where(_reaches(ratio, shareable, F.col("size") + shareable))
+    # Of rows that repeat id and text, any one will do.
+    contending = lookup(texts, scratch.save(contenders.select("key", "node")), "key").dropDuplicates(["node"])
+    sets = scratch.save(with_sets(contending.drop("key"), width, ratio, settings.orders - 1))
+    return rows, classes, _PrefixJoin(sets, ratio, scratch)
+
+
+def _leaders(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Per row: its `key`, its set's `size`, and the `leader` (smallest key) and `members` of its group."""
     with workspace(docs.sparkSession, "jaccard-join") as scratch:
-        rows, unshared = _survey(texts, width, ratio, scratch)
-        filled = rows.where("size > 0")
-        classes = scratch.save(
-            filled.groupBy("fingerprint")
-            .agg(F.min(F.struct("key", "node", "size")).alias("first"), F.count("*").alias("members"))
-            .select("fingerprint", "first.*", "members")
-        )
-        shareable = F.col("size") - F.coalesce("unshared", F.lit(0))
-        contenders = classes.join(unshared, "node", "left").where(_reaches(ratio, shareable, F.col("size") + shareable))
-        # Of rows that repeat id and text, any one will do.
-        contending = lookup(texts, scratch.save(contenders.select("key", "node")), "key").dropDuplicates(["node"])
-        sets = scratch.save(with_sets(contending.drop("key"), width, ratio, orders - 1))
-
-        labels = _PrefixJoin(sets, ratio, scratch).components()
-        classes = scratch.save(_labelled(classes, labels))
+        rows, classes, join = _prepared(docs, settings, scratch)
+        classes = scratch.save(_labelled(classes, join.components()))
         groups = classes.groupBy("component").agg(F.min("key").alias("leader"), F.sum("members").alias("members"))
         led = balanced_join(classes.select("fingerprint", "component"), groups, "component")
-        grouped = balanced_join(filled, led, "fingerprint").select("key", "size", "leader", "members")
+        grouped = balanced_join(rows.where("size > 0"), led, "fingerprint").select("key", "size", "leader", "members")
         alone = rows.where("size = 0").selectExpr("key", "size", "key AS leader", "1L AS members")
-        return materialize(grouped.union(alone), "jaccard-groups")
-
-
-def _survey(texts: DataFrame, width: int, ratio: Fraction, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Give each row a `node` number, and count per node the witnesses that no other row has."""
-    with workspace(texts.sparkSession, "witnesses") as temporary:
-        rows = temporary.save(with_witnesses(texts.withColumn("node", F.monotonically_increasing_id()), width, ratio))
-        return scratch.save(rows.drop("shingles", "piece")), scratch.save(count_unshared(rows))
+        return kept(docs.sparkSession, grouped.union(alone), "jaccard-groups")
 
 
 def _reaches(ratio: Fraction, common: Column, both_sizes: Column) -> Column:
@@ -132,11 +156,12 @@ class _PrefixJoin:
     def __init__(self, sets: DataFrame, ratio: Fraction, scratch: Scratch):
         self._sets, self._ratio, self._save = sets, ratio, scratch.save
 
+    def all_links(self) -> DataFrame:
+        return self._verified(self._across_components(self._inverted_lists()))
+
     def components(self) -> DataFrame:
         """The `component` of every `node` that has a link."""
-        lists = self._save(rarest_first_prefixes(self._sets, self._ratio))
-        lists = lists.withColumns({"component": F.col("node"), "majority": F.lit(False)})
-        links, before = [], math.inf
+        lists, links, before = self._inverted_lists(), [], math.inf
         while True:
             central = F.min(F.struct("unshared", "node", "size", "rest", "component")).alias("other")
             stars = lookup(lists, self._save(lists.where("NOT majority").groupBy("shingle").agg(central)), "shingle")
@@ -152,6 +177,10 @@ class _PrefixJoin:
             return labels
         return _united([*links, last])
 
+    def _inverted_lists(self) -> DataFrame:
+        lists = self._save(rarest_first_prefixes(self._sets, self._ratio))
+        return lists.withColumns({"component": F.col("node"), "majority": F.lit(False)})
+
     def _still_open(self, entries: DataFrame) -> tuple[DataFrame, int, float]:
         """The lists that span several components, with the largest one's members marked as `majority`.
 
@@ -197,8 +226,11 @@ class _PrefixJoin:
         in_every_order = ~F.array_contains(F.zip_with(a, b, lambda x, y: F.arrays_overlap(x, y)), False)
         survivors = self._save(self._with(candidates, "prefixes").where(in_every_order).select("a", "b"))
 
-        similar = _reaches(self._ratio, overlap(a, b), (F.length(a).cast("long") + F.length(b)) / 8)
-        return self._save(self._with(survivors, "shingles").where(similar).select("a", "b"))
+        measured = self._with(survivors, "shingles").select(
+            "a", "b", overlap(a, b).alias("common"), ((F.length(a).cast("long") + F.length(b)) / 8).alias("sizes")
+        )
+        links = measured.where(_reaches(self._ratio, F.col("common"), F.col("sizes")))
+        return self._save(links.selectExpr("a", "b", "common / (sizes - common) AS similarity"))
 
     def _with(self, pairs: DataFrame, column: str) -> DataFrame:
         """Add a column of both sets. A pivot or outsider, `a`, may have any number of partners."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.columns import Names, as_list, col
-from vitrine.operators.skew import balanced_join
+from vitrine.operators.skew import balanced_join, fits_broadcast
 from vitrine.session import side_session
 from vitrine.storage import Scratch
 
@@ -53,9 +53,14 @@ def workspace(spark: SparkSession, label: str) -> Scratch:
     return Scratch(side_session(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}), label)
 
 
+def kept(spark: SparkSession, result: DataFrame, label: str) -> DataFrame:
+    """Store a result so that it outlasts its workspace, and return it in the caller's session."""
+    return Scratch(spark, label).save(result)
+
+
 def lookup(rows: DataFrame, stored: DataFrame, on: Names, how: str = "inner", most: int = BROADCAST_ROWS) -> DataFrame:
-    """Join a stored table of narrow rows: by broadcast if it counts few enough, else with hot keys salted."""
-    if stored.count() <= most:
+    """Join a stored table of narrow rows: by broadcast if it is small enough, else with hot keys salted."""
+    if fits_broadcast(stored) or stored.count() <= most:
         return rows.join(F.broadcast(stored), as_list(on), how)
     return balanced_join(rows, stored, on, how)
 

@@ -102,7 +102,8 @@ def overlap(first: Column, second: Column) -> Column:
     def count(of_a: pa.Array, of_b: pa.Array) -> pa.Array:
         return pa.array(map(common, of_a, of_b), pa.int64())
 
-    return F.arrow_udf(count, "long")(first, second)
+    # The flag stops the optimizer from counting each pair twice, in a filter and in a projection.
+    return F.arrow_udf(count, "long").asNondeterministic()(first, second)
 
 
 def _prefix_length(size: int | np.ndarray, threshold: Fraction) -> int | np.ndarray:
