@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import frame, passed_through, prose, records, with_awkward_columns
 from tests.support import overridden, raw_rows
 from vitrine.llm import jobs
-from vitrine.llm.mixing import apply_mix, plan_mix, word_count
+from vitrine.llm.mixing import mix_documents, plan_mix, word_count
 
 DOCS = "doc_id long, source string, text string"
 WEIGHTS = "source string, weight double"
@@ -33,7 +33,8 @@ def assert_budgets_are_met(plan, docs):
         sizes[doc["source"]] += size_of(doc["text"])
     ordered = sorted(sizes, key=lambda source: (source is None, source))
     targets = reshared_targets(sizes, {source: place % 3 + 1 for place, source in enumerate(ordered)})
-    assert Counter((row["doc_id"], row["size"]) for row in plan) == Counter((d["doc_id"], size_of(d["text"])) for d in docs)
+    counted = Counter((doc["doc_id"], size_of(doc["text"])) for doc in docs)
+    assert Counter((row["doc_id"], row["size"]) for row in plan) == counted
     for row in plan:
         source = row["source"]
         assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(float(targets[source]), rel=1e-12))
@@ -50,8 +51,8 @@ def test_the_job_meets_every_budget_to_the_word(spark, data_dir):
 
 def test_odd_rows_and_used_up_sources_under_any_partitioning(spark):
     rows = [(number, "big", prose(number, 40 + number)) for number in range(60)]
-    rows += [(100 + number, source, prose(number, 300)) for number, source in enumerate(["Z", "é", "\U0001d49c", None] * 2)]
-    rows += [(200, "empty", None), (201, "empty", " \t\n"), (202, "", "one two\x0bthree"), (203, "long", prose(0, 9000))]
+    rows += [(100 + n, source, prose(n, 300)) for n, source in enumerate(["Z", "é", "\U0001d49c", None] * 2)]
+    rows += [(200, "bare", None), (201, "bare", " \t\n"), (202, "", "one two\x0bthree"), (203, "long", prose(0, 9000))]
     rows += [(None, "big", "a b"), (None, "big", "c d e"), rows[5], (6, "big", "same id")]
     docs = with_awkward_columns(frame(spark, DOCS, rows), "Size", "taken", "offset")
     weights = jobs.rotating_weights(docs)
@@ -65,18 +66,19 @@ def test_odd_rows_and_used_up_sources_under_any_partitioning(spark):
 
 def test_the_share_of_a_source_without_words_goes_to_the_others(spark):
     docs = frame(spark, DOCS, [(1, "a", prose(1, 50)), (2, "b", None), (3, "c", prose(2, 70))])
-    assert_budgets_are_met(records(plan_mix(docs, jobs.rotating_weights(docs), word_count(F.col("text")))), records(docs))
+    plan = plan_mix(docs, jobs.rotating_weights(docs), word_count(F.col("text")))
+    assert_budgets_are_met(records(plan), records(docs))
 
 
 def test_the_mix_repeats_whole_epochs_and_ends_after_a_word(spark):
     docs = frame(spark, DOCS, [(1, "a", " one\ttwo \n three four "), (2, "b", "unweighted"), (3, "a", None)])
-    plan = plan_mix(docs, frame(spark, WEIGHTS, [("a", 1.0), ("absent", 5.0)]), word_count(F.col("text")), total=11)
-    assert sorted((row["epoch"], row["taken"], row["text"]) for row in records(apply_mix(plan))) == [
-        (0, 4, " one\ttwo \n three four "),
-        (1, 4, " one\ttwo \n three four "),
-        (2, 3, " one\ttwo \n three"),
+    weights = frame(spark, WEIGHTS, [("a", 1.0), ("absent", 5.0)])
+    assert sorted(map(tuple, mix_documents(docs.withColumn("n_chars", F.lit(99)), weights, total=11).collect())) == [
+        (1, "a", " one\ttwo \n three", 16),
+        (1, "a", " one\ttwo \n three four ", 99),
+        (1, "a", " one\ttwo \n three four ", 99),
     ]
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
-    assert apply_mix(plan_mix(frame(spark, DOCS, []), frame(spark, WEIGHTS, []), word_count(F.col("text")))).count() == 0
+    assert mix_documents(frame(spark, DOCS, []), frame(spark, WEIGHTS, [])).count() == 0

@@ -23,30 +23,59 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def plan_mix(
-    docs: DataFrame,
-    weights: DataFrame,
-    size: Column,
-    *,
-    total: float | None = None,
-    max_epochs: int = 3,
-    seed: int = 0,
-    id_column: str = "doc_id",
-    source_column: str = "source",
-) -> DataFrame:
+def plan_mix(docs: DataFrame, weights: DataFrame, size: Column, **settings) -> DataFrame:
     """Decide how many tokens of each document the mix takes.
 
     `weights` has the columns `source` and `weight`, and `size` counts a document's tokens. Sources
     share `total` tokens (by default as many as there are) by weight. None gives more than `max_epochs`
-    times its size; what it cannot give is shared among the others in the same way.
+    (3) times its size; what it cannot give is shared among the others in the same way.
 
     Adds `size`, `source_size`, the source's `target` and the tokens `taken`, repeats included. For each
-    source these add up to the rounded target. The result depends on the seed, not on partitioning.
+    source these add up to the rounded target. The result depends on the `seed`, not on partitioning.
+    `id_column` and `source_column` are further settings.
 
     Null is a source like any other. A source without a positive weight gives nothing, and weights of a
     source listed twice add up. A null or negative size counts as 0. Rows with equal or null ids are
     separate documents, taken in the order of their content. An empty table gives an empty plan.
     """
+    plan = _planned(docs, weights, size, **settings)
+    return unpacked(plan, **{name: F.col(name) for name in ("size", "source_size", "target", "taken")})
+
+
+def mix_documents(
+    docs: DataFrame, weights: DataFrame, *, text_column: str = "text", length_column: str = "n_chars", **settings
+) -> DataFrame:
+    """The mix itself, by `plan_mix` with these settings and words as tokens, in the columns of `docs`.
+
+    A document appears once for each epoch that reaches it, and not at all if it has no words. At most one
+    row per source, where its budget ends, has its text cut after a word; `length_column`, if there is
+    one, then follows the text.
+    """
+    text, words = F.col("row")[text_column], F.col("words")
+    copies = (
+        _planned(docs, weights, word_count(col(text_column)), **settings)
+        .where("taken > 0")
+        .withColumn("before", F.explode(F.expr("sequence(0L, taken - 1, size)")))
+        .withColumn("words", F.expr("int(least(size, taken - before))"))
+    )
+    opening = F.array_join(F.slice(F.split(text, F.lit(_WORD_END), words + 1), 1, words), "")
+    cut = F.col("row").withField(quoted(text_column), opening)
+    if length_column in docs.columns:
+        cut = cut.withField(quoted(length_column), F.length(opening).cast(docs.schema[length_column].dataType))
+    return unpacked(copies.withColumn("row", F.when(words < F.col("size"), cut).otherwise(F.col("row"))))
+
+
+def _planned(
+    docs: DataFrame,
+    weights: DataFrame,
+    size: Column,
+    *,
+    total: float | None = None,
+    max_epochs: int = 3,
+    seed: int = 0,
+    id_column: str = "doc_id",
+    source_column: str = "source",
+) -> DataFrame:
     if max_epochs < 1 or (total is not None and total < 0):
         raise ValueError("max_epochs must be at least 1, and total must not be negative")
     ranges = RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -69,24 +98,7 @@ def plan_mix(
     taken = F.expr(
         "IF(size = 0, 0, budget DIV source_size * size + least(size, greatest(0, budget % source_size - before)))"
     )
-    return unpacked(placed, size=F.col("size"), source_size=F.col("source_size"), target=F.col("target"), taken=taken)
-
-
-def apply_mix(plan: DataFrame, text_column: str = "text") -> DataFrame:
-    """Turn a plan whose sizes are word counts into the mix: one row per document and `epoch`, from 0.
-
-    `taken` becomes the words of that row. At most one row per source, where its budget ends, has its
-    text cut after a word. Documents of which nothing is taken, such as those without words, give no row.
-    """
-    copies = (
-        packed(plan.where("taken > 0"), size=F.col("size"), taken=F.col("taken"))
-        .withColumn("epoch", F.explode(F.expr("sequence(0, int((taken - 1) DIV size))")))
-        .withColumn("words", F.expr("int(least(size, taken - epoch * size))"))
-    )
-    text, words = F.col("row")[text_column], F.col("words")
-    opening = F.array_join(F.slice(F.split(text, F.lit(_WORD_END), words + 1), 1, words), "")
-    row = F.col("row").withField(quoted(text_column), F.when(words < F.col("size"), opening).otherwise(text))
-    return unpacked(copies.withColumn("row", row), taken=words.cast("long"), epoch=F.col("epoch"))
+    return placed.select("row", "size", "source_size", "target", taken.alias("taken"))
 
 
 def _joinable(source_column: str) -> Column:
