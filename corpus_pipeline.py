@@ -6,14 +6,12 @@ treated as each stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import drop_contaminated
 from vitrine.llm.jaccard_join import drop_near_duplicates
 from vitrine.llm.jobs import SHARDS, corpus_table, rotating_weights
 from vitrine.llm.language_id import drop_unidentified, train_language_model
-from vitrine.llm.mixing import apply_mix, plan_mix, word_count
-from vitrine.llm.rows import packed, unpacked
+from vitrine.llm.mixing import mix_documents
 from vitrine.llm.sharding import assign_shards
 from vitrine.storage import Scratch
 
@@ -39,14 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document appears once per epoch, under its own id. Where a budget ends inside one, `n_chars`
     follows the shortened text.
     """
-    rows = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"), text=F.col("text"))
-    # The text travels once, outside the struct; its place inside keeps the length.
-    rows = rows.withColumn("row", F.col("row").withField("text", F.length("text")))
-    mixed = apply_mix(plan_mix(rows, rotating_weights(docs), word_count(F.col("text"))))
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.expr("IF(length(text) < row.text, length(text), row.n_chars)"))
-    return unpacked(mixed.withColumn("row", row))
+    return mix_documents(docs, rotating_weights(docs))
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
