@@ -14,7 +14,8 @@ from vitrine.llm.jobs import corpus_table
 TURNS = "conv_id long, turn long, role string, text string"
 
 # All chat turns here are made up for the test.
-FRAGMENTS = ["### ", "#", " ", "Assistant: ", "</turn>", "</", "turn>", "<|a|>", "<|z|>", "\\", "\n", "é", "user", "Role="]
+FRAGMENTS = ["### ", " ", "Assistant: ", "\\", "\n", *"# </turn> </ turn> <|a|> <|z|> é user Role=".split()]
+TEMPLATES = [ChatTemplate(), ChatTemplate("<|a|>", "<|z|>")]
 hostile = st.lists(st.sampled_from(FRAGMENTS), max_size=10).map("".join)
 
 
@@ -29,7 +30,7 @@ def digested(formatted):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.builds(Turn, hostile, hostile), max_size=3), st.sampled_from([ChatTemplate(), ChatTemplate("<|a|>", "<|z|>")]))
+@given(st.lists(st.builds(Turn, hostile, hostile), max_size=3), st.sampled_from(TEMPLATES))
 def test_any_conversation_reads_back_identically(turns, template):
     text, _ = template.render(turns)
     parsed = template.parse(text)
@@ -78,5 +79,6 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_sample_conversations_read_back(spark, data_dir):
     rows = sorted(raw_rows(data_dir, "conversations"), key=itemgetter("conv_id", "turn"))
-    expected = {key: digests_of([(r["role"], r["text"]) for r in own]) for key, own in groupby(rows, itemgetter("conv_id"))}
+    conversations = groupby(rows, itemgetter("conv_id"))
+    expected = {key: digests_of([(row["role"], row["text"]) for row in own]) for key, own in conversations}
     assert digested(format_chats(corpus_table(spark, data_dir, "conversations"))) == expected

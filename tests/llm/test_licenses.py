@@ -16,16 +16,17 @@ BINARY = " * 2. Redistributions in binary form must reproduce the above copyrigh
 NO_ENDORSEMENT = " * 3. No name may be used to endorse or promote products\n *    derived from this software.\n"
 GNU = """# This program is free software: you can redistribute it and/or modify it under the terms of the
 # GNU {}General Public License as published by the Free Software Foundation{}."""
+OR_LATER = ", either version 3 of the License, or (at your option) any later version"
 
 CASES = {
     BSD_GRANT + SOURCE + BINARY: ("BSD-2-Clause", "permissive"),
     BSD_GRANT + SOURCE + BINARY + NO_ENDORSEMENT: ("BSD-3-Clause", "permissive"),
     BSD_GRANT + BINARY + SOURCE: ("All-Rights-Reserved", "reserved"),
     BINARY: (None, "unknown"),
-    GNU.format("", ", either version 3 of the License, or (at your option) any later version"): ("GPL-3.0-or-later", "copyleft"),
+    GNU.format("", OR_LATER): ("GPL-3.0-or-later", "copyleft"),
     GNU.format("Lesser ", "; version 2.1"): ("LGPL-2.1-only", "weak-copyleft"),
     "// SPDX-License-Identifier: GPL-2.0-or-later": ("GPL-2.0-or-later", "copyleft"),
-    "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ("MPL-2.0", "weak-copyleft"),
+    "This file is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ("MPL-2.0", "weak-copyleft"),
     "Text is available under a Creative Commons Attribution-ShareAlike licence": ("CC-BY-SA", "copyleft"),
     "RELEASED UNDER THE MIT LICENCE. Photos are licensed under CC BY-NC-ND 4.0.": ("CC-BY-NC-ND", "non-commercial"),
     f"{prose(1, 200_000)} Licensed under CC-BY 4.0": ("CC-BY", "permissive"),
@@ -52,13 +53,15 @@ def test_the_governing_licence(scanned, text):
 def test_an_earlier_rule_uses_up_its_sentences(scanned):
     row = scanned[BSD_GRANT + SOURCE + BINARY + NO_ENDORSEMENT]
     assert row["licenses"] == ["All-Rights-Reserved", "BSD-3-Clause"]
-    assert row["license_sentences"] == "copyright rights_reserved bsd_grant bsd_source bsd_binary bsd_no_endorsement".split()
+    sentences = "copyright rights_reserved bsd_grant bsd_source bsd_binary bsd_no_endorsement"
+    assert row["license_sentences"] == sentences.split()
 
 
 def test_own_rules_and_an_empty_table(spark):
     sentences = [Sentence("staff_only", "staff", "for staff only")]
     docs = frame(spark, TEXTS, [(1, "For STAFF only!")])
-    assert scan_licenses(docs, sentences=sentences, rules=[Rule("House", "reserved", "staff_only")]).first().license == "House"
+    rules = [Rule("House", "reserved", "staff_only")]
+    assert scan_licenses(docs, sentences=sentences, rules=rules).first().license == "House"
     assert scan_licenses(frame(spark, TEXTS, [])).collect() == []
     with pytest.raises(ValueError, match="unknown sentences"):
         scan_licenses(docs, sentences=sentences)

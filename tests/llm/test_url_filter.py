@@ -42,7 +42,8 @@ def test_a_list_too_long_to_broadcast_equals_brute_force(spark, monkeypatch, as_
 
     rules = [(draw.choice(["allow", "block"]), *place(2)) for _ in range(60)]
     urls = ["https://" + "".join(place(3)) + draw.choice(["", "?q=/x/", "#/x"]) for _ in range(400)]
-    urls += [None, "", "a.test/x", "://", "HTTP://A.TEST/X", "x://É.test/", "x://test:80/", "x://test./", "x://a..test/\n"]
+    urls += [None, "", "a.test/x", "://", "HTTP://A.TEST/X", "x://É.test/"]
+    urls += ["x://test:80/", "x://test./", "x://a..test/\n"]
     urls += ["x:/y?u=http://a.test/x", f"x://{'a.' * 20_000}test{'/x' * 50_000}", *["http://b.test/x/"] * 300]
     pages = with_awkward_columns(frame(spark, PAGES, [(None, url) for url in urls]), "Host", "verdict", "won")
     rows = records(judge_urls(pages, frame(spark, RULES, rules), default="block"))

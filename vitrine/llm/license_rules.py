@@ -24,7 +24,7 @@ class Rule(NamedTuple):
 
 # Of several licences in a text, the one whose category comes last here governs. A bare reservation of
 # rights comes first, because open licences commonly begin with one.
-CATEGORIES = ("reserved", "public-domain", "permissive", "weak-copyleft", "copyleft", "no-derivatives", "non-commercial")
+CATEGORIES = tuple("reserved public-domain permissive weak-copyleft copyleft no-derivatives non-commercial".split())
 
 _DENIED = r"(?<!\bnot )(?<!n t )(?<!never )(?<!no longer )(?<!not be )"
 _GRANTED = (
@@ -57,7 +57,7 @@ SENTENCES = (
     _grant("mit_notice", "mit|expat"),
     Sentence("mit_grant", "permi", "permission is hereby granted free of charge to any person obtaining a copy"),
     Sentence("mit_keep_notice", "permi", "copyright notice and this permission notice .{0,40}shall be included"),
-    Sentence("as_is", "warrant", "software is provided as is (?:without|and the author disclaims all) warrant(?:y|ies)"),
+    Sentence("as_is", "warrant", "is provided as is (?:without warranty|and the author disclaims all warranties)"),
     Sentence("isc_grant", "permi", "permission to use copy modify and (?:or )?distribute this software for any"),
     Sentence("isc_keep_notice", "permi", "copyright notice and this permission notice appear in all copies"),
     _grant("bsd_2_notice", "bsd 2 clause|2 clause bsd|simplified bsd"),

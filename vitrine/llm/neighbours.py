@@ -187,7 +187,8 @@ def _probes_needed(index: VectorIndex, trials: pa.Table, k: int, recall: float)
         real = scores > -np.inf
         yield pa.record_batch({"trial": np.nonzero(real)[0], "list_id": homes[real], "score": scores[real]})
 
-    answers = index.entries.select("id", "vector", "list_id").mapInArrow(brute_force, "trial long, list_id int, score double")
+    everything = index.entries.select("id", "vector", "list_id")
+    answers = everything.mapInArrow(brute_force, "trial long, list_id int, score double")
     rank = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score"), "list_id"))
     truth = answers.withColumn("rank", rank).where(F.col("rank") <= k).toArrow()
     turns = _probe_orders(queries, index.sphere, index.centroids).argsort(axis=1)
