@@ -3,11 +3,12 @@ from collections import Counter
 from itertools import pairwise
 from os.path import commonprefix
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import TEXTS, frame, passed_through, prose, records, with_awkward_columns, words
 from tests.support import raw_rows
-from vitrine.llm import jobs
+from vitrine.llm import jobs, suffix_array
 from vitrine.llm.line_dedup import dedup_lines
 from vitrine.llm.suffix_array import common_prefixes, rank_suffixes
 from vitrine.storage import Scratch
@@ -35,7 +36,9 @@ def cleaned(result):
     return {row["doc_id"]: (row["text"], row["removed_lines"]) for row in records(result)}
 
 
-def test_ranks_sort_like_the_suffixes_and_give_their_common_prefixes(spark):
+@pytest.mark.parametrize("doublings", [1, 3])
+def test_ranks_sort_like_the_suffixes_and_give_their_common_prefixes(spark, monkeypatch, doublings):
+    monkeypatch.setattr(suffix_array, "DOUBLINGS_PER_SORT", doublings)
     draw = random.Random(1)
     sequences = [draw.choices([1, 2], k=draw.randint(1, 14)) for _ in range(12)] + [[1] * 15, [1] * 12, [2, 1] * 6]
     rows = [(doc, pos, own[pos], len(own) - pos) for doc, own in enumerate(sequences) for pos in range(len(own))]
@@ -46,16 +49,17 @@ def test_ranks_sort_like_the_suffixes_and_give_their_common_prefixes(spark):
         assert len(array) == len(rows) and spelled == sorted(spelled)
         assert [a["ranks"] == b["ranks"] for a, b in pairwise(array)] == [a == b for a, b in pairwise(spelled)]
 
-        suffix = "struct<doc: long, pos: int, left: int, ranks: array<long>>"
+        suffix = "struct<doc: long, pos: int, left: int, ranks: array<array<long>>>"
         unequal = [(index, a, b) for index, (a, b) in enumerate(pairwise(array)) if a["ranks"] != b["ranks"]]
         found = common_prefixes(frame(spark, f"index long, a {suffix}, b {suffix}", unequal), suffixes, scratch)
-        assert dict(found.collect()) == {index: len(commonprefix(spelled[index : index + 2])) for index, _, _ in unequal}
+        assert dict(found.collect()) == {at: len(commonprefix(spelled[at : at + 2])) for at, _, _ in unequal}
 
 
 def test_overlapping_periodic_and_odd_texts_equal_brute_force(spark):
     draw, pool = random.Random(2), ["a", "bb", " bb\r", "cccc", "ddddddddd", "", "  "]
     texts = ["\n".join(draw.choices(pool, k=draw.randint(0, 14))) for _ in range(120)]
-    texts += [None, "", "\n\n", "same\n" * 15, texts[7], "\n".join(words("long", 20_000)) + "\nsame" * 3]
+    texts += [None, "", "\n\n", "same\n" * 300, "same\n" * 275 + "a", texts[7]]
+    texts.append("\n".join(words("long", 20_000)) + "\nsame" * 3)
     numbered = dict(enumerate(texts, -3))
     result = dedup_lines(frame(spark, TEXTS, numbered.items()), min_chars=8, min_lines=2)
     assert cleaned(result) == brute_force(numbered, 8, 2)
@@ -66,7 +70,8 @@ def test_removed_runs_name_their_source_and_odd_ids_have_a_defined_order(spark):
     rows = [(4, passage), (4, passage), (None, passage), (9, f"top\n{passage}\nend"), (2, prose(1, 10))]
     result = records(dedup_lines(with_awkward_columns(frame(spark, TEXTS, rows), "runs", "removed_lines")))
     assert passed_through(result)
-    assert Counter((row["doc_id"], row["text"], *(tuple(run.values()) for run in row["removed_runs"])) for row in result) == {
+    runs = [[tuple(run.values()) for run in row["removed_runs"]] for row in result]
+    assert Counter((row["doc_id"], row["text"], *own) for row, own in zip(result, runs)) == {
         (4, passage): 2,
         (None, "", (0, 2, 4)): 1,
         (9, "top\nend", (1, 3, 4)): 1,

@@ -44,7 +44,8 @@ def dedup_lines(
         cuts = materialize(_maximal_runs(copies), "line-cuts")
 
     edit = F.when(F.col("runs").isNotNull(), let(F.split(text, "\n"), _without_runs))
-    edited = rows.join(cuts, "doc", "left").select("row", F.explode(F.array(edit)).alias("edit"))
+    # The cuts grow with the corpus and are lists of any length, so they are never broadcast.
+    edited = rows.join(cuts.hint("shuffle_hash"), "doc", "left").select("row", F.explode(F.array(edit)).alias("edit"))
     return unpacked(
         edited.withColumn("row", F.col("row").withField(quoted(text_column), F.coalesce("edit.text", text))),
         removed_lines=F.coalesce("edit.removed", F.lit(0)).cast("long"),
@@ -56,14 +57,14 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
 
 
+def _digest(line: Column) -> Column:
+    return F.struct(F.xxhash64(line).alias("xx"), F.hash(line).alias("murmur"), F.length(line).alias("chars"))
+
+
 def _hashed_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Each line that is not blank: its `pos` among them, and as its `digest` two hashes and the length."""
     filled = F.array_remove(F.transform(F.split(col(text_column), "\n"), _trimmed), "")
-    digests = F.transform(
-        filled,
-        lambda line: F.struct(F.xxhash64(line).alias("xx"), F.hash(line).alias("murmur"), F.length(line).alias("chars")),
-    )
-    hashed = docs.select(document_key(id_column, text_column).alias("doc"), digests.alias("digests"))
+    hashed = docs.select(document_key(id_column, text_column), F.transform(filled, _digest)).toDF("doc", "digests")
     return hashed.dropDuplicates(["doc"]).select("doc", F.posexplode("digests").alias("pos", "digest"))
 
 

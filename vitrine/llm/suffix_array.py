@@ -4,7 +4,7 @@ A suffix is a row: its `doc` and `pos`, its first `symbol`, and `left`, the numb
 to the end of its sequence. A document may hold several sequences, each on consecutive positions.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.rows import lookup, numbered, ranked
@@ -12,56 +12,61 @@ from vitrine.operators.projection import stack
 from vitrine.operators.skew import balanced_join
 from vitrine.storage import Scratch
 
+# Prefixes double this many times between two sorts, so a sort key has at most 2 ** this many ranks.
+DOUBLINGS_PER_SORT = 4
+
 _SUFFIX = ("doc", "pos", "left", "ranks")
 
 
 def rank_suffixes(symbols: DataFrame, scratch: Scratch) -> DataFrame:
-    """Sort all suffixes by prefix doubling (Manber and Myers 1993), replacing `symbol` by `ranks`.
+    """Order all suffixes by prefix doubling (Manber and Myers 1993), replacing `symbol` by `ranks`.
 
-    Entry k of `ranks` orders the first 2**k symbols. The list ends once it covers the whole suffix or
-    no other suffix ties with it, so the lists sort like the suffixes and are equal only for equal ones.
-    A sequence leaves the loop when none of its suffixes is tied.
+    A doubling appends to a suffix's key that of the suffix one key length further on. Sorting is the
+    costly part, so keys are renamed to single ranks only after several doublings (Dementiev et al. 2008).
+    `ranks` lists a suffix's key from before each renaming, up to the first that covers all of it. These
+    lists sort like the suffixes and are equal only for equal ones. A sequence leaves once it is covered.
     """
-    suffixes = symbols.withColumns({"ranks": F.array("symbol"), "tied": F.col("left") > 1}).drop("symbol")
+    carried = [name for name in symbols.columns if name != "symbol"]
     sequence = Window.partitionBy("doc", "end")
-    finished, width = [], 1
+    rows = symbols.withColumns({"end": F.col("pos") + F.col("left"), "ranks": F.array().cast("array<array<long>>")})
+    finished, width, covered = [], 1, 0
     while True:
-        onward = F.lead("ranks", width).over(sequence.orderBy("pos"))
-        paired = scratch.save(
-            suffixes.withColumn("end", F.col("pos") + F.col("left")).withColumns(
-                {
-                    "halves": F.when(F.col("tied"), F.concat(F.slice("ranks", -1, 1), onward)),
-                    "open": F.max("tied").over(sequence),
-                }
-            )
-        )
-        finished.append(paired.where("NOT open").select(suffixes.columns))
-        tied = paired.where("tied")
-        groups = tied.groupBy("halves").agg(F.count("*").alias("members"), F.max("left").alias("longest"))
-        names = ranked(groups, ["halves"], "rank", scratch)
-        width *= 2
-        refined = lookup(tied, names, "halves").withColumns(
-            {"ranks": F.array_append("ranks", F.col("rank")), "tied": F.expr(f"members > 1 AND left > {width}")}
-        )
-        suffixes = stack([part.select(suffixes.columns) for part in (refined, paired.where("open AND NOT tied"))])
-        if names.where(f"members > 1 AND longest > {width}").isEmpty():
-            return scratch.save(stack([*finished, suffixes]).drop("tied"))
+        rows = rows.withColumns({"key": F.array("symbol"), "size": F.first("left").over(sequence.orderBy("pos"))})
+        for _ in range(DOUBLINGS_PER_SORT):
+            onward = F.lead("key", width).over(sequence.orderBy("pos"))
+            rows, width = rows.withColumn("key", F.concat("key", F.coalesce(onward, F.array()))), 2 * width
+        ranks = F.when(F.col("left") > covered, F.concat("ranks", F.array("key"))).otherwise(F.col("ranks"))
+        rows, covered = scratch.save(rows.withColumn("ranks", ranks).drop("symbol")), width
+        finished.append(rows.where(F.col("size") <= covered).select(*carried, "ranks"))
+        rows = rows.where(F.col("size") > covered)
+        if rows.isEmpty():
+            return stack(finished)
+        rows = lookup(rows, ranked(rows.select("key").distinct(), ["key"], "symbol", scratch), "key")
+
+
+def _agreeing(a: Column, b: Column) -> Column:
+    """How many leading elements two unequal arrays share."""
+    return F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False).cast("int") - 1
 
 
 def common_prefixes(pairs: DataFrame, suffixes: DataFrame, scratch: Scratch) -> DataFrame:
     """The `lcp`, or length of the longest common prefix, of unequal suffixes `a` and `b` for each `index`.
 
-    Ranks give the largest power of two on which both agree. Both skip that far and are compared again.
+    Their first unequal keys say how many ranks agree. If a rank stands for more than one symbol, both
+    suffixes skip that far and are compared again by finer keys.
     """
     measured, pairs = [], pairs.withColumn("lcp", F.lit(0))
     while True:
-        levels = F.size(F.filter(F.zip_with("a.ranks", "b.ranks", lambda x, y: x == y), lambda same: same))
-        stepped = pairs.withColumn("step", F.floor(F.pow(2, levels - 1)).cast("int"))
+        level = F.col("level")
+        skipped = _agreeing(F.get("a.ranks", level), F.get("b.ranks", level)) * F.pow(2**DOUBLINGS_PER_SORT, level)
+        # A suffix that has no such key is a prefix of the other.
+        step = F.coalesce(skipped.cast("int"), F.least("a.left", "b.left"))
+        stepped = pairs.withColumn("level", _agreeing(F.col("a.ranks"), F.col("b.ranks"))).withColumn("step", step)
         moved = scratch.save(
             stepped.selectExpr(
                 "index",
                 "lcp + step AS lcp",
-                "IF(step > 1 AND step < least(a.left, b.left),"
+                "IF(level > 0 AND step < least(a.left, b.left),"
                 " array(struct(a.doc, a.pos + step AS pos), struct(b.doc, b.pos + step AS pos)), NULL) AS onward",
             )
         )
