@@ -50,10 +50,12 @@ def find_leaks(
 
     with Scratch(docs.sparkSession, "decontamination") as scratch:
         sought = scratch.save(_item_windows(benchmark, window, shortest_item))
-        widths = F.lit(sorted(sought.agg(F.collect_set("width")).first()[0]) or [window])
-        windows = _windows(read_as_template(texts), widths, window)
-        hits = lookup(windows, sought.select("hash"), "hash", "semi", BROADCAST_WINDOWS)
-        hits = _signed(scratch.save(hits.select("hash", "key", "at", "tokens")))
+        widths = sorted(sought.agg(F.collect_set("width")).first()[0]) or [window]
+        # One probe per token, as long as the shortest window, rules out nearly every place for all widths.
+        openings = sought.select(_opening(F.lit(0), widths[0]))
+        places = _places(read_as_template(texts), widths[0], window)
+        places = lookup(places, openings, "opening", "semi", BROADCAST_WINDOWS)
+        hits = _signed(scratch.save(_windows(places, F.lit(widths)).select("hash", "key", "at", "tokens")))
         matches = balanced_join(hits, sought.drop("literal"), ["hash", "signature"])
         alignments = _alignments(matches).where(F.col("conflicts") <= max_conflicts)
         leaks = alignments.groupBy("key", "item", "item_size").agg(
@@ -99,21 +101,29 @@ def drop_contaminated(
     return unpacked(lookup(packed(docs, key=document_key(id_column, text_column)), leaks.select("key"), "key", "anti"))
 
 
-def _windows(reading: DataFrame, widths: Column, widest: int) -> DataFrame:
-    """Every window of each width: where it is `at`, its `tokens`, its `template` and the template's `hash`."""
+def _opening(at: Column, length: int) -> Column:
+    return F.xxhash64(*(F.get("template", at + step) for step in range(length))).alias("opening")
+
+
+def _places(reading: DataFrame, shortest: int, widest: int) -> DataFrame:
+    """Each place `at` which a window can start, with its `opening` and the `tokens` and `template` from there."""
     starts = reading.select("*", F.posexplode_outer("template").alias("at", "first"))
-    sized = starts.withColumn("width", F.explode(widths)).where(F.col("at") + F.col("width") <= F.size("template"))
-    parts = (F.when(F.col("width") > step, F.get("template", F.col("at") + step)) for step in range(widest))
-    return sized.select(
-        F.xxhash64(*parts).alias("hash"),
+    return starts.where(F.col("at") + shortest <= F.size("template")).select(
+        _opening(F.col("at"), shortest),
         "key",
         "at",
-        "width",
         F.size("template").alias("size"),
-        *(F.slice(name, F.col("at") + 1, F.col("width")).alias(name) for name in ("tokens", "template")),
+        *(F.slice(name, F.col("at") + 1, widest).alias(name) for name in ("tokens", "template")),
     )
 
 
+def _windows(places: DataFrame, widths: Column) -> DataFrame:
+    """Cut each place to each `width` that fits, and add the `hash` of that window's template."""
+    sized = places.withColumn("width", F.explode(widths)).where(F.col("at") + F.col("width") <= F.col("size"))
+    cut = sized.withColumns({name: F.slice(name, 1, F.col("width")) for name in ("tokens", "template")})
+    return cut.withColumn("hash", F.xxhash64("template"))
+
+
 def _signed(windows: DataFrame) -> DataFrame:
     """Each window twice: to match whatever fills its slots, and with a `signature` of its `literal` tokens."""
     both = windows.withColumn("literal", F.explode(F.lit([False, True])))
@@ -125,11 +135,11 @@ def _item_windows(benchmark: DataFrame, window: int, shortest: int) -> DataFrame
     cases = F.posexplode(F.array("text", F.lower("text"), F.initcap("text"))).alias("case", "text")
     items = benchmark.select("item_id", F.xxhash64("text").alias("version"), cases).distinct()
     reading = read_as_template(items.selectExpr("struct(item_id AS id, version, `case`) AS key", "text"))
-    own_width = F.array(F.greatest(F.least(F.size("template"), F.lit(window)), F.lit(shortest)))
+    own_width = F.array(F.least("size", F.lit(window)))
     fixed_words = F.size(F.filter("template", lambda token: ~token.isin(*SLOTS)))
     telling = F.col("literal") | ((F.col("key.case") == 0) & (3 * fixed_words >= F.col("width")))
     renamed = {"key": "item", "size": "item_size", "at": "item_at", "tokens": "item_tokens"}
-    return _signed(_windows(reading, own_width, window)).where(telling).withColumnsRenamed(renamed)
+    return _signed(_windows(_places(reading, shortest, window), own_width)).where(telling).withColumnsRenamed(renamed)
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
