@@ -143,7 +143,7 @@ def test_rejected_files_and_bad_values_are_reported(spark, odd_data_dir, tmp_pat
     for status in ("bad_settings", "bad_bytes", "open_quote", "no_header", "long_record"):
         assert f"as {status}" in caplog.text
     intake.read_typed_exports(spark, odd_data_dir, str(tmp_path))
-    stored = spark.read.parquet(f"{tmp_path}/v000001").where("bad_values > 0")
+    stored = spark.read.parquet(str(tmp_path)).where("bad_values > 0")
     assert {"depth_m": "1e999"} in [row.bad_text for row in stored.collect()]
 
 
