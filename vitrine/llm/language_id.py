@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,7 @@ FAMILIES = {
 }
 
 LONGEST_GRAM = 4
+# At most 16, as training examples keep their feature numbers in two bytes.
 FEATURE_BITS = 15
 MOST_LANGUAGES = 1000
 
@@ -179,7 +181,7 @@ def _features(text: str | None, character_kinds: np.ndarray) -> Features:
         buckets.append(grams >> (32 - FEATURE_BITS))
     counts = np.bincount(hashed := np.concatenate(buckets))
     indices = np.flatnonzero(counts > 0)
-    return indices.astype(np.int32), np.sqrt(counts[indices] / len(hashed)).astype(np.float32)
+    return indices, np.sqrt(counts[indices] / len(hashed)).astype(np.float32)
 
 
 def _drawn(usable: DataFrame, census: list, quota: int) -> DataFrame:
@@ -193,10 +195,11 @@ def _drawn(usable: DataFrame, census: list, quota: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     kinds = _character_kinds()
 
-    @F.arrow_udf("indices array<int>, values array<float>")
+    @F.arrow_udf("indices binary, values binary")
     def features(texts: pa.Array) -> pa.Array:
-        layout = pa.struct({"indices": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
-        return pa.array([_features(text.as_py(), kinds) for text in texts], layout)
+        vectors = (_features(text.as_py(), kinds) for text in texts)
+        compact = [(i.astype(np.uint16).tobytes(), v.astype(np.float16).tobytes()) for i, v in vectors]
+        return pa.array(compact, pa.struct({"indices": pa.binary(), "values": pa.binary()}))
 
     described = near.select("lang", "draw", features("text").alias("features"))
     return described.withColumn("place", place).where(F.col("place") <= quota).select("lang", "draw", "features.*")
@@ -215,8 +218,11 @@ def _fit_contests(examples: DataFrame, contests: list[dict[str, bool]]) -> pa.Ta
 
 def _fit_machine(examples: pa.Table) -> pa.Table:
     """A linear SVM with squared hinge loss, by dual coordinate descent (Hsieh et al. 2008)."""
-    examples = examples.sort_by([("draw", "ascending"), ("lang", "ascending")])
-    vectors = [(i.values.to_numpy(), v.values.to_numpy()) for i, v in zip(examples["indices"], examples["values"])]
+    rows = pc.sort_indices(examples, [("draw", "ascending"), ("lang", "ascending")]).to_numpy()
+    vectors = [
+        (np.frombuffer(indices.as_buffer(), np.uint16), np.frombuffer(values.as_buffer(), np.float16))
+        for indices, values in zip(examples["indices"], examples["values"])
+    ]
     signs = np.where(examples["positive"].to_numpy(), 1.0, -1.0)
     # Both sides weigh the same in total, however many examples each has.
     damping = np.where(signs > 0, (signs > 0).mean(), (signs < 0).mean()) / _MISFIT_COST
@@ -224,8 +230,8 @@ def _fit_machine(examples: pa.Table) -> pa.Table:
     shuffler = np.random.default_rng(0)
     for _ in range(_EPOCHS):
         before = duals.copy()
-        for row in shuffler.permutation(len(signs)):
-            indices, values = vectors[row]
+        for row in shuffler.permutation(rows):
+            indices, values = vectors[row][0], vectors[row][1].astype(float)
             gradient = signs[row] * (weights[indices] @ values) - 1 + damping[row] * duals[row]
             if change := max(-duals[row], -gradient / (1 + damping[row])):
                 duals[row] += change
