@@ -77,13 +77,13 @@ def test_every_link_between_different_sets_can_be_listed(spark):
 
 
 def test_a_mass_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch):
-    compared, attach = [], jaccard_join._PrefixJoin._with
+    compared, attach = [], jaccard_join._PrefixJoin._with_sets
 
-    def counting(join, pairs, column):
+    def counting(join, pairs):
         compared.append(pairs.count())
-        return attach(join, pairs, column)
+        return attach(join, pairs)
 
-    monkeypatch.setattr(jaccard_join._PrefixJoin, "_with", counting)
+    monkeypatch.setattr(jaccard_join._PrefixJoin, "_with_sets", counting)
     draw = random.Random(3)
     texts = [" ".join(edited(words("mass", 150), draw, 1, [f"w{number}"])) for number in range(1500)]
     assert {group for _, group in grouped(jaccard_groups(frame(spark, TEXTS, enumerate(texts)))).values()} == {0}

@@ -222,17 +222,16 @@ class _PrefixJoin:
         proposed = met.where(possible & F.expr("component <> other.component"))
         candidates = self._save(proposed.selectExpr("other.node AS a", "node AS b").distinct())
 
-        a, b = F.col("of_a"), F.col("of_b")
-        in_every_order = ~F.array_contains(F.zip_with(a, b, lambda x, y: F.arrays_overlap(x, y)), False)
-        survivors = self._save(self._with(candidates, "prefixes").where(in_every_order).select("a", "b"))
+        shared = F.zip_with("of_a.prefixes", "of_b.prefixes", lambda x, y: F.arrays_overlap(x, y))
+        survivors = self._with_sets(candidates).where(~F.array_contains(shared, False))
 
-        measured = self._with(survivors, "shingles").select(
-            "a", "b", overlap(a, b).alias("common"), ((F.length(a).cast("long") + F.length(b)) / 8).alias("sizes")
-        )
+        common = overlap(F.col("of_a.shingles"), F.col("of_b.shingles"))
+        measured = survivors.select("a", "b", common.alias("common"), F.expr("of_a.size + of_b.size AS sizes"))
         links = measured.where(_reaches(self._ratio, F.col("common"), F.col("sizes")))
         return self._save(links.selectExpr("a", "b", "common / (sizes - common) AS similarity"))
 
-    def _with(self, pairs: DataFrame, column: str) -> DataFrame:
-        """Add a column of both sets. A pivot or outsider, `a`, may have any number of partners."""
-        first, second = (self._sets.selectExpr(f"node AS {side}", f"{column} AS of_{side}") for side in "ab")
+    def _with_sets(self, pairs: DataFrame) -> DataFrame:
+        """Add both sets. A pivot or outsider, `a`, may have any number of partners."""
+        described = "struct(size, prefixes, shingles)"
+        first, second = (self._sets.selectExpr(f"node AS {side}", f"{described} AS of_{side}") for side in "ab")
         return balanced_join(pairs, first, "a").join(second, "b")
