@@ -109,16 +109,21 @@ def _prepared(docs: DataFrame, settings: JoinSettings, scratch: Scratch) -> tupl
         rows = temporary.save(with_witnesses(texts.withColumn("node", F.monotonically_increasing_id()), width, ratio))
         rows, unshared = scratch.save(rows.drop("shingles", "piece")), scratch.save(count_unshared(rows))
 
+    first = F.min(F.struct("key", "node", "size"))
+    # The first key is on several rows if its lowest node is not also its highest.
+    repeated = first["node"] != -F.min(F.struct("key", (-F.col("node")).alias("node")))["node"]
     classes = scratch.save(
         rows.where("size > 0")
         .groupBy("fingerprint")
-        .agg(F.min(F.struct("key", "node", "size")).alias("first"), F.count("*").alias("members"))
-        .select("fingerprint", "first.*", "members")
+        .agg(first.alias("first"), F.count("*").alias("members"), repeated.alias("repeated"))
+        .select("fingerprint", "first.*", "members", "repeated")
     )
     shareable = F.col("size") - F.col("unshared")
     contenders = classes.join(unshared, "node").where(_reaches(ratio, shareable, F.col("size") + shareable))
-    # Of rows that repeat id and text, any one will do.
-    contending = lookup(texts, scratch.save(contenders.select("key", "node")), "key").dropDuplicates(["node"])
+    contending = lookup(texts, scratch.save(contenders.select("key", "node")), "key")
+    # Only rows that repeat both id and text make it necessary to shuffle these texts.
+    if not classes.where("repeated").isEmpty():
+        contending = contending.dropDuplicates(["node"])
     sets = scratch.save(with_sets(contending.drop("key"), width, ratio, settings.orders - 1))
     return rows, classes, _PrefixJoin(sets, ratio, scratch)
 
