@@ -15,8 +15,8 @@ from vitrine.storage import Scratch
 
 
 def brute_force(texts, min_chars=150, min_lines=1):
-    """Remember where each shortest qualifying run first stood, and extend every later copy line by line."""
-    first_seen, cleaned = {}, {}
+    """Compare each run that is long enough with all its earlier occurrences, for as long as any agrees."""
+    seen, cleaned = {}, {}
     for number, text in sorted(texts.items()):
         lines = (text or "").split("\n")
         places = [at for at, line in enumerate(lines) if line.strip(" \t\r")]
@@ -24,10 +24,10 @@ def brute_force(texts, min_chars=150, min_lines=1):
         for start in range(len(filled)):
             ends = range(start + min_lines, len(filled) + 1)
             if end := next((end for end in ends if sum(map(len, filled[start:end])) >= min_chars), None):
-                source, at = first_seen.setdefault(tuple(filled[start:end]), (filled, start))
-                if source is not filled or at != start:
-                    length = len(commonprefix([source[at:], filled[start:]]))
+                if earlier := seen.setdefault(tuple(filled[start:end]), []):
+                    length = max(len(commonprefix([source[at:], filled[start:]])) for source, at in earlier)
                     deleted.update(range(places[start], places[start + length - 1] + 1))
+                earlier.append((filled, start))
         cleaned[number] = text and "\n".join(line for at, line in enumerate(lines) if at not in deleted), len(deleted)
     return cleaned
 
@@ -65,6 +65,21 @@ def test_overlapping_periodic_and_odd_texts_equal_brute_force(spark):
     assert cleaned(result) == brute_force(numbered, 8, 2)
 
 
+@pytest.mark.parametrize("min_chars", [1, 9])
+def test_long_and_short_lines_equal_brute_force_when_one_line_can_be_a_run(spark, as_if_large, min_chars):
+    draw, pool = random.Random(min_chars), ["a", "b", "cc", "dddd", "eeeeeeeee", "ffffffffffff", ""]
+    texts = dict(enumerate("\n".join(draw.choices(pool, k=draw.randint(0, 20))) for _ in range(80)))
+    result = dedup_lines(frame(spark, TEXTS, texts.items()), min_chars=min_chars)
+    assert cleaned(result) == brute_force(texts, min_chars)
+
+
+def test_a_copy_goes_whole_although_its_opening_first_stood_elsewhere(spark):
+    opening = prose(1, 30)
+    texts = {1: f"{opening}\nother", 2: f"{opening}\nshort\n\nlines", 3: f"{opening}\nshort\n\nlines"}
+    result = cleaned(dedup_lines(frame(spark, TEXTS, texts.items())))
+    assert result == {1: (texts[1], 0), 2: ("short\n\nlines", 1), 3: ("", 4)}
+
+
 def test_removed_runs_name_their_source_and_odd_ids_have_a_defined_order(spark):
     passage = f"{prose(1, 10)}\n\n{prose(2, 10)}"
     rows = [(4, passage), (4, passage), (None, passage), (9, f"top\n{passage}\nend"), (2, prose(1, 10))]

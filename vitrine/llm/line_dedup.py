@@ -24,14 +24,15 @@ def dedup_lines(
     """Delete every run of whole lines that is long enough and has occurred before.
 
     A run is long enough with `min_lines` lines and `min_chars` characters; `min_chars=1` deletes every
-    repeated line. "Before" is a smaller id, or higher up in the same text. A copy is deleted for as long
-    as it agrees with the first occurrence of its opening. Lines end at a line feed and compare without
-    surrounding spaces, tabs and carriage returns. Blank lines neither count nor interrupt a run.
+    repeated line. "Before" is a smaller id, or higher up in the same text. Lines end at a line feed and
+    compare without surrounding spaces, tabs and carriage returns. Blank lines neither count nor interrupt
+    a run.
 
     Rewrites the text and adds `removed_lines` and `removed_runs`, each with its `first_line` and
-    `last_line` (from 0) and the `source_id` of the document that it repeats. No row is dropped: a full
-    copy is left empty, and a null text stays null. Null ids come last. Rows equal in both id and text are
-    one document and get the same result. An empty table stays empty.
+    `last_line` (from 0) and the `source_id` of the document in which its lines first stood. Runs from
+    different sources may overlap. No row is dropped: a full copy that is long enough is left empty, and a
+    null text stays null. Null ids come last. Rows equal in both id and text are one document and get the
+    same result. An empty table stays empty.
     """
     if min_chars < 1 or min_lines < 1:
         raise ValueError("min_chars and min_lines must be at least 1")
@@ -69,7 +70,11 @@ def _hashed_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFram
 
 
 def _repeated_stretches(lines: DataFrame, min_chars: int, min_lines: int, scratch: Scratch) -> DataFrame:
-    """The sequences to index. No repeat crosses a line that occurs once, so such lines only end sequences."""
+    """The sequences to index. No repeat crosses a line that occurs once, so such lines only end sequences.
+
+    From each line, the runs of `need` to `reach` lines are looked up: those that are long enough and either
+    have two lines or would be too short without their first or last. Every longer run is a chain of these.
+    """
     ids = ranked(lines.groupBy("digest").count().where("count > 1").drop("count"), ["digest"], "symbol", scratch)
     in_doc = Window.partitionBy("doc").orderBy("pos")
     repeated = lookup(lines, ids, "digest").select(
@@ -87,17 +92,22 @@ def _repeated_stretches(lines: DataFrame, min_chars: int, min_lines: int, scratc
     measured = repeated.withColumns(
         {"left": left, "need": F.when((end - F.col("offset") >= min_chars) & (left >= min_lines), opening)}
     )
-    useful = measured.withColumn("openings", F.count("need").over(stretch)).where("openings > 0")
-    return useful.select("doc", "pos", "symbol", "left", "need")
+    next_need = F.coalesce(F.lead("need").over(stretch.orderBy("offset")), "left")
+    reach = F.least("left", F.greatest("need", next_need, F.lit(2)))
+    useful = measured.withColumns({"reach": reach, "openings": F.count("need").over(stretch)}).where("openings > 0")
+    return useful.select("doc", "pos", "symbol", "left", "need", "reach")
 
 
 def _maximal_runs(copies: DataFrame) -> DataFrame:
-    """Per document, in order, the copied runs that do not lie inside another."""
-    last = F.col("pos") + F.col("length") - 1
-    above = Window.partitionBy("doc").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    marked = copies.withColumns({"last": last, "covered": F.coalesce(F.max(last).over(above), F.lit(-1))})
-    run = F.struct("pos", "last", F.col("source.doc.id").alias("source_id"))
-    return marked.where("last > covered").groupBy("doc").agg(F.sort_array(F.collect_list(run)).alias("runs"))
+    """Per document, in order, the runs that overlapping copies of one source add up to."""
+    in_doc, last = Window.partitionBy("doc").orderBy("pos"), F.expr("int(pos + length - 1)")
+    covered = F.coalesce(F.max(last).over(in_doc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    outermost = copies.withColumns({"last": last, "covered": covered}).where("last > covered")
+    opens = (F.col("pos") > F.col("covered")) | (F.lag("source.doc").over(in_doc) != F.col("source.doc"))
+    chains = outermost.withColumn("chain", F.count_if(opens).over(in_doc))
+    run = F.struct(F.min("pos").alias("pos"), F.max("last").alias("last"), F.min("source.doc.id").alias("source_id"))
+    runs = chains.groupBy("doc", "chain").agg(run.alias("run"))
+    return runs.groupBy("doc").agg(F.sort_array(F.collect_list("run")).alias("runs"))
 
 
 def _without_runs(lines: Column) -> Column:

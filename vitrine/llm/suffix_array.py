@@ -80,44 +80,46 @@ def common_prefixes(pairs: DataFrame, suffixes: DataFrame, scratch: Scratch) ->
 
 
 def earlier_copies(symbols: DataFrame, scratch: Scratch) -> DataFrame:
-    """Find every suffix whose first `need` symbols also occur at a smaller (doc, pos).
+    """Find each suffix's longest prefix of `need` to `reach` symbols that also occurs at a smaller (doc, pos).
 
-    `need` is a further column, null where a suffix is too short; it must follow from those symbols alone.
-    Returns `doc`, `pos`, the `source` (doc, pos) of the first occurrence, and the `length` of the maximal
-    run on which the two agree.
+    These two are further columns, and `need` is null where a suffix is too short. Whether a prefix lies in
+    that range must follow from its own symbols alone. Returns `doc`, `pos`, the prefix's `length` and the
+    `source` (doc, pos) of its first occurrence.
     """
     suffixes = rank_suffixes(symbols, scratch)
     eligible = suffixes.where("need IS NOT NULL")
     # Equal suffixes share one entry, which their first occurrence stands for.
-    distinct = eligible.groupBy("ranks").agg(F.min(F.struct(*_SUFFIX)).alias("a"), F.min("need").alias("need"))
+    distinct = eligible.groupBy("ranks", "need", "reach").agg(F.min(F.struct(*_SUFFIX)).alias("a"))
     array, count = numbered(distinct, ["ranks"], "index", scratch)
     neighbours = array.join(array.selectExpr("index + 1 AS index", "a AS b"), "index")
     with_lcp = scratch.save(array.join(common_prefixes(neighbours, suffixes, scratch), "index", "left"))
 
-    entries = scratch.save(_with_intervals(with_lcp, count))
-    firsts = entries.groupBy("interval").agg(F.min("a").alias("b"))
-    entries = scratch.save(balanced_join(entries, firsts, "interval"))
-    agreement = common_prefixes(entries.where("a <> b"), suffixes, scratch)
-    runs = entries.join(agreement, "index", "left").selectExpr(
-        "a.ranks", "struct(b.doc, b.pos) AS source", "coalesce(lcp, a.left) AS length"
+    entries, interval = scratch.save(_with_intervals(with_lcp, count)), ["length", "interval"]
+    firsts = entries.groupBy(*interval).agg(F.min("place").alias("source"))
+    match = F.struct("length", "source")
+    matches = balanced_join(entries, firsts, interval).groupBy("ranks").agg(
+        F.max(match).alias("longest"), F.max(F.when(F.expr("source <> place"), match)).alias("elsewhere")
     )
-    copies = balanced_join(eligible, runs, "ranks").where("struct(doc, pos) <> source")
-    return copies.select("doc", "pos", "source", "length")
+    copies = balanced_join(eligible, scratch.save(matches), "ranks").selectExpr(
+        "doc", "pos", "IF(longest.source = struct(doc, pos), elsewhere, longest) AS earlier"
+    )
+    return copies.where("earlier IS NOT NULL").select("doc", "pos", "earlier.*")
 
 
 def _with_intervals(entries: DataFrame, count: int) -> DataFrame:
-    """Name each LCP interval, a stretch of entries that share their first `need` symbols, by its first index.
+    """Put each entry into one LCP interval per `length` asked of it: the entries that share so many symbols.
 
-    An interval can be of any length, so blocks are scanned apart and each inherits the last start before it.
+    An interval is named by its first index. It can hold any number of entries, so blocks are scanned apart
+    and each inherits the last start before it.
     """
     blocks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    marked = entries.selectExpr(
-        "index", "a", f"index DIV {count // blocks + 1} AS block", "IF(lcp >= need, NULL, index) AS start"
+    marked = entries.withColumn("length", F.explode(F.sequence("need", "reach"))).withColumns(
+        {"block": F.expr(f"index DIV {count // blocks + 1}"), "start": F.expr("IF(lcp >= length, NULL, index)")}
     )
-    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    last_starts = marked.groupBy("block").agg(F.max("start").alias("start"))
-    inherited = last_starts.select("block", F.max("start").over(before).alias("inherited"))
-    latest = F.max("start").over(Window.partitionBy("block").orderBy("index"))
-    return marked.join(F.broadcast(inherited), "block").select(
-        "index", "a", F.coalesce(latest, "inherited").alias("interval")
+    before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    last_starts = marked.groupBy("length", "block").agg(F.max("start").alias("start"))
+    inherited = last_starts.select("length", "block", F.max("start").over(before).alias("inherited"))
+    latest = F.max("start").over(Window.partitionBy("length", "block").orderBy("index"))
+    return marked.join(inherited, ["length", "block"]).select(
+        "ranks", "length", F.struct("a.doc", "a.pos").alias("place"), F.coalesce(latest, "inherited").alias("interval")
     )
