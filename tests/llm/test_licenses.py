@@ -17,6 +17,8 @@ NO_ENDORSEMENT = " * 3. No name may be used to endorse or promote products\n *
 GNU = """# This program is free software: you can redistribute it and/or modify it under the terms of the
 # GNU {}General Public License as published by the Free Software Foundation{}."""
 OR_LATER = ", either version 3 of the License, or (at your option) any later version"
+ZLIB = """Permission is granted to anyone to use this software for any purpose, subject to these restrictions:
+1. The origin of this software must not be misrepresented. 2. Altered source versions must be plainly marked as such."""
 
 CASES = {
     BSD_GRANT + SOURCE + BINARY: ("BSD-2-Clause", "permissive"),
@@ -30,6 +32,22 @@ CASES = {
     "Text is available under a Creative Commons Attribution-ShareAlike licence": ("CC-BY-SA", "copyleft"),
     "RELEASED UNDER THE MIT LICENCE. Photos are licensed under CC BY-NC-ND 4.0.": ("CC-BY-NC-ND", "non-commercial"),
     f"{prose(1, 200_000)} Licensed under CC-BY 4.0": ("CC-BY", "permissive"),
+    "// SPDX-License-Identifier: GPL-2.0+": ("GPL-2.0-or-later", "copyleft"),
+    "Released under the GNU General Public License, version 2 or later.": ("GPL-2.0-or-later", "copyleft"),
+    "Distributed under version 2 of the GNU General Public License.": ("GPL-2.0-only", "copyleft"),
+    "Licensed under the GNU General Public License (GPL), v3.": ("GPL-3.0-only", "copyleft"),
+    "This file is licensed under the GNU General Public License.": ("GPL-1.0-or-later", "copyleft"),
+    "Available under the AGPL.": ("AGPL-3.0-or-later", "copyleft"),
+    GNU.format("Library ", "; version 2"): ("LGPL-2.0-only", "weak-copyleft"),
+    GNU.format("Lesser ", ""): ("LGPL-2.0-or-later", "weak-copyleft"),
+    "Title: Lichens\nLicense: CC BY-NC 4.0": ("CC-BY-NC", "non-commercial"),
+    '{"name": "lichen", "license": "Apache-2.0"}': ("Apache-2.0", "permissive"),
+    "Distributed under the Boost Software License, Version 1.0.": ("BSL-1.0", "permissive"),
+    "You may modify this document under the terms of the GNU Free Documentation License": ("GFDL", "copyleft"),
+    "The map is made available under the Open Database License.": ("ODbL-1.0", "copyleft"),
+    ZLIB: ("Zlib", "permissive"),
+    "This work is hereby dedicated to the public domain.": ("Public-Domain", "public-domain"),
+    "This work is not placed in the public domain.": (None, "none"),
     "This is not licensed under the MIT License.": (None, "none"),
     "She studied at MIT under the Apache flag and has a driving license.": (None, "none"),
     "": (None, "none"),
@@ -57,6 +75,10 @@ def test_an_earlier_rule_uses_up_its_sentences(scanned):
     assert row["license_sentences"] == sentences.split()
 
 
+def test_a_gnu_notice_states_one_version_only(scanned):
+    assert all(len(row["licenses"]) == 1 for row in scanned.values() if "GPL" in (row["license"] or ""))
+
+
 def test_own_rules_and_an_empty_table(spark):
     sentences = [Sentence("staff_only", "staff", "for staff only")]
     docs = frame(spark, TEXTS, [(1, "For STAFF only!")])

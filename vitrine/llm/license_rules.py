@@ -26,9 +26,12 @@ class Rule(NamedTuple):
 # rights comes first, because open licences commonly begin with one.
 CATEGORIES = tuple("reserved public-domain permissive weak-copyleft copyleft no-derivatives non-commercial".split())
 
+# Punctuation that carries meaning, as in `License: MIT` and `GPL-2.0+`, and the words that it stands for.
+SHORTHANDS = {r"\blicen[sc]e\"?\s*:": "license identifier ", r"(?<=\d)\+": " or later"}
+
 _DENIED = r"(?<!\bnot )(?<!n t )(?<!never )(?<!no longer )(?<!not be )"
 _GRANTED = (
-    rf"(?:{_DENIED}(?:licen[sc]ed|released|distributed|published|provided|available|modify it) under"
+    rf"(?:{_DENIED}(?:licen[sc]ed|released|distributed|published|provided|available|modify (?:it|this \w+)) under"
     r"(?: the terms of)?(?: the| an?)?|licen[sc]e identifier)"
 )
 _VERSION = r"(?:as published by the free software foundation )?(?:either )?(?:version |v ?)?"
@@ -39,8 +42,12 @@ def _grant(name: str, title: str) -> Sentence:
     return Sentence(name, "under licen", f"{_GRANTED} (?:{title})")
 
 
-def _gnu(name: str, short: str, kind: str, version: str) -> Sentence:
-    return _grant(name, rf"(?:gnu )?(?:{kind}general public licen[sc]e(?: {short})?|{short}) ?{_VERSION}{version}")
+def _gnu(name: str, short: str, kind: str, version: str | None) -> Sentence:
+    """A GNU licence in this version, which may stand before or after the title, or without any version."""
+    title = rf"(?:gnu )?(?:{kind}general public licen[sc]e(?: {short})?+|{short})"
+    if version is None:
+        return _grant(name, rf"{title}(?! ?(?:licen[sc]e )?{_VERSION}\d)")
+    return _grant(name, rf"{title} ?(?:licen[sc]e )?{_VERSION}{version}|version {version} of the {title}")
 
 
 def _commons(*terms: str) -> Sentence:
@@ -73,14 +80,27 @@ SENTENCES = (
     Sentence("apache_copy", "licen", "you may obtain a copy of the license at"),
     _grant("mpl_2_notice", f"(?:mozilla public licen[sc]e|mpl) {_VERSION}2"),
     Sentence("mpl_2_terms", "licen", "is subject to the terms of the mozilla public license v 2 0"),
+    Sentence("mpl_1_1_terms", "licen", "are subject to the mozilla public license version 1 1"),
+    _grant("epl_1_notice", f"(?:eclipse public licen[sc]e|epl) {_VERSION}1"),
     _grant("epl_2_notice", f"(?:eclipse public licen[sc]e|epl) {_VERSION}2"),
+    _grant("boost_notice", "boost software licen[sc]e|bsl 1 0"),
+    _grant("zlib_notice", "zlib"),
+    Sentence("zlib_grant", "permi", "permission is granted to anyone to use this software for any purpose"),
+    Sentence("zlib_origin", "software", "the origin of this software must not be misrepresented"),
+    Sentence("zlib_altered", "altered", "altered source versions must be plainly marked as such"),
+    _grant("odbl_notice", "open database licen[sc]e|odbl"),
+    _grant("gfdl_notice", "gnu free documentation licen[sc]e|gfdl"),
     Sentence("gnu_free_software", "software", "is free software you can redistribute it"),
     _gnu("gpl_2_notice", "gpl", "", "2"),
     _gnu("gpl_3_notice", "gpl", "", "3"),
+    _gnu("gpl_notice", "gpl", "", None),
+    _gnu("lgpl_2_notice", "lgpl", "(?:lesser|library) ", r"2(?! 1\b)"),
     _gnu("lgpl_2_1_notice", "lgpl", "lesser ", "2 1"),
     _gnu("lgpl_3_notice", "lgpl", "lesser ", "3"),
+    _gnu("lgpl_notice", "lgpl", "(?:lesser|library) ", None),
     _gnu("agpl_3_notice", "agpl", "affero ", "3"),
-    Sentence("gnu_later", "later", r"(?:or (?:at your option )?any later version|gpl ?v?\d(?: \d)? or later)"),
+    _gnu("agpl_notice", "agpl", "affero ", None),
+    Sentence("gnu_later", "later", r"or (?:at your option )?any later version|(?:[al]?gpl|version|v)[v\d ]+or later"),
     _commons(),
     _commons("sa"),
     _commons("nd"),
@@ -89,12 +109,14 @@ SENTENCES = (
     _commons("nc", "nd"),
     _grant("cc_zero", "cc0|(?:creative commons|cc) (?:zero|cc0)"),
     Sentence("unlicense", "software", "free and unencumbered software released into the public domain"),
+    Sentence("dedication", "domain", "(?:is|are|been) (?:hereby )?(?:dedicated to|placed in(?:to)?) the public domain"),
 )
 
 _GNU = (
     ("GPL-2.0", "copyleft", "gpl_2_notice"),
     ("GPL-3.0", "copyleft", "gpl_3_notice"),
     ("AGPL-3.0", "copyleft", "agpl_3_notice"),
+    ("LGPL-2.0", "weak-copyleft", "lgpl_2_notice"),
     ("LGPL-2.1", "weak-copyleft", "lgpl_2_1_notice"),
     ("LGPL-3.0", "weak-copyleft", "lgpl_3_notice"),
 )
@@ -111,11 +133,22 @@ RULES = (
     Rule("ISC", "permissive", "isc_grant isc_keep_notice as_is?"),
     Rule("0BSD", "permissive", "isc_grant as_is"),
     Rule("Apache-2.0", "permissive", "apache_2_notice apache_compliance? apache_copy?"),
+    Rule("BSL-1.0", "permissive", "boost_notice"),
+    Rule("Zlib", "permissive", "zlib_grant zlib_origin zlib_altered"),
+    Rule("Zlib", "permissive", "zlib_notice"),
+    Rule("MPL-1.1", "weak-copyleft", "mpl_1_1_terms"),
     Rule("MPL-2.0", "weak-copyleft", "mpl_2_terms"),
     Rule("MPL-2.0", "weak-copyleft", "mpl_2_notice"),
+    Rule("EPL-1.0", "weak-copyleft", "epl_1_notice"),
     Rule("EPL-2.0", "weak-copyleft", "epl_2_notice"),
     *(Rule(f"{name}-or-later", kind, f"gnu_free_software? {notice} gnu_later") for name, kind, notice in _GNU),
     *(Rule(f"{name}-only", kind, f"gnu_free_software? {notice}") for name, kind, notice in _GNU),
+    # A GNU notice without a version leaves the choice among all of them.
+    Rule("GPL-1.0-or-later", "copyleft", "gnu_free_software? gpl_notice"),
+    Rule("AGPL-3.0-or-later", "copyleft", "gnu_free_software? agpl_notice"),
+    Rule("LGPL-2.0-or-later", "weak-copyleft", "gnu_free_software? lgpl_notice"),
+    Rule("GFDL", "copyleft", "gfdl_notice"),
+    Rule("ODbL-1.0", "copyleft", "odbl_notice"),
     Rule("CC-BY", "permissive", "cc_by"),
     Rule("CC-BY-SA", "copyleft", "cc_by_sa"),
     Rule("CC-BY-ND", "no-derivatives", "cc_by_nd"),
@@ -124,5 +157,6 @@ RULES = (
     Rule("CC-BY-NC-ND", "non-commercial", "cc_by_nc_nd"),
     Rule("CC0-1.0", "public-domain", "cc_zero"),
     Rule("Unlicense", "public-domain", "unlicense as_is?"),
+    Rule("Public-Domain", "public-domain", "dedication"),
     Rule("All-Rights-Reserved", "reserved", "rights_reserved"),
 )

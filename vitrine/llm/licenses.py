@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.columns import col
-from vitrine.llm.license_rules import CATEGORIES, RULES, SENTENCES, Rule, Sentence
+from vitrine.llm.license_rules import CATEGORIES, RULES, SENTENCES, SHORTHANDS, Rule, Sentence
 from vitrine.llm.rows import let, packed, unpacked
 
 # A stop that ends no abbreviation, or an empty line. Single line breaks occur inside wrapped notices.
@@ -79,8 +79,13 @@ def _sentence_names(lowered: Column, sentences: Sequence[Sentence]) -> Column:
         return F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))["name"]
 
     candidates = F.filter(F.split(F.when(has_cue(lowered), lowered).otherwise(""), _SENTENCE_END), has_cue)
-    normalised = F.transform(candidates, lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
-    return F.flatten(F.transform(normalised, names_in))
+    return F.flatten(F.transform(F.transform(candidates, _normalised), names_in))
+
+
+def _normalised(sentence: Column) -> Column:
+    for shorthand, words in SHORTHANDS.items():
+        sentence = F.regexp_replace(sentence, shorthand, words)
+    return F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " ")
 
 
 def _matched_rules(names: Column, rules: Sequence[Rule]) -> Column:
