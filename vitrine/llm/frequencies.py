@@ -39,7 +39,7 @@ def describe_shared(sets: DataFrame, describe: Describe, columns: str) -> DataFr
             pieces = batch["piece"].to_numpy()
             for run in _runs(pieces):
                 shingles, counts = np.unique(_unpacked(batch["shingles"][run])[0], return_counts=True)
-                yield pa.RecordBatch.from_pylist(_parcels(pieces[run.start], shingles, counts, buckets), _PARCEL_LAYOUT)
+                yield _parcels(pieces[run.start], shingles, counts, buckets)
 
     def gather(piece: pa.Table, answers: pa.Table) -> pa.Table:
         (shingles, rows), (shared, _) = _unpacked(piece["shingles"]), _unpacked(answers["shingles"])
@@ -55,9 +55,8 @@ def describe_shared(sets: DataFrame, describe: Describe, columns: str) -> DataFr
 
 def _unpacked(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All numbers of a binary column, and the row that each comes from."""
-    arrays = packed.to_numpy(zero_copy_only=False)
-    rows = np.repeat(np.arange(len(arrays), dtype=np.int32), [len(array) // 8 for array in arrays])
-    return np.frombuffer(b"".join(arrays), np.int64), rows
+    rows = np.repeat(np.arange(len(packed), dtype=np.int32), pc.binary_length(packed).to_numpy() // 8)
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.int64), rows
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:
@@ -70,15 +69,20 @@ def _runs(values: np.ndarray) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(values)])
 
 
-def _parcels(piece: int, shingles: np.ndarray, counts: np.ndarray, buckets: int) -> list[dict]:
+def _parcels(piece: int, shingles: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
     homes = (shingles % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(homes, kind="stable")
-    homes, shingles, counts = homes[order], shingles[order], counts[order]
-    return [{"piece": piece, "bucket": homes[run.start]} | _packed(shingles[run], counts[run]) for run in _runs(homes)]
+    starts = _run_starts(homes[order])
+    addresses = [pa.array(np.full(len(starts), piece)), pa.array(homes[order[starts]].astype(np.int64))]
+    contents = [_packed(values[order], starts) for values in (shingles, counts)]
+    return pa.record_batch(addresses + contents, schema=_PARCEL_LAYOUT)
 
 
-def _packed(shingles: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
-    return {"shingles": shingles.tobytes(), "counts": counts.tobytes()}
+def _packed(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One binary cell from each start to the next, cut by offsets: with many buckets, cells hold a number or two."""
+    offsets = pa.py_buffer(8 * np.append(starts, len(numbers)))
+    cells = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(numbers)])
+    return cells.cast(pa.binary())
 
 
 def _add_up(parcels: pa.Table) -> pa.Table:
@@ -89,6 +93,6 @@ def _add_up(parcels: pa.Table) -> pa.Table:
     starts, totals = _run_starts(shingles[order]), np.empty_like(counts)
     totals[order] = np.repeat(np.add.reduceat(counts[order], starts), np.diff(starts, append=len(order)))
     shingles, senders, totals = (values[totals > 1] for values in (shingles, senders, totals))
-    addresses = parcels.select(["piece", "bucket"]).to_pylist()
-    answers = [addresses[senders[run.start]] | _packed(shingles[run], totals[run]) for run in _runs(senders)]
-    return pa.Table.from_pylist(answers, _PARCEL_LAYOUT)
+    starts = _run_starts(senders)
+    addresses = parcels.select(["piece", "bucket"]).take(senders[starts]).columns
+    return pa.table([*addresses, _packed(shingles, starts), _packed(totals, starts)], schema=_PARCEL_LAYOUT)
