@@ -1,14 +1,20 @@
 """Every batch here runs twice, as it does when a job stops between storing a batch and recording it."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, table
 from vitrine.columns import ROW_ORDER
-from vitrine.sinks.parquet_table import InsertOnlyTable
-from vitrine.sources.tables import in_export_order
+from vitrine.datasets import herbarium
+from vitrine.operators import skew
+from vitrine.plans.dataset import DatasetPlan
+from vitrine.plans.spec import DatasetSpec
+from vitrine.sinks.parquet_table import AppendTable, InsertOnlyTable
+from vitrine.sources.tables import in_export_order, read_table
+from vitrine.streaming.datasets import OccurrenceStream
 from vitrine.streaming.files import FileIntake
 from vitrine.streaming.keys import insert_new_keys
 from vitrine.streaming.media import MediaMatcher
@@ -75,6 +81,22 @@ def test_images_wait_for_their_specimen_across_restarts(spark, tmp_path):
         run_twice(matcher.writer(), tmp_path)
         assert bag(matcher.released()) == released
     assert bag(matcher.waiting()) == [("never", "2")]
+    stored_once = [("early", "1"), ("early", "1"), ("never", "2")]
+    assert bag(AppendTable(spark, str(tmp_path / "out" / "early")).read()) == stored_once
+
+
+def test_a_hot_key_of_a_batch_is_split_for_its_lookup(spark, odd_data_dir, tmp_path, monkeypatch, as_if_large):
+    salted = Mock(wraps=skew._salted)
+    monkeypatch.setattr(skew, "_salted", salted)
+    tables = {name: read_table(spark, odd_data_dir, name) for name in ("herbarium_sheets", "herbarium_taxa")}
+    replay = Replay(tables["herbarium_sheets"], "row_id", deliveries=1)
+    replay.deliver_next()
+    streamed = tables | {"herbarium_sheets": replay.stream}
+    output = OccurrenceStream(spark, herbarium.VASCULAR_PLANTS, streamed.get, str(tmp_path))
+    run_twice(output.writer(), tmp_path)
+    assert salted.called
+    at_once = DatasetPlan(spark, DatasetSpec.parse(herbarium.VASCULAR_PLANTS), tables.get).occurrences()
+    assert bag(output.stored().drop("row_id")) == bag(at_once)
 
 
 def test_a_record_continues_through_batches_without_any_key(spark, tmp_path):

@@ -41,7 +41,10 @@ class DatasetPlan:
     @cached_property
     def records(self) -> DataFrame:
         """The cleaned occurrences with their lookups joined on, before output fields are chosen."""
-        records = self._cleaned(CORE)
+        return self.with_lookups(self._cleaned(CORE))
+
+    def with_lookups(self, records: DataFrame) -> DataFrame:
+        """Join the lookups onto cleaned occurrences: all of them, or one batch of a stream."""
         for merge in self.spec.merges:
             records = lookup_join(records, self._cleaned(merge.source), merge.left_on, merge.right_on, merge.how)
         require(records, CORE_KEY)

@@ -9,27 +9,31 @@ from vitrine.columns import ROW_ORDER
 from vitrine.operators.ordering import source_position
 from vitrine.plans.dataset import DatasetPlan
 from vitrine.plans.registry import Section
-from vitrine.plans.spec import DatasetSpec
+from vitrine.plans.spec import CORE, DatasetSpec
+from vitrine.sinks.parquet_table import AppendTable
 from vitrine.sources.tables import ROW_ID, Tables
-from vitrine.storage import Files
+from vitrine.streaming.batches import each_batch
 
 
 class OccurrenceStream:
-    """Appends a dataset's occurrences, each with the `row_id` it came from, to a Parquet folder.
+    """Appends a dataset's occurrences, each with the `row_id` it came from, to a Parquet table.
 
     `tables` gives a stream for the occurrence source and static tables for the lookups. The recipe
-    must work row by row: steps that drop repeats or fold records need the whole export.
+    must work row by row: steps that drop repeats or fold records need the whole export. Lookups are
+    joined batch by batch, so that a batch's hot keys are split when a lookup is too large to broadcast.
     """
 
     def __init__(self, spark: SparkSession, spec: Section, tables: Tables, folder: str):
-        rows = DatasetPlan(spark, DatasetSpec.parse(spec), tables).occurrences()
-        self._rows = rows.withColumn(ROW_ID, source_position(rows)).drop(ROW_ORDER)
-        self._spark, self._folder = spark, folder
-        Files(spark).make_folder(f"{folder}/rows")
+        self._plan = DatasetPlan(spark, DatasetSpec.parse(spec), tables)
+        self._cleaned = self._plan.stages(CORE)[-1]
+        self._table = AppendTable(spark, folder, self._published(self._cleaned).schema)
 
     def writer(self) -> DataStreamWriter:
-        paths = {"path": f"{self._folder}/rows", "checkpointLocation": f"{self._folder}/checkpoint"}
-        return self._rows.writeStream.format("parquet").options(**paths)
+        return each_batch(self._cleaned, self._table, lambda rows, tag: self._table.append(self._published(rows), tag))
+
+    def _published(self, cleaned: DataFrame) -> DataFrame:
+        rows = self._plan.occurrences(self._plan.with_lookups(cleaned))
+        return rows.withColumn(ROW_ID, source_position(rows)).drop(ROW_ORDER)
 
     def stored(self) -> DataFrame:
-        return self._spark.read.schema(self._rows.schema).parquet(f"{self._folder}/rows")
+        return self._table.read()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.columns import ROW_ORDER, Names, as_list, pick
@@ -17,8 +16,8 @@ class MediaMatcher:
     """Releases each image exactly once, as soon as a specimen with its key has arrived.
 
     Images may wait for ever. A stream-to-stream join would therefore keep a hot specimen's images in
-    one state partition without end. Here each commit holds the images it released and those still
-    waiting, and the next batch retries only the latter.
+    one state partition without end. Here an early image is stored once, and released by the one batch in
+    which its specimen is new.
     """
 
     def __init__(self, images: DataFrame, specimens: DataFrame, key: Names, folder: str):
@@ -26,20 +25,23 @@ class MediaMatcher:
         images, specimens = images.drop(ROW_ORDER), pick(specimens, self._keys)
         self._arrivals = stack_named({"image": images, "specimen": specimens}, "_kind").dropna(subset=self._keys)
         self._known = InsertOnlyTable(spark, f"{folder}/specimens", self._keys, specimens.schema)
-        self._images = AppendTable(spark, f"{folder}/images", images.withColumn("released", F.lit(True)).schema)
+        self._early = AppendTable(spark, f"{folder}/early", images.schema)
+        self._released = AppendTable(spark, f"{folder}/released", images.schema)
 
     def writer(self) -> DataStreamWriter:
-        return each_batch(self._arrivals, self._images, self._match)
+        return each_batch(self._arrivals, self._released, self._match)
 
     def _match(self, arrivals: DataFrame, tag: str) -> None:
-        specimens = pick(arrivals.where("_kind = 'specimen'"), self._keys).distinct()
-        self._known.append(self._known.absent(specimens), tag)
-        images = self.waiting().unionByName(arrivals.where("_kind = 'image'").drop("_kind"))
-        known = narrowed_to(self._known.read(), images, self._keys).withColumn("released", F.lit(True))
-        self._images.append(balanced_join(images, known, self._keys, "left").fillna(False, "released"), tag)
+        keys, images = self._keys, arrivals.where("_kind = 'image'").drop("_kind")
+        specimens = pick(arrivals.where("_kind = 'specimen'"), keys).distinct()
+        new = self._known.append(self._known.absent(specimens), tag)
+        known = narrowed_to(self._known.read(), images, keys)
+        awaited = balanced_join(narrowed_to(self._early.read(), new, keys), new, keys, "semi")
+        self._released.append(balanced_join(images, known, keys, "semi").unionByName(awaited), tag)
+        self._early.append(balanced_join(images, known, keys, "anti"), tag)
 
     def released(self) -> DataFrame:
-        return self._images.read().where("released").drop("released")
+        return self._released.read()
 
     def waiting(self) -> DataFrame:
-        return self._images.last_commit().where("NOT released").drop("released")
+        return balanced_join(self._early.read(), self._known.read(), self._keys, "anti")
