@@ -139,6 +139,61 @@ def test_every_source_row_is_accounted_for(spark, made):
     ]
 
 
+def test_positions_need_two_valid_axes(spark, tmp_path):
+    sheets = rows_of(
+        " ".join(herbarium.LATITUDE_PARTS + herbarium.LONGITUDE_PARTS),
+        ("59", "30", None, "N", " 18 ", "15.0", "0", "w"),
+        ("90", None, None, "s", "180", None, None, "E"),
+        ("90", None, "1", "N", "18", None, None, "E"),
+        ("59", "60", None, "N", "18", None, None, "E"),
+        ("59", None, None, "E", "18", None, None, "N"),
+        ("59", None, None, "N", None, None, None, None),
+        ("NA", " ", None, None, None, None, None, "None"),
+    )
+    assert bag(quality.decimal_coordinates(spark, made_tables(tmp_path, herbarium_sheets=sheets))) == [
+        (1, 59.5, -18.25, "ok"),
+        (2, -90.0, 180.0, "ok"),
+        *((number, None, None, "invalid") for number in (3, 4, 5, 6)),
+        (7, None, None, "missing"),
+    ]
+
+
+def test_replaced_names_end_at_an_accepted_one_a_gap_or_a_loop(spark, tmp_path):
+    links = [(1, None), (2, 1), (3, 2), (3, 6), (3, None), (4, 99), (5, 4), (6, 6), (7, 6), (None, 1)]
+    folder = made_tables(tmp_path, cryptogam_names=rows_of("namn_id ersatt_av_id", *links))
+    assert bag(names.resolve_accepted_names(spark, folder)) == [
+        (1, "accepted", 1, 0),
+        (2, "synonym", 1, 1),
+        (3, "synonym", 1, 2),
+        (4, "broken", None, None),
+        (5, "broken", None, None),
+        (6, "loop", None, None),
+        (7, "loop", None, None),
+    ]
+
+
+def test_lookups_match_null_keys_and_multiply_by_repeated_ones(spark, tmp_path):
+    folder = made_tables(
+        tmp_path,
+        herbarium_sheets=rows_of("art_id familj", (1, "typed"), (None, None), (2, None)),
+        herbarium_taxa=rows_of("art_id familj", (1, "listed"), (1, "listed"), (None, "unkeyed"), (3, "unused")),
+        cryptogam_specimens=rows_of("katalog_id", (1,), (None,), (9,)),
+        cryptogam_catalog=rows_of("katalog_id katalognamns_id", (1, 10), (1, 10), (None, None), (2, 11)),
+        cryptogam_names=rows_of("namn_id namn", (10, "Ulva"), (None, "Unkeyed"), (12, "Unused")),
+    )
+    inner = lookups.lookup_join_inner(spark, folder).select("row_id", "art_id", "familj_x", "familj_y")
+    assert bag(inner) == [(1, 1, "typed", "listed"), (1, 1, "typed", "listed"), (2, None, None, "unkeyed")]
+    right = lookups.lookup_join_right(spark, folder).select("katalog_id", "katalognamns_id", "row_id")
+    assert bag(right) == [(None, None, 2), (1, 10, 1), (1, 10, 1), (2, 11, None)]
+    assert bag(lookups.lookup_join_outer(spark, folder).drop("auktor")) == [
+        (None, None, None, "Unkeyed"),
+        (None, None, 12, "Unused"),
+        (1, 10, 10, "Ulva"),
+        (1, 10, 10, "Ulva"),
+        (2, 11, None, None),
+    ]
+
+
 def test_changes_between_exports(spark):
     schema = "k string, a string, b string, n int"
     old = table(spark, schema, [("same", "x", None, 1), ("gone", "x", "y", 2), ("edited", "x", None, 3)])
