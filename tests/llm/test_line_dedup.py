@@ -14,8 +14,17 @@ from vitrine.llm.suffix_array import common_prefixes, rank_suffixes
 from vitrine.storage import Scratch
 
 
-def brute_force(texts, min_chars=150, min_lines=1):
+def brute_force(texts, min_chars=150, min_lines=1, common_copies=None):
     """Compare each run that is long enough with all its earlier occurrences, for as long as any agrees."""
+    copies = Counter(line.strip(" \t\r") for text in texts.values() for line in (text or "").split("\n"))
+    whole = Counter((text or "").strip(" \t\r\n") for text in texts.values())
+
+    def enough(run):
+        if common_copies is None:
+            return sum(map(len, run)) >= min_chars
+        line = run[0]
+        return len(run) > 1 or copies[line] >= common_copies or whole[line] > 1 or copies[line] * len(line) >= min_chars
+
     seen, cleaned = {}, {}
     for number, text in sorted(texts.items()):
         lines = (text or "").split("\n")
@@ -23,7 +32,7 @@ def brute_force(texts, min_chars=150, min_lines=1):
         filled, deleted = [lines[at].strip(" \t\r") for at in places], set()
         for start in range(len(filled)):
             ends = range(start + min_lines, len(filled) + 1)
-            if end := next((end for end in ends if sum(map(len, filled[start:end])) >= min_chars), None):
+            if end := next((end for end in ends if enough(filled[start:end])), None):
                 if earlier := seen.setdefault(tuple(filled[start:end]), []):
                     length = max(len(commonprefix([source[at:], filled[start:]])) for source, at in earlier)
                     deleted.update(range(places[start], places[start + length - 1] + 1))
@@ -73,6 +82,19 @@ def test_long_and_short_lines_equal_brute_force_when_one_line_can_be_a_run(spark
     assert cleaned(result) == brute_force(texts, min_chars)
 
 
+def test_the_job_deletes_short_repeats_but_not_a_rare_short_line(spark, as_if_large, tmp_path):
+    texts = {n: f"{prose(n, 3)}\nHome\n{prose(n + 100, 3)}" for n in range(20)}
+    expected = {n: (f"{prose(n, 3)}\n{prose(n + 100, 3)}", 1) for n in range(1, 20)}
+    texts |= {20: "a\nred\n\ngreen\nb", 21: "c\nred\n\ngreen\nd", 22: "Sold out.", 23: "Sold out."}
+    expected |= {21: ("c\nd", 3), 23: ("", 1)}
+    texts |= {n: f"{n}\n{prose('footer', 6)}" for n in (24, 25, 26)}
+    expected |= {25: ("25", 1), 26: ("26", 1)}
+    texts |= {27: "e\nYes.\nf", 28: "g\nYes.\nh", 29: "Yes."}
+    frame(spark, TEXTS, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    untouched = {n: (text, 0) for n, text in texts.items()}
+    assert cleaned(jobs.deduplicated_lines(spark, str(tmp_path))) == untouched | expected
+
+
 def test_a_copy_goes_whole_although_its_opening_first_stood_elsewhere(spark):
     opening = prose(1, 30)
     texts = {1: f"{opening}\nother", 2: f"{opening}\nshort\n\nlines", 3: f"{opening}\nshort\n\nlines"}
@@ -99,6 +121,7 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_job_equals_brute_force(spark, small_data_dir):
-    expected = brute_force({row["doc_id"]: row["text"] for row in raw_rows(small_data_dir, "documents")})
+    texts = {row["doc_id"]: row["text"] for row in raw_rows(small_data_dir, "documents")}
+    expected = brute_force(texts, common_copies=jobs.BOILERPLATE_COPIES)
     assert any(removed for _, removed in expected.values())
     assert cleaned(jobs.deduplicated_lines(spark, small_data_dir)) == expected

@@ -18,6 +18,9 @@ from vitrine.storage import Scratch, materialize
 
 SHARDS = 8
 
+# A line that occurs this often is boilerplate, however short it is.
+BOILERPLATE_COPIES = 20
+
 URL_RULES = [
     {"verdict": "allow", "host": "com", "path": "/"},
     {"verdict": "block", "host": "example.com", "path": "/en/"},
@@ -53,7 +56,8 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the runs of lines that repeat earlier ones, and how much it lost."""
-    return dedup_lines(_texts(spark, sf_dir)).withColumn("removed_runs", F.size("removed_runs").cast("long"))
+    cleaned = dedup_lines(_texts(spark, sf_dir), common_copies=BOILERPLATE_COPIES)
+    return cleaned.withColumn("removed_runs", F.size("removed_runs").cast("long"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

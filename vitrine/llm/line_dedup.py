@@ -18,6 +18,7 @@ def dedup_lines(
     *,
     min_chars: int = 150,
     min_lines: int = 1,
+    common_copies: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -28,6 +29,11 @@ def dedup_lines(
     compare without surrounding spaces, tabs and carriage returns. Blank lines neither count nor interrupt
     a run.
 
+    With `common_copies`, exact counts over all documents also prove short repeats, and `min_chars` guards
+    only rare single lines, which can agree by chance. It is waived for every run of two or more lines, and
+    for a line that occurs `common_copies` times, is the whole of two documents, or reaches `min_chars` with
+    all its copies together.
+
     Rewrites the text and adds `removed_lines` and `removed_runs`, each with its `first_line` and
     `last_line` (from 0) and the `source_id` of the document in which its lines first stood. Runs from
     different sources may overlap. No row is dropped: a full copy that is long enough is left empty, and a
@@ -41,7 +47,8 @@ def dedup_lines(
 
     with workspace(docs.sparkSession, "line-dedup") as scratch:
         lines = scratch.save(_hashed_lines(docs, id_column, text_column))
-        copies = earlier_copies(_repeated_stretches(lines, min_chars, min_lines, scratch), scratch)
+        ids = ranked(_repeated_lines(lines, min_chars, common_copies), ["digest"], "symbol", scratch)
+        copies = earlier_copies(_repeated_stretches(lines, ids, min_chars, min_lines), scratch)
         cuts = materialize(_maximal_runs(copies), "line-cuts")
 
     edit = F.when(F.col("runs").isNotNull(), let(F.split(text, "\n"), _without_runs))
@@ -63,27 +70,40 @@ def _digest(line: Column) -> Column:
 
 
 def _hashed_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Each line that is not blank: its `pos` among them, and as its `digest` two hashes and the length."""
+    """Each line that is not blank: its `pos` among them, if it is `alone`, and a `digest` of hashes and length."""
     filled = F.array_remove(F.transform(F.split(col(text_column), "\n"), _trimmed), "")
     hashed = docs.select(document_key(id_column, text_column), F.transform(filled, _digest)).toDF("doc", "digests")
-    return hashed.dropDuplicates(["doc"]).select("doc", F.posexplode("digests").alias("pos", "digest"))
+    alone = (F.size("digests") == 1).alias("alone")
+    return hashed.dropDuplicates(["doc"]).select("doc", alone, F.posexplode("digests").alias("pos", "digest"))
+
+
+def _repeated_lines(lines: DataFrame, min_chars: int, common_copies: int | None) -> DataFrame:
+    """The `digest` of each line that occurs more than once, and how many `chars` it counts for in a run.
+
+    With `common_copies`, a proven repeat counts for all of `min_chars` and any other for half, so two suffice.
+    """
+    copies, chars = F.col("copies"), F.col("digest.chars")
+    counted = lines.groupBy("digest").agg(F.count("*").alias("copies"), F.count_if("alone").alias("whole"))
+    if common_copies is not None:
+        proven = (copies >= common_copies) | (F.col("whole") > 1) | (copies * chars >= min_chars)
+        chars = F.when(proven, min_chars).otherwise((min_chars + 1) // 2)
+    return counted.where(copies > 1).select("digest", chars.alias("chars"))
 
 
-def _repeated_stretches(lines: DataFrame, min_chars: int, min_lines: int, scratch: Scratch) -> DataFrame:
+def _repeated_stretches(lines: DataFrame, ids: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     """The sequences to index. No repeat crosses a line that occurs once, so such lines only end sequences.
 
     From each line, the runs of `need` to `reach` lines are looked up: those that are long enough and either
     have two lines or would be too short without their first or last. Every longer run is a chain of these.
     """
-    ids = ranked(lines.groupBy("digest").count().where("count > 1").drop("count"), ["digest"], "symbol", scratch)
     in_doc = Window.partitionBy("doc").orderBy("pos")
     repeated = lookup(lines, ids, "digest").select(
         "doc",
         "pos",
         "symbol",
-        "digest.chars",
+        "chars",
         (F.col("pos") - F.row_number().over(in_doc)).alias("stretch"),
-        (F.sum("digest.chars").over(in_doc) - F.col("digest.chars")).alias("offset"),
+        (F.sum("chars").over(in_doc) - F.col("chars")).alias("offset"),
     )
     stretch = Window.partitionBy("doc", "stretch")
     end = F.max(F.col("offset") + F.col("chars")).over(stretch)
