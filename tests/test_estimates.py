@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.odd_tables import made_tables
 from tests.support import bag, cleaned, in_order, raw_rows, table
 from vitrine.jobs import estimates, holdings, quality
-from vitrine.learning import clues
+from vitrine.learning import clues, linkage
 from vitrine.learning.linkage import Field, link_records, near_dates
 from vitrine.operators.date_guessing import guess_dates
 from vitrine.operators.profile import frequent_values
@@ -195,6 +195,33 @@ def test_sheets_with_typos_in_two_or_three_fields_are_linked_even_without_a_numb
     assert not any(group.get(n, n) == group.get(1500 + n) for n in range(201, 301))
 
 
+def test_links_in_a_crowded_block_equal_brute_force_although_strangers_sort_between_them(spark, monkeypatch):
+    chance, model = random.Random(3), linkage.MatchModel(-4.0, [[-5.0, 3.0, 6.0], [-5.0, 1.0, 2.0], [-5.0, 3.0, 4.0]])
+    monkeypatch.setattr(linkage, "fit", lambda *counts: model)
+
+    def word():
+        return "".join(chance.choices("bcdefghijklmnop", k=14))
+
+    # Made-up records that all begin alike. An early typo or a lost word sorts a second entry far from the first.
+    places = [f"lake {word()}" for _ in range(400)]
+    places += [f"lake z{place[6:]}" for place in places[:20]] + [f"lakeside by {place}" for place in places[20:30]]
+    records = [(place, "berg", "salix") for place in places]
+    records += [[f"{stem} {chance.choice('pqrst')}" for stem in ("bog", "lind", "carex")] for _ in range(30)]
+    rows = table(spark, "id long, x string, y string, z string", [(n, *record) for n, record in enumerate(records)])
+    fields = {"x": Field(decisive=True), "y": Field(), "z": Field()}
+
+    a, b = (rows.select(F.struct("id", *fields).alias(side)) for side in "ab")
+    pairs = linkage._compared(a.crossJoin(b), fields).withColumn("weight", model.log_odds(F.col("pattern")))
+    groups, weights = {}, defaultdict(float)
+    for link in pairs.where("a <> b AND pattern[0] > 0 AND weight >= log2(9)").collect():
+        united = groups.get(link.a, {link.a}) | groups.get(link.b, {link.b})
+        groups |= dict.fromkeys(united, united)
+        weights[link.a] = max(weights[link.a], link.weight)
+    assert all(400 + n in groups[n] for n in range(30))
+    linked = link_records(rows, "id", fields).select("id", "group", "group_size", "match_weight")
+    assert bag(linked) == bag((n, min(group), len(group), weights[n]) for n, group in groups.items())
+
+
 def test_dates_are_compared_as_dates(spark):
     others = {"1950-05-10": True, "1950-12-05": True, "1950-05": True, "1950": True, "1960-05-12": False, "195": False}
     rows = table(spark, "other string", others).withColumn("near", near_dates(F.lit("1950-05-12"), F.col("other")))
