@@ -22,6 +22,9 @@ BENCHMARK = [
     (5, "the boat"),
     (6, None),
     (7, ""),
+    (8, "Who was Mara Linn Voss Junior?"),
+    (9, "Odo Bram Tell sailed where?"),
+    (10, "Who was Ida Holm?"),
 ]
 LEAKS = {
     "verbatim": (f"{prose(1, 30)} {ORIGINAL}\n{prose(2, 30)}", 1, False),
@@ -30,6 +33,9 @@ LEAKS = {
     "lower case": (ORIGINAL.lower().replace(".", "\n"), 1, False),
     "title case": (ORIGINAL.title(), 1, False),
     "short item": (f"{prose(3, 9)} why do owls hunt at night", 2, False),
+    "short item with a long name": (f"{prose(8, 9)} Who was Mara Linn Voss Junior? {prose(9, 9)}", 8, False),
+    "long name over two lines": ("Who was Mara Linn\nVoss Junior?", 8, False),
+    "long name after a capital": ("Quiz Odo Bram Tell sailed where?", 9, False),
     "numbers only": ("see 12, 7, 19, 4, 88, 23, 61, 5, 90, 34", 3, False),
     "part of an item": (f"{prose(4, 20)} {prose('long item', 15)} {prose(5, 20)}", 4, False),
     "end of a very long text": (f"{prose(6, 100_000)} {ORIGINAL}", 1, False),
@@ -41,6 +47,8 @@ CLEAN = {
     "other numbers": "1 2 3 4 5 6 7 8 9 10 11 12",
     "a stock phrase": f"{prose(7, 20)} {prose('long item', 9)}",
     "too short an item": "the boat",
+    "too few words with a name": "Who was Ida Holm?",
+    "short item with another name": "Who was Pia Runa Dahl Senior?",
     "empty": "",
     "null": None,
 }

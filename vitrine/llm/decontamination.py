@@ -39,7 +39,8 @@ def find_leaks(
     tokens, or if one of them covers `min_aligned` tokens. An alignment is consistent if at most
     `max_conflicts` times a value of the item is replaced in a second way or two names become one.
     Punctuation and line breaks do not matter. An item shorter than `window` must appear whole; one with
-    fewer than `shortest_item` tokens, or none, proves nothing and matches nowhere.
+    fewer than `shortest_item` written words, or none, proves nothing and matches nowhere. One that has
+    enough words but fewer tokens, as a name is a single token, must appear word for word.
 
     Returns the document's `key` (its id is `key.id`), `item_id`, `coverage`, and whether any value
     differs from the item's (`reparameterised`).
@@ -49,14 +50,13 @@ def find_leaks(
     texts = docs.select(document_key(id_column, text_column).alias("key"), col(text_column).alias("text"))
 
     with Scratch(docs.sparkSession, "decontamination") as scratch:
-        sought = scratch.save(_item_windows(benchmark, window, shortest_item))
-        widths = sorted(sought.agg(F.collect_set("width")).first()[0]) or [window]
-        # One probe per token, as long as the shortest window, rules out nearly every place for all widths.
-        openings = sought.select(_opening(F.lit(0), widths[0]))
-        places = _places(read_as_template(texts), widths[0], window)
-        places = lookup(places, openings, "opening", "semi", BROADCAST_WINDOWS)
-        hits = _signed(scratch.save(_windows(places, F.lit(widths)).select("hash", "key", "at", "tokens")))
-        matches = balanced_join(hits, sought.drop("literal"), ["hash", "signature"])
+        reading, items = read_as_template(texts), _read_items(benchmark, shortest_item, scratch)
+        matches = _matches(reading, _item_windows(items, window, shortest_item), scratch)
+        # A capitalised word beside a quote changes how its names merge, so these are also sought in single words.
+        brief = items.where((F.col("key.case") == 0) & (F.size("tokens") < shortest_item))
+        if most_words := brief.agg(F.max(F.size(_words()))).first()[0]:
+            whole = _item_windows(_word_by_word(brief), most_words, shortest_item).where("literal")
+            matches = matches.unionByName(_matches(_word_by_word(reading), whole, scratch))
         alignments = _alignments(matches).where(F.col("conflicts") <= max_conflicts)
         leaks = alignments.groupBy("key", "item", "item_size").agg(
             (F.size(F.array_distinct(F.flatten(F.collect_set("covered")))) / F.col("item_size")).alias("coverage"),
@@ -101,6 +101,26 @@ def drop_contaminated(
     return unpacked(lookup(packed(docs, key=document_key(id_column, text_column)), leaks.select("key"), "key", "anti"))
 
 
+def _matches(reading: DataFrame, item_windows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each window of a document beside each window of an item that it fits."""
+    sought = scratch.save(item_windows)
+    widths = sorted(sought.agg(F.collect_set("width")).first()[0]) or [1]
+    # One probe per token, as long as the shortest window, rules out nearly every place for all widths.
+    openings = sought.select(_opening(F.lit(0), widths[0]))
+    places = lookup(_places(reading, widths[0], widths[-1]), openings, "opening", "semi", BROADCAST_WINDOWS)
+    hits = _signed(scratch.save(_windows(places, F.lit(widths)).select("hash", "key", "at", "tokens")))
+    return balanced_join(hits, sought.drop("literal"), ["hash", "signature"])
+
+
+def _words() -> Column:
+    return F.flatten(F.transform("tokens", lambda token: F.split(token, " ")))
+
+
+def _word_by_word(reading: DataFrame) -> DataFrame:
+    """The same reading with one token for each written word, and no slots."""
+    return reading.withColumn("tokens", _words()).withColumn("template", F.col("tokens"))
+
+
 def _opening(at: Column, length: int) -> Column:
     return F.xxhash64(*(F.get("template", at + step) for step in range(length))).alias("opening")
 
@@ -130,16 +150,21 @@ def _signed(windows: DataFrame) -> DataFrame:
     return both.withColumn("signature", F.when(F.col("literal"), F.xxhash64("tokens")).otherwise(0))
 
 
-def _item_windows(benchmark: DataFrame, window: int, shortest: int) -> DataFrame:
-    """The items' windows. One that is mostly slots, or in a changed case, would match too much unless literal."""
+def _read_items(benchmark: DataFrame, shortest: int, scratch: Scratch) -> DataFrame:
+    """The items that have enough words, each read as written, in lower case and in title case."""
     cases = F.posexplode(F.array("text", F.lower("text"), F.initcap("text"))).alias("case", "text")
     items = benchmark.select("item_id", F.xxhash64("text").alias("version"), cases).distinct()
     reading = read_as_template(items.selectExpr("struct(item_id AS id, version, `case`) AS key", "text"))
+    return scratch.save(reading).where(F.size(_words()) >= shortest)
+
+
+def _item_windows(items: DataFrame, window: int, shortest: int) -> DataFrame:
+    """The items' windows. One that is short, mostly slots or in a changed case would match too much unless literal."""
     own_width = F.array(F.least("size", F.lit(window)))
     fixed_words = F.size(F.filter("template", lambda token: ~token.isin(*SLOTS)))
-    telling = F.col("literal") | ((F.col("key.case") == 0) & (3 * fixed_words >= F.col("width")))
+    telling = F.col("literal") | ((F.col("key.case") == 0) & F.col("width").between(shortest, 3 * fixed_words))
     renamed = {"key": "item", "size": "item_size", "at": "item_at", "tokens": "item_tokens"}
-    return _signed(_windows(_places(reading, shortest, window), own_width)).where(telling).withColumnsRenamed(renamed)
+    return _signed(_windows(_places(items, 1, window), own_width)).where(telling).withColumnsRenamed(renamed)
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
