@@ -4,7 +4,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.alignment import align_tokens, score_links
 from vitrine.llm.decontamination import flag_contaminated
+from vitrine.llm.importance import importance_weights, resample
 from vitrine.llm.jaccard_join import jaccard_groups
 from vitrine.llm.language_id import identify_language, train_language_model
 from vitrine.llm.licenses import scan_licenses
@@ -13,11 +15,17 @@ from vitrine.llm.mixing import plan_mix, word_count
 from vitrine.llm.neighbours import build_index, nearest_neighbours
 from vitrine.llm.rows import numbered
 from vitrine.llm.sharding import assign_shards
+from vitrine.llm.token_counts import count_tokens
+from vitrine.llm.tokenization import load_tokenizer
 from vitrine.llm.url_filter import judge_urls
 from vitrine.storage import Scratch, materialize
 
 SHARDS = 8
 
+# Vocabulary files of public tokenizers, and the most tokens that fit into one training example.
+BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+CONTEXT_TOKENS = 512
+
 # A line that occurs this often is boilerplate, however short it is.
 BOILERPLATE_COPIES = 20
 
@@ -113,3 +121,23 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_join("licenses", " ").alias("licenses"),
         F.array_join("license_sentences", " ").alias("license_sentences"),
     )
+
+
+def token_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its pieces, and how usual those links are in the corpus."""
+    a, b = (load_tokenizer(name, tokenizer_dir) for name in (BYTE_BPE, PIECE_BPE))
+    sizes = ["n_a", "n_b", "n_groups"]
+    aligned = align_tokens(_texts(spark, sf_dir), a, b, columns=[*sizes, "groups", "links"])
+    digested = aligned.selectExpr("doc_id", *sizes, "IF(n_a = 0, '', sha2(groups, 256)) AS groups_sha256", "links")
+    return score_links(digested).select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and draw a tenth of those with 20 words or more."""
+    weighted = importance_weights(_texts(spark, sf_dir), corpus_table(spark, sf_dir, "benchmark")).drop("text")
+    return resample(weighted, 0.1, min_words=20, seed=2024).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's size in bytes and in byte-level tokens, and whether it is too long for one example."""
+    return count_tokens(_texts(spark, sf_dir), load_tokenizer(BYTE_BPE, tokenizer_dir), CONTEXT_TOKENS).drop("text")
