@@ -10,10 +10,12 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitrine.columns import ROW_ORDER
+from vitrine.functions.similarity import position_masks
 
 # With these, no input counts as small: nothing is broadcast and hot keys are looked for.
 AS_IF_LARGE = {
@@ -130,3 +132,25 @@ def lowest_connected(links):
             large |= small
             groups.update(dict.fromkeys(small, large))
     return {node: min(group) for node, group in groups.items()}
+
+
+def plain_score(a, b):
+    """The similarity score by one long integer per pair, which is quick enough for brute-force searches."""
+    unmatched = everywhere = (1 << len(a)) - 1
+    places = position_masks(a)
+    for character in b:
+        hits = unmatched & places.get(character, 0)
+        unmatched = ((unmatched + hits) | (unmatched - hits)) & everywhere
+    return 100 if a == b else round(200 * (len(a) - unmatched.bit_count()) / (len(a) + len(b)))
+
+
+def metered(df):
+    """The same table, and an accumulator of the rows that have been read from it."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+    return df.where(F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()()), reads
+
+
+def final_plan(df):
+    """The plan as adaptive execution has left it, after running it."""
+    df.collect()
+    return plan_of(df).partition("Initial Plan")[0]

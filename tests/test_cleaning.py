@@ -1,6 +1,8 @@
 import json
+import random
 from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 from tests.odd_tables import ODD_CELLS
 from tests.support import bag, cleaned, in_order, plan_of, table, textbook_score
 from vitrine.columns import ROW_ORDER, MissingColumnError
-from vitrine.functions.similarity import score
+from vitrine.functions import similarity
 from vitrine.functions.text import WHITE_SPACE
 from vitrine.functions.vocabulary import LIFE_STAGE, SEX, Vocabulary
 from vitrine.operators import cleaning, filters, projection
@@ -182,7 +184,21 @@ def test_each_misspelling_is_scored_once_and_its_label_is_joined_without_a_shuff
 @settings(database=None)
 @given(st.text("abå🌿 ", max_size=90), st.text("abå🌿 ", max_size=90))
 def test_the_score_is_the_textbook_score(a, b):
-    assert score(a, b) == textbook_score(a, b)
+    assert similarity.scores(pa.array([a]), pa.array([b])).to_pylist() == [textbook_score(a, b)]
+
+
+@pytest.mark.parametrize("at_once", [500, 1 << 20])
+def test_a_whole_batch_is_scored_like_its_pairs_across_word_boundaries(monkeypatch, at_once):
+    monkeypatch.setattr(similarity, "CHARACTERS_AT_ONCE", at_once)
+    chance, sizes = random.Random(5), [0, 1, 63, 64, 65, 127, 128, 129, 300]
+    pairs = [
+        ("".join(chance.choices(letters, k=a)), "".join(chance.choices(letters, k=b)))
+        for letters in ("a", "aaaaaaab", "abå🌿\0 xyz")
+        for a in sizes
+        for b in sizes
+    ]
+    first, second = (pa.array(side) for side in zip(*pairs, (None, "x"), ("x", None), (None, None)))
+    assert similarity.scores(first, second).to_pylist() == [*(textbook_score(*pair) for pair in pairs), None, None, None]
 
 
 def test_merging_similar_texts(spark):

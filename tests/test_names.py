@@ -8,8 +8,7 @@ from string import ascii_lowercase
 
 import pytest
 
-from tests.support import bag, cleaned, lowest_connected, overridden, raw_rows, table
-from vitrine.functions.similarity import score
+from tests.support import bag, cleaned, lowest_connected, overridden, plain_score, raw_rows, table
 from vitrine.jobs import names
 from vitrine.operators import similarity_join
 from vitrine.operators import clusters
@@ -19,7 +18,7 @@ from vitrine.operators.similarity_join import best_matches, similar_pairs
 
 
 def all_similar(texts, threshold):
-    scored = ((a, b, score(a, b)) for a, b in combinations(sorted(set(texts)), 2))
+    scored = ((a, b, plain_score(a, b)) for a, b in combinations(sorted(set(texts)), 2))
     return [pair for pair in scored if pair[2] >= threshold]
 
 
@@ -77,7 +76,7 @@ def test_the_best_match_wins_at_any_distance(spark):
     found = best_matches(
         table(spark, "text string", texts), "text", table(spark, "n int, name string", choices), "name", 80, ["n"]
     )
-    best = {text: min((-score(text, name), n) for n, name in choices) for text in texts}
+    best = {text: min((-plain_score(text, name), n) for n, name in choices) for text in texts}
     assert bag(found.select("text", "n", "score")) == bag((t, n, -s) for t, (s, n) in best.items() if -s >= 80)
 
 
@@ -137,7 +136,7 @@ def test_checklist_matches(spark, folder):
     expected = []
     for label, count in labels.items():
         exact = [taxon for taxon in taxa if taxon[1].lower() == label]
-        points, *taxon = min((-score(label, taxon[1].lower()), *taxon) for taxon in exact or taxa)
+        points, *taxon = min((-plain_score(label, taxon[1].lower()), *taxon) for taxon in exact or taxa)
         expected.append((label, count, *((*taxon, -points) if -points >= 80 else [None] * 3)))
     assert bag(names.match_names_to_checklist(spark, folder)) == bag(expected)
 
