@@ -2,9 +2,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, bag, in_order, overridden, plan_of, table
+from tests.support import AS_IF_LARGE, bag, in_order, metered, overridden, plan_of, table
 from vitrine.columns import ROW_ORDER, MissingColumnError, data_columns
-from vitrine.operators.lookups import JOIN_TYPES, keep_linked, lookup_join
+from vitrine.operators.lookups import JOIN_TYPES, Lookup, keep_linked, lookup_chain, lookup_join
 from vitrine.operators.skew import balanced_join, hot_keys, narrowed_to, spread
 
 RECORDS = [("a", "x", "1"), ("a", None, "2"), (None, None, "3"), ("b", "y", "4")] + [("a", "x", "hot")] * 9
@@ -83,3 +83,26 @@ def test_stored_keys_are_thinned_out_at_the_scan_for_a_batch_too_large_to_broadc
     stored, arriving = spark.range(200_000), spark.range(199_000, 203_000)
     kept = {row.id for row in narrowed_to(stored, arriving, ["id"]).collect()}
     assert set(range(199_000, 200_000)) <= kept and len(kept) < 1100
+
+
+def test_a_chain_samples_its_records_once_and_splits_a_key_that_only_a_lookup_makes_hot(spark, as_if_large):
+    records, reads = metered(spark.range(6000, numPartitions=4).toDF("entry"))
+    lookups = [
+        Lookup(spark.range(6000).selectExpr("id AS entry", "id + 1 AS filed"), "entry", "entry"),
+        Lookup(spark.range(1, 6001).selectExpr("id", "IF(id % 2 = 0, 0, id) AS name"), "filed", "id"),
+        Lookup(spark.range(6001).selectExpr("id AS name", "-id AS genus"), "name", "name"),
+    ]
+    joined = lookup_chain(records, lookups)
+    assert reads.value == 6000
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("genus = -name")).alias("n")).collect()
+    assert sum(row.n for row in per_task) == 6000 and max(row.n for row in per_task) < 2400
+    assert reads.value == 12_000
+
+
+def test_a_chain_equals_its_joins_also_with_suffixed_keys_and_unmatched_lookup_rows(spark, as_if_large):
+    records = table(spark, "k string, mine string, note string", RECORDS)
+    lookups = [
+        Lookup(table(spark, "k string, theirs string, note string", LOOKUP), "k", "k", "outer"),
+        Lookup(table(spark, "code string, meaning int", [("p", 1), ("r", 2), (None, 3)]), "note_y", "code", "inner"),
+    ]
+    assert bag(lookup_chain(records, lookups)) == bag(lookup_join(lookup_join(records, *lookups[0]), *lookups[1]))

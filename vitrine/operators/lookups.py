@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Callable, Sequence
+from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +15,8 @@ from pyspark.sql.types import DataType, IntegralType, NumericType
 from vitrine.columns import ROW_ORDER, Names, as_list, col, data_columns, pick, require
 from vitrine.operators.ordering import refine_order
 from vitrine.operators.projection import rename_columns
-from vitrine.operators.skew import balanced_join
+from vitrine.operators.skew import SAMPLE_SHARE, SAMPLED_ROWS, Sampler, balanced_join, key_sample
+from vitrine.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -20,8 +25,52 @@ JOIN_TYPES = ("left", "inner", "right", "outer")
 _LOOKUP_ORDER = "_lookup_order"
 
 
+class Lookup(NamedTuple):
+    table: DataFrame
+    left_on: Names
+    right_on: Names
+    how: str = "left"
+
+
+def lookup_chain(
+    records: DataFrame,
+    lookups: Sequence[Lookup],
+    after_each: Callable[[int, DataFrame], DataFrame] = lambda number, joined: joined,
+) -> DataFrame:
+    """Join lookups in turn, as `lookup_join` does. A key may come from an earlier lookup.
+
+    If lookups are too large to broadcast, the keys of the whole chain are sampled in one pass over the records.
+    Only those statistics go through the key columns of earlier lookups to show the hot keys of a later join,
+    so the records themselves are joined just once. `after_each` may watch the rows that leave each join.
+    """
+    named = {key for lookup in lookups for key in as_list(lookup.left_on)}
+    keys = named | {re.sub(r"_[xy]\Z", "", key) for key in named}
+
+    @cache
+    def sample_before(number: int) -> DataFrame:
+        if not number:
+            sample = key_sample(records, [name for name in records.columns if name in keys])
+        else:
+            table, left_on, right_on, how = lookups[number - 1]
+            key_columns = pick(table, [name for name in table.columns if name in {*keys, *as_list(right_on)}])
+            sample = lookup_join(sample_before(number - 1), key_columns, left_on, right_on, how)
+            # Rows that only the lookup has were not sampled, and so weigh less.
+            sample = sample.fillna({SAMPLED_ROWS: SAMPLE_SHARE})
+        return sample if number == len(lookups) - 1 else materialize(sample, "key-sample")
+
+    joined = records
+    for number, lookup in enumerate(lookups):
+        joined = after_each(number, lookup_join(joined, *lookup, sampler=partial(sample_before, number)))
+    return joined
+
+
 def lookup_join(
-    records: DataFrame, lookup: DataFrame, left_on: Names, right_on: Names, how: str = "left"
+    records: DataFrame,
+    lookup: DataFrame,
+    left_on: Names,
+    right_on: Names,
+    how: str = "left",
+    sampler: Sampler | None = None,
 ) -> DataFrame:
     """Equi-join in which null keys match each other and repeated lookup keys multiply records.
 
@@ -49,14 +98,15 @@ def lookup_join(
         key: _common_type(records.schema[a].dataType, lookup.schema[b].dataType)
         for key, (a, b) in pairs.items()
     }
-    left = records.withColumns({key: col(a).cast(kinds[key]) for key, (a, _) in pairs.items()})
-    left = rename_columns(left, {name: f"{name}_x" for name in clashing})
+    left_values = {key: col(a).cast(kinds[key]) for key, (a, _) in pairs.items()}
+    left = rename_columns(records.withColumns(left_values), {name: f"{name}_x" for name in clashing})
     right = lookup.withColumns({key: col(b).cast(kinds[key]) for key, (_, b) in pairs.items()})
     right = right.withColumn(_LOOKUP_ORDER, _stable_order(lookup)).drop(ROW_ORDER, *single)
     right = rename_columns(right, {name: f"{name}_y" for name in clashing})
 
     keeps_records = how in ("left", "outer")
-    joined = balanced_join(left, right, pairs, "left" if keeps_records else "inner", null_safe=True)
+    keyed_sample = sampler and (lambda: sampler().withColumns(left_values))
+    joined = balanced_join(left, right, pairs, "left" if keeps_records else "inner", True, keyed_sample)
     if how in ("right", "outer"):
         unused = balanced_join(right, pick(left, pairs).distinct(), pairs, "anti", null_safe=True)
         unused = unused.select("*", *(col(key).alias(name) for name, key in single.items()))

@@ -7,6 +7,7 @@ allows it; beyond that, hot keys are split over many tasks.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -23,10 +24,15 @@ SMALLEST_USEFUL_TASK_BYTES = 128 << 10
 # A bitmap of key hashes has at most this many rows of 64 bits, whatever the data.
 BITMAP_WORDS = 1 << 22
 
+SAMPLED_ROWS = "_sampled_rows"
+
+# Gives the `key_sample` of a table, if it turns out to be needed.
+Sampler = Callable[[], DataFrame]
+
 _HASH, _PIECES, _SALT = "_key_hash", "_key_pieces", "_salt"
 
 
-def _byte_setting(spark: SparkSession, name: str) -> int:
+def byte_setting(spark: SparkSession, name: str) -> int:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).lower()).groups()
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
@@ -39,12 +45,12 @@ def input_bytes(df: DataFrame) -> int:
 
 def fits_one_task(df: DataFrame) -> bool:
     """Whether the whole input is so small that no key in it can overload a task."""
-    limit = _byte_setting(df.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    limit = byte_setting(df.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
     return input_bytes(df) * STORED_TO_SHUFFLED <= limit
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    return input_bytes(df) <= _byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return input_bytes(df) <= byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def spread(df: DataFrame, by: str, bytes_per_task: int = SMALLEST_USEFUL_TASK_BYTES) -> DataFrame:
@@ -56,7 +62,7 @@ def spread(df: DataFrame, by: str, bytes_per_task: int = SMALLEST_USEFUL_TASK_BY
         return df
     spark = df.sparkSession
     size = input_bytes(df)
-    splits = size // _byte_setting(spark, "spark.sql.files.maxPartitionBytes") + 1
+    splits = size // byte_setting(spark, "spark.sql.files.maxPartitionBytes") + 1
     tasks = min(spark.sparkContext.defaultParallelism, size // bytes_per_task)
     return df.repartition(tasks, col(by)) if tasks > 2 * splits else df
 
@@ -83,7 +89,13 @@ def key_hash(keys: Names) -> Column:
     return F.xxhash64(*(col(name).cast("string") for name in as_list(keys)))
 
 
-def hot_keys(df: DataFrame, keys: Names) -> dict[int, int]:
+def key_sample(df: DataFrame, keys: Names) -> DataFrame:
+    """The distinct values of the keys in a sample of the rows, each with its number of `SAMPLED_ROWS`."""
+    sample = pick(df, as_list(keys)).sample(SAMPLE_SHARE, seed=0)
+    return sample.groupBy(*map(col, sample.columns)).agg(F.count("*").cast("double").alias(SAMPLED_ROWS))
+
+
+def hot_keys(df: DataFrame, keys: Names, sampler: Sampler | None = None) -> dict[int, int]:
     """The `key_hash` of each key that would fill several shuffle partitions, with how many.
 
     Large inputs are sampled right away. There can be no more hot keys than shuffle partitions.
@@ -91,26 +103,35 @@ def hot_keys(df: DataFrame, keys: Names) -> dict[int, int]:
     if df.isStreaming or fits_one_task(df):
         return {}
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = df.select(key_hash(keys).alias(_HASH)).sample(SAMPLE_SHARE, seed=0)
-    largest = sample.rollup(_HASH).count().orderBy(F.desc("count")).take(partitions + 1)
+    if sampler:
+        sample = sampler().select(key_hash(keys).alias(_HASH), SAMPLED_ROWS)
+    else:
+        sample = df.select(key_hash(keys).alias(_HASH), F.lit(1).alias(SAMPLED_ROWS)).sample(SAMPLE_SHARE, seed=0)
+    largest = sample.rollup(_HASH).agg(F.sum(SAMPLED_ROWS).alias("rows")).orderBy(F.desc("rows")).take(partitions + 1)
     counts = dict(largest)
     total = counts.pop(None, 0)
-    pieces = {key: count * partitions // total for key, count in counts.items()}
+    pieces = {key: int(count * partitions // total) for key, count in counts.items()}
     return {key: 2 * filled for key, filled in pieces.items() if filled > 1}
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, on: Names, how: str = "inner", null_safe: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: Names,
+    how: str = "inner",
+    null_safe: bool = False,
+    sampler: Sampler | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that stays even when some keys dominate `left`.
 
     Rows of a hot key get one of several salts, and the matching `right` rows are repeated once per
-    salt. The result has the columns of `left`, then those of `right` other than the keys.
+    salt. The result has the columns of `left`, then those of `right` other than the keys. A `sampler`
+    spares `left` the pass that looks for its hot keys.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Cannot balance a join of type {how!r}")
     keys = as_list(on)
-    hot = {} if fits_broadcast(right) else hot_keys(left, keys)
+    hot = {} if fits_broadcast(right) else hot_keys(left, keys, sampler)
     if hot:
         left, right = _salted(left, right, keys, hot)
         keys = [*keys, _SALT]
