@@ -116,3 +116,22 @@ def test_a_record_may_fill_whole_blocks(spark):
     rows = with_order(spark.range(400_000).selectExpr("id", "IF(id = 0, 'k', NULL) AS k", "'name' AS note"), "id")
     [record] = fold_continuations(rows, "k", {"note": ","}, "n").collect()
     assert record.n == 400_000 and record.note == ",".join(["name"] * 400_000)
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_returning_and_hot_keys_fold_as_in_one_pass_over_the_rows(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    chance, expected, key = random.Random(4), {}, "open"
+    keys = [None] * 4 + ["hot"] * 6 + ["hot ", "a", " a", "b"]
+    rows = [(chance.choice(keys), chance.choice([n, *[None] * 9]), chance.choice([str(n), None])) for n in range(400)]
+    rows.insert(0, (None, None, "leading"))
+    for own_key, value, note in rows:
+        key = own_key or key
+        first, notes, count = expected.get(key, (None, [], 0))
+        expected[key] = value if first is None else first, notes + [note] * bool(note), count + 1
+
+    source = scattered(spark, "k string, v int, note string", rows, 3)
+    folded = fold_continuations(source, "k", {"note": ","}, "n", open_key="open", key_group="alike").collect()
+    assert {row.k: (row.v, row.note.split(","), row.n) for row in folded} == expected
+    assert len({(row.k.strip(), row.alike) for row in folded}) == len({row.alike for row in folded}) == 4

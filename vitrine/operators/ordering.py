@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from vitrine.columns import ROW_ORDER, Names, as_list, assign, col, data_columns, pick, quoted, require
+from vitrine.columns import ROW_ORDER, Names, as_list, assign, col, data_columns, pick, quoted, require, text_col
+from vitrine.functions.text import SPACE
+from vitrine.operators.skew import hot_keys, key_hash
 
 # How the 64 bits of a row's position are divided among the levels of a forward fill. Positions
 # are unique, so a window spans at most 2^16 input rows or 2^24 block summaries, whatever the data.
@@ -67,16 +69,19 @@ def keep_first(df: DataFrame, key: Names, order_by: Sequence[Column | str] = ())
 
 def forward_fill(df: DataFrame, column: str, into: str | None = None) -> DataFrame:
     """Replace each null with the nearest earlier value, however far back that is."""
-    return _fill_by_block(df, column, into or column).drop(_BLOCK)
+    require(df, column)
+    return _fill_by_block(df, df, column, into or column).drop(_BLOCK)
 
 
-def _fill_by_block(df: DataFrame, column: str, into: str) -> DataFrame:
-    """Fill within blocks of neighbouring rows, each seeded with the value that precedes it."""
-    require(df, column)
+def _fill_by_block(df: DataFrame, values: DataFrame, column: str, into: str) -> DataFrame:
+    """Fill within blocks of neighbouring rows, each seeded with the value that precedes it.
+
+    The seeds come from `values`, any table that has the same column at the same positions.
+    """
     unsigned = F.coalesce(source_position(df), F.lit(0)).bitwiseXOR(-(1 << 63))
-    rows = df.withColumn(_BLOCK, F.shiftrightunsigned(unsigned, BLOCK_BITS[0]))
-    blocks = rows.groupBy(_BLOCK).agg(_last_value(col(column), order_of(df)))
-    seeded = rows.join(_values_carried_in(blocks, BLOCK_BITS[1:]), _BLOCK, "left")
+    block = F.shiftrightunsigned(unsigned, BLOCK_BITS[0])
+    blocks = values.groupBy(block.alias(_BLOCK)).agg(_last_value(col(column), order_of(df)))
+    seeded = df.withColumn(_BLOCK, block).join(_values_carried_in(blocks, BLOCK_BITS[1:]), _BLOCK, "left")
 
     so_far = Window.partitionBy(_BLOCK).orderBy(ROW_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     filled = F.coalesce(F.last(col(column), ignorenulls=True).over(so_far), "_carried")
@@ -101,7 +106,12 @@ def _values_carried_in(blocks: DataFrame, bits: Sequence[int]) -> DataFrame:
 
 
 def fold_continuations(
-    df: DataFrame, key: str, joined: Mapping[str, str], count: str | None = None, open_key: object = None
+    df: DataFrame,
+    key: str,
+    joined: Mapping[str, str],
+    count: str | None = None,
+    open_key: object = None,
+    key_group: str | None = None,
 ) -> DataFrame:
     """Fold rows into one record per key, where a null key continues the record before it.
 
@@ -109,35 +119,55 @@ def fold_continuations(
     column takes its own first non-null value, and `count` names a column for the number of rows.
     Leading rows without a key continue `open_key`, or are dropped. The records are ordered by key.
 
-    Rows are first folded within the blocks that the fill has already formed, so even a record that
-    spans a third of the table arrives at its final task as one row per block.
+    A row that has its key is shuffled once, straight to its record. Only its key and position go to the
+    continuation rows, which are folded within their blocks and join the record as one piece per run. Rows of a
+    hot key are folded there too, so a record that spans a third of the table arrives as one piece per block.
+
+    `key_group` names a column that is equal for keys that differ only in white space. The records stay
+    partitioned by it, so later grouping by that column and others needs no shuffle.
     """
-    rows = _fill_by_block(df, key, key).withColumn(key, F.coalesce(col(key), F.lit(open_key)))
-    rows = rows.where(col(key).isNotNull())
-    names = [name for name in data_columns(df) if name != key]
-    pieces = _fold_within_blocks(rows, key, names, joined)
+    require(df, key)
+    names, group = [name for name in data_columns(df) if name != key], key_group or "_key_group"
+    group_of_key = F.xxhash64(F.regexp_replace(text_col(key), SPACE, ""))
+    rows = df.withColumn(group, group_of_key)
+    hot = key_hash(group).isin(*hot_keys(rows.where(col(key).isNotNull()), group))
+    direct = col(key).isNotNull() & ~hot
+
+    signposts = rows.where(direct).select(col(key), order_of(df), order_of(df).alias("_signpost"))
+    filled = _fill_by_block(rows.where(~direct).unionByName(signposts, allowMissingColumns=True), df, key, key)
+    so_far = Window.partitionBy(_BLOCK).orderBy(ROW_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    runs = {key: F.coalesce(col(key), F.lit(open_key)), "_run": F.last("_signpost", ignorenulls=True).over(so_far)}
+    continued = filled.withColumns(runs).where(F.isnull("_signpost") & col(key).isNotNull())
+    continued = continued.withColumn(group, group_of_key).withColumn("_run", F.when(~hot, F.col("_run")))
+
+    columns = [group, key, *names, ROW_ORDER, "_rows"]
+    pieces = pick(_fold_within(continued, [_BLOCK, "_run", group, key], names, joined), columns)
+    pieces = pieces.union(pick(rows.where(direct).withColumn("_rows", F.lit(1)), columns))
     folded = [_list_of_pieces(name, joined[name]) if name in joined else _first_of_pieces(name) for name in names]
-    records = with_order(pieces.groupBy(col(key)).agg(*folded, F.sum("_rows").alias("_rows")), key)
-    return records.withColumnRenamed("_rows", count) if count else records.drop("_rows")
+    size = F.sum("_rows").alias(count or "_rows")
+    records = pieces.repartition(col(group)).groupBy(col(group), col(key)).agg(*folded, size)
+    return with_order(pick(records, filter(None, [key, *names, count, key_group])), key)
 
 
-def _fold_within_blocks(rows: DataFrame, key: str, names: list[str], joined: Mapping[str, str]) -> DataFrame:
+def _fold_within(rows: DataFrame, run: list[str], names: list[str], joined: Mapping[str, str]) -> DataFrame:
     """A block is of bounded size, so its rows can be gathered, which beats dozens of ordered aggregates."""
+
+    def folded(name: str) -> Column:
+        values = f"array_compact(_gathered.{quoted(name)})"
+        if name not in joined:
+            return F.expr(f"get({values}, 0)")
+        return F.when(F.expr(f"size({values}) > 0"), F.array_join(f"_gathered.{quoted(name)}", joined[name]))
+
     in_order = F.sort_array(F.collect_list(F.struct(ROW_ORDER, *map(quoted, names))))
-    cells = {name: f"_gathered.{quoted(name)}" for name in names}
-    folded = {
-        name: F.array_join(values, joined[name]) if name in joined else F.expr(f"get(array_compact({values}), 0)")
-        for name, values in cells.items()
-    }
-    gathered = rows.groupBy(_BLOCK, col(key)).agg(in_order.alias("_gathered"))
-    return gathered.withColumns(folded | {"_rows": F.size("_gathered")})
+    gathered = rows.groupBy(*map(col, run)).agg(in_order.alias("_gathered"))
+    return gathered.withColumns({name: folded(name) for name in [ROW_ORDER, *names]} | {"_rows": F.size("_gathered")})
 
 
 def _first_of_pieces(name: str) -> Column:
     cell = quoted(name)
-    return F.expr(f"min_by({cell}, IF({cell} IS NULL, NULL, {_BLOCK})) AS {cell}")
+    return F.expr(f"min_by({cell}, IF({cell} IS NULL, NULL, {ROW_ORDER})) AS {cell}")
 
 
 def _list_of_pieces(name: str, separator: str) -> Column:
-    ordered = F.sort_array(F.collect_list(F.struct(_BLOCK, col(name).alias("text"))))
+    ordered = F.sort_array(F.collect_list(F.struct(ROW_ORDER, col(name).alias("text"))))
     return F.array_join(ordered["text"], separator).alias(name)
