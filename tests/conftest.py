@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.beetles import spec_with_exports
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import treated_as_large
 
@@ -49,3 +50,13 @@ def empty_data_dir(small_data_dir, tmp_path_factory):
 def as_if_large(spark):
     with treated_as_large(spark):
         yield
+
+
+@pytest.fixture
+def spec(tmp_path):
+    return spec_with_exports(tmp_path)
+
+
+@pytest.fixture
+def out(tmp_path):
+    return tmp_path / "published"

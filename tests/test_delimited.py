@@ -1,4 +1,6 @@
 import csv
+import io
+import random
 
 import pandas as pd
 import pytest
@@ -7,11 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.odd_tables import ODD_CELLS
-from tests.support import bag, in_order, overridden, remote_folder, table
+from tests.support import bag, in_order, overridden, plan_of, remote_folder, table
 from vitrine.columns import ROW_ORDER, data_columns
 from vitrine.operators.ordering import forward_fill
 from vitrine.sinks.delimited import read_written, write_delimited
-from vitrine.sources.delimited import read_delimited
+from vitrine.sources.delimited import open_delimited, read_delimited
 from vitrine.sources.deliveries import audit_deliveries
 from vitrine.sources.tables import read_table
 from vitrine.storage import Files
@@ -110,7 +112,7 @@ def test_a_trial_read_stops_before_the_rest_of_a_file(spark, export):
     assert in_order(read_delimited(spark, path, limit=2)) == ["1", "1"]
 
 
-def test_a_file_with_line_breaks_inside_quotes_is_read_by_many_tasks(spark, tmp_path):
+def test_the_rows_of_a_large_file_with_line_breaks_inside_quotes_reach_many_tasks(spark, tmp_path):
     cells = ["plain", 'a "b"\nc', "\n\n", '","\n"', "x\r\ny", "no quotes here\n" * 60, 'ends in "']
     records = [(str(n), cells[n % 7], f'{n}" tall') for n in range(1, 22)]
     quoted = [f'{n},"{cell.replace(chr(34), 2 * chr(34))}",{height}' for n, cell, height in records]
@@ -182,8 +184,8 @@ def test_a_single_file_is_ordered_and_has_one_header(spark, tmp_path, storage):
     for count in (900, 500):
         rows = table(spark, "`a;b` string, unused int, n int", [('å"\n', 0, n) for n in range(count)]).repartition(5)
         with overridden(spark, settings):
-            path = f"{root}/new folder/out.csv"
-            write_delimited(rows, path, ";", "latin1", fields=["n", "absent", "a;b"], single_file=True)
+            path, form = f"{root}/new folder/out.csv", {"single_file": True, "one_writer": storage == "remote"}
+            write_delimited(rows, path, ";", "latin1", fields=["n", "absent", "a;b"], **form)
     with (tmp_path / "new folder" / "out.csv").open(encoding="latin1", newline="") as text:
         assert list(csv.reader(text, delimiter=";")) == [["n", "a;b"], *([str(n), 'å"\n'] for n in range(500))]
 
@@ -227,3 +229,61 @@ def test_a_rerun_clears_up_after_a_stop_between_renames(spark, tmp_path, monkeyp
         write_delimited(table(spark, "a string", ["stopped"]), str(tmp_path))
     write_delimited(table(spark, "a string", ["new"]), str(tmp_path))
     assert bag(spark.read.csv(str(tmp_path), header=True)) == [("new",)] and (tmp_path / "_notes").exists()
+
+
+def test_one_task_writes_a_whole_file_only_on_request(spark, tmp_path):
+    with pytest.raises(ValueError, match="cannot join the parts of one file"):
+        write_delimited(table(spark, "a int", [1]), f"{remote_folder(spark, tmp_path)}/a.csv", single_file=True)
+    assert not list(tmp_path.iterdir())
+
+
+def test_part_files_of_unknown_origin_are_named_and_left_alone(spark, tmp_path):
+    (tmp_path / "part-older.csv").write_text("a\n0\n")
+    with pytest.raises(FileExistsError, match="part-older.csv"):
+        write_delimited(table(spark, "a int", [1]), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["part-older.csv"]
+
+
+def test_ordinary_files_are_cut_by_sparks_reader_and_only_as_far_as_needed(spark, export):
+    plan = plan_of(read_delimited(spark, export('a,b,c\r\n1,"x\ny",3\r\n')).select("b"))
+    assert "FileScan csv [_c1" in plan and "Arrow" not in plan
+
+
+def test_each_files_rows_are_counted_and_one_without_records_draws_a_warning(spark, export, caplog):
+    opened = open_delimited(spark, [export("n\n1\n2\n\n3\n", "a.csv"), export("n\n", "b.csv")], skip=[2, 9])
+    assert list(opened.rows_per_file.values()) == [opened.rows.count(), 0] == [2, 0]
+    assert "No records in" in caplog.text and "b.csv" in caplog.text and "a.csv" not in caplog.text
+
+
+@pytest.mark.parametrize("delimiter", [",", "\t"])
+def test_unusual_quoting_and_line_ends_read_as_the_csv_module_reads_them(spark, export, delimiter):
+    chance = random.Random(2)
+    usual = ["", " ", "a", ' "a', 'a"b', "\\", "\0", "#", '""', '" "', '""""', '"a""\\"', '"\n"', '"a\r\n"', '",\t\r"']
+    odd = ['"a" b', '"a" "b', '"a"b"c', '"" ', "\uffffx", '"\uffffx"', '"\r"']
+    texts = []
+    for number in range(8):
+        fields, ends = usual + odd * (number > 3), [["\n"], ["\r\n"], ["\r"], ["\n", "\r\n", "\r"]][number % 4]
+        lines = [delimiter.join(chance.choices(fields, k=chance.randint(1, 3))) for _ in range(300)]
+        start = ["\N{BOM}", "", "", "\N{BOM}\n", ""][number % 5] + delimiter.join(['"x"', "y", "z"])
+        texts.append(start + "".join(chance.choice(ends) + line for line in lines))
+
+    records = (list(filter(None, csv.reader(io.StringIO(t.lstrip("\N{BOM}"), ""), delimiter=delimiter))) for t in texts)
+    expected = [tuple(cell or None for cell in [*fields, "", ""][:3]) for own in records for fields in own[1:]]
+    paths = [export(text, f"{number}.csv") for number, text in enumerate(texts)]
+    assert in_order(read_delimited(spark, paths, delimiter, markers=())) == expected
+
+
+@pytest.mark.parametrize(("encoding", "delimiter"), [("utf-8-sig", "\t"), ("latin1", ";")])
+def test_a_file_with_one_record_per_line_is_checked_and_read_in_splits(spark, export, encoding, delimiter):
+    chance = random.Random(3)
+    fields = ["", " ", "å", "\\", "\0", "#", '""', '" "', '""""', '"å""\\"', '";\t"']
+    lines = [delimiter.join([f"#{n}", *chance.choices(fields, k=n % 3)]) for n in range(1, 300)]
+    text = "".join(line + chance.choice(["\n", "\r\n", "\r", "\n\n"]) for line in [delimiter.join("åbc"), *lines])
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        rows = read_delimited(spark, export(text, encoding=encoding), delimiter, encoding, skip=[7, 250], markers=())
+    assert "hashpartitioning" not in plan_of(rows) and "Arrow" not in plan_of(rows) and rows.rdd.getNumPartitions() > 6
+
+    records = enumerate(csv.reader(lines, delimiter=delimiter), 1)
+    expected = [(*(cell or None for cell in [*cells, "", ""][:3]), n) for n, cells in records if n not in (7, 250)]
+    assert sorted(map(tuple, rows.collect()), key=lambda row: row[-1]) == expected
+    assert data_columns(rows) == [*"åbc"] and in_order(rows, "c") == [row[2] for row in expected]

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import plan_of
-from vitrine.datasets import COLLECTIONS, zoology
+from vitrine.datasets import COLLECTIONS, fossils, zoology
 from vitrine.jobs import cleaning, holdings, intake, lookups, quality
 from vitrine.plans.dataset import DatasetPlan
 from vitrine.plans.spec import DatasetSpec
@@ -42,8 +42,9 @@ def test_large_datasets_broadcast_nothing_but_hot_keys(spark, small_data_dir, as
     assert not re.search("NestedLoop|Cartesian|Python|SinglePartition", plans)
 
 
-def test_a_dataset_reads_only_its_own_rows_and_the_columns_it_publishes(spark, small_data_dir, capsys):
-    fish = DatasetPlan(spark, DatasetSpec.parse(zoology.FISH), tables_in(spark, small_data_dir))
+@pytest.mark.parametrize("counted", [False, True])
+def test_a_dataset_reads_only_its_own_rows_and_the_columns_it_publishes(spark, small_data_dir, capsys, counted):
+    fish = DatasetPlan(spark, DatasetSpec.parse(zoology.FISH), tables_in(spark, small_data_dir), counted=counted)
     fish.occurrences().explain("formatted")
     plan = capsys.readouterr().out
     assert "EqualTo(source_file,fish)" in plan
@@ -64,3 +65,10 @@ def test_filtering_on_a_files_status_does_not_parse_it_again(spark, small_data_d
     unpacked = deliveries.unpack_deliveries(read_table(spark, small_data_dir, "export_files"), {"Type": "type"})
     filters = [line for line in plan_of(deliveries.rejected_files(unpacked)).splitlines() if " Filter " in line]
     assert filters and not any("file_bytes" in line for line in filters)
+
+
+def test_numbered_fossil_rows_are_shuffled_once_for_both_the_fold_and_the_repeats(spark, small_data_dir):
+    spec = DatasetSpec.parse(fossils.ANIMAL_FOSSILS)
+    plan = plan_of(DatasetPlan(spark, spec, tables_in(spark, small_data_dir), counted=True).occurrences())
+    first, *for_continuations = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+    assert first == "numberGroup" and set(for_continuations) <= {"_block", "_parent", "_groupingexpression"}

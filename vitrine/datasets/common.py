@@ -8,9 +8,9 @@ MEDIA_LICENSE = "http://creativecommons.org/licenses/by/4.0/legalcode"
 
 TIDY = step("clean_whitespace")
 BUILD_ID = step("generate_occ_id_triplet")
-DROP_UNNUMBERED = step("drop_empty_rows", column_to_check="catalogNumber")
-DROP_WITHOUT_FILE = step("drop_empty_rows", column_to_check="identifier")
-DROP_REPEATS = step("drop_duplicate_rows")
+DROP_UNNUMBERED = step("drop_empty_rows", column_to_check="catalogNumber") | {"label": "drop_blank"}
+DROP_WITHOUT_FILE = step("drop_empty_rows", column_to_check="identifier") | {"label": "drop_no_file"}
+DROP_REPEATS = step("drop_duplicate_rows") | {"label": "drop_repeats"}
 BUILD_EVENT_DATE = step("create_date", col_year="year", col_month="month", col_day="day", col_date="eventDate")
 
 _KEYS = {"occurrence": "occurrenceID", "multimedia": "identifier"}
@@ -27,8 +27,8 @@ def link_images(tag: str, folder: str = "") -> dict:
     return step("addprefix", target_column="identifier", prefix=prefix)
 
 
-def drop_files_named(pattern: str) -> dict:
-    return step("drop_matched_string", column_to_check="identifier", string_to_match=pattern)
+def drop_files_named(word: str) -> dict:
+    return step("drop_matched_string", column_to_check="identifier", string_to_match=word) | {"label": f"drop_{word}"}
 
 
 def targets(dataset: str, output: str, fields: str = "", keyed_table: bool = True) -> dict:

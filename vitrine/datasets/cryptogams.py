@@ -63,11 +63,12 @@ def _spec(name: str, collection: str, **constants: str) -> dict:
             "mapping": IMAGE_TERMS,
             "defaults": codes | {"license": common.MEDIA_LICENSE},
             "transformations": [
-                common.DROP_WITHOUT_FILE,
                 # Thumbnails and oversize copies.
-                common.drop_files_named("tumme|stor"),
-                common.BUILD_ID,
+                common.drop_files_named("tumme"),
+                common.drop_files_named("stor"),
+                common.DROP_WITHOUT_FILE,
                 common.link_images("kbo"),
+                common.BUILD_ID,
             ],
             "load": common.targets(name, "multimedia", MEDIA_FIELDS),
         },

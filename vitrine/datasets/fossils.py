@@ -47,8 +47,13 @@ FIELDS = """
 
 _CODES = {"institutionCode": "MUS", "collectionCode": "PAL"}
 
+# Records share an ID only if their numbers differ in white space alone. Naming that group in the key changes
+# no result, and lets the repeats be dropped in the shuffle that the fold has made.
+_FOLD = step("pal_fix_synonyms", species="species_name", author="author", number_group="numberGroup")
+_DROP_FOLDED_REPEATS = common.DROP_REPEATS | {"params": {"key": ["numberGroup", "occurrenceID"]}}
 
-def _spec(name: str, *folding: dict) -> dict:
+
+def _spec(name: str, drop_repeats: dict, *folding: dict) -> dict:
     return common.heading(name) | {
         "occurrence": {
             "extract": common.export_of("fossil_records", name),
@@ -64,7 +69,7 @@ def _spec(name: str, *folding: dict) -> dict:
                 *folding,
                 common.BUILD_EVENT_DATE,
                 common.TIDY,
-                common.DROP_REPEATS,
+                drop_repeats,
                 common.DROP_UNNUMBERED,
             ],
             "load": common.targets(name, "occurrence", FIELDS),
@@ -72,8 +77,8 @@ def _spec(name: str, *folding: dict) -> dict:
     }
 
 
-PLANT_FOSSILS = _spec("plant_fossils")
-ANIMAL_FOSSILS = _spec("animal_fossils", step("pal_fix_synonyms", species="species_name", author="author")) | {
+PLANT_FOSSILS = _spec("plant_fossils", common.DROP_REPEATS)
+ANIMAL_FOSSILS = _spec("animal_fossils", _DROP_FOLDED_REPEATS, _FOLD | {"label": "fold_records"}) | {
     "multimedia": {
         "extract": common.export_of("fossil_records", "animal_fossils"),
         "mapping": {"catalogue_id": "catalogNumber", "associated_media": "identifier"},
@@ -83,7 +88,7 @@ ANIMAL_FOSSILS = _spec("animal_fossils", step("pal_fix_synonyms", species="speci
             common.DROP_UNNUMBERED,
             common.DROP_WITHOUT_FILE,
             common.BUILD_ID,
-            step("split_and_explode", column="identifier", delimiter="/"),
+            step("split_and_explode", column="identifier", delimiter="/") | {"label": "split_files"},
             common.drop_files_named("thumb"),
             common.link_images("pal"),
         ],

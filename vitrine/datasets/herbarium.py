@@ -47,8 +47,9 @@ FIELDS = """
 """
 MEDIA_FIELDS = "occurrenceID identifier creator license"
 
-KEEP_POLLEN = step("select_matched_string", column_to_check="herbarium", string_to_match=POLLEN_COLLECTION)
-DROP_POLLEN = step("drop_matched_string", column_to_check="herbarium", string_to_match=POLLEN_COLLECTION)
+_IS_POLLEN = {"column_to_check": "herbarium", "string_to_match": POLLEN_COLLECTION}
+KEEP_POLLEN = step("select_matched_string", **_IS_POLLEN) | {"label": "keep_pollen"}
+DROP_POLLEN = step("drop_matched_string", **_IS_POLLEN) | {"label": "drop_pollen"}
 
 
 def _coordinate(parts: tuple[str, ...], into: str) -> dict:
@@ -63,7 +64,7 @@ def _coordinate(parts: tuple[str, ...], into: str) -> dict:
     )
 
 
-def _spec(name: str, selection: dict, institution: str, collection: str, institution_id: str = "") -> dict:
+def _spec(name: str, filters: list[dict], institution: str, collection: str, institution_id: str = "") -> dict:
     codes = {"institutionCode": institution, "collectionCode": collection}
     constants = {
         "institutionID": institution_id,
@@ -78,9 +79,8 @@ def _spec(name: str, selection: dict, institution: str, collection: str, institu
             "mapping": SHEET_TERMS,
             "defaults": codes | constants,
             "transformations": [
-                selection,
                 common.TIDY,
-                common.DROP_UNNUMBERED,
+                *filters,
                 common.BUILD_ID,
                 common.BUILD_EVENT_DATE,
                 _coordinate(LATITUDE_PARTS, "verbatimLatitude"),
@@ -88,27 +88,29 @@ def _spec(name: str, selection: dict, institution: str, collection: str, institu
             ],
             "load": common.targets(name, "occurrence", FIELDS, keyed_table=False),
         },
-        "checklist": {
+        "names": {
             "extract": {"table": "herbarium_taxa"},
             "mapping": {"slakte_plus_art": "scientificName"},
         },
-        "merges": [{"source": "checklist", "left_on": "art_id", "right_on": "art_id"}],
+        "merges": [{"source": "names", "left_on": "art_id", "right_on": "art_id"}],
         "multimedia": {
             "extract": {"table": "herbarium_images"},
             "mapping": IMAGE_TERMS,
             "defaults": codes | {"license": common.MEDIA_LICENSE},
             "transformations": [
-                common.DROP_WITHOUT_FILE,
                 common.DROP_REPEATS,
-                common.BUILD_ID,
+                common.DROP_WITHOUT_FILE,
                 common.link_images("fbo"),
+                common.BUILD_ID,
             ],
             "load": common.targets(name, "multimedia", MEDIA_FIELDS, keyed_table=False),
         },
     }
 
 
-VASCULAR_PLANTS = _spec("vascular_plants", DROP_POLLEN, "HB", "VascularPlants", "urn:example:hb")
-POLLEN = _spec("pollen", KEEP_POLLEN, "MUS", "POLLENREFERENCE")
+VASCULAR_PLANTS = _spec(
+    "vascular_plants", [common.DROP_UNNUMBERED, DROP_POLLEN], "HB", "VascularPlants", "urn:example:hb"
+)
+POLLEN = _spec("pollen", [KEEP_POLLEN, common.DROP_UNNUMBERED], "MUS", "POLLENREFERENCE")
 
 DATASETS = (VASCULAR_PLANTS, POLLEN)

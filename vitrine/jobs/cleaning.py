@@ -14,7 +14,7 @@ from vitrine.operators.skew import spread
 from vitrine.plans import steps
 from vitrine.plans.recipe import Recipe, step
 from vitrine.plans.registry import register_step
-from vitrine.sinks.replacing import replace_parquet
+from vitrine.sinks.transaction import replace_parquet
 from vitrine.sources.tables import read_table
 from vitrine.storage import output_folder
 
@@ -204,7 +204,7 @@ SHEET_RECIPE = {
     "transformations": [
         common.TIDY | {"label": "tidy"},
         step("drop_empty_rows", column_to_check="herbarium_number") | {"label": "drop_blank"},
-        herbarium.DROP_POLLEN | {"label": "drop_pollen"},
+        herbarium.DROP_POLLEN,
         step("drop_duplicate_rows", key="herbarium_number") | {"label": "drop_repeats"},
     ]
 }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitrine.columns import ROW_ORDER, Names
 from vitrine.datasets.accessions import HEADER_TERMS
 from vitrine.functions.values import typed
-from vitrine.sinks.replacing import replace_parquet
+from vitrine.sinks.transaction import replace_parquet
 from vitrine.sources import deliveries
 from vitrine.sources.delimited import wanted_records
 from vitrine.sources.tables import read_table

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from contextlib import closing
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.columns import ROW_ORDER
-from vitrine.datasets import cryptogams
+from vitrine.columns import ROW_ORDER, Names
+from vitrine.datasets import cryptogams, herbarium
 from vitrine.functions.dates import parse_utc, utc_text
 from vitrine.operators.cleaning import compose_id, select_clean
-from vitrine.operators.projection import rename_columns, select_fields
+from vitrine.operators.projection import rename_columns, select_fields, stack_named
+from vitrine.parallel import run_together
 from vitrine.sinks import delimited
 from vitrine.sinks.connections import DatabaseAddress
 from vitrine.sinks.database import DatabaseTable
 from vitrine.sinks.keyed import KeyedTable
 from vitrine.sinks.parquet_table import InsertOnlyTable, LatestVersionTable
+from vitrine.sources.delimited import read_delimited
 from vitrine.sources.tables import read_table
 from vitrine.storage import Files, Scratch, output_folder
 
@@ -42,6 +46,39 @@ def write_delimited(
     return delimited.read_written(spark, location, rows.drop(ROW_ORDER).schema, delimiter, encoding)
 
 
+def convert_sheet_exports(
+    spark: SparkSession,
+    paths: Names,
+    output_dir: str | None = None,
+    encoding: str = "utf-16",
+    target_encodings: Sequence[str] = ("cp1252", "utf-8"),
+) -> DataFrame:
+    """Deliver the label texts of tab-delimited herbarium exports in other encodings, with nothing substituted.
+
+    Records that an encoding cannot hold are kept, as they are, in its `set_aside` folder. Returns each record's
+    `status` in each `target_encoding`: `written`, with its texts as read back, or `unwritable`, with the lowest
+    `bad_code_point` in it.
+    """
+    root, texts = output_folder(spark, output_dir, "encodings"), ["recordedBy", "locality", "occurrenceRemarks"]
+    for target in target_encodings:
+        delimited.check_text_form(spark, root, target, single_file=False, one_writer=False)
+    sheets = read_delimited(spark, paths, "\t", encoding, types={"row_id": "int"}, markers=())
+
+    def deliver(labels: DataFrame, target: str) -> DataFrame:
+        path, aside = f"{root}/{target}/text", f"{root}/{target}/set_aside"
+        delimited.write_delimited(labels, path, ";", target, set_aside=aside)
+        outcomes = {
+            "written": delimited.read_written(spark, path, labels.schema, ";", target),
+            "unwritable": spark.read.parquet(aside).select("row_id", delimited.BAD_CODE_POINT),
+        }
+        return stack_named(outcomes, "status").select("row_id", "status", delimited.BAD_CODE_POINT, *texts)
+
+    with Scratch(spark, "labels") as scratch:
+        labels = scratch.save(rename_columns(sheets, herbarium.SHEET_TERMS).select("row_id", *texts))
+        delivered = run_together(spark, [partial(deliver, labels, target) for target in target_encodings])
+    return stack_named(dict(zip(target_encodings, delivered)), "target_encoding")
+
+
 SHEET_REGISTER = (
     "catalogNumber string, row_id bigint, collector string, country string, curator_note string, load_no int"
 )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import astuple
 from functools import partial
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +24,11 @@ from vitrine.plans.publish import DatasetError, Publication, publish
 from vitrine.plans.spec import CORE, MEDIA, DatasetSpec
 from vitrine.sinks.delimited import read_written
 from vitrine.sinks.parquet_table import AppendTable
-from vitrine.sinks.replacing import MANIFEST, replace_parquet
+from vitrine.sinks.replacing import MANIFEST
+from vitrine.sinks.transaction import REPLACED, WRITTEN, Listener, log_event, replace_parquet
 from vitrine.sources.archive import read_archive
 from vitrine.sources.tables import tables_in
-from vitrine.storage import Files, fingerprint, materialize, output_folder
+from vitrine.storage import Files, Scratch, fingerprint, materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +57,26 @@ def _run(
     return publish(spark, specs, tables=tables_in(spark, data_dir), output_root=root, **options)
 
 
+def _run_all(spark: SparkSession, data_dir: str, output_dir: str | None) -> list[Publication]:
+    root = output_folder(spark, output_dir, "datasets")
+    return _run(spark, data_dir, root, COLLECTIONS, progress_folder=f"{root}/_progress/{fingerprint(spark, data_dir)}")
+
+
+def _with_settings(spec: dict, section: str, **settings: object) -> dict:
+    """The spec with these keys changed in one section of both its outputs."""
+    return spec | {name: spec[name] | {section: spec[name][section] | settings} for name in (CORE, MEDIA)}
+
+
+def _archive_only(spec: dict, **settings: object) -> dict:
+    return _with_settings(spec, "load", write_to_file=False, write_to_table=False, **settings)
+
+
+def _held_by_targets(spark: SparkSession, done: Publication) -> dict[str, DataFrame]:
+    parts = {"Occurrence": "archive_core", "Multimedia": "archive_media"}
+    archived = {parts[kind]: rows for kind, rows in read_archive(spark, done.archive.location).items()}
+    return {f"{name}_file": _text_of(spark, done, name) for name in (CORE, MEDIA)} | archived
+
+
 def _text_of(spark: SparkSession, publication: Publication, output: str) -> DataFrame:
     written = publication.outputs[output]
     return read_written(spark, written.text, text_schema(written.columns), "\t")
@@ -167,8 +190,6 @@ def publish_all_datasets(spark: SparkSession, data_dir: str, output_dir: str | N
     Started again with the same `output_dir`, the job does only the datasets that were not finished,
     unless the raw tables have changed since.
     """
-    root = output_folder(spark, output_dir, "datasets")
-    progress = f"{root}/_progress/{fingerprint(spark, data_dir)}"
     lines = [
         {
             "dataset": done.dataset,
@@ -177,11 +198,71 @@ def publish_all_datasets(spark: SparkSession, data_dir: str, output_dir: str | N
             "media_rows": done.outputs[MEDIA].rows,
             "archived_media": done.archive.media_rows,
         }
-        for done in _run(spark, data_dir, root, COLLECTIONS, progress_folder=progress)
+        for done in _run_all(spark, data_dir, output_dir)
     ]
     return spark.createDataFrame(pa.Table.from_pylist(lines))
 
 
+def publication_run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish all thirteen collections, and say how many rows each step of that very run received and passed on.
+
+    There is a line for the read of each output's source, and for every step, join and target that can change
+    the number of its rows. A restart reports the finished datasets as they were counted when they were written.
+    """
+    lines = [
+        (done.dataset, name, number, *astuple(step))
+        for done in _run_all(spark, data_dir, output_dir)
+        for name, output in done.outputs.items()
+        for number, step in enumerate(output.steps, 1)
+    ]
+    names = ["dataset", "output_name", "step_no", "step_name", "rows_in", "rows_out"]
+    report = spark.createDataFrame(pa.table(list(map(list, zip(*lines))), names))
+    return report.withColumn("step_no", F.col("step_no").cast("int"))
+
+
+def publish_all_or_nothing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rehearse both recoveries of a publication, with the fish under three institution codes in turn.
+
+    `OLD` is published. `BAD` fails in its last write, and all targets are read `after_failure`. The real code is
+    stopped with only half of the targets replaced and then started again, and they are read `after_restart`.
+    Returns the number of records of each ID at each `checkpoint` in each `target`.
+    """
+    root = output_folder(spark, output_dir, "datasets")
+    targets, progress = len(DatasetSpec.parse(zoology.FISH).paths()), Scratch(spark, "progress").path
+
+    def attempt(code: str, listener: Listener = log_event) -> Publication | None:
+        spec = _with_settings(zoology.FISH, "defaults", institutionCode=code)
+        try:
+            return _run(spark, data_dir, root, [spec], progress_folder=progress, listener=listener)[0]
+        except DatasetError as error:
+            if not isinstance(error.__cause__, InterruptedError):
+                raise
+            log.info("%s", error)
+            return None
+
+    def held(done: Publication) -> DataFrame:
+        stored = _held_by_targets(spark, done)
+        stored["occurrence_table"] = AppendTable(spark, f"{root}/{zoology.FISH[CORE]['load']['tablePath']}").read()
+        ids = stack_named({name: rows.select("occurrenceID") for name, rows in stored.items()}, "target")
+        return materialize(ids.groupBy("target", "occurrenceID").agg(F.count("*").alias("n_records")), "held")
+
+    earlier = attempt("OLD")
+    attempt("BAD", _stop_at(WRITTEN, targets))
+    after_failure = held(earlier)
+    attempt("MUS", _stop_at(REPLACED, targets // 2))
+    return stack_named({"after_failure": after_failure, "after_restart": held(attempt("MUS"))}, "checkpoint")
+
+
+def _stop_at(event: str, number: int) -> Listener:
+    seen = count(1)
+
+    def listen(happened: str, target: str) -> None:
+        if happened == event and next(seen) == number:
+            raise InterruptedError(f"Stopped on purpose as {target} was {event}")
+
+    return listen
+
+
 def publish_without_media(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the fish while their image export has not arrived, and describe both outputs."""
     root = output_folder(spark, output_dir, "datasets")
@@ -201,16 +282,30 @@ def publish_without_media(spark: SparkSession, data_dir: str, output_dir: str |
 
 def export_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write only the invertebrates' archive, and read its records back through its descriptor."""
-    spec = dict(zoology.INVERTEBRATES)
-    for name in (CORE, MEDIA):
-        archive_only = spec[name]["load"] | {"write_to_file": False, "write_to_table": False}
-        spec[name] = spec[name] | {"load": archive_only}
-    [done] = _run(spark, data_dir, output_dir, [spec])
+    [done] = _run(spark, data_dir, output_dir, [_archive_only(zoology.INVERTEBRATES)])
     records = stack_named(read_archive(spark, done.archive.location), "row_type")
     shown = ["row_type", "occurrenceID", "scientificName", "eventDate", "locality", "identifier"]
     return records.to(text_schema(shown))
 
 
+def export_archive_volumes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, volumes: int = 8
+) -> DataFrame:
+    """Archive the vascular plants both as one ZIP file and as volumes, and read each ZIP file back by itself.
+
+    Volumes suit portals and storage that limit the size of a file: each is a complete archive, and holds all
+    media of its occurrences. Returns every record of either `archive_form` with its `volume_no`.
+    """
+    plants = herbarium.VASCULAR_PLANTS
+    divided = _archive_only(plants, dwca_volumes=volumes, dwcaPath=f"{plants['dataset']}/volumes")
+    forms = zip(["single", "volumes"], _run(spark, data_dir, output_dir, [_archive_only(plants), divided]))
+    shown = ["row_type", "occurrenceID", "identifier", "eventDate", "locality"]
+    tables = {form: stack_named(read_archive(spark, done.archive.location), "row_type") for form, done in forms}
+    records = stack_named(tables, "archive_form").to(text_schema(["archive_form", "volume", *shown]))
+    number = F.coalesce(F.regexp_substr("volume", F.lit(r"\d+")).cast("int"), F.lit(1))
+    return records.select("archive_form", number.alias("volume_no"), *shown)
+
+
 def occurrence_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, specs: Sequence[dict] = COLLECTIONS
 ) -> DataFrame:
@@ -281,15 +376,7 @@ def publish_successive_exports(
     if not done:
         raise ValueError(f"None of the {len(exports)} exports could be published") from failures.get(0)
 
-    archive = read_archive(spark, done.archive.location)
-    held = {
-        "occurrence_file": _text_of(spark, done, CORE),
-        "multimedia_file": _text_of(spark, done, MEDIA),
-        "archive_core": archive["Occurrence"],
-        "table": AppendTable(spark, f"{root}/{load['tablePath']}").read(),
-    }
-    if "Multimedia" in archive:
-        held["archive_media"] = archive["Multimedia"]
+    held = _held_by_targets(spark, done) | {"table": AppendTable(spark, f"{root}/{load['tablePath']}").read()}
     shown = text_schema(["target", "occurrenceID", "modified", "locality", "identifier"])
     return stack_named(held, "target").to(shown), failures
 

@@ -1,5 +1,8 @@
 """The published datasets, restated in SQL."""
 
+from collections.abc import Iterator
+from itertools import accumulate
+
 from vitrine.jobs import sql_parts as sql
 from vitrine.jobs.cleaning_sql import NUMBERED_ANIMAL_FOSSILS
 from vitrine.jobs.publishing import TERM_SHAPES
@@ -346,3 +349,103 @@ SELECT source_table, row_id, dataset,
     occurrenceID, kept AS kept_row_id, if(outcome = 'published', n, 0) AS output_rows
 FROM assigned LEFT JOIN placed USING (dataset, row_id)
 """
+
+ARCHIVED_PLANTS = f"""
+SELECT unnest(['single', 'volumes']) AS archive_form, row_type, occurrenceID, identifier, eventDate, locality FROM (
+    SELECT 'Occurrence' AS row_type, occurrenceID, '' AS identifier, eventDate, locality
+    FROM ({_output(f"{SHEET_ROWS['vascular_plants']} {sql.first_per('herbarium_number')}")})
+    UNION ALL BY NAME
+    SELECT 'Multimedia' AS row_type, occurrenceID, identifier FROM ({HERBARIUM_MEDIA}) WHERE dataset <> 'pollen')
+"""
+
+RECOVERED_FISH = f"""
+WITH fish AS (SELECT occurrenceID AS id FROM ({FISH})),
+images AS (SELECT occurrenceID AS id, identifier FROM ({ZOOLOGY_MEDIA}) WHERE dataset = 'fish'),
+held(target, id) AS (
+    SELECT 'occurrence_file', id FROM fish UNION ALL SELECT 'multimedia_file', id FROM images
+    UNION ALL SELECT 'archive_media', id FROM images WHERE identifier <> ''
+    UNION ALL SELECT DISTINCT unnest(['archive_core', 'occurrence_table']), id FROM fish)
+SELECT "checkpoint", target, code || id[4:] AS occurrenceID, count(*) AS n_records FROM (
+    SELECT 'after_failure' AS "checkpoint", 'OLD' AS code, * FROM held
+    UNION ALL SELECT 'after_restart', 'MUS', * FROM held
+    UNION ALL SELECT 'after_restart', 'OLD', * FROM held WHERE target = 'occurrence_table')
+GROUP BY ALL
+"""
+
+
+def _steps(dataset: str, output: str, **leaving: str) -> list[str]:
+    """A count of the rows that leave each step."""
+    return [
+        f"SELECT '{dataset}', '{output}', {number}, '{name}', count(*) FROM {rows}"
+        for number, (name, rows) in enumerate(leaving.items(), 1)
+    ]
+
+
+def _filtered(rows: str, **conditions: str) -> dict[str, str]:
+    """The rows as read, and after each of several filters."""
+    return dict(zip(["read", *conditions], accumulate(conditions.values(), "(FROM {} WHERE {})".format, initial=rows)))
+
+
+def _export(table: str, name: str) -> str:
+    return f"(FROM {_raw(table)} WHERE source_file = '{name}')"
+
+
+def _media_steps(dataset: str, **leaving: str) -> list[str]:
+    own = f"media WHERE dataset = '{dataset}'"
+    return _steps(dataset, "multimedia", **leaving, drop_orphans=own, archive=f"{own} AND identifier <> ''")
+
+
+def _counted_steps() -> Iterator[str]:
+    def numbered(column: str) -> str:
+        return f"{sql.tidy(column)} <> ''"
+
+    def distinct(rows: str, value: str) -> str:
+        return f"(SELECT DISTINCT {value} FROM {rows})"
+
+    for name, named in _CRYPTOGAM_ROWS.items():
+        kept = _filtered(_export("cryptogam_specimens", name), drop_blank=numbered("registreringsnummer_text"))
+        filed = f"{kept['drop_blank']} s LEFT JOIN cryptogam_catalog c ON s.katalog_id IS NOT DISTINCT FROM c.katalog_id"
+        yield from _steps(name, "occurrence", **kept, join_catalog=filed, join_names=f"({named})")
+        sizes = {f"drop_{word}": f"contains(webbsoekvaeg1, '{word}') IS NOT TRUE" for word in ("tumme", "stor")}
+        images = _filtered(_raw("cryptogam_images"), **sizes, drop_no_file="webbsoekvaeg1 IS NOT NULL")
+        yield from _media_steps(name, **images)
+
+    pollen, blank = "contains(herbarium, 'Pollensamlingen')", {"drop_blank": numbered("herbarium_number")}
+    filters = [blank | {"drop_pollen": f"{pollen} IS NOT TRUE"}, {"keep_pollen": pollen} | blank]
+    files = distinct(_raw("herbarium_images"), "webb_file_ref_large AS file")
+    for (name, named), own in zip(SHEET_ROWS.items(), filters):
+        yield from _steps(name, "occurrence", **_filtered(_raw("herbarium_sheets"), **own), join_names=f"({named})")
+        images = {"drop_repeats": files, "drop_no_file": f"{files} WHERE file IS NOT NULL"}
+        yield from _media_steps(name, read="herbarium_images", **images)
+
+    plants, animals = (_export("fossil_records", name) for name in ("plant_fossils", "animal_fossils"))
+    records = distinct(f"{animals} WHERE catalogue_id IS NOT NULL", "catalogue_id")
+    fossil_id = sql.tidy("'MUS:PAL:' || coalesce(catalogue_id, 'nan')")
+    last = {"drop_repeats": distinct(plants, fossil_id), "drop_blank": f"({PLANT_FOSSILS})"}
+    yield from _steps("plant_fossils", "occurrence", read=plants, **last)
+    last = {"drop_repeats": distinct(records, fossil_id), "drop_blank": f"({ANIMAL_FOSSILS})"}
+    yield from _steps("animal_fossils", "occurrence", read=animals, fold_records=records, **last)
+    lists = _filtered(animals, drop_blank=numbered("catalogue_id"), drop_no_file=numbered("associated_media"))
+    split = f"(SELECT unnest(string_split(associated_media, '/')) AS name FROM {lists['drop_no_file']})"
+    images = {"split_files": split, "drop_thumb": f"{split} WHERE NOT contains(name, 'thumb')"}
+    yield from _media_steps("animal_fossils", **lists, **images)
+
+    for name in ("fish", "herptiles", "invertebrates", "invertebrate_types", "birds", "mammals"):
+        condition = "catalog_number IS NOT NULL" if name == "birds" else numbered("catalog_number")
+        kept = _filtered(_export("zoology_specimens", name), drop_blank=condition)
+        if name in ("birds", "mammals"):
+            kept["drop_repeats"] = distinct(kept["drop_blank"], sql.tidy("catalog_number"))
+        else:
+            yield from _media_steps(name, read=_export("zoology_images", name))
+        yield from _steps(name, "occurrence", **kept)
+
+
+ROWS_PER_PUBLISHING_STEP = f"""
+WITH media AS MATERIALIZED (
+    ({CRYPTOGAM_MEDIA}) UNION ALL BY NAME ({HERBARIUM_MEDIA}) UNION ALL BY NAME ({ZOOLOGY_MEDIA})
+    UNION ALL BY NAME {_stacked({"animal_fossils": FOSSIL_MEDIA})}),
+steps(dataset, output_name, step_no, step_name, rows_out) AS ({" UNION ALL ".join(_counted_steps())})
+SELECT * EXCLUDE (rows_out),
+    lag(rows_out, 1, rows_out) OVER (PARTITION BY dataset, output_name ORDER BY step_no) AS rows_in, rows_out
+FROM steps
+"""

@@ -1,0 +1,78 @@
+"""Counting the rows that pass each step while a plan runs anyway, exactly even when work is repeated.
+
+The counts are observed metrics, so they cost no scan. Spark adds up the metrics of every task that succeeds,
+and a task whose shuffle output was lost with its executor succeeds twice. Each task therefore also reports its
+partition. If one has reported twice, or the metric is lost, that step alone is counted again by a scan.
+"""
+
+from __future__ import annotations
+
+import logging
+import time
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
+
+# Metrics arrive on Spark's listener bus, which drops events when it is overloaded.
+_PATIENCE_SECONDS = 60
+
+_PARTITION_ON_ITS_FIRST_ROW = "IF(monotonically_increasing_id() % shiftleft(1L, 33) = 0, spark_partition_id(), NULL)"
+
+
+@dataclass(frozen=True)
+class StepCount:
+    name: str
+    rows_in: int
+    rows_out: int
+
+
+class RowCounter:
+    """Counts the `rows` that leave a step. Build on `rows`, run the plan, and then ask for the `total`.
+
+    Observing is right only if all rows get read. Where later steps may stop early, as a limit does, turn
+    `observed` off, and the rows are counted by a scan.
+    """
+
+    def __init__(self, name: str, rows: DataFrame, observed: bool = True):
+        self.name, self.rows, self._unobserved, self._observation = name, rows, rows, None
+        if observed:
+            self._observation = Observation()
+            repeats = F.count("_partition") - F.size(F.collect_set("_partition"))
+            marked = rows.withColumn("_partition", F.expr(_PARTITION_ON_ITS_FIRST_ROW))
+            watched = marked.observe(self._observation, F.count("*").alias("rows"), repeats.alias("repeats"))
+            self.rows = watched.drop("_partition")
+
+    @cached_property
+    def total(self) -> int:
+        metrics = self._metrics()
+        # A join with an empty side does not read the other, so no rows prove nothing.
+        if metrics.get("rows") and not metrics["repeats"]:
+            return metrics["rows"]
+        if metrics.get("repeats"):
+            log.warning("%d tasks of the step %s ran twice; counting its rows again", metrics["repeats"], self.name)
+        return self._unobserved.count()
+
+    def _metrics(self) -> dict[str, int]:
+        """Empty if the optimizer has removed the step, or its metrics never arrive."""
+        if not self._observation:
+            return {}
+        # `Observation.get` would wait for ever, and cannot return an empty result.
+        watch, deadline = self._observation._jo, time.monotonic() + _PATIENCE_SECONDS
+        while not watch.future().isCompleted():
+            if time.monotonic() > deadline:
+                return {}
+            time.sleep(0.01)
+        return self._observation.get if watch.getRow().size() else {}
+
+
+def step_counts(totals: Iterable[tuple[str, int]]) -> list[StepCount]:
+    """Each step receives what the one before it passed on. The first, a read, passes on all that it receives."""
+    counts = []
+    for name, total in totals:
+        counts.append(StepCount(name, counts[-1].rows_out if counts else total, total))
+    return counts

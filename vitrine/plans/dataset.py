@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.columns import ROW_ORDER, as_list, col, require
+from vitrine.columns import ROW_ORDER, as_list, col, require, text_col
 from vitrine.functions.text import MARKERS
 from vitrine.operators.cleaning import blank_null_words, null_markers
-from vitrine.operators.lookups import keep_linked, lookup_join
+from vitrine.operators.lookups import Lookup, keep_linked, lookup_chain
 from vitrine.operators.ordering import with_order
 from vitrine.operators.projection import empty_table, select_fields, text_schema
 from vitrine.operators.skew import spread
+from vitrine.plans.counting import RowCounter
 from vitrine.plans.recipe import SpecError
 from vitrine.plans.registry import Section
+from vitrine.plans.sharing import Chain, Cleaned, SharedSources, chain_of
 from vitrine.plans.spec import CORE, MEDIA, DatasetSpec, Source
 from vitrine.sinks.descriptors import CORE_KEY
-from vitrine.sources.delimited import apply_types, read_delimited
+from vitrine.sources.delimited import apply_types, open_delimited
 from vitrine.sources.deliveries import accepted_records, rejected_files, unpack_deliveries
 from vitrine.sources.tables import Tables
 
@@ -29,26 +33,36 @@ log = logging.getLogger(__name__)
 class DatasetPlan:
     """The occurrence and media tables of one dataset. Sources that nothing uses are never opened.
 
-    `tables` finds the sources that the spec names as tables. It may return streams.
+    `tables` finds the sources that the spec names as tables. It may return streams. With `shared`, work that
+    other datasets need too is done once. If `counted`, the `counters` of each output watch every step that can
+    change the number of rows; ask them only after the output has been computed.
     """
 
-    def __init__(self, spark: SparkSession, spec: DatasetSpec, tables: Tables | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        spec: DatasetSpec,
+        tables: Tables | None = None,
+        shared: SharedSources | None = None,
+        counted: bool = False,
+    ):
         self.spark, self.spec = spark, spec
-        self._tables = tables or spark.table
-        self._stages: dict[str, list[DataFrame]] = {}
-        self.rejected: dict[str, DataFrame] = {}
+        self._tables, self._shared, self._counted = tables or spark.table, shared, counted
+        self.opened: dict[str, Cleaned] = {}
+        self.counters: dict[str, list[RowCounter]] = {}
 
     @cached_property
     def records(self) -> DataFrame:
         """The cleaned occurrences with their lookups joined on, before output fields are chosen."""
-        return self.with_lookups(self._cleaned(CORE))
+        return self.with_lookups(self.cleaned(CORE))
 
     def with_lookups(self, records: DataFrame) -> DataFrame:
         """Join the lookups onto cleaned occurrences: all of them, or one batch of a stream."""
-        for merge in self.spec.merges:
-            records = lookup_join(records, self._cleaned(merge.source), merge.left_on, merge.right_on, merge.how)
-        require(records, CORE_KEY)
-        return blank_null_words(records)
+        merges = self.spec.merges
+        lookups = [Lookup(self.cleaned(merge.source), merge.left_on, merge.right_on, merge.how) for merge in merges]
+        joined = lookup_chain(records, lookups, lambda n, rows: self._watched(CORE, f"join_{merges[n].source}", rows))
+        require(joined, CORE_KEY)
+        return blank_null_words(joined)
 
     def occurrences(self, records: DataFrame | None = None) -> DataFrame:
         """The occurrence output. `records` may be a stored copy of `self.records`."""
@@ -56,8 +70,10 @@ class DatasetPlan:
 
     def media(self, records: DataFrame | None = None) -> DataFrame:
         """The media output, which has only the media of published occurrences."""
-        linked = keep_linked(self.all_media, self.records if records is None else records, CORE_KEY)
-        return blank_null_words(select_fields(linked, self.fields(MEDIA)))
+        # A merge join may leave rows unread that it finds sorted by the key already, and so uncounted.
+        media = self.all_media.withColumn(CORE_KEY, F.concat(text_col(CORE_KEY), F.lit("")))
+        linked = keep_linked(media, self.records if records is None else records, CORE_KEY)
+        return blank_null_words(self._watched(MEDIA, "drop_orphans", select_fields(linked, self.fields(MEDIA))))
 
     @cached_property
     def all_media(self) -> DataFrame:
@@ -65,7 +81,7 @@ class DatasetPlan:
         source = self.spec.sources.get(MEDIA)
         if source and source.extract:
             try:
-                media = self._cleaned(MEDIA)
+                media = self.cleaned(MEDIA)
             except FileNotFoundError as missing:
                 log.warning("Publishing %s without media. %s", self.spec.name, missing)
             else:
@@ -80,25 +96,48 @@ class DatasetPlan:
 
     def stages(self, name: str) -> list[DataFrame]:
         """A source before its first step and after each one."""
-        if name not in self._stages:
-            self._stages[name] = self.spec.sources[name].recipe.stages(self._extracted(name))
-        return self._stages[name]
-
-    def _cleaned(self, name: str) -> DataFrame:
-        return self.stages(name)[-1]
-
-    def _extracted(self, name: str) -> DataFrame:
         source = self.spec.sources[name]
+        return source.recipe.stages(self._extracted(name, source).rows)
+
+    def cleaned(self, name: str) -> DataFrame:
+        """A source after its last step."""
+        source, counted = self.spec.sources[name], self._counted
+        observable = all(step.definition.reads_all_rows for step in source.recipe.steps)
+
+        def follow(chain: Chain) -> Cleaned:
+            return self._shared.get(chain, lambda: extend(chain)) if self._shared else extend(chain)
+
+        def extend(chain: Chain) -> Cleaned:
+            link = chain[-1]
+            so_far = follow(chain[:-1]) if link.apply else self._extracted(name, source)
+            rows = link.apply(so_far.rows) if link.apply else so_far.rows
+            if not (counted and link.label):
+                return replace(so_far, rows=rows)
+            counter = RowCounter(link.label, rows, observable)
+            return replace(so_far, rows=counter.rows, counters=(*so_far.counters, counter))
+
+        if name not in self.opened:
+            self.opened[name] = follow(chain_of(source))
+            self.counters[name] = list(self.opened[name].counters)
+        return self.opened[name].rows
+
+    def _watched(self, output: str, label: str, rows: DataFrame) -> DataFrame:
+        if not self._counted:
+            return rows
+        self.counters.setdefault(output, []).append(counter := RowCounter(label, rows))
+        return counter.rows
+
+    def _extracted(self, name: str, source: Source) -> Cleaned:
         if "srcFilePath" in source.extract:
             return self._from_files(source.extract)
         if "deliveries" in source.extract:
-            return self._from_deliveries(name, source)
+            return self._from_deliveries(source)
         if "table" in source.extract:
-            return self._from_table(source.extract)
+            return Cleaned(self._from_table(source.extract))
         raise SpecError(f"The source {name} needs srcFilePath, deliveries or table")
 
-    def _from_files(self, extract: Section) -> DataFrame:
-        rows = read_delimited(
+    def _from_files(self, extract: Section) -> Cleaned:
+        rows, rows_per_file = open_delimited(
             self.spark,
             extract["srcFilePath"],
             extract.get("delimiter", ","),
@@ -109,14 +148,13 @@ class DatasetPlan:
             limit=extract.get("nrows"),
             markers=extract.get("na_values", MARKERS),
         )
-        return _ordered(rows, extract)
+        return Cleaned(_ordered(rows, extract), rows_per_file=rows_per_file)
 
-    def _from_deliveries(self, name: str, source: Source) -> DataFrame:
-        """The mapped headers of all accepted files. The others are noted in `self.rejected`."""
+    def _from_deliveries(self, source: Source) -> Cleaned:
+        """The mapped headers of all accepted files."""
         headers = {header: header for header in source.recipe.renames}
         unpacked = unpack_deliveries(self._table(source.extract["deliveries"]), headers)
-        self.rejected[name] = rejected_files(unpacked)
-        return accepted_records(unpacked)
+        return Cleaned(accepted_records(unpacked), rejected_files=rejected_files(unpacked))
 
     def _from_table(self, extract: Section) -> DataFrame:
         rows = self._table(extract["table"])

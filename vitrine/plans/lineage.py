@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from vitrine.operators.ordering import forward_fill
 from vitrine.operators.skew import balanced_join
 from vitrine.plans import steps
 from vitrine.plans.dataset import DatasetPlan
+from vitrine.plans.recipe import Recipe
 from vitrine.plans.spec import CORE
 from vitrine.sinks.descriptors import CORE_KEY
 
@@ -17,7 +21,7 @@ _SELECTING_STEPS = (steps.select_matched_string, steps.drop_matched_string)
 
 
 def trace_rows(plan: DatasetPlan, stamp: str) -> DataFrame:
-    """Say what becomes of each row that the dataset selects, by its source filter and leading pattern steps.
+    """Say what becomes of each row that the dataset selects, by its source filter and pattern steps.
 
     `stamp` is a source column that identifies a row. Returns it with:
 
@@ -28,8 +32,7 @@ def trace_rows(plan: DatasetPlan, stamp: str) -> DataFrame:
     """
     recipe, stages = plan.spec.sources[CORE].recipe, plan.stages(CORE)
     functions = [step.definition.function for step in recipe.steps]
-    selected = next((n for n, function in enumerate(functions) if function not in _SELECTING_STEPS), len(functions))
-    rows = stages[selected].select(*(col(stamp).alias(name) for name in ("row", "record", "kept")))
+    rows = _selected(stages[0], recipe).select(*(col(stamp).alias(name) for name in ("row", "record", "kept")))
 
     for step, function, before in zip(recipe.steps, functions, stages):
         if function is steps.pal_fix_synonyms:
@@ -54,6 +57,16 @@ def trace_rows(plan: DatasetPlan, stamp: str) -> DataFrame:
     )
 
 
+def _selected(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """The rows that pass the pattern steps before any step that combines rows, even if they are blank."""
+    filters = (*_SELECTING_STEPS, steps.drop_empty_rows)
+    leading = [*takewhile(lambda step: step.definition.keeps_rows or step.definition.function in filters, recipe.steps)]
+    while leading and leading[-1].definition.function not in _SELECTING_STEPS:
+        leading.pop()
+    deciding = (step for step in leading if step.definition.function is not steps.drop_empty_rows)
+    return reduce(lambda table, step: step.apply(table), deciding, rows)
+
+
 def _redirected(rows: DataFrame, reaching: DataFrame, keys: list[str], stamp: str) -> DataFrame:
     """Point `kept` at the first of its key among the rows that reach a step, or at nothing if it does not."""
     members = reaching.select(col(stamp).alias("kept"), F.struct(*map(col, keys)).alias("key"), ROW_ORDER)

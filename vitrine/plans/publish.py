@@ -7,7 +7,7 @@ import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,11 @@ from vitrine.columns import ROW_ORDER, data_columns, require
 from vitrine.operators.ordering import order_of
 from vitrine.operators.projection import select_fields
 from vitrine.parallel import run_together
+from vitrine.plans.counting import StepCount, step_counts
 from vitrine.plans.dataset import DatasetPlan
 from vitrine.plans.recipe import SpecError
 from vitrine.plans.registry import Section
+from vitrine.plans.sharing import SharedSources
 from vitrine.plans.spec import (
     CORE,
     MEDIA,
@@ -29,13 +31,15 @@ from vitrine.plans.spec import (
     TextTarget,
     dataset_name,
 )
-from vitrine.sinks.archive import ArchiveReport, write_archive
+from vitrine.sinks.archive import ArchiveReport, check_archive_form, write_archive
 from vitrine.sinks.connections import Credentials
 from vitrine.sinks.database import DatabaseTable
-from vitrine.sinks.delimited import write_delimited
+from vitrine.sinks.delimited import check_text_form, write_delimited
 from vitrine.sinks.descriptors import CORE_KEY
 from vitrine.sinks.keyed import CountedRows, LoadReport
 from vitrine.sinks.parquet_table import InsertOnlyTable
+from vitrine.sinks.replacing import leftovers
+from vitrine.sinks.transaction import Listener, Transaction, finish_interrupted, log_event
 from vitrine.sources.deliveries import report_rejections
 from vitrine.sources.tables import Tables
 from vitrine.storage import Files, Scratch
@@ -53,33 +57,41 @@ class DatasetError(RuntimeError):
 
 @dataclass(frozen=True)
 class OutputReport:
-    """One output table, and what came of each of its targets. `text` is where its text now lies."""
+    """One output table, the `steps` that led to its rows, and what came of each target. `text` is a path."""
 
     columns: list[str]
     rows: int
     text: str | None = None
     table: LoadReport | None = None
     database: LoadReport | None = None
+    steps: list[StepCount] = field(default_factory=list)
 
     @classmethod
     def from_json(cls, stored: dict) -> OutputReport:
-        return cls(**stored | {name: stored[name] and LoadReport(**stored[name]) for name in ("table", "database")})
+        loads = {name: stored[name] and LoadReport(**stored[name]) for name in ("table", "database")}
+        return cls(**stored | loads | {"steps": [StepCount(**step) for step in stored.get("steps", ())]})
 
 
 @dataclass(frozen=True)
 class Publication:
-    """What was written for one dataset. `rejected_files` counts them by source and status."""
+    """What was written for one dataset.
+
+    For each source, `rejected_files` counts them by status and `rows_per_file` says what the others gave.
+    `leftovers` are the hidden folders of earlier outputs with their bytes, which the caller may expire.
+    """
 
     dataset: str
     outputs: dict[str, OutputReport]
     archive: ArchiveReport | None
     rejected_files: dict[str, dict[str, int]]
+    rows_per_file: dict[str, dict[str, int]] = field(default_factory=dict)
+    leftovers: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, stored: dict) -> Publication:
         outputs = {name: OutputReport.from_json(output) for name, output in stored["outputs"].items()}
         archive = stored["archive"] and ArchiveReport(**stored["archive"])
-        return cls(stored["dataset"], outputs, archive, stored["rejected_files"])
+        return cls(**stored | {"outputs": outputs, "archive": archive})
 
 
 def publish(
@@ -92,9 +104,15 @@ def publish(
     progress_folder: str | None = None,
     media_only: bool = False,
     at_once: int = 4,
+    listener: Listener = log_event,
 ) -> list[Publication]:
     """Check all specs, then publish each dataset. Running again never doubles a row.
 
+    What several specs have in common is read and cleaned once. A dataset's files, Parquet tables and archive
+    are replaced together: a failed write changes none of them, and the next run first finishes a replacement
+    that was interrupted. A database cannot take part in that, so it is loaded after all else is written and
+    before anything is replaced; if its load fails, only the batches that it has committed stay.
+
     Args:
         tables: finds the sources that specs name as tables; by default the session's catalog.
         output_root: the folder in which relative target paths lie.
@@ -104,42 +122,60 @@ def publish(
         media_only: write just the media targets, as when only the images have changed.
         at_once: how many datasets are worked on side by side. One that fails does not stop the others,
             but fails the run at the end.
+        listener: is told when each target has been `written` beside its path, and when it is `replaced`.
     """
-    files, parsed = Files(spark), _parse_all(specs, output_root, media_only)
-
-    def prepare(raw: Section, spec: DatasetSpec) -> Callable[[], Publication]:
-        receipt = progress_folder and f"{progress_folder}/{_fingerprint(raw, output_root, media_only)}.json"
-        if receipt and files.exists(receipt):
+    files, parsed = Files(spark), _parse_all(spark, specs, output_root)
+    finish_interrupted(spark, *(path for spec in parsed for path in spec.paths()))
+    parsed = [spec.media_only() for spec in parsed] if media_only else parsed
+    names = [f"{_fingerprint(raw, output_root, media_only)}.json" for raw in specs]
+    finished = set(files.names(progress_folder) if progress_folder else ())
+
+    def prepare(spec: DatasetSpec, name: str) -> Callable[[], Publication]:
+        receipt = progress_folder and f"{progress_folder}/{name}"
+        if name in finished:
             return lambda: Publication.from_json(files.read_json(receipt))
         with _naming(spec.name):
-            job = _DatasetJob(DatasetPlan(spark, spec, tables), credentials)
+            job = _DatasetJob(DatasetPlan(spark, spec, tables, shared, counted=True), credentials)
         return partial(finish, job, receipt)
 
     def finish(job: _DatasetJob, receipt: str | None) -> Publication:
-        with _naming(job.spec.name):
-            publication = job.run()
-        if receipt:
-            files.write_json(receipt, asdict(publication))
+        with _naming(job.spec.name), Transaction(spark, listener) as transaction:
+            publication = job.run(transaction)
+            if receipt:
+                with transaction.staging(receipt) as staging:
+                    staging.add_file(receipt, json.dumps(asdict(publication)).encode())
         log.info("Published %s", job.spec.name)
-        return publication
+        hidden = {folder: size for path in job.spec.paths() for folder, size in leftovers(spark, path).items()}
+        return replace(publication, leftovers=hidden)
 
-    checked = run_together(spark, [partial(prepare, *pair) for pair in zip(specs, parsed)], at_once)
-    return run_together(spark, checked, at_once)
+    with Scratch(spark, "shared-sources") as scratch:
+        shared = SharedSources([spec for spec, name in zip(parsed, names) if name not in finished], scratch)
+        checked = run_together(spark, [partial(prepare, *pair) for pair in zip(parsed, names)], at_once)
+        return run_together(spark, checked, at_once)
 
 
-def _parse_all(specs: Sequence[Section], output_root: str, media_only: bool) -> list[DatasetSpec]:
+def _parse_all(spark: SparkSession, specs: Sequence[Section], output_root: str) -> list[DatasetSpec]:
     parsed, claimed = [], set()
     for raw in specs:
         with _naming(dataset_name(raw)):
             spec = DatasetSpec.parse(raw, output_root)
+            _check_forms(spark, spec)
             for path in spec.paths():
                 if path in claimed:
                     raise SpecError(f"Another output is also written to {path}")
                 claimed.add(path)
-        parsed.append(spec.media_only() if media_only else spec)
+        parsed.append(spec)
     return parsed
 
 
+def _check_forms(spark: SparkSession, spec: DatasetSpec) -> None:
+    for target in (*spec.targets[CORE], *spec.targets[MEDIA]):
+        if isinstance(target, TextTarget):
+            check_text_form(spark, target.path, target.encoding, target.single_file, target.one_writer)
+    if spec.archive:
+        check_archive_form(spark, spec.archive.path, spec.archive.volumes, spec.archive.one_writer)
+
+
 def _fingerprint(*settings: object) -> str:
     return hashlib.sha256(json.dumps(settings, default=str).encode()).hexdigest()
 
@@ -168,17 +204,21 @@ class _DatasetJob:
             require(rows, key)
             order_of(rows)
 
-    def run(self) -> Publication:
+    def run(self, transaction: Transaction) -> Publication:
         """Clean each table once into scratch storage, then feed all targets from there."""
         plan, spark = self.plan, self.plan.spark
         with Scratch(spark, "publish") as scratch:
-            records, outputs = plan.records, {}
-            if self.spec.targets[CORE] or self.spec.archive:
-                fields = plan.fields(CORE)
-                records = scratch.save(select_fields(records, fields and [*fields, CORE_KEY]))
-                outputs[CORE] = plan.occurrences(records)
-            outputs[MEDIA] = scratch.save(plan.media(records))
-            return self._deliver({name: self._shared(name, rows, scratch) for name, rows in outputs.items()})
+            wanted = self.spec.targets[CORE] or self.spec.archive
+            fields = plan.fields(CORE) if wanted else [CORE_KEY]
+            records = scratch.save(select_fields(plan.records, fields and [*fields, CORE_KEY]))
+            outputs = {CORE: self._shared(CORE, plan.occurrences(records), scratch)} if wanted else {}
+
+            def store_media() -> None:
+                outputs[MEDIA] = self._shared(MEDIA, scratch.save(plan.media(records)), scratch)
+
+            first_rows = [partial(outputs[CORE].first_rows, CORE_KEY)] if self.spec.archive else []
+            run_together(spark, [store_media, *first_rows])
+            return self._deliver(outputs, transaction)
 
     def _shared(self, output: str, rows: DataFrame, scratch: Scratch) -> CountedRows:
         """The first row of each key is stored only if more than one target will read it."""
@@ -186,38 +226,57 @@ class _DatasetJob:
         readers += output == CORE and self.spec.archive is not None
         return CountedRows(rows, scratch.save) if readers > 1 else CountedRows(rows)
 
-    def _deliver(self, outputs: dict[str, CountedRows]) -> Publication:
-        def write_all(name: str) -> dict[str, str | LoadReport]:
-            writes = [partial(self._write, outputs[name], target) for target in self.spec.targets[name]]
-            return dict(run_together(self.plan.spark, writes))
+    def _deliver(self, outputs: dict[str, CountedRows], transaction: Transaction) -> Publication:
+        spark, outcomes = self.plan.spark, {name: {} for name in outputs}
 
-        def rejections() -> dict[str, dict[str, int]]:
-            return {name: report_rejections(files) for name, files in self.plan.rejected.items()}
+        def write(name: str, target: Target) -> None:
+            outcomes[name].update(self._write(outputs[name], target, transaction))
+
+        targets = [(name, target) for name in outputs for target in self.spec.targets[name]]
+        staged = [partial(write, name, target) for name, target in targets if not isinstance(target, DatabaseTarget)]
+        loads = [partial(write, name, target) for name, target in targets if isinstance(target, DatabaseTarget)]
+        actions = [partial(self._archive, outputs, transaction), self._rejections, *staged]
+        archive, rejected, *_ = run_together(spark, actions)
+        run_together(spark, loads)
 
-        actions = [partial(self._archive, outputs), rejections, *(partial(write_all, name) for name in outputs)]
-        archive, rejected, *written = run_together(self.plan.spark, actions)
         reports = {
-            name: OutputReport(data_columns(output.rows), output.count(), **outcomes)
-            for (name, output), outcomes in zip(outputs.items(), written)
+            name: OutputReport(data_columns(out.rows), out.count(), **outcomes[name], steps=self._steps(name, archive))
+            for name, out in outputs.items()
         }
-        return Publication(self.spec.name, reports, archive, rejected)
-
-    def _write(self, output: CountedRows, target: Target) -> tuple[str, str | LoadReport]:
+        files = {name: source.rows_per_file for name, source in self.plan.opened.items() if source.rows_per_file}
+        return Publication(self.spec.name, reports, archive, rejected, files)
+
+    def _steps(self, output: str, archive: ArchiveReport | None) -> list[StepCount]:
+        if output not in self.plan.opened:
+            return []
+        totals = [(counter.name, counter.total) for counter in self.plan.counters[output]]
+        steps = step_counts([*totals, ("archive", archive.media_rows)] if archive and output == MEDIA else totals)
+        for step in steps:
+            log.info("%s, %s, %s: %d rows in, %d out", self.spec.name, output, step.name, step.rows_in, step.rows_out)
+        return steps
+
+    def _rejections(self) -> dict[str, dict[str, int]]:
+        delivered = {name: source.rejected_files for name, source in self.plan.opened.items()}
+        return {name: report_rejections(files) for name, files in delivered.items() if files is not None}
+
+    def _write(self, output: CountedRows, target: Target, transaction: Transaction) -> dict[str, str | LoadReport]:
         match target:
-            case TextTarget(path, delimiter, encoding, single_file):
-                return "text", write_delimited(output.rows, path, delimiter, encoding, single_file=single_file)
+            case TextTarget():
+                return {"text": write_delimited(output.rows, **asdict(target), transaction=transaction)}
             case TableTarget(path, key):
-                table = InsertOnlyTable(self.plan.spark, path, key, output.rows.drop(ROW_ORDER).schema)
-                return "table", table.insert_new(output)
+                with transaction.staging(path) as staging:
+                    schema = output.rows.drop(ROW_ORDER).schema
+                    table = InsertOnlyTable(self.plan.spark, path, key, schema, staging=staging)
+                    return {"table": table.insert_new(output)}
             case DatabaseTarget():
-                return "database", self._database(target).insert_new(output)
+                return {"database": self._database(target).insert_new(output)}
 
     def _database(self, target: DatabaseTarget) -> DatabaseTable:
         connect, dialect = target.address.connector(self.credentials), target.address.dialect
         return DatabaseTable(connect, target.table, target.key, dialect, target.batch_size, target.connections)
 
-    def _archive(self, outputs: dict[str, CountedRows]) -> ArchiveReport | None:
+    def _archive(self, outputs: dict[str, CountedRows], transaction: Transaction) -> ArchiveReport | None:
         if not (target := self.spec.archive):
             return None
         media = outputs[MEDIA] if MEDIA in self.spec.sources else None
-        return write_archive(outputs[CORE], media, target.path, target.metadata, target.terms)
+        return write_archive(outputs[CORE], media, **vars(target), transaction=transaction)

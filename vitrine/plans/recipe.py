@@ -80,7 +80,7 @@ class Recipe:
         """How many rows the read and each step take in, keep and drop.
 
         Only steps that can change the number of rows are counted, each reading just the columns that
-        decide it. Task metrics would need no pass, but they count twice when a lost stage runs again.
+        decide it, so this works without a run; a publishing run counts its rows as they pass.
         If the cleaned table has been stored, pass it as `delivered` and it is counted instead.
         """
         stages = self.stages(df)

@@ -17,6 +17,8 @@ class StepDefinition:
     function: StepFunction
     keeps_rows: bool
     params_from: Callable[[Section], dict[str, Any]]
+    reads_all_rows: bool
+    unaffected_by: Callable[[Section, Section], bool]
 
 
 STEPS: dict[str, StepDefinition] = {}
@@ -27,19 +29,25 @@ def register_step(
     *,
     keeps_rows: bool = False,
     params_from: Callable[[Section], dict[str, Any]] = lambda section: {},
+    reads_all_rows: bool = False,
+    unaffected_by: Callable[[Section, Section], bool] = lambda params, constants: False,
 ) -> Callable[[StepFunction], StepFunction]:
     """Make a function `(df, **params) -> df` available to recipes, by default under its own name.
 
     Args:
         keeps_rows: promises one output row per input row, which spares row counts a pass.
         params_from: derives default parameters from the rest of the source's spec.
+        reads_all_rows: promises never to look at only some rows, as `limit` and `first` do, so that the rows
+            of a publishing run can be counted as they pass.
+        unaffected_by: says from the step's parameters and a recipe's constants whether it gives the same table
+            if those are set after it. Such steps can be shared by datasets that differ in their constants.
     """
 
     def register(function: StepFunction) -> StepFunction:
         key = name or function.__name__
         if key in STEPS and STEPS[key].function.__module__ != function.__module__:
             raise ValueError(f"The step {key!r} is already defined in {STEPS[key].function.__module__}")
-        STEPS[key] = StepDefinition(function, keeps_rows, params_from)
+        STEPS[key] = StepDefinition(function, keeps_rows, params_from, reads_all_rows, unaffected_by)
         return function
 
     return register

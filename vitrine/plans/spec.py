@@ -20,7 +20,7 @@ from vitrine.plans.registry import Section
 from vitrine.sinks.connections import DatabaseAddress
 from vitrine.sinks.database import BATCH_SIZE, CONNECTIONS, DIALECTS
 from vitrine.sinks.descriptors import Metadata
-from vitrine.sources.delimited import charset
+from vitrine.sources.encodings import charset
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,8 @@ class TextTarget:
     delimiter: str
     encoding: str
     single_file: bool
+    one_writer: bool
+    set_aside: str | None
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,8 @@ class ArchiveTarget:
     path: str
     metadata: Mapping[str, str]
     terms: Mapping[str, str]
+    volumes: int | None
+    one_writer: bool
 
 
 Target = TextTarget | TableTarget | DatabaseTarget
@@ -97,19 +101,26 @@ class DatasetSpec:
         }
         if CORE not in sources:
             raise SpecError(f"There is no {CORE} source")
+        for source in sources.values():
+            charset(source.extract.get("encoding", "utf-8"))
         loads = {name: (spec.get(name) or {}).get("load") or {} for name in (CORE, MEDIA)}
         return cls(
             name=dataset_name(spec),
             sources=sources,
             merges=tuple(_merges(spec.get("merges") or (), sources)),
-            targets={name: tuple(_targets(load, output_root)) for name, load in loads.items()},
+            targets={name: tuple(_targets(name, load, output_root)) for name, load in loads.items()},
             archive=_archive(loads[CORE], spec.get("dwca_metadata") or {}, output_root),
         )
 
     def paths(self) -> list[str]:
         """Every file and folder that the dataset is written to."""
         targets = [*self.targets[CORE], *self.targets[MEDIA], self.archive]
-        return [target.path for target in targets if target and not isinstance(target, DatabaseTarget)]
+        aside = [target.set_aside for target in targets if isinstance(target, TextTarget) and target.set_aside]
+        return [target.path for target in targets if target and not isinstance(target, DatabaseTarget)] + aside
+
+    def used_sources(self) -> list[Source]:
+        used = {CORE, MEDIA, *(merge.source for merge in self.merges)}
+        return [source for name, source in self.sources.items() if name in used and source.extract]
 
     def media_only(self) -> DatasetSpec:
         return replace(self, targets={CORE: (), MEDIA: self.targets[MEDIA]}, archive=None)
@@ -141,12 +152,17 @@ def _merges(entries: list[Section], sources: Mapping[str, Source]) -> Iterator[M
         yield Merge(entry["source"], *_required(entry, "A merge", "left_on", "right_on"), how)
 
 
-def _targets(load: Section, root: str) -> Iterator[Target]:
+def _targets(source: str, load: Section, root: str) -> Iterator[Target]:
     if load.get("write_to_file"):
-        [path] = _required(load, "write_to_file", "targetFilePath")
-        encoding = charset(load.get("encoding", "utf-8"))
-        single_file = load.get("single_file", path.lower().endswith(_TEXT_FILE_ENDINGS))
-        yield TextTarget(_located(root, path), load.get("delimiter", ","), encoding, single_file)
+        path, aside = load.get("targetFilePath") or f"{source}_output.csv", load.get("set_aside_path")
+        yield TextTarget(
+            path=_located(root, path),
+            delimiter=load.get("delimiter", ","),
+            encoding=load.get("encoding", "utf-8"),
+            single_file=load.get("single_file", path.lower().endswith(_TEXT_FILE_ENDINGS)),
+            one_writer=bool(load.get("one_writer")),
+            set_aside=aside and _located(root, aside),
+        )
     if load.get("write_to_table"):
         path, key = _required(load, "write_to_table", "tablePath", _KEY)
         yield TableTarget(_located(root, path), key)
@@ -165,4 +181,6 @@ def _archive(load: Section, metadata: Section, root: str) -> ArchiveTarget | Non
         return None
     [path] = _required(load, "write_to_dwca", "dwcaPath")
     Metadata.from_mapping(metadata)
-    return ArchiveTarget(_located(root, path), metadata, metadata.get("terms") or {})
+    volumes = None if load.get("dwca_volumes") is None else int(load["dwca_volumes"])
+    terms = metadata.get("terms") or {}
+    return ArchiveTarget(_located(root, path), metadata, terms, volumes, bool(load.get("one_writer")))

@@ -6,9 +6,12 @@ is done by the general operators in `vitrine.operators`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import functions as F
 
-from vitrine.columns import assign, col, require, text_col
+from vitrine.columns import as_list, assign, col, require, text_col
 from vitrine.functions.text import or_empty, strip
 from vitrine.functions.vocabulary import LIFE_STAGE, SEX
 from vitrine.operators import cleaning, filters, ordering, projection
@@ -21,7 +24,21 @@ OCEANS = ("Pacific Ocean", "Atlantic Ocean", "Indian Ocean", "Arctic Ocean", "So
 # The column in which a fossil's names are listed, and what separates them.
 SYNONYM_LIST = {"taxonRemarks": " | "}
 
-row_step = register_step(keeps_rows=True)
+built_in = partial(register_step, reads_all_rows=True)
+row_step = built_in(keeps_rows=True)
+
+
+def _touches_only(param: str) -> Callable[[Section, Section], bool]:
+    """For a step that adds no column, and neither reads nor changes any but those named in this parameter."""
+
+    def unaffected(params: Section, constants: Section) -> bool:
+        return {name.lower() for name in constants}.isdisjoint(map(str.lower, as_list(params[param])))
+
+    return unaffected
+
+
+def _already_tidy(params: Section, constants: Section) -> bool:
+    return all(value == " ".join(value.split()) for value in constants.values() if isinstance(value, str))
 
 
 def _unmapped(section: Section) -> dict:
@@ -39,67 +56,67 @@ def drop_columns(df, columns_to_drop):
     return projection.drop_columns(df, columns_to_drop)
 
 
-@register_step(keeps_rows=True, params_from=_unmapped)
+@built_in(keeps_rows=True, params_from=_unmapped)
 def drop_unmapped_columns(df, columns):
     """Drop the columns in the source's `unmapped` list."""
     return projection.drop_columns(df, columns)
 
 
-@register_step()
+@built_in(unaffected_by=_touches_only("column_to_check"))
 def drop_empty_rows(df, column_to_check):
     """Drop rows where the column is null or empty."""
     return filters.drop_blank(df, column_to_check)
 
 
-@register_step()
+@built_in(unaffected_by=_touches_only("column_to_check"))
 def select_matched_string(df, column_to_check, string_to_match):
     """Keep rows that match a regular expression; nulls go."""
     return filters.filter_by_pattern(df, column_to_check, string_to_match)
 
 
-@register_step()
+@built_in(unaffected_by=_touches_only("column_to_check"))
 def drop_matched_string(df, column_to_check, string_to_match):
     """Drop rows that match a regular expression; nulls stay."""
     return filters.filter_by_pattern(df, column_to_check, string_to_match, keep=False)
 
 
-@register_step(params_from=_primary_key)
+@built_in(params_from=_primary_key, unaffected_by=_touches_only("key"))
 def drop_duplicate_rows(df, key):
     """Keep the first row for each value of the source's table key."""
     return ordering.keep_first(df, key)
 
 
-@register_step()
+@built_in(unaffected_by=_touches_only("column"))
 def split_and_explode(df, column, delimiter):
     """Give each token of a cell its own row."""
     return cleaning.split_rows(df, column, delimiter)
 
 
-@row_step
+@built_in(keeps_rows=True, unaffected_by=_touches_only("column"))
 def forward_fill(df, column):
     """Give each null the nearest earlier value."""
     return ordering.forward_fill(df, column)
 
 
-@row_step
+@built_in(keeps_rows=True, unaffected_by=_already_tidy)
 def clean_whitespace(df):
     """Strip all text and collapse inner white space."""
     return cleaning.tidy_text(df)
 
 
-@row_step
+@built_in(keeps_rows=True, unaffected_by=_touches_only("target_column"))
 def addprefix(df, target_column, prefix):
     """Put a prefix before values that are not blank."""
     return cleaning.add_prefix(df, target_column, prefix)
 
 
-@row_step
+@built_in(keeps_rows=True, unaffected_by=_touches_only("column"))
 def trim_value(df, column, value):
     """Remove a filler token from both ends."""
     return cleaning.trim_token(df, column, value)
 
 
-@row_step
+@built_in(keeps_rows=True, unaffected_by=_touches_only("columns_to_replace"))
 def replace_values(df, columns_to_replace, to_replace, value=""):
     """Replace nulls, and cells equal to one or several placeholders."""
     return cleaning.replace_values(df, columns_to_replace, to_replace, value)
@@ -129,7 +146,7 @@ def create_date(df, col_year, col_month, col_day, col_date):
     return cleaning.build_date(df, col_year, col_month, col_day, into=col_date)
 
 
-@row_step
+@built_in(keeps_rows=True, unaffected_by=_touches_only("date_column"))
 def convert_date_columns(df, date_column):
     """Rewrite times in one UTC form."""
     return cleaning.normalize_timestamps(df, date_column)
@@ -191,11 +208,15 @@ def pal_adhoc_transform(df, place="LocalityName", site="SiteName"):
     return assign(cleaning.pad_zero(df, ("month", "day")), derived)
 
 
-@register_step()
-def pal_fix_synonyms(df, species="Species name", author="Author", count=None):
-    """Fold a fossil's continuation rows into one record, with its names listed in `taxonRemarks`."""
+@built_in()
+def pal_fix_synonyms(df, species="Species name", author="Author", count=None, number_group=None):
+    """Fold a fossil's continuation rows into one record, with its names listed in `taxonRemarks`.
+
+    `number_group` names a column that is equal for numbers that differ only in white space. Dropping repeats by
+    a key that includes it needs no further shuffle.
+    """
     rows = with_synonym_remarks(df, species, author)
-    return ordering.fold_continuations(rows, "catalogNumber", SYNONYM_LIST, count)
+    return ordering.fold_continuations(rows, "catalogNumber", SYNONYM_LIST, count, key_group=number_group)
 
 
 def with_synonym_remarks(df, species, author):

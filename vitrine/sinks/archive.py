@@ -1,12 +1,11 @@
-"""Packaging occurrences and their media as a Darwin Core Archive."""
+"""Packaging occurrences and their media as a Darwin Core Archive, or as volumes that each are one."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,42 +13,41 @@ from pyspark.sql import functions as F
 from vitrine.columns import data_columns, require
 from vitrine.operators.filters import drop_blank
 from vitrine.operators.projection import empty_table, stack_named, text_schema
+from vitrine.operators.skew import STORED_TO_SHUFFLED, input_bytes, key_hash
 from vitrine.parallel import run_together
 from vitrine.sinks import zipping
 from vitrine.sinks.delimited import csv_writer, header_line, record_text
-from vitrine.sinks.descriptors import (
-    CORE_KEY,
-    MULTIMEDIA,
-    OCCURRENCE,
-    Metadata,
-    TableFiles,
-    eml_xml,
-    meta_xml,
-)
+from vitrine.sinks.descriptors import CORE_KEY, MULTIMEDIA, OCCURRENCE, Metadata, TableFiles, describe
 from vitrine.sinks.keyed import CountedRows
-from vitrine.sinks.replacing import Staging
-from vitrine.storage import Files, Scratch
+from vitrine.sinks.splice import require_splicing
+from vitrine.sinks.transaction import Transaction, within
+from vitrine.storage import Files
 
 log = logging.getLogger(__name__)
 
 MEDIA_KEY = "identifier"
 
+_ROW_TYPES = {"occurrence": OCCURRENCE, "multimedia": MULTIMEDIA}
+
 
 @dataclass(frozen=True)
 class ArchiveReport:
-    """Where an archive is, what it holds, and what was left out of it."""
+    """Where an archive is, what it holds, and what was left out of it. `volumes` are their paths, if any."""
 
     location: str
     core_rows: int
     repeated_core_rows: int
     media_rows: int
     media_without_identifier: int
+    volumes: list[str] = field(default_factory=list)
 
 
-class _Table(NamedTuple):
-    name: str
-    row_type: str
-    rows: DataFrame
+def check_archive_form(spark: SparkSession, path: str, volumes: int | None, one_writer: bool) -> None:
+    """Fail if the form makes no sense, or if the storage cannot make it."""
+    if volumes is not None and (volumes < 1 or _is_zip(path)):
+        raise ValueError(f"Volumes need a count of at least 1 and a folder, not {volumes} and {path}")
+    if _is_zip(path) and not one_writer:
+        require_splicing(spark, path, "volumes")
 
 
 def write_archive(
@@ -58,17 +56,27 @@ def write_archive(
     path: str,
     metadata: Mapping[str, str],
     terms: Mapping[str, str] | None = None,
+    *,
+    volumes: int | None = None,
+    one_writer: bool = False,
+    transaction: Transaction | None = None,
 ) -> ArchiveReport:
     """Write the first row of each `occurrenceID`, and the media that have an identifier.
 
     `media` must already be restricted to the core, as `keep_linked` does. The extension is left out
-    if it has no valid rows. `terms` gives term addresses for columns that are not standard terms.
+    where it has no valid rows. `terms` gives term addresses for columns that are not standard terms.
+
+    The arguments alone choose the form, never the size or the storage. Each replaces an earlier archive.
 
-    A path ending in `.zip` becomes a ZIP file, as `write_zip` describes. Any other path becomes a
-    folder with the same content unpacked. Either replaces an earlier archive once it is complete.
+    - A path ending in `.zip` becomes one ZIP file. Storage that cannot join files refuses this before anything
+      is written, unless `one_writer` lets a single task copy all compressed members.
+    - With `volumes`, the path becomes a folder of up to so many ZIP files, each a complete archive. A hash of
+      the ID puts an occurrence and all its media into one of them, the same one in every run.
+    - Any other path becomes a folder with the archive's content unpacked.
     """
     described, core = Metadata.from_mapping(metadata), CountedRows.of(core)
     spark, media = core.rows.sparkSession, None if media is None else CountedRows.of(media)
+    check_archive_form(spark, path, volumes, one_writer)
     if media is None or MEDIA_KEY not in media.rows.columns:
         if media is not None:
             log.warning("The media have no %s column and are left out of %s", MEDIA_KEY, path)
@@ -79,67 +87,89 @@ def write_archive(
     in_core, in_media = run_together(spark, [partial(core.census, CORE_KEY), partial(media.census, MEDIA_KEY)])
     if in_core.filled < in_core.rows:
         raise ValueError(f"{in_core.rows - in_core.filled} core rows have no {CORE_KEY}")
-    tables = [_Table("occurrence", OCCURRENCE, core.first_rows(CORE_KEY))]
+    tables = {"occurrence": core.first_rows(CORE_KEY)}
     if in_media.filled:
-        tables.append(_Table("multimedia", MULTIMEDIA, drop_blank(media.rows, MEDIA_KEY)))
+        tables["multimedia"] = drop_blank(media.rows, MEDIA_KEY)
+    shapes = {name: TableFiles(_ROW_TYPES[name], data_columns(rows)) for name, rows in tables.items()}
+    content = _Content(spark, tables, partial(describe, shapes, described, dict(terms or {})), not in_core.rows)
+
+    names = []
+    with within(transaction, spark, path) as changes, changes.staging(path) as staging:
+        draft, parts = f"{staging.path}/archive", f"{staging.path}/parts"
+        if volumes:
+            names = content.write_volumes(volumes, parts, draft)
+            staging.replace_by_folder(draft)
+        elif _is_zip(path):
+            staging.replace_by_file(content.write_zips(1, parts)[0])
+        else:
+            content.write_unpacked(draft)
+            staging.replace_by_folder(draft)
 
-    write = _write_zip if path.lower().endswith(".zip") else _write_folder
-    write(spark, tables, path, described, terms or {})
     report = ArchiveReport(
         location=path,
         core_rows=in_core.distinct,
         repeated_core_rows=in_core.rows - in_core.distinct,
         media_rows=in_media.filled,
         media_without_identifier=in_media.rows - in_media.filled,
+        volumes=[f"{path}/{name}" for name in names],
     )
     left_out = report.repeated_core_rows or report.media_without_identifier
     log.log(logging.WARNING if left_out else logging.INFO, "Wrote %s", report)
     return report
 
 
-def _descriptors(
-    tables: list[_Table], locations: list[list[str]], metadata: Metadata, terms: Mapping[str, str]
-) -> dict[str, bytes]:
-    declared = [TableFiles(t.row_type, data_columns(t.rows), at) for t, at in zip(tables, locations)]
-    return {"meta.xml": meta_xml(declared, terms), "eml.xml": eml_xml(metadata)}
-
-
-def _write_folder(
-    spark: SparkSession, tables: list[_Table], path: str, metadata: Metadata, terms: Mapping[str, str]
-) -> None:
-    files = Files(spark)
-    with Staging(spark, path) as staging:
-        folder = f"{staging.path}/archive"
-
-        def write(table: _Table) -> list[str]:
-            csv_writer(table.rows, "\t").csv(f"{folder}/{table.name}", header=True, compression="none")
-            return ["/".join(part.path.split("/")[-2:]) for part in files.part_files(f"{folder}/{table.name}")]
-
-        locations = run_together(spark, [partial(write, table) for table in tables])
-        for name, content in _descriptors(tables, locations, metadata, terms).items():
-            files.write(f"{folder}/{name}", content)
-        staging.install_folder(folder)
-
-
-def _write_zip(
-    spark: SparkSession, tables: list[_Table], path: str, metadata: Metadata, terms: Mapping[str, str]
-) -> None:
-    headers = {table.name: header_line(table.rows, "\t").encode() for table in tables}
-
-    def deflated(table: _Table) -> DataFrame:
-        lines = table.rows.select(F.concat(record_text(table.rows, "\t"), F.lit("\n")).cast("binary").alias("line"))
-        return zipping.deflate_lines(lines, headers[table.name])
-
-    with Scratch(spark, "archive") as scratch:
-        contents = stack_named({table.name: deflated(table) for table in tables}, "table")
-        contents = scratch.save(contents.withColumn("id", F.monotonically_increasing_id()))
-        members = {table.name: [] for table in tables}
-        listing = contents.select("table", "checksum", "size", "packed", "id").collect()
-        for name, *facts in sorted(listing, key=lambda row: row.id):
-            suffix = f"-{len(members[name]) + 1}" if members[name] else ""
-            members[name].append(zipping.Member(f"{name}{suffix}.txt", *facts))
-        texts = [own or [zipping.member_from_bytes(f"{name}.txt", headers[name])] for name, own in members.items()]
-
-        documents = _descriptors(tables, [[member.name for member in own] for own in texts], metadata, terms)
-        described = [zipping.member_from_bytes(name, content) for name, content in documents.items()]
-        zipping.write_zip([*described, *(member for own in texts for member in own)], contents, path)
+def _is_zip(path: str) -> bool:
+    return path.lower().endswith(".zip")
+
+
+@dataclass(frozen=True)
+class _Content:
+    """The tables of an archive by name, the core first, ready to be written in any form."""
+
+    spark: SparkSession
+    tables: dict[str, DataFrame]
+    describe: zipping.Describe
+    empty: bool
+
+    def write_unpacked(self, folder: str) -> None:
+        files = Files(self.spark)
+
+        def write(name: str) -> list[str]:
+            csv_writer(self.tables[name], "\t").csv(f"{folder}/{name}", header=True, compression="none")
+            return ["/".join(part.path.split("/")[-2:]) for part in files.part_files(f"{folder}/{name}")]
+
+        locations = run_together(self.spark, [partial(write, name) for name in self.tables])
+        for name, document in self.describe(dict(zip(self.tables, locations))).items():
+            files.write(f"{folder}/{name}", document)
+
+    def write_volumes(self, volumes: int, parts: str, folder: str) -> list[str]:
+        """Their names are numbered from 1. A volume that no occurrence falls into is not written."""
+        files, written = Files(self.spark), self.write_zips(volumes, parts)
+        names = [f"volume-{volume + 1:0{len(str(volumes))}d}.zip" for volume in written]
+        files.make_folder(folder)
+        for name, draft in zip(names, written.values()):
+            files.rename(draft, f"{folder}/{name}")
+        return names
+
+    def write_zips(self, volumes: int, folder: str) -> dict[int, str]:
+        members = {
+            name: zipping.deflate_lines(self._lines(rows, volumes), header_line(rows, "\t").encode())
+            for name, rows in self.tables.items()
+        }
+        return zipping.write_zips(stack_named(members, "table"), self.describe, volumes, folder)
+
+    def _lines(self, rows: DataFrame, volumes: int) -> DataFrame:
+        """Each row's `volume` and `line`, in partitions that hold one volume each.
+
+        A volume is dealt over many tasks without regard to the ID, so one specimen's media are no hot key.
+        """
+        if self.empty:
+            return self.spark.range(1, numPartitions=1).selectExpr("id AS volume", "binary('') AS line")
+        line = F.concat(record_text(rows, "\t"), F.lit("\n")).cast("binary").alias("line")
+        if volumes == 1:
+            return rows.select(F.lit(0).alias("volume"), line)
+        most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(input_bytes(rows) * STORED_TO_SHUFFLED // zipping.MEMBER_BYTES, most) // volumes + 1
+        task = F.col("volume") * tasks + F.pmod(F.xxhash64("line"), F.lit(tasks))
+        lines = rows.select(F.pmod(key_hash(CORE_KEY), F.lit(volumes)).alias("volume"), line)
+        return lines.repartitionById(volumes * tasks, task.cast("int"))

@@ -1,4 +1,4 @@
-"""Delimited text that reads back without loss."""
+"""Delimited text that reads back without loss, in any encoding that the JVM has."""
 
 from __future__ import annotations
 
@@ -10,20 +10,25 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitrine.columns import ROW_ORDER, col, data_columns, quoted, text_columns
+from vitrine.columns import ROW_ORDER, assign, col, data_columns, quoted, text_columns
 from vitrine.operators.projection import select_fields
-from vitrine.sinks.replacing import Staging
-from vitrine.sinks.splice import can_splice, splice
-from vitrine.sources.delimited import charset
+from vitrine.session import in_session, side_session
+from vitrine.sinks.splice import require_splicing, splice
+from vitrine.sinks.transaction import Transaction, stage_parquet, within
+from vitrine.sources.delimited import QUOTING, read_delimited
+from vitrine.sources.encodings import STANDARD_CHARSETS, charset
 from vitrine.storage import FileInfo, Files
 
-_OUTSIDE_CHARSET = {"ISO-8859-1": r"[^\x00-\xff]", "US-ASCII": r"[^\x00-\x7f]"}
+BAD_CODE_POINT = "bad_code_point"
+
+# With these a session takes every charset, and `encode` substitutes what one lacks instead of failing.
+_ANY_CHARSET = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
+# Charsets that begin a file with a byte order mark, and the encoding of what follows it.
+_AFTER_THE_MARK = {"UTF-16": "utf-16-be", "X-UTF-32BE-BOM": "utf-32-be"}
 
 
 def _dialect(delimiter: str, encoding: str) -> dict[str, str]:
-    """CSV options under which quotes are doubled, and backslashes and NUL characters are ordinary."""
-    quoting = dict.fromkeys(["escape", "charToEscapeQuoteEscaping"], '"')
-    return {"sep": delimiter, "encoding": charset(encoding), "lineSep": "\n"} | quoting
+    return {"sep": delimiter, "encoding": charset(encoding), "lineSep": "\n"} | QUOTING
 
 
 def _writing(df: DataFrame, delimiter: str, encoding: str) -> dict[str, str]:
@@ -45,20 +50,18 @@ def record_text(df: DataFrame, delimiter: str) -> Column:
 
 
 def csv_writer(df: DataFrame, delimiter: str, encoding: str = "utf-8") -> DataFrameWriter:
-    """Spark's CSV writer, set to keep outer white space and to double inner quotes.
-
-    Null and empty text both become an empty field. A character that the encoding lacks fails the
-    job instead of turning into a question mark.
-    """
-    if outside := _OUTSIDE_CHARSET.get(charset(encoding)):
-        problem = F.lit(f"Cannot write as {encoding}: ")
-        cells = {name: col(name) for name in text_columns(df)}
-        df = df.withColumns(
-            {n: F.when(c.rlike(outside), F.raise_error(F.concat(problem, c))).otherwise(c) for n, c in cells.items()}
-        )
+    """Spark's CSV writer, set to keep outer white space and to double inner quotes. Null becomes an empty field."""
     return df.drop(ROW_ORDER).write.options(**_writing(df, delimiter, encoding))
 
 
+def check_text_form(spark: SparkSession, path: str, encoding: str, single_file: bool, one_writer: bool) -> None:
+    """Fail if the JVM lacks the encoding, or if the storage cannot make the form."""
+    if not spark._jvm.java.nio.charset.Charset.isSupported(charset(encoding)):
+        raise ValueError(f"Text cannot be written in the encoding {encoding!r}")
+    if single_file and not one_writer:
+        require_splicing(spark, path, "a folder of part files")
+
+
 def write_delimited(
     df: DataFrame,
     path: str,
@@ -67,32 +70,67 @@ def write_delimited(
     *,
     fields: Iterable[str] | None = None,
     single_file: bool = False,
+    one_writer: bool = False,
+    set_aside: str | None = None,
+    transaction: Transaction | None = None,
 ) -> str:
     """Replace the output at `path`, in either form, once the new one is complete. Returns the path.
 
-    By default it is a folder of part files, each with a header. With `single_file`, rows are sorted
-    across the cluster and the parts are joined behind one header. An object store cannot join files, so
-    there a single task sorts and writes that file; large tables belong in a folder.
+    By default it is a folder of part files, each with a header. With `single_file`, rows are sorted across
+    the cluster and the parts are joined behind one header. Storage that cannot join files refuses that before
+    anything is written, unless `one_writer` lets a single task sort and write the file.
+
+    A character that the encoding lacks is never replaced by another; it fails the write. If `set_aside` names
+    a folder, such rows go there instead, unchanged, as Parquet, with the lowest `bad_code_point` of each.
     """
-    df = select_fields(df, fields)
-    with Staging(df.sparkSession, path) as staging:
+    spark, df = df.sparkSession, select_fields(df, fields)
+    check_text_form(spark, path, encoding, single_file, one_writer)
+    if (header := header_line(df, delimiter)).encode(encoding, "replace").decode(encoding) != header:
+        raise ValueError(f"Cannot write as {encoding}: {header}")
+    if charset(encoding) != "UTF-8":
+        df = in_session(side_session(spark, _ANY_CHARSET), df)
+
+    text = F.concat_ws(" ", *map(col, text_columns(df)))
+    lacking = _lowest_lacking(text, encoding)
+    with within(transaction, spark, *filter(None, [path, set_aside])) as changes, changes.staging(path) as staging:
+        if set_aside:
+            refused = assign(df.where(lacking.isNotNull()), {BAD_CODE_POINT: lacking})
+            stage_parquet(refused.drop(ROW_ORDER), set_aside, changes)
+            df = df.where(lacking.isNull())
+        else:
+            problem = F.format_string("Cannot write as %s: U+%04X in %.200s", F.lit(encoding), lacking, text)
+            df = df.where(F.when(lacking.isNull(), True).otherwise(F.raise_error(problem).isNull()))
+
         folder = f"{staging.path}/parts"
         if single_file:
-            staging.install_file(_write_one_file(df, folder, delimiter, encoding))
+            staging.replace_by_file(_write_one_file(df, folder, delimiter, encoding, one_writer))
         else:
             csv_writer(df, delimiter, encoding).csv(folder, header=True)
-            staging.install_folder(folder)
+            staging.replace_by_folder(folder)
     return path
 
 
-def _write_one_file(df: DataFrame, folder: str, delimiter: str, encoding: str) -> str:
+def _lowest_lacking(text: Column, encoding: str) -> Column:
+    """The lowest code point that does not come back from the charset as it went in, or null."""
+    name = charset(encoding)
+    if "UTF-" in name:
+        return F.lit(None).cast("int")
+
+    def is_lost(piece: Column) -> Column:
+        return F.decode(F.encode(piece, name), name) != piece
+
+    return F.when(is_lost(text), F.ascii(F.array_min(F.filter(F.array_distinct(F.split(text, "")), is_lost))))
+
+
+def _write_one_file(df: DataFrame, folder: str, delimiter: str, encoding: str, one_writer: bool) -> str:
     spark, files = df.sparkSession, Files(df.sparkSession)
     order = ROW_ORDER if ROW_ORDER in df.columns else F.lit("any")
-    if not can_splice(spark, folder):
+    if one_writer:
         csv_writer(df.repartition(1).sortWithinPartitions(order), delimiter, encoding).csv(folder, header=True)
         return files.part_files(folder)[0].path
-    csv_writer(df.orderBy(order), delimiter, encoding).csv(folder)
-    header = header_line(df, delimiter).encode(encoding)
+    body = _AFTER_THE_MARK.get(charset(encoding), encoding)
+    csv_writer(df.orderBy(order), delimiter, body).csv(folder)
+    header = (("" if body == encoding else "\N{BOM}") + header_line(df, delimiter)).encode(body)
     files.write(f"{folder}/header", header)
     return splice(spark, [FileInfo(f"{folder}/header", len(header)), *files.part_files(folder)])
 
@@ -101,5 +139,8 @@ def read_written(
     spark: SparkSession, location: str, schema: StructType, delimiter: str = ",", encoding: str = "utf-8"
 ) -> DataFrame:
     """Read back what `write_delimited` wrote, with empty text for empty fields."""
+    if charset(encoding) not in STANDARD_CHARSETS:
+        rows = read_delimited(spark, location, delimiter, encoding, markers=())
+        return rows.select(*(col(field.name).cast(field.dataType) for field in schema)).fillna("")
     reader = spark.read.schema(schema).options(**_dialect(delimiter, encoding))
     return reader.csv(location, header=True, multiLine=True).fillna("")

@@ -9,6 +9,10 @@ from typing import NamedTuple
 from urllib.parse import quote
 from xml.etree.ElementTree import Element, SubElement, indent, tostring
 
+from vitrine.parallel import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 DARWIN_CORE = "http://rs.tdwg.org/dwc/terms/"
 DUBLIN_CORE = "http://purl.org/dc/terms/"
 LOCAL_TERMS = "urn:vitrine:terms/"
@@ -85,7 +89,7 @@ class Metadata:
 class TableFiles(NamedTuple):
     row_type: str
     columns: Sequence[str]
-    locations: Sequence[str]
+    locations: Sequence[str] = ()
 
 
 def term_of(column: str) -> str:
@@ -144,6 +148,16 @@ def eml_xml(metadata: Metadata) -> bytes:
     return _document(root)
 
 
+def describe(
+    tables: Mapping[str, TableFiles], metadata: Metadata, terms: Mapping[str, str], locations: Mapping[str, list[str]]
+) -> dict[str, bytes]:
+    """Both documents for an archive with these files of each table. An extension without files is left out."""
+    if not locations.get(next(iter(tables))):
+        raise ValueError("An archive cannot hold media without the occurrences that they belong to")
+    present = [table._replace(locations=locations[name]) for name, table in tables.items() if locations.get(name)]
+    return {"meta.xml": meta_xml(present, terms), "eml.xml": eml_xml(metadata)}
+
+
 def _document(root: Element) -> bytes:
     indent(root)
     return tostring(root, encoding="UTF-8", xml_declaration=True)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Callable
+from contextlib import nullcontext
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +15,11 @@ from pyspark.sql.types import StructType
 from vitrine.columns import Names, as_list, col, pick, quoted
 from vitrine.operators.ordering import keep_first
 from vitrine.operators.projection import empty_table, stack
-from vitrine.operators.skew import narrowed_to
+from vitrine.operators.skew import fits_broadcast, input_bytes, narrowed_to
+from vitrine.sinks import buckets
 from vitrine.sinks.keyed import KeyedTable
-from vitrine.sinks.versions import VersionedFolder
+from vitrine.sinks.replacing import Staging
+from vitrine.sinks.versions import COMMITTED, VersionedFolder
 from vitrine.storage import Files, Scratch
 
 Schema = StructType | str | None
@@ -27,18 +33,28 @@ class AppendTable:
 
     `schema` creates the table if it does not exist. An existing table keeps its own columns.
     `before_commit` is shown each batch once it is written, and keeps it out of the table by raising.
+    With the `staging` of a transaction the table takes one batch, and changes only when that commits.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema = None, before_commit: BatchCheck = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema = None,
+        before_commit: BatchCheck = None,
+        staging: Staging | None = None,
     ):
-        self.spark, self.name, self._before_commit = spark, path, before_commit
-        self.versions = VersionedFolder(spark, path)
-        files, schema_path = Files(spark), f"{path}/{_SCHEMA_FILE}"
-        if schema is not None and not files.exists(schema_path):
-            declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            files.write_json(schema_path, declared.toNullable().jsonValue())
-        self.schema = StructType.fromJson(files.read_json(schema_path))
+        self.spark, self.name, self._before_commit, self._staging = spark, path, before_commit, staging
+        self.versions, self._files = VersionedFolder(spark, path), Files(spark)
+        schema_path = f"{path}/{_SCHEMA_FILE}"
+        if schema is None or self._files.exists(schema_path):
+            self.schema = StructType.fromJson(self._files.read_json(schema_path))
+            return
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        if staging:
+            staging.add_file(schema_path, json.dumps(self.schema.jsonValue()).encode())
+        else:
+            self._files.write_json(schema_path, self.schema.jsonValue())
 
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
@@ -69,22 +85,31 @@ class AppendTable:
 
     def _commit(self, rows: DataFrame, tag: str = "") -> tuple[DataFrame, int | None]:
         """The stored rows and, unless they are tagged, their number."""
-        with Scratch(self.spark, "_draft", self.name) as scratch:
+        with nullcontext(self._staging) if self._staging else Scratch(self.spark, "_draft", self.name) as scratch:
             draft = f"{scratch.path}/rows"
-            self._conform(rows).write.parquet(draft)
+            self._write(self._conform(rows), draft)
             count = None if tag else self._scan(draft).count()
             if count == 0:
                 return self._scan(), 0
             if self._before_commit:
                 self._before_commit(self._scan(draft))
-            with self.versions.new_version(tag) as path:
-                Files(self.spark).rename(draft, path)
+            path = self.versions.next_path(tag)
+            if self._staging:
+                self._staging.add(draft, path)
+                self._staging.add_file(f"{path}/{COMMITTED}", b"")
+                return self._scan(draft), count
+            self._files.rename(draft, path)
+            self._files.write(f"{path}/{COMMITTED}", b"")
         return self._scan(path), count
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
 
 class InsertOnlyTable(AppendTable, KeyedTable):
-    """A keyed table whose stored rows never change.
+    """A keyed table whose stored rows never change, and are never shuffled to find out which keys are new.
 
+    Each version is bucketed and sorted by the key, with Bloom filters; see `vitrine.sinks.buckets`.
     A load is divided by key into `commits_per_load` commits, so that a restart has less to redo.
     """
 
@@ -96,14 +121,42 @@ class InsertOnlyTable(AppendTable, KeyedTable):
         schema: Schema = None,
         commits_per_load: int = 1,
         before_commit: BatchCheck = None,
+        staging: Staging | None = None,
     ):
-        super().__init__(spark, path, schema, before_commit)
+        super().__init__(spark, path, schema, before_commit, staging)
         self.keys, self.commits_per_load = as_list(key), commits_per_load
+        self._buckets_of = cache(partial(buckets.count_in, self._files, self.keys))
 
     def absent(self, candidates: DataFrame) -> DataFrame:
-        """The candidates whose key is not stored. Keys are unique on both sides, so none is hot."""
-        stored = narrowed_to(pick(self.read(), self.keys), candidates, self.keys)
-        return candidates.join(stored, self.keys, "anti")
+        """The candidates whose key is not stored. Keys are unique on both sides, so none is hot.
+
+        The candidates are sent to the stored buckets. If they are few, their keys are also pushed into the
+        scan, which then skips the buckets, row groups and pages that cannot hold them.
+        """
+        keys, stored = self.keys, pick(self.read(), self.keys)
+        if not input_bytes(stored) or fits_broadcast(stored):
+            return candidates.join(stored, keys, "anti")
+        wanted = buckets.key_filter(candidates, keys) if input_bytes(candidates) < input_bytes(stored) else None
+
+        layouts, new = defaultdict(list), candidates
+        for version in self.versions.committed():
+            layouts[self._buckets_of(version.path)].append(version.path)
+        for count, paths in sorted(layouts.items(), reverse=True):
+            held = buckets.scan(self.spark, paths, stored.schema, count) if count else pick(self._scan(*paths), keys)
+            held = narrowed_to(held, candidates, keys) if wanted is None else held.where(wanted)
+            if count < max(layouts):
+                # Only keys visit the versions from when the table was smaller, so whole rows are shuffled once.
+                held = held.join(buckets.aligned(pick(candidates, keys), keys, count), keys, "semi")
+            else:
+                new = buckets.aligned(new, keys, count)
+            # The optimizer would move a plain anti join below the alignment, and then shuffle the stored side.
+            marked = new.join(held.withColumn("_stored", F.lit(True)), keys, "left")
+            new = pick(marked.where(F.isnull("_stored")), candidates.columns)
+        return new
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        so_far = [self._buckets_of(version.path) for version in self.versions.committed()[-1:]]
+        buckets.write(rows, folder, self.keys, max([buckets.count_for(rows), *so_far]))
 
     def _insert_absent(self, candidates: DataFrame) -> tuple[int, dict[str, int]]:
         new = self._conform(self.absent(candidates))

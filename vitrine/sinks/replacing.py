@@ -1,65 +1,94 @@
-"""Putting a finished output in the place of an earlier one, so that its path holds only current data.
+"""Preparing an output beside its target, together with the renames that will put it into place.
 
 Spark's overwrite mode empties a folder before it writes, so a failed job leaves nothing and a mistyped
-path wipes whatever was there. Here an output is written beside its target and then renamed into place.
+path wipes whatever was there. Here nothing at the target changes until a `Transaction` does the renames.
 A folder output lists its own entries in `_OUTPUT.json`. Only those make way for the next output, and they
 are not deleted but kept in the hidden folder `.NAME.replaced` beside it. A path takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
 import uuid
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from vitrine.storage import Files, Scratch
+from vitrine.storage import Files, Scratch, literal_path
 
 MANIFEST = "_OUTPUT.json"
 
+Move = tuple[str, str]
+
+
+@dataclass
+class Replacement:
+    """The renames for one target: those that `clear` the earlier output away, then those that `install` the new."""
+
+    target: str
+    clear: list[Move] = field(default_factory=list)
+    install: list[Move] = field(default_factory=list)
+
+
+def hidden_beside(files: Files, target: str, pattern: str) -> list[str]:
+    """The paths beside a target that match its hidden name followed by a pattern."""
+    parent, name = posixpath.split(files.qualified(target))
+    return files.matching(literal_path(f"{parent}/.{name}.") + pattern)
+
+
+def leftovers(spark: SparkSession, target: str) -> dict[str, int]:
+    """The folders of a target's earlier outputs and abandoned drafts with their sizes, for the caller to expire."""
+    files = Files(spark)
+    return {path: files.size(path) for path in hidden_beside(files, target, "{replaced,draft-*}")}
+
 
 class Staging(Scratch):
-    """A hidden work folder beside a target. Whatever is not installed from it goes when the block ends."""
+    """A hidden work folder beside a target, and the `replacement` that its finished content calls for."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self._files, self._target = Files(spark), target.rstrip("/")
+        self._files, self.replacement = Files(spark), Replacement(target)
+        self._target = self._files.qualified(target)
         parent, name = posixpath.split(self._target)
-        super().__init__(spark, f".{name}.draft", parent or ".")
+        super().__init__(spark, f".{name}.draft", parent)
         stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         self._replaced = posixpath.join(parent, f".{name}.replaced", stamp)
 
-    def install_file(self, draft: str) -> None:
+    def replace_by_file(self, draft: str) -> None:
         """Let one file take the place of an earlier file, or of a folder that holds only an earlier output."""
         if self._holds_other_content():
             raise IsADirectoryError(f"Expected a file path, but {self._target} is a folder")
         self._swap(draft)
 
-    def install_folder(self, draft: str) -> None:
+    def replace_by_folder(self, draft: str) -> None:
         """Let a folder's entries take the place of an earlier output. Other content of the target stays."""
         entries = self._files.names(draft)
-        if self._holds_other_content():
-            return self._install_among_others(draft, entries)
-        self._files.write_json(f"{draft}/{MANIFEST}", {"entries": entries})
-        self._swap(draft)
+        self._files.write(f"{draft}/{MANIFEST}", json.dumps({"entries": entries}).encode())
+        if not self._holds_other_content():
+            return self._swap(draft)
+        earlier, others = self._contents()
+        # A reader would take part files of unknown origin for rows of the new output.
+        if taken := sorted(name for name in others if name in entries or name.startswith(("part-", "volume-"))):
+            raise FileExistsError(f"{self._target} already holds {taken}, which no earlier output put there")
+        # The manifest leaves last and arrives first, so it always lists every entry that is there.
+        leaving = [*sorted(earlier), MANIFEST] if self._has_manifest() else []
+        self.replacement.clear += [(f"{self._target}/{name}", f"{self._replaced}/{name}") for name in leaving]
+        self.replacement.install += [(f"{draft}/{name}", f"{self._target}/{name}") for name in [MANIFEST, *entries]]
+
+    def add(self, draft: str, place: str) -> None:
+        """Let a file or folder be added inside the target, at a place that is still free."""
+        self.replacement.install.append((draft, self._files.qualified(place)))
+
+    def add_file(self, place: str, content: bytes) -> None:
+        draft = f"{self.path}/{uuid.uuid4().hex}"
+        self._files.write(draft, content)
+        self.add(draft, place)
 
     def _swap(self, draft: str) -> None:
         if self._files.exists(self._target):
-            self._keep_aside(self._target, self._replaced)
-        self._files.rename(draft, self._target)
-
-    def _install_among_others(self, draft: str, entries: list[str]) -> None:
-        files, target = self._files, self._target
-        earlier, others = self._contents()
-        if taken := sorted(others.intersection(entries)):
-            raise FileExistsError(f"{target} already holds {taken}, which no earlier output put there")
-        # With both generations listed, a rerun clears up after a stop between the renames.
-        files.write_json(f"{target}/{MANIFEST}", {"entries": [*sorted(earlier), *entries]})
-        for name in earlier:
-            self._keep_aside(f"{target}/{name}", f"{self._replaced}/{name}")
-        for name in entries:
-            files.rename(f"{draft}/{name}", f"{target}/{name}")
-        files.write_json(f"{target}/{MANIFEST}", {"entries": entries})
+            self.replacement.clear.append((self._target, self._replaced))
+        self.replacement.install.append((draft, self._target))
 
     def _has_manifest(self) -> bool:
         return self._files.is_folder(self._target) and self._files.exists(f"{self._target}/{MANIFEST}")
@@ -73,15 +102,3 @@ class Staging(Scratch):
     def _holds_other_content(self) -> bool:
         """Whether the target is a folder of the caller's, and not just an earlier output."""
         return bool(self._contents()[1]) if self._has_manifest() else self._files.is_folder(self._target)
-
-    def _keep_aside(self, path: str, place: str) -> None:
-        self._files.make_folder(posixpath.dirname(place))
-        self._files.rename(path, place)
-
-
-def replace_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Replace the output at `path` by a Parquet table, and return a scan of it."""
-    with Staging(df.sparkSession, path) as staging:
-        df.write.parquet(f"{staging.path}/rows")
-        staging.install_folder(f"{staging.path}/rows")
-    return df.sparkSession.read.schema(df.schema).parquet(path, pathGlobFilter="part-*")

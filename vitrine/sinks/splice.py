@@ -1,6 +1,5 @@
 """Making one file out of the part files of a distributed write, without reading them centrally."""
 
-import posixpath
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
@@ -21,13 +20,22 @@ def can_splice(spark: SparkSession, folder: str) -> bool:
     return files.can_concat(folder) or files.mounted_path(folder) is not None
 
 
+def require_splicing(spark: SparkSession, path: str, alternative: str) -> None:
+    """Fail if tasks cannot write this file together, rather than pass it all through one of them unasked."""
+    if not can_splice(spark, path):
+        raise ValueError(
+            f"The storage of {path} cannot join the parts of one file. Write {alternative} instead, "
+            "or set one_writer to let a single task write all of it"
+        )
+
+
 def splice(spark: SparkSession, parts: Sequence[FileInfo]) -> str:
     """Join the files of one work folder end to end, using them up, and return the path of the result."""
     files = Files(spark)
     paths = [part.path for part in parts if part.size]
     if len(paths) == 1:
         return paths[0]
-    spliced = f"{posixpath.dirname(paths[0])}/spliced"
+    spliced = f"{paths[0]}.spliced"
     if files.can_concat(spliced):
         files.concat(paths, spliced)
         return spliced

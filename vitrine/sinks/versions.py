@@ -7,8 +7,6 @@ Earlier versions are never touched. A folder takes one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -45,10 +43,6 @@ class VersionedFolder:
         }
         return sorted(self._known_committed)
 
-    @contextmanager
-    def new_version(self, tag: str = "") -> Iterator[str]:
-        """Yield a fresh path to write to, and commit it if the block ends without an error."""
+    def next_path(self, tag: str = "") -> str:
         number = max((version.number for version in self._started()), default=0) + 1
-        path = f"{self.path}/v{number:06d}" + (f"-{tag}" if tag else "")
-        yield path
-        self._files.write(f"{path}/{COMMITTED}", b"")
+        return f"{self.path}/v{number:06d}" + (f"-{tag}" if tag else "")

@@ -1,33 +1,36 @@
-"""ZIP files that tasks compress and write, on any file system that Spark can write to.
+"""ZIP files that tasks compress, lay out and write, on any file system that Spark can write to.
 
-Tasks deflate their lines into members. Only each member's size and checksum are collected, from which
-the headers and the directory follow, in the ZIP64 layout of the public ZIP file format specification.
+Tasks deflate their lines into members of a bounded size. From the members' sizes and checksums alone, one task
+per file then works out its headers and directory, in the ZIP64 layout of the public ZIP file format specification.
 
 Every record of a ZIP file starts with the bytes `PK`. So Spark's text writer, given `PK` as its line end
 and the rest of each record as a line, writes a ZIP file; the last `PK` becomes the archive's comment.
 """
 
+import posixpath
 import struct
 import zlib
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, chain, groupby
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.parallel import ship_with_tasks
-from vitrine.sinks.replacing import Staging
+from vitrine.operators.skew import input_bytes
+from vitrine.parallel import run_together, ship_with_tasks
 from vitrine.sinks.splice import can_splice, splice
-from vitrine.storage import Files
+from vitrine.storage import Files, Scratch
 
 ship_with_tasks(__name__)
 
 # A task starts a new member once it has put this much text into one.
 MEMBER_BYTES = 128 << 20
-# One task writes about this much of the compressed archive.
-VOLUME_BYTES = 1 << 30
+# Where files can be joined, one task writes about this much of a compressed file.
+PIECE_BYTES = 1 << 30
 
 SIGNATURE = b"PK"
 
@@ -36,9 +39,12 @@ _SEE_ZIP64 = 0xFFFFFFFF
 # 1980-01-01, the format's first day. A fixed date keeps reruns alike.
 _MEMBER_DATE = 0x21
 
+# From the member names of each table in a file, the small documents that lead it.
+Describe = Callable[[dict[str, list[str]]], dict[str, bytes]]
+
 
 class Member(NamedTuple):
-    """`content` is the deflated bytes, or their `id` in a table made by `deflate_lines`."""
+    """`content` is the deflated bytes, or the `id` of the row that holds them."""
 
     name: str
     checksum: int
@@ -53,70 +59,79 @@ def member_from_bytes(name: str, content: bytes) -> Member:
 
 
 def deflate_lines(lines: DataFrame, header: bytes) -> DataFrame:
-    """Compress one binary column into rows of `checksum`, `size`, `packed` and `deflated`, each with the header."""
+    """Compress the binary `line`s into members that each start with the header. A partition has one `volume`."""
     enough = MEMBER_BYTES
 
     def deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (b"".join(batch[0].to_numpy(zero_copy_only=False)) for batch in batches if len(batch))
-        for first in texts:
-            deflater, pieces, checksum, size = zlib.compressobj(wbits=-15), [], 0, 0
-            for text in chain([header + first], texts):
+        for first in filter(len, batches):
+            deflater, checksum, size = zlib.compressobj(wbits=-15), zlib.crc32(header), len(header)
+            pieces = [deflater.compress(header)]
+            for batch in chain([first], batches):
+                text = b"".join(batch["line"].to_numpy(zero_copy_only=False))
                 pieces.append(deflater.compress(text))
                 checksum, size = zlib.crc32(text, checksum), size + len(text)
                 if size >= enough:
                     break
             deflated = b"".join([*pieces, deflater.flush()])
-            member = {"checksum": checksum, "size": size, "packed": len(deflated), "deflated": deflated}
-            yield pa.RecordBatch.from_pylist([member])
+            facts = {"volume": first["volume"][0].as_py(), "checksum": checksum, "size": size, "packed": len(deflated)}
+            yield pa.RecordBatch.from_pylist([facts | {"deflated": deflated}])
 
-    return lines.mapInArrow(deflate, "checksum long, size long, packed long, deflated binary")
+    return lines.mapInArrow(deflate, "volume long, checksum long, size long, packed long, deflated binary")
 
 
-def write_zip(members: Sequence[Member], contents: DataFrame, path: str) -> None:
-    """Replace the output at `path` by a ZIP file, which tasks write in volumes that are then joined.
+def write_zips(members: DataFrame, describe: Describe, volumes: int, folder: str) -> dict[int, str]:
+    """Write a complete ZIP file into a new folder for each volume that has members, and return their paths.
 
-    Object stores cannot join files. There an archive of several volumes becomes a folder of complete ZIP
-    files, which unpack into one folder to the same content.
+    `members` are rows of `deflate_lines`, each with the name of its `table`. Where the storage can join files,
+    many tasks write the pieces of one. Elsewhere a task streams a whole file, holding one member at a time.
+    The bytes are the same either way.
     """
-    spark = contents.sparkSession
-    starts = accumulate((member.packed for member in members), initial=0)
-    by_volume = groupby(zip(starts, members), lambda placed: placed[0] // VOLUME_BYTES)
-    volumes = [[member for _, member in placed] for _, placed in by_volume]
-    one_file = len(volumes) == 1 or can_splice(spark, path)
-
-    layout = pa.schema({"volume": pa.int32(), "framing": pa.binary(), "id": pa.int64()})
-    records = pa.Table.from_pylist(list(_records(volumes, one_file)), layout)
-    placed = spark.createDataFrame(records.append_column("place", pa.array(range(len(records)))))
-    filled = placed.join(contents.select("id", "deflated").hint("merge"), "id", "left")
-    lines = filled.repartitionById(len(volumes), "volume").sortWithinPartitions("place")
-
-    files = Files(spark)
-    with Staging(spark, path) as staging:
+    spark = members.sparkSession
+    with Scratch(spark, "members") as scratch:
+        members = scratch.save(members.withColumn("id", F.monotonically_increasing_id()))
+        pieces = input_bytes(members) // (volumes * PIECE_BYTES) + 1 if can_splice(spark, folder) else 1
+
+        def lay_out(listing: pa.Table) -> pa.Table:
+            first_task = listing["volume"][0].as_py() * pieces
+            piece, framing, ids = zip(*_records(_in_order(listing, describe), pieces))
+            places = {"task": [first_task + number for number in piece], "place": list(range(len(ids)))}
+            return pa.table(places | {"framing": pa.array(framing), "id": pa.array(ids, pa.int64())})
+
+        listings = members.drop("deflated").groupBy("volume")
+        records = listings.applyInArrow(lay_out, "task long, place long, framing binary, id long")
+        filled = records.join(members.select("id", "deflated").hint("merge"), "id", "left")
+        lines = filled.repartitionById(volumes * pieces, F.col("task").cast("int")).sortWithinPartitions("place")
         line = F.concat("framing", F.coalesce("deflated", F.lit(b""))).cast("string")
-        lines.select(line).write.text(f"{staging.path}/parts", compression="none", lineSep=SIGNATURE.decode())
-        parts = files.part_files(f"{staging.path}/parts")
-        if one_file:
-            return staging.install_file(splice(spark, parts))
-        files.make_folder(f"{staging.path}/volumes")
-        for number, part in enumerate(parts, 1):
-            files.rename(part.path, f"{staging.path}/volumes/volume-{number:06d}.zip")
-        staging.install_folder(f"{staging.path}/volumes")
-
-
-def _records(volumes: list[list[Member]], one_file: bool) -> Iterator[dict]:
-    """Each volume's records in order. All but a file's first get their signature from the line before."""
-    listed = []
-    for number, volume in enumerate(volumes):
-        for member in volume:
-            header = local_header(member).removeprefix(SIGNATURE if listed else b"")
-            if isinstance(member.content, bytes):
-                yield {"volume": number, "framing": header + member.content}
-            else:
-                yield {"volume": number, "framing": header, "id": member.content}
-            listed.append(member)
-        if not one_file or volume is volumes[-1]:
-            yield {"volume": number, "framing": directory(listed).removeprefix(SIGNATURE).removesuffix(SIGNATURE)}
-            listed = []
+        lines.select(line).write.text(folder, compression="none", lineSep=SIGNATURE.decode())
+
+    parts = defaultdict(list)
+    for part in Files(spark).part_files(folder):
+        if part.size:
+            parts[int(posixpath.basename(part.path).split("-")[1]) // pieces].append(part)
+    return dict(zip(parts, run_together(spark, [partial(splice, spark, own) for own in parts.values()])))
+
+
+def _in_order(listing: pa.Table, describe: Describe) -> list[Member]:
+    """The members of one file: its documents, then each table as `NAME.txt`, `NAME-2.txt` and so on."""
+    texts, names = [], defaultdict(list)
+    for row in listing.sort_by("id").to_pylist():
+        own = names[row["table"]]
+        own.append(f"{row['table']}-{len(own) + 1}.txt" if own else f"{row['table']}.txt")
+        texts.append(Member(own[-1], row["checksum"], row["size"], row["packed"], row["id"]))
+    return [*(member_from_bytes(*document) for document in describe(names).items()), *texts]
+
+
+def _records(members: list[Member], pieces: int) -> Iterator[tuple[int, bytes, int | None]]:
+    """Each record's piece, known bytes and content id. All but the first get their signature from the line before."""
+    passed, total = 0, sum(member.packed for member in members)
+    for member in members:
+        header, piece = local_header(member).removeprefix(SIGNATURE if passed else b""), passed * pieces // total
+        if isinstance(member.content, bytes):
+            yield piece, header + member.content, None
+        else:
+            yield piece, header, member.content
+        passed += member.packed
+    yield piece, directory(members).removeprefix(SIGNATURE).removesuffix(SIGNATURE), None
 
 
 def _facts(member: Member) -> bytes:

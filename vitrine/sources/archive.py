@@ -1,34 +1,38 @@
-"""Reading a Darwin Core Archive through its own descriptor, with one task per text file."""
+"""Reading a Darwin Core Archive through its own descriptor, on any file system that Spark can read.
 
+Only the directory and the descriptor of a ZIP file are read centrally. Spark's text source then splits the
+file like any other, with the first bytes of a member's header as its line end, so a task holds one compressed
+member at a time. A member of more than 2 GB compressed, which this library never writes, must be unpacked first.
+"""
+
+import csv
 import io
+import struct
 import zipfile
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from functools import partial
-from itertools import islice
-from typing import IO, NamedTuple
-from urllib.parse import quote
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import islice, zip_longest
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vitrine.operators.projection import text_schema
+from vitrine.columns import quoted
+from vitrine.operators.projection import stack, stack_named, text_schema
 from vitrine.parallel import ship_with_tasks
-from vitrine.sources.csv_records import Dialect, as_columns, numbered_records
-from vitrine.storage import Files
+from vitrine.storage import Files, literal_path
 
 ship_with_tasks(__name__)
 
 DESCRIPTOR = "meta.xml"
 
-# On these file systems a task can seek to its own member. Elsewhere Spark hands it a whole file.
-_SEEKABLE_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs")
+# A member's header opens with its signature, version, flags and method. The rest ends with the lengths
+# of the name and the extra field that follow.
+_OPENING_BYTES = 10
+_REST_OF_HEADER = "<16x2H"
 
-# Opens one member of an archive.
-Opener = Callable[[], IO[bytes]]
+_CHARACTERS_PER_BATCH = 4_000_000
 
 
 class _Layout(NamedTuple):
@@ -36,91 +40,122 @@ class _Layout(NamedTuple):
 
     locations: list[str]
     columns: dict[str, int]
-    dialect: Dialect
+    delimiter: str
+    line_end: str
+    encoding: str
+    quote: str
     header_lines: int
 
 
 def read_archive(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """The tables of a ZIP file, a folder of ZIP volumes or an unpacked archive, by their row type's short name.
+    """The tables of a ZIP file or an unpacked archive, by their row type's short name.
 
-    Columns are text, named after their terms. Each table also has its declared key as `id`. Records may
-    be of any length.
+    Columns are text, named after their terms. Each table also has its declared key as `id`. A folder of
+    volumes gives the rows of all, each opened alone, with the file name of their `volume`.
     """
-    stored = _stored_files(spark, path)
-
-    def descriptors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            with _members(file) as members:
-                descriptor = members[DESCRIPTOR]().read() if DESCRIPTOR in members else b""
-                yield pa.record_batch({"path": [file["path"]], "names": [[*members]], "descriptor": [descriptor]})
-
-    listing = stored.mapInArrow(descriptors, "path string, names array<string>, descriptor binary").collect()
-    homes = {name: file.path for file in listing for name in file.names}
-    if DESCRIPTOR not in homes:
-        raise ValueError(f"{path} has no {DESCRIPTOR}")
-    tables = ElementTree.fromstring(max(bytes(file.descriptor) for file in listing)).findall("*[@rowType]")
-    return {_short_name(t.get("rowType")): _read_table(stored, homes, _layout(t)) for t in tables}
-
-
-def _stored_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's `path`, its `content` unless tasks can fetch it, and if it is no ZIP file its `unpacked` name."""
     files = Files(spark)
-    root = files.qualified(path)
-    stored = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
-    unpacked = files.is_folder(root) and files.exists(f"{root}/{DESCRIPTOR}")
-    name = F.when(F.lit(unpacked), F.substr("path", F.lit(len(root) + 2))).alias("unpacked")
-    return stored.select("path", name, *([] if root.partition(":")[0] in _SEEKABLE_SCHEMES else ["content"]))
+    if not files.is_folder(path):
+        return _read_zip(spark, path)
+    if files.exists(f"{path}/{DESCRIPTOR}"):
+        with files.open(f"{path}/{DESCRIPTOR}") as descriptor:
+            return {kind: _read_unpacked(spark, path, layout) for kind, layout in _layouts(descriptor.read()).items()}
+    tables = defaultdict(dict)
+    for name in files.names(path):
+        if name.lower().endswith(".zip"):
+            for kind, rows in _read_zip(spark, f"{path}/{name}").items():
+                tables[kind][name] = rows
+    if not tables:
+        raise ValueError(f"{path} has no {DESCRIPTOR}")
+    return {kind: stack_named(volumes, "volume") for kind, volumes in tables.items()}
 
 
 def _short_name(term: str) -> str:
     return term.rpartition("/")[2]
 
 
-def _layout(table: ElementTree.Element) -> _Layout:
-    keys = table.findall("{*}id") + table.findall("{*}coreid")
-    fields = table.findall("{*}field[@index]")
-    return _Layout(
-        locations=[location.text for location in table.findall("{*}files/{*}location")],
-        columns={_short_name(column.get("term", "id")): int(column.get("index")) for column in keys + fields},
-        dialect=Dialect(
+def _layouts(descriptor: bytes) -> dict[str, _Layout]:
+    def layout(table: ElementTree.Element) -> _Layout:
+        declared = table.findall("{*}id") + table.findall("{*}coreid") + table.findall("{*}field[@index]")
+        return _Layout(
+            locations=[location.text for location in table.findall("{*}files/{*}location")],
+            columns={_short_name(column.get("term", "id")): int(column.get("index")) for column in declared},
             delimiter=table.get("fieldsTerminatedBy", ",").replace("\\t", "\t"),
+            line_end=table.get("linesTerminatedBy", "\n").replace("\\r", "\r").replace("\\n", "\n"),
             encoding=table.get("encoding", "UTF-8"),
             quote=table.get("fieldsEnclosedBy", '"'),
-        ),
-        header_lines=int(table.get("ignoreHeaderLines", "0")),
-    )
-
-
-@contextmanager
-def _members(file: dict) -> Iterator[dict[str, Opener]]:
-    if "content" in file:
-        source = io.BytesIO(file["content"])
-    else:
-        system, path = pyarrow.fs.FileSystem.from_uri(quote(file["path"], ":/@").replace("s3a://", "s3://", 1))
-        source = io.BufferedReader(system.open_input_file(path), 1 << 20)
-    with source:
-        if file["unpacked"]:
-            yield {file["unpacked"]: lambda: source}
-        else:
-            archive = zipfile.ZipFile(source)
-            yield {name: partial(archive.open, name) for name in archive.namelist()}
-
-
-def _read_table(stored: DataFrame, homes: dict[str, str], layout: _Layout) -> DataFrame:
-    if absent := [name for name in layout.locations if name not in homes]:
-        raise FileNotFoundError(f"The archive lacks {absent[0]}, which its descriptor lists")
-    wanted, width = {name: homes[name] for name in layout.locations}, max(layout.columns.values()) + 1
-    work = stored.where(F.col("path").isin(*set(wanted.values())))
-    if "content" not in stored.columns:
-        places = stored.sparkSession.createDataFrame(pa.table({"path": [*wanted.values()], "member": [*wanted]}))
-        work = work.join(places, "path").repartition(len(wanted))
-
-    def read_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            with _members(file) as members:
-                for name in [file["member"]] if "member" in file else wanted.keys() & members:
-                    records = (fields for _, fields in numbered_records(members[name](), layout.dialect, name))
-                    for cells in as_columns(islice(records, layout.header_lines, None), width):
-                        yield pa.record_batch({term: cells[index] for term, index in layout.columns.items()})
-
-    return work.mapInArrow(read_members, text_schema(layout.columns))
+            header_lines=int(table.get("ignoreHeaderLines", "0")),
+        )
+
+    tables = ElementTree.fromstring(descriptor).findall("*[@rowType]")
+    return {_short_name(table.get("rowType")): layout(table) for table in tables}
+
+
+def _read_unpacked(spark: SparkSession, folder: str, layout: _Layout) -> DataFrame:
+    if layout.header_lines > 1:
+        raise ValueError(f"The files in {folder} have {layout.header_lines} header lines; at most one is supported")
+    quoting = dict.fromkeys(["quote", "escape", "charToEscapeQuoteEscaping"], layout.quote)
+    reader = spark.read.schema(text_schema(f"_c{at}" for at in range(max(layout.columns.values()) + 1)))
+    reader = reader.options(**quoting, sep=layout.delimiter, encoding=layout.encoding, lineSep=layout.line_end)
+    paths = [literal_path(f"{folder}/{name}") for name in layout.locations]
+    rows = reader.csv(paths, header=bool(layout.header_lines), multiLine=True)
+    return rows.selectExpr(*(f"coalesce(_c{at}, '') AS {quoted(term)}" for term, at in layout.columns.items()))
+
+
+def _read_zip(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    def table(layout: _Layout) -> DataFrame:
+        alike = defaultdict(list)
+        for name in layout.locations:
+            if name not in members:
+                raise FileNotFoundError(f"{path} lacks {name}, which its descriptor lists")
+            member = members[name]
+            alike[member.extract_version, member.flag_bits, member.compress_type].append(member)
+        return stack(_read_members(spark, path, opening(own[0]), own, layout) for own in alike.values())
+
+    def opening(member: zipfile.ZipInfo) -> str:
+        file.seek(member.header_offset)
+        return file.read(_OPENING_BYTES).decode("ascii")
+
+    with Files(spark).open(path) as file, zipfile.ZipFile(file) as archive:
+        members = {member.filename: member for member in archive.infolist()}
+        if DESCRIPTOR not in members:
+            raise ValueError(f"{path} has no {DESCRIPTOR}")
+        return {kind: table(layout) for kind, layout in _layouts(archive.read(DESCRIPTOR)).items()}
+
+
+def _read_members(
+    spark: SparkSession, path: str, opening: str, members: list[zipfile.ZipInfo], layout: _Layout
+) -> DataFrame:
+    """The rows of members whose headers open alike. Each is verified against its checksum."""
+    wanted = {member.filename.encode(): member for member in members}
+
+    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for cell in (cell for batch in batches for cell in batch[0]):
+            stream = io.BytesIO(cell.as_py())
+            name_bytes, extra_bytes = struct.unpack(_REST_OF_HEADER, stream.read(struct.calcsize(_REST_OF_HEADER)))
+            if member := wanted.get(stream.read(name_bytes)):
+                stream.seek(extra_bytes, io.SEEK_CUR)
+                text = io.TextIOWrapper(zipfile.ZipExtFile(stream, "r", member), layout.encoding, newline="")
+                records = csv.reader(text, delimiter=layout.delimiter, quotechar=layout.quote or None, strict=True)
+                yield from _batches(islice(filter(None, records), layout.header_lines, None), layout.columns)
+
+    cells = spark.read.text(literal_path(path), lineSep=opening).selectExpr("binary(value) AS member")
+    return cells.where("length(member) > 0").mapInArrow(inflate, text_schema(layout.columns))
+
+
+def _batches(records: Iterable[list[str]], columns: dict[str, int]) -> Iterator[pa.RecordBatch]:
+    """The declared columns in batches of a bounded size. Short records are padded with nulls."""
+
+    def transposed() -> pa.RecordBatch:
+        cells, absent = dict(enumerate(zip_longest(*held))), [None] * len(held)
+        return pa.record_batch({term: pa.array(cells.get(at, absent), pa.string()) for term, at in columns.items()})
+
+    held, characters = [], 0
+    for fields in records:
+        held.append(fields)
+        characters += sum(map(len, fields)) + 16 * len(fields)
+        if characters >= _CHARACTERS_PER_BATCH:
+            yield transposed()
+            held, characters = [], 0
+    if held:
+        yield transposed()

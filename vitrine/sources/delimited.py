@@ -1,62 +1,71 @@
 """Large delimited exports that share one dialect, read exactly or not at all.
 
-Spark's CSV reader replaces bad bytes, swallows the rest of a file after an unclosed quote, takes only
-one kind of line end, and cannot split a file that has line breaks inside quotes. Here a first pass finds
-the headers and follows the quotes of each split, both as if it started inside a field and as if not.
-These summaries settle where records start, and a second pass cuts the splits side by side.
+Spark's CSV reader cuts the fields. As it replaces bad bytes, swallows the rest of a file after an unclosed
+quote and drops surplus fields, tasks first check every file. The result is the same whichever way it is then read:
+
+- A file with one record per line is checked and read in splits.
+- Only reading from the start tells a quoted line break from the end of a record. Such a file, and one in UTF-16,
+  is streamed by one task, so very large exports of this kind should come as many files.
+- What the reader cannot open as it is, such as `cp1252`, goes from the check to `from_csv` record by record.
 
 For many small files that each declare their own dialect, see `vitrine.sources.deliveries`.
 """
 
-import codecs
-import sys
-from collections import defaultdict, deque
-from collections.abc import Collection, Iterable, Iterator, Mapping
-from dataclasses import dataclass
-from itertools import islice
+import logging
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping
+from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vitrine.columns import ROW_ORDER, Names, as_list, assign, check_distinct, col, text_columns
+from vitrine.columns import ROW_ORDER, Names, as_list, assign, check_distinct, col, pick, quoted, text_columns
 from vitrine.functions.text import MARKERS
 from vitrine.functions.values import SHAPES, narrowest_type, type_name, typed
 from vitrine.operators.cleaning import null_markers
-from vitrine.operators.projection import text_schema
+from vitrine.operators.projection import stack, text_schema
+from vitrine.operators.skew import byte_setting, input_bytes
 from vitrine.parallel import ship_with_tasks
-from vitrine.sources.csv_records import (
-    Dialect,
-    Header,
-    QuoteTrack,
-    as_columns,
-    find_header,
-    numbered_records,
-    track_quotes,
-)
-from vitrine.sources.splits import Split, list_files, map_splits
+from vitrine.session import in_session
+from vitrine.sources.csv_checks import DamagedFileError, Dialect, FileCheck, Findings, last_wanted
+from vitrine.sources.encodings import STANDARD_CHARSETS, charset
+from vitrine.sources.line_checks import files_of_whole_lines
+from vitrine.sources.scans import ROW_IN_TASK, file_by_file, list_files, map_files, plain_path, split_by_split
+from vitrine.storage import literal_path
 
 ship_with_tasks(__name__)
 
+log = logging.getLogger(__name__)
+
 # A row's position is its file's number in the list, shifted by these bits, plus its record number.
 RECORD_BITS = 36
 
-_CHARSETS = {"utf-8": "UTF-8", "utf-8-sig": "UTF-8", "iso8859-1": "ISO-8859-1", "ascii": "US-ASCII"}
+# CSV options under which quotes are doubled, and backslashes and NUL characters are ordinary.
+QUOTING = dict.fromkeys(["escape", "charToEscapeQuoteEscaping"], '"')
+
+_PLACE = ["_address", "_split"]
 
 
-def charset(encoding: str) -> str:
-    """Spark's name for an encoding given as `utf8`, `latin1` or any other Python spelling."""
-    try:
-        return _CHARSETS[codecs.lookup(encoding).name]
-    except LookupError:
-        raise ValueError(f"Unsupported encoding {encoding!r}; use UTF-8, Latin-1 or ASCII") from None
+class DelimitedFiles(NamedTuple):
+    """The rows of checked files, and how many of them each file gave."""
+
+    rows: DataFrame
+    rows_per_file: dict[str, int]
 
 
 def read_delimited(
+    spark: SparkSession, paths: Names, delimiter: str = ",", encoding: str = "utf-8", **options
+) -> DataFrame:
+    """The rows of `open_delimited`, which describes the options."""
+    return open_delimited(spark, paths, delimiter, encoding, **options).rows
+
+
+def open_delimited(
     spark: SparkSession,
     paths: Names,
     delimiter: str = ",",
@@ -67,11 +76,11 @@ def read_delimited(
     skip: int | Collection[int] | None = None,
     limit: int | None = None,
     markers: Collection[str] = MARKERS,
-) -> DataFrame:
-    """Read files, folders or globs into one ordered table, aligning columns by header name.
+) -> DelimitedFiles:
+    """Check files, folders or globs, and open them as one ordered table with columns aligned by header name.
 
-    Short records are padded with nulls. Bytes that are not in the encoding, an unclosed quote and a
-    record with more fields than its header fail the job, naming the file.
+    Short records are padded with nulls, and a file without records draws a warning. Bytes that are not in the
+    encoding, an unclosed quote and a record with more fields than its header raise right away, naming the file.
 
     Args:
         types: declared column types. A value that does not fit fails the job.
@@ -84,25 +93,29 @@ def read_delimited(
     """
     if not paths:
         raise ValueError("No source path was given")
-    numbers = defaultdict(list)
-    for number, file in enumerate(file for path in as_list(paths) for file in list_files(spark, path)):
-        numbers[file].append(number)
-    if not numbers:
+    files = [file for path in as_list(paths) for file in list_files(spark, path)]
+    if not files:
         raise FileNotFoundError(f"No files in {paths}")
 
-    dialect = Dialect(delimiter, charset(encoding))
-    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes") if limit is None else None
-    summaries = _survey(spark, numbers, dialect, skip or 0, split_bytes)
-    headers = {row.path: Header(tuple(row.header.names), row.header.record) for row in summaries if row.header}
-    if headless := [file for file in numbers if file not in headers]:
-        raise ValueError(f"No header found in {headless[0]}")
-    names = list(dict.fromkeys(name for file in numbers for name in headers[file].names))
+    titles, listed = (0, frozenset(skip)) if isinstance(skip, Collection) else (skip or 0, frozenset())
+    export = _Export(spark, list(dict.fromkeys(files)), Dialect(delimiter, encoding, titles, listed, limit))
+    names = list(dict.fromkeys(name for found in export.findings.values() for name in found.names))
     check_distinct(spark, names)
 
-    listed = frozenset(skip if isinstance(skip, Collection) else ())
-    rows = _cut(spark, _Cutter(dialect, names, numbers, headers, listed, limit), _stretches(summaries), split_bytes)
-    table = null_markers(rows, ["", *markers])
-    return apply_types(table, (_inferred_types(table) if infer_types else {}) | dict(types or {}))
+    # One row per task of the scan, as in Spark's own plan of it.
+    places = [
+        {"_address": found.address, "_split": start, "_first": first, "_header": found.header, "_file": number}
+        for number, found in enumerate(map(export.findings.get, files))
+        for start, first in found.splits or [(0, 0)]
+    ]
+    placed = export.records().join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(places))), _PLACE)
+    record = F.col("_first") + F.col("_record")
+    wanted = placed.where((record > F.col("_header")) & ~record.isin(*listed))
+    rows = pick(wanted.withColumn(ROW_ORDER, F.shiftleft("_file", RECORD_BITS) + record), [*names, ROW_ORDER])
+
+    table = null_markers(_dealt_out(rows, len(places)), ["", *markers])
+    table = apply_types(table, (_inferred_types(table) if infer_types else {}) | dict(types or {}))
+    return DelimitedFiles(table, {file: export.rows_of(file) for file in export.findings})
 
 
 def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -125,120 +138,88 @@ def _inferred_types(df: DataFrame) -> dict[str, str]:
 
 def wanted_records(number: Column, skip: Collection[int], limit: int | None) -> Column:
     """Whether a data record, numbered from 1, is not skipped and is among the first `limit` such."""
-    return ~number.isin(*skip) & (number <= _last_wanted(skip, limit, header=0))
-
-
-def _last_wanted(skip: Collection[int], limit: int | None, header: int) -> int:
-    last = sys.maxsize // 2 if limit is None else header + limit
-    for skipped in sorted(set(skip)):
-        last += header < skipped <= last
-    return last
-
-
-class _Stretch(NamedTuple):
-    """Lines `head` up to `tail` of a split are whole records, numbered from `first_record`.
-
-    Lines before them belong to the record before. Lines after them start the record `open_record`.
-    """
-
-    first_record: int = 0
-    head: int = 0
-    tail: int | None = None
-    open_record: int | None = None
-
-
-@dataclass(frozen=True)
-class _Cutter:
-    """Turns lines of any listed file into rows of the common table."""
-
-    dialect: Dialect
-    names: list[str]
-    numbers: Mapping[str, list[int]]
-    headers: Mapping[str, Header]
-    skip: frozenset[int]
-    limit: int | None
-
-    def rows(self, path: str, first_record: int, lines: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
-        own = self.headers[path].names
-        for record, *cells in as_columns(self._wanted(path, first_record, lines), 1 + len(own)):
-            named, absent = dict(zip(own, cells)), pa.nulls(len(record), pa.string())
-            for number in self.numbers[path]:
-                position = pc.add(record.cast(pa.int64()), number << RECORD_BITS)
-                yield pa.record_batch({name: named.get(name, absent) for name in self.names} | {ROW_ORDER: position})
-
-    def _wanted(self, path: str, first_record: int, lines: Iterable[bytes]) -> Iterator[list[str]]:
-        header = self.headers[path]
-        last = _last_wanted(self.skip, self.limit, header.record)
-        for number, (_, fields) in enumerate(numbered_records(lines, self.dialect, path), first_record):
-            if number > header.record and number not in self.skip:
-                if len(fields) > len(header.names):
-                    raise ValueError(f"In {path}, record {number} has more fields than its header")
-                yield [str(number), *fields]
-            if number >= last:
-                return
-
-
-def _survey(
-    spark: SparkSession, files: Iterable[str], dialect: Dialect, skip: int | Collection[int], split_bytes: str | None
-) -> list[Row]:
-    """One summary per split, in file order. Of a file that is one split, only the header is read."""
-    schema = StructType.fromDDL(
-        "path string, start long, header struct<names: array<string>, record: long>,"
-        " tracks array<struct<inside: boolean, head: long, records: long, last_start: long>>"
-    )
-    layout = to_arrow_schema(schema)
-
-    def summarise(split: Split, lines: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-        tracks = [] if split.whole_file else [QuoteTrack(inside=False), QuoteTrack(inside=True)]
-        tracked = track_quotes(lines, dialect, tracks)
-        header = None if split.start else find_header(tracked, dialect, split.path, skip)
-        if tracks:
-            deque(tracked, maxlen=0)
-        summary = {"path": split.path, "start": split.start, "header": header, "tracks": list(map(vars, tracks))}
-        yield pa.RecordBatch.from_pylist([summary], layout)
-
-    summaries = map_splits(spark, files, summarise, schema, split_bytes).collect()
-    return sorted(summaries, key=lambda row: (row.path, row.start))
-
-
-def _stretches(summaries: list[Row]) -> dict[tuple[str, int], _Stretch]:
-    """Follow each file that has several splits from its start, where no quote is open."""
-    stretches, inside, records = {}, defaultdict(bool), defaultdict(int)
-    for path, start, _, tracks in (row for row in summaries if row.tracks):
-        track, first = tracks[inside[path]], records[path]
-        inside[path], records[path] = track.inside, first + track.records
-        left_open = (track.last_start, records[path] - 1) if track.inside and track.records else ()
-        stretches[path, start] = _Stretch(first, track.head, *left_open)
-    if cut_off := [path for path, still_inside in inside.items() if still_inside]:
-        raise ValueError(f"{cut_off[0]} is cut off inside quotes")
-    return stretches
-
-
-def _cut(
-    spark: SparkSession, cutter: _Cutter, stretches: dict[tuple[str, int], _Stretch], split_bytes: str | None
-) -> DataFrame:
-    """The rows of all splits, and those of the few records that run from one split into the next."""
-
-    def whole_records(split: Split, lines: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-        stretch = _Stretch() if split.whole_file else stretches[split.path, split.start]
-        return cutter.rows(split.path, stretch.first_record, islice(lines, stretch.head, stretch.tail))
-
-    def loose_ends(split: Split, lines: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-        first_record, head, tail, open_record = stretches[split.path, split.start]
-        ends = {first_record - 1: b"".join(islice(lines, head))} if head else {}
-        if tail is not None:
-            ends[open_record] = b"".join(islice(lines, tail - head, None))
-        for record, text in ends.items():
-            yield pa.record_batch({"path": [split.path], "record": [record], "start": [split.start], "text": [text]})
-
-    def joined_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            yield from cutter.rows(row["path"], row["record"], row["pieces"])
-
-    schema = text_schema(cutter.names).add(ROW_ORDER, "long")
-    rows = map_splits(spark, cutter.numbers, whole_records, schema, split_bytes)
-    if not (torn := {path for (path, _), stretch in stretches.items() if stretch.head}):
+    return ~number.isin(*skip) & (number <= last_wanted(skip, limit, header=0))
+
+
+class _Export:
+    """Distinct files of one dialect with their `findings`, in list order. The first damaged one is raised."""
+
+    def __init__(self, spark: SparkSession, files: list[str], dialect: Dialect):
+        self._spark, self._files, self._dialect = spark, files, dialect
+        # Spark's reader would go on to the end of a file, whatever the limit.
+        self._readable = charset(dialect.encoding) in STANDARD_CHARSETS and dialect.limit is None
+        simple = files_of_whole_lines(self._in_splits, files, dialect) if self._readable else ()
+        outcomes = {plain_path(found.address): found for found in simple}
+        if others := [file for file in files if file not in outcomes]:
+            outcomes |= self._check_from_the_start(others)
+        self.findings = {file: outcomes.get(file) or f"No header found in {file}" for file in files}
+        if problems := [found for found in self.findings.values() if isinstance(found, str)]:
+            raise DamagedFileError(problems[0])
+
+    @cached_property
+    def _in_splits(self) -> SparkSession:
+        return split_by_split(self._spark, self._files)
+
+    @cached_property
+    def _whole(self) -> SparkSession:
+        return file_by_file(self._spark)
+
+    def _check_from_the_start(self, files: list[str]) -> dict[str, Findings | str]:
+        """The findings or the problem of each file that has a header."""
+        columns = "address string, names array<string>, header long, records long, line_end string, problem string"
+        schema, dialect = StructType.fromDDL(columns), self._dialect
+        layout = to_arrow_schema(schema)
+
+        def summarise(address: str, chunks: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+            check = FileCheck(plain_path(address), dialect)
+            try:
+                found = {"records": sum(len(batch) for _, batch in check.records(chunks)) + check.header + 1}
+            except DamagedFileError as error:
+                found = {"problem": str(error)}
+            if check.names or "problem" in found:
+                facts = {"address": address, "names": check.names, "header": check.header, "line_end": check.line_end}
+                yield pa.RecordBatch.from_pylist([facts | found], layout)
+
+        rows = map_files(self._whole, files, summarise, schema).collect()
+        return {plain_path(row.address): row.problem or Findings(*row[:-1]) for row in rows}
+
+    def rows_of(self, file: str) -> int:
+        data = range(self.findings[file].header + 1, self.findings[file].records)
+        if not (rows := len(data) - sum(number in data for number in self._dialect.skipped)):
+            log.warning("No records in %s", file)
         return rows
-    ends = map_splits(spark, torn, loose_ends, "path string, record long, start long, text binary", split_bytes)
-    pieces = F.sort_array(F.collect_list(F.struct("start", "text")))["text"].alias("pieces")
-    return rows.union(ends.groupBy("path", "record").agg(pieces).mapInArrow(joined_records, schema))
+
+    def records(self) -> DataFrame:
+        """The fields of all records, headers included, beside their place and their `_record` number there."""
+        alike = defaultdict(list)
+        for file, found in self.findings.items():
+            alike[tuple(found.names), bool(found.splits), self._readable and found.line_end].append(file)
+        return in_session(self._spark, stack(self._cut(files, *layout) for layout, files in alike.items()))
+
+    def _cut(self, files: list[str], names: tuple[str, ...], in_splits: bool, line_end: str | None) -> DataFrame:
+        dialect, schema = self._dialect, text_schema(f"_c{at}" for at in range(len(names)))
+        # The parser loses track of doubled quotes in fields that it skips. Unused columns are still not converted.
+        options = QUOTING | {"sep": dialect.delimiter, "multiLine": str(not in_splits), "columnPruning": "false"}
+        named = [f"_c{at} AS {quoted(name)}" for at, name in enumerate(names)]
+        if in_splits or line_end:
+            reader = (self._in_splits if in_splits else self._whole).read.schema(schema).options(**options)
+            rows = reader.csv(list(map(literal_path, files)), encoding=charset(dialect.encoding), lineSep=line_end)
+            place = "_metadata.file_path AS _address", "_metadata.file_block_start AS _split"
+            return rows.selectExpr(*place, f"{ROW_IN_TASK} AS _record", *named)
+
+        def texts(address: str, chunks: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+            for first, batch in FileCheck(plain_path(address), dialect).records(chunks):
+                origin = {"_address": pa.repeat(address, len(batch)), "_record": first + np.arange(len(batch))}
+                yield pa.record_batch(origin | {"text": pa.array(batch, pa.string())})
+
+        rows = map_files(self._whole, files, texts, "_address string, _record long, text string")
+        fields = F.inline(F.array(F.from_csv("text", schema.toDDL(), options)))
+        return rows.select("_address", "_record", fields).selectExpr("_address", "0L AS _split", "_record", *named)
+
+
+def _dealt_out(rows: DataFrame, scan_tasks: int) -> DataFrame:
+    """Share the rows of a few large unsplit files among the cores, so that only the parsing is left to few tasks."""
+    spark = rows.sparkSession
+    splits = input_bytes(rows) // byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    tasks = min(spark.sparkContext.defaultParallelism, splits)
+    return rows.repartition(tasks, ROW_ORDER) if tasks > 2 * scan_tasks else rows

@@ -22,7 +22,7 @@ from vitrine.functions.text import unless_marker
 from vitrine.functions.values import narrowest_type
 from vitrine.operators.ordering import with_order
 from vitrine.operators.skew import spread
-from vitrine.sources.splits import list_files
+from vitrine.sources.scans import list_files
 
 log = logging.getLogger(__name__)
 

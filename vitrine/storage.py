@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import json
+import re
 import tempfile
 import uuid
 from contextlib import closing
@@ -23,6 +25,38 @@ def _draft_of(path: str) -> str:
     return f"{folder}{slash}.{name}.{uuid.uuid4().hex}.draft"
 
 
+def literal_path(path: str) -> str:
+    """A glob that matches exactly this path."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
+class _RemoteFile(io.IOBase):
+    """A Hadoop stream as a seekable Python file, for reading small parts of a large file."""
+
+    def __init__(self, stream, size: int):
+        self._stream, self._size, self._position = stream, size, 0
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("Cannot seek before the start of the file")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._size - self._position, 0)
+        if not (wanted := left if size < 0 else min(size, left)):
+            return b""
+        self._stream.seek(self._position)
+        self._position += wanted
+        return bytes(self._stream.readNBytes(wanted))
+
+    def close(self) -> None:
+        if not self.closed:
+            self._stream.close()
+        super().close()
+
+
 class Files:
     """The few Hadoop file system calls that the library needs, on plain path strings."""
 
@@ -69,6 +103,19 @@ class Files:
         # Part numbers outgrow their zero padding, so shorter names come first.
         return sorted(parts, key=lambda part: (len(part.path), part.path))
 
+    def matching(self, glob: str) -> list[str]:
+        system, located = self._locate(glob)
+        return sorted(entry.getPath().toString() for entry in system.globStatus(located) or ())
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in and below a folder."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
+    def open(self, path: str) -> io.IOBase:
+        system, located = self._locate(path)
+        return _RemoteFile(system.open(located), system.getFileStatus(located).getLen())
+
     def make_folder(self, path: str) -> None:
         system, located = self._locate(path)
         system.mkdirs(located)
@@ -160,7 +207,14 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._system.delete(self._own_folder, True)
+        self.keep()
+
+    def keep(self) -> None:
+        """Let the folder outlast the application."""
         self._system.cancelDeleteOnExit(self._own_folder)
 
     def save(self, df: DataFrame) -> DataFrame:

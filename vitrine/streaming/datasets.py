@@ -25,7 +25,7 @@ class OccurrenceStream:
 
     def __init__(self, spark: SparkSession, spec: Section, tables: Tables, folder: str):
         self._plan = DatasetPlan(spark, DatasetSpec.parse(spec), tables)
-        self._cleaned = self._plan.stages(CORE)[-1]
+        self._cleaned = self._plan.cleaned(CORE)
         self._table = AppendTable(spark, folder, self._published(self._cleaned).schema)
 
     def writer(self) -> DataStreamWriter:
