@@ -15,6 +15,8 @@ from vitrine.jobs import (
     loading_sql,
     lookups,
     lookups_sql,
+    maps,
+    maps_sql,
     names,
     names_sql,
     publishing,
@@ -68,6 +70,9 @@ EXPECTED = {
     publishing.publish_all_datasets: publishing_sql.DATASET_COUNTS,
     publishing.publish_without_media: publishing_sql.OUTPUTS_WITHOUT_MEDIA,
     publishing.export_archive: publishing_sql.ARCHIVED_RECORDS,
+    publishing.publication_run_report: publishing_sql.ROWS_PER_PUBLISHING_STEP,
+    publishing.publish_all_or_nothing: publishing_sql.RECOVERED_FISH,
+    maps.species_occurrence_grid: maps_sql.SPECIMENS_PER_SQUARE,
     publishing.occurrence_index: publishing_sql.MUSEUM_INDEX,
     publishing.published_term_audit: publishing_sql.TERM_MISFITS,
     publishing.publishable_specimens: publishing_sql.PUBLISHABLE_SPECIMENS,

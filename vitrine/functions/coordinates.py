@@ -61,3 +61,14 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     across = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * haversine(lon_b - lon_a)
     chord = F.sqrt(haversine(lat_b - lat_a) + across)
     return 2 * EARTH_RADIUS_KM * F.asin(F.when(chord > 1, 1.0).otherwise(chord))
+
+
+def degree_square(text: Column) -> Column:
+    """The whole degrees of a latitude and a longitude, like `59N 0W`, or null unless the text is just those two.
+
+    The text must have no white space. Minutes and seconds are passed over without being validated.
+    """
+    latitude, longitude = r"(?=\d{1,3}[.°])0*([1-8]?\d)", r"(?=\d{1,3}[.°])0*(1[0-7]\d|[1-9]?\d)"
+    marks = r"(?:\.0)?°[\d.']*+"
+    whole = rf"(?is)\A(?:{latitude}{marks}([NS])[,/]?{longitude}{marks}([EW])\z|.*)"
+    return F.nullif(F.upper(F.regexp_replace(text, whole, "$1$2 $3$4")), F.lit(" "))
