@@ -1,3 +1,4 @@
+import copy
 import json
 import sys
 
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tests.llm.support import TEXTS, frame, passed_through, prose, records, with_awkward_columns
 from tests.llm.tokenizer_support import ODD_TEXTS, byte_ids, byte_library, own, piece_library, tricky_texts
 from tests.support import plan_of, raw_rows
-from vitrine.llm import jobs
+from vitrine.llm import jobs, tokenization
 from vitrine.llm.jobs import BYTE_BPE, PIECE_BPE
 from vitrine.llm.token_counts import count_tokens
 from vitrine.llm.tokenization import ByteLevelTokenizer, load_tokenizer
@@ -40,18 +41,27 @@ def test_only_pre_tokens_that_are_not_whole_are_merged_and_each_only_once(monkey
     tokenizer, merged = own(BYTE_BPE), []
     merge = tokenizer.merge
     with monkeypatch.context() as patch:
-        patch.setattr(ByteLevelTokenizer, "merge", lambda _, words: merged.extend(words) or merge(words))
-        tokenizer.count(batch(["the zorblax of the zorblax", "and the zorblax"]))
+        patch.setattr(ByteLevelTokenizer, "merge", lambda _, words: merged.extend(words.to_pylist()) or merge(words))
+        for _ in range(2):
+            tokenizer.count(batch(["the zorblax of the zorblax", "and the zorblax"]))
     assert merged == [" zorblax"]
 
 
+def test_merged_pre_tokens_are_forgotten_when_their_memory_is_full(monkeypatch):
+    monkeypatch.setattr(tokenization, "MEMORY_BYTES", 5000)
+    tokenizer = copy.copy(own(BYTE_BPE))
+    for text in (prose(seed, 20) for seed in range(12)):
+        assert tokenizer.encode(batch([text])).to_pylist() == [byte_ids(text)]
+        assert len(tokenizer._known) <= len(tokenizer.whole) + 40
+
+
 def test_a_vocabulary_string_that_merges_otherwise_is_not_taken_for_whole():
     # In this made-up vocabulary `b c` merges first, so `abc` can never be reached.
     vocabulary = {entry: number for number, entry in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
     library = Tokenizer(models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     tokenizer = ByteLevelTokenizer(library.to_str().encode())
-    assert tokenizer.whole.to_pylist() == ["a", "b", "c", "bc", "ab"]
+    assert list(tokenizer.whole) == ["a", "b", "c", "bc", "ab"]
     assert tokenizer.count(batch(["abc", "ab"])).tolist() == [len(library.encode("abc").ids), 1] == [2, 1]
 
     lowering = json.loads(library.to_str()) | {"normalizer": {"type": "Lowercase"}}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.columns import col
 from vitrine.llm.lockstep import linked_ids, merge_in_lockstep
-from vitrine.llm.pre_tokens import in_chunks, offsets_of, with_leading_space
+from vitrine.llm.pre_tokens import content_of, in_chunks, offsets_of, with_leading_space
 from vitrine.llm.rows import kept, packed, unpacked, workspace
 from vitrine.llm.tokenization import Tokenizer
 from vitrine.parallel import ship_with_tasks
@@ -37,6 +37,9 @@ COLUMNS = {
 # The counts of at most this many id pairs are sent to every executor.
 BROADCAST_PAIRS = 1_000_000
 
+# What follows an id within a side, at the end of an A side, of a group and of a document.
+_SIGNS = (",", "|", ";", "")
+
 
 def align_tokens(
     docs: DataFrame, a: Tokenizer, b: Tokenizer, *, columns: Sequence[str] = tuple(COLUMNS), text_column: str = "text"
@@ -57,8 +60,10 @@ def align_tokens(
 
     @F.arrow_udf(", ".join(f"{name} {COLUMNS[name]}" for name in names))
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids = range(max(len(a.token_bytes), len(b.token_bytes)))
+        numerals = pa.array((f"{number}{sign}" for number in ids for sign in _SIGNS), pa.large_string())
         for texts in in_chunks(batches):
-            aligned = _AlignedBatch(texts, a, b)
+            aligned = _AlignedBatch(texts, a, b, numerals)
             yield pa.StructArray.from_arrays([getattr(aligned, name)() for name in names], names)
 
     # The flag stops the optimizer from aligning again for each column.
@@ -117,8 +122,8 @@ def _least_common(counts: DataFrame, most: int) -> tuple[int, bool]:
 class _AlignedBatch:
     """The alignment of a batch of texts, with one method for each of the `COLUMNS`."""
 
-    def __init__(self, texts: pa.LargeStringArray, a: Tokenizer, b: Tokenizer):
-        spaced = with_leading_space(texts)
+    def __init__(self, texts: pa.LargeStringArray, a: Tokenizer, b: Tokenizer, numerals: pa.LargeStringArray):
+        spaced, self._numerals = with_leading_space(texts), numerals
         a_ids, b_ids = (side.encode(texts if side.adds_space else spaced) for side in (a, b))
         faithful = _spells(a, a_ids, spaced) & _spells(b, b_ids, spaced)
         self._a, self._b = _emptied_unless(faithful, a_ids), _emptied_unless(faithful, b_ids)
@@ -154,11 +159,17 @@ class _AlignedBatch:
         return _lists(self._first_groups, cuts)
 
     def groups(self) -> pa.Array:
-        sides = [
-            pc.binary_join(_lists(np.append(0, cuts), ids.values.cast(pa.string())), ",")
-            for ids, cuts in ((self._a, self._groups.a_cut), (self._b, self._groups.b_cut))
-        ]
-        return pc.binary_join(_lists(self._first_groups, pc.binary_join_element_wise(*sides, "|")), ";")
+        """One lookup of each id with the sign that follows it, in the order A, B, A, B of the groups' sides."""
+        _, b_from, a_cut, b_cut = self._groups
+        a_ids, b_ids = self._a.values.to_numpy(), self._b.values.to_numpy()
+        entries = np.empty(len(a_ids) + len(b_ids), np.int32)
+        entries[np.arange(len(a_ids)) + np.repeat(b_from, np.diff(a_cut, prepend=0))] = a_ids * len(_SIGNS)
+        entries[np.arange(len(b_ids)) + np.repeat(a_cut, b_cut - b_from)] = b_ids * len(_SIGNS)
+        borders = self._a.offsets.to_numpy() + self._b.offsets.to_numpy()
+        for sign, ends in enumerate([a_cut + b_from, a_cut + b_cut, borders[borders > 0]], 1):
+            entries[ends - 1] += sign - entries[ends - 1] % len(_SIGNS)
+        content, offsets = content_of(self._numerals.take(entries))
+        return pa.LargeStringArray.from_buffers(len(self._a), pa.py_buffer(offsets[borders]), pa.py_buffer(content))
 
     def links(self) -> pa.Array:
         ids = self._a.values.to_numpy(), self._b.values.to_numpy()
@@ -183,4 +194,4 @@ def _emptied_unless(keep: np.ndarray, ids: pa.LargeListArray) -> pa.ListArray:
 
 
 def _token_ends(tokenizer: Tokenizer, ids: pa.ListArray) -> np.ndarray:
-    return np.cumsum(pc.binary_length(tokenizer.token_bytes).to_numpy()[ids.values.to_numpy()])
+    return np.cumsum(tokenizer.token_sizes[ids.values.to_numpy()])

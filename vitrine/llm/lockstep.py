@@ -14,7 +14,7 @@ from vitrine.parallel import ship_with_tasks
 ship_with_tasks(__name__)
 
 # A document of more A tokens gets further lanes, so that the batch does not wait for it step by step.
-LANE_TOKENS = 2048
+LANE_TOKENS = 512
 # So many neighbouring tokens are tried as the start of each further lane.
 _LANE_TRIES = 16
 
@@ -51,8 +51,10 @@ def merge_in_lockstep(a_ends: np.ndarray, b_ends: np.ndarray, documents: np.ndar
         running = state[_A_AT] < state[_A_STOP]
         if not running.all():
             state = state.compress(running, axis=1)
-    groups = np.concatenate(emitted, axis=1)
-    return Groups(*groups.take(np.argsort(groups[_A_FROM]), axis=1))
+    # All four pointers rise along the text, so each can be put in order by itself.
+    groups = np.concatenate(emitted, axis=1, dtype=np.int32)
+    groups.sort(axis=1)
+    return Groups(*groups)
 
 
 def _lane_starts(a_ends: np.ndarray, b_ends: np.ndarray, documents: np.ndarray) -> np.ndarray:

@@ -14,7 +14,8 @@ from vitrine.parallel import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CHUNK_BYTES = 3 << 20
+# Small enough for the arrays of one chunk to be reused for the next, instead of going back to the system.
+CHUNK_BYTES = 256 << 10
 
 # What may follow an apostrophe to form a pre-token with it.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -50,7 +51,7 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
 
 def split_before_spaces(texts: pa.LargeStringArray) -> pa.LargeListArray:
     """Cut before each run of spaces. A single space at the end of a text stays with the last word."""
-    content, bounds = _content(texts)
+    content, bounds = content_of(texts)
     space = content == _SPACE
     starts = space & ~np.roll(space, 1)
     starts[bounds[bounds > 0] - 1] = False
@@ -69,7 +70,7 @@ class ByteLevelSplitter:
         self._kinds = np.full(0x110000, _UNSEEN, np.int8)
 
     def __call__(self, texts: pa.LargeStringArray) -> pa.LargeListArray:
-        content, bounds = _content(texts)
+        content, bounds = content_of(texts)
         places = np.flatnonzero(content & 0xC0 != 0x80)
         characters = np.frombuffer(content.tobytes().decode().encode("utf-32-le"), "<u4")
         first = np.zeros(len(characters), bool)
@@ -101,7 +102,7 @@ def _join_contractions(characters: np.ndarray, first: np.ndarray, starts: np.nda
         starts[found + 1], starts[after[after < len(starts)]] = False, True
 
 
-def _content(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+def content_of(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the offsets that divide them."""
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]

@@ -1,8 +1,8 @@
 """Public tokenizers on Arrow batches, with a shortcut for pre-tokens that are tokens already.
 
-When a tokenizer is loaded, every vocabulary string is encoded alone. Those that come out as one token
-are proven whole, and a pre-token equal to one of them needs no merging. Only the others go to the
-tokenizer's own library, each distinct one once per batch. The results equal the library's.
+When a tokenizer is loaded, every vocabulary string is encoded alone by its library. Those that come out as one token
+are proven whole, and a pre-token equal to one of them needs no merging. Only the others are merged,
+and a task remembers a bounded number of their results. Ids and counts equal those of the library.
 
 A tokenizer travels with its tasks, so its file is needed only where the job is started.
 """
@@ -20,21 +20,30 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from vitrine.llm.pre_tokens import ByteLevelSplitter, split_before_spaces, sums, with_leading_space
+from vitrine.llm.pair_merging import PairMerger
+from vitrine.llm.pre_tokens import ByteLevelSplitter, content_of, split_before_spaces, with_leading_space
 from vitrine.parallel import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Longer pre-tokens are too rare to fill a matrix, and are merged one by one by the library.
+LONGEST_IN_BULK = 20
+
+# About this much memory holds merged pre-tokens, of which Python needs this much for each beside its text.
+MEMORY_BYTES, _BYTES_PER_ENTRY = 96 << 20, 130
+
+_ID_BYTES = 4
+_ID_LISTS = pa.large_list(pa.int32())
 _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # Byte-level vocabularies spell the bytes that Latin-1 cannot print with the characters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
-_SPELL_BYTES = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
-_READ_BYTES = {character: byte for byte, character in _SPELL_BYTES.items()}
+_READ_BYTES = dict(enumerate(_UNPRINTABLE, 256))
+_SPELL_BYTES = {byte: character for character, byte in _READ_BYTES.items()}
 
 
 class Tokenizer(ABC):
-    """`token_bytes` holds what each id stands for, and `whole` the strings proven to be the `whole_ids`."""
+    """`token_bytes` holds what each id stands for, and `whole` maps the strings proven whole to their packed id."""
 
     # Whether encoding puts a space before the text, and the strings that stand for special tokens.
     adds_space = False
@@ -42,48 +51,57 @@ class Tokenizer(ABC):
 
     def __init__(self, token_bytes: list[bytes]):
         self.token_bytes = pa.array(token_bytes, pa.large_binary())
+        self.token_sizes = pc.binary_length(self.token_bytes).to_numpy()
         strings = [text for token in token_bytes if (text := token.decode(errors="ignore")).encode() == token]
         strings = [text for text in strings if text.startswith(" ") or not self.adds_space]
-        proven = {text: ids[0] for text, ids in zip(strings, self.merge(strings)) if len(ids) == 1}
-        self.whole = pa.array(proven.keys(), pa.large_string())
-        self.whole_ids = pa.array(proven.values(), pa.int32())
+        alone = zip(strings, self.by_library(strings))
+        self.whole = {text: np.int32(ids[0]).tobytes() for text, ids in alone if len(ids) == 1}
+        self._known, self._room = {}, 0
 
     def __getstate__(self) -> dict:
         """The library's own objects are left behind, and rebuilt where they are needed."""
         rebuilt = {name for name, member in vars(type(self)).items() if isinstance(member, cached_property)}
-        return {name: value for name, value in vars(self).items() if name not in rebuilt}
+        return {name: value for name, value in vars(self).items() if name not in rebuilt} | {"_known": {}, "_room": 0}
 
     @abstractmethod
     def pre_tokens(self, texts: pa.LargeStringArray) -> pa.LargeListArray:
         """Each text as the list of its pre-tokens."""
 
     @abstractmethod
-    def merge(self, pre_tokens: list[str]) -> list[list[int]]:
-        """The ids of each pre-token, by the library."""
+    def by_library(self, pre_tokens: list[str]) -> list[list[int]]:
+        """The ids of each pre-token, as the tokenizer's own library merges it."""
+
+    def merge(self, pre_tokens: pa.LargeStringArray) -> pa.LargeListArray:
+        return pa.array(self.by_library(pre_tokens.to_numpy(zero_copy_only=False).tolist()), _ID_LISTS)
 
     def count(self, texts: pa.LargeStringArray) -> np.ndarray:
         """The number of tokens in each text. Special strings are plain text."""
-        pre_tokens = self.pre_tokens(texts)
-        rest = pc.invert(pc.is_in(pre_tokens.values, self.whole))
-        merged, which = self._merge_distinct(pre_tokens.values.filter(rest))
-        sizes = np.ones(len(rest), np.int64)
-        sizes[rest.to_numpy(zero_copy_only=False)] = merged.value_lengths().to_numpy()[which]
-        return sums(sizes, pre_tokens.offsets.to_numpy())
+        return self.encode(texts).value_lengths().to_numpy()
 
     def encode(self, texts: pa.LargeStringArray) -> pa.LargeListArray:
         """The ids of each text. Special strings are plain text."""
         pre_tokens = self.pre_tokens(texts)
-        entry = pc.index_in(pre_tokens.values, self.whole)
-        merged, which = self._merge_distinct(pre_tokens.values.filter(entry.is_null()))
-        entry = pc.replace_with_mask(entry, entry.is_null(), pa.array(which + len(self.whole), entry.type))
-        alone = pa.LargeListArray.from_arrays(np.arange(len(self.whole) + 1), self.whole_ids)
-        encoded = pa.concat_arrays([alone, merged]).take(entry)
-        return pa.LargeListArray.from_arrays(encoded.offsets.take(pre_tokens.offsets), encoded.values)
+        distinct = pre_tokens.values.dictionary_encode()
+        ids, offsets = content_of(self._packed_ids(distinct.dictionary).take(distinct.indices))
+        return pa.LargeListArray.from_arrays(offsets[pre_tokens.offsets] // _ID_BYTES, ids.view(np.int32))
 
-    def _merge_distinct(self, pre_tokens: pa.Array) -> tuple[pa.LargeListArray, np.ndarray]:
-        distinct = pre_tokens.dictionary_encode()
-        merged = self.merge(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return pa.array(merged, pa.large_list(pa.int32())), distinct.indices.to_numpy()
+    def _packed_ids(self, pre_tokens: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """Look up the pre-tokens that are whole or remembered, and merge only the rest."""
+        if self._room <= 0:
+            self._known, self._room = dict(self.whole), MEMORY_BYTES
+        strings = pre_tokens.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, strings)), pa.large_binary())
+        missing = found.is_null().to_numpy(zero_copy_only=False)
+        rest = pre_tokens.filter(missing)
+        merged = _packed(self.merge(rest))
+        self._known.update(zip(strings[missing], merged.to_numpy(zero_copy_only=False)))
+        self._room -= rest.nbytes + merged.nbytes + _BYTES_PER_ENTRY * len(rest)
+        return pc.replace_with_mask(found, missing, merged)
+
+
+def _packed(ids: pa.LargeListArray) -> pa.LargeBinaryArray:
+    buffers = map(pa.py_buffer, (ids.offsets.to_numpy() * _ID_BYTES, ids.values.to_numpy()))
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, *buffers])
 
 
 class ByteLevelTokenizer(Tokenizer):
@@ -97,9 +115,14 @@ class ByteLevelTokenizer(Tokenizer):
         if settings["normalizer"] or not plain_split or split["add_prefix_space"] or greedy:
             raise ValueError("Only byte-level tokenizers that leave the text as it is are supported")
         self.special_strings = tuple(token["content"] for token in added)
-        entries = {number: entry for entry, number in settings["model"]["vocab"].items()}
-        spelled = (entries.get(number, "") for number in range(max(entries) + 1))
-        super().__init__([entry.translate(_READ_BYTES).encode("latin1") for entry in spelled])
+
+        vocabulary, merges = settings["model"]["vocab"], settings["model"]["merges"]
+        entries = {number: entry.translate(_READ_BYTES).encode("latin1") for entry, number in vocabulary.items()}
+        bytes_alone = {entry[0]: number for number, entry in entries.items() if len(entry) == 1}
+        self._byte_ids = np.array([bytes_alone.get(byte, -1) for byte in range(256)], np.int32)
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
+        self._merger = PairMerger({(vocabulary[a], vocabulary[b]): vocabulary[a + b] for a, b in pairs})
+        super().__init__([entries.get(number, b"") for number in range(max(entries) + 1)])
 
     @cached_property
     def _model(self) -> tokenizers.models.Model:
@@ -112,9 +135,15 @@ class ByteLevelTokenizer(Tokenizer):
     def pre_tokens(self, texts: pa.LargeStringArray) -> pa.LargeListArray:
         return self._splitter(texts)
 
-    def merge(self, pre_tokens: list[str]) -> list[list[int]]:
+    def by_library(self, pre_tokens: list[str]) -> list[list[int]]:
         spelled = (text.encode().decode("latin1").translate(_SPELL_BYTES) for text in pre_tokens)
-        return [[token.id for token in tokens] for tokens in map(self._model.tokenize, spelled)]
+        return [[token.id for token in self._model.tokenize(text)] for text in spelled]
+
+    def merge(self, pre_tokens: pa.LargeStringArray) -> pa.LargeListArray:
+        long = pc.binary_length(pre_tokens).to_numpy() > LONGEST_IN_BULK
+        content, offsets = content_of(pre_tokens.filter(~long))
+        merged = [self._merger(self._byte_ids[content], offsets), super().merge(pre_tokens.filter(long))]
+        return pa.concat_arrays(merged).take(np.where(long, np.cumsum(long) + len(merged[0]), np.cumsum(~long)) - 1)
 
 
 class PieceTokenizer(Tokenizer):
@@ -141,7 +170,7 @@ class PieceTokenizer(Tokenizer):
     def pre_tokens(self, texts: pa.LargeStringArray) -> pa.LargeListArray:
         return split_before_spaces(with_leading_space(pc.replace_substring(texts, _PIECE_SPACE, " ")))
 
-    def merge(self, pre_tokens: list[str]) -> list[list[int]]:
+    def by_library(self, pre_tokens: list[str]) -> list[list[int]]:
         return self._model.encode([word[1:] for word in pre_tokens], num_threads=1)
 
 
