@@ -10,7 +10,8 @@ import pytest
 from tests.llm.support import TEXTS, frame, passed_through, prose, records, with_awkward_columns
 from tests.support import plan_of, raw_rows
 from vitrine.llm import jobs
-from vitrine.llm.importance import HashedNgrams, importance_weights, resample
+from vitrine.llm.hashed_ngrams import HashedNgrams
+from vitrine.llm.importance import importance_weights, resample
 from vitrine.llm.radix_sort import radix_sort
 from vitrine.storage import Files, Scratch
 
@@ -61,10 +62,10 @@ def test_rows_with_one_key_are_numbered_without_gaps(spark):
 
 @pytest.mark.parametrize(("longest", "buckets", "target"), [(1, 10_000, ["Å b", None, prose(1, 50)]), (3, 7, [])])
 def test_weights_equal_plain_arithmetic_on_odd_rows(spark, longest, buckets, target):
-    texts = [None, "", "?!", "ÅÄ Ab_aB\0ab 1,5", "İ K 🌿\xa0x", "å b", "å b", prose(1, 30), prose(2, 50_000)]
+    texts = [None, "", "?!", "ÅÄ Ab_aB\0ab 1,5", "İ K 🌿\xa0x", "å b", "å b", "y" * 99, prose(1, 30), prose(2, 50_000)]
     docs = with_awkward_columns(frame(spark, TEXTS, enumerate(texts)), "Weight", "words", "gain")
     weighted = importance_weights(docs, frame(spark, TEXTS, enumerate(target)), HashedNgrams(longest, buckets))
-    assert not re.search("Exchange|Python", plan_of(weighted))
+    assert re.findall("Exchange|ArrowEvalPython", plan_of(weighted)) == ["ArrowEvalPython"]
     rows = sorted(records(weighted), key=lambda row: row["doc_id"])
     found = [(row["n_words"], row["n_features"], row["weight"]) for row in rows]
     assert found == plain_weights(texts, target, longest, buckets) and passed_through(rows)

@@ -8,56 +8,39 @@ Logarithms are kept as whole thousandths, so results do not depend on the order
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
 from fractions import Fraction
-from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.columns import col
+from vitrine.llm.hashed_ngrams import HashedNgrams
+from vitrine.llm.pre_tokens import in_chunks, sums
 from vitrine.llm.radix_sort import PLACE, radix_sort
 from vitrine.llm.rows import kept, packed, unpacked, workspace
+from vitrine.parallel import ship_with_tasks
 
-SCALE = 1000
-
-# Digits, small letters and all that is not ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
-
-@dataclass(frozen=True)
-class HashedNgrams:
-    """Features are all runs of 1 to `longest` words, joined by a space; a bucket is a CRC-32 modulo `buckets`."""
+ship_with_tasks(__name__)
 
-    longest: int = 1
-    buckets: int = 10_000
-
-    def __post_init__(self):
-        if self.longest < 1 or self.buckets < 1:
-            raise ValueError("Features need at least one word and one bucket")
-
-    def words(self, text: Column) -> Column:
-        """Only A to Z are lower-cased, and a null text has no words."""
-        lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-        return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+SCALE = 1000
 
-    def features(self, words: Column) -> Column:
-        def runs(length: int) -> Column:
-            starts = F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
-            return F.transform(starts, lambda _, at: F.array_join(F.slice(words, at + 1, length), " "))
 
-        return F.concat(words, *map(runs, range(2, self.longest + 1))) if self.longest > 1 else words
+def bucket_counts(df: DataFrame, ngrams: HashedNgrams, text_column: str = "text") -> list[int]:
+    """How many features of all texts fall into each bucket. A partition sends one row per bucket at most."""
 
-    def bucket(self, feature: Column) -> Column:
-        return (F.crc32(feature.cast("binary")) % self.buckets).cast("int")
+    def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(ngrams.buckets, np.int64)
+        for texts in in_chunks(batch[0] for batch in batches):
+            for buckets, _ in ngrams.of(texts):
+                np.add.at(counts, buckets, 1)
+        yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    def counts(self, df: DataFrame, text_column: str) -> list[int]:
-        """How many features of all texts fall into each bucket. Only one row per bucket is collected."""
-        words = df.select(self.words(col(text_column)).alias("words"))
-        # The outer form keeps the optimizer from finding the words twice, to drop empty lists early.
-        features = words.select(F.explode_outer(self.features(F.col("words"))).alias("feature"))
-        found = dict(features.groupBy(self.bucket(F.col("feature"))).count().collect())
-        return [found.get(bucket, 0) for bucket in range(self.buckets)]
+    partial = df.select(col(text_column)).mapInArrow(histogram, "bucket long, count long")
+    found = dict(partial.groupBy("bucket").sum("count").collect())
+    return [found.get(bucket, 0) for bucket in range(ngrams.buckets)]
 
 
 def bucket_gains(corpus: list[int], target: list[int]) -> list[int]:
@@ -81,19 +64,19 @@ def importance_weights(
     features and repeated rows count each time. An empty target is taken as uniform, and an empty table stays
     empty. The added columns replace their namesakes, and all others pass through.
     """
-    gains = bucket_gains(ngrams.counts(docs, text_column), ngrams.counts(target, target_column))
-    # One literal that the optimizer turns into the array, instead of an expression for each bucket.
-    table = F.split(F.lit(",".join(map(str, gains))), ",").cast("array<long>")
-
-    rows = packed(docs, words=ngrams.words(col(text_column))).withColumn("features", ngrams.features(F.col("words")))
-    gain = F.aggregate("features", F.lit(0).cast("long"), lambda so_far, one: so_far + table[ngrams.bucket(one)])
-    sums = rows.select("row", F.size("words").alias("words"), F.size("features").alias("n"), gain.alias("gain"))
-    return unpacked(
-        sums,
-        n_words=F.col("words").cast("long"),
-        n_features=F.col("n").cast("long"),
-        weight=F.expr("IF(n = 0, 0L, (gain - pmod(gain, n)) DIV n)"),
-    )
+    counts = bucket_counts(docs, ngrams, text_column), bucket_counts(target, ngrams, target_column)
+    gains, names = np.array(bucket_gains(*counts)), ["n_words", "n_features", "weight"]
+
+    @F.arrow_udf("n_words long, n_features long, weight long")
+    def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for runs in map(ngrams.of, in_chunks(batches)):
+            sizes = [np.diff(offsets) for _, offsets in runs]
+            gain, features = sum(sums(gains[buckets], offsets) for buckets, offsets in runs), sum(sizes)
+            yield pa.StructArray.from_arrays([sizes[0], features, gain // np.maximum(features, 1)], names)
+
+    # The flag stops the optimizer from weighing again for each column.
+    rows = packed(docs, weighed=weigh.asNondeterministic()(col(text_column)))
+    return unpacked(rows, **{name: F.col("weighed")[name] for name in names})
 
 
 def resample(
