@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from tests.llm.support import TEXTS, frame, passed_through, prose, records, with_awkward_columns
 from tests.support import raw_rows
 from vitrine.llm import jobs
-from vitrine.llm.decontamination import drop_contaminated, flag_contaminated
+from vitrine.llm.decontamination import drop_contaminated, flag_contaminated, unusable_items
 from vitrine.llm.templates import read_as_template
 
 ITEMS = "item_id long, text string"
@@ -13,6 +14,7 @@ ITEMS = "item_id long, text string"
 # All questions are made up for the test.
 QUESTION = "{} gives {} {} {} of rope and keeps {} {} for the boat. How much rope does {} have in the end?"
 ORIGINAL = QUESTION.format("Tom", "Ann", 3, "metres", 5, "metres", "Ann")
+APPLES = "{0} has {1} apples and buys {2} more apples at the market. How many apples does {0} have now?"
 BENCHMARK = [
     (1, ORIGINAL),
     (1, ORIGINAL),
@@ -25,6 +27,9 @@ BENCHMARK = [
     (8, "Who was Mara Linn Voss Junior?"),
     (9, "Odo Bram Tell sailed where?"),
     (10, "Who was Ida Holm?"),
+    (11, APPLES.format("Tom", 3, 3)),
+    (12, "Who wrote Hamlet?"),
+    (13, "Why? Explain briefly."),
 ]
 LEAKS = {
     "verbatim": (f"{prose(1, 30)} {ORIGINAL}\n{prose(2, 30)}", 1, False),
@@ -36,6 +41,10 @@ LEAKS = {
     "short item with a long name": (f"{prose(8, 9)} Who was Mara Linn Voss Junior? {prose(9, 9)}", 8, False),
     "long name over two lines": ("Who was Mara Linn\nVoss Junior?", 8, False),
     "long name after a capital": ("Quiz Odo Bram Tell sailed where?", 9, False),
+    "equal numbers that part": (APPLES.format("Li", 5, 8), 11, True),
+    "few words with a name": ("Who was Ida Holm?", 10, False),
+    "three words as a sentence": ("Quiz: Who wrote Hamlet? Take your time.", 12, False),
+    "three words as a line": ("Task 4\nwhy? explain briefly\nTask 5", 13, False),
     "numbers only": ("see 12, 7, 19, 4, 88, 23, 61, 5, 90, 34", 3, False),
     "part of an item": (f"{prose(4, 20)} {prose('long item', 15)} {prose(5, 20)}", 4, False),
     "end of a very long text": (f"{prose(6, 100_000)} {ORIGINAL}", 1, False),
@@ -47,7 +56,7 @@ CLEAN = {
     "other numbers": "1 2 3 4 5 6 7 8 9 10 11 12",
     "a stock phrase": f"{prose(7, 20)} {prose('long item', 9)}",
     "too short an item": "the boat",
-    "too few words with a name": "Who was Ida Holm?",
+    "three words inside a sentence": "The man who wrote Hamlet was an actor too.",
     "short item with another name": "Who was Pia Runa Dahl Senior?",
     "empty": "",
     "null": None,
@@ -82,6 +91,41 @@ def test_each_row_is_judged_by_its_own_text_whatever_its_id(flagged):
     assert not any(row["contaminated"] for row in flagged if row["text"] in ("clean", "clean too"))
 
 
+def test_items_that_are_too_short_are_reported(spark):
+    assert sorted(map(tuple, unusable_items(frame(spark, ITEMS, BENCHMARK)).collect())) == [(5, 2), (6, 0), (7, 0)]
+
+
+def test_randomly_refilled_items_are_judged_as_a_plain_template_matcher_judges_them(spark):
+    chance = random.Random(6)
+    fillers = {"name": ["Tom", "Ann Berg", "Li"], "number": ["3", "3", "12.5", "seven"], "unit": ["metres", "kg"]}
+
+    def draw(kinds):
+        return [chance.choice(fillers[kind]) for kind in kinds]
+
+    def written(number, values):
+        return " ".join(f"{prose(f'{number} {at}', 3)} {value}" for at, value in enumerate(values))
+
+    def consistent(kinds, was, now):
+        pairs = {kind: {(a, b) for k, a, b in zip(kinds, was, now) if k == kind} for kind in ("name", "unit")}
+        one_way = all(len(own) == len(dict(own)) for own in pairs.values())
+        return one_way and len(pairs["name"]) == len({b for _, b in pairs["name"]})
+
+    # Every slot is the fourth of 4 tokens, so two unchanged ones in a row leave over half of the item verbatim.
+    def half_verbatim(was, now):
+        return any(was[at : at + 2] == now[at : at + 2] for at in range(3))
+
+    templates = [chance.choices([*fillers], k=4) for _ in range(15)]
+    originals = list(map(draw, templates))
+    cases = [(n, draw(kinds)) for n, kinds in enumerate(templates) for _ in range(12)]
+    expected = [
+        n if consistent(templates[n], originals[n], now) or half_verbatim(originals[n], now) else None for n, now in cases
+    ]
+    items = frame(spark, ITEMS, [(n, written(n, was)) for n, was in enumerate(originals)])
+    docs = frame(spark, TEXTS, [(doc_id, written(*case)) for doc_id, case in enumerate(cases)])
+    found = {row["doc_id"]: row["item_id"] for row in records(flag_contaminated(docs, items))}
+    assert found == dict(enumerate(expected)) and 20 < expected.count(None) < len(expected) - 20
+
+
 def test_values_become_typed_slots(spark):
     text = "If Mary Jane runs 3.5 km in Twenty Five min, the m costs $2."
     [row] = records(read_as_template(frame(spark, "text string", [(text,)])))

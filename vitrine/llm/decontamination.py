@@ -3,23 +3,30 @@
 Both sides are read as templates, and windows of template tokens are joined on their hashes. Windows that
 line up give an alignment, which counts only if it fills the item's slots consistently: "Tom gives Ann 3
 ... how many has Ann" may become "Li gives Bo 8 ... how many has Bo", but not "... how many has Li".
+Names and units are held to that. Equal numbers may part, as a question often repeats one by chance.
 
 Names are recognised by their capitals, so each item is also sought in lower case and in title case. Windows
 that keep the item's own values form alignments of their own, which also finds items that are mostly slots.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.columns import col
 from vitrine.llm.rows import document_key, lookup, packed, unpacked
-from vitrine.llm.templates import NAME, SLOTS, read_as_template
+from vitrine.llm.templates import NAME, SLOTS, UNIT, read_as_template
 from vitrine.operators.skew import balanced_join
 from vitrine.storage import Scratch, materialize
 
 # Up to this many eight-byte window hashes are sent to every executor; more are joined by a shuffle.
 BROADCAST_WINDOWS = 5_000_000
 
+log = logging.getLogger(__name__)
+
+_SENTENCE_BORDER = r'[.!?:;…]+(?:\s|$)|[\r\n"“”()。！？：]'
+
 
 def find_leaks(
     docs: DataFrame,
@@ -27,6 +34,7 @@ def find_leaks(
     *,
     window: int = 8,
     shortest_item: int = 5,
+    shortest_sentence: int = 3,
     min_coverage: float = 0.5,
     min_aligned: int = 13,
     max_conflicts: int = 0,
@@ -37,10 +45,11 @@ def find_leaks(
 
     A document contains an item if its consistent alignments together cover `min_coverage` of the item's
     tokens, or if one of them covers `min_aligned` tokens. An alignment is consistent if at most
-    `max_conflicts` times a value of the item is replaced in a second way or two names become one.
-    Punctuation and line breaks do not matter. An item shorter than `window` must appear whole; one with
-    fewer than `shortest_item` written words, or none, proves nothing and matches nowhere. One that has
-    enough words but fewer tokens, as a name is a single token, must appear word for word.
+    `max_conflicts` times a name or unit of the item is replaced in a second way or two names become one.
+    Punctuation and line breaks do not matter, and texts of any length are read whole. An item shorter than
+    `window` must appear whole. One with fewer than `shortest_item` tokens, as a name is a single token, must
+    appear word for word, and one with fewer written words than that as a whole sentence or line. An item under
+    `shortest_sentence` words proves nothing: it matches nowhere, and is logged; see `unusable_items`.
 
     Returns the document's `key` (its id is `key.id`), `item_id`, `coverage`, and whether any value
     differs from the item's (`reparameterised`).
@@ -50,7 +59,8 @@ def find_leaks(
     texts = docs.select(document_key(id_column, text_column).alias("key"), col(text_column).alias("text"))
 
     with Scratch(docs.sparkSession, "decontamination") as scratch:
-        reading, items = read_as_template(texts), _read_items(benchmark, shortest_item, scratch)
+        reading, items = read_as_template(texts), scratch.save(_read_items(benchmark))
+        short, items = items.where(F.size(_words()) < shortest_item), items.where(F.size(_words()) >= shortest_item)
         matches = _matches(reading, _item_windows(items, window, shortest_item), scratch)
         # A capitalised word beside a quote changes how its names merge, so these are also sought in single words.
         brief = items.where((F.col("key.case") == 0) & (F.size("tokens") < shortest_item))
@@ -64,12 +74,22 @@ def find_leaks(
             F.max("reparameterised").alias("reparameterised"),
         )
         proven = leaks.where((F.col("coverage") >= min_coverage) | (F.col("longest") >= min_aligned))
-        best = proven.groupBy("key", F.col("item.id").alias("item_id")).agg(
+        proven = proven.selectExpr("key", "item.id AS item_id", "coverage", "reparameterised")
+        if not short.isEmpty():
+            _report(unusable_items(benchmark, min(shortest_sentence, shortest_item)))
+            proven = proven.union(_quoted_sentences(texts, short, shortest_sentence, scratch))
+        best = proven.groupBy("key", "item_id").agg(
             F.max("coverage").alias("coverage"), F.max("reparameterised").alias("reparameterised")
         )
         return materialize(best, "leaks")
 
 
+def unusable_items(benchmark: DataFrame, shortest_sentence: int = 3) -> DataFrame:
+    """The `item_id` and number of `words` of the items that are too short for `find_leaks` to look for."""
+    sized = read_as_template(benchmark.select("item_id", "text").fillna("", "text")).withColumn("words", F.size(_words()))
+    return sized.where(F.col("words") < shortest_sentence).select("item_id", "words").distinct()
+
+
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **settings
 ) -> DataFrame:
@@ -78,7 +98,7 @@ def flag_contaminated(
     `n_items` counts the items that it contains. `item_id`, `coverage` and `reparameterised` describe the
     best covered one; the smaller id wins a tie. A clean row has 0, null, 0 and false. Null and empty texts
     are clean, as is every row if the benchmark is empty. A row is judged by its own text, whatever its id.
-    Repeated items count once, and an empty table stays empty.
+    Repeated items count once, and an empty table stays empty. The added columns replace their namesakes.
     """
     leaks = find_leaks(docs, benchmark, id_column=id_column, text_column=text_column, **settings)
     best = F.min(F.struct((-F.col("coverage")).alias("order"), "item_id", "coverage", "reparameterised"))
@@ -101,6 +121,25 @@ def drop_contaminated(
     return unpacked(lookup(packed(docs, key=document_key(id_column, text_column)), leaks.select("key"), "key", "anti"))
 
 
+def _report(unusable: DataFrame) -> None:
+    count, lowest = unusable.agg(F.count("*"), F.min("item_id")).first()
+    if count:
+        log.warning("%d benchmark items, such as item %s, are too short to be looked for", count, lowest)
+
+
+def _quoted_sentences(texts: DataFrame, short: DataFrame, shortest: int, scratch: Scratch) -> DataFrame:
+    """The leaks of items that count only where a sentence or line has exactly their words."""
+    usable = short.where(F.size(_words()) >= max(shortest, 1))
+    sought = scratch.save(usable.selectExpr("key.id AS item_id", "wording").distinct())
+    stretches = F.array_union(F.split("text", _SENTENCE_BORDER), F.split("text", "[\r\n]"))
+    sentences = texts.select("key", F.explode_outer(stretches).alias("text")).select("key", _wording())
+    return lookup(sentences, sought, "wording").select("key", "item_id", F.lit(1.0), F.lit(False))
+
+
+def _wording() -> Column:
+    return F.xxhash64(F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+", " "))).alias("wording")
+
+
 def _matches(reading: DataFrame, item_windows: DataFrame, scratch: Scratch) -> DataFrame:
     """Each window of a document beside each window of an item that it fits."""
     sought = scratch.save(item_windows)
@@ -150,12 +189,11 @@ def _signed(windows: DataFrame) -> DataFrame:
     return both.withColumn("signature", F.when(F.col("literal"), F.xxhash64("tokens")).otherwise(0))
 
 
-def _read_items(benchmark: DataFrame, shortest: int, scratch: Scratch) -> DataFrame:
-    """The items that have enough words, each read as written, in lower case and in title case."""
+def _read_items(benchmark: DataFrame) -> DataFrame:
+    """The items, each read as written, in lower case and in title case."""
     cases = F.posexplode(F.array("text", F.lower("text"), F.initcap("text"))).alias("case", "text")
-    items = benchmark.select("item_id", F.xxhash64("text").alias("version"), cases).distinct()
-    reading = read_as_template(items.selectExpr("struct(item_id AS id, version, `case`) AS key", "text"))
-    return scratch.save(reading).where(F.size(_words()) >= shortest)
+    items = benchmark.fillna("", "text").select("item_id", F.xxhash64("text").alias("version"), cases).distinct()
+    return read_as_template(items.select(F.expr("struct(item_id AS id, version, `case`) AS key"), "text", _wording()))
 
 
 def _item_windows(items: DataFrame, window: int, shortest: int) -> DataFrame:
@@ -193,7 +231,7 @@ def _alignments(matches: DataFrame) -> DataFrame:
         pairs = F.array_distinct(F.transform(among, lambda token: F.array(token["was"], token["now"])))
         return F.size(pairs) - F.size(F.array_distinct(among[side]))
 
-    slots = F.filter(tokens, lambda token: token["kind"].isin(*SLOTS))
+    slots = F.filter(tokens, lambda token: token["kind"].isin(NAME, UNIT))
     return aligned.select(
         "key",
         "item",
