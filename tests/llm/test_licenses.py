@@ -1,10 +1,13 @@
+import random
+
 import pytest
+import regex
 
 from tests.llm.support import TEXTS, frame, passed_through, prose, records, with_awkward_columns
 from tests.support import plan_of, raw_rows
 from vitrine.llm import jobs
-from vitrine.llm.license_rules import Rule, Sentence
-from vitrine.llm.licenses import scan_licenses
+from vitrine.llm.license_rules import RULES, SENTENCES, SHORTHANDS, Rule, Sentence
+from vitrine.llm.licenses import MOST_SKIPPED, PARAGRAPH_END, SENTENCE_END, scan_licenses
 
 # The notices are put together for the test, and their owners are made up.
 BSD_GRANT = """ * Copyright (c) 2011 Example Inc. All rights reserved.
@@ -19,8 +22,31 @@ GNU = """# This program is free software: you can redistribute it and/or modify
 OR_LATER = ", either version 3 of the License, or (at your option) any later version"
 ZLIB = """Permission is granted to anyone to use this software for any purpose, subject to these restrictions:
 1. The origin of this software must not be misrepresented. 2. Altered source versions must be plainly marked as such."""
+GPL_TEXT = f"""GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nPreamble\n
+You may combine any covered work with a work licensed under version 3 of the GNU Affero General Public License.\n
+How to Apply These Terms to Your New Programs\n\nAttach these notices.\n\n{GNU.format("", OR_LATER)}"""
+
+SEVERAL = {
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": ["GPL-3.0-only", "MIT"],
+    "SPDX-License-Identifier: (X11 OR GPL-2.0+ WITH Linux-syscall-note) AND LGPL-3.0-or-later": [
+        "GPL-2.0-or-later",
+        "LGPL-3.0-or-later",
+    ],
+    "Dual licensed under the MIT and GPL licenses.": ["GPL-1.0-or-later", "MIT"],
+    "Available under the MIT, BSD-3-Clause or Apache 2.0 license.": ["Apache-2.0", "BSD-3-Clause", "MIT"],
+    "Released under the MIT license and compatible with the GPL.": ["MIT"],
+    GPL_TEXT: ["GPL-3.0"],
+}
 
 CASES = {
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": ("GPL-3.0-only", "copyleft"),
+    "This code is not currently licensed under the MIT license.": (None, "none"),
+    "It isn't available under CC BY-NC 4.0. Send a cc by post.": (None, "none"),
+    "Photo by Ann, CC BY-NC 4.0.": ("CC-BY-NC", "non-commercial"),
+    "See https://creativecommons.org/licenses/by-nc/4.0/": ("CC-BY-NC", "non-commercial"),
+    GNU.format("", "; version 2") + "\n\nRequires Python version 3 or later.": ("GPL-2.0-only", "copyleft"),
+    "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n0. Definitions.": ("LGPL-3.0", "weak-copyleft"),
+    f"{BSD_GRANT}{SOURCE}\nAn unrelated paragraph.\n\n{BINARY}": ("All-Rights-Reserved", "reserved"),
     BSD_GRANT + SOURCE + BINARY: ("BSD-2-Clause", "permissive"),
     BSD_GRANT + SOURCE + BINARY + NO_ENDORSEMENT: ("BSD-3-Clause", "permissive"),
     BSD_GRANT + BINARY + SOURCE: ("All-Rights-Reserved", "reserved"),
@@ -76,7 +102,55 @@ def test_an_earlier_rule_uses_up_its_sentences(scanned):
 
 
 def test_a_gnu_notice_states_one_version_only(scanned):
-    assert all(len(row["licenses"]) == 1 for row in scanned.values() if "GPL" in (row["license"] or ""))
+    notices = (row for text, row in scanned.items() if text not in SEVERAL and "GPL" in (row["license"] or ""))
+    assert all(len(row["licenses"]) == 1 for row in notices)
+
+
+def test_lists_give_all_their_licences_and_a_licence_text_only_its_own(spark):
+    rows = records(scan_licenses(frame(spark, TEXTS, enumerate(SEVERAL))))
+    assert {row["text"]: row["licenses"] for row in rows} == SEVERAL
+
+
+def plain_scan(text):
+    """Number the known sentences by their place, and let each rule in turn take the runs that fit it."""
+    found, place = [], 0
+    for paragraph in regex.split(PARAGRAPH_END, text.lower()):
+        before = len(found)
+        for sentence in regex.split(SENTENCE_END, paragraph):
+            for shorthand, words in [*SHORTHANDS.items(), (r"[^\p{L}\p{N}]+", " ")]:
+                sentence = regex.sub(shorthand, words, sentence)
+            hits = ((regex.search(rf"\b(?:{pattern})\b", sentence), name) for name, _, pattern in SENTENCES)
+            names = [name for _, name in sorted((hit.start(), name) for hit, name in hits if hit)]
+            found += [(name, place) for name in names]
+            place += not names
+        place += (MOST_SKIPPED + 1) * (len(found) == before)
+
+    def end_of(steps, at, last):
+        if not steps:
+            return at
+        if steps[0] == "...":
+            free = next((n for n in range(at, len(found)) if found[n][0] == "used"), len(found))
+            return next(filter(None, (end_of(steps[1:], n, None) for n in range(at, free))), None)
+        name, place = found[at] if at < len(found) else (None, 0)
+        fits = name == steps[0].rstrip("?") and (last is None or place - last <= MOST_SKIPPED)
+        return fits and end_of(steps[1:], at + 1, place) or steps[0].endswith("?") and end_of(steps[1:], at, last)
+
+    licences = set()
+    for rule in RULES:
+        for start, _ in enumerate(found):
+            if end := end_of(rule.sequence.split(), start, None):
+                found[start:end] = [("used", 0)]
+                licences.add(rule.license)
+    return sorted(licences)
+
+
+def test_shuffled_notices_are_scanned_as_plain_python_scans_them(spark):
+    chance, whole = random.Random(9), [text for text in [*CASES, *SEVERAL] if text and len(text) < 2000]
+    joints = [" ", "\n\n", " Aside. ", " One. Two. Three. Four. ", "\n\nOther matter\n\n"]
+    parts = ([*chance.sample(whole, 2), *[BSD_GRANT, SOURCE, BINARY, NO_ENDORSEMENT][: n % 5]] for n in range(80))
+    texts = ["".join(part + chance.choice(joints) for part in own) for own in parts]
+    rows = records(scan_licenses(frame(spark, TEXTS, enumerate(texts))))
+    assert {row["text"]: row["licenses"] for row in rows} == {text: plain_scan(text) for text in texts}
 
 
 def test_own_rules_and_an_empty_table(spark):

@@ -6,7 +6,7 @@ from typing import NamedTuple
 class Sentence(NamedTuple):
     """A known sentence. `pattern` is searched in lower-case words with single spaces between them.
 
-    Every match contains one of the space-separated `cues`. Text without any cue is not searched at all.
+    Every match contains one of the `cues`, which `|` separates. Text without any cue is not searched at all.
     """
 
     name: str
@@ -15,7 +15,10 @@ class Sentence(NamedTuple):
 
 
 class Rule(NamedTuple):
-    """A licence and the names of its sentences, in order. A name that ends in `?` may be absent."""
+    """A licence and the names of its sentences, in order and close together.
+
+    A name that ends in `?` may be absent, and `...` stands for any amount of other text.
+    """
 
     license: str
     category: str
@@ -29,32 +32,54 @@ CATEGORIES = tuple("reserved public-domain permissive weak-copyleft copyleft no-
 # Punctuation that carries meaning, as in `License: MIT` and `GPL-2.0+`, and the words that it stands for.
 SHORTHANDS = {r"\blicen[sc]e\"?\s*:": "license identifier ", r"(?<=\d)\+": " or later"}
 
-_DENIED = r"(?<!\bnot )(?<!n t )(?<!never )(?<!no longer )(?<!not be )"
+_NOT, _HEDGE = r"\b(?:not|never|cannot|t|no longer)", r"(?:be|been|being|yet|now|ever|\w{3,12}ly)"
+# Licence texts also speak of what may be combined "with a work licensed under" another licence.
+_UNLESS_DENIED = rf"(?<!{_NOT} )(?<!{_NOT} {_HEDGE} )(?<!{_NOT} {_HEDGE} {_HEDGE} )(?<!with a work )"
 _GRANTED = (
-    rf"(?:{_DENIED}(?:licen[sc]ed|released|distributed|published|provided|available|modify (?:it|this \w+)) under"
-    r"(?: the terms of)?(?: the| an?)?|licen[sc]e identifier)"
+    rf"(?:{_UNLESS_DENIED}(?:licen[sc]ed|released|distributed|published|provided|available|modify (?:it|this \w+))"
+    r" under(?: the terms of)?|licen[sc]e identifier)"
 )
+_PUBLISHER = "(?: as published by the free software foundation)?"
 _VERSION = r"(?:as published by the free software foundation )?(?:either )?(?:version |v ?)?"
+_OR_LATER = rf"(?: 0)?(?: of the licen[sc]e)?{_PUBLISHER} or (?:at your option )?(?:any )?(?:later|newer|higher)"
+
+# What may stand between a grant and a title: other titles with their versions, and the words that join a list.
+_TITLE = (
+    r"(?:gnu )?(?:(?:lesser |library |affero )?general public|free documentation|[al]?gpl(?:v?\d)?|gfdl)"
+    r"|mit|expat|isc|zlib|(?:new |simplified |0)?bsd|apache(?: software)?|(?:mozilla|eclipse) public|[me]pl"
+    r"|boost software|bsl|open database|odbl|unlicense|cc0|cc by(?: nc)?(?: sa| nd)?"
+)
+_JOINT = r"and|or|either|both|of|the|an?|terms|under|licen[sc]es?|version|v?\d+|v|clause|only|later"
+_UNKNOWN_TITLE = r"\w+(?=(?: \d+){0,3}(?: licen[sc]e)? (?:and|or)\b)|with(?: \w+){1,3} (?:exception|note)"
+_LISTED = rf"(?: (?>(?:{_TITLE}|{_JOINT}|{_UNKNOWN_TITLE})\b)){{0,40}}?"
 
 
 def _grant(name: str, title: str) -> Sentence:
-    """A sentence that puts a work under a licence with this title."""
-    return Sentence(name, "under licen", f"{_GRANTED} (?:{title})")
+    """A sentence that puts a work under a licence with this title, alone or in a list."""
+    return Sentence(name, "under|licen", f"{_GRANTED}{_LISTED} (?:{title})")
 
 
-def _gnu(name: str, short: str, kind: str, version: str | None) -> Sentence:
-    """A GNU licence in this version, which may stand before or after the title, or without any version."""
+def _gnu(name: str, short: str, kind: str, version: str | None = None) -> list[Sentence]:
+    """A GNU licence without a version, or in one that may stand before or after the title and may allow later ones."""
     title = rf"(?:gnu )?(?:{kind}general public licen[sc]e(?: {short})?+|{short})"
     if version is None:
-        return _grant(name, rf"{title}(?! ?(?:licen[sc]e )?{_VERSION}\d)")
-    return _grant(name, rf"{title} ?(?:licen[sc]e )?{_VERSION}{version}|version {version} of the {title}")
+        return [_grant(f"{name}_notice", rf"(?<!\d of the ){title}(?! ?(?:licen[sc]e )?{_VERSION}\d)")]
+    versioned = rf"(?:{title} ?(?:licen[sc]e )?{_VERSION}{version}|version {version} of the {title})"
+    return [
+        _grant(f"{name}_notice", f"{versioned}(?!{_OR_LATER})"),
+        _grant(f"{name}_or_later", versioned + _OR_LATER),
+        Sentence(f"{name}_text", "licen", rf"gnu {kind}general public license version {version}(?: \d+)? \w+ \d{{4}}"),
+    ]
 
 
 def _commons(*terms: str) -> Sentence:
-    """A Creative Commons attribution licence with exactly these further terms."""
+    """A Creative Commons attribution licence with exactly these further terms. Its code or address needs no grant."""
     spelled = {"nc": "(?:nc|non ?commercial)", "sa": "(?:sa|share ?alike)", "nd": "(?:nd|no ?deriv(?:ative)?s)"}
     title = " ".join(["(?:creative commons|cc) (?:by|attribution)", *(spelled[term] for term in terms)])
-    return _grant("_".join(["cc_by", *terms]), rf"{title}(?! (?:{'|'.join(spelled.values())})\b)")
+    code = " ".join(["(?:cc|creativecommons org licenses) by", *terms]) + ("" if terms else r"(?= \d \d)")
+    stated = rf"{_grant('', title).pattern}|(?<!under )(?<!under a )(?<!under the )(?<!{_NOT} ){code}"
+    cues, further = "under|licen|cc by|cc-by|cc_by", "|".join(spelled.values())
+    return Sentence("_".join(["cc_by", *terms]), cues, rf"(?:{stated})(?! (?:{further})\b)")
 
 
 # The wording is that of the public licence texts and of the notices that they recommend.
@@ -91,16 +116,16 @@ SENTENCES = (
     _grant("odbl_notice", "open database licen[sc]e|odbl"),
     _grant("gfdl_notice", "gnu free documentation licen[sc]e|gfdl"),
     Sentence("gnu_free_software", "software", "is free software you can redistribute it"),
-    _gnu("gpl_2_notice", "gpl", "", "2"),
-    _gnu("gpl_3_notice", "gpl", "", "3"),
-    _gnu("gpl_notice", "gpl", "", None),
-    _gnu("lgpl_2_notice", "lgpl", "(?:lesser|library) ", r"2(?! 1\b)"),
-    _gnu("lgpl_2_1_notice", "lgpl", "lesser ", "2 1"),
-    _gnu("lgpl_3_notice", "lgpl", "lesser ", "3"),
-    _gnu("lgpl_notice", "lgpl", "(?:lesser|library) ", None),
-    _gnu("agpl_3_notice", "agpl", "affero ", "3"),
-    _gnu("agpl_notice", "agpl", "affero ", None),
-    Sentence("gnu_later", "later", r"or (?:at your option )?any later version|(?:[al]?gpl|version|v)[v\d ]+or later"),
+    *_gnu("gpl_2", "gpl", "", "2"),
+    *_gnu("gpl_3", "gpl", "", "3"),
+    *_gnu("gpl", "gpl", ""),
+    *_gnu("lgpl_2", "lgpl", "(?:lesser|library) ", r"2(?! 1\b)"),
+    *_gnu("lgpl_2_1", "lgpl", "lesser ", "2 1"),
+    *_gnu("lgpl_3", "lgpl", "lesser ", "3"),
+    *_gnu("lgpl", "lgpl", "(?:lesser|library) "),
+    *_gnu("agpl_3", "agpl", "affero ", "3"),
+    *_gnu("agpl", "agpl", "affero "),
+    Sentence("gnu_how_to_apply", "these terms", "how to apply these terms to your new (?:programs|libraries)"),
     _commons(),
     _commons("sa"),
     _commons("nd"),
@@ -113,17 +138,20 @@ SENTENCES = (
 )
 
 _GNU = (
-    ("GPL-2.0", "copyleft", "gpl_2_notice"),
-    ("GPL-3.0", "copyleft", "gpl_3_notice"),
-    ("AGPL-3.0", "copyleft", "agpl_3_notice"),
-    ("LGPL-2.0", "weak-copyleft", "lgpl_2_notice"),
-    ("LGPL-2.1", "weak-copyleft", "lgpl_2_1_notice"),
-    ("LGPL-3.0", "weak-copyleft", "lgpl_3_notice"),
+    ("GPL-2.0", "copyleft", "gpl_2"),
+    ("GPL-3.0", "copyleft", "gpl_3"),
+    ("AGPL-3.0", "copyleft", "agpl_3"),
+    ("LGPL-2.0", "weak-copyleft", "lgpl_2"),
+    ("LGPL-2.1", "weak-copyleft", "lgpl_2_1"),
+    ("LGPL-3.0", "weak-copyleft", "lgpl_3"),
 )
 
 # Licences by SPDX identifier. A rule uses up the sentences it matches, so longer variants come first.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_advertising bsd_no_endorsement bsd_as_is?"),
+    # A licence's own text says nothing about later versions; the notice in its appendix is only an example.
+    *(Rule(name, kind, f"{short}_text ... gnu_how_to_apply ... {short}_or_later") for name, kind, short in _GNU),
+    *(Rule(name, kind, f"{short}_text") for name, kind, short in _GNU),
+    Rule("BSD-4-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_advertising ... bsd_no_endorsement"),
     Rule("BSD-3-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_no_endorsement bsd_as_is?"),
     Rule("BSD-2-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_as_is?"),
     Rule("BSD-3-Clause", "permissive", "bsd_3_notice"),
@@ -141,8 +169,8 @@ RULES = (
     Rule("MPL-2.0", "weak-copyleft", "mpl_2_notice"),
     Rule("EPL-1.0", "weak-copyleft", "epl_1_notice"),
     Rule("EPL-2.0", "weak-copyleft", "epl_2_notice"),
-    *(Rule(f"{name}-or-later", kind, f"gnu_free_software? {notice} gnu_later") for name, kind, notice in _GNU),
-    *(Rule(f"{name}-only", kind, f"gnu_free_software? {notice}") for name, kind, notice in _GNU),
+    *(Rule(f"{name}-or-later", kind, f"gnu_free_software? {short}_or_later") for name, kind, short in _GNU),
+    *(Rule(f"{name}-only", kind, f"gnu_free_software? {short}_notice") for name, kind, short in _GNU),
     # A GNU notice without a version leaves the choice among all of them.
     Rule("GPL-1.0-or-later", "copyleft", "gnu_free_software? gpl_notice"),
     Rule("AGPL-3.0-or-later", "copyleft", "gnu_free_software? agpl_notice"),

@@ -14,8 +14,12 @@ from vitrine.columns import col
 from vitrine.llm.license_rules import CATEGORIES, RULES, SENTENCES, SHORTHANDS, Rule, Sentence
 from vitrine.llm.rows import let, packed, unpacked
 
-# A stop that ends no abbreviation, or an empty line. Single line breaks occur inside wrapped notices.
-_SENTENCE_END = r"[.!?](?<!\bv\.)(?<!\binc\.)(?<!\bltd\.)\s|\n[ \t\r]*\n"
+# So many unknown sentences may stand between two of a rule, as clause numbers and asides do.
+MOST_SKIPPED = 3
+
+# A stop that ends no abbreviation, and an empty line. Single line breaks occur inside wrapped notices.
+SENTENCE_END = r"[.!?](?<!\bv\.)(?<!\binc\.)(?<!\bltd\.)\s"
+PARAGRAPH_END = r"\n\s*\n"
 
 
 def scan_licenses(
@@ -31,16 +35,19 @@ def scan_licenses(
     - `licenses`: every licence that a rule found, sorted and without repeats.
     - `license`, `license_category`: the most restrictive of them; the earlier rule wins a tie.
 
-    Case, punctuation, comment marks and line wrapping do not matter, nor do unknown sentences between
-    known ones. If no rule matches, `license` is null and the category is `unknown` where there are known
-    sentences, else `none`, as for a null or empty text. Rows are judged one by one, so repeated rows give
-    repeated results and an empty table stays empty.
+    Case, punctuation, comment marks and line wrapping do not matter. A rule passes over a few unknown
+    sentences, but never over a paragraph without a known one. If no rule matches, `license` is null and the
+    category is `unknown` where there are known sentences, else `none`, as for a null or empty text. Rows are
+    judged one by one, so repeated rows give repeated results and an empty table stays empty. The added columns
+    replace their namesakes.
     """
     _check(sentences, rules)
     text = F.lower(F.coalesce(col(text_column), F.lit("")))
     scan = let(
-        let(text, lambda lowered: _sentence_names(lowered, sentences)),
-        lambda names: F.struct(names.alias("names"), _matched_rules(names, rules).alias("found")),
+        let(text, lambda lowered: _outline(lowered, sentences)),
+        lambda outline: F.struct(
+            F.regexp_extract_all(outline, F.lit("<(.*?)>")).alias("names"), _matched_rules(outline, rules).alias("found")
+        ),
     )
     # Behind a generator the scan runs once, however many columns and later filters refer to it.
     scanned = packed(docs, scan=F.explode(F.array(scan)))
@@ -55,7 +62,7 @@ def scan_licenses(
 
 
 def _check(sentences: Sequence[Sentence], rules: Sequence[Rule]) -> None:
-    known = {sentence.name for sentence in sentences}
+    known = {"...", *(sentence.name for sentence in sentences)}
     if not rules:
         raise ValueError("There must be at least one rule")
     for rule in rules:
@@ -65,21 +72,30 @@ def _check(sentences: Sequence[Sentence], rules: Sequence[Rule]) -> None:
             raise ValueError(f"The category of {rule.license} must be one of {CATEGORIES}")
 
 
-def _sentence_names(lowered: Column, sentences: Sequence[Sentence]) -> Column:
-    cues = F.lit(sorted({cue for sentence in sentences for cue in sentence.cues.split()}))
+def _outline(lowered: Column, sentences: Sequence[Sentence]) -> Column:
+    """The text as `<name>` for each known sentence, `.` for any other, and `|` for a paragraph of such."""
+    cues = F.lit(sorted({cue for sentence in sentences for cue in sentence.cues.split("|")}))
 
     def has_cue(text: Column) -> Column:
         return F.exists(cues, lambda cue: F.contains(text, cue))
 
     def names_in(words: Column) -> Column:
         places = [
-            F.struct(F.regexp_instr(words, F.lit(rf"\b(?:{pattern})\b")).alias("at"), F.lit(name).alias("name"))
+            F.struct(F.regexp_instr(words, F.lit(rf"\b(?:{pattern})\b")).alias("at"), F.lit(f"<{name}>").alias("name"))
             for name, _, pattern in sentences
         ]
-        return F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))["name"]
+        found = F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))
+        return F.regexp_replace(F.array_join(found["name"], ""), r"\A\z", ".")
+
+    def of_sentence(sentence: Column) -> Column:
+        return F.when(has_cue(sentence), let(_normalised(sentence), names_in)).otherwise(".")
+
+    def of_paragraph(paragraph: Column) -> Column:
+        marks = F.array_join(F.transform(F.split(paragraph, SENTENCE_END), of_sentence), "")
+        return F.when(has_cue(paragraph), F.regexp_replace(marks, r"\A\.+\z", "|")).otherwise("|")
 
-    candidates = F.filter(F.split(F.when(has_cue(lowered), lowered).otherwise(""), _SENTENCE_END), has_cue)
-    return F.flatten(F.transform(F.transform(candidates, _normalised), names_in))
+    outline = F.array_join(F.transform(F.split(lowered, PARAGRAPH_END), of_paragraph), "")
+    return F.when(has_cue(lowered), outline).otherwise("")
 
 
 def _normalised(sentence: Column) -> Column:
@@ -88,13 +104,20 @@ def _normalised(sentence: Column) -> Column:
     return F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " ")
 
 
-def _matched_rules(names: Column, rules: Sequence[Rule]) -> Column:
-    """Rewrite `<name><name>...` rule by rule, each match into `#number`, and describe the numbers left."""
-    sequence = F.array_join(F.transform(names, lambda name: F.concat(F.lit("<"), name, F.lit(">"))), "")
-    described = []
+def _pattern_of(rule: Rule) -> str:
+    def step(name: str) -> str:
+        if name == "...":
+            return "[^#]*?"
+        return rf"(?:\.{{0,{MOST_SKIPPED}}}<{re.escape(name.rstrip('?'))}>)" + "?" * name.endswith("?")
+
+    return "".join(map(step, rule.sequence.split()))
+
+
+def _matched_rules(outline: Column, rules: Sequence[Rule]) -> Column:
+    """Rewrite the outline rule by rule, each match into `#number`, and describe the numbers left."""
+    sequence, described = outline, []
     for number, rule in enumerate(rules):
-        steps = (f"(?:<{re.escape(name.rstrip('?'))}>)" + "?" * name.endswith("?") for name in rule.sequence.split())
-        sequence = F.regexp_replace(sequence, "".join(steps), f"#{number}")
+        sequence = F.regexp_replace(sequence, _pattern_of(rule), f"#{number}")
         described.append(
             F.struct(
                 F.lit([CATEGORIES.index(rule.category), -number]).alias("precedence"),
@@ -102,5 +125,5 @@ def _matched_rules(names: Column, rules: Sequence[Rule]) -> Column:
                 F.lit(rule.category).alias("category"),
             )
         )
-    numbers = F.regexp_extract_all(F.when(F.size(names) > 0, sequence).otherwise(""), F.lit(r"#(\d+)"))
+    numbers = F.regexp_extract_all(F.when(outline.contains("<"), sequence).otherwise(""), F.lit(r"#(\d+)"))
     return F.transform(numbers, lambda number: F.array(*described)[number.cast("int")])
