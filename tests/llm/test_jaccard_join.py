@@ -90,6 +90,21 @@ def test_a_mass_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch):
     assert max(compared) < 5 * len(texts)
 
 
+def test_whole_sets_are_fetched_only_for_pairs_that_pass_every_order(spark, monkeypatch):
+    fetched, attach = {}, jaccard_join._PrefixJoin._with
+
+    def recording(join, pairs, columns):
+        fetched[columns] = attach(join, pairs, "prefixes").collect()
+        return attach(join, pairs, columns)
+
+    monkeypatch.setattr(jaccard_join._PrefixJoin, "_with", recording)
+    draw, pool = random.Random(2), words("few", 26)
+    texts = [" ".join(draw.sample(pool, 10)) for _ in range(100)]
+    jaccard_links(frame(spark, TEXTS, enumerate(texts)), JoinSettings(width=1))
+    passing = [row for row in fetched["prefixes"] if all(set(x) & set(y) for x, y in zip(row.of_a[0], row.of_b[0]))]
+    assert sorted(fetched["size, shingles"]) == sorted(passing) and 0 < len(passing) < len(fetched["prefixes"])
+
+
 def test_one_row_of_each_group_stays_even_if_ids_repeat_or_are_null(spark):
     a, b, c = (prose(seed, 40) for seed in "abc")
     rows = [(5, a), (5, a), (7, a + " more"), (None, a), (5, b), (None, c), (None, c), (8, None), (9, None), (9, None)]

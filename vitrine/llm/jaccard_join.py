@@ -2,7 +2,7 @@
 
 Two sets that reach the threshold share one of their first few shingles, whatever order is used. The
 rarest-first order gives the inverted lists that propose pairs. Pseudo-random orders give further
-prefixes, all of which a pair must share too before its sets are intersected.
+prefixes, all of which a pair must share too before its sets are fetched and intersected.
 
 Three things keep the work in proportion to the corpus, and none of them can lose a link:
 
@@ -67,7 +67,7 @@ def jaccard_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     Returns for every input row `doc_id`, `n_shingles`, `component_id` (the smallest id in its group) and
     `component_size` (rows). A null or wordless text has an empty set and links with no other document.
     Rows that share an id but not a text are separate documents, and a null id sorts last. Other columns
-    are ignored, and an empty table gives no rows.
+    are ignored, very long texts are compared whole, and an empty table gives no rows.
     """
     return _leaders(docs, settings).selectExpr(
         "key.id AS doc_id", "size AS n_shingles", "leader.id AS component_id", "members AS component_size"
@@ -228,7 +228,8 @@ class _PrefixJoin:
         candidates = self._save(proposed.selectExpr("other.node AS a", "node AS b").distinct())
 
         shared = F.zip_with("of_a.prefixes", "of_b.prefixes", lambda x, y: F.arrays_overlap(x, y))
-        survivors = self._with_sets(candidates).where(~F.array_contains(shared, False))
+        passing = self._with(candidates, "prefixes").where(~F.array_contains(shared, False))
+        survivors = self._with_sets(self._save(passing.select("a", "b")))
 
         common = overlap(F.col("of_a.shingles"), F.col("of_b.shingles"))
         measured = survivors.select("a", "b", common.alias("common"), F.expr("of_a.size + of_b.size AS sizes"))
@@ -236,7 +237,10 @@ class _PrefixJoin:
         return self._save(links.selectExpr("a", "b", "common / (sizes - common) AS similarity"))
 
     def _with_sets(self, pairs: DataFrame) -> DataFrame:
-        """Add both sets. A pivot or outsider, `a`, may have any number of partners."""
-        described = "struct(size, prefixes, shingles)"
+        return self._with(pairs, "size, shingles")
+
+    def _with(self, pairs: DataFrame, columns: str) -> DataFrame:
+        """Add some columns of both sets. A pivot or outsider, `a`, may have any number of partners."""
+        described = f"struct({columns})"
         first, second = (self._sets.selectExpr(f"node AS {side}", f"{described} AS of_{side}") for side in "ab")
         return balanced_join(pairs, first, "a").join(second, "b")
