@@ -51,6 +51,17 @@ def test_recall_holds_beyond_the_trials_with_uneven_lengths_and_a_hot_vector(spa
     assert recall_against_brute_force(found, vectors, 10) >= 0.9
 
 
+def test_lists_outgrow_one_sample_by_a_second_level_and_recall_holds(spark):
+    draw = np.random.default_rng(2)
+    points = draw.normal(size=(30, 12))[draw.integers(30, size=4000)] + draw.normal(0, 0.3, (4000, 12))
+    vectors = dict(enumerate(points.tolist()))
+    table = frame(spark, VECTORS, vectors.items())
+    index = build_index(table, sample=256)
+    assert len(index.centroids) > 2 * 256 // 32 and index.list_sizes.sum() == 4000 > 8 * index.list_sizes.max()
+    found = by_query(nearest_neighbours(index, table.where("vec_id % 20 = 0"), 10, trials=60))
+    assert recall_against_brute_force(found, vectors, 10) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (4, [-1e30, 0.0])]
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]

@@ -27,6 +27,7 @@ TILE_ROWS = 2048
 _SAMPLES_PER_LIST = 32
 _LLOYD_STEPS = 10
 _ROWS_AT_ONCE = 1024
+_SCORES_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -47,14 +48,16 @@ def build_index(
     vectors: DataFrame,
     *,
     sample: int = 16_384,
+    most_lists: int = 65_536,
     block_width: int = 32,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> VectorIndex:
-    """Index every usable vector. Centroids are fitted on at most `sample` of them, drawn by hash.
+    """Index every usable vector. No fit of centroids sees more than `sample` of them, drawn by hash.
 
-    There are half the square root of the rows as many lists, but no more than one per 32 sampled vectors.
+    There are about half the square root of the rows as many lists, up to `most_lists`. One fit gives a list per
+    32 sampled vectors. Beyond that, tasks divide each of those lists in proportion to its size.
     A row takes no part if its id is null, or if its vector is null, zero, of another length than the most
     common one, or holds a null or non-finite number. Of several vectors with one id, the greatest counts.
     Other columns are ignored. An empty table gives an index that finds nothing.
@@ -70,10 +73,15 @@ def build_index(
         rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((dimensions + 1, dimensions + 1))).Q
         sphere = Sphere(longest, rotation, math.ceil((dimensions + 1) / block_width))
         points = sphere.place(matrix(_drawn(usable, sample, seed)["vector"])) if rows else rotation
-        centroids = _k_means(points, max(1, min(math.isqrt(rows) // 2, len(points) // _SAMPLES_PER_LIST)))
-        entries = materialize(_filed(usable, sphere, centroids), "vector-index")
-
-    sizes = dict(entries.groupBy("list_id").count().collect())
+        wanted = min(math.isqrt(rows) // 2, most_lists)
+        coarse = _k_means(points, max(1, min(wanted, len(points) // _SAMPLES_PER_LIST)))
+        divided = [centroid[None] for centroid in coarse]
+        if wanted * _SAMPLES_PER_LIST > sample:
+            drawn = usable.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(rows)) < wanted * _SAMPLES_PER_LIST)
+            divided = _second_level(drawn, sphere, coarse, sample)
+        entries = materialize(_filed(usable, sphere, coarse, divided), "vector-index")
+
+    centroids, sizes = np.vstack(divided), dict(entries.groupBy("list_id").count().collect())
     return VectorIndex(entries, sphere, centroids, np.array([sizes.get(n, 0) for n in range(len(centroids))]))
 
 
@@ -131,8 +139,8 @@ def _id_type(df: DataFrame) -> str:
     return df.schema["id"].dataType.simpleString()
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
+def _pieces(batches: Iterator[pa.RecordBatch], rows: int = _ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
 
 def _nearest_centroid(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -153,13 +161,36 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
-def _filed(usable: DataFrame, sphere: Sphere, centroids: np.ndarray) -> DataFrame:
-    names = [f"block_{number}" for number in range(sphere.blocks)]
+def _second_level(drawn: DataFrame, sphere: Sphere, coarse: np.ndarray, sample: int) -> list[np.ndarray]:
+    """For each coarse centroid those that replace it, fitted by a task on at most `sample` of its drawn vectors."""
+
+    def fit(members: pa.Table) -> pa.Table:
+        points = sphere.place(matrix(members.sort_by("turn")["vector"]))
+        centroids = _k_means(points, max(1, len(points) // _SAMPLES_PER_LIST))
+        return pa.table({"list_id": members["list_id"][:1], "centroids": [centroids.tobytes()]})
+
+    undivided = [centroid[None] for centroid in coarse]
+    turn = F.row_number().over(Window.partitionBy("list_id").orderBy(F.xxhash64("id"), "id")).alias("turn")
+    members = _filed(drawn, sphere, coarse, undivided).select("list_id", "vector", turn).where(F.col("turn") <= sample)
+    fitted = dict(members.groupBy("list_id").applyInArrow(fit, "list_id int, centroids binary").collect())
+    return [np.frombuffer(fitted.get(number, own)).reshape(-1, own.size) for number, own in enumerate(undivided)]
+
+
+def _filed(usable: DataFrame, sphere: Sphere, coarse: np.ndarray, divided: list[np.ndarray]) -> DataFrame:
+    """A vector's list is that of the nearest centroid among those into which its nearest coarse one is `divided`."""
+    names, firsts = [f"block_{number}" for number in range(sphere.blocks)], np.cumsum([0, *map(len, divided)])
+
+    def list_ids(points: np.ndarray) -> pa.Array:
+        homes = _nearest_centroid(points, coarse)
+        ids = firsts[homes]
+        for home in np.unique(homes[np.diff(firsts)[homes] > 1]):
+            ids[homes == home] += _nearest_centroid(points[homes == home], divided[home])
+        return pa.array(ids, pa.int32())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in _pieces(batches):
             points = sphere.place(matrix(piece["vector"]))
-            added = [pa.array(_nearest_centroid(points, centroids)), *map(lists_of, sphere.in_blocks(points))]
+            added = [list_ids(points), *map(lists_of, sphere.in_blocks(points))]
             yield pa.record_batch([*piece.columns, *added], ["id", "vector", "list_id", *names])
 
     blocks = ", ".join(f"{name} array<float>" for name in names)
@@ -201,7 +232,7 @@ def _routed(usable: DataFrame, index: VectorIndex, probes: int, k: int) -> DataF
     sphere, centroids, sizes = index.sphere, index.centroids, index.list_sizes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in _pieces(batches):
+        for piece in _pieces(batches, _SCORES_AT_ONCE // len(centroids) + 1):
             orders = _probe_orders(matrix(piece["vector"]), sphere, centroids)
             cuts = np.maximum((sizes[orders].cumsum(axis=1) <= k).sum(axis=1) + 1, math.isqrt(probes))
             near = pa.array([order[:cut] for order, cut in zip(orders, cuts)], pa.list_(pa.int32()))
