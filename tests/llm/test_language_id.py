@@ -1,5 +1,8 @@
 import random
 import zlib
+from collections import Counter
+from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -7,7 +10,7 @@ import pytest
 from tests.llm.support import frame, passed_through, records, with_awkward_columns
 from tests.support import raw_rows
 from vitrine.llm import jobs
-from vitrine.llm.language_id import drop_unidentified, identify_language, train_language_model
+from vitrine.llm.language_id import FEATURE_BITS, LONGEST_GRAM, drop_unidentified, identify_language, train_language_model
 
 LABELLED = "lang string, text string"
 
@@ -50,6 +53,40 @@ def test_the_whole_text_decides(model):
     assert model.predict(f"{text_in('es', draw, 3000)} {text_in('nb', draw, 60_000)}".upper())[0] == "nb"
 
 
+def plain_language(model, text):
+    """Count hashed n-grams one by one, take the best family, and let its languages vote."""
+    spaced, counts = f" {' '.join(text.lower().split())} ", Counter()
+    for start in range(len(spaced)):
+        gram = 0
+        for character in spaced[start : start + LONGEST_GRAM]:
+            gram = (gram + ord(character)) * 0x9E3779B1 % 2**32
+            counts[gram >> 32 - FEATURE_BITS] += 1
+
+    def margins(weights):
+        return sum(count**0.5 * weights[bucket] for bucket, count in counts.items())
+
+    family = int(np.argmax(margins(model.family_weights)))
+    results = {lang: [] for lang in model.families[family]}
+    for (first, second), margin in zip(combinations(results, 2), margins(model.duel_weights[family])):
+        results[first].append(margin)
+        results[second].append(-margin)
+    return max(results, key=lambda lang: (sum(margin > 0 for margin in results[lang]), sum(results[lang]), lang))
+
+
+def test_mixed_and_very_long_texts_get_the_language_of_a_plain_vote(spark, model):
+    draw = random.Random(5)
+    texts = [" ".join(text_in(lang, draw, 2) for lang in draw.choices([*SYLLABLES], k=3)) for _ in range(200)]
+    docs = frame(spark, "text string", zip([*texts, text_in("pt", draw, 30_000)]))
+    found = {row["text"]: row["lang_pred"] for row in records(identify_language(docs, model))}
+    assert found == {text: plain_language(model, text) for text in found} and len(set(found.values())) > 4
+
+
+def test_ties_go_to_the_first_family_and_its_last_language(model):
+    duels = tuple(map(np.zeros_like, model.duel_weights))
+    undecided = replace(model, family_weights=np.zeros_like(model.family_weights), duel_weights=duels)
+    assert undecided.predict("any") == ("sv-FI", pytest.approx(1 / 9))
+
+
 def test_training_does_not_depend_on_row_order(spark, examples, model):
     again = train_language_model(frame(spark, LABELLED, examples[::-1], 2), examples=150)
     assert np.array_equal(again.family_weights, model.family_weights)

@@ -2,6 +2,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.support import frame, passed_through, prose, records, with_awkward_columns
@@ -64,6 +65,23 @@ def test_odd_rows_and_used_up_sources_under_any_partitioning(spark):
     assert Counter((row["text"], row["taken"]) for row in plan) == Counter((row["text"], row["taken"]) for row in again)
 
 
+def test_the_plan_equals_walking_through_each_source_in_key_order(spark):
+    def key(doc_id):
+        seeded = xxhash.xxh64_intdigest((7).to_bytes(4, "little"), 42)
+        return xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), seeded) >> 32, doc_id
+
+    rows = [(n, "ab"[n % 4 == 0], prose(n, n % 17)) for n in range(300)] + [(300, "c", prose(0, 150_000))]
+    budgets, expected = {"a": 700, "b": 1500, "c": 200_000}, Counter()
+    for source, left in budgets.items():
+        for doc_id, _, text in 3 * sorted((row for row in rows if row[1] == source), key=lambda row: key(row[0])):
+            taken = min(left, size_of(text))
+            expected[doc_id], left = expected[doc_id] + taken, left - taken
+
+    weights, total = frame(spark, WEIGHTS, budgets.items()), sum(budgets.values())
+    plan = plan_mix(frame(spark, DOCS, rows), weights, word_count(F.col("text")), total=total, seed=7)
+    assert dict(plan.select("doc_id", "taken").collect()) == expected
+
+
 def test_the_share_of_a_source_without_words_goes_to_the_others(spark):
     docs = frame(spark, DOCS, [(1, "a", prose(1, 50)), (2, "b", None), (3, "c", prose(2, 70))])
     plan = plan_mix(docs, jobs.rotating_weights(docs), word_count(F.col("text")))

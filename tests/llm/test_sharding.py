@@ -1,3 +1,5 @@
+import hashlib
+import struct
 import zlib
 from collections import Counter
 
@@ -22,6 +24,31 @@ def test_the_permutation_is_one_to_one_and_has_an_inverse(size, seed):
     assert sorted(positions) == list(permutation.inverse(positions)) == list(range(size))
 
 
+def plain_position(number, size, seed):
+    """Eight Feistel rounds with the SplitMix64 finaliser, on one Python integer."""
+    half = next(bits for bits in range(1, 33) if 4**bits >= size)
+    while True:
+        left, right = divmod(number, 2**half)
+        for key in struct.unpack("<8Q", hashlib.shake_128(str(seed).encode()).digest(64)):
+            mixed = right ^ key
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+                mixed = (mixed ^ mixed >> shift) * factor % 2**64
+            left, right = right, left ^ mixed % 2**half
+        if (number := right * 2**half + left) < size:
+            return number
+
+
+@pytest.mark.parametrize("size", [1, 4, 5, 1000, 10**15])
+def test_the_permutation_equals_a_plain_feistel_network(size):
+    numbers = range(min(size, 1000))
+    assert list(FeistelPermutation(size, 3).forward(numbers)) == [plain_position(n, size, 3) for n in numbers]
+
+
+def test_a_null_text_is_listed_like_an_empty_one(spark, tmp_path):
+    frame(spark, TEXTS, [(1, None), (2, "")]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert [(row.size, row.text_crc32) for row in jobs.shard_manifest(spark, str(tmp_path)).collect()] == [(1, 0)] * 2
+
+
 def test_the_permutation_scatters_neighbours_at_any_size():
     first, second = (FeistelPermutation(10**15, seed).forward(range(5000)) for seed in (0, 1))
     assert abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.05 and not (first == second).any()

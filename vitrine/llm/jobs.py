@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.alignment import align_tokens, score_links
+from vitrine.llm.chat import digest_chats, format_chats
 from vitrine.llm.decontamination import flag_contaminated
 from vitrine.llm.importance import importance_weights, resample
 from vitrine.llm.jaccard_join import jaccard_groups
@@ -96,10 +97,10 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place among eight shuffled shards of equal row counts, with its size and checksum.
 
-    The size is the text's UTF-8 bytes plus one separator. A null text has size 1 and no checksum.
+    The size is the text's UTF-8 bytes plus one separator. A null text counts as empty: size 1, checksum 0.
     """
     entries = corpus_table(spark, sf_dir, "documents").selectExpr(
-        "doc_id", "coalesce(octet_length(text), 0) + 1L AS size", "crc32(binary(text)) AS text_crc32"
+        "doc_id", "coalesce(octet_length(text), 0) + 1L AS size", "coalesce(crc32(binary(text)), 0) AS text_crc32"
     )
     return assign_shards(entries, SHARDS).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
@@ -123,6 +124,12 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def conversation_digests(spark: SparkSession, sf_dir: str, more_turns: DataFrame | None = None) -> DataFrame:
+    """Format every conversation, with those of `more_turns`, and digest what is read back from the output."""
+    turns = corpus_table(spark, sf_dir, "conversations").select("conv_id", "turn", "role", "text")
+    return digest_chats(format_chats(turns if more_turns is None else turns.unionByName(more_turns)))
+
+
 def token_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How each document's byte-level tokens line up with its pieces, and how usual those links are in the corpus."""
     a, b = (load_tokenizer(name, tokenizer_dir) for name in (BYTE_BPE, PIECE_BPE))

@@ -126,7 +126,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text_column: str
     """Add `lang_pred` and a confidence `score` from 0 to 1, which depend on nothing but the whole text.
 
     A text that is null or has no letter gets `und` and 0, as does every text if the model knows no
-    language. Rows are judged one by one, so repeated rows agree and an empty table stays empty.
+    language. Rows are judged one by one, so repeated rows agree and an empty table stays empty. Of tied
+    families the first wins. Within it, most duels won decide, then the sum of their margins, then the later
+    label. The added columns replace their namesakes.
     """
 
     @F.arrow_udf("lang string, score double")

@@ -38,7 +38,8 @@ def dedup_lines(
     `last_line` (from 0) and the `source_id` of the document in which its lines first stood. Runs from
     different sources may overlap. No row is dropped: a full copy that is long enough is left empty, and a
     null text stays null. Null ids come last. Rows equal in both id and text are one document and get the
-    same result. An empty table stays empty.
+    same result. An empty table stays empty. Very long texts take part with all their lines, and the added
+    columns replace their namesakes.
     """
     if min_chars < 1 or min_lines < 1:
         raise ValueError("min_chars and min_lines must be at least 1")

@@ -36,7 +36,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, size: Column, **settings) -> D
 
     Null is a source like any other. A source without a positive weight gives nothing, and weights of a
     source listed twice add up. A null or negative size counts as 0. Rows with equal or null ids are
-    separate documents, taken in the order of their content. An empty table gives an empty plan.
+    separate documents, taken in the order of their content. An empty table gives an empty plan. A very long
+    document is cut like any other where a budget ends in it. The added columns replace their namesakes.
     """
     plan = _planned(docs, weights, size, **settings)
     return unpacked(plan, **{name: F.col(name) for name in ("size", "source_size", "target", "taken")})

@@ -75,6 +75,7 @@ def assign_shards(docs: DataFrame, shards: int, *, seed: int = 0, id_column: str
     Shards differ by at most one row. The same rows and seed give the same places under any partitioning.
     Every row gets a place of its own: equal ids, as in a mix with repeats, are ordered by a hash of the
     whole row, and null ids come first. Other columns may hold anything; an empty table stays empty.
+    The added columns replace their namesakes.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -30,7 +30,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", ur
     The host is what follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased and any port
     kept. The path follows up to `?` or `#`. Both are empty for a null URL or one without `://`, which no
     rule fits. Every input row gives one output row, repeated or not. A rule with a null path fits every
-    path; one without a host or with an unknown verdict is an error. Either table may be empty.
+    path; one without a host or with an unknown verdict is an error. Either table may be empty. The added
+    columns replace their namesakes.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}")
