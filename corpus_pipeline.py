@@ -1,8 +1,8 @@
 """From raw documents to shuffled training shards, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of input tables.
-All but the last return the columns that they were given. Nulls, repeated rows and empty tables are
-treated as each stage's operator describes.
+All but the last return the columns that they were given, whatever those are called. Every stage reads texts
+of any length whole, and leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +17,26 @@ from vitrine.storage import Scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop texts that are not clearly in one."""
+    """Learn the languages from the documents' own labels, and drop texts that are not clearly in one.
+
+    Null and empty texts go. Repeated rows share their fate, and a tie between languages scores one half at most.
+    """
     return drop_unidentified(docs, train_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null ids lose ties, and of repeated rows one stays. Null and empty texts are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the `benchmark` table, even with other values in it."""
+    """Drop the documents that contain an item of the `benchmark` table, even with other values in it.
+
+    Each row is judged by its own text, so repeated rows agree. Null and empty texts stay.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -35,13 +44,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat each source to its weighted share of all words.
 
     A document appears once per epoch, under its own id. Where a budget ends inside one, `n_chars`
-    follows the shortened text.
+    follows the shortened text. Null and empty texts have no words and go; rows with equal ids are taken in
+    the order of their content.
     """
     return mix_documents(docs, rotating_weights(docs))
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats included, its own `shard` and `slot` in a reproducible shuffle."""
+    """Give every row, repeats included, its own `shard` and `slot` in a reproducible shuffle.
+
+    These replace columns of the same names. Rows with equal or null ids are ordered by their content.
+    """
     return assign_shards(docs, SHARDS)
 
 
