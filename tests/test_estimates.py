@@ -222,6 +222,31 @@ def test_links_in_a_crowded_block_equal_brute_force_although_strangers_sort_betw
     assert bag(linked) == bag((n, min(group), len(group), weights[n]) for n, group in groups.items())
 
 
+def test_no_pair_is_compared_twice_and_crowded_strangers_cost_only_their_neighbours(spark, monkeypatch):
+    compare, passes = linkage._compared, []
+
+    def recorded(pairs, fields):
+        passes.append([frozenset(row) for row in pairs.select("a.id", "b.id").collect()])
+        return compare(pairs, fields)
+
+    monkeypatch.setattr(linkage, "_compared", recorded)
+    chance = random.Random(8)
+
+    def strangers(count, *alike):
+        tails = (["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in "xy"] for _ in range(count))
+        return [(*alike[:2], f"{alike[2]} {x}", f"{alike[3]} {y}") for x, y in tails]
+
+    # Made-up records that share seven crowded blocks, and others that share seven small ones.
+    records = strangers(1000, "berg", "1950", "near", "carex") + strangers(40, "lind", "1890", "lake", "salix")
+    rows = table(spark, "id long, v string, w string, x string, y string", [(n, *r) for n, r in enumerate(records)])
+    fields = dict.fromkeys("vw", Field()) | dict.fromkeys("xy", Field(decisive=True))
+    assert link_records(rows, "id", fields).isEmpty()
+    neighbours, _, still_apart, _ = passes
+    compared = neighbours + still_apart
+    assert len(set(compared)) == len(compared) < 8 * len(records)
+    assert sum(min(pair) >= 1000 for pair in compared) == 40 * 39 // 2
+
+
 def test_dates_are_compared_as_dates(spark):
     others = {"1950-05-10": True, "1950-12-05": True, "1950-05": True, "1950": True, "1960-05-12": False, "195": False}
     rows = table(spark, "other string", others).withColumn("near", near_dates(F.lit("1950-05-12"), F.col("other")))

@@ -37,7 +37,7 @@ def similarity_clusters(df: DataFrame, column: str, threshold: int, mass: int =
         for bit in range((masses - 1).bit_length()):
             halves = members.withColumn("higher_bits", F.shiftright("mass", bit + 1))
             low, high = (halves.where(F.bit_get("mass", F.lit(bit)) == side) for side in (0, 1))
-            links.append(similar_across(low, high, "text", threshold, within="higher_bits").drop("score"))
+            links.append(similar_across(low, high, "text", threshold, within="higher_bits").select("a", "b"))
     links.append(similar_pairs(rest, "text", threshold).drop("score"))
     linked = connected_components(stack(pairs.toDF("a", "b") for pairs in links), "a", "b")
     labelled = df.join(linked.toDF(column, "cluster"), column, "left")

@@ -50,11 +50,15 @@ def similar_pairs(
 def similar_across(
     left: DataFrame, right: DataFrame, column: str, threshold: int, within: str | None = None
 ) -> DataFrame:
-    """All pairs of a `left` text `a` and a `right` text `b`, equal in `within`, that reach the threshold `score`."""
+    """All pairs of a `left` text `a` and a `right` text `b` that reach the threshold `score`.
+
+    With `within`, texts are paired only where that column is equal; it is returned as `group`.
+    """
     with Scratch(left.sparkSession, "similar") as scratch:
         probes, index = (scratch.save(_describe(side, column, within)) for side in (left, right))
         pairs = _search(probes, index, threshold, CROWDED, scratch)
-        return materialize(pairs.selectExpr("probe AS a", "indexed AS b", "score"), "pairs")
+        named = pairs.selectExpr(*(["group"] if within else []), "probe AS a", "indexed AS b", "score")
+        return materialize(named, "pairs")
 
 
 def best_matches(
