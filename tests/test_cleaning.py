@@ -198,7 +198,7 @@ def test_a_whole_batch_is_scored_like_its_pairs_across_word_boundaries(monkeypat
         for b in sizes
     ]
     first, second = (pa.array(side) for side in zip(*pairs, (None, "x"), ("x", None), (None, None)))
-    assert similarity.scores(first, second).to_pylist() == [*(textbook_score(*pair) for pair in pairs), None, None, None]
+    assert similarity.scores(first, second).to_pylist() == [textbook_score(*pair) for pair in pairs] + [None] * 3
 
 
 def test_merging_similar_texts(spark):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import made_tables
 from tests.support import bag, cleaned, in_order, raw_rows, table
+from vitrine.columns import computed_once
 from vitrine.jobs import estimates, holdings, quality
 from vitrine.learning import clues, linkage
 from vitrine.learning.linkage import Field, link_records, near_dates
@@ -247,6 +248,26 @@ def test_no_pair_is_compared_twice_and_crowded_strangers_cost_only_their_neighbo
     assert sum(min(pair) >= 1000 for pair in compared) == 40 * 39 // 2
 
 
+def test_blocking_finds_nine_in_ten_of_the_links_among_all_pairs_of_the_backlog(spark, data_dir, monkeypatch):
+    seen, fit = {}, linkage.fit
+
+    def watched(entries, key, fields):
+        seen.update(entries=entries.withColumnRenamed(key, "id").toArrow(), fields=fields)
+        return link_records(entries, key, fields)
+
+    monkeypatch.setattr(linkage, "fit", lambda *counts: seen.setdefault("model", fit(*counts)))
+    monkeypatch.setattr(estimates, "link_records", watched)
+    group = {row.row_id: row.group_row_id for row in estimates.link_backlog_duplicates(spark, data_dir).collect()}
+
+    entries, fields = spark.createDataFrame(seen["entries"]), seen["fields"]
+    a, b = (entries.select(F.struct("id", *fields).alias(side)) for side in "ab")
+    pairs = computed_once(linkage._compared(a.crossJoin(b).where("a.id < b.id"), fields), "pattern")
+    links = pairs.where(linkage._can_match(fields) & (seen["model"].log_odds(F.col("pattern")) >= F.log2(F.lit(9))))
+    found = [group.get(link.a, link.a) == group.get(link.b) for link in links.collect()]
+    print(f"{sum(found)} of {len(found)} links")
+    assert len(found) > 100 and mean(found) >= 0.9
+
+
 def test_dates_are_compared_as_dates(spark):
     others = {"1950-05-10": True, "1950-12-05": True, "1950-05": True, "1950": True, "1960-05-12": False, "195": False}
     rows = table(spark, "other string", others).withColumn("near", near_dates(F.lit("1950-05-12"), F.col("other")))

@@ -36,7 +36,8 @@ def test_a_specimen_counts_once_for_each_of_its_names_and_once_in_the_effort(spa
         ("c", "Poa annua", "47", *here),
         ("d", "Poa annua", "1947", "59° N", ""),
     ]
-    schema = "occurrenceID string, scientificName string, year string, verbatimLatitude string, verbatimLongitude string"
+    terms = ["occurrenceID", "scientificName", "year", "verbatimLatitude", "verbatimLongitude"]
+    schema = ", ".join(f"{term} string" for term in terms)
     assert bag(grid_counts(on_the_grid(table(spark, schema, published)))) == [
         ("", "59N 18E", 1940, 1, 2),
         ("Poa alpina", "59N 18E", 1940, 1, 2),

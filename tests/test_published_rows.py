@@ -90,14 +90,14 @@ def test_animal_fossils_are_folded_and_the_lowest_spelling_of_a_number_stays(pub
 
 def test_fish_lose_placeholders_and_zero_days_but_keep_repeats_and_images_without_a_file(published):
     fish = [("1", "UNKNOWN COUNTRY", ":Baltic :", "1988", "11", "00", "1990--"), ("1", "Peru", "Unkown"), ("NA",)]
-    columns, image = "catalog_number country water_body coll_year coll_month coll_day date_identified", "image_file_name"
+    columns = "catalog_number country water_body coll_year coll_month coll_day date_identified"
     assert published(
         zoology.FISH,
         "catalogNumber country waterBody eventDate dateIdentified",
         zoology_specimens=rows("fish", columns, *fish),
         zoology_images=[
-            *rows("fish", f"catalog_number {image}", (" 1", "a.jpg"), ("1", None), ("2", "orphan.jpg")),
-            *rows("herptiles", f"catalog_number {image}", ("1", "frog.jpg")),
+            *rows("fish", "catalog_number image_file_name", (" 1", "a.jpg"), ("1", None), ("2", "orphan.jpg")),
+            *rows("herptiles", "catalog_number image_file_name", ("1", "frog.jpg")),
         ],
     ) == (
         [("1", "", "Baltic", "1988-11", "1990"), ("1", "Peru", "", "", "")],

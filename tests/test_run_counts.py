@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, metered, table
-from vitrine import publish, register_step, step
+from vitrine import Recipe, publish, register_step, step
 from vitrine.datasets import COLLECTIONS
-from vitrine.plans.counting import RowCounter
+from vitrine.operators.counting import RowCounter
 from vitrine.plans.dataset import DatasetPlan
 from vitrine.plans.sharing import SharedSources
 from vitrine.plans.spec import DatasetSpec
@@ -91,6 +91,13 @@ def test_the_collections_share_their_common_exports_and_lookups(spark, small_dat
     assert [name for name in set(opened) if opened.count(name) > 1] == ["cryptogam_specimens"]
 
 
+def test_a_recipe_is_counted_in_the_one_pass_that_delivers_it(spark):
+    source, reads = metered(table(spark, "pin string", NUMBERS))
+    report = Recipe.parse(pins("a", step("drop_duplicate_rows", key="catalogNumber"))["occurrence"]).row_counts(source)
+    assert [row[2:] for row in bag(report)] == [(6, 6, 0), (6, 6, 0), (6, 4, 2), (4, 3, 1), (3, 3, 0)]
+    assert reads.value == len(NUMBERS)
+
+
 def test_tasks_that_run_twice_are_noticed_and_their_rows_counted_once(spark, caplog):
     counter = RowCounter("read", spark.range(1000, numPartitions=4))
     # A sort runs all tasks before it twice, first to sample their keys.

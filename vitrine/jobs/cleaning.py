@@ -212,8 +212,6 @@ SHEET_RECIPE = {
 
 def step_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the cleaned plant sheets, and report how many rows each step read, kept and dropped."""
-    recipe = Recipe.parse(SHEET_RECIPE)
-    sheets = read_table(spark, data_dir, "herbarium_sheets")
-    cleaned = recipe.apply(cleaning.null_markers(spread(sheets, ROW_ORDER))).drop(ROW_ORDER)
-    delivered = replace_parquet(cleaned, output_folder(spark, output_dir, "sheets"))
-    return recipe.row_counts(cleaning.null_markers(sheets), delivered)
+    sheets = cleaning.null_markers(spread(read_table(spark, data_dir, "herbarium_sheets"), ROW_ORDER))
+    folder = output_folder(spark, output_dir, "sheets")
+    return Recipe.parse(SHEET_RECIPE).row_counts(sheets, lambda rows: replace_parquet(rows.drop(ROW_ORDER), folder))

@@ -404,7 +404,8 @@ def _counted_steps() -> Iterator[str]:
 
     for name, named in _CRYPTOGAM_ROWS.items():
         kept = _filtered(_export("cryptogam_specimens", name), drop_blank=numbered("registreringsnummer_text"))
-        filed = f"{kept['drop_blank']} s LEFT JOIN cryptogam_catalog c ON s.katalog_id IS NOT DISTINCT FROM c.katalog_id"
+        entry = "s.katalog_id IS NOT DISTINCT FROM c.katalog_id"
+        filed = f"{kept['drop_blank']} s LEFT JOIN cryptogam_catalog c ON {entry}"
         yield from _steps(name, "occurrence", **kept, join_catalog=filed, join_names=f"({named})")
         sizes = {f"drop_{word}": f"contains(webbsoekvaeg1, '{word}') IS NOT TRUE" for word in ("tumme", "stor")}
         images = _filtered(_raw("cryptogam_images"), **sizes, drop_no_file="webbsoekvaeg1 IS NOT NULL")

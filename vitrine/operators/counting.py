@@ -49,13 +49,16 @@ class RowCounter:
 
     @cached_property
     def total(self) -> int:
+        return self.observed() or self._unobserved.count()
+
+    def observed(self) -> int | None:
+        """The count as the run has reported it, if that can be trusted."""
         metrics = self._metrics()
-        # A join with an empty side does not read the other, so no rows prove nothing.
-        if metrics.get("rows") and not metrics["repeats"]:
-            return metrics["rows"]
         if metrics.get("repeats"):
             log.warning("%d tasks of the step %s ran twice; counting its rows again", metrics["repeats"], self.name)
-        return self._unobserved.count()
+            return None
+        # A join with an empty side does not read the other, so no rows prove nothing.
+        return metrics.get("rows") or None
 
     def _metrics(self) -> dict[str, int]:
         """Empty if the optimizer has removed the step, or its metrics never arrive."""

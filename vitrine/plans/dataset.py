@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from vitrine.columns import ROW_ORDER, as_list, col, require, text_col
 from vitrine.functions.text import MARKERS
 from vitrine.operators.cleaning import blank_null_words, null_markers
+from vitrine.operators.counting import RowCounter
 from vitrine.operators.lookups import Lookup, keep_linked, lookup_chain
 from vitrine.operators.ordering import with_order
 from vitrine.operators.projection import empty_table, select_fields, text_schema
 from vitrine.operators.skew import spread
-from vitrine.plans.counting import RowCounter
 from vitrine.plans.recipe import SpecError
 from vitrine.plans.registry import Section
 from vitrine.plans.sharing import Chain, Cleaned, SharedSources, chain_of
@@ -101,8 +101,7 @@ class DatasetPlan:
 
     def cleaned(self, name: str) -> DataFrame:
         """A source after its last step."""
-        source, counted = self.spec.sources[name], self._counted
-        observable = all(step.definition.reads_all_rows for step in source.recipe.steps)
+        source = self.spec.sources[name]
 
         def follow(chain: Chain) -> Cleaned:
             return self._shared.get(chain, lambda: extend(chain)) if self._shared else extend(chain)
@@ -111,9 +110,9 @@ class DatasetPlan:
             link = chain[-1]
             so_far = follow(chain[:-1]) if link.apply else self._extracted(name, source)
             rows = link.apply(so_far.rows) if link.apply else so_far.rows
-            if not (counted and link.label):
+            if not (self._counted and link.label):
                 return replace(so_far, rows=rows)
-            counter = RowCounter(link.label, rows, observable)
+            counter = RowCounter(link.label, rows, source.recipe.reads_all_rows)
             return replace(so_far, rows=counter.rows, counters=(*so_far.counters, counter))
 
         if name not in self.opened:

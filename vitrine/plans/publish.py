@@ -13,10 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.columns import ROW_ORDER, data_columns, require
+from vitrine.operators.counting import StepCount, step_counts
 from vitrine.operators.ordering import order_of
 from vitrine.operators.projection import select_fields
 from vitrine.parallel import run_together
-from vitrine.plans.counting import StepCount, step_counts
 from vitrine.plans.dataset import DatasetPlan
 from vitrine.plans.recipe import SpecError
 from vitrine.plans.registry import Section
@@ -31,7 +31,7 @@ from vitrine.plans.spec import (
     TextTarget,
     dataset_name,
 )
-from vitrine.sinks.archive import ArchiveReport, check_archive_form, write_archive
+from vitrine.sinks.archive import MEDIA_KEY, ArchiveReport, check_archive_form, write_archive
 from vitrine.sinks.connections import Credentials
 from vitrine.sinks.database import DatabaseTable
 from vitrine.sinks.delimited import check_text_form, write_delimited
@@ -215,6 +215,8 @@ class _DatasetJob:
 
             def store_media() -> None:
                 outputs[MEDIA] = self._shared(MEDIA, scratch.save(plan.media(records)), scratch)
+                if self.spec.archive and MEDIA_KEY in outputs[MEDIA].rows.columns:
+                    outputs[MEDIA].census(MEDIA_KEY)
 
             first_rows = [partial(outputs[CORE].first_rows, CORE_KEY)] if self.spec.archive else []
             run_together(spark, [store_media, *first_rows])

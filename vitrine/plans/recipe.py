@@ -7,15 +7,16 @@ from __future__ import annotations
 
 import inspect
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass
 from itertools import accumulate
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from vitrine.operators.projection import rename_columns, select_fields, set_constants, stack
+from vitrine.operators.counting import RowCounter, step_counts
+from vitrine.operators.projection import rename_columns, select_fields, set_constants
 from vitrine.plans.registry import STEPS, Section, StepDefinition
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,10 @@ class Step:
         return df.transform(self.definition.function, **self.params)
 
 
+def _discard(df: DataFrame) -> None:
+    df.write.format("noop").mode("append").save()
+
+
 @dataclass(frozen=True)
 class Recipe:
     renames: Mapping[str, str]
@@ -65,8 +70,7 @@ class Recipe:
 
     def stages(self, df: DataFrame) -> list[DataFrame]:
         """The table before the first step and after each one."""
-        prepared = set_constants(rename_columns(df, self.renames), self.constants)
-        return list(accumulate(self.steps, lambda table, step: step.apply(table), initial=prepared))
+        return list(accumulate(self.steps, lambda table, step: step.apply(table), initial=self._prepared(df)))
 
     def clean(self, df: DataFrame) -> DataFrame:
         """The table after the last step, with all its columns."""
@@ -76,32 +80,35 @@ class Recipe:
         """The cleaned table, cut down to the output fields."""
         return select_fields(self.clean(df), self.fields)
 
-    def row_counts(self, df: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
-        """How many rows the read and each step take in, keep and drop.
+    @property
+    def reads_all_rows(self) -> bool:
+        return all(step.definition.reads_all_rows for step in self.steps)
+
+    def row_counts(self, df: DataFrame, deliver: Callable[[DataFrame], object] = _discard) -> DataFrame:
+        """Run the recipe, and say how many rows the read and each step took in, kept and dropped.
 
-        Only steps that can change the number of rows are counted, each reading just the columns that
-        decide it, so this works without a run; a publishing run counts its rows as they pass.
-        If the cleaned table has been stored, pass it as `delivered` and it is counted instead.
+        `deliver` must write the whole cleaned table. The rows are counted as they pass on their way there.
         """
-        stages = self.stages(df)
-        changing = [0, *(n for n, step in enumerate(self.steps, 1) if not step.definition.keeps_rows)]
-        if delivered is not None:
-            stages[changing[-1]] = delivered
-        counts = stack(stages[n].agg(F.count("*").alias(f"after_{n}")) for n in changing)
+        counters = [RowCounter("read", self._prepared(df), self.reads_all_rows)]
+        rows = counters[0].rows
+        for step in self.steps:
+            rows = step.apply(rows)
+            if step.definition.keeps_rows:
+                counters.append(counters[-1])
+            else:
+                counters.append(RowCounter(step.label, rows, self.reads_all_rows))
+                rows = counters[-1].rows
+        deliver(select_fields(rows, self.fields))
 
-        kept = [F.max(f"after_{max(n for n in changing if n <= at)}") for at in range(len(stages))]
         labels = ["read", *(step.label for step in self.steps)]
-        lines = [
-            F.struct(
-                F.lit(number).alias("step_no"),
-                F.lit(label).alias("step_name"),
-                before.alias("rows_in"),
-                after.alias("rows_out"),
-                (before - after).alias("rows_dropped"),
-            )
-            for number, (label, before, after) in enumerate(zip(labels, [kept[0], *kept], kept), 1)
-        ]
-        return counts.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+        counts = step_counts(zip(labels, (counter.total for counter in counters)))
+        lines = pa.Table.from_pylist([asdict(count) | {"number": n} for n, count in enumerate(counts, 1)])
+        return df.sparkSession.createDataFrame(lines).selectExpr(
+            "int(number) AS step_no", "name AS step_name", "rows_in", "rows_out", "rows_in - rows_out AS rows_dropped"
+        )
+
+    def _prepared(self, df: DataFrame) -> DataFrame:
+        return set_constants(rename_columns(df, self.renames), self.constants)
 
 
 def _check_params(name: str, params: Mapping[str, Any]) -> None:

@@ -18,8 +18,8 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from vitrine.operators.counting import RowCounter
 from vitrine.operators.projection import rename_columns, set_constants
-from vitrine.plans.counting import RowCounter
 from vitrine.plans.recipe import Step
 from vitrine.plans.spec import DatasetSpec, Source
 from vitrine.storage import Scratch

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine.columns import Names, as_list, col, pick, quoted
+from vitrine.operators.counting import RowCounter
 from vitrine.operators.ordering import keep_first
 from vitrine.operators.projection import empty_table, stack
 from vitrine.operators.skew import fits_broadcast, input_bytes, narrowed_to
@@ -87,8 +88,9 @@ class AppendTable:
         """The stored rows and, unless they are tagged, their number."""
         with nullcontext(self._staging) if self._staging else Scratch(self.spark, "_draft", self.name) as scratch:
             draft = f"{scratch.path}/rows"
-            self._write(self._conform(rows), draft)
-            count = None if tag else self._scan(draft).count()
+            counter = RowCounter("commit", self._conform(rows), observed=not tag)
+            self._write(counter.rows, draft)
+            count = None if tag else counter.observed() or self._scan(draft).count()
             if count == 0:
                 return self._scan(), 0
             if self._before_commit:

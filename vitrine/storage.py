@@ -63,7 +63,7 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
 
     def _locate(self, path: str):
         located = self._path(path)
