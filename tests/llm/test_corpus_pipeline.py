@@ -66,6 +66,6 @@ def test_an_empty_table_stays_empty(spark, small_data_dir, name, stage):
 
 @pytest.mark.parametrize(("number", "kept"), [(1, 3), (2, 4), (3, 1), (4, 4)])
 def test_later_stages_cope_with_null_and_empty_texts(spark, small_data_dir, number, kept):
-    rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (2, "", "en", "a", 0), (None, "two words", "en", "a", 9)]
+    rows = [(1, None, None, None, None), *[(2, "", "en", "a", 0)] * 2, (None, "two words", "en", "a", 9)]
     _, stage = corpus_pipeline.STAGES[number]
     assert stage(spark, frame(spark, DOCUMENTS, rows), small_data_dir).count() == kept

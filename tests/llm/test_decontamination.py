@@ -118,7 +118,8 @@ def test_randomly_refilled_items_are_judged_as_a_plain_template_matcher_judges_t
     originals = list(map(draw, templates))
     cases = [(n, draw(kinds)) for n, kinds in enumerate(templates) for _ in range(12)]
     expected = [
-        n if consistent(templates[n], originals[n], now) or half_verbatim(originals[n], now) else None for n, now in cases
+        n if consistent(templates[n], originals[n], now) or half_verbatim(originals[n], now) else None
+        for n, now in cases
     ]
     items = frame(spark, ITEMS, [(n, written(n, was)) for n, was in enumerate(originals)])
     docs = frame(spark, TEXTS, [(doc_id, written(*case)) for doc_id, case in enumerate(cases)])

@@ -37,7 +37,8 @@ def plain_weights(texts, target, longest=1, buckets=10_000):
     s, t = (Counter(bucket for text in side for bucket in features(text)) for side in (texts, target))
     in_s, in_t = s.total() + buckets, t.total() + buckets
     gain = {b: math.floor(1000 * math.log((t[b] + 1) * in_s / ((s[b] + 1) * in_t))) for b in s}
-    return [(len(words(text)), len(own := features(text)), sum(map(gain.get, own)) // (len(own) or 1)) for text in texts]
+    described = zip(map(words, texts), map(features, texts))
+    return [(len(found), len(own), sum(map(gain.get, own)) // (len(own) or 1)) for found, own in described]
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,13 @@ import pytest
 from tests.llm.support import frame, passed_through, records, with_awkward_columns
 from tests.support import raw_rows
 from vitrine.llm import jobs
-from vitrine.llm.language_id import FEATURE_BITS, LONGEST_GRAM, drop_unidentified, identify_language, train_language_model
+from vitrine.llm.language_id import (
+    FEATURE_BITS,
+    LONGEST_GRAM,
+    drop_unidentified,
+    identify_language,
+    train_language_model,
+)
 
 LABELLED = "lang string, text string"
 

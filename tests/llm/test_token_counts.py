@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tests.llm.support import TEXTS, frame, passed_through, prose, records, with_awkward_columns
 from tests.llm.tokenizer_support import ODD_TEXTS, byte_ids, byte_library, own, piece_library, tricky_texts
 from tests.support import plan_of, raw_rows
-from vitrine.llm import jobs, tokenization
+from vitrine.llm import id_table, jobs
 from vitrine.llm.jobs import BYTE_BPE, PIECE_BPE
 from vitrine.llm.token_counts import count_tokens
 from vitrine.llm.tokenization import ByteLevelTokenizer, load_tokenizer
@@ -47,12 +47,16 @@ def test_only_pre_tokens_that_are_not_whole_are_merged_and_each_only_once(monkey
     assert merged == [" zorblax"]
 
 
-def test_merged_pre_tokens_are_forgotten_when_their_memory_is_full(monkeypatch):
-    monkeypatch.setattr(tokenization, "MEMORY_BYTES", 5000)
+def test_a_crowded_table_changes_no_id_and_still_spares_whole_tokens_the_merging(monkeypatch):
+    monkeypatch.setattr(id_table, "SLOT_BITS", 13)
     tokenizer = copy.copy(own(BYTE_BPE))
-    for text in (prose(seed, 20) for seed in range(12)):
+    for text in (prose(seed % 3, 300) for seed in range(6)):
         assert tokenizer.encode(batch([text])).to_pylist() == [byte_ids(text)]
-        assert len(tokenizer._known) <= len(tokenizer.whole) + 40
+
+    words = [word for word in tokenizer.whole.to_pylist() if word.isascii() and word[1:].isalpha() and word[0] == " "]
+    merge, merged = tokenizer.merge, []
+    tokenizer.merge = lambda rest: merged.extend(rest) or merge(rest)
+    assert tokenizer.count(batch(["".join(words)])).tolist() == [len(words)] and not merged
 
 
 def test_a_vocabulary_string_that_merges_otherwise_is_not_taken_for_whole():
@@ -61,7 +65,7 @@ def test_a_vocabulary_string_that_merges_otherwise_is_not_taken_for_whole():
     library = Tokenizer(models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     tokenizer = ByteLevelTokenizer(library.to_str().encode())
-    assert list(tokenizer.whole) == ["a", "b", "c", "bc", "ab"]
+    assert tokenizer.whole.to_pylist() == ["a", "b", "c", "bc", "ab"]
     assert tokenizer.count(batch(["abc", "ab"])).tolist() == [len(library.encode("abc").ids), 1] == [2, 1]
 
     lowering = json.loads(library.to_str()) | {"normalizer": {"type": "Lowercase"}}

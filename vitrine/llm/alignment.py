@@ -56,14 +56,15 @@ def align_tokens(
     side in several lanes. Rows are independent, so repeated ones agree, and an empty table stays empty. The
     added columns replace their namesakes, and all others pass through.
     """
-    names = list(columns)
+    ids = range(max(len(a.token_bytes), len(b.token_bytes)))
+    numerals = pa.array((f"{number}{sign}" for number in ids for sign in _SIGNS), pa.large_string())
+    # As large as the vocabularies. A worker keeps it, and what its tokenizers have learnt, from task to task.
+    names, shared = list(columns), docs.sparkSession.sparkContext.broadcast((a, b, numerals))
 
     @F.arrow_udf(", ".join(f"{name} {COLUMNS[name]}" for name in names))
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids = range(max(len(a.token_bytes), len(b.token_bytes)))
-        numerals = pa.array((f"{number}{sign}" for number in ids for sign in _SIGNS), pa.large_string())
         for texts in in_chunks(batches):
-            aligned = _AlignedBatch(texts, a, b, numerals)
+            aligned = _AlignedBatch(texts, *shared.value)
             yield pa.StructArray.from_arrays([getattr(aligned, name)() for name in names], names)
 
     # The flag stops the optimizer from aligning again for each column.
@@ -168,8 +169,7 @@ class _AlignedBatch:
         borders = self._a.offsets.to_numpy() + self._b.offsets.to_numpy()
         for sign, ends in enumerate([a_cut + b_from, a_cut + b_cut, borders[borders > 0]], 1):
             entries[ends - 1] += sign - entries[ends - 1] % len(_SIGNS)
-        content, offsets = content_of(self._numerals.take(entries))
-        return pa.LargeStringArray.from_buffers(len(self._a), pa.py_buffer(offsets[borders]), pa.py_buffer(content))
+        return _joined(self._numerals.take(entries), borders)
 
     def links(self) -> pa.Array:
         ids = self._a.values.to_numpy(), self._b.values.to_numpy()
@@ -183,14 +183,20 @@ def _lists(offsets: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def _joined(pieces: pa.Array, borders: np.ndarray) -> pa.Array:
+    """The pieces between each two borders as one value, without copying them."""
+    content, offsets = content_of(pieces)
+    return pa.Array.from_buffers(pieces.type, len(borders) - 1, [None, *map(pa.py_buffer, (offsets[borders], content))])
+
+
 def _spells(tokenizer: Tokenizer, ids: pa.LargeListArray, texts: pa.LargeStringArray) -> np.ndarray:
-    tokens = pa.LargeListArray.from_arrays(ids.offsets, tokenizer.token_bytes.take(ids.values))
-    joined = pc.binary_join(tokens, pa.scalar(b"", pa.large_binary()))
-    return pc.equal(joined, texts.cast(pa.large_binary())).to_numpy(zero_copy_only=False)
+    spelled = _joined(tokenizer.token_bytes.take(ids.values), ids.offsets.to_numpy())
+    return pc.equal(spelled, texts.cast(spelled.type)).to_numpy(zero_copy_only=False)
 
 
 def _emptied_unless(keep: np.ndarray, ids: pa.LargeListArray) -> pa.ListArray:
-    return _lists(offsets_of(ids.value_lengths().to_numpy() * keep), ids.filter(keep).flatten())
+    remaining = ids if keep.all() else ids.filter(keep)
+    return _lists(offsets_of(ids.value_lengths().to_numpy() * keep), remaining.values)
 
 
 def _token_ends(tokenizer: Tokenizer, ids: pa.ListArray) -> np.ndarray:

@@ -86,8 +86,8 @@ def find_leaks(
 
 def unusable_items(benchmark: DataFrame, shortest_sentence: int = 3) -> DataFrame:
     """The `item_id` and number of `words` of the items that are too short for `find_leaks` to look for."""
-    sized = read_as_template(benchmark.select("item_id", "text").fillna("", "text")).withColumn("words", F.size(_words()))
-    return sized.where(F.col("words") < shortest_sentence).select("item_id", "words").distinct()
+    items = read_as_template(benchmark.select("item_id", "text").fillna("", "text"))
+    return items.select("item_id", F.size(_words()).alias("words")).where(F.col("words") < shortest_sentence).distinct()
 
 
 def flag_contaminated(

@@ -46,7 +46,8 @@ def scan_licenses(
     scan = let(
         let(text, lambda lowered: _outline(lowered, sentences)),
         lambda outline: F.struct(
-            F.regexp_extract_all(outline, F.lit("<(.*?)>")).alias("names"), _matched_rules(outline, rules).alias("found")
+            F.regexp_extract_all(outline, F.lit("<(.*?)>")).alias("names"),
+            _matched_rules(outline, rules).alias("found"),
         ),
     )
     # Behind a generator the scan runs once, however many columns and later filters refer to it.

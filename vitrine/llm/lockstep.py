@@ -14,9 +14,11 @@ from vitrine.parallel import ship_with_tasks
 ship_with_tasks(__name__)
 
 # A document of more A tokens gets further lanes, so that the batch does not wait for it step by step.
-LANE_TOKENS = 512
+LANE_TOKENS = 256
 # So many neighbouring tokens are tried as the start of each further lane.
 _LANE_TRIES = 16
+# Up to this many links for each token are listed one by one.
+_LINKS_PER_TOKEN = 4
 
 _A_FROM, _B_FROM, _A_AT, _B_AT, _A_STOP = range(5)
 
@@ -59,36 +61,40 @@ def merge_in_lockstep(a_ends: np.ndarray, b_ends: np.ndarray, documents: np.ndar
 
 def _lane_starts(a_ends: np.ndarray, b_ends: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """The A tokens at which lanes start, and the end of the last. A lane can start only where a B token does."""
-    place = _places(np.diff(documents))
-    tried = np.flatnonzero((place >= LANE_TOKENS) & (place % LANE_TOKENS < _LANE_TRIES))
-    begins = a_ends[tried - 1]
-    return np.union1d(documents, tried[b_ends[np.searchsorted(b_ends, begins)] == begins])
+    further = np.diff(documents) // LANE_TOKENS
+    marks = np.repeat(documents[:-1], further) + (_places(further) + 1) * LANE_TOKENS
+    tried = np.minimum(marks[:, None] + np.arange(_LANE_TRIES), len(a_ends))
+    shared = b_ends[np.searchsorted(b_ends, a_ends[tried - 1])] == a_ends[tried - 1]
+    return np.union1d(documents, tried[shared & (shared.cumsum(axis=1) == 1)])
 
 
 def linked_ids(groups: Groups, a_ids: np.ndarray, b_ids: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each distinct document, A id and B id that the groups link, in that order, and how many times.
 
-    `document` says where each group lies. Equal ids of a group are counted before they are paired, so a long
-    run on which the tokenizers never agree costs as little as a short one.
+    `document` says where each group lies. If groups are large, as on a long run where the tokenizers never agree,
+    their equal ids are counted before they are paired.
     """
-    a_group, a_id, a_times = _distinct_ids(a_ids, groups.a_cut - groups.a_from)
-    b_group, b_id, b_times = _distinct_ids(b_ids, groups.b_cut - groups.b_from)
-    b_entries = np.bincount(b_group, minlength=len(document))
-    partners = b_entries[a_group]
-    a = np.repeat(np.arange(len(a_group)), partners)
-    b = offsets_of(b_entries)[a_group][a] + _places(partners)
-
-    shape = [int(values.max(initial=0)) + 1 for values in (document, a_id, b_id)]
-    keys = np.ravel_multi_index((document[a_group][a], a_id[a], b_id[b]), shape)
-    order = np.argsort(keys)
-    keys, times = keys[order], (a_times[a] * b_times[b])[order]
-    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-    return *np.unravel_index(keys[firsts], shape), np.add.reduceat(times, firsts)
-
-
-def _distinct_ids(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    a_sizes, b_sizes = (np.diff(cuts, prepend=0) for cuts in (groups.a_cut, groups.b_cut))
+    if counted := a_sizes @ b_sizes > _LINKS_PER_TOKEN * len(a_ids):
+        (a_ids, a_sizes, a_times), (b_ids, b_sizes, b_times) = _distinct(a_ids, a_sizes), _distinct(b_ids, b_sizes)
+    partners = np.repeat(b_sizes, a_sizes)
+    b = np.repeat(np.repeat(offsets_of(b_sizes)[:-1], a_sizes) - offsets_of(partners)[:-1], partners)
+    b += np.arange(len(b))
+
+    bits = int(max(a_ids.max(initial=0), b_ids.max(initial=0))).bit_length()
+    keys = np.repeat((np.repeat(document << bits, a_sizes) | a_ids) << bits, partners) | b_ids[b]
+    if counted:
+        keys, which = np.unique(keys, return_inverse=True)
+        np.add.at(times := np.zeros(len(keys), np.int64), which, np.repeat(a_times, partners) * b_times[b])
+    else:
+        keys, times = np.unique(keys, return_counts=True)
+    return keys >> 2 * bits, keys >> bits & (1 << bits) - 1, keys & (1 << bits) - 1, times
+
+
+def _distinct(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids of each group, how many that has, and how often each occurs."""
     keys, times = np.unique(np.repeat(np.arange(len(sizes)) << 32, sizes) | ids, return_counts=True)
-    return keys >> 32, keys & 0xFFFFFFFF, times
+    return keys & 0xFFFFFFFF, np.bincount(keys >> 32), times
 
 
 def _places(sizes: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ Pre-tokens that are proven to be one token count as one, and only the rest is me
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.columns import col
@@ -24,9 +24,12 @@ def token_count(text: Column, tokenizer: Tokenizer, special_tokens: bool = True)
 
     The string of a special token is that one token, or plain text if `special_tokens` is off.
     """
+    # As large as the vocabulary. A worker keeps it, and what it has learnt, from task to task.
+    shared = SparkSession.active().sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = shared.value
         for texts in in_chunks(batches):
             if special_tokens and tokenizer.special_strings:
                 stretches = between_special_strings(texts, tokenizer)

@@ -2,9 +2,9 @@
 
 When a tokenizer is loaded, every vocabulary string is encoded alone by its library. Those that come out as one token
 are proven whole, and a pre-token equal to one of them needs no merging. Only the others are merged,
-and a task remembers a bounded number of their results. Ids and counts equal those of the library.
+and a worker remembers a bounded number of their results. Ids and counts equal those of the library.
 
-A tokenizer travels with its tasks, so its file is needed only where the job is started.
+A tokenizer is broadcast, so its file is needed only where the job is started.
 """
 
 import json
@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
+from vitrine.llm.id_table import IdTable
 from vitrine.llm.pair_merging import PairMerger
-from vitrine.llm.pre_tokens import ByteLevelSplitter, content_of, split_before_spaces, with_leading_space
+from vitrine.llm.pre_tokens import ByteLevelSplitter, content_of, offsets_of, split_before_spaces, with_leading_space
 from vitrine.parallel import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,10 +30,6 @@ ship_with_tasks(__name__)
 # Longer pre-tokens are too rare to fill a matrix, and are merged one by one by the library.
 LONGEST_IN_BULK = 20
 
-# About this much memory holds merged pre-tokens, of which Python needs this much for each beside its text.
-MEMORY_BYTES, _BYTES_PER_ENTRY = 96 << 20, 130
-
-_ID_BYTES = 4
 _ID_LISTS = pa.large_list(pa.int32())
 _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -43,7 +40,7 @@ _SPELL_BYTES = {byte: character for character, byte in _READ_BYTES.items()}
 
 
 class Tokenizer(ABC):
-    """`token_bytes` holds what each id stands for, and `whole` maps the strings proven whole to their packed id."""
+    """`token_bytes` holds what each id stands for, and `whole` the strings proven to be one token."""
 
     # Whether encoding puts a space before the text, and the strings that stand for special tokens.
     adds_space = False
@@ -54,14 +51,23 @@ class Tokenizer(ABC):
         self.token_sizes = pc.binary_length(self.token_bytes).to_numpy()
         strings = [text for token in token_bytes if (text := token.decode(errors="ignore")).encode() == token]
         strings = [text for text in strings if text.startswith(" ") or not self.adds_space]
-        alone = zip(strings, self.by_library(strings))
-        self.whole = {text: np.int32(ids[0]).tobytes() for text, ids in alone if len(ids) == 1}
-        self._known, self._room = {}, 0
+        alone = pa.array(self.by_library(strings), _ID_LISTS)
+        proven = pc.equal(alone.value_lengths(), 1)
+        self.whole, self._whole_ids = pa.array(strings, pa.large_string()).filter(proven), alone.filter(proven)
 
     def __getstate__(self) -> dict:
-        """The library's own objects are left behind, and rebuilt where they are needed."""
-        rebuilt = {name for name, member in vars(type(self)).items() if isinstance(member, cached_property)}
-        return {name: value for name, value in vars(self).items() if name not in rebuilt} | {"_known": {}, "_room": 0}
+        """The table and the library's own objects are left behind, and rebuilt where they are needed."""
+        rebuilt = {name for name in vars(self) if isinstance(getattr(type(self), name, None), cached_property)}
+        return {name: value for name, value in vars(self).items() if name not in rebuilt}
+
+    @cached_property
+    def _table(self) -> IdTable:
+        return IdTable(self.whole, self._whole_ids)
+
+    @cached_property
+    def _whole_without_slot(self) -> tuple[pa.LargeStringArray, pa.LargeListArray]:
+        left_out = self._table.find(self.whole)[0] == 0
+        return self.whole.filter(left_out), self._whole_ids.filter(left_out)
 
     @abstractmethod
     def pre_tokens(self, texts: pa.LargeStringArray) -> pa.LargeListArray:
@@ -81,27 +87,29 @@ class Tokenizer(ABC):
     def encode(self, texts: pa.LargeStringArray) -> pa.LargeListArray:
         """The ids of each text. Special strings are plain text."""
         pre_tokens = self.pre_tokens(texts)
-        distinct = pre_tokens.values.dictionary_encode()
-        ids, offsets = content_of(self._packed_ids(distinct.dictionary).take(distinct.indices))
-        return pa.LargeListArray.from_arrays(offsets[pre_tokens.offsets] // _ID_BYTES, ids.view(np.int32))
+        sizes, known_ids = self._table.find(pre_tokens.values)
+        unknown = sizes == 0
+        rest = pre_tokens.values.filter(unknown).dictionary_encode()
+        new_ids = self._learn(rest.dictionary).take(rest.indices)
+
+        sizes[unknown] = new_ids.value_lengths().to_numpy()
+        ids, new = np.empty(sizes.sum(), np.int32), np.repeat(unknown, sizes)
+        ids[new], ids[~new] = new_ids.values.to_numpy(), known_ids
+        return pa.LargeListArray.from_arrays(offsets_of(sizes)[pre_tokens.offsets], ids)
 
-    def _packed_ids(self, pre_tokens: pa.LargeStringArray) -> pa.LargeBinaryArray:
-        """Look up the pre-tokens that are whole or remembered, and merge only the rest."""
-        if self._room <= 0:
-            self._known, self._room = dict(self.whole), MEMORY_BYTES
-        strings = pre_tokens.to_numpy(zero_copy_only=False)
-        found = pa.array(list(map(self._known.get, strings)), pa.large_binary())
-        missing = found.is_null().to_numpy(zero_copy_only=False)
-        rest = pre_tokens.filter(missing)
-        merged = _packed(self.merge(rest))
-        self._known.update(zip(strings[missing], merged.to_numpy(zero_copy_only=False)))
-        self._room -= rest.nbytes + merged.nbytes + _BYTES_PER_ENTRY * len(rest)
-        return pc.replace_with_mask(found, missing, merged)
+    def _learn(self, pre_tokens: pa.LargeStringArray) -> pa.LargeListArray:
+        """The ids of distinct pre-tokens that the table lacks. Only those that are not whole are merged."""
+        whole, whole_ids = self._whole_without_slot
+        entry = pc.index_in(pre_tokens, whole)
+        rest = entry.is_null().to_numpy(zero_copy_only=False)
+        ids = _interleaved(rest, self.merge(pre_tokens.filter(rest)), whole_ids.take(entry.drop_null()))
+        self._table.remember(pre_tokens, ids)
+        return ids
 
 
-def _packed(ids: pa.LargeListArray) -> pa.LargeBinaryArray:
-    buffers = map(pa.py_buffer, (ids.offsets.to_numpy() * _ID_BYTES, ids.values.to_numpy()))
-    return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, *buffers])
+def _interleaved(from_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    places = np.where(from_first, np.cumsum(from_first), np.cumsum(~from_first) + len(first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
 
 
 class ByteLevelTokenizer(Tokenizer):
@@ -142,8 +150,8 @@ class ByteLevelTokenizer(Tokenizer):
     def merge(self, pre_tokens: pa.LargeStringArray) -> pa.LargeListArray:
         long = pc.binary_length(pre_tokens).to_numpy() > LONGEST_IN_BULK
         content, offsets = content_of(pre_tokens.filter(~long))
-        merged = [self._merger(self._byte_ids[content], offsets), super().merge(pre_tokens.filter(long))]
-        return pa.concat_arrays(merged).take(np.where(long, np.cumsum(long) + len(merged[0]), np.cumsum(~long)) - 1)
+        in_bulk = self._merger(self._byte_ids[content], offsets)
+        return _interleaved(long, super().merge(pre_tokens.filter(long)), in_bulk)
 
 
 class PieceTokenizer(Tokenizer):
