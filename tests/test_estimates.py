@@ -264,7 +264,6 @@ def test_blocking_finds_nine_in_ten_of_the_links_among_all_pairs_of_the_backlog(
     pairs = computed_once(linkage._compared(a.crossJoin(b).where("a.id < b.id"), fields), "pattern")
     links = pairs.where(linkage._can_match(fields) & (seen["model"].log_odds(F.col("pattern")) >= F.log2(F.lit(9))))
     found = [group.get(link.a, link.a) == group.get(link.b) for link in links.collect()]
-    print(f"{sum(found)} of {len(found)} links")
     assert len(found) > 100 and mean(found) >= 0.9
 
 

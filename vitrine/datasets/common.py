@@ -43,6 +43,8 @@ def targets(dataset: str, output: str, fields: str = "", keyed_table: bool = Tru
         "tablePath": f"{dataset}/tables/{output}",
         "write_to_dwca": output == "occurrence",
         "dwcaPath": f"{dataset}/{dataset}.zip",
+        # Portals fetch one ZIP file, so make it even on storage that cannot join the pieces of several tasks.
+        "one_writer": True,
     }
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from vitrine.columns import ROW_ORDER, assign, col, data_columns, quoted, text_columns
 from vitrine.operators.projection import select_fields
 from vitrine.session import in_session, side_session
-from vitrine.sinks.splice import require_splicing, splice
+from vitrine.sinks.splice import can_splice, require_splicing, splice
 from vitrine.sinks.transaction import Transaction, stage_parquet, within
 from vitrine.sources.delimited import QUOTING, read_delimited
 from vitrine.sources.encodings import STANDARD_CHARSETS, charset
@@ -103,7 +103,7 @@ def write_delimited(
 
         folder = f"{staging.path}/parts"
         if single_file:
-            staging.replace_by_file(_write_one_file(df, folder, delimiter, encoding, one_writer))
+            staging.replace_by_file(_write_one_file(df, folder, delimiter, encoding))
         else:
             csv_writer(df, delimiter, encoding).csv(folder, header=True)
             staging.replace_by_folder(folder)
@@ -122,10 +122,10 @@ def _lowest_lacking(text: Column, encoding: str) -> Column:
     return F.when(is_lost(text), F.ascii(F.array_min(F.filter(F.array_distinct(F.split(text, "")), is_lost))))
 
 
-def _write_one_file(df: DataFrame, folder: str, delimiter: str, encoding: str, one_writer: bool) -> str:
+def _write_one_file(df: DataFrame, folder: str, delimiter: str, encoding: str) -> str:
     spark, files = df.sparkSession, Files(df.sparkSession)
     order = ROW_ORDER if ROW_ORDER in df.columns else F.lit("any")
-    if one_writer:
+    if not can_splice(spark, folder):
         csv_writer(df.repartition(1).sortWithinPartitions(order), delimiter, encoding).csv(folder, header=True)
         return files.part_files(folder)[0].path
     body = _AFTER_THE_MARK.get(charset(encoding), encoding)
