@@ -294,7 +294,8 @@ def export_archive_volumes(
     """Archive the vascular plants both as one ZIP file and as volumes, and read each ZIP file back by itself.
 
     Volumes suit portals and storage that limit the size of a file: each is a complete archive, and holds all
-    media of its occurrences. Returns every record of either `archive_form` with its `volume_no`.
+    media of its occurrences. Returns every record of either `archive_form` with its `volume_no`; the
+    `identifier` of an occurrence is empty.
     """
     plants = herbarium.VASCULAR_PLANTS
     divided = _archive_only(plants, dwca_volumes=volumes, dwcaPath=f"{plants['dataset']}/volumes")
@@ -303,7 +304,7 @@ def export_archive_volumes(
     tables = {form: stack_named(read_archive(spark, done.archive.location), "row_type") for form, done in forms}
     records = stack_named(tables, "archive_form").to(text_schema(["archive_form", "volume", *shown]))
     number = F.coalesce(F.regexp_substr("volume", F.lit(r"\d+")).cast("int"), F.lit(1))
-    return records.select("archive_form", number.alias("volume_no"), *shown)
+    return records.select("archive_form", number.alias("volume_no"), *shown).fillna("", "identifier")
 
 
 def occurrence_index(
