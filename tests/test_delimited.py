@@ -287,3 +287,11 @@ def test_a_file_with_one_record_per_line_is_checked_and_read_in_splits(spark, ex
     expected = [(*(cell or None for cell in [*cells, "", ""][:3]), n) for n, cells in records if n not in (7, 250)]
     assert sorted(map(tuple, rows.collect()), key=lambda row: row[-1]) == expected
     assert data_columns(rows) == [*"åbc"] and in_order(rows, "c") == [row[2] for row in expected]
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-16"])
+def test_files_that_are_forced_into_one_task_fail_instead_of_being_misread(spark, export, monkeypatch, encoding):
+    monkeypatch.setattr("vitrine.sources.scans.side_session", lambda session, settings: session)
+    paths = [export("n\n1\n", name, encoding) for name in ("a.csv", "b.csv")]
+    with overridden(spark, {"spark.sql.files.minPartitionNum": "1"}), pytest.raises(Exception, match="can be changed"):
+        read_delimited(spark, paths, encoding=encoding)

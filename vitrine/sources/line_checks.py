@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.text import literal_pattern
 from vitrine.sources.csv_checks import Dialect, FileCheck, Findings
 from vitrine.sources.encodings import charset
-from vitrine.sources.scans import ROW_IN_TASK, plain_path
+from vitrine.sources.scans import ROW_IN_TASK, SCANS_ARE_MIXED, plain_path
 from vitrine.storage import literal_path
 
 # The charsets whose lines can be found in the bytes, each with the test of a valid `value`.
@@ -35,18 +35,22 @@ def files_of_whole_lines(session: SparkSession, files: Iterable[str], dialect: D
     blank = r"binary(value) < X'21' AND value RLIKE r'\A[\x00- ]+\z'"
     opening = f"IF(line <= {up_to_header} AND file_block_start = 0, struct(line, binary(value) AS text), NULL)"
     splits = lines.groupBy("file_path", "file_block_start").agg(
+        F.expr("min(line) = 0 AS alone"),
         F.expr("count_if(value <> '') AS records"),
         F.expr(f"""every({_VALID[name]} AND NOT contains(bare, '"') AND NOT ({blank})) AS sound"""),
         F.max(F.octet_length("bare") - F.octet_length(F.replace("bare", F.lit(dialect.delimiter)))).alias("delimiters"),
         F.expr(f"sort_array(collect_list({opening})).text AS opening"),
     )
     summaries = splits.groupBy("file_path").agg(
+        F.every("alone"),
         F.every("sound"),
         F.max("delimiters"),
         F.max("opening"),
         F.sort_array(F.collect_list(F.array("file_block_start", "records"))),
     )
-    for address, sound, delimiters, first_lines, sizes in summaries.collect():
+    for address, alone, sound, delimiters, first_lines, sizes in summaries.collect():
+        if not alone:
+            raise RuntimeError(SCANS_ARE_MIXED)
         check, (starts, records) = FileCheck(plain_path(address), dialect), zip(*sizes)
         if sound:
             check.after_header(b"\n".join([*first_lines, b""]).decode(dialect.encoding))

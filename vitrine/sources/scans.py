@@ -22,6 +22,9 @@ ship_with_tasks(__name__)
 # The number of a row within its task, and so within its file or split.
 ROW_IN_TASK = "monotonically_increasing_id() % shiftleft(1L, 33)"
 
+# Raised where a platform overrides the settings below, because records would then be numbered wrongly.
+SCANS_ARE_MIXED = "Reading delimited files needs a session in which the spark.sql.files settings can be changed"
+
 _UNSPLIT_BYTES = 1 << 44
 # A Python worker that leaves input unread has to be replaced, which takes longer than reading this much.
 _BATCHES_WORTH_DRAINING = 8
@@ -71,16 +74,19 @@ def map_files(session: SparkSession, files: Iterable[str], read: FileReader, sch
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if first := next(batches, None):
             address, size = first["address"][0].as_py(), first["size"][0].as_py()
-            yield from read(address, _bytes_of(chain([first], batches), size))
+            yield from read(address, _bytes_of(chain([first], batches), size, first["file"][0]))
             deque(islice(batches, _BATCHES_WORTH_DRAINING), maxlen=0)
 
     origin = f"IF({ROW_IN_TASK} = 0, _metadata.file_path, NULL) AS address", "_metadata.file_size AS size"
-    return lines.selectExpr("binary(value) AS line", *origin).mapInArrow(run, schema)
+    whole = "IF(_metadata.file_block_length = _metadata.file_size, xxhash64(_metadata.file_path), NULL) AS file"
+    return lines.selectExpr("binary(value) AS line", *origin, whole).mapInArrow(run, schema)
 
 
-def _bytes_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[bytes]:
+def _bytes_of(batches: Iterable[pa.RecordBatch], size: int, file: pa.Scalar) -> Iterator[bytes]:
     """Put the line feeds back between the lines. Only the file's size tells whether it ended in one."""
     for number, batch in enumerate(batches):
+        if not pc.all(pc.equal(batch["file"], file), skip_nulls=False).as_py():
+            raise RuntimeError(SCANS_ARE_MIXED)
         lines = pa.ListArray.from_arrays([0, len(batch)], batch["line"].cast(pa.binary()))
         content = (b"\n" if number else b"") + pc.binary_join(lines, b"\n")[0].as_py()
         size -= len(content)
