@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import made_tables
-from tests.support import bag, cleaned, in_order, raw_rows, table
+from tests.support import bag, cleaned, in_order, plan_of, raw_rows, table
 from vitrine.columns import computed_once
 from vitrine.jobs import estimates, holdings, quality
 from vitrine.learning import clues, linkage
@@ -267,6 +267,14 @@ def test_blocking_finds_nine_in_ten_of_the_links_among_all_pairs_of_the_backlog(
     assert len(found) > 100 and mean(found) >= 0.9
 
 
+def test_the_search_for_stronger_links_does_not_broadcast_its_multiplied_records(spark):
+    members = spark.range(50).selectExpr(
+        "id % 5 AS component", "4.0D AS match_weight", "struct(id, 'a' AS x, string(id) AS y) AS record"
+    )
+    pairs = linkage._possibly_stronger_pairs(members, ["x", "y"], linkage.MatchModel(-1.0, [[-5.0, 3.0, 6.0]] * 2))
+    assert "Broadcast" not in plan_of(pairs) and pairs.count() == 5 * 45
+
+
 def test_dates_are_compared_as_dates(spark):
     others = {"1950-05-10": True, "1950-12-05": True, "1950-05": True, "1950": True, "1960-05-12": False, "195": False}
     rows = table(spark, "other string", others).withColumn("near", near_dates(F.lit("1950-05-12"), F.col("other")))

@@ -8,7 +8,7 @@ from string import ascii_lowercase
 
 import pytest
 
-from tests.support import bag, cleaned, lowest_connected, overridden, plain_score, raw_rows, table
+from tests.support import bag, cleaned, lowest_connected, overridden, plain_score, plan_of, raw_rows, table
 from vitrine.jobs import names
 from vitrine.operators import similarity_join
 from vitrine.operators import clusters
@@ -58,6 +58,19 @@ def test_crowded_buckets_are_cut_again_without_losing_pairs(spark, monkeypatch,
     assert recut[0] > 0
 
 
+def test_the_many_substrings_of_the_probing_texts_are_never_broadcast(spark, monkeypatch):
+    meet, plans = similarity_join._meet, []
+
+    def watched(seekers, entries):
+        plans.append(plan_of(pairs := meet(seekers, entries)))
+        return pairs
+
+    monkeypatch.setattr(similarity_join, "_meet", watched)
+    words = misspellings(4, 40)
+    assert bag(similar_pairs(table(spark, "word string", words), "word", 80)) == all_similar(words, 80)
+    assert plans and not any(re.search("BuildLeft.*bit_count", plan) for plan in plans)
+
+
 def test_long_texts_are_compared_whole(spark):
     start = "".join(random.Random(0).choices("abcdefgh ", k=30_000))
     words = [start, "x" * 2000 + start[2000:], start[:20_000] + "y" * 10_000, start + "z"]

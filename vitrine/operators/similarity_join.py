@@ -142,7 +142,7 @@ def _candidates(entries: DataFrame, seekers: DataFrame, crowded: int, scratch: S
         cuts = scratch.save(_telling_cuts(balanced_join(entries, crowds, "bucket", "semi")))
         yield _meet(seekers, balanced_join(entries, cuts, "bucket", "anti"))
         entries = balanced_join(entries, cuts, "bucket")
-        seekers = _shared_out(scratch.save(balanced_join(seekers, cuts, "bucket")))
+        seekers = _shared_out(scratch.save(balanced_join(seekers, cuts, "bucket", broadcast="right")))
 
 
 def _shared_out(texts: DataFrame) -> DataFrame:
@@ -258,6 +258,6 @@ def _meet(seekers: DataFrame, entries: DataFrame) -> DataFrame:
     """Join on the bucket, and discard pairs whose letters alone need too many edits."""
     only_indexed = "bit_count(indexed_low & ~low_letters) + bit_count(indexed_high & ~high_letters)"
     only_probing = "bit_count(low_letters & ~indexed_low) + bit_count(high_letters & ~indexed_high)"
-    met = balanced_join(seekers.drop("rest"), entries.drop("rest", "cuts"), "bucket")
+    met = balanced_join(seekers.drop("rest"), entries.drop("rest", "cuts"), "bucket", broadcast="right")
     possible = met.where(f"{only_indexed} <= lost AND {only_probing} <= gained")
     return possible.select("id", "indexed_id", "lost", "gained")
