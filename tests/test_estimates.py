@@ -13,13 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import made_tables
-from tests.support import bag, cleaned, in_order, plan_of, raw_rows, table
+from tests.support import bag, cleaned, in_order, lowest_connected, plan_of, raw_rows, table
 from vitrine.columns import computed_once
 from vitrine.jobs import estimates, holdings, quality
 from vitrine.learning import clues, linkage
 from vitrine.learning.linkage import Field, link_records, near_dates
 from vitrine.operators.date_guessing import guess_dates
 from vitrine.operators.profile import frequent_values
+from vitrine.storage import Scratch
 
 MODELS = [estimates.predict_missing_country, estimates.georeference_localities, estimates.estimate_collecting_year]
 
@@ -248,6 +249,67 @@ def test_no_pair_is_compared_twice_and_crowded_strangers_cost_only_their_neighbo
     assert sum(min(pair) >= 1000 for pair in compared) == 40 * 39 // 2
 
 
+def test_strangers_in_many_small_blocks_cost_only_their_neighbours(spark, monkeypatch):
+    compare, compared, chance = linkage._compared, [], random.Random(9)
+
+    def counted(pairs, fields):
+        compared.append(pairs.count())
+        return compare(pairs, fields)
+
+    monkeypatch.setattr(linkage, "_compared", counted)
+    # Made-up records in ten blocks of 200, which hold 199,000 pairs.
+    places = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=14)) for _ in range(2000)]
+    records = [(n, f"{n % 10} berg", f"{n % 10} km {place}") for n, place in enumerate(places)]
+    link_records(table(spark, "id long, x string, y string", records), "id", {"x": Field(), "y": Field(decisive=True)})
+    assert sum(compared) < 8 * len(records)
+
+
+@pytest.mark.parametrize("field", [Field(), Field(similar=near_dates)], ids=["texts", "dates"])
+def test_a_sketch_rules_out_most_distant_pairs_and_no_near_one(spark, field):
+    chance = random.Random(2)
+    # Made-up texts with runs of typos, and full, partial and impossible dates.
+    values = ["", " ", "a", "b", "a b", "1950", "1951", "195", "1950-01", "1950-12", "19??-01", "1950-01-02-03"]
+    numbers = (1, 2, 4, 5, 12, 31)
+    values += [f"{year}-{m:02}-{d:02}" for year in ("1950", "1951", "19??") for m in numbers for d in numbers]
+    for size in (3, 4, 5, 9, 10, 14, 15, 20, 30, 45, 200):
+        letters = chance.choices("abcdefghijklmå🌿  ", k=size)
+        for _ in range(20):
+            at = chance.randrange(len(letters) + 1)
+            letters[at : at + chance.randrange(2)] = chance.choices("nopqrstö", k=chance.randrange(2))
+            values += ["".join(letters), "".join(letters).partition(" ")[2]]
+    rows = table(spark, "value string", sorted(set(values)))
+    parts = field.sketch.parts(F.col("value"))
+    a, b = (rows.withColumns(parts).select(F.struct("value", *parts).alias(side)) for side in "ab")
+    near = field.similar(F.col("a.value"), F.col("b.value"))
+    outcomes = Counter(bag(a.crossJoin(b).select(near, field.sketch.may_be_near(F.col("a"), F.col("b")))))
+    assert set(outcomes) <= {(True, True), (False, True), (False, False)}
+    assert outcomes[True, True] > 500 and outcomes[False, False] > 3 * outcomes[False, True]
+
+
+@pytest.mark.parametrize("prior", [-6.0, -12.0], ids=["near values suffice", "two must be equal"])
+def test_screened_and_tiled_blocks_give_the_links_among_all_their_pairs(spark, monkeypatch, prior):
+    chance, model = random.Random(6), linkage.MatchModel(prior, [[-1.0, 2.5, 6.0]] * 4)
+    monkeypatch.setattr(linkage, "fit", lambda *counts: model)
+    monkeypatch.setattr(linkage, "FEW_PAIRS", 0)
+    monkeypatch.setattr(linkage, "TILE", 16)
+
+    def made_up():
+        texts = [f"{stem} {''.join(chance.choices('abcdefg', k=size))}" for stem, size in (("lake", 3), ("salix", 2))]
+        values = [*texts, f"1950-{chance.randint(1, 4):02}-{chance.randint(1, 12):02}", str(chance.randrange(40))]
+        return [value if chance.random() < 0.95 else None for value in values]
+
+    rows = table(spark, "id long, w string, x string, y string, z string", [(n, *made_up()) for n in range(300)])
+    own = Field(similar=lambda a, b: F.abs(a.cast("int") - b.cast("int")) < 3)
+    fields = {"w": Field(decisive=True), "x": Field(), "y": Field(similar=near_dates), "z": own}
+    blocks = F.array_compact(F.array(*linkage._blocking_rules([*fields]))["block"]).alias("blocks")
+    records = spark.createDataFrame(rows.select("id", *fields, blocks).toArrow())
+    a, b = (records.select(F.struct("*").alias(side)) for side in "ab")
+    pairs = linkage._compared(a.crossJoin(b).where("a.id < b.id AND arrays_overlap(a.blocks, b.blocks)"), fields)
+    links = [(a, b) for a, b, pattern in pairs.collect() if pattern[0] and model.probability(pattern) >= 0.9]
+    assert len(links) > 5
+    assert bag(link_records(rows, "id", fields).select("id", "group")) == bag(lowest_connected(links).items())
+
+
 def test_blocking_finds_nine_in_ten_of_the_links_among_all_pairs_of_the_backlog(spark, data_dir, monkeypatch):
     seen, fit = {}, linkage.fit
 
@@ -268,11 +330,15 @@ def test_blocking_finds_nine_in_ten_of_the_links_among_all_pairs_of_the_backlog(
 
 
 def test_the_search_for_stronger_links_does_not_broadcast_its_multiplied_records(spark):
-    members = spark.range(50).selectExpr(
-        "id % 5 AS component", "4.0D AS match_weight", "struct(id, 'a' AS x, string(id) AS y) AS record"
+    members = spark.range(350).selectExpr(
+        "least(id DIV 10, 5) AS component",
+        "4.0D AS match_weight",
+        "struct(id, 'a' AS x, concat('sheet number ', id) AS y) AS record",
     )
-    pairs = linkage._possibly_stronger_pairs(members, ["x", "y"], linkage.MatchModel(-1.0, [[-5.0, 3.0, 6.0]] * 2))
-    assert "Broadcast" not in plan_of(pairs) and pairs.count() == 5 * 45
+    screen = linkage._Screen(dict.fromkeys("xy", Field()), linkage.MatchModel(-1.0, [[-5.0, 3.0, 6.0]] * 2), 3.0)
+    with Scratch(spark, "pairs") as scratch:
+        pairs = linkage._possibly_stronger_pairs(members, screen, scratch)
+        assert "Broadcast" not in plan_of(pairs) and pairs.count() == 5 * 45 + math.comb(300, 2)
 
 
 def test_dates_are_compared_as_dates(spark):
