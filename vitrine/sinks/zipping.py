@@ -98,8 +98,10 @@ def write_zips(members: DataFrame, describe: Describe, volumes: int, folder: str
             return pa.table(places | {"framing": pa.array(framing), "id": pa.array(ids, pa.int64())})
 
         listings = members.drop("deflated").groupBy("volume")
-        records = listings.applyInArrow(lay_out, "task long, place long, framing binary, id long")
-        filled = records.join(members.select("id", "deflated").hint("merge"), "id", "left")
+        records = scratch.save(listings.applyInArrow(lay_out, "task long, place long, framing binary, id long"))
+        # There is one short header per member. They go to the members, which are then shuffled just once.
+        framed = members.select("id", "deflated").join(F.broadcast(records), "id")
+        filled = framed.unionByName(records.where("id IS NULL"), allowMissingColumns=True)
         lines = filled.repartitionById(volumes * pieces, F.col("task").cast("int")).sortWithinPartitions("place")
         line = F.concat("framing", F.coalesce("deflated", F.lit(b""))).cast("string")
         lines.select(line).write.text(folder, compression="none", lineSep=SIGNATURE.decode())
