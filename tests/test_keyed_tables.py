@@ -5,11 +5,12 @@ import pytest
 
 from tests.support import bag, cleaned, raw_rows, table
 from vitrine.jobs import loading
-from vitrine.sinks import database
+from vitrine.sinks import database, keyed
 from vitrine.sinks.connections import DatabaseAddress
 from vitrine.sinks.database import DatabaseTable
 from vitrine.sinks.keyed import LoadReport
 from vitrine.sinks.parquet_table import AppendTable, InsertOnlyTable, LatestVersionTable
+from vitrine.storage import Scratch
 
 OFFERED = "extra int, v double, k string"
 
@@ -184,3 +185,15 @@ def test_the_parallel_load_ends_like_a_row_by_row_one(spark, request, tmp_path,
     report = job(spark, data, str(tmp_path))
     kept = report.where("outcome <> 'skipped'").select("row_id")
     assert bag(kept) == bag(execute(connect, "SELECT row_id FROM occurrence"))
+
+
+@pytest.mark.parametrize(("words", "most"), [(keyed.REPEAT_WORDS, 400), (1, 5000)], ids=["roomy", "full"])
+def test_only_rows_whose_key_may_repeat_are_shuffled_and_stored(spark, as_if_large, monkeypatch, words, most):
+    monkeypatch.setattr(keyed, "REPEAT_WORDS", words)
+    keys = [*map(str, range(4900)), *map(str, range(98)), None, None]
+    with Scratch(spark, "rows") as scratch:
+        rows = scratch.save(table(spark, "n long, k string", enumerate(keys)))
+        first = keyed.StoredRows(rows, scratch, reused=True).first_rows("k")
+        assert bag(first) == [*enumerate(keys[:4900]), (4998, None)]
+        copies = spark.read.schema(rows.schema).parquet(*set(first.inputFiles()) - set(rows.inputFiles()))
+        assert 99 <= copies.dropna(subset="n").count() < most

@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable
 from functools import reduce
 from operator import and_
-from typing import Literal
+from typing import Literal, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,10 +80,27 @@ def narrowed_to(stored: DataFrame, arriving: DataFrame, keys: list[str]) -> Data
         return stored.join(pick(arriving, keys), keys, "semi")
     if input_bytes(arriving) >= input_bytes(stored):
         return stored
-    word, bit = F.pmod(F.shiftright(key_hash(keys), 6), BITMAP_WORDS), F.pmod(key_hash(keys), 64).cast("int")
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    bitmap = arriving.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
-    return stored.join(F.broadcast(bitmap), (word == col("_word")) & (F.bit_get("_bits", bit) == 1), "semi")
+    bitmap = Bitmap(BITMAP_WORDS)
+    return stored.join(F.broadcast(bitmap.of(arriving, key_hash(keys))), bitmap.holds(key_hash(keys)), "semi")
+
+
+class Bitmap(NamedTuple):
+    """A set of hashes as a table of at most so many `words`. It also holds a few that were never put in."""
+
+    words: int
+
+    def _place(self, hashed: Column) -> tuple[Column, Column]:
+        return F.pmod(F.shiftright(hashed, 6), self.words), F.pmod(hashed, 64).cast("int")
+
+    def of(self, df: DataFrame, hashed: Column) -> DataFrame:
+        word, bit = self._place(hashed)
+        bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+        return df.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
+
+    def holds(self, hashed: Column) -> Column:
+        """The condition for a join with that table."""
+        word, bit = self._place(hashed)
+        return (word == col("_word")) & (F.bit_get("_bits", bit) == 1)
 
 
 def key_hash(keys: Names) -> Column:

@@ -36,7 +36,7 @@ from vitrine.sinks.connections import Credentials
 from vitrine.sinks.database import DatabaseTable
 from vitrine.sinks.delimited import check_text_form, write_delimited
 from vitrine.sinks.descriptors import CORE_KEY
-from vitrine.sinks.keyed import CountedRows, LoadReport
+from vitrine.sinks.keyed import CountedRows, LoadReport, StoredRows
 from vitrine.sinks.parquet_table import InsertOnlyTable
 from vitrine.sinks.replacing import leftovers
 from vitrine.sinks.transaction import Listener, Transaction, finish_interrupted, log_event
@@ -226,7 +226,7 @@ class _DatasetJob:
         """The first row of each key is stored only if more than one target will read it."""
         readers = sum(isinstance(target, TableTarget) for target in self.spec.targets[output])
         readers += output == CORE and self.spec.archive is not None
-        return CountedRows(rows, scratch.save) if readers > 1 else CountedRows(rows)
+        return StoredRows(rows, scratch, reused=readers > 1)
 
     def _deliver(self, outputs: dict[str, CountedRows], transaction: Transaction) -> Publication:
         spark, outcomes = self.plan.spark, {name: {} for name in outputs}

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from threading import RLock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from vitrine.columns import ROW_ORDER, col, pick, quoted, require, text_col
 from vitrine.functions.text import is_filled
 from vitrine.operators.ordering import keep_first
+from vitrine.operators.skew import Bitmap, fits_one_task, key_hash
+from vitrine.storage import Scratch
 
 log = logging.getLogger(__name__)
 
+# The most words in a bitmap of repeated keys. A fuller bitmap only sends more rows through the shuffle.
+REPEAT_WORDS = 1 << 19
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -40,11 +45,11 @@ class KeyCensus(NamedTuple):
 class CountedRows:
     """Rows on their way to several targets, which share one count and one removal of repeats per key.
 
-    `store` keeps the first rows for reuse. Targets may ask from different threads.
+    Targets may ask from different threads.
     """
 
-    def __init__(self, rows: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda rows: rows):
-        self.rows, self._store, self._lock = rows, store, RLock()
+    def __init__(self, rows: DataFrame):
+        self.rows, self._lock = rows, RLock()
         self._censuses: dict[tuple[str, ...], KeyCensus] = {}
         self._first_rows: dict[tuple[str, ...], DataFrame] = {}
 
@@ -68,9 +73,35 @@ class CountedRows:
         with self._lock:
             if keys not in self._first_rows:
                 first, census = keep_first(self.rows, keys), self.census(*keys)
-                self._first_rows[keys] = self.rows if census.rows == census.distinct else self._store(first)
+                repeats = census.rows - census.distinct
+                self._first_rows[keys] = self._for_targets(first, keys, repeats) if repeats else self.rows
             return self._first_rows[keys]
 
+    def _for_targets(self, first: DataFrame, keys: tuple[str, ...], repeats: int) -> DataFrame:
+        """The same rows as `first`, in the form that is cheapest for the targets to read."""
+        return first
+
+
+class StoredRows(CountedRows):
+    """Rows that are cheap to scan again, so that only those whose key may repeat need to be shuffled.
+
+    A bitmap of the repeated keys picks them out. If the first rows are `reused`, the shuffled ones are stored.
+    """
+
+    def __init__(self, rows: DataFrame, scratch: Scratch, reused: bool):
+        super().__init__(rows)
+        self._scratch, self._keep = scratch, scratch.save if reused else lambda rows: rows
+
+    def _for_targets(self, first: DataFrame, keys: tuple[str, ...], repeats: int) -> DataFrame:
+        # Keys of other types can be equal although their texts, and so their hashes, are not.
+        if fits_one_task(self.rows) or any(self.rows.schema[key].dataType != StringType() for key in keys):
+            return self._keep(first)
+        bitmap, hashed = Bitmap(min(repeats, REPEAT_WORDS)), key_hash(keys)
+        repeated = self.rows.groupBy(hashed.alias("hash")).count().where("count > 1")
+        words = F.broadcast(self._scratch.save(bitmap.of(repeated, F.col("hash"))))
+        single, doubtful = (self.rows.join(words, bitmap.holds(hashed), how) for how in ("anti", "semi"))
+        return single.union(self._keep(keep_first(doubtful, keys)))
+
 
 class KeyedTable(ABC):
     """A stored table with at most one row per key."""
