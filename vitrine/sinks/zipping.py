@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.skew import input_bytes
+from vitrine.operators.skew import byte_setting, input_bytes
 from vitrine.parallel import run_together, ship_with_tasks
 from vitrine.sinks.splice import can_splice, splice
 from vitrine.storage import Files, Scratch
@@ -29,7 +29,7 @@ ship_with_tasks(__name__)
 
 # A task starts a new member once it has put this much text into one.
 MEMBER_BYTES = 128 << 20
-# Where files can be joined, one task writes about this much of a compressed file.
+# Where files can be joined, one task writes as much of a file as one task of a scan reads, up to about this much.
 PIECE_BYTES = 1 << 30
 
 SIGNATURE = b"PK"
@@ -89,7 +89,8 @@ def write_zips(members: DataFrame, describe: Describe, volumes: int, folder: str
     spark = members.sparkSession
     with Scratch(spark, "members") as scratch:
         members = scratch.save(members.withColumn("id", F.monotonically_increasing_id()))
-        pieces = input_bytes(members) // (volumes * PIECE_BYTES) + 1 if can_splice(spark, folder) else 1
+        share = min(byte_setting(spark, "spark.sql.files.maxPartitionBytes"), PIECE_BYTES)
+        pieces = input_bytes(members) // (volumes * share) + 1 if can_splice(spark, folder) else 1
 
         def lay_out(listing: pa.Table) -> pa.Table:
             first_task = listing["volume"][0].as_py() * pieces
