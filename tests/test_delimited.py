@@ -295,3 +295,10 @@ def test_files_that_are_forced_into_one_task_fail_instead_of_being_misread(spark
     paths = [export("n\n1\n", name, encoding) for name in ("a.csv", "b.csv")]
     with overridden(spark, {"spark.sql.files.minPartitionNum": "1"}), pytest.raises(Exception, match="can be changed"):
         read_delimited(spark, paths, encoding=encoding)
+
+
+def test_what_one_task_has_written_can_be_read_back_by_several(spark, tmp_path):
+    rows = spark.range(450_000, numPartitions=1).selectExpr("id", "'two\nlines' AS note")
+    stored = read_written(spark, write_delimited(rows, str(tmp_path / "notes")), rows.schema)
+    assert len(stored.inputFiles()) == 3
+    assert bag(stored.groupBy("note").agg(F.count("*"), F.count_distinct("id"))) == [("two\nlines", 450_000, 450_000)]

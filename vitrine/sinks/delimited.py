@@ -20,6 +20,9 @@ from vitrine.sources.encodings import STANDARD_CHARSETS, charset
 from vitrine.storage import FileInfo, Files
 
 BAD_CODE_POINT = "bad_code_point"
+# Cells may hold line breaks, so one task must read a part file whole. Unless the session says otherwise,
+# a part ends after this many records.
+RECORDS_PER_PART = 200_000
 
 # With these a session takes every charset, and `encode` substitutes what one lacks instead of failing.
 _ANY_CHARSET = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
@@ -105,7 +108,8 @@ def write_delimited(
         if single_file:
             staging.replace_by_file(_write_one_file(df, folder, delimiter, encoding))
         else:
-            csv_writer(df, delimiter, encoding).csv(folder, header=True)
+            most = int(spark.conf.get("spark.sql.files.maxRecordsPerFile")) or RECORDS_PER_PART
+            csv_writer(df, delimiter, encoding).option("maxRecordsPerFile", most).csv(folder, header=True)
             staging.replace_by_folder(folder)
     return path
 
