@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from tests.support import AS_IF_LARGE, bag, final_plan, overridden, table
+from vitrine.operators.skew import input_bytes
 from vitrine.sinks import buckets
 from vitrine.sinks.parquet_table import AppendTable, InsertOnlyTable
 
@@ -75,3 +76,9 @@ def test_buckets_multiply_as_the_table_grows_and_unbucketed_versions_still_count
 
     used = [{re.search(r"_(\d+)\.c", p.name)[1] for p in tmp_path.glob(f"v00000{n}/*.parquet")} for n in (2, 3)]
     assert list(map(len, used)) == [3, 9] and bag(stored.read()) == bag(numbered(spark, 1600))
+
+
+def test_buckets_are_counted_for_the_size_of_the_rows_in_the_shuffle(spark, register, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", input_bytes(register.read()) // 4)
+    with overridden(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert buckets.count_for(register.read()) == 64

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vitrine.columns import col, pick, quoted
-from vitrine.operators.skew import input_bytes
+from vitrine.operators.skew import STORED_TO_SHUFFLED, input_bytes
 from vitrine.storage import Files, literal_path
 
 # Bucket counts are powers of this number, so that a growing table has only a few different ones.
 GROWTH = 8
+# About the most that the task which writes a bucket should read from the shuffle.
 BUCKET_BYTES = 128 << 20
 # The most keys that are collected to be pushed into a scan.
 PUSHED_KEYS = 1000
@@ -36,7 +37,8 @@ _FOR_EACH_KEY = {"enabled": True, "fpp": 0.05 / PUSHED_KEYS, "candidates.number"
 
 def count_for(rows: DataFrame) -> int:
     """Enough buckets for all that the rows are computed from, but not far more than there are shuffle partitions."""
-    needed = min(input_bytes(rows) / BUCKET_BYTES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shuffled = input_bytes(rows) * STORED_TO_SHUFFLED
+    needed = min(shuffled / BUCKET_BYTES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     count = GROWTH
     while count < needed:
         count *= GROWTH
