@@ -58,6 +58,16 @@ def test_crowded_buckets_are_cut_again_without_losing_pairs(spark, monkeypatch,
     assert recut[0] > 0
 
 
+def test_a_bucket_is_not_cut_again_if_the_new_probes_would_cost_more_than_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "_telling_cuts", lambda entries: pytest.fail("A bucket was cut again"))
+    chance = random.Random(7)
+    # Made-up names: twenty genera with twenty species each, and some typos.
+    genera = ["".join(chance.choices(ascii_lowercase, k=11)) for _ in range(20)]
+    words = [f"{genus} {''.join(chance.choices(ascii_lowercase, k=12))}" for genus in genera * 20]
+    words += [word[1:] for word in words[:30]]
+    assert bag(similar_pairs(table(spark, "word string", words), "word", 90, crowded=3)) == all_similar(words, 90)
+
+
 def test_the_many_substrings_of_the_probing_texts_are_never_broadcast(spark, monkeypatch):
     meet, plans = similarity_join._meet, []
 

@@ -26,6 +26,8 @@ from vitrine.storage import Scratch, materialize
 
 # Beyond this many indexed texts, cutting a bucket again is cheaper than checking its pairs.
 CROWDED = 250
+# With up to this many segments, letter counts discard nearly all of a bucket's pairs within the join.
+FEW_SEGMENTS = 8
 # Another pass must save as much work as this many such buckets hold.
 WORTH_A_PASS = 100
 # Up to this many edits, Spark's bounded edit distance rules a pair out faster than scoring does.
@@ -111,7 +113,8 @@ def _search(probes: DataFrame, index: DataFrame, threshold: int, crowded: int, s
     if not 0 < threshold <= 100:
         raise ValueError("A similarity threshold must be between 1 and 100")
     one_table = probes is index
-    entries, seekers = _entries(index, threshold, one_table), _seekers(probes, index, threshold, one_table)
+    present = scratch.save(index.groupBy(F.xxhash64("group", "length").alias("bucket")).count())
+    entries, seekers = _entries(index, threshold, one_table), _seekers(probes, present, threshold, one_table)
     candidates = stack(_candidates(entries, seekers, crowded, scratch))
     if one_table:
         candidates = candidates.where("lost > gained OR id < indexed_id")
@@ -134,7 +137,7 @@ def _candidates(entries: DataFrame, seekers: DataFrame, crowded: int, scratch: S
     seekers = seekers.where(~few).drop("partners")
     while True:
         entries, seekers = scratch.save(_cut_entries(entries)), _cut_seekers(seekers)
-        crowds = entries.groupBy("bucket").count().where(F.col("count") > crowded)
+        crowds = scratch.save(_crowds(entries, crowded))
         [load] = crowds.agg(F.sum((F.col("count") / crowded) ** 2)).first()
         if (load or 0) < WORTH_A_PASS:
             yield _meet(seekers, entries)
@@ -145,6 +148,16 @@ def _candidates(entries: DataFrame, seekers: DataFrame, crowded: int, scratch: S
         seekers = _shared_out(scratch.save(balanced_join(seekers, cuts, "bucket", broadcast="right")))
 
 
+def _crowds(entries: DataFrame, crowded: int) -> DataFrame:
+    """The buckets whose pairs cost more than another cut, with their `count`.
+
+    That cut shuffles each seeker once per new probe. Where pairs are cheap, it must save them for every probe.
+    """
+    segments = F.col("segments")
+    probes = F.when(segments <= FEW_SEGMENTS, ((segments + 1) / 2) ** 2).otherwise(1)
+    return entries.groupBy("bucket", "segments").count().where(F.col("count") > crowded * probes).drop("segments")
+
+
 def _shared_out(texts: DataFrame) -> DataFrame:
     """Each text turns into dozens of rows, so even a small table is worth all cores."""
     return spread(texts, "id", bytes_per_task=16 << 10)
@@ -198,8 +211,8 @@ def _entries(index: DataFrame, threshold: int, one_table: bool) -> DataFrame:
     )
 
 
-def _seekers(probes: DataFrame, index: DataFrame, threshold: int, one_table: bool) -> DataFrame:
-    """Each probing text once per length that its partners can have, and that some indexed text has.
+def _seekers(probes: DataFrame, present: DataFrame, threshold: int, one_table: bool) -> DataFrame:
+    """Each probing text once per length that its partners can have, and that is `present` in the index.
 
     On the way to the probe, such a partner has `lost` some characters and `gained` others.
     """
@@ -207,18 +220,17 @@ def _seekers(probes: DataFrame, index: DataFrame, threshold: int, one_table: boo
     shortest = length if one_table else F.floor(length * (2 * threshold - 1) / (401 - 2 * threshold))
     lengths = F.sequence(shortest.cast("int"), _longest_partner(length, threshold))
     common = needed_in_common(length + sought, threshold)
-    present = index.groupBy(F.xxhash64("group", length).alias("bucket")).agg(F.count("*").alias("partners"))
     return (
         _shared_out(probes)
         .withColumn("sought", F.explode(lengths))
         .withColumn("bucket", F.xxhash64("group", sought))
-        .transform(balanced_join, present, "bucket")
+        .transform(balanced_join, present, "bucket", broadcast="right")
         .where(common <= F.least(length, sought))
         .select(
             "id",
             "low_letters",
             "high_letters",
-            "partners",
+            F.col("count").alias("partners"),
             (sought - common).alias("lost"),
             (length - common).alias("gained"),
             _even_cuts(sought, threshold, one_table).alias("cuts"),
