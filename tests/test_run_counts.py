@@ -11,6 +11,7 @@ from vitrine import Recipe, publish, register_step, step
 from vitrine.datasets import COLLECTIONS
 from vitrine.operators.counting import RowCounter
 from vitrine.plans.dataset import DatasetPlan
+from vitrine.plans.lineage import trace_rows
 from vitrine.plans.sharing import SharedSources
 from vitrine.plans.spec import DatasetSpec
 from vitrine.sources.tables import tables_in
@@ -119,3 +120,11 @@ def test_an_own_step_may_read_only_some_rows(spark, out):
     source = spark.range(5000, numPartitions=1).selectExpr("string(id) AS pin")
     [done] = publish(spark, [pins("a", step("first_two"))], tables={"pins": source}.get, output_root=str(out))
     assert counts(done) == [("read", 5000, 5000), ("drop_empty_rows", 5000, 5000), ("first_two", 5000, 2)]
+
+
+def test_tracing_reads_a_source_only_for_its_rows_its_repeats_and_its_output(spark, as_if_large):
+    rows, reads = metered(table(spark, "n long, pin string", [(n, str(n // 2)) for n in range(100)]))
+    spec = DatasetSpec.parse(pins("moths", step("drop_duplicate_rows", key="catalogNumber")))
+    traced = trace_rows(DatasetPlan(spark, spec, lambda name: rows), "n").select("n", "outcome", "kept")
+    assert bag(traced) == [(n, "repeat" if n % 2 else "published", n - n % 2) for n in range(100)]
+    assert reads.value == 3 * 100

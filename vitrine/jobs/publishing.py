@@ -339,7 +339,7 @@ def trace_source_rows(spark: SparkSession, data_dir: str, specs: Sequence[dict]
     def trace(spec: dict) -> DataFrame:
         rows = trace_rows(DatasetPlan(spark, DatasetSpec.parse(spec), tables), "row_id")
         origin = {"dataset": F.lit(spec["dataset"]), "source_table": F.lit(spec[CORE]["extract"]["table"])}
-        return materialize(rows, "trace").withColumns(origin)
+        return rows.withColumns(origin)
 
     traced = stack(run_together(spark, [partial(trace, spec) for spec in specs]))
     sources = {name: tables(name).select("row_id") for name in (spec[CORE]["extract"]["table"] for spec in specs)}

@@ -16,6 +16,7 @@ from vitrine.plans.dataset import DatasetPlan
 from vitrine.plans.recipe import Recipe
 from vitrine.plans.spec import CORE
 from vitrine.sinks.descriptors import CORE_KEY
+from vitrine.storage import Scratch, materialize
 
 _SELECTING_STEPS = (steps.select_matched_string, steps.drop_matched_string)
 
@@ -30,25 +31,40 @@ def trace_rows(plan: DatasetPlan, stamp: str) -> DataFrame:
     - `kept`: the stamp of the published row that stands for it, and that row's `occurrenceID`.
     - `output_rows`: how many occurrences a published row gives, several if lookups multiply it; else 0.
     """
+    with Scratch(plan.spark, "lineage") as scratch:
+        return materialize(_traced(plan, stamp, scratch), "trace")
+
+
+def _traced(plan: DatasetPlan, stamp: str, scratch: Scratch) -> DataFrame:
+    """The stamps and keys at each step that combines rows are stored, so no later join runs the recipe again."""
     recipe, stages = plan.spec.sources[CORE].recipe, plan.stages(CORE)
     functions = [step.definition.function for step in recipe.steps]
-    rows = _selected(stages[0], recipe).select(*(col(stamp).alias(name) for name in ("row", "record", "kept")))
+    selected = _selected(stages[0], recipe).select(*(col(stamp).alias(name) for name in ("row", "record", "kept")))
+
+    def beside(rows: DataFrame, facts: DataFrame) -> DataFrame:
+        """Until rows are redirected, each is kept for itself and no key can be hot."""
+        if rows is selected:
+            return rows.join(facts.hint("merge"), "kept", "left")
+        return balanced_join(scratch.save(rows), facts, "kept", "left", broadcast="none")
 
+    rows = selected
     for step, function, before in zip(recipe.steps, functions, stages):
         if function is steps.pal_fix_synonyms:
             numbered = forward_fill(before.select(col(stamp), "catalogNumber", ROW_ORDER), "catalogNumber")
-            rows = _redirected(rows, numbered.dropna(subset="catalogNumber"), ["catalogNumber"], stamp)
-            rows = rows.withColumn("record", F.col("kept"))
+            moves = _moves(numbered.dropna(subset="catalogNumber"), ["catalogNumber"], stamp, scratch)
+            rows = beside(rows, moves).selectExpr("row", "first AS record", "first AS kept")
         elif function is steps.drop_duplicate_rows:
-            rows = _redirected(rows, before, as_list(step.params["key"]), stamp)
+            moves = _moves(before, as_list(step.params["key"]), stamp, scratch)
+            rows = beside(rows, moves).selectExpr("row", "record", "first AS kept")
 
     kept = col(stamp).cast(rows.schema["row"].dataType).alias("kept")
-    published = plan.records.groupBy(kept, CORE_KEY).count()
+    # One shuffle serves both the count and the join.
+    published = plan.records.select(kept, CORE_KEY).repartition("kept").groupBy("kept", CORE_KEY).count()
     outcome = F.expr(
         "CASE WHEN count IS NULL THEN 'dropped' WHEN kept <> record THEN 'repeat'"
         " WHEN record <> row THEN 'folded' ELSE 'published' END"
     )
-    return balanced_join(rows, published, "kept", "left").select(
+    return beside(rows, published).select(
         F.col("row").alias(stamp),
         outcome.alias("outcome"),
         CORE_KEY,
@@ -67,9 +83,8 @@ def _selected(rows: DataFrame, recipe: Recipe) -> DataFrame:
     return reduce(lambda table, step: step.apply(table), deciding, rows)
 
 
-def _redirected(rows: DataFrame, reaching: DataFrame, keys: list[str], stamp: str) -> DataFrame:
-    """Point `kept` at the first of its key among the rows that reach a step, or at nothing if it does not."""
-    members = reaching.select(col(stamp).alias("kept"), F.struct(*map(col, keys)).alias("key"), ROW_ORDER)
+def _moves(reaching: DataFrame, keys: list[str], stamp: str, scratch: Scratch) -> DataFrame:
+    """Each row that has been `kept` up to a step, with the `first` of its key there."""
+    members = scratch.save(reaching.select(col(stamp).alias("kept"), F.struct(*map(col, keys)).alias("key"), ROW_ORDER))
     firsts = members.groupBy("key").agg(F.min_by("kept", ROW_ORDER).alias("first"))
-    moves = balanced_join(members, firsts, "key").select("kept", "first")
-    return balanced_join(rows, moves, "kept", "left").selectExpr("row", "record", "first AS kept")
+    return balanced_join(members, firsts, "key").select("kept", "first")
