@@ -286,15 +286,17 @@ def test_a_sketch_rules_out_most_distant_pairs_and_no_near_one(spark, field):
     assert outcomes[True, True] > 500 and outcomes[False, False] > 3 * outcomes[False, True]
 
 
-@pytest.mark.parametrize("prior", [-6.0, -12.0], ids=["near values suffice", "two must be equal"])
-def test_screened_and_tiled_blocks_give_the_links_among_all_their_pairs(spark, monkeypatch, prior):
+@pytest.mark.parametrize(
+    ("prior", "letters"), [(-6.0, "abcdefg"), (-12.0, "abc")], ids=["near values suffice", "two must be equal"]
+)
+def test_screened_and_tiled_blocks_give_the_links_among_all_their_pairs(spark, monkeypatch, prior, letters):
     chance, model = random.Random(6), linkage.MatchModel(prior, [[-1.0, 2.5, 6.0]] * 4)
     monkeypatch.setattr(linkage, "fit", lambda *counts: model)
     monkeypatch.setattr(linkage, "FEW_PAIRS", 0)
     monkeypatch.setattr(linkage, "TILE", 16)
 
     def made_up():
-        texts = [f"{stem} {''.join(chance.choices('abcdefg', k=size))}" for stem, size in (("lake", 3), ("salix", 2))]
+        texts = [f"{stem} {''.join(chance.choices(letters, k=size))}" for stem, size in (("lake", 3), ("salix", 2))]
         values = [*texts, f"1950-{chance.randint(1, 4):02}-{chance.randint(1, 12):02}", str(chance.randrange(40))]
         return [value if chance.random() < 0.95 else None for value in values]
 
